@@ -1,0 +1,75 @@
+"""The loop behind every "spread the smallest value along edges" operator."""
+
+from collections.abc import Mapping, Sequence
+from functools import reduce
+from operator import or_
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from edgeloom.runtime.adjacency import Adjacency
+from edgeloom.runtime.snapshots import Snapshot, iterate
+
+
+class Relaxation:
+    """Lower the labels of vertices step by step, in the manner of Bellman and Ford.
+
+    ``offers`` maps the name of each label to what a vertex offers along an edge, an expression
+    over the sender's label and the edge's columns; null offers nothing. A vertex keeps the least
+    offer and sends a label only after it has fallen. With ``keys``, a vertex has separate labels
+    for each combination of those columns.
+
+    The state holds ``keys``, ``id``, each label, and ``new_<label>``: the label if the last step
+    lowered it, otherwise null. ``metrics`` are further aggregates over it to observe at each step.
+    """
+
+    def __init__(
+        self,
+        adjacency: Adjacency,
+        offers: Mapping[str, Column],
+        keys: Sequence[str] = (),
+        metrics: Sequence[Column] = (),
+    ):
+        self._adjacency = adjacency
+        self._labels = list(offers)
+        self._vertex = [F.col(name) for name in (*keys, "id")]
+        self._is_active = reduce(or_, (F.col(f"new_{label}").isNotNull() for label in offers))
+        self._metrics = [F.count_if(self._is_active).alias("active"), *metrics]
+
+        self._news = [F.col(f"new_{label}").alias(label) for label in offers]
+        self._receiver = [*(F.col(name) for name in keys), F.col("dst").alias("id")]
+        self._has_offer = reduce(or_, (offer.isNotNull() for offer in offers.values()))
+        self._best_offers = [F.min(offer).alias(f"offered_{label}") for label, offer in offers.items()]
+        self._kept = [F.col(label) for label in offers]
+        self._merged = []
+        for label in offers:
+            best = F.least(F.min(label), F.min(f"offered_{label}"))
+            self._merged += [best.alias(label), F.when(~best.eqNullSafe(F.min(label)), best).alias(f"new_{label}")]
+
+    def start(self, seeds: DataFrame) -> Snapshot:
+        """The state in which ``seeds`` hold their labels and have yet to send them."""
+        least = [F.min(label).alias(name) for label in self._labels for name in (label, f"new_{label}")]
+        return self._adjacency.pin(seeds.groupBy(*self._vertex).agg(*least), *self._metrics)
+
+    def step(self, state: Snapshot, senders: Column | None = None) -> Snapshot:
+        """Send the labels that have just fallen, or those among them that meet ``senders``."""
+        active = self._is_active if senders is None else self._is_active & senders
+        frontier = state.frame.where(active).select(*self._vertex, *self._news)
+        offered = self._adjacency.send(frontier).where(self._has_offer).groupBy(*self._receiver).agg(*self._best_offers)
+        both = state.frame.select(*self._vertex, *self._kept).unionByName(offered, allowMissingColumns=True)
+        return self._adjacency.pin(both.groupBy(*self._vertex).agg(*self._merged), *self._metrics)
+
+    def run(self, seeds: DataFrame, max_iterations: int | None = None) -> DataFrame:
+        """The final labels of every vertex that ``seeds`` reach."""
+        state = iterate(self.start(seeds), self.step, lambda state: not state.metrics["active"], max_iterations)
+        return state.frame.select(*self._vertex, *self._kept)
+
+    def run_steps(self, seeds: DataFrame, steps: int) -> DataFrame:
+        """The labels after they have travelled at most ``steps`` edges."""
+        state = self.start(seeds)
+        for _ in range(steps):
+            if not state.metrics["active"]:
+                break
+            previous, state = state, self.step(state)
+            previous.discard()
+        return state.frame.select(*self._vertex, *self._kept)
