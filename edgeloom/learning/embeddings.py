@@ -33,7 +33,7 @@ def embed_vertices(graph: Graph, dimensions: int = 32, iterations: int = 4, seed
             return adjacency.send(vectors).groupBy(F.col("dst").alias("id")).agg(*averages)
 
         start = graph.vertices.select("id", *((F.xxhash64(F.lit(f"{seed}:{x}"), "id") / 2.0**63).alias(x) for x in axes))
-        vectors = adjacency.repeat(start, step, iterations).frame
+        vectors = adjacency.run(start, step, iterations=iterations).frame
 
     measured = vectors.withColumn("length", F.sqrt(sum(F.col(axis) ** 2 for axis in axes)))
     unit = F.array(*((F.col(axis) / F.col("length")).cast("float") for axis in axes))

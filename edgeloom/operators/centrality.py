@@ -10,17 +10,16 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
 from edgeloom.functions.path_sums import path_sums
 from edgeloom.graph import Graph, both_ways
 from edgeloom.operators.components import component_members
-from edgeloom.operators.walks import sum_over_walks
 from edgeloom.operators.weights import add_cost, edge_cost
 from edgeloom.runtime.adjacency import Adjacency
-from edgeloom.runtime.relaxation import Relaxation
+from edgeloom.runtime.propagation import Relaxation, count_walks
 from edgeloom.runtime.snapshots import MAX_ROWS_PER_TASK, materialize, partitions_for
 
 MAX_LINKS_PER_TASK = 200_000
@@ -50,8 +49,7 @@ def _from_every_source(graph: Graph, weight: str, with_betweenness: bool) -> Dat
     cost = edge_cost(graph, weight)
     links = materialize(graph.filter_edges(cost > 0).links(F.min(cost).alias("cost"))).frame
     members = component_members(links)
-    links = links.join(members.withColumnRenamed("id", "src"), "src", "left")
-    links = links.withColumn("component", F.coalesce("component", "src"))
+    links = links.join(members.withColumnRenamed("id", "src"), "src")
 
     # In a task, sums are machine numbers, which neither hold decimals nor notice an overflow.
     is_machine_number = not isinstance(links.schema["cost"].dataType, DecimalType)
@@ -59,7 +57,7 @@ def _from_every_source(graph: Graph, weight: str, with_betweenness: bool) -> Dat
     sizes = materialize(
         links.groupBy("component")
         .agg(F.count("*").alias("links"), F.sum(F.col("cost").cast("double")).alias("length"))
-        .join(members.groupBy("component").agg((F.count("*") + 1.0).alias("size")), "component")
+        .join(members.groupBy("component").agg(F.count("*").cast("double").alias("size")), "component")
         .select("component", "size", (F.col("size") * F.col("links")).alias("work"), fits.alias("fits")),
         F.expr("sum(IF(fits, work, 0)) AS small_work"),
         F.expr("sum(IF(fits, 0, size)) AS large_vertices"),
@@ -109,12 +107,12 @@ def _search_in_tasks(links: DataFrame, work: float, with_betweenness: bool) -> D
 
 def _search_by_joins(links: DataFrame, vertices: float, pairs: float, with_betweenness: bool) -> DataFrame:
     """The same sums for components of any size. Every vertex is a source in exactly one batch."""
-    batches = math.ceil(pairs / (MAX_ROWS_PER_TASK * links.sparkSession.sparkContext.defaultParallelism))
+    batches = math.ceil(pairs / _pairs_per_batch(links.sparkSession))
     totals = None
     with Adjacency(both_ways(links), load=pairs / vertices / batches) as adjacency:
         relaxation = Relaxation(adjacency, {"distance": add_cost(F.col("distance"), adjacency.edges)}, keys=["source"])
         zero = F.lit(0).cast(links.schema["cost"].dataType)
-        seeds = adjacency.edges.selectExpr("src AS source", "src AS id").withColumn("distance", zero)
+        seeds = adjacency.edges.selectExpr("src AS source", "src AS id").distinct().withColumn("distance", zero)
         for batch in range(batches):
             reached = relaxation.run(seeds.where(F.pmod(F.xxhash64("source"), batches) == batch))
             shares = _dependencies(adjacency, reached) if with_betweenness else reached.withColumn("share", F.lit(0.0))
@@ -131,6 +129,10 @@ def _search_by_joins(links: DataFrame, vertices: float, pairs: float, with_betwe
     return totals.frame
 
 
+def _pairs_per_batch(spark: SparkSession) -> int:
+    return MAX_ROWS_PER_TASK * spark.sparkContext.defaultParallelism
+
+
 def _dependencies(adjacency: Adjacency, reached: DataFrame) -> DataFrame:
     """Add ``share``: how much of the shortest paths from ``source`` to all others passes through ``id``."""
     offers = adjacency.send(reached).withColumn("distance", add_cost(F.col("distance"), adjacency.edges))
@@ -138,9 +140,9 @@ def _dependencies(adjacency: Adjacency, reached: DataFrame) -> DataFrame:
     tight = materialize(tight.select("source", "src", "dst"))
 
     starts = reached.where("id = source").withColumn("amount", F.lit(1))
-    paths = sum_over_walks(tight.frame, starts, ["source"]).selectExpr("source", "id", "greatest(received, 1) AS paths")
+    paths = count_walks(tight.frame, starts, ["source"]).selectExpr("source", "id", "greatest(received, 1) AS paths")
     backwards = tight.frame.selectExpr("source", "dst AS src", "src AS dst")
-    beyond = sum_over_walks(backwards, paths.withColumn("amount", 1 / F.col("paths")), ["source"])
+    beyond = count_walks(backwards, paths.withColumn("amount", 1 / F.col("paths")), ["source"])
     tight.discard()
     joined = reached.join(paths, ["source", "id"]).join(beyond, ["source", "id"])
     return joined.withColumn("share", F.expr("IF(id = source, 0, paths * received)"))

@@ -27,7 +27,7 @@ def propagate_labels(graph: Graph, iterations: int = 5) -> DataFrame:
             votes = adjacency.send(labels).groupBy(F.col("dst").alias("id"), "community").count()
             return votes.groupBy("id").agg(winner)
 
-        labels = adjacency.repeat(graph.vertices.selectExpr("id", "id AS community"), step, iterations).frame
+        labels = adjacency.run(graph.vertices.selectExpr("id", "id AS community"), step, iterations=iterations).frame
     return _label_vertices(graph, labels)
 
 

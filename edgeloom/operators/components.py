@@ -2,43 +2,51 @@
 
 from itertools import count
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
 
-from edgeloom.graph import Graph
-from edgeloom.operators.degrees import degrees
+from edgeloom.graph import Graph, both_ways
 from edgeloom.operators.tables import stack
 from edgeloom.runtime.adjacency import Adjacency
-from edgeloom.runtime.relaxation import Relaxation
+from edgeloom.runtime.propagation import Relaxation
 from edgeloom.runtime.skew import attach
-from edgeloom.runtime.snapshots import NotConverged, Snapshot, iterate, materialize
+from edgeloom.runtime.snapshots import NotConverged, Snapshot, materialize
 
+STEPS_PER_CONTRACTION = 6
 
-def connected_components(graph: Graph, progress_dir: str | None = None, max_iterations: int = 100) -> DataFrame:
+
+def connected_components(graph: Graph, progress_dir: str | None = None, max_iterations: int = 1000) -> DataFrame:
     """The vertices with their ``component``, ignoring direction. An isolated vertex is its own component.
 
-    Each iteration's result is saved in a new folder below ``progress_dir``, by default the
-    session's checkpoint folder. Raises :class:`NotConverged` rather than return unfinished labels.
+    Each phase's labels are saved in a new folder below ``progress_dir``, by default the session's
+    checkpoint folder. Raises :class:`NotConverged` rather than return unfinished labels.
     """
     return _label_vertices(graph, component_members(graph.links(), progress_dir, max_iterations))
 
 
-def component_members(edges: DataFrame, progress_dir: str | None = None, max_iterations: int = 100) -> DataFrame:
-    """``id`` and ``component`` for every end of ``edges`` except the smallest of each component.
+def component_members(links: DataFrame, progress_dir: str | None = None, max_iterations: int = 1000) -> DataFrame:
+    """``id`` and ``component`` for every end of ``links``.
 
-    Uses the large-star and small-star steps of Kiveris et al., "Connected Components in MapReduce
-    and Beyond" (2014). They rewire edges towards smaller ids until every component is a star, in a
-    number of iterations that grows with the logarithm of a chain's length, and never add an edge.
+    Each phase lets the least mark spread for a few steps and then merges all vertices with the same
+    mark. The first phase uses the ids as marks and leaves little of a well-connected graph. Later ones
+    draw marks at random, which shortens any chain severalfold, so the phases are logarithmic in number.
     """
-    rewired = F.count_if("moved").alias("rewired")
-
-    def step(state: Snapshot) -> Snapshot:
-        return materialize(_small_star(_large_star(state.frame)), rewired, folder=progress_dir)
-
-    pairs = edges.where("src != dst").selectExpr("greatest(src, dst) AS high", "least(src, dst) AS low", "true moved")
-    start = materialize(pairs, rewired, folder=progress_dir)
-    stars = iterate(start, step, lambda state: not state.metrics["rewired"], max_iterations)
-    return stars.frame.selectExpr("high AS id", "low AS component")
+    arcs = materialize(both_ways(links.select("src", "dst")))
+    levels = []
+    while True:
+        steps = min(STEPS_PER_CONTRACTION, max_iterations - STEPS_PER_CONTRACTION * len(levels))
+        if steps <= 0:
+            raise NotConverged(max_iterations)
+        ids = arcs.frame.selectExpr("src AS id").distinct()
+        seeds = ids.withColumn("mark", _random_mark(ids, len(levels)) if levels else F.col("id"))
+        with Adjacency(arcs) as adjacency:
+            marks, are_final = Relaxation(adjacency, {"mark": F.col("mark")}).advance(seeds, steps)
+        levels.append(materialize(marks.select("id", _as_key(marks, "mark")), folder=progress_dir).frame)
+        previous, arcs = arcs, None if are_final else materialize(_between_marks(arcs.frame, levels[-1]))
+        previous.discard()
+        if are_final or not arcs.rows:
+            return _follow_marks(levels)
 
 
 def merged_labels(labels: DataFrame, new_edges: DataFrame) -> DataFrame:
@@ -46,11 +54,9 @@ def merged_labels(labels: DataFrame, new_edges: DataFrame) -> DataFrame:
 
     Only the graph of old components and new edges is searched; the old edges are not needed.
     """
-    between = new_edges.select("src", "dst").distinct()
-    for end in ("src", "dst"):
-        between = attach(between, labels.selectExpr(f"id AS {end}", f"component AS {end}_component"), end)
-    merges = component_members(between.selectExpr("src_component AS src", "dst_component AS dst").distinct())
-    return attach(labels, merges.toDF("component", "merged"), "component").selectExpr("id", "merged AS component")
+    between = _between_marks(new_edges.select("src", "dst").distinct(), labels.select("id", "component"))
+    merges = component_members(between).where("id != component").toDF("component", "merged")
+    return attach(labels, merges, "component").selectExpr("id", "merged AS component")
 
 
 def strongly_connected_components(graph: Graph, max_iterations: int = 10_000) -> DataFrame:
@@ -62,65 +68,77 @@ def strongly_connected_components(graph: Graph, max_iterations: int = 10_000) ->
     logarithmic number of passes. ``max_iterations`` limits the passes and the steps in each;
     reaching it raises :class:`NotConverged`.
     """
-    found = [graph.vertices.selectExpr("id", "id AS pivot").limit(0)]
-    arcs = materialize(graph.arcs())
+    two_way = "inline(array((src, dst, true AS forward), (dst AS src, src AS dst, false AS forward)))"
+    arcs = materialize(_without_dead_ends(graph.arcs().selectExpr(two_way)))
+    found = []
     for seed in count():
-        previous, arcs = arcs, materialize(_without_dead_ends(arcs.frame))
+        marks = _first_relatives(arcs, seed, max_iterations)
+        found.append(marks.where("ancestor = descendant").selectExpr("id", f"({seed} AS seed, ancestor) AS mark"))
+        previous, arcs = arcs, materialize(_without_dead_ends(_within_open_groups(arcs.frame, marks)))
         previous.discard()
         if not arcs.rows:
-            break
-        if seed >= max_iterations:
-            raise NotConverged(f"Components are not final after {seed} passes; raise max_iterations")
-        marks = materialize(_first_relatives(arcs.frame, seed, max_iterations)).frame
-        found.append(marks.where("ancestor = descendant").selectExpr("id", "ancestor AS pivot"))
-        previous, arcs = arcs, materialize(_within_open_groups(arcs.frame, marks))
-        previous.discard()
-    arcs.discard()
+            return _label_vertices(graph, materialize(_name_by_smallest(stack(*found))).frame)
+        if len(found) >= max_iterations:
+            raise NotConverged(max_iterations)
 
-    members = stack(*found)
-    labels = attach(members, members.groupBy("pivot").agg(F.min("id").alias("component")), "pivot")
-    return _label_vertices(graph, materialize(labels.drop("pivot")).frame)
+
+def _random_mark(ids: DataFrame, seed: int) -> Column:
+    """A pseudo-random value that differs for every ``id``. The hash of one 64-bit number never collides."""
+    if isinstance(ids.schema["id"].dataType, IntegralType):
+        return F.xxhash64(F.lit(seed), F.col("id").cast("long"))
+    return F.struct(F.xxhash64(F.lit(seed), "id").alias("draw"), "id")
+
+
+def _as_key(marks: DataFrame, name: str) -> Column:
+    """A mark as a plain value, once its order no longer matters."""
+    return F.col(f"{name}.id" if marks.schema[name].dataType.typeName() == "struct" else name).alias(name)
+
+
+def _between_marks(arcs: DataFrame, marks: DataFrame) -> DataFrame:
+    for end in ("src", "dst"):
+        arcs = attach(arcs, marks.toDF(end, f"{end}_mark"), end)
+    return arcs.selectExpr("src_mark AS src", "dst_mark AS dst").where("src != dst").distinct()
 
 
-def _large_star(pairs: DataFrame) -> DataFrame:
-    """Move the low end of every edge on to its own smallest neighbour."""
-    smallest = pairs.groupBy("high").agg(F.min("low").alias("lower")).withColumnRenamed("high", "low")
-    return attach(pairs, smallest, "low", "left").selectExpr(
-        "high", "coalesce(lower, low) AS low", "lower IS NOT NULL AS moved"
-    )
+def _follow_marks(levels: list[DataFrame]) -> DataFrame:
+    """The first marks are ids, among them each component's smallest; the later levels say which belong together."""
+    first, *later = levels
+    if not later:
+        return first.toDF("id", "component")
+    # Marks are distinct only within a level, so a final mark is paired with the level at which it was left alone.
+    final = later[0].selectExpr("id", "(0 AS level, mark AS value) AS mark")
+    for level, marks in enumerate(later[1:]):
+        onward = marks.selectExpr(f"({level} AS level, id AS value) mark", f"({level + 1} AS level, mark AS value) next")
+        final = final.join(onward, "mark", "left").selectExpr("id", "coalesce(next, mark) AS mark")
+    names = materialize(_name_by_smallest(final)).frame.toDF("mark", "component")
+    return first.join(names, "mark", "left").selectExpr("id", "coalesce(component, mark) AS component")
 
 
-def _small_star(pairs: DataFrame) -> DataFrame:
-    """Tie every vertex and its smaller neighbours to the smallest of them."""
-    smallest = pairs.groupBy("high").agg(F.min("low").alias("lowest"))
-    return (
-        attach(pairs, smallest, "high")
-        .groupBy(F.expr("IF(low = lowest, high, low) AS high"), F.expr("lowest AS low"))
-        .agg(F.expr("bool_or(moved OR low != lowest) AS moved"))
-    )
+def _name_by_smallest(marks: DataFrame) -> DataFrame:
+    return attach(marks, marks.groupBy("mark").agg(F.min("id").alias("component")), "mark").select("id", "component")
 
 
 def _without_dead_ends(arcs: DataFrame) -> DataFrame:
-    """Drop the edges of vertices that lack a way in or a way out."""
-    return Graph(degrees(arcs).where("in_degree > 0 AND out_degree > 0"), arcs).valid_edges()
+    """Drop the two-way arcs of vertices that lack a way in or a way out."""
+    sides = arcs.groupBy(F.col("src").alias("id")).agg(F.expr("min(forward) != max(forward) AS has_both"))
+    return Graph(sides.where("has_both"), arcs).valid_edges()
 
 
-def _first_relatives(arcs: DataFrame, seed: int, max_iterations: int) -> DataFrame:
-    """Per ``id``, its first ``ancestor`` and ``descendant``, itself included, in an order drawn from ``seed``."""
-    two_way = arcs.selectExpr("inline(array((src, dst, true AS forward), (dst AS src, src AS dst, false AS forward)))")
+def _first_relatives(arcs: Snapshot, seed: int, max_iterations: int) -> DataFrame:
+    """Per ``id``, the marks of its first ``ancestor`` and first ``descendant``, itself included."""
     offers = {"ancestor": F.expr("IF(forward, ancestor, NULL)"), "descendant": F.expr("IF(forward, NULL, descendant)")}
-    with Adjacency(two_way) as adjacency:
-        drawn = F.struct(F.xxhash64(F.lit(seed), "src").alias("draw"), F.col("src").alias("id"))
-        seeds = adjacency.edges.select(F.col("src").alias("id"), drawn.alias("ancestor"), drawn.alias("descendant"))
+    ids = arcs.frame.selectExpr("src AS id").distinct()
+    seeds = ids.withColumns(dict.fromkeys(offers, _random_mark(ids, seed)))
+    with Adjacency(arcs) as adjacency:
         marks = Relaxation(adjacency, offers).run(seeds, max_iterations)
-    return marks.selectExpr("id", "ancestor.id AS ancestor", "descendant.id AS descendant")
+    return materialize(marks.select("id", *(_as_key(marks, name) for name in offers))).frame
 
 
 def _within_open_groups(arcs: DataFrame, marks: DataFrame) -> DataFrame:
-    """The edges whose ends have no component yet and agree in both marks."""
-    unsolved = marks.where("ancestor != descendant")
-    marked = arcs.join(unsolved.withColumnRenamed("id", "src"), "src")
-    return marked.join(unsolved.withColumnRenamed("id", "dst"), ["dst", "ancestor", "descendant"]).select("src", "dst")
+    """The arcs whose ends have no component yet and agree in both marks."""
+    unsolved = marks.where("ancestor != descendant").select("id", F.struct("ancestor", "descendant"))
+    marked = arcs.join(unsolved.toDF("src", "src_marks"), "src").join(unsolved.toDF("dst", "dst_marks"), "dst")
+    return marked.where("src_marks = dst_marks").select(*arcs.columns)
 
 
 def _label_vertices(graph: Graph, members: DataFrame) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from edgeloom.graph import Condition, Graph, VertexId, require_columns
 from edgeloom.operators.weights import add_cost, weighted
 from edgeloom.runtime.adjacency import Adjacency
-from edgeloom.runtime.relaxation import Relaxation
+from edgeloom.runtime.propagation import Relaxation
 
 
 def landmark_distances(graph: Graph, landmarks: Sequence[VertexId]) -> DataFrame:
@@ -69,7 +69,8 @@ def first_arrivals(edges: DataFrame, origin: VertexId, departs: str, arrives: st
     timed = edges.select("src", "dst", F.col(departs).alias("departs"), F.col(arrives).alias("arrives"))
     usable = timed.where("departs <= arrives AND src != dst").where(F.col("dst") != origin).distinct()
     with Adjacency(usable) as adjacency:
-        seeds = adjacency.edges.where(F.col("src") == origin).selectExpr("dst AS id", "arrives AS arrival_time")
+        first_legs = adjacency.edges.where(F.col("src") == origin)
+        seeds = first_legs.groupBy(F.col("dst").alias("id")).agg(F.min("arrives").alias("arrival_time"))
         onward = F.when(F.col("departs") >= F.col("arrival_time"), F.col("arrives"))
         return Relaxation(adjacency, {"arrival_time": onward}).run(seeds)
 

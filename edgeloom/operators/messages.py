@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from edgeloom.graph import Graph, as_column, require_columns
 from edgeloom.runtime.adjacency import Adjacency
-from edgeloom.runtime.relaxation import Relaxation
+from edgeloom.runtime.propagation import Relaxation
 
 
 def aggregate_messages(
@@ -61,11 +61,9 @@ def propagate_min(graph: Graph, value: str, iterations: int) -> DataFrame:
     A vertex counts among its own candidates. Null values take no part and ties go to the smaller id.
     """
     require_columns(graph.vertices, "vertices", value)
-    if iterations < 0:
-        raise ValueError("iterations must not be negative")
     seeds = graph.vertices.select("id", _record(F.col(value), F.col("id")).alias("lowest"))
     with Adjacency(graph.arcs()) as adjacency:
-        reached = Relaxation(adjacency, {"lowest": F.col("lowest")}).run_steps(seeds, iterations)
+        reached, _ = Relaxation(adjacency, {"lowest": F.col("lowest")}).advance(seeds, iterations)
     return graph.vertices.join(reached, "id", "left")
 
 

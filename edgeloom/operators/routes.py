@@ -18,11 +18,11 @@ from pyspark.sql import functions as F
 from edgeloom.graph import Graph, VertexId
 from edgeloom.operators.weights import add_cost, edge_cost, report_unusable
 from edgeloom.runtime.adjacency import Adjacency
-from edgeloom.runtime.relaxation import Relaxation
+from edgeloom.runtime.propagation import Relaxation
 from edgeloom.runtime.skew import balanced_join
 from edgeloom.runtime.snapshots import Snapshot, iterate, materialize, partitions_for
 
-HOPS_PER_SNAPSHOT = 4
+HOPS_PER_SNAPSHOT = 6
 
 
 @dataclass(frozen=True)
@@ -127,7 +127,7 @@ class _Fronts:
 
     @staticmethod
     def metrics(mode: int) -> list[Column]:
-        values = {"distance": "try_add(ahead, behind)", "ahead": "new_ahead", "behind": "new_behind"}
+        values = {"distance": "try_add(best_ahead, best_behind)", "ahead": "ahead", "behind": "behind"}
         return [F.expr(f"min(IF(mode = {mode}, {value}, NULL)) AS {name}_{mode}") for name, value in values.items()]
 
     @classmethod
@@ -165,29 +165,22 @@ def _search(adjacency: Adjacency, graph: Graph, origin: VertexId, destination: V
         "behind": add_cost(F.col("behind"), adjacency.edges, "back_cost"),
     }
     metrics = [metric for mode in range(modes) for metric in _Fronts.metrics(mode)]
-    relaxation = Relaxation(adjacency, offers, keys=["mode"], metrics=metrics)
-    settled: dict[int, _Fronts] = {}
+    relaxation = Relaxation(adjacency, offers, keys=["mode"])
 
     def all_settled(state: Snapshot) -> bool:
-        for mode in set(range(modes)) - set(settled):
-            if (fronts := _Fronts.of(state, mode)).is_settled:
-                settled[mode] = fronts
-        return len(settled) == modes
-
-    def step(state: Snapshot) -> Snapshot:
-        return relaxation.step(state, senders=~F.col("mode").isin(list(settled)) if settled else None)
+        return all(_Fronts.of(state, mode).is_settled for mode in range(modes))
 
     def per_mode(values: list[float]) -> Column:
         known = [F.lit(None if value == math.inf else value).cast(cost_type) for value in values]
         return F.array(*known)[F.col("mode")]
 
-    state = iterate(relaxation.start(seeds), step, all_settled)
-    outcomes = [settled[mode] for mode in range(modes)]
+    state = adjacency.run(relaxation.start(seeds), relaxation.step, *metrics, until=all_settled)
+    outcomes = [_Fronts.of(state, mode) for mode in range(modes)]
     return state.frame.select(
         "mode",
         "id",
-        "ahead",
-        "behind",
+        F.col("best_ahead").alias("ahead"),
+        F.col("best_behind").alias("behind"),
         per_mode([fronts.distance for fronts in outcomes]).alias("distance"),
         per_mode([fronts.border for fronts in outcomes]).alias("border"),
     ).where(F.col("distance").isNotNull())

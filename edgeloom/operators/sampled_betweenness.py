@@ -12,7 +12,7 @@ from edgeloom.graph import Graph, both_ways
 from edgeloom.operators.components import component_members
 from edgeloom.operators.ordering import with_place
 from edgeloom.operators.tables import stack
-from edgeloom.operators.walks import sum_over_walks
+from edgeloom.runtime.propagation import count_walks
 from edgeloom.runtime.skew import with_group_size
 from edgeloom.runtime.snapshots import materialize, partitions_for
 
@@ -41,8 +41,7 @@ def estimate_betweenness(graph: Graph, samples: int = 2500, seed: int = 0) -> Da
 
 def _draw_pairs(arcs: DataFrame, members: DataFrame, samples: int, seed: int) -> tuple[DataFrame, float]:
     """The two ends of each sample, drawn evenly from the connected ordered pairs, and how many pairs one stands for."""
-    linked = arcs.selectExpr("dst AS id", "degree").distinct().join(members, "id", "left")
-    placed = with_place(linked.withColumn("component", F.coalesce("component", "id")), ["component", "id"])
+    placed = with_place(arcs.selectExpr("dst AS id", "degree").distinct().join(members, "id"), ["component", "id"])
     components = materialize(
         placed.groupBy("component")
         .agg(F.min("place").alias("first"), F.count("*").alias("size"))
@@ -129,7 +128,7 @@ def _shares(arcs: DataFrame, visited: DataFrame) -> DataFrame:
     steps = inner.selectExpr("sample", "side", "id AS src", "level + 1 AS level").join(arcs, "src")
     steps = steps.join(sides.withColumnRenamed("id", "dst"), ["sample", "side", "dst", "level"], "left_semi")
     backwards = steps.selectExpr("sample", "side", "dst AS src", "src AS dst")
-    onward = sum_over_walks(backwards, meetings.selectExpr("*", "share / paths AS amount"), ["sample", "side"])
+    onward = count_walks(backwards, meetings.selectExpr("*", "share / paths AS amount"), ["sample", "side"])
 
     before_meeting = inner.join(onward, ["sample", "side", "id"]).selectExpr("id", "paths * received AS share")
     at_meeting = meetings.groupBy("sample", "id").agg(F.min("level").alias("level"), F.min("share").alias("share"))

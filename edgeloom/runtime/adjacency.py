@@ -1,5 +1,6 @@
 """Edges laid out once for a loop that sends values along them many times."""
 
+import math
 from collections.abc import Callable, Sequence
 from contextlib import ExitStack
 from typing import Self
@@ -12,36 +13,45 @@ from edgeloom.runtime.snapshots import Snapshot, fixed_layout, materialize, part
 # A vertex is a hub if its edges fill more than 1/SHARDS_PER_TASK of a task, and at least this many rows.
 MIN_HUB_EDGES = 10_000
 SHARDS_PER_TASK = 4
-STEPS_PER_SNAPSHOT = 5
+
+# Steps between two checkpoints. A job costs more than a wasted step while tasks are light, and less once they are not.
+LIGHT_TASK_ROWS = 200_000
+LONG_STRIDE = 6
+SHORT_STRIDE = 3
 
 
 class Adjacency:
-    """Edges cached in hash partitions by ``src``; use it as a context manager.
+    """Edges cached in sorted hash partitions by ``src``; use it as a context manager.
 
-    State that is grouped by ``id`` and stored with :meth:`pin` has the same partitioning, so an
-    iteration shuffles only its pre-aggregated messages, never the edges or the state. The edges
-    of a hub are cut into shards, and the hub's state is copied to each.
+    A step shuffles vertex state and pre-aggregated messages, never the edges. The edges of a hub
+    are cut into shards, and the hub's state is copied to each.
 
     ``keys`` are further columns on which state and edges must agree. ``load`` is the expected
     number of state rows per vertex; it raises the number of partitions.
     """
 
-    def __init__(self, edges: DataFrame, keys: Sequence[str] = (), load: float = 1):
-        self._spark = edges.sparkSession
-        self._sender = [*keys, "src"]
+    def __init__(self, edges: DataFrame | Snapshot, keys: Sequence[str] = (), load: float = 1):
         self._cleanup = ExitStack()
-        stored = self._store(edges)
+        stored = edges if isinstance(edges, Snapshot) else self._store(edges)
+        spark = stored.frame.sparkSession
         self.edges = stored.frame
-        self.partitions = partitions_for(self._spark, stored.rows * load)
+        self.partitions = partitions_for(spark, stored.rows * load)
+        self.stride = LONG_STRIDE if stored.rows * load <= self.partitions * LIGHT_TASK_ROWS else SHORT_STRIDE
 
-        self._hubs = self._find_hubs(stored)
-        if self._hubs is None:
-            self._ordinary_edges = self._lay_out(self.edges, self._sender)
-        else:
-            shard = F.pmod(F.xxhash64(*self.edges.columns), "_shards")
-            sharded = self.edges.join(self._hubs, self._sender).withColumn("_shard", shard).drop("_shards")
-            self._hub_edges = self._lay_out(sharded, [*self._sender, "_shard"])
-            self._ordinary_edges = self._lay_out(self.edges.join(self._hubs, self._sender, "left_anti"), self._sender)
+        self._sender = [*keys, "src"]
+        senders, self._hubs = self._find_senders(stored)
+        # Every sender also has an edge without a destination, on which its own state stays with it.
+        rows = self.edges.unionByName(senders, allowMissingColumns=True)
+        self._placed_by = self._sender
+        if self._hubs is not None:
+            shard = F.when(F.col("dst").isNotNull(), F.pmod(F.xxhash64(*rows.columns), "_shards"))
+            rows = self._with_shard(rows, F.coalesce(shard, F.lit(0)))
+            self._placed_by = [*self._sender, "_shard"]
+        with fixed_layout(spark, self.partitions):
+            cached = rows.repartition(self.partitions, *self._placed_by).sortWithinPartitions(*self._placed_by).persist()
+        self._cleanup.callback(cached.unpersist)
+        self._layout = cached.withColumnsRenamed({name: f"_at_{name}" for name in self._placed_by}).hint("merge")
+        self._is_own_edge = F.expr(" AND ".join(f"{name} = _at_{name}" for name in self._placed_by))
 
     def __enter__(self) -> Self:
         return self
@@ -51,50 +61,66 @@ class Adjacency:
 
     def send(self, state: DataFrame) -> DataFrame:
         """Each row of ``state`` beside each edge that leaves its vertex; ``id`` becomes ``src``."""
-        senders = state.withColumnRenamed("id", "src")
-        sent = senders.join(self._ordinary_edges, self._sender)
-        if self._hubs is None:
-            return sent
-        shards = F.explode(F.sequence(F.lit(0), F.col("_shards") - 1))
-        copies = senders.join(self._hubs, self._sender).withColumn("_shard", shards)
-        return sent.unionByName(copies.join(self._hub_edges, [*self._sender, "_shard"]).drop("_shard", "_shards"))
-
-    def pin(self, state: DataFrame, *metrics: Column) -> Snapshot:
-        """Store ``state`` in the partitioning of the edges."""
-        return pin(state, self.partitions, *metrics)
-
-    def repeat(
-        self, state: DataFrame, step: Callable[[DataFrame], DataFrame], iterations: int, *metrics: Column
+        return self._senders(state).join(self._layout, self._is_own_edge & F.expr("dst IS NOT NULL"))
+
+    def send_and_keep(self, state: DataFrame, is_active: Column) -> DataFrame:
+        """:meth:`send` for the rows that meet ``is_active``, and every row of ``state`` once more with a null ``dst``.
+
+        A step built on this reads its state only once, so steps can be chained without the plan doubling.
+        """
+        rows = self._senders(state).join(self._layout, self._is_own_edge & is_active, "left")
+        return rows if self._hubs is None else rows.where("dst IS NOT NULL OR _shard = 0")
+
+    def run(
+        self,
+        state: DataFrame,
+        step: Callable[[DataFrame], DataFrame],
+        *metrics: Column,
+        until: Callable[[Snapshot], bool] = lambda snapshot: False,
+        iterations: int | None = None,
     ) -> Snapshot:
-        """Apply a ``step`` that reads its state once a fixed number of times, several steps to a job."""
-        if iterations < 0:
-            raise ValueError("iterations must not be negative")
+        """Apply ``step`` until a checkpoint meets ``until``, or ``iterations`` times if that comes first.
+
+        The state is checkpointed only every few steps, so steps beyond the goal must be harmless.
+        """
+        remaining = math.inf if iterations is None else iterations
+        if remaining < 0:
+            raise ValueError("The number of iterations must not be negative")
         previous = None
-        for done in range(0, max(iterations, 1), STEPS_PER_SNAPSHOT):
-            for _ in range(min(STEPS_PER_SNAPSHOT, iterations - done)):
-                state = step(state)
-            stored = self.pin(state, *metrics)
+        while True:
+            for _ in range(min(self.stride, remaining)):
+                state, remaining = step(state), remaining - 1
+            stored = pin(state, self.partitions, *metrics)
             if previous:
                 previous.discard()
+            if until(stored) or not remaining:
+                return stored
             previous, state = stored, stored.frame
-        return previous
-
-    def _find_hubs(self, stored: Snapshot) -> DataFrame | None:
-        """Hubs and their numbers of shards. There are fewer than SHARDS_PER_TASK per partition, so they are broadcast."""
-        shard_size = max(MIN_HUB_EDGES, stored.rows // (self.partitions * SHARDS_PER_TASK))
-        if self.partitions == 1 or stored.rows <= shard_size:
-            return None
-        shards = F.ceil(F.count("*") / shard_size).alias("_shards")
-        hubs = self._store(stored.frame.groupBy(*self._sender).agg(shards).where("_shards > 1"))
-        return F.broadcast(hubs.frame) if hubs.rows else None
-
-    def _store(self, frame: DataFrame) -> Snapshot:
-        stored = materialize(frame)
+
+    def _find_senders(self, stored: Snapshot) -> tuple[DataFrame, DataFrame | None]:
+        """All senders, and the hubs with their numbers of shards if there are any.
+
+        Each hub holds more than a shard's worth of the edges, so there are fewer than
+        SHARDS_PER_TASK hubs per partition, which makes them safe to broadcast.
+        """
+        shard_size = max(MIN_HUB_EDGES, math.ceil(stored.rows / (self.partitions * SHARDS_PER_TASK)))
+        senders = stored.frame.groupBy(*self._sender).agg(F.ceil(F.count("*") / shard_size).alias("_shards"))
+        if self.partitions == 1:
+            return senders.drop("_shards"), None
+        counted = self._store(senders, F.expr("count_if(_shards > 1) AS hubs"))
+        hubs = F.broadcast(counted.frame.where("_shards > 1")) if counted.metrics["hubs"] else None
+        return counted.frame.drop("_shards"), hubs
+
+    def _senders(self, state: DataFrame) -> DataFrame:
+        senders = state.withColumnRenamed("id", "src")
+        if self._hubs is None:
+            return senders
+        return self._with_shard(senders, F.expr("explode(sequence(0, nvl(_shards, 1) - 1))"))
+
+    def _with_shard(self, rows: DataFrame, shard: Column) -> DataFrame:
+        return rows.join(self._hubs, self._sender, "left").select(*rows.columns, shard.alias("_shard"))
+
+    def _store(self, frame: DataFrame, *metrics: Column) -> Snapshot:
+        stored = materialize(frame, *metrics)
         self._cleanup.callback(stored.discard)
         return stored
-
-    def _lay_out(self, edges: DataFrame, columns: list[str]) -> DataFrame:
-        with fixed_layout(self._spark, self.partitions):
-            cached = edges.repartition(self.partitions, *columns).sortWithinPartitions(*columns).persist()
-        self._cleanup.callback(cached.unpersist)
-        return cached.hint("merge")

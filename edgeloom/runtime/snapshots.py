@@ -26,6 +26,9 @@ _settings_lock = threading.RLock()
 class NotConverged(RuntimeError):
     """An operator reached its iteration limit before its result was final."""
 
+    def __init__(self, iterations: int):
+        super().__init__(f"The result is not final after {iterations} iterations; raise max_iterations")
+
 
 @dataclass(frozen=True)
 class Snapshot:
@@ -62,11 +65,10 @@ def materialize(frame: DataFrame, *metrics: Column, folder: str | None = None) -
 def pin(frame: DataFrame, partitions: int, *metrics: Column) -> Snapshot:
     """Checkpoint ``frame`` so that it keeps its hash partitioning, and later steps need not shuffle it."""
     spark = frame.sparkSession
-    if spark.sparkContext.getCheckpointDir() is None:
-        shared_folder(spark)
+    shared_folder(spark)
     observed, observation = _observe(frame, metrics)
     with fixed_layout(spark, partitions):
-        observed._jdf.queryExecution().executedPlan()
+        observed._jdf.queryExecution().toRdd()
     stored = observed.checkpoint()
     return Snapshot(stored, observation.get, stored._jdf.logicalPlan().rdd().getCheckpointFile().get())
 
@@ -76,21 +78,26 @@ def fixed_layout(spark: SparkSession, partitions: int) -> Iterator[None]:
     """Plan with exactly ``partitions`` shuffle partitions.
 
     Adaptive execution hides a plan's partitioning from its checkpoint, so it is off meanwhile.
-    Only plan inside this block, never run: the session has its own settings back within milliseconds.
+    Only plan inside this block and run after it, so that the session has its own settings back at once.
     """
     settings = {
         "spark.sql.adaptive.enabled": "false",
         "spark.sql.shuffle.partitions": str(partitions),
+        # Chained steps then share one generated class instead of compiling one each.
+        "spark.sql.codegen.useIdInClassName": "false",
     }
     with _settings_lock:
-        before = {name: spark.conf.get(name) for name in settings}
+        before = {name: spark.conf.get(name, None) for name in settings}
         try:
             for name, value in settings.items():
                 spark.conf.set(name, value)
             yield
         finally:
             for name, value in before.items():
-                spark.conf.set(name, value)
+                if value is None:
+                    spark.conf.unset(name)
+                else:
+                    spark.conf.set(name, value)
 
 
 def partitions_for(spark: SparkSession, rows: float) -> int:
@@ -99,20 +106,11 @@ def partitions_for(spark: SparkSession, rows: float) -> int:
     return max(1, worthwhile, math.ceil(rows / MAX_ROWS_PER_TASK))
 
 
-def iterate(
-    state: Snapshot,
-    step: Callable[[Snapshot], Snapshot],
-    until: Callable[[Snapshot], bool],
-    max_iterations: int | None = None,
-) -> Snapshot:
+def iterate(state: Snapshot, step: Callable[[Snapshot], Snapshot], until: Callable[[Snapshot], bool]) -> Snapshot:
     """Apply ``step`` until the state is final, deleting each snapshot once its successor is stored."""
-    iterations = 0
     while not until(state):
-        if max_iterations is not None and iterations >= max_iterations:
-            raise NotConverged(f"The result is not final after {iterations} iterations; raise max_iterations")
         previous, state = state, step(state)
         previous.discard()
-        iterations += 1
     return state
 
 
