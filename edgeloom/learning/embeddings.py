@@ -4,33 +4,26 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from edgeloom.graph import Graph, both_ways
-from edgeloom.runtime.adjacency import Adjacency
-from edgeloom.runtime.skew import attach
-from edgeloom.runtime.snapshots import materialize
+from edgeloom.runtime.adjacency import Adjacency, receiver
 
 
-def embed_vertices(graph: Graph, dimensions: int = 32, iterations: int = 4, seed: int = 0) -> DataFrame:
+def embed_vertices(graph: Graph, dimensions: int = 32, iterations: int = 10, seed: int = 0) -> DataFrame:
     """The vertices with ``embedding``, a unit vector that is similar for vertices close in the graph.
 
     Every vertex starts from a vector hashed from its id, and repeatedly averages it with its
     neighbours'. The result is a random projection of where short walks from the vertex end, as in
     Chen et al., "Fast and Accurate Network Embeddings via Very Sparse Random Projection" (2019).
-    Links are weighted down by the degrees of their ends, so that a hub does not make everyone alike.
+    A hub's many neighbours average out to almost nothing, so it does not make them alike.
     """
     if dimensions < 1:
         raise ValueError("dimensions must be at least 1")
     axes = [f"x{axis}" for axis in range(dimensions)]
-    arcs = with_loops = materialize(both_ways(graph.links()).union(graph.vertices.select("id", "id"))).frame
-    degree = with_loops.groupBy("src").count()
-    for end in ("src", "dst"):
-        arcs = attach(arcs, degree.toDF(end, f"{end}_degree"), end)
-    arcs = arcs.selectExpr("src", "dst", "1 / sqrt(src_degree) / sqrt(dst_degree) AS weight")
-    averages = [F.expr(f"sum(weight * {axis}) AS {axis}") for axis in axes]
+    averages = [F.expr(f"sum({axis}) / count(*) AS {axis}") for axis in axes]
 
-    with Adjacency(arcs, load=max(1, dimensions / 8)) as adjacency:
+    with Adjacency(both_ways(graph.links()), load=max(1, dimensions / 8)) as adjacency:
 
         def step(vectors: DataFrame) -> DataFrame:
-            return adjacency.send(vectors).groupBy(F.col("dst").alias("id")).agg(*averages)
+            return adjacency.send_and_keep(vectors).groupBy(receiver()).agg(*averages)
 
         start = graph.vertices.select("id", *((F.xxhash64(F.lit(f"{seed}:{x}"), "id") / 2.0**63).alias(x) for x in axes))
         vectors = adjacency.run(start, step, iterations=iterations).frame

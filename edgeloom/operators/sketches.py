@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from edgeloom.graph import Graph, both_ways
-from edgeloom.runtime.adjacency import Adjacency
+from edgeloom.runtime.adjacency import Adjacency, receiver
 from edgeloom.runtime.snapshots import materialize
 
 # Spark's frequent-items summary refuses a smaller support.
@@ -47,14 +47,12 @@ def neighbourhood_sizes(graph: Graph, hops: int, precision: int = 11) -> DataFra
     """
     if hops < 1:
         raise ValueError("hops must be at least 1")
-    with_loops = both_ways(graph.links()).union(graph.vertices.select("id", "id"))
-    with Adjacency(with_loops, load=2**precision / 256) as adjacency:
-        receiver = F.col("dst").alias("id")
+    with Adjacency(both_ways(graph.links()), load=2**precision / 256) as adjacency:
 
         def step(sketches: DataFrame) -> DataFrame:
-            return adjacency.send(sketches).groupBy(receiver).agg(F.hll_union_agg("sketch").alias("sketch"))
+            return adjacency.send_and_keep(sketches).groupBy(receiver()).agg(F.hll_union_agg("sketch").alias("sketch"))
 
-        adjacent = adjacency.send(graph.vertices.select("id")).groupBy(receiver)
+        adjacent = adjacency.send_and_keep(graph.vertices.select("id")).groupBy(receiver())
         first = adjacent.agg(F.hll_sketch_agg(F.xxhash64("src"), precision).alias("sketch"))
         sketches = adjacency.run(first, step, iterations=hops - 1).frame
     return graph.vertices.join(sketches.select("id", F.hll_sketch_estimate("sketch").alias("reach")), "id")

@@ -20,6 +20,11 @@ LONG_STRIDE = 6
 SHORT_STRIDE = 3
 
 
+def receiver() -> Column:
+    """The ``id`` at which a row that was sent or kept arrives."""
+    return F.expr("coalesce(dst, src) AS id")
+
+
 class Adjacency:
     """Edges cached in sorted hash partitions by ``src``; use it as a context manager.
 
@@ -63,7 +68,7 @@ class Adjacency:
         """Each row of ``state`` beside each edge that leaves its vertex; ``id`` becomes ``src``."""
         return self._senders(state).join(self._layout, self._is_own_edge & F.expr("dst IS NOT NULL"))
 
-    def send_and_keep(self, state: DataFrame, is_active: Column) -> DataFrame:
+    def send_and_keep(self, state: DataFrame, is_active: Column | bool = True) -> DataFrame:
         """:meth:`send` for the rows that meet ``is_active``, and every row of ``state`` once more with a null ``dst``.
 
         A step built on this reads its state only once, so steps can be chained without the plan doubling.

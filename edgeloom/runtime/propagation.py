@@ -7,7 +7,7 @@ from operator import or_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from edgeloom.runtime.adjacency import Adjacency
+from edgeloom.runtime.adjacency import Adjacency, receiver
 from edgeloom.runtime.snapshots import NotConverged, Snapshot
 
 
@@ -27,7 +27,7 @@ class Relaxation:
         self._labels = list(offers)
         self._keys = list(keys)
         self._is_active = F.expr(" OR ".join(f"{label} IS NOT NULL" for label in offers))
-        self._receiver = _receiver(keys)
+        self._receiver = (*keys, receiver())
         self._is_kept_or_offered = reduce(or_, map(F.isnotnull, offers.values()), F.col("dst").isNull())
         self._merged = []
         for label, offer in offers.items():
@@ -75,11 +75,11 @@ def pass_on(
     is_active = F.col("amount") > threshold
     arrived = F.sum(F.when(F.col("dst").isNull(), 0.0).otherwise(F.col("amount") * share))
     totals = ((F.expr("sum(IF(dst IS NULL, received, 0))") + arrived).alias("received"), arrived.alias("amount"))
-    receiver = _receiver(keys)
+    vertex = (*keys, receiver())
 
     state = adjacency.run(
         seeds.selectExpr(*keys, "id", "0D AS received", "double(amount) AS amount"),
-        lambda state: adjacency.send_and_keep(state, is_active).groupBy(*receiver).agg(*totals),
+        lambda state: adjacency.send_and_keep(state, is_active).groupBy(*vertex).agg(*totals),
         F.count_if(is_active).alias("active"),
         F.sum("received").alias("received"),
         until=_is_at_rest,
@@ -99,9 +99,5 @@ def count_walks(arcs: DataFrame, seeds: DataFrame, keys: Sequence[str]) -> DataF
         return pass_on(adjacency, seeds, keys).frame.drop("amount")
 
 
-def _receiver(keys: Sequence[str]) -> list[Column]:
-    return [*map(F.col, keys), F.expr("coalesce(dst, src) AS id")]
-
-
 def _is_at_rest(state: Snapshot) -> bool:
     return not state.metrics["active"]

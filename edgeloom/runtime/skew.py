@@ -61,11 +61,11 @@ def balanced_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> Dat
         hot.discard()
         return left.join(right, keys)
 
-    tile = [*keys, "_left_band", "_right_band"]
+    tile = [*keys, "_left", "_right"]
     tasks = partitions_for(left.sparkSession, hot.metrics["pairs"])
     left_tiles = _deal(left, hot.frame, keys, own="_left", other="_right").repartition(tasks, *tile)
     right_tiles = _deal(right, hot.frame, keys, own="_right", other="_left").repartition(tasks, *tile)
-    tiled = left_tiles.hint("merge").join(right_tiles, tile).drop("_left_band", "_right_band")
+    tiled = left_tiles.hint("merge").join(right_tiles, tile).drop("_left", "_right")
     ordinary = left.join(hot.frame, keys, "left_anti").join(right.join(hot.frame, keys, "left_anti"), keys)
     return ordinary.unionByName(tiled)
 
@@ -89,15 +89,16 @@ def _prolific_keys(left: DataFrame, right: DataFrame, keys: list[str]) -> DataFr
 
 
 def _deal(rows: DataFrame, hot: DataFrame, keys: list[str], own: str, other: str) -> DataFrame:
-    """Give each row of a prolific key one band of its own side and every band of the other.
+    """Copy each row of a prolific key to its tiles: one band of its own side with every band of the other.
 
     The band is a hash of the row and its copy number: identical rows spread out, and a task
     that runs again deals the same way, which a random salt would not.
     """
-    distinct = rows.join(hot.drop("_pairs"), keys)
+    # Both sides take their keys from ``hot``: a cast or a folded constant would undo the partitioning by tile.
+    distinct = hot.drop("_pairs").join(rows, keys)
     distinct = distinct.groupBy(*distinct.columns).agg(F.count("*").alias("_count"))
     return repeat_rows(distinct, F.col("_count"), index="_number").select(
         *rows.columns,
-        F.pmod(F.xxhash64(F.to_json(F.struct(*rows.columns)), "_number"), f"{own}_bands").alias(f"{own}_band"),
-        F.explode(F.sequence(F.lit(0), F.col(f"{other}_bands") - 1)).alias(f"{other}_band"),
+        F.pmod(F.xxhash64(F.to_json(F.struct(*rows.columns)), "_number"), f"{own}_bands").alias(own),
+        F.explode(F.sequence(F.lit(0), F.col(f"{other}_bands") - 1)).alias(other),
     )
