@@ -1,8 +1,9 @@
 """Exact closeness and betweenness over weighted links, ignoring direction.
 
-Both need a search from every vertex, but only within its component. A component of a checked size
-is copied to a few tasks, which share out its sources and never shuffle a pair of vertices. Larger
-components are searched by joins, a batch of sources at a time, so that the state stays bounded.
+Both need a search from every vertex, but only within its piece of the graph: a component, or what
+a large component falls into without its hub. A piece of a checked size is copied to a few tasks,
+which share out its sources and never shuffle a pair of vertices. Larger pieces are searched by
+joins, a batch of sources at a time, so that the state stays bounded.
 """
 
 import math
@@ -17,15 +18,20 @@ from pyspark.sql.types import DecimalType
 from edgeloom.functions.path_sums import path_sums
 from edgeloom.graph import Graph, both_ways
 from edgeloom.operators.components import component_members
+from edgeloom.operators.degrees import degrees
+from edgeloom.operators.ordering import top_per_group
+from edgeloom.operators.tables import stack
 from edgeloom.operators.weights import add_cost, edge_cost
 from edgeloom.runtime.adjacency import Adjacency
 from edgeloom.runtime.propagation import Relaxation, count_walks
-from edgeloom.runtime.snapshots import MAX_ROWS_PER_TASK, materialize, partitions_for
+from edgeloom.runtime.skew import attach
+from edgeloom.runtime.snapshots import MAX_ROWS_PER_TASK, Snapshot, materialize, partitions_for
 
 MAX_LINKS_PER_TASK = 200_000
-# A task gets about this many sources times links, until a component has TASKS_PER_CORE tasks per core.
+# Work is counted as sources times links. A piece is shared out until it has TASKS_PER_CORE tasks per core.
 WORK_PER_TASK = 1_000_000
 TASKS_PER_CORE = 4
+WORK_WORTH_CUTTING = 200_000_000
 
 
 def closeness(graph: Graph, weight: str) -> DataFrame:
@@ -49,26 +55,79 @@ def _from_every_source(graph: Graph, weight: str, with_betweenness: bool) -> Dat
     cost = edge_cost(graph, weight)
     links = materialize(graph.filter_edges(cost > 0).links(F.min(cost).alias("cost"))).frame
     members = component_members(links)
-    links = links.join(members.withColumnRenamed("id", "src"), "src")
+    pieces = links.join(members.toDF("src", "piece"), "src")
+    sizes = _measure(pieces)
+    sums = []
+    if sizes.metrics["worth_cutting"]:
+        hubs = _hubs(links, members, sizes.frame.where(F.col("work") > WORK_WORTH_CUTTING))
+        pieces = materialize(_cut_at_hubs(pieces, hubs)).frame
+        sizes = _measure(pieces)
+        sums.append(_across_hubs(pieces.where("hub IS NOT NULL"), with_betweenness))
+
+    pieces = pieces.select("piece", "src", "dst", "cost").join(sizes.frame, "piece")
+    sums.append(_search_in_tasks(pieces.where("fits"), sizes.metrics["small_work"] or 0, with_betweenness))
+    if pairs := sizes.metrics["large_pairs"]:
+        sums.append(_search_by_joins(pieces.where("NOT fits"), sizes.metrics["large_size"], pairs, with_betweenness))
+    return _add_up(stack(*sums))
+
 
+def _measure(pieces: DataFrame) -> Snapshot:
+    """Per ``piece``: the ``work`` of searching it, and whether it ``fits`` into a task."""
+    sizes = both_ways(pieces).groupBy("piece")
+    sizes = sizes.agg(F.expr("count(*) / 2 links"), F.expr("double(count(DISTINCT src)) size"), F.expr("sum(double(cost)) length"))
     # In a task, sums are machine numbers, which neither hold decimals nor notice an overflow.
-    is_machine_number = not isinstance(links.schema["cost"].dataType, DecimalType)
+    is_machine_number = not isinstance(pieces.schema["cost"].dataType, DecimalType)
     fits = (F.col("links") <= MAX_LINKS_PER_TASK) & (F.col("length") * F.col("size") < 2.0**62) & is_machine_number
-    sizes = materialize(
-        links.groupBy("component")
-        .agg(F.count("*").alias("links"), F.sum(F.col("cost").cast("double")).alias("length"))
-        .join(members.groupBy("component").agg(F.count("*").cast("double").alias("size")), "component")
-        .select("component", "size", (F.col("size") * F.col("links")).alias("work"), fits.alias("fits")),
+    return materialize(
+        sizes.select("piece", "size", (F.col("size") * F.col("links")).alias("work"), fits.alias("fits")),
+        F.count_if(F.col("work") > WORK_WORTH_CUTTING).alias("worth_cutting"),
         F.expr("sum(IF(fits, work, 0)) AS small_work"),
-        F.expr("sum(IF(fits, 0, size)) AS large_vertices"),
+        F.expr("sum(IF(fits, 0, size)) AS large_size"),
         F.expr("sum(IF(fits, 0, size * size)) AS large_pairs"),
     )
-    links = links.join(sizes.frame, "component")
-    sums = _search_in_tasks(links.where("fits"), sizes.metrics["small_work"] or 0, with_betweenness)
-    if pairs := sizes.metrics["large_pairs"]:
-        large = links.where("NOT fits").select("src", "dst", "cost")
-        sums = sums.unionByName(_search_by_joins(large, sizes.metrics["large_vertices"], pairs, with_betweenness))
-    return _add_up(sums)
+
+
+def _hubs(links: DataFrame, members: DataFrame, components: DataFrame) -> DataFrame:
+    """The vertex with most links in each of ``components``."""
+    inside = degrees(links).join(members.toDF("id", "piece"), "id").join(components, "piece", "left_semi")
+    return inside.groupBy("piece").agg(F.max_by("id", F.struct("degree", "id")).alias("hub"))
+
+
+def _cut_at_hubs(pieces: DataFrame, hubs: DataFrame) -> DataFrame:
+    """Regroup the links of components with a ``hub`` by what stays connected without it. The hub is in every piece."""
+    marked = materialize(attach(pieces, hubs, "piece", "left")).frame
+    rest = component_members(marked.where("src != hub AND dst != hub")).toDF("other", "piece")
+    cut = marked.where("hub IS NOT NULL").drop("piece").withColumn("other", F.expr("IF(src = hub, dst, src)"))
+    cut = cut.join(rest, "other", "left").withColumn("piece", F.coalesce("piece", "other")).drop("other")
+    return stack(marked.where("hub IS NULL"), cut)
+
+
+def _across_hubs(pieces: DataFrame, with_betweenness: bool) -> DataFrame:
+    """The sums over pairs in different pieces. Their paths all pass the hub, so one search from it gives them all."""
+    with _laid_out(pieces) as adjacency:
+        reached = _search_from(adjacency, pieces.selectExpr("piece", "hub AS source"), with_betweenness)
+    reached = materialize(reached.where("id != source")).frame
+    inside = reached.groupBy("source", "piece").agg(
+        F.count("*").alias("size"), F.sum("distance").alias("total"), F.max("distance").alias("depth")
+    )
+    whole = inside.groupBy("source").agg(F.sum("size").alias("whole_size"), F.sum("total").alias("whole_total"))
+    deepest = top_per_group(inside, "source", 2, [F.desc("depth")]).groupBy("source")
+    deepest = deepest.agg(F.max("depth").alias("first_depth"), F.min("depth").alias("second_depth"))
+    outside = attach(inside, whole.join(deepest, "source"), "source").selectExpr(
+        "piece",
+        "whole_size - size AS others",
+        "whole_total - total AS others_total",
+        "IF(depth = first_depth, second_depth, first_depth) AS others_depth",
+    )
+    crossing = attach(reached, outside.where("others > 0"), "piece")
+    own_sums = crossing.selectExpr(
+        "id",
+        "others AS reached",
+        "others * distance + others_total AS total_distance",
+        "distance + others_depth AS farthest",
+        "others * share AS betweenness",
+    )
+    return stack(own_sums, crossing.selectExpr("source AS id", "others / 2 AS betweenness"))
 
 
 def _add_up(sums: DataFrame) -> DataFrame:
@@ -81,11 +140,11 @@ def _add_up(sums: DataFrame) -> DataFrame:
 
 
 def _search_in_tasks(links: DataFrame, work: float, with_betweenness: bool) -> DataFrame:
-    """Per vertex and share of its component's sources, the partial sums."""
+    """Per vertex and share of its piece's sources, the partial sums."""
     spark = links.sparkSession
     most_shares = TASKS_PER_CORE * spark.sparkContext.defaultParallelism
     shares = (
-        links.groupBy("component", F.least(F.ceil(F.col("work") / WORK_PER_TASK), F.lit(most_shares)).alias("shares"))
+        links.groupBy("piece", F.least(F.ceil(F.col("work") / WORK_PER_TASK), F.lit(most_shares)).alias("shares"))
         .agg(F.collect_list(F.struct("src", "dst", "cost")).alias("links"))
         .selectExpr("links", "shares", "explode(sequence(0, shares - 1)) AS share")
         .repartition(partitions_for(spark, work))
@@ -93,8 +152,8 @@ def _search_in_tasks(links: DataFrame, work: float, with_betweenness: bool) -> D
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for component, share_count, share in zip(*batch.columns):
-                src, dst, cost = component.values.flatten()
+            for piece, share_count, share in zip(*batch.columns):
+                src, dst, cost = piece.values.flatten()
                 ends = pa.concat_arrays([src, dst]).dictionary_encode()
                 sources = np.arange(share.as_py(), len(ends.dictionary), share_count.as_py())
                 sums = path_sums(*np.split(ends.indices.to_numpy(), 2), cost.to_numpy(), sources, with_betweenness)
@@ -106,17 +165,14 @@ def _search_in_tasks(links: DataFrame, work: float, with_betweenness: bool) -> D
 
 
 def _search_by_joins(links: DataFrame, vertices: float, pairs: float, with_betweenness: bool) -> DataFrame:
-    """The same sums for components of any size. Every vertex is a source in exactly one batch."""
+    """The same sums for pieces of any size. Every vertex is a source in exactly one batch."""
     batches = math.ceil(pairs / _pairs_per_batch(links.sparkSession))
     totals = None
-    with Adjacency(both_ways(links), load=pairs / vertices / batches) as adjacency:
-        relaxation = Relaxation(adjacency, {"distance": add_cost(F.col("distance"), adjacency.edges)}, keys=["source"])
-        zero = F.lit(0).cast(links.schema["cost"].dataType)
-        seeds = adjacency.edges.selectExpr("src AS source", "src AS id").distinct().withColumn("distance", zero)
+    with _laid_out(links, load=pairs / vertices / batches) as adjacency:
+        sources = adjacency.edges.selectExpr("piece", "src AS source")
         for batch in range(batches):
-            reached = relaxation.run(seeds.where(F.pmod(F.xxhash64("source"), batches) == batch))
-            shares = _dependencies(adjacency, reached) if with_betweenness else reached.withColumn("share", F.lit(0.0))
-            sums = shares.selectExpr(
+            in_batch = sources.where(F.pmod(F.xxhash64("source"), batches) == batch)
+            sums = _search_from(adjacency, in_batch, with_betweenness).selectExpr(
                 "id",
                 "bigint(id != source) AS reached",
                 "distance AS total_distance",
@@ -133,16 +189,27 @@ def _pairs_per_batch(spark: SparkSession) -> int:
     return MAX_ROWS_PER_TASK * spark.sparkContext.defaultParallelism
 
 
-def _dependencies(adjacency: Adjacency, reached: DataFrame) -> DataFrame:
-    """Add ``share``: how much of the shortest paths from ``source`` to all others passes through ``id``."""
-    offers = adjacency.send(reached).withColumn("distance", add_cost(F.col("distance"), adjacency.edges))
-    tight = offers.join(reached.withColumnRenamed("id", "dst"), ["source", "dst", "distance"], "left_semi")
-    tight = materialize(tight.select("source", "src", "dst"))
+def _laid_out(pieces: DataFrame, load: float = 1) -> Adjacency:
+    return Adjacency(both_ways(pieces.select("piece", "src", "dst", "cost")), keys=["piece"], load=load)
+
+
+def _search_from(adjacency: Adjacency, sources: DataFrame, with_betweenness: bool) -> DataFrame:
+    """Per ``piece``, ``source`` and ``id``: the ``distance``, and its ``share`` of the source's shortest paths."""
+    search = ["piece", "source"]
+    zero = F.lit(0).cast(adjacency.edges.schema["cost"].dataType)
+    offer = add_cost(F.col("distance"), adjacency.edges)
+    seeds = sources.distinct().withColumns({"id": F.col("source"), "distance": zero})
+    reached = Relaxation(adjacency, {"distance": offer}, search).run(seeds)
+    if not with_betweenness:
+        return reached.withColumn("share", F.lit(0.0))
 
-    starts = reached.where("id = source").withColumn("amount", F.lit(1))
-    paths = count_walks(tight.frame, starts, ["source"]).selectExpr("source", "id", "greatest(received, 1) AS paths")
-    backwards = tight.frame.selectExpr("source", "dst AS src", "src AS dst")
-    beyond = count_walks(backwards, paths.withColumn("amount", 1 / F.col("paths")), ["source"])
+    offers = adjacency.send(reached).withColumn("distance", offer)
+    tight = offers.join(reached.withColumnRenamed("id", "dst"), [*search, "dst", "distance"], "left_semi")
+    tight = materialize(tight.select(*search, "src", "dst"))
+    paths = count_walks(tight.frame, seeds.withColumn("amount", F.lit(1)), search)
+    paths = paths.selectExpr(*search, "id", "greatest(received, 1) AS paths")
+    backwards = tight.frame.selectExpr(*search, "dst AS src", "src AS dst")
+    beyond = count_walks(backwards, paths.withColumn("amount", 1 / F.col("paths")), search)
     tight.discard()
-    joined = reached.join(paths, ["source", "id"]).join(beyond, ["source", "id"])
+    joined = reached.join(paths, [*search, "id"]).join(beyond, [*search, "id"])
     return joined.withColumn("share", F.expr("IF(id = source, 0, paths * received)"))

@@ -10,8 +10,8 @@ from edgeloom.runtime.adjacency import Adjacency
 from edgeloom.runtime.skew import attach
 from edgeloom.runtime.snapshots import Snapshot, materialize
 
-# A level of the modularity search ends after this many sweeps in a row without a worthwhile gain.
-IDLE_SWEEPS = 2
+# A level of the modularity search ends once a sweep adds less than this share of what the level has gained.
+WORTHWHILE_SHARE = 0.1
 
 
 def propagate_labels(graph: Graph, iterations: int = 5) -> DataFrame:
@@ -91,28 +91,28 @@ def _between_communities(edges: DataFrame, communities: DataFrame) -> DataFrame:
 def _move_vertices(edges: DataFrame, total: int, resolution: float, min_gain: float) -> tuple[DataFrame, float]:
     """The best assignment that sweeps over one level find, and its gain in modularity over singletons."""
     singletons = edges.groupBy(F.col("src").alias("id")).agg(F.sum("weight").alias("strength"))
-    best = state = _sweep(edges, singletons.withColumn("community", F.col("id")), total, resolution, seed=0)
-    sweeps, idle = [state], 0
-    while state.metrics["restless"] and idle < IDLE_SWEEPS:
-        moved = state.frame.selectExpr("id", "strength", "next_community AS community")
-        anyone_moved = state.metrics["moving"] > 0
-        state = _sweep(edges, moved, total, resolution, seed=len(sweeps))
+    best = state = _sweep(edges, singletons.withColumn("community", F.col("id")), total, resolution)
+    sweeps, initial = [state], state.metrics["quality"]
+    while state.metrics["applicants"]:
+        state = _sweep(edges, _admit(state.frame, seed=len(sweeps)), total, resolution)
         sweeps.append(state)
         gain = state.metrics["quality"] - best.metrics["quality"]
-        idle = 0 if gain >= min_gain else idle + anyone_moved
         if gain > 0:
             best = state
+        if gain < max(min_gain, WORTHWHILE_SHARE * (best.metrics["quality"] - initial)):
+            break
     for sweep in sweeps:
         if sweep is not best:
             sweep.discard()
-    return best.frame.select("id", "community"), best.metrics["quality"] - sweeps[0].metrics["quality"]
+    return best.frame.select("id", "community"), best.metrics["quality"] - initial
 
 
-def _sweep(edges: DataFrame, state: DataFrame, total: int, resolution: float, seed: int) -> Snapshot:
-    """Score the current assignment and choose every vertex's ``next_community``.
+def _sweep(edges: DataFrame, state: DataFrame, total: int, resolution: float) -> Snapshot:
+    """Score the current assignment, and name the ``target`` community that each vertex applies to, if any.
 
-    The metric ``quality`` is the modularity up to a constant of the level. Vertices move only
-    downwards in a pseudo-random order of the communities, so no two of them swap places.
+    ``room`` is how much the target may grow before the move stops paying. A vertex on its own
+    applies only to a larger community, so that no two swap places. The metric ``quality`` is the
+    modularity up to a constant of the level.
     """
     towards = attach(edges.where("src != dst"), state.selectExpr("id AS dst", "community AS candidate"), "dst")
     options = (
@@ -127,19 +127,32 @@ def _sweep(edges: DataFrame, state: DataFrame, total: int, resolution: float, se
     is_own = F.col("candidate") == F.col("community")
     others = F.col("volume") - F.when(is_own, F.col("strength")).otherwise(0)
     fit = F.col("weight") - resolution * F.col("strength") * (others / total)
+    standing = F.struct("volume", F.xxhash64("candidate").alias("draw"))
+    option = F.struct(fit.alias("fit"), standing.alias("standing"), "candidate")
     chosen = options.groupBy("id", "strength", "community").agg(
-        F.max(F.when(is_own, fit)).alias("own_fit"), F.max(F.struct(fit.alias("fit"), "candidate")).alias("best")
+        F.max(F.when(is_own, option)).alias("own"), F.max(option).alias("best")
     )
-    restless = F.col("best.fit") > F.col("own_fit")
-    downwards = F.xxhash64(F.lit(seed), "best.candidate") < F.xxhash64(F.lit(seed), "community")
-    next_community = F.when(restless & downwards, F.col("best.candidate")).otherwise(F.col("community"))
+    applies = F.expr("best.fit > own.fit AND (own.standing.volume > strength OR best.standing > own.standing)")
+    room = (F.col("best.fit") - F.col("own.fit")) * total / (resolution * F.col("strength"))
     return materialize(
-        chosen.withColumn("next_community", next_community),
-        F.round(F.sum("own_fit") / total, 12).alias("quality"),
-        F.count_if(restless).alias("restless"),
-        F.count_if(F.col("next_community") != F.col("community")).alias("moving"),
+        chosen.select(*state.columns, "own.fit", F.when(applies, F.col("best.candidate")).alias("target"), room.alias("room")),
+        F.round(F.sum("fit") / total, 10).alias("quality"),
+        F.count("target").alias("applicants"),
     )
 
 
+def _admit(applications: DataFrame, seed: int) -> DataFrame:
+    """Move applicants to their targets.
+
+    Moves that pay one by one can overfill a community together. So each applicant goes only with
+    the chance that the others' strength fits its room, and the one with most room always goes.
+    """
+    crowds = applications.groupBy("target").agg(F.sum("strength").alias("demand"), F.max("room").alias("most_room"))
+    draw = F.pmod(F.xxhash64(F.lit(seed), "id"), 2**32) / 2**32
+    goes = (F.col("room") == F.col("most_room")) | (draw * (F.col("demand") - F.col("strength")) <= F.col("room"))
+    community = F.when(goes, F.col("target")).otherwise(F.col("community"))
+    return attach(applications, crowds, "target", "left").select("id", "strength", community.alias("community"))
+
+
 def _label_vertices(graph: Graph, labels: DataFrame) -> DataFrame:
     return graph.vertices.join(labels, "id", "left").withColumn("community", F.coalesce("community", "id"))

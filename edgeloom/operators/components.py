@@ -19,8 +19,8 @@ STEPS_PER_CONTRACTION = 6
 def connected_components(graph: Graph, progress_dir: str | None = None, max_iterations: int = 1000) -> DataFrame:
     """The vertices with their ``component``, ignoring direction. An isolated vertex is its own component.
 
-    Each phase's labels are saved in a new folder below ``progress_dir``, by default the session's
-    checkpoint folder. Raises :class:`NotConverged` rather than return unfinished labels.
+    Each phase's labels are checkpointed, and also saved in a new folder below ``progress_dir`` if
+    that is given. Raises :class:`NotConverged` rather than return unfinished labels.
     """
     return _label_vertices(graph, component_members(graph.links(), progress_dir, max_iterations))
 
@@ -42,7 +42,8 @@ def component_members(links: DataFrame, progress_dir: str | None = None, max_ite
         seeds = ids.withColumn("mark", _random_mark(ids, len(levels)) if levels else F.col("id"))
         with Adjacency(arcs) as adjacency:
             marks, are_final = Relaxation(adjacency, {"mark": F.col("mark")}).advance(seeds, steps)
-        levels.append(materialize(marks.select("id", _as_key(marks, "mark")), folder=progress_dir).frame)
+        marks = marks.select("id", _as_key(marks, "mark"))
+        levels.append(materialize(marks, folder=progress_dir).frame if progress_dir else marks)
         previous, arcs = arcs, None if are_final else materialize(_between_marks(arcs.frame, levels[-1]))
         previous.discard()
         if are_final or not arcs.rows:

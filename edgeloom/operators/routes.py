@@ -19,10 +19,13 @@ from edgeloom.graph import Graph, VertexId
 from edgeloom.operators.weights import add_cost, edge_cost, report_unusable
 from edgeloom.runtime.adjacency import Adjacency
 from edgeloom.runtime.propagation import Relaxation
-from edgeloom.runtime.skew import balanced_join
+from edgeloom.runtime.skew import attach, balanced_join
 from edgeloom.runtime.snapshots import Snapshot, iterate, materialize, partitions_for
 
-HOPS_PER_SNAPSHOT = 6
+HOPS_PER_SNAPSHOT = 9
+HOPS_BETWEEN_MERGES = 3
+# Floating-point sums along one route differ by up to this share when they are split at different vertices.
+ROUNDING_SLACK = 1e-12
 
 
 @dataclass(frozen=True)
@@ -72,15 +75,16 @@ def routes_by_mode(
     for weight in sorted({mode.weight for mode in modes.values()} - {None}):
         report_unusable(graph, weight)
 
-    with Adjacency(_two_way_arcs(graph, list(modes.values())), keys=["mode"]) as adjacency:
-        labels = _search(adjacency, graph, origin, destination, len(modes))
-        steps = materialize(_outward_steps(adjacency, labels)).frame
-    halves = _walk_outwards(labels, steps, origin, destination, all_ties)
+    with Adjacency(_two_way_arcs(graph, list(modes.values()))) as adjacency:
+        labels, fronts = _search(adjacency, graph, origin, destination, len(modes))
+        steps = materialize(_outward_steps(adjacency, labels, fronts)).frame
+    halves = _walk_outwards(_middles(labels, fronts), steps, origin, destination, all_ties)
 
     routes = balanced_join(
-        halves.where("to_origin").select("mode", "middle", "distance", F.col("path").alias("first")),
-        halves.where("NOT to_origin").select("mode", "middle", F.col("path").alias("second")),
+        halves.frame.where("to_origin").select("mode", "middle", "distance", F.col("path").alias("first")),
+        halves.frame.where("NOT to_origin").select("mode", "middle", F.col("path").alias("second")),
         ["mode", "middle"],
+        at_most=(halves.rows / 2) ** 2,
     ).select("mode", "distance", F.concat("first", F.slice("second", 2, F.size("second"))).alias("path"))
     if not all_ties:
         routes = _keep_preferred(routes)
@@ -99,137 +103,132 @@ def summarize_routes(graph: Graph, routes: DataFrame) -> DataFrame:
 
 
 def _two_way_arcs(graph: Graph, modes: list[TravelMode]) -> DataFrame:
-    """Per ``mode`` number and pair of neighbours: the least ``cost`` from src to dst, and ``back_cost`` the other way."""
-    variants = []
+    """Per pair of neighbours and mode number: the least ``cost_<n>`` from src to dst, and ``back_<n>`` the other way."""
+    along, against, names = [F.col("src"), F.col("dst")], [F.col("dst"), F.col("src")], ["src", "dst"]
     for number, mode in enumerate(modes):
         cost = F.lit(1).cast("long") if mode.weight is None else edge_cost(graph, mode.weight)
-        against = F.lit(None) if mode.directed else cost
-        for src, dst, there, back in (("src", "dst", cost, against), ("dst", "src", against, cost)):
-            ends = (F.col(src).alias("src"), F.col(dst).alias("dst"))
-            variants.append(F.struct(F.lit(number).alias("mode"), *ends, there.alias("cost"), back.alias("back_cost")))
-    return (
-        graph.filter_edges("src != dst")
-        .valid_edges()
-        .select(F.inline(F.array(*variants)))
-        .where("cost IS NOT NULL OR back_cost IS NOT NULL")
-        .groupBy("mode", "src", "dst")
-        .agg(F.min("cost").alias("cost"), F.min("back_cost").alias("back_cost"))
-    )
+        wrong_way = F.lit(None) if mode.directed else cost
+        along += [cost, wrong_way]
+        against += [wrong_way, cost]
+        names += [f"cost_{number}", f"back_{number}"]
+    both = F.array(*(F.struct(*(value.alias(name) for value, name in zip(way, names))) for way in (along, against)))
+    arcs = graph.filter_edges("src != dst").valid_edges().select(F.inline(both))
+    return arcs.groupBy("src", "dst").agg(*(F.min(name).alias(name) for name in names[2:]))
 
 
 @dataclass(frozen=True)
 class _Fronts:
-    """Where one mode's search stands. Labels below the least one that is still to be sent are final."""
+    """Where one mode's search stands: the best ``distance`` so far, and each side's least label yet to be sent.
+
+    A vertex has the labels ``ahead_<mode>``, its cost from the origin, and ``behind_<mode>``, its
+    cost to the destination. Labels below the least one yet to be sent are final.
+    """
 
+    mode: int
     distance: float
     ahead: float
     behind: float
 
     @staticmethod
     def metrics(mode: int) -> list[Column]:
-        values = {"distance": "try_add(best_ahead, best_behind)", "ahead": "ahead", "behind": "behind"}
-        return [F.expr(f"min(IF(mode = {mode}, {value}, NULL)) AS {name}_{mode}") for name, value in values.items()]
+        total = F.try_add(f"best_ahead_{mode}", f"best_behind_{mode}")
+        unsent = [F.min(f"{side}_{mode}").alias(f"{side}_{mode}") for side in ("ahead", "behind")]
+        return [F.min(total).alias(f"distance_{mode}"), *unsent]
 
     @classmethod
     def of(cls, state: Snapshot, mode: int) -> "_Fronts":
         values = (state.metrics[f"{name}_{mode}"] for name in ("distance", "ahead", "behind"))
-        return cls(*(math.inf if value is None else value for value in values))
-
-    @property
-    def border(self) -> float:
-        """A route's middle is its first vertex that lies at least this far from the origin."""
-        return min(self.ahead, self.distance)
+        return cls(mode, *(math.inf if value is None else value for value in values))
 
     @property
     def is_settled(self) -> bool:
         """Whether there is no route, or else every vertex of every shortest route has a final label."""
         if self.distance == math.inf:
             return math.inf in (self.ahead, self.behind)
-        return self.behind > self.distance - self.border
-
+        return self._is_final_around(self.border)
 
-def _search(adjacency: Adjacency, graph: Graph, origin: VertexId, destination: VertexId, modes: int) -> DataFrame:
-    """Per mode with a route and per vertex: the costs ``ahead`` from the origin and ``behind`` to the destination.
+    @property
+    def border(self) -> float:
+        """A route's middle is its first vertex at least this far from the origin: halfway, if the fronts allow."""
+        half = self.distance // 2
+        return half if self._is_final_around(half) else min(self.ahead, self.distance)
 
-    Each row also has its mode's ``distance`` and ``border``.
-    """
-    cost_type = adjacency.edges.schema["cost"].dataType
-    seeds = graph.vertices.where(F.col("id").isin(origin, destination)).select(
-        F.explode(F.lit(list(range(modes)))).alias("mode"),
-        "id",
-        F.when(F.col("id") == origin, 0).cast(cost_type).alias("ahead"),
-        F.when(F.col("id") == destination, 0).cast(cost_type).alias("behind"),
+    @property
+    def limit(self) -> float:
+        """The greatest total that counts as the shortest."""
+        return self.distance * (1 + ROUNDING_SLACK) if isinstance(self.distance, float) else self.distance
+
+    def _is_final_around(self, border: float) -> bool:
+        return border <= self.ahead and self.distance - border < self.behind
+
+
+def _search(
+    adjacency: Adjacency, graph: Graph, origin: VertexId, destination: VertexId, modes: int
+) -> tuple[DataFrame, list[_Fronts]]:
+    """The labels of every vertex that either side has reached, and the settled fronts of each mode."""
+    offers, starts = {}, {}
+    for mode in range(modes):
+        for label, cost, end in ((f"ahead_{mode}", f"cost_{mode}", origin), (f"behind_{mode}", f"back_{mode}", destination)):
+            offers[label] = add_cost(F.col(label), adjacency.edges, cost)
+            starts[label] = F.when(F.col("id") == end, 0).cast(adjacency.edges.schema[cost].dataType)
+    relaxation = Relaxation(adjacency, offers)
+    state = adjacency.run(
+        relaxation.start(graph.vertices.where(F.col("id").isin(origin, destination)).withColumns(starts)),
+        relaxation.step,
+        *(metric for mode in range(modes) for metric in _Fronts.metrics(mode)),
+        until=lambda state: all(_Fronts.of(state, mode).is_settled for mode in range(modes)),
     )
-    offers = {
-        "ahead": add_cost(F.col("ahead"), adjacency.edges),
-        "behind": add_cost(F.col("behind"), adjacency.edges, "back_cost"),
-    }
-    metrics = [metric for mode in range(modes) for metric in _Fronts.metrics(mode)]
-    relaxation = Relaxation(adjacency, offers, keys=["mode"])
-
-    def all_settled(state: Snapshot) -> bool:
-        return all(_Fronts.of(state, mode).is_settled for mode in range(modes))
-
-    def per_mode(values: list[float]) -> Column:
-        known = [F.lit(None if value == math.inf else value).cast(cost_type) for value in values]
-        return F.array(*known)[F.col("mode")]
-
-    state = adjacency.run(relaxation.start(seeds), relaxation.step, *metrics, until=all_settled)
-    outcomes = [_Fronts.of(state, mode) for mode in range(modes)]
-    return state.frame.select(
-        "mode",
-        "id",
-        F.col("best_ahead").alias("ahead"),
-        F.col("best_behind").alias("behind"),
-        per_mode([fronts.distance for fronts in outcomes]).alias("distance"),
-        per_mode([fronts.border for fronts in outcomes]).alias("border"),
-    ).where(F.col("distance").isNotNull())
-
-
-def _outward_steps(adjacency: Adjacency, labels: DataFrame) -> DataFrame:
+    return relaxation.labels(state), [_Fronts.of(state, mode) for mode in range(modes)]
+
+
+def _middles(labels: DataFrame, fronts: list[_Fronts]) -> DataFrame:
+    """Per ``mode``, the vertices on a shortest route at or beyond the border. Only the first can reach the origin."""
+    candidates = []
+    for front in fronts:
+        ahead, behind = F.col(f"ahead_{front.mode}"), F.col(f"behind_{front.mode}")
+        distance = F.lit(front.distance).try_cast(labels.schema[f"ahead_{front.mode}"].dataType)
+        is_middle = (ahead >= front.border) & (F.try_add(ahead, behind) <= front.limit)
+        candidates.append(F.when(is_middle, distance))
+    return labels.select(F.posexplode(F.array(*candidates)).alias("mode", "distance"), F.col("id").alias("middle")).dropna()
+
+
+def _outward_steps(adjacency: Adjacency, labels: DataFrame, fronts: list[_Fronts]) -> DataFrame:
     """The steps from a vertex ``head`` to the ``next`` one on a shortest way to the origin or the destination."""
-    sent = adjacency.send(labels.selectExpr("mode", "id", "IF(ahead < border, ahead, NULL) AS ahead", "behind"))
-    heads = labels.selectExpr("mode", "id AS dst", "ahead AS head_ahead", "behind AS head_behind")
-    is_tight = F.create_map(
-        F.lit(True),
-        add_cost(F.col("ahead"), adjacency.edges) == F.col("head_ahead"),
-        F.lit(False),
-        add_cost(F.col("behind"), adjacency.edges, "back_cost") == F.col("head_behind"),
-    )
-    return (
-        sent.join(heads.withColumn("dst", F.explode(F.array("dst"))), ["mode", "dst"])
-        .select("mode", "src", "dst", F.explode(is_tight).alias("to_origin", "is_tight"))
-        .where("is_tight")
-        .selectExpr("mode", "to_origin", "dst AS head", "src AS next")
-    )
+    is_step = []
+    for front in fronts:
+        ahead, behind = f"ahead_{front.mode}", f"behind_{front.mode}"
+        onwards = add_cost(F.col(ahead), adjacency.edges, f"cost_{front.mode}") == F.col("head")[ahead]
+        backwards = add_cost(F.col(behind), adjacency.edges, f"back_{front.mode}") == F.col("head")[behind]
+        is_step += [onwards & (F.col(ahead) < front.border), backwards & (F.col(behind) <= front.limit - front.border)]
+    arcs = attach(adjacency.send(labels), labels.select(F.col("id").alias("dst"), F.struct("*").alias("head")), "dst")
+    kinds = arcs.select("src", "dst", F.posexplode(F.array(*is_step)).alias("kind", "is_step")).where("is_step")
+    return kinds.selectExpr("int(kind div 2) AS mode", "kind % 2 = 0 AS to_origin", "dst AS head", "src AS next")
 
 
 def _walk_outwards(
-    labels: DataFrame, steps: DataFrame, origin: VertexId, destination: VertexId, all_ties: bool
-) -> DataFrame:
+    middles: DataFrame, steps: DataFrame, origin: VertexId, destination: VertexId, all_ties: bool
+) -> Snapshot:
     """Half routes in travel order: from the origin to each ``middle`` vertex, and from there to the destination."""
     end = F.when(F.col("to_origin"), F.lit(origin)).otherwise(F.lit(destination))
-    unfinished = F.count("head").alias("unfinished")
     longer = F.expr("CASE WHEN head IS NULL THEN path WHEN to_origin THEN array(next) || path ELSE path || array(next) END")
-    advanced = {"path": longer, "head": F.nullif(F.col("next"), end)}
+    advanced = [*map(F.col, [*middles.columns, "to_origin"]), longer.alias("path"), F.nullif("next", end).alias("head")]
 
-    def extend(state: Snapshot) -> Snapshot:
-        halves = state.frame
-        if (tasks := partitions_for(halves.sparkSession, state.rows)) > 1:
+    def extend(halves: DataFrame, tasks: int = 1) -> Snapshot:
+        if tasks > 1:
             halves = halves.repartition(tasks)
-        for _ in range(HOPS_PER_SNAPSHOT):
+        for hop in range(1, HOPS_PER_SNAPSHOT + 1):
             halves = halves.join(steps, ["mode", "to_origin", "head"], "left")
-            halves = halves.where("head IS NULL OR NOT array_contains(path, next)").withColumns(advanced).drop("next")
-            if not all_ties:
+            halves = halves.where("head IS NULL OR NOT array_contains(path, next)").select(*advanced)
+            if not all_ties and hop % HOPS_BETWEEN_MERGES == 0:
                 halves = _keep_preferred(halves)
-        return materialize(halves, unfinished)
+        return materialize(halves, F.count("head").alias("unfinished"))
 
-    middles = (
-        labels.where("ahead >= border AND try_add(ahead, behind) = distance")
-        .selectExpr("mode", "distance", "id AS middle", "array(id) AS path", "explode(array(true, false)) AS to_origin")
-        .withColumn("head", F.nullif(F.col("middle"), end))
+    starts = middles.selectExpr("*", "explode(array(true, false)) AS to_origin", "array(middle) AS path")
+    return iterate(
+        extend(starts.withColumn("head", F.nullif("middle", end))),
+        lambda state: extend(state.frame, partitions_for(steps.sparkSession, state.rows)),
+        lambda state: not state.metrics["unfinished"],
     )
-    return iterate(materialize(middles, unfinished), extend, lambda state: not state.metrics["unfinished"]).frame
 
 
 def _keep_preferred(routes: DataFrame) -> DataFrame:

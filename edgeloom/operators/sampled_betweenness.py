@@ -94,7 +94,7 @@ def _search(arcs: DataFrame, ends: DataFrame) -> DataFrame:
         )
         frontier = frontier.repartition(partitions_for(arcs.sparkSession, status.metrics["edges"]), "sample", "src")
         arrivals = _as_visits(frontier.join(arcs, "src").withColumnRenamed("dst", "id"))
-        closed = searching.withColumns({f"open_{side}": F.expr(f"open_{side} AND side != {side}") for side in SIDES})
+        closed = searching.withColumns({f"open_{s}": F.expr(f"IF(open_{s}, side != {s}, open_{s})") for s in SIDES})
         visited = materialize(_merge_visits(stack(closed.select(*visited.frame.columns), arrivals)))
 
 

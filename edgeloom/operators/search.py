@@ -1,7 +1,8 @@
 """Breadth-first search between two sets of vertices."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 from edgeloom.graph import Condition, Graph, as_column
 from edgeloom.operators.tables import stack
@@ -27,16 +28,26 @@ def breadth_first_search(
     if edge_filter is not None:
         graph = graph.filter_edges(edge_filter)
     *earlier, last = _levels(graph, as_column(start), as_column(goal), max_hops)
+    levels = [*earlier, last.where("is_goal")]
+    depths = stack(*(level.select("id", F.lit(depth).alias("depth")) for depth, level in enumerate(levels)))
+    records = graph.vertices.select("id", F.struct("*").alias("vertex")).join(depths, "id")
 
-    # Paths grow backwards from the goals, so every partial path is part of the result.
-    records = graph.vertices.select("id", F.struct("*").alias("vertex"))
     edges = graph.edges.select(F.col("src").alias("id"), F.col("dst").alias("head"), F.struct("*").alias("edge"))
-    no_edges = F.array().cast(edges.select(F.array("edge")).schema[0].dataType.toNullable())
-    goals = records.join(last.where("is_goal"), "id", "left_semi")
-    paths = goals.select(F.col("id").alias("head"), F.array("vertex").alias("vertices"), no_edges.alias("edges"))
-    for level in reversed(earlier):
-        steps = edges.join(records.join(level, "id", "left_semi"), "id")
-        paths = balanced_join(paths, materialize(steps).frame, ["head"]).select(
+    heads = depths.selectExpr("id AS head", "depth - 1 AS depth")
+    steps = materialize(
+        edges.join(records, "id").join(heads, ["head", "depth"], "left_semi"),
+        *(F.count_if(F.col("depth") == depth).alias(f"from_{depth}") for depth in range(len(earlier))),
+    )
+
+    # Paths grow backwards from the goals, so every partial path is part of the result.
+    no_edges = F.array().cast(ArrayType(steps.frame.schema["edge"].dataType))
+    paths = records.where(F.col("depth") == len(earlier)).select(
+        F.col("id").alias("head"), F.array("vertex").alias("vertices"), no_edges.alias("edges")
+    )
+    most_paths = 1
+    for depth in reversed(range(len(earlier))):
+        most_paths *= steps.metrics[f"from_{depth}"]
+        paths = balanced_join(paths, steps.frame.where(F.col("depth") == depth), ["head"], most_paths).select(
             F.col("id").alias("head"),
             F.array_prepend("vertices", F.col("vertex")).alias("vertices"),
             F.array_prepend("edges", F.col("edge")).alias("edges"),
@@ -44,7 +55,7 @@ def breadth_first_search(
     return paths.select(F.lit(len(earlier)).cast("long").alias("hops"), "vertices", "edges")
 
 
-def _levels(graph: Graph, start: Condition, goal: Condition, max_hops: int) -> list[DataFrame]:
+def _levels(graph: Graph, start: Column, goal: Column, max_hops: int) -> list[DataFrame]:
     """The vertices first reached at each distance, up to the first level that holds a goal."""
     goals = F.count_if("is_goal").alias("goals")
     flagged = graph.vertices.select("id", goal.alias("is_goal"))

@@ -14,8 +14,10 @@ from edgeloom.runtime.snapshots import Snapshot, fixed_layout, materialize, part
 MIN_HUB_EDGES = 10_000
 SHARDS_PER_TASK = 4
 
-# Steps between two checkpoints. A job costs more than a wasted step while tasks are light, and less once they are not.
-LIGHT_TASK_ROWS = 200_000
+# A task handles this many edges in less time than it takes to start a job.
+LIGHT_TASK_ROWS = 250_000
+
+# Steps between two checkpoints. A job costs more than a wasted step while tasks are light, and less otherwise.
 LONG_STRIDE = 6
 SHORT_STRIDE = 3
 
@@ -110,7 +112,7 @@ class Adjacency:
         """
         shard_size = max(MIN_HUB_EDGES, math.ceil(stored.rows / (self.partitions * SHARDS_PER_TASK)))
         senders = stored.frame.groupBy(*self._sender).agg(F.ceil(F.count("*") / shard_size).alias("_shards"))
-        if self.partitions == 1:
+        if self.partitions == 1 or stored.rows <= LIGHT_TASK_ROWS:
             return senders.drop("_shards"), None
         counted = self._store(senders, F.expr("count_if(_shards > 1) AS hubs"))
         hubs = F.broadcast(counted.frame.where("_shards > 1")) if counted.metrics["hubs"] else None

@@ -1,5 +1,6 @@
 """The two loops behind most iterative operators: spreading least values, and passing on amounts."""
 
+import math
 from collections.abc import Mapping, Sequence
 from functools import reduce
 from operator import or_
@@ -8,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from edgeloom.runtime.adjacency import Adjacency, receiver
-from edgeloom.runtime.snapshots import NotConverged, Snapshot
+from edgeloom.runtime.snapshots import NotConverged, Snapshot, materialize
 
 
 class Relaxation:
@@ -44,12 +45,15 @@ class Relaxation:
         rows = self._adjacency.send_and_keep(state, self._is_active).where(self._is_kept_or_offered)
         return rows.groupBy(*self._receiver).agg(*self._merged)
 
+    def labels(self, state: Snapshot) -> DataFrame:
+        """The least labels so far, under their own names."""
+        return state.frame.selectExpr(*self._keys, "id", *(f"best_{name} AS {name}" for name in self._labels))
+
     def advance(self, seeds: DataFrame, iterations: int | None) -> tuple[DataFrame, bool]:
         """The labels after they have travelled at most ``iterations`` edges, and whether they are final."""
         active = F.count_if(self._is_active).alias("active")
         state = self._adjacency.run(self.start(seeds), self.step, active, until=_is_at_rest, iterations=iterations)
-        labels = state.frame.selectExpr(*self._keys, "id", *(f"best_{name} AS {name}" for name in self._labels))
-        return labels, _is_at_rest(state)
+        return self.labels(state), _is_at_rest(state)
 
     def run(self, seeds: DataFrame, max_iterations: int | None = None) -> DataFrame:
         """The final labels of every vertex that ``seeds`` reach."""
@@ -66,28 +70,36 @@ def pass_on(
     share: Column | float = 1.0,
     threshold: float = 0.0,
     max_iterations: int | None = None,
-) -> Snapshot:
+) -> DataFrame:
     """Let every vertex pass on, along each edge, a ``share`` of the ``amount`` that it last received.
 
     Seeds begin with an amount of their own, and an amount of at most ``threshold`` is not passed on.
-    The result has the total ``received`` per ``keys`` and ``id``, and its sum as a metric of that name.
+    The result has the total ``received`` per ``keys`` and ``id``, for seeds too. Only vertices with
+    something to pass on go beyond a checkpoint, so the state shrinks as the amounts die out.
     """
     is_active = F.col("amount") > threshold
     arrived = F.sum(F.when(F.col("dst").isNull(), 0.0).otherwise(F.col("amount") * share))
     totals = ((F.expr("sum(IF(dst IS NULL, received, 0))") + arrived).alias("received"), arrived.alias("amount"))
     vertex = (*keys, receiver())
+    active = F.count_if(is_active).alias("active")
+
+    def step(state: DataFrame) -> DataFrame:
+        return adjacency.send_and_keep(state, is_active).groupBy(*vertex).agg(*totals)
+
+    senders, strides = seeds, []
+    remaining = math.inf if max_iterations is None else max_iterations
+    while not strides or not _is_at_rest(strides[-1]):
+        if remaining <= 0:
+            raise NotConverged(max_iterations)
+        start = senders.selectExpr(*keys, "id", "0D AS received", "double(amount) AS amount")
+        strides.append(adjacency.run(start, step, active, iterations=min(adjacency.stride, remaining)))
+        senders, remaining = strides[-1].frame.where(is_active), remaining - adjacency.stride
 
-    state = adjacency.run(
-        seeds.selectExpr(*keys, "id", "0D AS received", "double(amount) AS amount"),
-        lambda state: adjacency.send_and_keep(state, is_active).groupBy(*vertex).agg(*totals),
-        F.count_if(is_active).alias("active"),
-        F.sum("received").alias("received"),
-        until=_is_at_rest,
-        iterations=max_iterations,
-    )
-    if not _is_at_rest(state):
-        raise NotConverged(max_iterations)
-    return state
+    received = reduce(DataFrame.union, (stride.frame for stride in strides))
+    result = materialize(received.groupBy(*keys, "id").agg(F.sum("received").alias("received")))
+    for stride in strides:
+        stride.discard()
+    return result.frame
 
 
 def count_walks(arcs: DataFrame, seeds: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -96,7 +108,7 @@ def count_walks(arcs: DataFrame, seeds: DataFrame, keys: Sequence[str]) -> DataF
     Each combination of ``keys`` is a graph of its own, and must have no cycle.
     """
     with Adjacency(arcs, keys) as adjacency:
-        return pass_on(adjacency, seeds, keys).frame.drop("amount")
+        return pass_on(adjacency, seeds, keys)
 
 
 def _is_at_rest(state: Snapshot) -> bool:

@@ -48,14 +48,17 @@ def repeat_rows(rows: DataFrame, copies: Column, index: str | None = None) -> Da
     )
 
 
-def balanced_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
+def balanced_join(left: DataFrame, right: DataFrame, keys: Sequence[str], at_most: float = math.inf) -> DataFrame:
     """An inner many-to-many join in which no task produces much more than its share of the result.
 
     Adaptive execution sees only input sizes, and misses a key whose few thousand rows on each
     side multiply into millions. This counts the keys first. The two sides of a prolific key are
-    dealt into bands, and every pair of bands is joined on its own.
+    dealt into bands, and every pair of bands is joined on its own. A caller that knows the result
+    has ``at_most`` a few rows saves the count.
     """
     keys = list(keys)
+    if at_most <= PAIRS_PER_TILE:
+        return left.join(right, keys)
     hot = materialize(_prolific_keys(left, right, keys), F.sum("_pairs").alias("pairs"))
     if not hot.rows:
         hot.discard()

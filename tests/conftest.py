@@ -44,6 +44,7 @@ def tiny_tasks(monkeypatch):
     monkeypatch.setattr(snapshots, "MIN_ROWS_PER_TASK", 40)
     monkeypatch.setattr(snapshots, "MAX_ROWS_PER_TASK", 1000)
     monkeypatch.setattr(adjacency, "MIN_HUB_EDGES", 3)
+    monkeypatch.setattr(adjacency, "LIGHT_TASK_ROWS", 40)
     monkeypatch.setattr(skew, "PAIRS_PER_TILE", 16)
     monkeypatch.setattr(skew, "COPIES_PER_CHUNK", 3)
     monkeypatch.setattr(ordering, "ROWS_PER_BLOCK", 5)

@@ -11,19 +11,22 @@ from tests.comparison import assert_same_rows
 from tests.graphs import random_sample
 
 
-@pytest.fixture(params=["in_tasks", "large_by_joins"])
+@pytest.fixture(params=["in_tasks", "cut_and_by_joins"])
 def method(request, monkeypatch):
-    """Several tasks for each component, or several batches of joins for the largest."""
+    """Several tasks for each component; or the largest cut at its hub, with batches of joins for two pieces."""
     monkeypatch.setattr(centrality, "WORK_PER_TASK", 200)
-    if request.param == "large_by_joins":
+    if request.param == "cut_and_by_joins":
+        monkeypatch.setattr(centrality, "WORK_WORTH_CUTTING", 100)
         monkeypatch.setattr(centrality, "MAX_LINKS_PER_TASK", 5)
-        monkeypatch.setattr(centrality, "_pairs_per_batch", lambda spark: 400)
+        monkeypatch.setattr(centrality, "_pairs_per_batch", lambda spark: 600)
 
 
 def firms():
     sample = random_sample(18, vertices=32, edges=45, text_ids=True)
-    sample.ids += ["p", "q", "r"]
-    sample.rows += [("p", "q", 2), ("r", "q", 3)]
+    hub, ring = sample.ids[0], "stuvw"
+    sample.ids += [*"pqr", *ring, *"xyz"]
+    sample.rows += [("p", "q", 2), ("r", "q", 3), (hub, "x", 4), ("y", hub, 1), ("y", "z", 9)]
+    sample.rows += [(src, dst, 2) for src, dst in zip([hub, *ring], [*ring, hub])]
     return sample, brute_force.costs([edge for edge in sample.edges if edge[2] != 0], directed=False)
 
 

@@ -86,6 +86,14 @@ def test_decimal_weights_tie_exactly(spark):
     assert_same_rows(shortest_routes(graph, "a", "c", "weight"), expected)
 
 
+@pytest.mark.parametrize("seed", [0, 1])
+def test_rounding_never_loses_the_route(spark, seed):
+    way, draw = "abcdefghijk", random.Random(seed)
+    weights = {start + end: draw.uniform(0, 10) for start, end in zip(way, way[1:])}
+    routes = shortest_routes(lettered(spark, weights, "double"), "a", "k", "weight")
+    assert_same_rows(routes, [(sum(weights.values()), list(way))])
+
+
 def test_unusable_weights_are_set_aside_and_reported(spark, caplog):
     graph = lettered(spark, {"ab": 0.5, "bz": 1.0, "ac": -1.0, "cz": None, "az": float("nan")}, "double")
     with caplog.at_level(logging.WARNING):
