@@ -23,7 +23,7 @@ def shared_folder(spark: SparkSession) -> str:
         if current is None or not current.startswith(_qualified(spark, named) + "/"):
             context.setCheckpointDir(named)
     elif current is None:
-        if context.master.partition("[")[0] != "local":
+        if not context.master.startswith("local"):
             raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that all executors share")
         temporary = tempfile.mkdtemp(prefix="edgeloom-")
         atexit.register(shutil.rmtree, temporary, ignore_errors=True)
