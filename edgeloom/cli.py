@@ -79,7 +79,9 @@ def _bike_report(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
 def _ingest_trips(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """Load trip CSV files into an edge table and a quarantine, and count the versions by status."""
     stations = read_stations(spark, options.stations_csv)
-    tables = ingest_trips(spark, options.trips_csv, stations, options.tables_dir, options.timestamp_format)
+    tables = ingest_trips(
+        spark, options.trips_csv, stations, options.tables_dir, timestamp_format=options.timestamp_format
+    )
     return tables.quarantine.select("status").union(tables.edges.select(F.lit("accepted"))).groupBy("status").count()
 
 

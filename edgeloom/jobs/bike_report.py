@@ -23,6 +23,7 @@ def bike_report(
     top: int = 5,
     fraction: float = 0.1,
     seed: int = 42,
+    multiline: bool = True,
 ) -> DataFrame:
     """The report as rows of ``section``, ``station``, ``other_station`` and ``n``.
 
@@ -30,17 +31,19 @@ def bike_report(
     route that touches ``station``, and ``top_arrivals`` those to the ``top`` busiest destinations.
     ``component`` lists the stations of :func:`outlying_stations` with their component's label.
     The files are parsed once; headers like ``Start Station`` and ``start_station`` both work.
+    ``multiline`` is as for ``files.read_csv``.
     """
     stations = with_plain_names(read_csv(spark, stations_path))
-    trips = materialize(with_plain_names(read_csv(spark, trips_path)).select("trip_id", "start_station", "end_station"))
-    graph = station_graph(materialize(stations).frame, trips.frame)
+    trips = with_plain_names(read_csv(spark, trips_path, multiline=multiline))
+    trips = materialize(trips.select("trip_id", "start_station", "end_station")).frame
+    graph = station_graph(materialize(stations).frame, trips)
 
     size = F.count("*").alias("n")
     busiest = in_degrees(graph.edges).orderBy(F.desc("in_degree"), "id").limit(top)
     sections = {
         "stations": graph.vertices.agg(size),
         "graph_trips": graph.edges.agg(size),
-        "source_trips": trips.frame.agg(size),
+        "source_trips": trips.agg(size),
         "route": edge_counts(graph.incident_to(station).edges).toDF("station", "other_station", "n"),
         "top_arrivals": busiest.toDF("station", "n"),
         "component": outlying_stations(graph, fraction, seed, progress_dir).toDF("station", "other_station"),

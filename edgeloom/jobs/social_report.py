@@ -14,6 +14,7 @@ from edgeloom.operators.motifs import MUTUAL, find
 from edgeloom.operators.ordering import top
 from edgeloom.operators.search import breadth_first_search
 from edgeloom.operators.tables import stack
+from edgeloom.runtime.concurrency import in_parallel
 from edgeloom.runtime.snapshots import materialize
 
 
@@ -69,6 +70,7 @@ class SocialReport:
     @cached_property
     def summary(self) -> DataFrame:
         """One ``metric`` and ``amount`` for each of the results."""
+        in_parallel(self._graph.spark, lambda: self.search_paths, lambda: self.landmark_distances)
         figures = [
             self._graph.vertices.selectExpr("min(age) AS youngest_age"),
             self._all_edges.selectExpr("count_if(relationship = 'follow') AS follow_edges"),

@@ -32,13 +32,14 @@ class IngestedTrips:
 
 
 def ingest_trips(
-    spark: SparkSession, trips_path: str, stations: DataFrame, output_dir: str, timestamp_format: str | None = None
+    spark: SparkSession, trips_path: str, stations: DataFrame, output_dir: str, **csv_options
 ) -> IngestedTrips:
     """Rebuild the tables ``edges`` and ``quarantine`` below ``output_dir`` from all the trip files.
 
     Each table is replaced as a whole, so a second run, or one after a stop, leaves the same rows.
+    ``csv_options`` go to ``files.read_typed_csv``.
     """
-    trips = materialize(read_typed_csv(spark, trips_path, SCHEMAS["trips"], timestamp_format=timestamp_format))
+    trips = materialize(read_typed_csv(spark, trips_path, SCHEMAS["trips"], **csv_options))
     versions = materialize(classify_versions(trips.frame, stations))
     trips.discard()
 

@@ -1,6 +1,7 @@
 """Models over the trip log: how long a trip takes, who rides it, and how stations are used."""
 
 import math
+from functools import partial
 
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
@@ -9,6 +10,7 @@ from pyspark.sql import functions as F
 
 from edgeloom.functions.parsing import parse_decimal
 from edgeloom.learning.linear import fit_classifier, fit_regression, hinges
+from edgeloom.runtime.concurrency import in_parallel
 from edgeloom.runtime.skew import attach
 from edgeloom.runtime.snapshots import materialize
 
@@ -85,7 +87,8 @@ def cluster_stations(trips: DataFrame, clusters: int = 3, min_departures: int =
     if not profiles.rows:
         return profiles.frame.selectExpr("station", "departures", "0 AS cluster_id")
     points = profiles.frame.withColumn("features", array_to_vector("shares"))
-    models = [KMeans(k=clusters, seed=seed, maxIter=100, tol=1e-5).fit(points) for seed in range(restarts)]
+    runs = [partial(KMeans(k=clusters, seed=seed, maxIter=100, tol=1e-5).fit, points) for seed in range(restarts)]
+    models = in_parallel(trips.sparkSession, *runs)
     tightest = min(models, key=lambda model: model.summary.trainingCost)
     return tightest.transform(points).selectExpr("station", "departures", "prediction AS cluster_id")
 

@@ -145,7 +145,8 @@ def _search_in_tasks(links: DataFrame, work: float, with_betweenness: bool) -> D
     most_shares = TASKS_PER_CORE * spark.sparkContext.defaultParallelism
     shares = (
         links.groupBy("piece", F.least(F.ceil(F.col("work") / WORK_PER_TASK), F.lit(most_shares)).alias("shares"))
-        .agg(F.collect_list(F.struct("src", "dst", "cost")).alias("links"))
+        # Sorted, so that every share numbers the vertices alike even if this stage has to run again.
+        .agg(F.sort_array(F.collect_list(F.struct("src", "dst", "cost"))).alias("links"))
         .selectExpr("links", "shares", "explode(sequence(0, shares - 1)) AS share")
         .repartition(partitions_for(spark, work))
     )

@@ -12,6 +12,7 @@ from edgeloom.runtime.adjacency import Adjacency
 from edgeloom.runtime.propagation import Relaxation
 from edgeloom.runtime.skew import attach
 from edgeloom.runtime.snapshots import NotConverged, Snapshot, materialize
+from edgeloom.sources.batch_table import BatchTable
 
 STEPS_PER_CONTRACTION = 6
 
@@ -19,32 +20,34 @@ STEPS_PER_CONTRACTION = 6
 def connected_components(graph: Graph, progress_dir: str | None = None, max_iterations: int = 1000) -> DataFrame:
     """The vertices with their ``component``, ignoring direction. An isolated vertex is its own component.
 
-    Each phase's labels are checkpointed, and also saved in a new folder below ``progress_dir`` if
-    that is given. Raises :class:`NotConverged` rather than return unfinished labels.
+    With a ``progress_dir``, each phase's result is saved there, and a later run on the same links goes
+    on after the last saved phase. Raises :class:`NotConverged` rather than return unfinished labels.
     """
     return _label_vertices(graph, component_members(graph.links(), progress_dir, max_iterations))
 
 
 def component_members(links: DataFrame, progress_dir: str | None = None, max_iterations: int = 1000) -> DataFrame:
-    """``id`` and ``component`` for every end of ``links``.
+    """``id`` and ``component`` for every end of ``links``, which should not repeat.
 
     Each phase lets the least mark spread for a few steps and then merges all vertices with the same
     mark. The first phase uses the ids as marks and leaves little of a well-connected graph. Later ones
     draw marks at random, which shortens any chain severalfold, so the phases are logarithmic in number.
     """
-    arcs = materialize(both_ways(links.select("src", "dst")))
+    arcs = materialize(both_ways(links.select("src", "dst")), F.expr("bit_xor(xxhash64(src, dst)) AS fingerprint"))
+    saved = None
+    if progress_dir:
+        saved = BatchTable(links.sparkSession, f"{progress_dir}/components_{arcs.rows}_{arcs.metrics['fingerprint']}")
+
     levels = []
-    while True:
-        steps = min(STEPS_PER_CONTRACTION, max_iterations - STEPS_PER_CONTRACTION * len(levels))
-        if steps <= 0:
-            raise NotConverged(max_iterations)
-        ids = arcs.frame.selectExpr("src AS id").distinct()
-        seeds = ids.withColumn("mark", _random_mark(ids, len(levels)) if levels else F.col("id"))
-        with Adjacency(arcs) as adjacency:
-            marks, are_final = Relaxation(adjacency, {"mark": F.col("mark")}).advance(seeds, steps)
-        marks = marks.select("id", _as_key(marks, "mark"))
-        levels.append(materialize(marks, folder=progress_dir).frame if progress_dir else marks)
-        previous, arcs = arcs, None if are_final else materialize(_between_marks(arcs.frame, levels[-1]))
+    for phase in count():
+        if saved and saved.has_batch(phase):
+            marks, are_final = saved.read(through=phase), False
+        else:
+            marks, are_final = _spread_marks(arcs, phase, max_iterations)
+        if saved:
+            saved.replace(marks, phase)
+        levels.append(marks)
+        previous, arcs = arcs, None if are_final else materialize(_between_marks(arcs.frame, marks))
         previous.discard()
         if are_final or not arcs.rows:
             return _follow_marks(levels)
@@ -83,6 +86,18 @@ def strongly_connected_components(graph: Graph, max_iterations: int = 10_000) ->
             raise NotConverged(max_iterations)
 
 
+def _spread_marks(arcs: Snapshot, phase: int, max_iterations: int) -> tuple[DataFrame, bool]:
+    """Per ``id``, the least ``mark`` within a few steps; and whether whole components already agree."""
+    steps = min(STEPS_PER_CONTRACTION, max_iterations - STEPS_PER_CONTRACTION * phase)
+    if steps <= 0:
+        raise NotConverged(max_iterations)
+    ids = arcs.frame.selectExpr("src AS id").distinct()
+    seeds = ids.withColumn("mark", _random_mark(ids, phase) if phase else F.col("id"))
+    with Adjacency(arcs) as adjacency:
+        marks, are_final = Relaxation(adjacency, {"mark": F.col("mark")}).advance(seeds, steps)
+    return marks.select("id", _as_key(marks, "mark")), are_final
+
+
 def _random_mark(ids: DataFrame, seed: int) -> Column:
     """A pseudo-random value that differs for every ``id``. The hash of one 64-bit number never collides."""
     if isinstance(ids.schema["id"].dataType, IntegralType):

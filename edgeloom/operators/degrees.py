@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from edgeloom.graph import Graph
 from edgeloom.operators.tables import side_by_side
+from edgeloom.runtime.skew import attach
 
 
 def graph_size(graph: Graph) -> DataFrame:
@@ -42,7 +43,7 @@ def degree_ratios(edges: DataFrame) -> DataFrame:
 
 def with_degrees(graph: Graph) -> DataFrame:
     """The vertices with their three degrees, which are 0 where no edge names them."""
-    counted = graph.vertices.join(degrees(graph.edges), "id", "left")
+    counted = attach(graph.vertices, degrees(graph.edges), "id", "left")
     return counted.fillna(0, ["in_degree", "out_degree", "degree"])
 
 

@@ -5,9 +5,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from edgeloom.graph import Graph
 from edgeloom.jobs.bike_report import outlying_stations
-from edgeloom.jobs.trip_repair import broken_ends
-from edgeloom.operators.communities import maximize_modularity
+from edgeloom.jobs.trip_repair import broken_ends, repair_trips
+from edgeloom.operators.communities import maximize_modularity, modularity
 from edgeloom.operators.degrees import edge_counts, graph_size, in_degrees, with_degrees
 from edgeloom.operators.distances import first_arrivals
 from edgeloom.operators.ordering import consecutive, latest_versions, top
@@ -62,8 +63,8 @@ def route_imbalance(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def town_flows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Trips, routes and mean trip time between and within towns. A station's town is its smallest landmark."""
-    towns = read_table(spark, data_dir, "stations").groupBy("name").agg(F.min("landmark").alias("town")).dropna()
+    """Trips, routes and mean trip time between and within towns."""
+    towns = _towns(spark, data_dir)
     routes = _named_trips(spark, data_dir).groupBy("src", "dst")
     routes = routes.agg(
         F.count("*").alias("trips"),
@@ -105,6 +106,12 @@ def modularity_communities(spark: SparkSession, data_dir: str, resolution: float
     return with_group_size(areas, "community", "community_size").withColumnRenamed("id", "station")
 
 
+def town_modularity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How well the towns contain the trips between their stations: the score that service areas have to beat."""
+    towns = _towns(spark, data_dir).toDF("id", "community")
+    return modularity(Graph(towns, bike_graph(spark, data_dir).edges), towns)
+
+
 def earliest_arrivals(spark: SparkSession, data_dir: str, origin: str = MAIN_STATION) -> DataFrame:
     """When each station can first be reached from one station by trips that follow each other in time."""
     trips = bike_graph(spark, data_dir).edges
@@ -163,6 +170,11 @@ def trip_endpoint_repair(spark: SparkSession, data_dir: str) -> DataFrame:
     return broken_ends(read_table(spark, data_dir, "trips"), read_table(spark, data_dir, "stations"))
 
 
+def repaired_trips(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The whole trip log, with unlisted station names replaced by those of their terminals."""
+    return repair_trips(read_table(spark, data_dir, "trips"), read_table(spark, data_dir, "stations"))
+
+
 def approx_station_variety(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each station's departures, with estimates of their different destinations and bikes."""
     departures = read_table(spark, data_dir, "trips").where("start_station IS NOT NULL")
@@ -188,6 +200,11 @@ def approx_heavy_routes(spark: SparkSession, data_dir: str, min_share: float = 0
     return heavy.withColumnRenamed("count", "estimated_trips")
 
 
+def _towns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each station name that has a town, which is the smallest landmark listed for it."""
+    return read_table(spark, data_dir, "stations").groupBy("name").agg(F.min("landmark").alias("town")).dropna()
+
+
 def _named_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """The trips with a name at both ends, listed or not."""
     return bike_graph(spark, data_dir).edges.where("src IS NOT NULL AND dst IS NOT NULL")

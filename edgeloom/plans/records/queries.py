@@ -5,9 +5,9 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from edgeloom.functions.arrays import lookup_by_position
-from edgeloom.functions.rules import typed_rule
+from edgeloom.functions.arrays import lookup_by_position, square_elements
 from edgeloom.jobs.collection_report import report_on_collections
+from edgeloom.jobs.squares import square, square_each, with_squared_lists, with_squares
 from edgeloom.operators.ordering import top
 from edgeloom.operators.tables import compare_pairs, join_pairs, to_pairs
 from edgeloom.operators.text import count_words
@@ -20,14 +20,6 @@ NEEDLE = "spark"
 TOTAL_START = 10
 
 
-def _square(number: float) -> float:
-    return number * number
-
-
-def _square_each(numbers: list[int | None]) -> list[float | None]:
-    return [None if number is None else _square(float(number)) for number in numbers]
-
-
 def collection_report(spark: SparkSession, data_dir: str, sink: Sink | None = None) -> DataFrame:
     """One row of figures on all three collections. Every line also goes to a sink, by default a scratch folder."""
     report = report_on_collections(
@@ -80,19 +72,22 @@ def position_lookup(spark: SparkSession, data_dir: str, values: Sequence[str] =
     return read_table(spark, data_dir, "number_rows").select("row_id", "integers", entry.alias("entry"))
 
 
-def user_function_squares(spark: SparkSession, data_dir: str, rule: Callable = _square) -> DataFrame:
+def user_function_squares(spark: SparkSession, data_dir: str, rule: Callable = square) -> DataFrame:
     """A Python rule, declared to give 32-bit integers, over an integer and a float column. Other results are null."""
-    as_int = typed_rule(rule, "int")
     numbers = read_table(spark, data_dir, "number_rows").select("row_id", "integers", "floats")
-    return numbers.withColumns({"int_squared": as_int("integers"), "float_squared": as_int("floats")})
+    return with_squares(spark, numbers, {"integers": "int_squared", "floats": "float_squared"}, rule)
 
 
-def array_squares(spark: SparkSession, data_dir: str, rule: Callable = _square_each) -> DataFrame:
+def array_squares(spark: SparkSession, data_dir: str, rule: Callable = square_each) -> DataFrame:
     """A Python rule from list to list of 32-bit floats, shown with one row per element."""
-    squares = typed_rule(rule, "array<float>")("integers_arrays")
-    lists = read_table(spark, data_dir, "number_rows").select("row_id", squares.alias("squares"))
-    elements = lists.selectExpr("row_id", "array_size(squares) AS size", "posexplode_outer(squares) AS (index, squared)")
-    return elements.selectExpr("row_id", "bigint(index) AS element_index", "bigint(size) AS list_size", "squared")
+    numbers = read_table(spark, data_dir, "number_rows")
+    return _row_per_square(with_squared_lists(spark, numbers, "integers_arrays", rule))
+
+
+def array_square(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every list's squares as 32-bit floats, one row per element, worked out in the JVM without a Python rule."""
+    numbers = read_table(spark, data_dir, "number_rows")
+    return _row_per_square(numbers.withColumn("squares", square_elements("integers_arrays")))
 
 
 def row_sink_with_total(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
@@ -104,6 +99,11 @@ def row_sink_with_total(spark: SparkSession, data_dir: str, folder: str | None =
     return recorded.withColumn("side_total", F.lit(delivery.total).cast("decimal(38,0)"))
 
 
+def _row_per_square(lists: DataFrame) -> DataFrame:
+    elements = lists.selectExpr("row_id", "array_size(squares) size", "posexplode_outer(squares) AS (index, squared)")
+    return elements.selectExpr("row_id", "bigint(index) AS element_index", "bigint(size) AS list_size", "squared")
+
+
 def _feeds(spark: SparkSession, data_dir: str) -> list[DataFrame]:
     pairs = read_table(spark, data_dir, "term_pairs")
     return [pairs.where(F.col("feed") == feed).select("term", "amount") for feed in ("x", "y")]

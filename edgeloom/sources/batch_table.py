@@ -27,7 +27,8 @@ class BatchTable:
     A batch writes only its own changes, so its cost does not grow with the table. ``merge`` folds
     the rows of any number of batches into the table's rows, with the same columns; it runs on reading,
     and every few batches its result is stored whole. A dataset gets its name by one rename after it is
-    complete, so readers never see half a batch. Nothing is overwritten or deleted.
+    complete, so readers never see half a batch; this needs a file system that renames folders
+    atomically, such as HDFS. Nothing is overwritten or deleted.
     """
 
     def __init__(self, spark: SparkSession, path: str, merge: Callable[[DataFrame], DataFrame] | None = None):

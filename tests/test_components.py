@@ -1,6 +1,9 @@
+from unittest.mock import patch
+
 import pytest
 
 from edgeloom import NotConverged
+from edgeloom.operators import components
 from edgeloom.operators.components import connected_components, strongly_connected_components
 from edgeloom.operators.cores import core_numbers
 from edgeloom.operators.spanning import minimum_spanning_forest
@@ -38,12 +41,22 @@ def test_strong_components(spark, tiny_tasks, text_ids, hub):
     assert labels(strongly_connected_components(sample.graph(spark))) == expected
 
 
-def test_chains_of_any_length_take_few_iterations(spark, tmp_path):
+def test_chains_of_any_length_take_few_iterations(spark):
     sample, starts = chain(3000), [0, 3, 12, 40, 150, 600]
     sample.rows = [row for row in sample.rows if row[1] not in starts]
-    found = labels(connected_components(sample.graph(spark), str(tmp_path), max_iterations=40))
+    found = labels(connected_components(sample.graph(spark), max_iterations=40))
     assert found == {vertex: max(start for start in starts if start <= vertex) for vertex in sample.ids}
-    assert list(tmp_path.glob("*/*.parquet"))
+
+
+def test_saved_progress_is_resumed_for_the_same_links_only(spark, tmp_path):
+    whole, cut = chain(12), chain(12)
+    cut.rows[5] = (0, 2, 0)
+    with pytest.raises(NotConverged):
+        connected_components(whole.graph(spark), str(tmp_path), max_iterations=components.STEPS_PER_CONTRACTION)
+    with patch.object(components, "_spread_marks", wraps=components._spread_marks) as spread:
+        assert set(labels(connected_components(whole.graph(spark), str(tmp_path))).values()) == {0}
+    assert 0 not in [call.args[1] for call in spread.call_args_list]
+    assert set(labels(connected_components(cut.graph(spark), str(tmp_path))).values()) == {0, 6}
 
 
 @pytest.mark.parametrize("operator", [connected_components, strongly_connected_components])

@@ -6,16 +6,15 @@ from pyspark.sql import functions as F
 
 from edgeloom.functions.arrays import lookup_by_position, square_elements
 from edgeloom.functions.rules import typed_rule
-from edgeloom.sources.local import as_table
+from edgeloom.jobs.squares import with_squared_lists, with_squares
 from tests.comparison import assert_same_rows
 from tests.graphs import table
 
 
 def test_rules_over_a_local_table_with_uneven_lists(spark):
-    numbers = as_table(spark, pd.DataFrame({"whole": [1, 2, 3], "real": [-1.0, 0.5, 3.0], "many": [[1, 2], [3], []]}))
-    square = typed_rule(lambda number: number * number, "int")
-    square_each = typed_rule(lambda values: np.array(values, float) ** 2, "array<float>")
-    squares = numbers.select(square("whole"), square("real"), square_each("many"))
+    numbers = pd.DataFrame({"whole": [1, 2, 3], "real": [-1.0, 0.5, 3.0], "many": [[1, 2], [3], []]})
+    squares = with_squares(spark, numbers, {"whole": "whole_squared", "real": "real_squared"})
+    squares = with_squared_lists(spark, squares, "many", lambda values: np.array(values, float) ** 2).drop(*numbers)
     assert_same_rows(squares, [(1, None, [1.0, 4.0]), (4, None, [9.0]), (9, None, [])])
 
 

@@ -1,4 +1,4 @@
-"""Every named query against its SQL: on the sample data, and on tables without any rows."""
+"""Every named query against its SQL: on the sample data, on awkward data, and on tables without any rows."""
 
 from concurrent.futures import ThreadPoolExecutor
 
@@ -7,6 +7,7 @@ import pytest
 
 from edgeloom.plans import catalog, sql_for
 from edgeloom.sources.dataset import SCHEMAS, table_path
+from tests.awkward_data import write_awkward_data
 from tests.comparison import assert_matches_sql, physical_plan
 
 QUERIES = catalog()
@@ -22,12 +23,25 @@ def empty_data(small_data, tmp_path_factory):
     return folder
 
 
+@pytest.fixture(scope="module")
+def awkward_data(spark, tmp_path_factory):
+    folder = str(tmp_path_factory.mktemp("awkward"))
+    write_awkward_data(folder)
+    return folder
+
+
+def check(spark, query, data_dir):
+    """Compare a query with its SQL, if it has any. Returns its number of rows and its plan."""
+    result, sql = query(spark, data_dir), sql_for(query)
+    return assert_matches_sql(result, sql, data_dir) if sql else len(result.collect()), physical_plan(result)
+
+
 def start_selected(request, spark, data_dir):
-    """Start the queries of the selected tests in threads, which saves time and shows that they can share a session."""
+    """Check the selected queries in threads, which saves time and shows that they can share a session."""
     names = [item.callspec.params["name"] for item in request.session.items if request.fixturename in item.fixturenames]
-    pool = ThreadPoolExecutor(4)
+    pool = ThreadPoolExecutor(6)
     request.addfinalizer(lambda: pool.shutdown(cancel_futures=True))
-    return {name: pool.submit(QUERIES[name], spark, data_dir) for name in names}
+    return {name: pool.submit(check, spark, QUERIES[name], data_dir) for name in names}
 
 
 @pytest.fixture(scope="module")
@@ -40,22 +54,29 @@ def empty_results(request, spark, empty_data):
     return start_selected(request, spark, empty_data)
 
 
+@pytest.fixture(scope="module")
+def awkward_results(request, spark, awkward_data):
+    return start_selected(request, spark, awkward_data)
+
+
 @pytest.mark.parametrize("name", WITH_SQL)
-def test_result_and_plan(name, sample_results, small_data):
-    result = sample_results[name].result()
-    assert assert_matches_sql(result, sql_for(QUERIES[name]), small_data) > 0
-    plan = physical_plan(result)
+def test_result_and_plan(name, sample_results):
+    rows, plan = sample_results[name].result()
+    assert rows > 0
     assert not any(node in plan for node in ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython"))
     assert ("Arrow" in plan) == (name in RUN_PYTHON)
 
 
 @pytest.mark.parametrize("name", QUERIES)
-def test_empty_tables(name, empty_results, empty_data):
-    result = empty_results[name].result()
-    if sql := sql_for(QUERIES[name]):
-        assert_matches_sql(result, sql, empty_data)
-    else:
-        assert result.isEmpty()
+def test_awkward_tables(name, awkward_results):
+    rows, _ = awkward_results[name].result()
+    assert name in WITH_SQL or rows > 0
+
+
+@pytest.mark.parametrize("name", QUERIES)
+def test_empty_tables(name, empty_results):
+    rows, _ = empty_results[name].result()
+    assert name in WITH_SQL or rows == 0
 
 
 @pytest.mark.parametrize(

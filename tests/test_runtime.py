@@ -57,11 +57,26 @@ def test_a_loop_leaves_only_its_result_behind(spark):
     assert set(spark.sparkContext._jsc.getPersistentRDDs()) <= cached
 
 
+def test_a_loop_survives_the_loss_of_all_that_executors_hold(spark, monkeypatch):
+    environment = spark._jvm.org.apache.spark.SparkEnv.get()
+
+    def pin_and_lose_the_executor(*arguments):
+        snapshot = pin(*arguments)
+        environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+        for cached in spark.sparkContext._jsc.getPersistentRDDs():
+            environment.blockManager().master().removeRdd(cached, True)
+        return snapshot
+
+    expected = pagerank(friends(spark)).collect()
+    monkeypatch.setattr("edgeloom.runtime.adjacency.pin", pin_and_lose_the_executor)
+    assert_same_rows(pagerank(friends(spark)), expected)
+
+
 def test_a_hub_is_spread_over_tasks(spark):
-    edges = spark.range(150_000).selectExpr("IF(id % 3 < 2, 0, id) AS src", "id AS dst")
+    edges = spark.range(300_000).selectExpr("IF(id % 3 < 2, 0, id) AS src", "id AS dst")
     with Adjacency(edges, load=100) as adjacency:
-        sent = pin(adjacency.send(spark.range(150_000)), adjacency.partitions)
-        assert sent.rows == 150_000
+        sent = pin(adjacency.send(spark.range(300_000)), adjacency.partitions)
+        assert sent.rows == 300_000
         assert largest_share(sent.frame) < 0.5
 
 
