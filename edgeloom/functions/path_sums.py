@@ -54,13 +54,13 @@ class _Search:
 
     def dependencies(self, starts: np.ndarray, distance: np.ndarray) -> np.ndarray:
         """Per cell, how much of the shortest paths from its source passes through its vertex."""
-        paths = self._sum_over_walks(starts, np.ones(len(starts)), distance, outwards=True)
+        paths = self._sum_walks(starts, np.ones(len(starts)), distance, outwards=True)
         paths[starts] = 1
-        shares = paths * self._sum_over_walks(np.arange(len(paths)), 1 / paths, distance, outwards=False)
+        shares = paths * self._sum_walks(np.arange(len(paths)), 1 / paths, distance, outwards=False)
         shares[starts] = 0
         return shares
 
-    def _sum_over_walks(self, cells: np.ndarray, amount: np.ndarray, distance: np.ndarray, outwards: bool) -> np.ndarray:
+    def _sum_walks(self, cells: np.ndarray, amount: np.ndarray, distance: np.ndarray, outwards: bool) -> np.ndarray:
         received = np.zeros(len(distance))
         while len(cells):
             sender, target, cost = self._follow_arcs(cells)

@@ -89,6 +89,11 @@ class Graph:
         """The same edges over the distinct non-null ids, for a vertex table that repeats or lacks some."""
         return Graph(self.vertices.select("id").dropna().distinct(), self.edges)
 
+    def annotate(self, results: DataFrame) -> DataFrame:
+        """The vertices with the columns of ``results`` for their ``id``, in place of any with the same names."""
+        added = [name for name in results.columns if name != "id"]
+        return self.vertices.drop(*added).join(results, "id", "left")
+
     def filter_vertices(self, condition: Condition) -> "Graph":
         """The vertices that meet ``condition`` and all edges among them."""
         kept = Graph(self.vertices.where(condition), self.edges)

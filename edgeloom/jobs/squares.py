@@ -19,7 +19,7 @@ def square_each(numbers: list[int | None]) -> list[float | None]:
 
 
 def with_squares(spark: SparkSession, table: TableLike, names: Mapping[str, str], rule: Callable = square) -> DataFrame:
-    """Add ``rule`` of each column in ``names``, under the name it maps to. A result that is no 32-bit integer is null."""
+    """Add ``rule`` of each column in ``names`` under the name it maps to; null unless it is a 32-bit integer."""
     as_int = typed_rule(rule, "int")
     return as_table(spark, table).withColumns({name: as_int(column) for column, name in names.items()})
 

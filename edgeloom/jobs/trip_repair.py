@@ -19,8 +19,8 @@ def repair_trips(trips: DataFrame, stations: DataFrame) -> DataFrame:
 
 def broken_ends(trips: DataFrame, stations: DataFrame) -> DataFrame:
     """Per unlisted ``raw_name`` and ``terminal``: the ``repaired_name``, if any, and the ``end_count`` of trip ends."""
-    ends = trips.selectExpr("stack(2, start_station, start_terminal, end_station, end_terminal) AS (raw_name, terminal)")
-    counted = ends.groupBy("raw_name", "terminal").agg(F.count("*").alias("end_count"))
+    ends = trips.selectExpr("stack(2, start_station, start_terminal, end_station, end_terminal)")
+    counted = ends.toDF("raw_name", "terminal").groupBy("raw_name", "terminal").agg(F.count("*").alias("end_count"))
     broken = _look_up(counted, stations, "raw_name", "terminal").where("is_listed IS NULL")
     return broken.select("raw_name", "terminal", "repaired_name", "end_count")
 

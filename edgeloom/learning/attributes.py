@@ -42,4 +42,4 @@ def predict_from_neighbours(graph: Graph, known: Column, close: Condition) -> Da
     rows = materialize(values.join(around, "id", "left")).frame
 
     deviation = fit_regression(rows.where("value IS NOT NULL"), list(map(F.col, summaries)), F.col("value"))
-    return graph.vertices.join(rows.select("id", (mean + deviation).alias("predicted")), "id")
+    return graph.annotate(rows.select("id", (mean + deviation).alias("predicted")))

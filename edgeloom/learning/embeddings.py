@@ -18,6 +18,7 @@ def embed_vertices(graph: Graph, dimensions: int = 32, iterations: int = 10, see
     if dimensions < 1:
         raise ValueError("dimensions must be at least 1")
     axes = [f"x{axis}" for axis in range(dimensions)]
+    draws = [(F.xxhash64(F.lit(f"{seed}:{axis}"), "id") / 2.0**63).alias(axis) for axis in axes]
     averages = [F.expr(f"sum({axis}) / count(*) AS {axis}") for axis in axes]
 
     with Adjacency(both_ways(graph.links()), load=max(1, dimensions / 8)) as adjacency:
@@ -25,9 +26,8 @@ def embed_vertices(graph: Graph, dimensions: int = 32, iterations: int = 10, see
         def step(vectors: DataFrame) -> DataFrame:
             return adjacency.send_and_keep(vectors).groupBy(receiver()).agg(*averages)
 
-        start = graph.vertices.select("id", *((F.xxhash64(F.lit(f"{seed}:{x}"), "id") / 2.0**63).alias(x) for x in axes))
-        vectors = adjacency.run(start, step, iterations=iterations).frame
+        vectors = adjacency.run(graph.vertices.select("id", *draws), step, iterations=iterations).frame
 
     measured = vectors.withColumn("length", F.sqrt(sum(F.col(axis) ** 2 for axis in axes)))
     unit = F.array(*((F.col(axis) / F.col("length")).cast("float") for axis in axes))
-    return graph.vertices.join(measured.select("id", unit.alias("embedding")), "id")
+    return graph.annotate(measured.select("id", unit.alias("embedding")))

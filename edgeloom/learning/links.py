@@ -11,14 +11,13 @@ from edgeloom.operators.degrees import degrees
 from edgeloom.operators.ordering import top_per_group
 from edgeloom.operators.suggestions import two_hop_candidates
 from edgeloom.operators.tables import stack
-from edgeloom.runtime.skew import attach
 from edgeloom.runtime.snapshots import materialize
 
 
 def predict_links(
     graph: Graph, tie: Condition, time: str, now: datetime, count: int = 10, horizon: timedelta = timedelta(days=7)
 ) -> DataFrame:
-    """For each ``id`` with a tie before ``now``, up to ``count`` likely new ones: ``place``, ``candidate_id``, ``score``.
+    """For each ``id`` that has a tie, up to ``count`` likely new ones: ``place``, ``candidate_id`` and ``score``.
 
     Ties are the edges that meet ``tie``, in either direction; edges without a ``time`` count as old.
     The model looks at the graph as it was one ``horizon`` ago and learns which candidates have formed

@@ -73,8 +73,11 @@ def _from_every_source(graph: Graph, weight: str, with_betweenness: bool) -> Dat
 
 def _measure(pieces: DataFrame) -> Snapshot:
     """Per ``piece``: the ``work`` of searching it, and whether it ``fits`` into a task."""
-    sizes = both_ways(pieces).groupBy("piece")
-    sizes = sizes.agg(F.expr("count(*) / 2 links"), F.expr("double(count(DISTINCT src)) size"), F.expr("sum(double(cost)) length"))
+    sizes = both_ways(pieces).groupBy("piece").agg(
+        F.expr("count(*) / 2 AS links"),
+        F.expr("double(count(DISTINCT src)) AS size"),
+        F.expr("sum(double(cost)) AS length"),
+    )
     # In a task, sums are machine numbers, which neither hold decimals nor notice an overflow.
     is_machine_number = not isinstance(pieces.schema["cost"].dataType, DecimalType)
     fits = (F.col("links") <= MAX_LINKS_PER_TASK) & (F.col("length") * F.col("size") < 2.0**62) & is_machine_number

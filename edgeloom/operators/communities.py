@@ -134,8 +134,9 @@ def _sweep(edges: DataFrame, state: DataFrame, total: int, resolution: float) ->
     )
     applies = F.expr("best.fit > own.fit AND (own.standing.volume > strength OR best.standing > own.standing)")
     room = (F.col("best.fit") - F.col("own.fit")) * total / (resolution * F.col("strength"))
+    target = F.when(applies, F.col("best.candidate"))
     return materialize(
-        chosen.select(*state.columns, "own.fit", F.when(applies, F.col("best.candidate")).alias("target"), room.alias("room")),
+        chosen.select(*state.columns, "own.fit", target.alias("target"), room.alias("room")),
         F.round(F.sum("fit") / total, 10).alias("quality"),
         F.count("target").alias("applicants"),
     )
@@ -155,4 +156,4 @@ def _admit(applications: DataFrame, seed: int) -> DataFrame:
 
 
 def _label_vertices(graph: Graph, labels: DataFrame) -> DataFrame:
-    return graph.vertices.join(labels, "id", "left").withColumn("community", F.coalesce("community", "id"))
+    return graph.annotate(labels).withColumn("community", F.coalesce("community", "id"))

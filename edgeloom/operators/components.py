@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
-from edgeloom.graph import Graph, both_ways
+from edgeloom.graph import Graph, VertexId, both_ways
 from edgeloom.operators.tables import stack
 from edgeloom.runtime.adjacency import Adjacency
 from edgeloom.runtime.propagation import Relaxation
@@ -98,11 +98,18 @@ def _spread_marks(arcs: Snapshot, phase: int, max_iterations: int) -> tuple[Data
     return marks.select("id", _as_key(marks, "mark")), are_final
 
 
-def _random_mark(ids: DataFrame, seed: int) -> Column:
-    """A pseudo-random value that differs for every ``id``. The hash of one 64-bit number never collides."""
-    if isinstance(ids.schema["id"].dataType, IntegralType):
-        return F.xxhash64(F.lit(seed), F.col("id").cast("long"))
-    return F.struct(F.xxhash64(F.lit(seed), "id").alias("draw"), "id")
+def _random_mark(ids: DataFrame, seed: int, first: VertexId | None = None) -> Column:
+    """A pseudo-random value that differs for every ``id``, and is least for ``first`` if that is given."""
+    is_number = isinstance(ids.schema["id"].dataType, IntegralType)
+
+    def hashed(vertex: Column) -> Column:
+        return F.xxhash64(F.lit(seed), vertex.cast("long") if is_number else vertex)
+
+    draw = hashed(F.col("id"))
+    if first is not None:
+        draw = draw.bitwiseXOR(hashed(F.lit(first))).bitwiseXOR(-(2**63))
+    # The hash of one 64-bit number never collides; that of a text may.
+    return draw if is_number else F.struct(draw.alias("draw"), "id")
 
 
 def _as_key(marks: DataFrame, name: str) -> Column:
@@ -124,7 +131,9 @@ def _follow_marks(levels: list[DataFrame]) -> DataFrame:
     # Marks are distinct only within a level, so a final mark is paired with the level at which it was left alone.
     final = later[0].selectExpr("id", "(0 AS level, mark AS value) AS mark")
     for level, marks in enumerate(later[1:]):
-        onward = marks.selectExpr(f"({level} AS level, id AS value) mark", f"({level + 1} AS level, mark AS value) next")
+        onward = marks.selectExpr(
+            f"({level} AS level, id AS value) AS mark", f"({level + 1} AS level, mark AS value) AS next"
+        )
         final = final.join(onward, "mark", "left").selectExpr("id", "coalesce(next, mark) AS mark")
     names = materialize(_name_by_smallest(final)).frame.toDF("mark", "component")
     return first.join(names, "mark", "left").selectExpr("id", "coalesce(component, mark) AS component")
@@ -144,7 +153,9 @@ def _first_relatives(arcs: Snapshot, seed: int, max_iterations: int) -> DataFram
     """Per ``id``, the marks of its first ``ancestor`` and first ``descendant``, itself included."""
     offers = {"ancestor": F.expr("IF(forward, ancestor, NULL)"), "descendant": F.expr("IF(forward, NULL, descendant)")}
     ids = arcs.frame.selectExpr("src AS id").distinct()
-    seeds = ids.withColumns(dict.fromkeys(offers, _random_mark(ids, seed)))
+    # The first pass puts the busiest vertex first, whose marks cover a giant component in the fewest steps.
+    busiest = None if seed else arcs.frame.groupBy("src").count().orderBy(F.desc("count"), "src").first()
+    seeds = ids.withColumns(dict.fromkeys(offers, _random_mark(ids, seed, busiest.src if busiest else None)))
     with Adjacency(arcs) as adjacency:
         marks = Relaxation(adjacency, offers).run(seeds, max_iterations)
     return materialize(marks.select("id", *(_as_key(marks, name) for name in offers))).frame
@@ -158,4 +169,4 @@ def _within_open_groups(arcs: DataFrame, marks: DataFrame) -> DataFrame:
 
 
 def _label_vertices(graph: Graph, members: DataFrame) -> DataFrame:
-    return graph.vertices.join(members, "id", "left").withColumn("component", F.coalesce("component", "id"))
+    return graph.annotate(members).withColumn("component", F.coalesce("component", "id"))

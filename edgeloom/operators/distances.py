@@ -4,24 +4,41 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 from edgeloom.graph import Condition, Graph, VertexId, require_columns
 from edgeloom.operators.weights import add_cost, weighted
 from edgeloom.runtime.adjacency import Adjacency
 from edgeloom.runtime.propagation import Relaxation
 
+LANDMARKS_PER_ROW = 8
+
 
 def landmark_distances(graph: Graph, landmarks: Sequence[VertexId]) -> DataFrame:
     """The vertices with ``distances``: a map from each landmark they can reach to the fewest edges to it.
 
-    A landmark is at 0 from itself, and the map is empty for a vertex that reaches none.
+    A landmark is at 0 from itself, and the map is empty for a vertex that reaches none. Several
+    landmarks share each row of the state, and so each message.
     """
-    seeds = graph.vertices.where(F.col("id").isin(list(landmarks))).selectExpr("id AS landmark", "id", "0L AS hops")
-    with Adjacency(graph.reverse().arcs(), load=len(landmarks)) as adjacency:
-        reached = Relaxation(adjacency, {"hops": F.col("hops") + 1}, keys=["landmark"]).run(seeds)
-    entries = F.sort_array(F.collect_list(F.struct("landmark", "hops")))
-    maps = reached.groupBy("id").agg(F.map_from_entries(entries).alias("distances"))
-    return graph.vertices.join(maps, "id", "left").withColumn("distances", F.coalesce("distances", F.create_map()))
+    landmarks = list(dict.fromkeys(landmarks))
+    width = max(1, min(len(landmarks), LANDMARKS_PER_ROW))
+    labels = [f"hops_{slot}" for slot in range(width)]
+    listed = F.lit(landmarks).cast(ArrayType(graph.vertices.schema["id"].dataType))
+    position = F.array_position(listed, F.col("id")) - 1
+    seeds = graph.vertices.where(F.col("id").isin(landmarks)).select(
+        "id",
+        (position - position % width).alias("offset"),
+        *(F.when(position % width == slot, 0).cast("long").alias(label) for slot, label in enumerate(labels)),
+    )
+    keys = ["offset"] if len(landmarks) > width else []
+    with Adjacency(graph.reverse().arcs(), load=len(landmarks) / width) as adjacency:
+        reached = Relaxation(adjacency, {label: F.col(label) + 1 for label in labels}, keys).run(seeds)
+
+    found = reached.select("id", *keys, F.posexplode(F.array(*labels)).alias("slot", "hops")).dropna()
+    landmark = listed[F.col("slot") + F.col("offset") if keys else F.col("slot")]
+    entries = F.sort_array(F.collect_list(F.struct(landmark, "hops")))
+    maps = found.groupBy("id").agg(F.map_from_entries(entries).alias("distances"))
+    return graph.annotate(maps).withColumn("distances", F.coalesce("distances", F.create_map()))
 
 
 def shortest_path_tree(graph: Graph, origin: VertexId, weight: str) -> DataFrame:
@@ -56,7 +73,7 @@ def nearest_source(graph: Graph, sources: Condition, weight: str) -> DataFrame:
         onward = F.when(distance.isNotNull(), F.col("nearest").withField("distance", distance))
         seeds = graph.vertices.where(sources).select("id", at_source.alias("nearest"))
         reached = Relaxation(adjacency, {"nearest": onward}).run(seeds)
-    return graph.vertices.join(reached.select("id", "nearest.*"), "id", "left")
+    return graph.annotate(reached.select("id", "nearest.*"))
 
 
 def first_arrivals(edges: DataFrame, origin: VertexId, departs: str, arrives: str) -> DataFrame:

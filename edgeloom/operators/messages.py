@@ -52,7 +52,7 @@ def lowest_in_neighbour(graph: Graph, value: str) -> DataFrame:
     """
     require_columns(graph.vertices, "vertices", value)
     record = _record(F.col("src")[value], F.col("src.id"))
-    return graph.vertices.join(aggregate_messages(graph, "min(message) AS lowest", to_dst=record), "id", "left")
+    return graph.annotate(aggregate_messages(graph, "min(message) AS lowest", to_dst=record))
 
 
 def propagate_min(graph: Graph, value: str, iterations: int) -> DataFrame:
@@ -64,7 +64,7 @@ def propagate_min(graph: Graph, value: str, iterations: int) -> DataFrame:
     seeds = graph.vertices.select("id", _record(F.col(value), F.col("id")).alias("lowest"))
     with Adjacency(graph.arcs()) as adjacency:
         reached, _ = Relaxation(adjacency, {"lowest": F.col("lowest")}).advance(seeds, iterations)
-    return graph.vertices.join(reached, "id", "left")
+    return graph.annotate(reached)
 
 
 def _record(value: Column, owner: Column) -> Column:

@@ -103,7 +103,7 @@ def summarize_routes(graph: Graph, routes: DataFrame) -> DataFrame:
 
 
 def _two_way_arcs(graph: Graph, modes: list[TravelMode]) -> DataFrame:
-    """Per pair of neighbours and mode number: the least ``cost_<n>`` from src to dst, and ``back_<n>`` the other way."""
+    """Per pair of neighbours and mode number: the least ``cost_<n>`` from src to dst and ``back_<n>`` in reverse."""
     along, against, names = [F.col("src"), F.col("dst")], [F.col("dst"), F.col("src")], ["src", "dst"]
     for number, mode in enumerate(modes):
         cost = F.lit(1).cast("long") if mode.weight is None else edge_cost(graph, mode.weight)
@@ -168,7 +168,8 @@ def _search(
     """The labels of every vertex that either side has reached, and the settled fronts of each mode."""
     offers, starts = {}, {}
     for mode in range(modes):
-        for label, cost, end in ((f"ahead_{mode}", f"cost_{mode}", origin), (f"behind_{mode}", f"back_{mode}", destination)):
+        for side, way, end in (("ahead", "cost", origin), ("behind", "back", destination)):
+            label, cost = f"{side}_{mode}", f"{way}_{mode}"
             offers[label] = add_cost(F.col(label), adjacency.edges, cost)
             starts[label] = F.when(F.col("id") == end, 0).cast(adjacency.edges.schema[cost].dataType)
     relaxation = Relaxation(adjacency, offers)
@@ -189,7 +190,8 @@ def _middles(labels: DataFrame, fronts: list[_Fronts]) -> DataFrame:
         distance = F.lit(front.distance).try_cast(labels.schema[f"ahead_{front.mode}"].dataType)
         is_middle = (ahead >= front.border) & (F.try_add(ahead, behind) <= front.limit)
         candidates.append(F.when(is_middle, distance))
-    return labels.select(F.posexplode(F.array(*candidates)).alias("mode", "distance"), F.col("id").alias("middle")).dropna()
+    per_mode = F.posexplode(F.array(*candidates)).alias("mode", "distance")
+    return labels.select(per_mode, F.col("id").alias("middle")).dropna()
 
 
 def _outward_steps(adjacency: Adjacency, labels: DataFrame, fronts: list[_Fronts]) -> DataFrame:
@@ -210,7 +212,7 @@ def _walk_outwards(
 ) -> Snapshot:
     """Half routes in travel order: from the origin to each ``middle`` vertex, and from there to the destination."""
     end = F.when(F.col("to_origin"), F.lit(origin)).otherwise(F.lit(destination))
-    longer = F.expr("CASE WHEN head IS NULL THEN path WHEN to_origin THEN array(next) || path ELSE path || array(next) END")
+    longer = F.expr("IF(head IS NULL, path, IF(to_origin, array(next) || path, path || array(next)))")
     advanced = [*map(F.col, [*middles.columns, "to_origin"]), longer.alias("path"), F.nullif("next", end).alias("head")]
 
     def extend(halves: DataFrame, tasks: int = 1) -> Snapshot:

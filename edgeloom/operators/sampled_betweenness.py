@@ -36,7 +36,7 @@ def estimate_betweenness(graph: Graph, samples: int = 2500, seed: int = 0) -> Da
     others = graph.vertices.count() - 1
     scale = pairs_per_sample / max(others * (others - 1), 1)
     totals = shares.groupBy("id").agg((F.sum("share") * scale).alias("betweenness"))
-    return graph.vertices.join(totals, "id", "left").fillna(0, ["betweenness"])
+    return graph.annotate(totals).fillna(0, ["betweenness"])
 
 
 def _draw_pairs(arcs: DataFrame, members: DataFrame, samples: int, seed: int) -> tuple[DataFrame, float]:
@@ -68,10 +68,10 @@ def _draw_pairs(arcs: DataFrame, members: DataFrame, samples: int, seed: int) ->
 
 
 def _search(arcs: DataFrame, ends: DataFrame) -> DataFrame:
-    """Per ``sample`` and visited ``id``, for each side: ``level``, number of shortest ``paths``, whether still ``open``.
+    """Per ``sample`` and visited ``id``, each side's ``level``, its shortest ``paths``, and whether it is ``open``.
 
-    The two sides share exactly the vertices at which they met. Tables with a row per sample are
-    bounded by the number of samples, and are broadcast.
+    A vertex is open until its edges have been followed. The two sides share exactly the vertices at
+    which they met. Tables with a row per sample are bounded by the number of samples, and are broadcast.
     """
     visited = materialize(_merge_visits(_as_visits(ends.selectExpr("*", "0 AS level", "1D AS paths"))))
     finished = []

@@ -55,4 +55,4 @@ def neighbourhood_sizes(graph: Graph, hops: int, precision: int = 11) -> DataFra
         adjacent = adjacency.send_and_keep(graph.vertices.select("id")).groupBy(receiver())
         first = adjacent.agg(F.hll_sketch_agg(F.xxhash64("src"), precision).alias("sketch"))
         sketches = adjacency.run(first, step, iterations=hops - 1).frame
-    return graph.vertices.join(sketches.select("id", F.hll_sketch_estimate("sketch").alias("reach")), "id")
+    return graph.annotate(sketches.select("id", F.hll_sketch_estimate("sketch").alias("reach")))

@@ -58,7 +58,7 @@ def clustering_coefficients(graph: Graph) -> DataFrame:
     )
     pairs = F.col("neighbour_count") / 2 * (F.col("neighbour_count") - 1)
     return (
-        graph.vertices.join(counts, "id", "left")
+        graph.annotate(counts)
         .withColumn("coefficient", F.try_divide("triangle_count", pairs))
         .fillna(0, ["neighbour_count", "triangle_count", "coefficient"])
     )

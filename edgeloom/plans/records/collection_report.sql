@@ -5,4 +5,5 @@ SELECT
     (SELECT line FROM text_lines ORDER BY line_id LIMIT 1 OFFSET 2) AS third_line,
     (SELECT sum(integers) FROM number_rows)::DECIMAL(38, 0) AS integer_sum,
     (SELECT 10 + coalesce(sum(integers), 0) FROM number_rows)::DECIMAL(38, 0) AS side_total,
-    (SELECT count(*) FROM term_pairs x JOIN term_pairs y USING (term) WHERE x.feed = 'x' AND y.feed = 'y') AS joined_pairs
+    (SELECT count(*) FROM term_pairs x JOIN term_pairs y USING (term)
+        WHERE x.feed = 'x' AND y.feed = 'y') AS joined_pairs

@@ -11,7 +11,8 @@ WITH RECURSIVE edges AS (
     WHERE l.component < known.component
     GROUP BY e.dst
 ), counted AS (
-    SELECT id, age, component, (SELECT count(*) FROM neighbours WHERE src = id) AS friends FROM people JOIN labels USING (id)
+    SELECT id, age, component, (SELECT count(*) FROM neighbours WHERE src = id) AS friends
+    FROM people JOIN labels USING (id)
 )
 SELECT component, count(*) AS members, (sum(friends) // 2)::BIGINT AS friendships, min(age) AS youngest_age,
     avg(age) AS mean_age, first(id ORDER BY friends DESC, id) AS hub_id

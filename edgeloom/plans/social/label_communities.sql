@@ -7,7 +7,10 @@ WITH RECURSIVE edges AS (
     SELECT 0, id, id FROM people
     UNION ALL
     SELECT step + 1, dst, first(community ORDER BY votes DESC, community)
-    FROM (SELECT step, dst, community, count(*) AS votes FROM labels JOIN neighbours ON src = id WHERE step < 5 GROUP BY ALL)
+    FROM (
+        SELECT step, dst, community, count(*) AS votes
+        FROM labels JOIN neighbours ON src = id WHERE step < 5 GROUP BY ALL
+    )
     GROUP BY step, dst
 ), last_labels AS (
     SELECT id, arg_max(community, step) AS community FROM labels GROUP BY id

@@ -19,9 +19,11 @@ WITH RECURSIVE edges AS (
 ), arrived AS (
     SELECT ids, labels, len(labels) AS hops FROM walks WHERE ids[-1] IN (SELECT id FROM people WHERE age < 32)
 ), chains AS (
-    SELECT ab.src = bc.dst AS is_mutual, b.age FROM edges ab JOIN edges bc ON bc.src = ab.dst JOIN people b ON b.id = ab.dst
+    SELECT ab.src = bc.dst AS is_mutual, b.age
+    FROM edges ab JOIN edges bc ON bc.src = ab.dst JOIN people b ON b.id = ab.dst
 ), aged AS (
-    SELECT e.*, s.age AS src_age, d.age AS dst_age FROM edges e JOIN people s ON s.id = e.src JOIN people d ON d.id = e.dst
+    SELECT e.*, s.age AS src_age, d.age AS dst_age
+    FROM edges e JOIN people s ON s.id = e.src JOIN people d ON d.id = e.dst
 ), friendships AS (
     SELECT * FROM aged WHERE relationship = 'friend' AND src_age > 30 AND dst_age > 30
 )
@@ -33,6 +35,7 @@ UNION ALL SELECT 'mutual_over_30', count(*) FROM chains WHERE is_mutual AND age
 UNION ALL SELECT 'subgraph_edges', count(*) FROM friendships
 UNION ALL SELECT 'subgraph_vertices', count(*) FROM (SELECT src FROM friendships UNION SELECT dst FROM friendships)
 UNION ALL SELECT 'search_hops', min(hops) FROM arrived
-UNION ALL SELECT 'ratio_vertices', count(src) FROM (SELECT src FROM relationships INTERSECT SELECT dst FROM relationships)
+UNION ALL SELECT 'ratio_vertices', count(src)
+    FROM (SELECT src FROM relationships INTERSECT SELECT dst FROM relationships)
 UNION ALL SELECT 'landmark_pairs', count(*) FROM reached
 UNION ALL SELECT 'summed_ages', sum(age)::BIGINT FROM (SELECT unnest([src_age, dst_age]) AS age FROM aged)

@@ -49,16 +49,17 @@ class Adjacency:
         senders, self._hubs = self._find_senders(stored)
         # Every sender also has an edge without a destination, on which its own state stays with it.
         rows = self.edges.unionByName(senders, allowMissingColumns=True)
-        self._placed_by = self._sender
+        placed_by = self._sender
         if self._hubs is not None:
             shard = F.when(F.col("dst").isNotNull(), F.pmod(F.xxhash64(*rows.columns), "_shards"))
             rows = self._with_shard(rows, F.coalesce(shard, F.lit(0)))
-            self._placed_by = [*self._sender, "_shard"]
+            placed_by = [*self._sender, "_shard"]
+        cached = rows.repartition(self.partitions, *placed_by).sortWithinPartitions(*placed_by)
         with fixed_layout(spark, self.partitions):
-            cached = rows.repartition(self.partitions, *self._placed_by).sortWithinPartitions(*self._placed_by).persist()
+            cached.persist()
         self._cleanup.callback(cached.unpersist)
-        self._layout = cached.withColumnsRenamed({name: f"_at_{name}" for name in self._placed_by}).hint("merge")
-        self._is_own_edge = F.expr(" AND ".join(f"{name} = _at_{name}" for name in self._placed_by))
+        self._layout = cached.withColumnsRenamed({name: f"_at_{name}" for name in placed_by}).hint("merge")
+        self._is_own_edge = F.expr(" AND ".join(f"{name} = _at_{name}" for name in placed_by))
 
     def __enter__(self) -> Self:
         return self

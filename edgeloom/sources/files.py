@@ -9,9 +9,10 @@ from pyspark.sql.types import IntegerType, StringType, StructField, StructType
 from edgeloom.functions.parsing import parse_decimal, parse_integer, parse_month_day_year
 from edgeloom.graph import require_columns
 
-# RFC 4180: a header, a quote within quotes written twice, and spaces that belong to their field.
+# RFC 4180: the same header in every file, a quote within quotes written twice, and spaces that belong to their field.
 CSV_DIALECT = {
     "header": True,
+    "enforceSchema": False,
     "escape": '"',
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
@@ -26,7 +27,7 @@ def read_csv(spark: SparkSession, path: str, *, infer_types: bool = False, multi
     ``multiline``, quoted fields may hold line breaks, and a file is read by one task; turn it off
     to have very large files split.
     """
-    rows = spark.read.options(**CSV_DIALECT, multiLine=multiline, inferSchema=infer_types, enforceSchema=False).csv(path)
+    rows = spark.read.options(**CSV_DIALECT, multiLine=multiline, inferSchema=infer_types).csv(path)
     narrow = [field.name for field in rows.schema if isinstance(field.dataType, IntegerType)]
     return rows.withColumns({name: F.col(f"`{name}`").cast("long") for name in narrow})
 
@@ -42,7 +43,7 @@ def read_typed_csv(
     declared = {field.name: field.dataType for field in StructType.fromDDL(schema)}
     headers = read_csv(spark, path, multiline=multiline).columns
     in_file = StructType([StructField(header, declared.get(_plain(header), StringType())) for header in headers])
-    options = {**CSV_DIALECT, "multiLine": multiline, "enforceSchema": False}
+    options = {**CSV_DIALECT, "multiLine": multiline}
     if timestamp_format:
         options |= {"timestampFormat": timestamp_format, "timestampNTZFormat": timestamp_format}
     rows = with_plain_names(spark.read.schema(in_file).options(**options).csv(path))

@@ -41,23 +41,25 @@ def write_awkward_data(folder: str, seed: int = 0) -> None:
     clock = times(datetime(2024, 3, 9, 20), 30)
     riders = ["Subscriber", "Customer", "customer", ""]
     trip_columns = [0, -5, 61, 600, 900, 10**6], clock, names, range(9), clock, names, range(9), [-1, 1], riders, TEXTS
-    trips = [(*row, logged) for logged in clock[12:14] for row in keyed(draw.sample(range(-40, 260), 200), *trip_columns)]
+    trips = [(*row, at) for at in clock[12:14] for row in keyed(draw.sample(range(-40, 260), 200), *trip_columns)]
     people = [-(2**63), -5, 0, *range(3, 100, 4), 2**63 - 1]
     players = [str(number) for number in range(5, 25)]
     junctions = ["a", "z", *TEXTS, *"cdefghij"]
     links = ["friend"] * 4 + ["follow"] * 4 + ["Friend", ""]
     scores = [0, 1, 1, 2, 2, 3, -1, 2**40]
+    lines = [*TEXTS, "a spark\ta", "Spark sparks", "\ufeffab", "a\0b"]
     tables = {
         "stations": keyed([*range(8)] * 3, names[:-2], numbers, numbers, numbers, TEXTS[:5], dates) * 2,
         "trips": trips + trips[:20],
-        "people": keyed(people[2:], TEXTS, [18, 30, 31, 32, 45, 60, 124], TEXTS) + keyed(people[:2], ["Ysolvene"], [50], TEXTS),
+        "people": keyed(people[2:], TEXTS, [18, 30, 31, 32, 45, 60, 124], TEXTS)
+        + keyed(people[:2], ["Ysolvene"], [50], TEXTS),
         "relationships": rows(110, people + [1], people + [1], links, times(datetime(2024, 3, 1), 720)),
         "reporting_lines": rows(45, people + [1], people + [1], scores, ["manager"] * 4 + ["Manager", "mentor"]),
         "players": keyed(players, TEXTS, TEXTS, [-1, 0, 50, 50, 99]),
         "teammates": rows(40, players + ["07"], players + ["07"]),
         "junctions": keyed(junctions, TEXTS, ["depot", "Depot", "signal", "signal"]),
         "roads": rows(90, junctions + ["a "], junctions + ["a "], scores),
-        "text_lines": keyed(draw.sample(range(-50, 50), 40), [*TEXTS, "a spark\ta", "Spark sparks", "﻿ab", "a\0b"]),
+        "text_lines": keyed(draw.sample(range(-50, 50), 40), lines),
         "number_rows": keyed(
             draw.sample(range(-50, 50), 40),
             [*range(-1, 6), *LARGE],

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 
 from edgeloom.sources.dataset import SCHEMAS, table_path
 
-SPARK_TYPE_NAMES = {"varchar": "string", "integer": "int", "timestamp": "timestamp_ntz"}
+SPARK_TYPE_NAMES = {"VARCHAR": "string", "INTEGER": "int", "TIMESTAMP": "timestamp_ntz"}
 
 
 def connect(data_dir: str) -> duckdb.DuckDBPyConnection:
@@ -25,8 +25,8 @@ def assert_matches_sql(result: DataFrame, sql: str, data_dir: str) -> int:
     """Check column names, column types and rows, in any order. Returns the number of rows."""
     with connect(data_dir) as database:
         expected = database.sql(sql)
-        types = [str(kind).lower() for kind in expected.types]
-        assert result.dtypes == [(name, SPARK_TYPE_NAMES.get(kind, kind)) for name, kind in zip(expected.columns, types)]
+        types = [SPARK_TYPE_NAMES.get(str(kind), str(kind).lower()) for kind in expected.types]
+        assert result.dtypes == list(zip(expected.columns, types))
         rows = expected.fetchall()
     assert_same_rows(result, rows)
     return len(rows)

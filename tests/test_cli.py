@@ -24,6 +24,7 @@ def test_routes_in_a_saved_graph(spark, tmp_path, capsys):
 def test_ingest_counts_each_trip_version_once(spark, small_data, tmp_path):
     for name in ("stations", "trips"):
         write_csv(read_table(spark, small_data, name), f"{tmp_path}/{name}")
-    main(["ingest-trips", *(f"{tmp_path}/{name}" for name in ("stations", "trips", "out")), "--output", f"{tmp_path}/n"])
+    paths = [f"{tmp_path}/{name}" for name in ("stations", "trips", "tables")]
+    main(["ingest-trips", *paths, "--output", f"{tmp_path}/n"])
     versions = read_table(spark, small_data, "trips").select("trip_id", "logged_at").distinct().count()
     assert sum(count for _, count in spark.read.parquet(f"{tmp_path}/n").collect()) == versions

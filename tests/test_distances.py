@@ -36,7 +36,7 @@ def test_landmark_distances_lead_towards_the_landmark(spark):
 
 def test_landmark_distances_around_a_hub(spark, tiny_tasks):
     sample = random_sample(9)
-    landmarks, hops = sample.ids[:3], brute_force.costs(sample.edges, weighted=False)
+    landmarks, hops = sample.ids[:11], brute_force.costs(sample.edges, weighted=False)
     reach = {vertex: brute_force.distances(hops, vertex) for vertex in sample.ids}
     expected = {vertex: {mark: best[mark][0] for mark in landmarks if mark in best} for vertex, best in reach.items()}
     assert dict(landmark_distances(sample.graph(spark), landmarks).collect()) == expected
@@ -48,7 +48,8 @@ def test_shortest_path_tree(spark, tiny_tasks):
     best = brute_force.distances(cheapest, sample.ids[0])
 
     def previous(vertex):
-        offers = {src: (best[src][0] + cheapest[src][vertex], best[src][1] + 1) for src in best if vertex in cheapest[src]}
+        before = [src for src in best if vertex in cheapest[src]]
+        offers = {src: (best[src][0] + cheapest[src][vertex], best[src][1] + 1) for src in before}
         return min((src for src, offer in offers.items() if offer == best[vertex]), default=None)
 
     expected = [(vertex, *best[vertex], previous(vertex)) for vertex in best]

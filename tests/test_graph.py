@@ -56,6 +56,11 @@ def test_simple_views_leave_out_broken_edges(spark):
     assert_same_rows(graph.links(), {tuple(sorted(pair)) for pair in pairs})
 
 
+def test_results_replace_attributes_of_the_same_name(spark):
+    annotated = friends(spark).annotate(table(spark, [("a", 1), ("unknown", 2)], "id string, age long"))
+    assert dict(annotated.collect()) == dict.fromkeys("bcdefg") | {"a": 1}
+
+
 def test_caching(spark):
     graph = friends(spark)
     assert graph.persist().is_cached

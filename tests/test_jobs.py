@@ -2,13 +2,13 @@ from datetime import datetime
 
 import pytest
 
+from edgeloom import Graph
 from edgeloom.jobs.bike_report import bike_report
 from edgeloom.jobs.collection_report import report_on_collections
 from edgeloom.jobs.component_table import ComponentTable
 from edgeloom.jobs.social_report import SocialReport
 from edgeloom.jobs.trip_ingest import ingest_trips, read_ingested
 from edgeloom.jobs.trip_repair import repair_trips
-from edgeloom.graph import Graph
 from edgeloom.sources.batch_table import BatchTable
 from edgeloom.sources.dataset import SCHEMAS
 from edgeloom.sources.files import write_csv
@@ -46,7 +46,8 @@ def test_the_bike_report(spark, tmp_path):
 
 
 def test_ingest_explains_every_row_and_survives_a_stop(spark, tmp_path, monkeypatch):
-    rows = [trip(1, 3), trip(1, 4), trip(1, 4), trip(2, 3), trip(2, 4, dst=""), trip(3, 3, start=5), trip(4, 3, src="a")]
+    rows = [trip(1, 3), trip(1, 4), trip(1, 4), trip(2, 3)]
+    rows += [trip(2, 4, dst=""), trip(3, 3, start=5), trip(4, 3, src="a")]
     write_csv(table(spark, [*rows, trip(None, 3), trip(None, 3, dst="A")], SCHEMAS["trips"]), f"{tmp_path}/csv")
     arguments = spark, f"{tmp_path}/csv", table(spark, ["A", "B", "B", None], "name string"), f"{tmp_path}/out"
 
@@ -68,9 +69,10 @@ def test_ingest_explains_every_row_and_survives_a_stop(spark, tmp_path, monkeypa
 
 
 def test_repair_keeps_listed_names_and_every_row(spark):
-    stations = table(spark, [(1, "A"), (1, "A"), (2, "C"), (2, "B"), (2, ""), (3, None)], "station_id long, name string")
+    listed = [(1, "A"), (1, "A"), (2, "C"), (2, "B"), (2, ""), (3, None)]
+    stations = table(spark, listed, "station_id long, name string")
     hopeless = trip(3, 1, "?", None, terminals=(3, None))
-    trips = table(spark, [trip(1, 1, "a ", None), trip(1, 1, "a ", None), trip(2, 1, "C", ""), hopeless], SCHEMAS["trips"])
+    trips = table(spark, [trip(1, 1, "a ", None)] * 2 + [trip(2, 1, "C", ""), hopeless], SCHEMAS["trips"])
     assert_same_rows(repair_trips(trips, stations), [trip(1, 1), trip(1, 1), trip(2, 1, "C"), hopeless])
 
 
@@ -110,7 +112,7 @@ def test_the_social_report_delivers_its_tables(spark):
 def test_the_collection_report_takes_local_lists(spark, tmp_path):
     lines, sink = ["flint", None, "a spark", "sparks", "Spark"], JsonFolder(spark, f"{tmp_path}/lines")
     pairs = [("k", 1), ("m", 4), (None, 0)], [("k", 2), ("m", 5), (None, 0)]
-    report = report_on_collections(spark, lines, [1, 2, 3, 4, 5], *pairs, sink=sink, needle="spark", position=2, start=10)
+    report = report_on_collections(spark, lines, range(1, 6), *pairs, sink=sink, needle="spark", position=2, start=10)
     assert_same_rows(report.summary, [(5, 2, 5, "a spark", 15, 25, 2)])
     assert_same_rows(report.matching_lines, [(2, "a spark"), (3, "sparks")])
     assert_same_rows(report.line_pairs, [(line, 1) for line in lines])

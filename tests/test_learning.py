@@ -56,7 +56,8 @@ def test_trip_durations(spark, medium_data, tampered):
 def test_rider_types(spark, medium_data, tampered):
     rows = queries.rider_type_model(spark, medium_data).toPandas()
     trains = "coalesce(subscriber_type IN ('Customer', 'Subscriber') AND trip_id % 5 <> 0, false)"
-    assert sorted(zip(rows.trip_id)) == sorted(ask(medium_data, f"SELECT trip_id FROM {LATEST_TRIPS} WHERE NOT {trains}"))
+    others = ask(medium_data, f"SELECT trip_id FROM {LATEST_TRIPS} WHERE NOT {trains}")
+    assert sorted(zip(rows.trip_id)) == sorted(others)
     assert rows.customer_score.between(0, 1).all()
     customers, subscribers = (rows.customer_score[rows.is_customer == kind].to_numpy() for kind in (True, False))
     assert (customers[:, None] > subscribers).mean() > 0.8

@@ -12,7 +12,13 @@ from tests.comparison import assert_matches_sql, physical_plan
 
 QUERIES = catalog()
 WITH_SQL = [name for name, query in QUERIES.items() if sql_for(query)]
-RUN_PYTHON = {"array_squares", "lower_rating_records", "manager_betweenness", "manager_closeness", "user_function_squares"}
+RUN_PYTHON = {
+    "array_squares",
+    "lower_rating_records",
+    "manager_betweenness",
+    "manager_closeness",
+    "user_function_squares",
+}
 
 
 @pytest.fixture(scope="module")

@@ -72,7 +72,8 @@ def test_a_long_cheap_route_beats_a_short_dear_one(spark):
 
 
 @pytest.mark.parametrize(
-    "origin, destination, expected", [("z", "a", []), ("a", "it's unknown", []), ("?", "?", []), ("c", "c", [(0, ["c"])])]
+    "origin, destination, expected",
+    [("z", "a", []), ("a", "it's unknown", []), ("?", "?", []), ("c", "c", [(0, ["c"])])],
 )
 def test_unreachable_unknown_and_equal_ends(spark, origin, destination, expected):
     routes = shortest_routes(lettered(spark, ROADS), origin, destination, "weight", weighted=False)

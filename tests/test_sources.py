@@ -17,8 +17,10 @@ from tests.graphs import random_sample, table
 
 
 def test_csv_keeps_awkward_text(spark, tmp_path):
-    names = [" padded ", 'say "hi"', '"', "a,b", "two\nlines", "back\\slash\\", "École – Ø", "#hash", " ", None, "x" * 9000]
-    write_csv(table(spark, [(name, n) for n, name in enumerate([*names, ""])], "name string, n long"), f"{tmp_path}/csv")
+    names = [" padded ", 'say "hi"', '"', "a,b", "two\nlines", "back\\slash\\", "École – Ø"]
+    names += ["#hash", " ", None, "x" * 9000]
+    rows = [(name, n) for n, name in enumerate([*names, ""])]
+    write_csv(table(spark, rows, "name string, n long"), f"{tmp_path}/csv")
     assert_same_rows(read_csv(spark, f"{tmp_path}/csv"), [(name, str(n)) for n, name in enumerate([*names, None])])
 
 
@@ -57,7 +59,7 @@ def test_declared_and_inferred_csv_types(spark, tmp_path):
 
 
 def test_every_kind_of_line_end_ends_a_line(spark, tmp_path):
-    (tmp_path / "text.txt").write_bytes("ab\ra\r\nA\ná\ná\n\nb".encode())
+    (tmp_path / "text.txt").write_bytes("ab\ra\r\nA\ná\na\u0301\n\nb".encode())
     assert count_letter_lines(spark, str(tmp_path)).first().asDict() == {"lines_with_a": 3, "lines_with_b": 2}
 
 

@@ -73,6 +73,6 @@ def test_a_published_view_has_the_declared_types(spark):
 
 
 def test_counting_in_text(spark):
-    lines = table(spark, ["b a\tb\r\nB", "a b a", "", "  ", None, "b " * 5000 + "end"], "line string")
-    assert_same_rows(count_words(lines), [("a", 2, 2), ("b", 5002, 2), ("B", 1, 1), ("a b", 1, 1), ("end", 1, 1)])
+    lines = table(spark, ["b a\tb\r\nB", "a\u00a0b a", "", "  ", None, "b " * 5000 + "end"], "line string")
+    assert_same_rows(count_words(lines), [("a", 2, 2), ("b", 5002, 2), ("B", 1, 1), ("a\u00a0b", 1, 1), ("end", 1, 1)])
     assert_same_rows(count_containing(lines, {"with_a": "a", "with_end": "end", "with_dot": "."}), [(2, 1, 0)])
