@@ -11,6 +11,8 @@ RECOMMENDED_SETTINGS = {
     # Split the partition of a hot join key even where that costs one more shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Loops come back to the same generated code, of which Spark keeps only 100 classes by default.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python call site of every expression slows plan building in loops.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from edgeloom.learning.embeddings import embed_vertices
 from edgeloom.plans.models import queries
+from edgeloom.runtime.concurrency import in_parallel
 from edgeloom.sources.dataset import read_table, social_graph, table_path
 from tests import brute_force
 from tests.comparison import connect
@@ -36,12 +37,21 @@ def tampered(spark, medium_data, tmp_path):
     return copy_with
 
 
-def assert_same_predictions(rows, result, key, prediction):
-    assert dict(result.select(key, prediction).collect()) == pytest.approx(dict(zip(rows[key], rows[prediction])), 1e-3)
+def predictions(spark, query, data_dir, tampered_dir, key):
+    """The query's result, after checking that its last column is the same on the tampered data."""
+
+    def run(folder):
+        return query(spark, folder).orderBy(key).toPandas()
+
+    rows, blind = in_parallel(spark, lambda: run(data_dir), lambda: run(tampered_dir))
+    assert rows[key].equals(blind[key])
+    assert rows.iloc[:, -1].to_numpy() == pytest.approx(blind.iloc[:, -1].to_numpy(), rel=1e-3)
+    return rows
 
 
 def test_trip_durations(spark, medium_data, tampered):
-    rows = queries.trip_duration_model(spark, medium_data).toPandas()
+    other = tampered("trips", duration="IF(trip_id % 5 = 0 AND duration BETWEEN 1 AND 86400, 1, duration)")
+    rows = predictions(spark, queries.trip_duration_model, medium_data, other, "trip_id")
     examples = f"FROM {LATEST_TRIPS} WHERE duration BETWEEN 1 AND 86400"
     [(median,)] = ask(medium_data, f"SELECT median(duration) {examples} AND trip_id % 5 <> 0")
     held_out = ask(medium_data, f"SELECT trip_id, duration {examples} AND trip_id % 5 = 0")
@@ -49,12 +59,10 @@ def test_trip_durations(spark, medium_data, tampered):
     assert rows.predicted_duration.between(1, 86400).all()
     assert (rows.predicted_duration - rows.duration).abs().mean() < 0.6 * (median - rows.duration).abs().mean()
 
-    other = tampered("trips", duration="IF(trip_id % 5 = 0 AND duration BETWEEN 1 AND 86400, 1, duration)")
-    assert_same_predictions(rows, queries.trip_duration_model(spark, other), "trip_id", "predicted_duration")
-
 
 def test_rider_types(spark, medium_data, tampered):
-    rows = queries.rider_type_model(spark, medium_data).toPandas()
+    other = tampered("trips", subscriber_type="IF(trip_id % 5 = 0, 'Customer', subscriber_type)")
+    rows = predictions(spark, queries.rider_type_model, medium_data, other, "trip_id")
     trains = "coalesce(subscriber_type IN ('Customer', 'Subscriber') AND trip_id % 5 <> 0, false)"
     others = ask(medium_data, f"SELECT trip_id FROM {LATEST_TRIPS} WHERE NOT {trains}")
     assert sorted(zip(rows.trip_id)) == sorted(others)
@@ -62,20 +70,15 @@ def test_rider_types(spark, medium_data, tampered):
     customers, subscribers = (rows.customer_score[rows.is_customer == kind].to_numpy() for kind in (True, False))
     assert (customers[:, None] > subscribers).mean() > 0.8
 
-    other = tampered("trips", subscriber_type="IF(trip_id % 5 = 0, 'Customer', subscriber_type)")
-    assert_same_predictions(rows, queries.rider_type_model(spark, other), "trip_id", "customer_score")
-
 
 def test_ages(spark, medium_data, tampered):
-    rows = queries.age_from_neighbours(spark, medium_data).toPandas()
+    other = tampered("people", age="IF(id % 5 = 0, 99, age)")
+    rows = predictions(spark, queries.age_from_neighbours, medium_data, other, "id")
     [(median,)] = ask(medium_data, "SELECT median(age) FROM people WHERE id % 5 <> 0")
     assert sorted(zip(rows.id)) == sorted(ask(medium_data, "SELECT id FROM people WHERE id % 5 = 0 OR age IS NULL"))
     assert np.isfinite(rows.predicted_age).all()
     assert (rows.predicted_age - rows.age).abs().mean() < 0.7 * (median - rows.age).abs().mean()
 
-    other = tampered("people", age="IF(id % 5 = 0, 99, age)")
-    assert_same_predictions(rows, queries.age_from_neighbours(spark, other), "id", "predicted_age")
-
 
 def test_station_clusters(spark, medium_data):
     rows = queries.station_usage_clusters(spark, medium_data).toPandas().set_index("station").sort_index()
@@ -95,18 +98,16 @@ def test_link_prediction(spark, medium_data, tampered):
     ties = social_graph(spark, medium_data).filter_edges("relationship = 'friend'").valid_edges()
     old = brute_force.neighbours(ties.where("created_at IS NULL OR created_at < '2024-03-25'").collect())
     now = brute_force.neighbours(ties.collect())
+    other = tampered("relationships", dst="IF(created_at >= '2024-03-25', NULL, dst)")
+    rows = predictions(spark, queries.friend_link_prediction, medium_data, other, ["id", "candidate_id"])
     ranked = defaultdict(list)
-    for row in queries.friend_link_prediction(spark, medium_data).orderBy(F.desc("score"), "candidate_id").collect():
+    for row in rows.sort_values(["score", "candidate_id"], ascending=[False, True]).itertuples():
         assert row.candidate_id not in {row.id, *old[row.id], *ranked[row.id]}
         ranked[row.id].append(row.candidate_id)
         assert row.place == len(ranked[row.id]) <= 10
     assert set(ranked) == {person for person in old if old[person]}
     assert np.mean([friend in ranked[person] for person in old for friend in now[person] - old[person]]) > 0.3
 
-    other = tampered("relationships", dst="IF(created_at >= '2024-03-25', NULL, dst)")
-    blind = queries.friend_link_prediction(spark, other).select("id", "candidate_id").collect()
-    assert set(map(tuple, blind)) == {(person, candidate) for person in ranked for candidate in ranked[person]}
-
 
 def test_embeddings_bring_the_ends_of_unseen_links_together(spark, medium_data):
     graph = social_graph(spark, medium_data)
