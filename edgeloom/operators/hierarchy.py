@@ -3,28 +3,77 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from edgeloom.graph import Graph
+from edgeloom.graph import Graph, VertexId
+from edgeloom.operators.degrees import degrees
 from edgeloom.runtime.adjacency import Adjacency
 from edgeloom.runtime.propagation import Relaxation
+from edgeloom.runtime.skew import attach, with_group_size
+from edgeloom.runtime.snapshots import materialize
 
 TYPICAL_ANCESTORS = 8
+# A vertex is treated as a hub once its parents times its children exceed this.
+HUB_PAIRS = 10_000
 
 
 def downstream_reach(graph: Graph) -> DataFrame:
     """For each ``id`` with an edge to another vertex: its ``children``, ``descendants``, ``depth`` and ``in_cycle``.
 
     A descendant counts once however it is reached, and ``depth`` is the most hops that the
-    shortest way to one of them takes. The state has a row per vertex and ancestor, which suits
-    hierarchies; for a densely cyclic graph, see ``sketches.neighbourhood_sizes``.
+    shortest way to one of them takes. The state has a row per vertex and ancestor, except that what
+    lies below the greatest hub is searched once for all who reach it. This suits hierarchies; for a
+    densely cyclic graph, see ``sketches.neighbourhood_sizes``.
     """
-    with Adjacency(graph.arcs(), load=TYPICAL_ANCESTORS) as adjacency:
-        seeds = adjacency.edges.selectExpr("src AS ancestor", "dst AS id", "1L AS hops")
+    arcs = materialize(graph.arcs())
+    pairs = F.col("in_degree").cast("double") * F.col("out_degree")
+    hub = degrees(arcs.frame).where(pairs > HUB_PAIRS).orderBy(pairs.desc(), "id").first()
+
+    # Every search starts one edge down, so without the hub's edges only its own search gets past it.
+    seeds = arcs.frame.selectExpr("src AS ancestor", "dst AS id", "1L AS hops")
+    with Adjacency(arcs.frame.where(F.col("src") != hub.id) if hub else arcs, load=TYPICAL_ANCESTORS) as adjacency:
         reached = Relaxation(adjacency, {"hops": F.col("hops") + 1}, keys=["ancestor"]).run(seeds)
-    is_other = F.col("id") != F.col("ancestor")
-    summary = reached.groupBy("ancestor").agg(
-        F.count_if(F.col("hops") == 1).alias("children"),
-        F.count_if(is_other).alias("descendants"),
-        F.max(F.when(is_other, F.col("hops"))).alias("depth"),
-        F.bool_or(~is_other).alias("in_cycle"),
+    arcs.discard()
+
+    findings = _with_hub(reached, hub.id) if hub else _findings(reached)
+    return findings.groupBy(F.col("ancestor").alias("id")).agg(
+        F.sum("children").alias("children"),
+        F.sum("descendants").alias("descendants"),
+        F.max("depth").alias("depth"),
+        F.bool_or("in_cycle").alias("in_cycle"),
+    )
+
+
+def _findings(reached: DataFrame) -> DataFrame:
+    """What each vertex adds to the figures of an ancestor that reaches it."""
+    return reached.selectExpr(
+        "ancestor",
+        "bigint(hops = 1) AS children",
+        "bigint(id != ancestor) AS descendants",
+        "IF(id != ancestor, hops, NULL) AS depth",
+        "id = ancestor AS in_cycle",
+    )
+
+
+def _with_hub(reached: DataFrame, hub: VertexId) -> DataFrame:
+    """The findings of searches that stopped at the hub, completed by the hub's own search."""
+    is_hub, from_hub = F.col("id") == hub, F.col("ancestor") == hub
+    levels = reached.where(from_hub & ~is_hub).selectExpr("id", "hops AS level")
+    below = materialize(with_group_size(levels, "level", "level_size"), F.max("level").alias("deepest"))
+    above = materialize(reached.where(is_hub & ~from_hub).selectExpr("ancestor", "hops AS to_hub")).frame
+
+    # A way through the hub may be shorter than the one found, or may lead an ancestor back to itself.
+    known = reached.union(above.selectExpr("ancestor", "ancestor", "NULL")).groupBy("ancestor", "id")
+    known = attach(attach(known.agg(F.min("hops").alias("hops")), above, "ancestor", "left"), below.frame, "id", "left")
+    known = known.withColumn("hops", F.expr("least(hops, to_hub + level)")).where("hops IS NOT NULL")
+
+    # The rest of what lies below the hub is counted, and its deepest level found, without listing it.
+    per_level = known.where("to_hub IS NOT NULL").groupBy("ancestor", "to_hub", "level", "level_size")
+    covered = per_level.agg(F.count("level").alias("listed")).groupBy("ancestor", "to_hub")
+    covered = covered.agg(
+        F.sum("listed").alias("listed"), F.expr("collect_list(IF(listed = level_size, level, NULL)) AS full_levels")
+    )
+    all_levels = F.sequence(F.lit(1), F.lit(below.metrics["deepest"]))
+    deepest_unlisted = F.array_max(F.array_except(all_levels, "full_levels"))
+    unlisted = covered.select(
+        "ancestor", F.lit(0), below.rows - F.col("listed"), F.col("to_hub") + deepest_unlisted, F.lit(False)
     )
-    return summary.withColumnRenamed("ancestor", "id")
+    return _findings(known).union(unlisted)

@@ -8,7 +8,7 @@ from typing import Self
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from edgeloom.runtime.snapshots import Snapshot, fixed_layout, materialize, partitions_for, pin
+from edgeloom.runtime.snapshots import MAX_ROWS_PER_TASK, Snapshot, fixed_layout, materialize, partitions_for, pin
 
 # A vertex is a hub if its edges fill more than 1/SHARDS_PER_TASK of a task, and at least this many rows.
 MIN_HUB_EDGES = 10_000
@@ -94,16 +94,19 @@ class Adjacency:
         remaining = math.inf if iterations is None else iterations
         if remaining < 0:
             raise ValueError("The number of iterations must not be negative")
-        previous = None
+        previous, partitions = None, self.partitions
         while True:
             for _ in range(min(self.stride, remaining)):
                 state, remaining = step(state), remaining - 1
-            stored = pin(state, self.partitions, *metrics)
+            stored = pin(state, partitions, *metrics)
             if previous:
                 previous.discard()
             if until(stored) or not remaining:
                 return stored
             previous, state = stored, stored.frame
+            # A state that has outgrown the edges gets more tasks than they have.
+            if stored.rows > partitions * 2 * MAX_ROWS_PER_TASK:
+                partitions = partitions_for(state.sparkSession, stored.rows)
 
     def _find_senders(self, stored: Snapshot) -> tuple[DataFrame, DataFrame | None]:
         """All senders, and the hubs with their numbers of shards if there are any.

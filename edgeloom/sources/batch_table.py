@@ -8,30 +8,32 @@ from pyspark.sql import DataFrame, SparkSession
 
 from edgeloom.runtime.storage import child_names, locate, scratch_path
 
-COMPACT_AFTER = 16
-PART_NAME = re.compile(r"(\d{12})-(changes|whole)")
+PARTS_PER_MERGE = 16
+PART_NAME = re.compile(r"batches-(\d+)-(\d+)")
 
 
 class _Part(NamedTuple):
-    batch: int
-    kind: str
+    """A Parquet dataset with the changes of a range of batches."""
 
-    @property
-    def name(self) -> str:
-        return f"{self.batch:012d}-{self.kind}"
+    first: int
+    last: int
+
+    def covers(self, other: "_Part") -> bool:
+        return self != other and self.first <= other.first and other.last <= self.last
 
 
 class BatchTable:
     """A folder with a Parquet dataset per batch, for one writer at a time.
 
     A batch writes only its own changes, so its cost does not grow with the table. ``merge`` folds
-    the rows of any number of batches into the table's rows, with the same columns; it runs on reading,
-    and every few batches its result is stored whole. A dataset gets its name by one rename after it is
-    complete, so readers never see half a batch; this needs a file system that renames folders
-    atomically, such as HDFS. Nothing is overwritten or deleted.
+    the rows of any number of batches into the table's rows, with the same columns. It runs on
+    reading, and its result is stored for every 16 batches, for every 16 of those, and so on.
+
+    A dataset gets its name by one rename after it is complete, so readers never see half a batch;
+    this needs a file system that renames folders atomically, such as HDFS. Nothing is overwritten or deleted.
     """
 
-    def __init__(self, spark: SparkSession, path: str, merge: Callable[[DataFrame], DataFrame] | None = None):
+    def __init__(self, spark: SparkSession, path: str, merge: Callable[[DataFrame], DataFrame] = lambda rows: rows):
         self._spark = spark
         self._path = path
         self._merge = merge
@@ -39,7 +41,7 @@ class BatchTable:
     @property
     def last_batch(self) -> int | None:
         """The number of the newest batch, or None for a table that has not been written yet."""
-        return max((part.batch for part in self._parts()), default=None)
+        return max((part.last for part in self._parts()), default=None)
 
     def has_batch(self, batch: int) -> bool:
         """Whether this batch has been applied. Batches come in ascending order."""
@@ -51,39 +53,50 @@ class BatchTable:
         parts = self._live_parts(through)
         if not parts:
             raise FileNotFoundError(f"No batch has been written to {self._path}")
-        rows = self._spark.read.parquet(*map(self._path_of, parts))
-        return self._merge(rows) if self._merge and len(parts) > 1 else rows
+        return self._read(parts)
 
     def add(self, changes: DataFrame, batch: int) -> None:
         """Apply a batch of changes, unless it has been applied before."""
         if self.has_batch(batch):
             return
-        self._publish(self._merge(changes) if self._merge else changes, _Part(batch, "changes"))
-        if self._merge and len(self._live_parts()) > COMPACT_AFTER:
-            self._publish(self.read(), _Part(batch, "whole"))
+        self._publish(self._merge(changes), _Part(batch, batch))
+        span = 1
+        while (batch + 1) % (span * PARTS_PER_MERGE) == 0:
+            span *= PARTS_PER_MERGE
+        if span > 1 and len(recent := [part for part in self._live_parts() if part.first > batch - span]) > 1:
+            self._publish(self._read(recent), _Part(recent[0].first, batch))
 
     def replace(self, rows: DataFrame, batch: int) -> None:
         """Make ``rows`` the whole table as of this batch, unless it has been applied before."""
         if not self.has_batch(batch):
-            self._publish(rows, _Part(batch, "whole"))
+            self._publish(rows, _Part(0, batch))
 
     def superseded_paths(self) -> list[str]:
         """The datasets that only hold history, for a retention job to remove once no reader uses them."""
-        live = self._live_parts()
-        return [self._path_of(part) for part in self._parts() if part < live[0]]
+        parts, live = self._parts(), self._live_parts()
+        return [self._path_of(part) for part in parts if part not in live]
 
     def _parts(self) -> list[_Part]:
         matches = map(PART_NAME.fullmatch, child_names(self._spark, self._path))
-        return [_Part(int(match[1]), match[2]) for match in matches if match]
+        return [_Part(int(match[1]), int(match[2])) for match in matches if match]
 
     def _live_parts(self, through: int | None = None) -> list[_Part]:
-        parts = [part for part in self._parts() if through is None or part.batch <= through]
-        return parts[max((index for index, part in enumerate(parts) if part.kind == "whole"), default=0) :]
+        live = []
+        for part in sorted(self._parts(), key=lambda part: (part.first, -part.last)):
+            if (through is None or part.last <= through) and not (live and live[-1].covers(part)):
+                live.append(part)
+        return live
+
+    def _read(self, parts: list[_Part]) -> DataFrame:
+        rows = self._spark.read.parquet(*map(self._path_of, parts))
+        return self._merge(rows) if len(parts) > 1 else rows
 
     def _path_of(self, part: _Part) -> str:
-        return f"{self._path}/{part.name}"
+        return f"{self._path}/batches-{part.first:09d}-{part.last:09d}"
 
     def _publish(self, rows: DataFrame, part: _Part) -> None:
+        if part.last < 0:
+            raise ValueError("Batches are numbered from 0")
         staged = scratch_path(self._spark, "_staged", self._path)
         rows.write.parquet(staged)
         file_system, source = locate(self._spark, staged)

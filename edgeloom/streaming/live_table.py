@@ -11,11 +11,9 @@ from edgeloom.runtime.storage import is_file
 from edgeloom.sources.batch_table import BatchTable
 
 
-def read_file_stream(spark: SparkSession, path: str, schema: str, files_per_batch: int | None = None) -> DataFrame:
-    """The Parquet files that appear in a folder, or a single file, as a stream."""
-    reader = spark.readStream.schema(schema)
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+def read_file_stream(spark: SparkSession, path: str, schema: str, files_per_batch: int = 1000) -> DataFrame:
+    """The Parquet files that appear in a folder, or a single file, as a stream. A backlog comes in several batches."""
+    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
     if is_file(spark, path):
         # A file source takes a folder or a pattern, so name the file by a pattern that matches only it.
         path = re.sub(r"[^/]+\Z", r"{\g<0>}", path)

@@ -1,5 +1,7 @@
+import pytest
 from pyspark.sql import functions as F
 
+from edgeloom.operators import hierarchy
 from edgeloom.operators.distances import first_arrivals, landmark_distances, nearest_source, shortest_path_tree
 from edgeloom.operators.hierarchy import downstream_reach
 from edgeloom.operators.search import breadth_first_search
@@ -73,8 +75,17 @@ def test_journeys_only_go_forward_in_time(spark):
     assert dict(first_arrivals(edges, "o", "out", "back").collect()) == {"a": 7, "b": 8, "c": 8}
 
 
-def test_downstream_reach(spark, tiny_tasks):
-    sample = random_sample(12, edges=45)
+@pytest.mark.parametrize(
+    "sample, hub_pairs",
+    [
+        (random_sample(12, edges=45), 10**6),
+        (random_sample(12, edges=45), 1),
+        (Sample([*"abhxyz"], [(*pair, 1) for pair in ("ah", "bh", "hx", "xy", "yz", "az")]), 1),
+    ],
+    ids=["plain", "hub_in_a_cycle", "shortcut_past_the_hub"],
+)
+def test_downstream_reach(spark, monkeypatch, sample, hub_pairs):
+    monkeypatch.setattr(hierarchy, "HUB_PAIRS", hub_pairs)
     children, expected = brute_force.costs(sample.edges, weighted=False), []
     for vertex in list(children):
         below = brute_force.distances(children, vertex)

@@ -1,3 +1,4 @@
+import shutil
 from contextlib import contextmanager
 from datetime import date, datetime
 
@@ -81,16 +82,23 @@ def test_a_saved_graph_comes_back_unchanged_and_is_never_replaced(spark, tmp_pat
 
 
 def test_batches_apply_once_across_compaction(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(batch_table, "COMPACT_AFTER", 2)
+    monkeypatch.setattr(batch_table, "PARTS_PER_MERGE", 2)
     totals = BatchTable(spark, str(tmp_path), lambda rows: rows.groupBy("key").agg(F.sum("n").alias("n")))
     with pytest.raises(FileNotFoundError):
         totals.read()
     table(spark, [("k", 999)], "key string, n long").write.parquet(f"{tmp_path}/_staged-before-a-stop")
-    for batch in (0, 1, 1, 2, 0, 3, 3):
+    for batch in (0, 1, 1, 2, 0, 3, 3, 4):
         totals.add(table(spark, [("k", 10**batch)] * 2, "key string, n long"), batch)
-    assert_same_rows(totals.read(), [("k", 2222)])
-    assert_same_rows(totals.read(through=0), [("k", 2)])
-    assert len(totals.superseded_paths()) == 3
+    assert_same_rows(totals.read(), [("k", 22222)])
+    assert_same_rows(totals.read(through=2), [("k", 222)])
+    for path in totals.superseded_paths():
+        shutil.rmtree(path)
+    assert len(list(tmp_path.glob("batches-*"))) == 2
+    assert_same_rows(totals.read(), [("k", 22222)])
+
+    totals.replace(table(spark, [("k", 5)], "key string, n long"), 6)
+    totals.add(table(spark, [("k", 1)], "key string, n long"), 7)
+    assert_same_rows(totals.read(), [("k", 6)])
 
 
 def test_the_action_sees_every_row_and_the_total_is_kept(spark, tmp_path):
