@@ -8,7 +8,7 @@ from typing import Self
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from edgeloom.runtime.snapshots import MAX_ROWS_PER_TASK, Snapshot, fixed_layout, materialize, partitions_for, pin
+from edgeloom.runtime.snapshots import MAX_ROWS_PER_TASK, Snapshot, materialize, partitions_for, pin, with_fixed_layout
 
 # A vertex is a hub if its edges fill more than 1/SHARDS_PER_TASK of a task, and at least this many rows.
 MIN_HUB_EDGES = 10_000
@@ -40,9 +40,8 @@ class Adjacency:
     def __init__(self, edges: DataFrame | Snapshot, keys: Sequence[str] = (), load: float = 1):
         self._cleanup = ExitStack()
         stored = edges if isinstance(edges, Snapshot) else self._store(edges)
-        spark = stored.frame.sparkSession
         self.edges = stored.frame
-        self.partitions = partitions_for(spark, stored.rows * load)
+        self.partitions = partitions_for(self.edges.sparkSession, stored.rows * load)
         self.stride = LONG_STRIDE if stored.rows * load <= self.partitions * LIGHT_TASK_ROWS else SHORT_STRIDE
 
         self._sender = [*keys, "src"]
@@ -54,11 +53,9 @@ class Adjacency:
             shard = F.when(F.col("dst").isNotNull(), F.pmod(F.xxhash64(*rows.columns), "_shards"))
             rows = self._with_shard(rows, F.coalesce(shard, F.lit(0)))
             placed_by = [*self._sender, "_shard"]
-        cached = rows.repartition(self.partitions, *placed_by).sortWithinPartitions(*placed_by)
-        with fixed_layout(spark, self.partitions):
-            cached.persist()
-        self._cleanup.callback(cached.unpersist)
-        self._layout = cached.withColumnsRenamed({name: f"_at_{name}" for name in placed_by}).hint("merge")
+        placed = rows.repartition(self.partitions, *placed_by).sortWithinPartitions(*placed_by)
+        self._cleanup.callback(with_fixed_layout(placed, self.partitions).persist().unpersist)
+        self._layout = placed.withColumnsRenamed({name: f"_at_{name}" for name in placed_by}).hint("merge")
         self._is_own_edge = F.expr(" AND ".join(f"{name} = _at_{name}" for name in placed_by))
 
     def __enter__(self) -> Self:

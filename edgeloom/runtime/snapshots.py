@@ -1,14 +1,13 @@
 """Durable lineage cuts for iterative operators.
 
-Both kinds of snapshot lie in shared storage, so a lost executor costs one step at most. Both
+Both kinds of snapshot lie in shared storage, so a lost executor never undoes them. Both
 gather the loop's counters while they write, so the test for convergence needs no second job.
 """
 
 import math
-import threading
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from collections.abc import Callable
 from dataclasses import dataclass
+from functools import lru_cache
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -20,8 +19,6 @@ from edgeloom.runtime.storage import locate, scratch_path, shared_folder
 MIN_ROWS_PER_TASK = 25_000
 MAX_ROWS_PER_TASK = 4_000_000
 
-_settings_lock = threading.RLock()
-
 
 class NotConverged(RuntimeError):
     """An operator reached its iteration limit before its result was final."""
@@ -66,38 +63,19 @@ def pin(frame: DataFrame, partitions: int, *metrics: Column) -> Snapshot:
     """Checkpoint ``frame`` so that it keeps its hash partitioning, and later steps need not shuffle it."""
     spark = frame.sparkSession
     shared_folder(spark)
-    observed, observation = _observe(frame, metrics)
-    with fixed_layout(spark, partitions):
-        observed._jdf.queryExecution().toRdd()
-    stored = observed.checkpoint()
+    observed, observation = _observe(with_fixed_layout(frame, partitions), metrics)
+    stored = _in_session(observed.checkpoint(), spark)
     return Snapshot(stored, observation.get, stored._jdf.logicalPlan().rdd().getCheckpointFile().get())
 
 
-@contextmanager
-def fixed_layout(spark: SparkSession, partitions: int) -> Iterator[None]:
-    """Plan with exactly ``partitions`` shuffle partitions.
+def with_fixed_layout(frame: DataFrame, partitions: int) -> DataFrame:
+    """``frame``, to be planned with exactly ``partitions`` shuffle partitions.
 
-    Adaptive execution hides a plan's partitioning from its checkpoint, so it is off meanwhile.
-    Only plan inside this block and run after it, so that the session has its own settings back at once.
+    Adaptive execution would hide that partitioning from a checkpoint or cache, so it is off too.
+    These settings live in a private copy of the session, and never reach the caller's other queries.
     """
-    settings = {
-        "spark.sql.adaptive.enabled": "false",
-        "spark.sql.shuffle.partitions": str(partitions),
-        # Chained steps then share one generated class instead of compiling one each.
-        "spark.sql.codegen.useIdInClassName": "false",
-    }
-    with _settings_lock:
-        before = {name: spark.conf.get(name, None) for name in settings}
-        try:
-            for name, value in settings.items():
-                spark.conf.set(name, value)
-            yield
-        finally:
-            for name, value in before.items():
-                if value is None:
-                    spark.conf.unset(name)
-                else:
-                    spark.conf.set(name, value)
+    spark = frame.sparkSession
+    return _in_session(frame, _fixed_session(spark, spark._jsparkSession.conf().getAll().hashCode(), partitions))
 
 
 def partitions_for(spark: SparkSession, rows: float) -> int:
@@ -114,6 +92,22 @@ def iterate(state: Snapshot, step: Callable[[Snapshot], Snapshot], until: Callab
     return state
 
 
+@lru_cache(maxsize=16)
+def _fixed_session(spark: SparkSession, settings_hash: int, partitions: int) -> SparkSession:
+    """A copy of the session, reused with its compiled code until the original's settings change."""
+    session = SparkSession(spark.sparkContext, spark._jsparkSession.cloneSession())
+    session.conf.set("spark.sql.adaptive.enabled", "false")
+    session.conf.set("spark.sql.shuffle.partitions", str(partitions))
+    # Chained steps then share one generated class instead of compiling one each.
+    session.conf.set("spark.sql.codegen.useIdInClassName", "false")
+    return session
+
+
+def _in_session(frame: DataFrame, session: SparkSession) -> DataFrame:
+    datasets = getattr(session._jvm, "org.apache.spark.sql.classic.Dataset")
+    return DataFrame(datasets.ofRows(session._jsparkSession, frame._jdf.logicalPlan()), session)
+
+
 def _observe(frame: DataFrame, metrics: tuple[Column, ...]) -> tuple[DataFrame, Observation]:
     observation = Observation()
     return frame.observe(observation, F.expr("count(*) AS rows"), *metrics), observation

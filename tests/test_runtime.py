@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from edgeloom.operators.pagerank import pagerank
 from edgeloom.runtime import skew
-from edgeloom.runtime.adjacency import Adjacency
-from edgeloom.runtime.snapshots import materialize, pin
+from edgeloom.runtime.adjacency import Adjacency, receiver
+from edgeloom.runtime.snapshots import materialize, pin, with_fixed_layout
 from edgeloom.runtime.storage import shared_folder
 from tests.comparison import assert_same_rows, physical_plan
 from tests.graphs import friends, table
@@ -57,6 +57,28 @@ def test_a_loop_leaves_only_its_result_behind(spark):
     assert set(spark.sparkContext._jsc.getPersistentRDDs()) <= cached
 
 
+def test_a_fixed_layout_does_not_touch_the_callers_session(spark, set_conf):
+    counted = spark.range(100).groupBy(F.expr("id % 7")).count()
+    assert with_fixed_layout(counted, 3).rdd.getNumPartitions() == 3
+    assert "AdaptiveSparkPlan" in physical_plan(counted)
+    set_conf("spark.sql.session.timeZone", "Asia/Tokyo")
+    pinned = pin(spark.sql("SELECT 1").select(F.current_timezone()), 3).frame
+    assert pinned.sparkSession is spark
+    assert pinned.first()[0] == "Asia/Tokyo"
+
+
+def test_a_step_shuffles_once_and_leaves_the_edges_in_place(spark):
+    with Adjacency(spark.range(60_000).selectExpr("id % 999 AS src", "id % 1000 AS dst")) as adjacency:
+
+        def step(state):
+            return adjacency.send_and_keep(state).groupBy(receiver()).count()
+
+        state = adjacency.run(spark.range(1000), step, iterations=1).frame
+        plan = physical_plan(with_fixed_layout(step(state), adjacency.partitions))
+    above_the_cache, cached, _ = plan.partition("InMemoryTableScan")
+    assert cached and above_the_cache.count("Exchange") == 1
+
+
 def test_a_loop_survives_the_loss_of_all_that_executors_hold(spark, monkeypatch):
     environment = spark._jvm.org.apache.spark.SparkEnv.get()
 
