@@ -45,7 +45,7 @@ class Snapshot:
         file_system.delete(location, True)
 
 
-def materialize(frame: DataFrame, *metrics: Column, folder: str | None = None) -> Snapshot:
+def materialize(frame: DataFrame, *metrics: Column) -> Snapshot:
     """Write ``frame`` as Parquet to a new folder and read it back.
 
     Later plans see its true size, so Spark broadcasts it only while it is small. This is the
@@ -53,7 +53,7 @@ def materialize(frame: DataFrame, *metrics: Column, folder: str | None = None) -
     which such a loop squares at every step.
     """
     spark = frame.sparkSession
-    path = scratch_path(spark, "snapshot", folder)
+    path = scratch_path(spark, "snapshot")
     observed, observation = _observe(frame, metrics)
     observed.write.parquet(path)
     return Snapshot(spark.read.schema(frame.schema).parquet(path), observation.get, path)
@@ -64,7 +64,7 @@ def pin(frame: DataFrame, partitions: int, *metrics: Column) -> Snapshot:
     spark = frame.sparkSession
     shared_folder(spark)
     observed, observation = _observe(with_fixed_layout(frame, partitions), metrics)
-    stored = _in_session(observed.checkpoint(), spark)
+    stored = in_session(observed.checkpoint(), spark)
     return Snapshot(stored, observation.get, stored._jdf.logicalPlan().rdd().getCheckpointFile().get())
 
 
@@ -75,7 +75,13 @@ def with_fixed_layout(frame: DataFrame, partitions: int) -> DataFrame:
     These settings live in a private copy of the session, and never reach the caller's other queries.
     """
     spark = frame.sparkSession
-    return _in_session(frame, _fixed_session(spark, spark._jsparkSession.conf().getAll().hashCode(), partitions))
+    return in_session(frame, _fixed_session(spark, spark._jsparkSession.conf().getAll().hashCode(), partitions))
+
+
+def in_session(frame: DataFrame, session: SparkSession) -> DataFrame:
+    """The same plan, to be run with the settings of another session of the same application."""
+    datasets = getattr(session._jvm, "org.apache.spark.sql.classic.Dataset")
+    return DataFrame(datasets.ofRows(session._jsparkSession, frame._jdf.logicalPlan()), session)
 
 
 def partitions_for(spark: SparkSession, rows: float) -> int:
@@ -103,11 +109,6 @@ def _fixed_session(spark: SparkSession, settings_hash: int, partitions: int) ->
     return session
 
 
-def _in_session(frame: DataFrame, session: SparkSession) -> DataFrame:
-    datasets = getattr(session._jvm, "org.apache.spark.sql.classic.Dataset")
-    return DataFrame(datasets.ofRows(session._jsparkSession, frame._jdf.logicalPlan()), session)
-
-
 def _observe(frame: DataFrame, metrics: tuple[Column, ...]) -> tuple[DataFrame, Observation]:
     observation = Observation()
     return frame.observe(observation, F.expr("count(*) AS rows"), *metrics), observation

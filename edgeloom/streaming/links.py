@@ -18,10 +18,12 @@ class FollowerCounts(LiveTable):
         self._people = people
 
     def changes(self, stream: DataFrame) -> DataFrame:
-        follows = self._checked(stream.where("relationship = 'follow' AND src != dst")).where("reason IS NULL")
-        return first_sightings(follows.select("src", "dst")).selectExpr(
-            "stack(2, dst, 1L, 0L, src, 0L, 1L) AS (id, follower_count, followed_count)"
-        )
+        return first_sightings(stream.where("relationship = 'follow' AND src != dst").select("src", "dst"))
+
+    def to_rows(self, changes: DataFrame) -> DataFrame:
+        # Unknown ends are blanked rather than filtered: an inner join may skip the batch, and its state with it.
+        known = self._checked(changes).selectExpr(*(f"IF(reason IS NULL, {end}, NULL) {end}" for end in ("src", "dst")))
+        return known.selectExpr("stack(2, dst, 1L, 0L, src, 0L, 1L) AS (id, follower_count, followed_count)").dropna()
 
     def merge(self, rows: DataFrame) -> DataFrame:
         return rows.groupBy("id").agg(*(F.sum(name).alias(name) for name in ("follower_count", "followed_count")))

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from edgeloom.runtime.snapshots import in_session
 from edgeloom.runtime.storage import is_file
 from edgeloom.sources.batch_table import BatchTable
 
@@ -43,7 +44,11 @@ class LiveTable(ABC):
 
     @abstractmethod
     def changes(self, stream: DataFrame) -> DataFrame:
-        """The stream as rows with the table's columns."""
+        """The streaming part of the job: what each batch brings that is new."""
+
+    def to_rows(self, changes: DataFrame) -> DataFrame:
+        """One batch of changes as rows with the table's columns. Joins belong here, where Spark can split hot keys."""
+        return changes
 
     @abstractmethod
     def merge(self, rows: DataFrame) -> DataFrame:
@@ -65,7 +70,7 @@ class LiveTable(ABC):
             for query in queries:
                 query.stop()
         if self.table.last_batch is None:
-            return self.merge(self.spark.createDataFrame([], self.changes(stream).schema))
+            return self.merge(self.to_rows(self.spark.createDataFrame([], self.changes(stream).schema)))
         return self.read()
 
     def read(self) -> DataFrame:
@@ -77,4 +82,5 @@ class LiveTable(ABC):
             # The table has this batch from before a stop, but Spark stores its state only if the batch is read.
             changes.write.format("noop").mode("append").save()
         else:
-            self.table.add(changes, batch)
+            # The stream's own session has adaptive execution off.
+            self.table.add(self.to_rows(in_session(changes, self.spark)), batch)

@@ -39,12 +39,14 @@ def test_the_named_folder_is_used(spark, tmp_path):
         spark.sparkContext.setCheckpointDir(before)
 
 
-def test_a_snapshot_removes_only_its_own_files(spark, tmp_path):
-    (tmp_path / "keep.txt").write_text("mine")
-    snapshot = materialize(spark.range(5), F.sum("id").alias("total"), folder=str(tmp_path))
+def test_a_snapshot_removes_only_its_own_files(spark):
+    folder = Path(urlparse(shared_folder(spark)).path)
+    materialize(spark.range(3))
+    others = set(folder.glob("snapshot-*"))
+    snapshot = materialize(spark.range(5), F.sum("id").alias("total"))
     assert snapshot.metrics == {"rows": 5, "total": 10}
     snapshot.discard()
-    assert [path.name for path in tmp_path.iterdir()] == ["keep.txt"]
+    assert set(folder.glob("snapshot-*")) == others
 
 
 def test_a_loop_leaves_only_its_result_behind(spark):
