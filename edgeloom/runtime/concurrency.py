@@ -2,13 +2,14 @@
 
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 
 def in_parallel(spark: SparkSession, *tasks: Callable[[], object]) -> list:
-    """The results of ``tasks``, each run in a thread that keeps the caller's job group and tags."""
+    """The results of ``tasks``, each run in a thread that keeps the caller's job group, tags and snapshot scope."""
     with ThreadPoolExecutor(len(tasks)) as pool:
-        started = [pool.submit(inheritable_thread_target(spark)(task)) for task in tasks]
+        started = [pool.submit(copy_context().run, inheritable_thread_target(spark)(task)) for task in tasks]
         return [task.result() for task in started]

@@ -94,14 +94,9 @@ def _prolific_keys(left: DataFrame, right: DataFrame, keys: list[str]) -> DataFr
 def _deal(rows: DataFrame, hot: DataFrame, keys: list[str], own: str, other: str) -> DataFrame:
     """Copy each row of a prolific key to its tiles: one band of its own side with every band of the other.
 
-    The band is a hash of the row and its copy number: identical rows spread out, and a task
-    that runs again deals the same way, which a random salt would not.
+    The band comes from a row's serial number and not from its values, which pass through untouched,
+    so identical rows spread out too. It is stored, so that a task that runs again deals the same way.
     """
-    # Both sides take their keys from ``hot``: a cast or a folded constant would undo the partitioning by tile.
-    distinct = hot.drop("_pairs").join(rows, keys)
-    distinct = distinct.groupBy(*distinct.columns).agg(F.count("*").alias("_count"))
-    return repeat_rows(distinct, F.col("_count"), index="_number").select(
-        *rows.columns,
-        F.pmod(F.xxhash64(F.to_json(F.struct(*rows.columns)), "_number"), f"{own}_bands").alias(own),
-        F.explode(F.sequence(F.lit(0), F.col(f"{other}_bands") - 1)).alias(other),
-    )
+    band = F.pmod(F.xxhash64(F.monotonically_increasing_id()), f"{own}_bands")
+    banded = materialize(rows.join(hot, keys).select(*rows.columns, band.alias(own), f"{other}_bands")).frame
+    return banded.select(*rows.columns, own, F.explode(F.sequence(F.lit(0), F.col(f"{other}_bands") - 1)).alias(other))

@@ -5,9 +5,10 @@ gather the loop's counters while they write, so the test for convergence needs n
 """
 
 import math
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
+from contextvars import ContextVar
 from dataclasses import dataclass
-from functools import lru_cache
+from functools import lru_cache, wraps
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -19,6 +20,9 @@ from edgeloom.runtime.storage import locate, scratch_path, shared_folder
 MIN_ROWS_PER_TASK = 25_000
 MAX_ROWS_PER_TASK = 4_000_000
 
+# The snapshots that the innermost running operator has made.
+_scope: ContextVar[list["Snapshot"] | None] = ContextVar("snapshots", default=None)
+
 
 class NotConverged(RuntimeError):
     """An operator reached its iteration limit before its result was final."""
@@ -45,18 +49,58 @@ class Snapshot:
         file_system.delete(location, True)
 
 
-def materialize(frame: DataFrame, *metrics: Column) -> Snapshot:
+def scoped(operator: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """Make an operator delete, when it returns or fails, the snapshots it made that its result does not read."""
+
+    @wraps(operator)
+    def run(*arguments, **options) -> DataFrame:
+        made, needed = [], set()
+        token = _scope.set(made)
+        try:
+            result = operator(*arguments, **options)
+            needed = paths_read_by(result) if made else needed
+            return result
+        finally:
+            _scope.reset(token)
+            for snapshot in made:
+                if snapshot._own_path in needed:
+                    _register(snapshot)
+                else:
+                    snapshot.discard()
+
+    return run
+
+
+def paths_read_by(frame: DataFrame) -> set[str]:
+    """The folders and checkpoints at the leaves of a plan."""
+    paths = set()
+    leaves = frame._jdf.queryExecution().analyzed().collectLeaves()
+    for leaf in (leaves.apply(number) for number in range(leaves.size())):
+        kind = leaf.nodeName()
+        if kind == "LogicalRDD" and leaf.rdd().getCheckpointFile().isDefined():
+            paths.add(leaf.rdd().getCheckpointFile().get())
+        elif kind == "LogicalRelation" and leaf.relation().getClass().getSimpleName() == "HadoopFsRelation":
+            paths.update(leaf.relation().location().rootPaths().mkString("\n").splitlines())
+    return paths
+
+
+def materialize(frame: DataFrame, *metrics: Column, free_shuffles: bool = False) -> Snapshot:
     """Write ``frame`` as Parquet to a new folder and read it back.
 
     Later plans see its true size, so Spark broadcasts it only while it is small. This is the
     cut for loops that join their state to itself: a checkpoint inherits the estimated size,
     which such a loop squares at every step.
+
+    With ``free_shuffles``, the shuffle files behind the snapshot go as soon as it is written and
+    not at some later garbage collection, so a chain of large steps needs disk for only one of them.
     """
     spark = frame.sparkSession
     path = scratch_path(spark, "snapshot")
+    if free_shuffles:
+        frame = with_settings(frame, {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"})
     observed, observation = _observe(frame, metrics)
     observed.write.parquet(path)
-    return Snapshot(spark.read.schema(frame.schema).parquet(path), observation.get, path)
+    return _register(Snapshot(spark.read.schema(frame.schema).parquet(path), observation.get, path))
 
 
 def pin(frame: DataFrame, partitions: int, *metrics: Column) -> Snapshot:
@@ -65,17 +109,28 @@ def pin(frame: DataFrame, partitions: int, *metrics: Column) -> Snapshot:
     shared_folder(spark)
     observed, observation = _observe(with_fixed_layout(frame, partitions), metrics)
     stored = in_session(observed.checkpoint(), spark)
-    return Snapshot(stored, observation.get, stored._jdf.logicalPlan().rdd().getCheckpointFile().get())
+    return _register(Snapshot(stored, observation.get, stored._jdf.logicalPlan().rdd().getCheckpointFile().get()))
 
 
 def with_fixed_layout(frame: DataFrame, partitions: int) -> DataFrame:
     """``frame``, to be planned with exactly ``partitions`` shuffle partitions.
 
     Adaptive execution would hide that partitioning from a checkpoint or cache, so it is off too.
-    These settings live in a private copy of the session, and never reach the caller's other queries.
     """
+    settings = {
+        "spark.sql.adaptive.enabled": "false",
+        "spark.sql.shuffle.partitions": str(partitions),
+        # Chained steps then share one generated class instead of compiling one each.
+        "spark.sql.codegen.useIdInClassName": "false",
+    }
+    return with_settings(frame, settings)
+
+
+def with_settings(frame: DataFrame, settings: Mapping[str, str]) -> DataFrame:
+    """``frame``, to be run in a private copy of its session, whose ``settings`` never reach other queries."""
     spark = frame.sparkSession
-    return in_session(frame, _fixed_session(spark, spark._jsparkSession.conf().getAll().hashCode(), partitions))
+    inherited = spark._jsparkSession.conf().getAll().hashCode()
+    return in_session(frame, _private_session(spark, inherited, tuple(settings.items())))
 
 
 def in_session(frame: DataFrame, session: SparkSession) -> DataFrame:
@@ -99,16 +154,20 @@ def iterate(state: Snapshot, step: Callable[[Snapshot], Snapshot], until: Callab
 
 
 @lru_cache(maxsize=16)
-def _fixed_session(spark: SparkSession, settings_hash: int, partitions: int) -> SparkSession:
+def _private_session(spark: SparkSession, inherited: int, settings: tuple[tuple[str, str], ...]) -> SparkSession:
     """A copy of the session, reused with its compiled code until the original's settings change."""
     session = SparkSession(spark.sparkContext, spark._jsparkSession.cloneSession())
-    session.conf.set("spark.sql.adaptive.enabled", "false")
-    session.conf.set("spark.sql.shuffle.partitions", str(partitions))
-    # Chained steps then share one generated class instead of compiling one each.
-    session.conf.set("spark.sql.codegen.useIdInClassName", "false")
+    for name, value in settings:
+        session.conf.set(name, value)
     return session
 
 
+def _register(snapshot: Snapshot) -> Snapshot:
+    if (made := _scope.get()) is not None:
+        made.append(snapshot)
+    return snapshot
+
+
 def _observe(frame: DataFrame, metrics: tuple[Column, ...]) -> tuple[DataFrame, Observation]:
     observation = Observation()
     return frame.observe(observation, F.expr("count(*) AS rows"), *metrics), observation

@@ -4,11 +4,27 @@ import atexit
 import shutil
 import tempfile
 import uuid
+import warnings
+from urllib.parse import unquote, urlsplit
 
+from pyarrow.fs import FileSystem
 from pyspark.sql import SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+# Hadoop's URI schemes, and the schemes under which PyArrow reaches the same storage.
+ARROW_SCHEMES = {
+    "file": "file",
+    "hdfs": "hdfs",
+    "viewfs": "viewfs",
+    "s3": "s3",
+    "s3a": "s3",
+    "s3n": "s3",
+    "gs": "gs",
+    "abfs": "abfs",
+    "abfss": "abfss",
+}
+
 
 def shared_folder(spark: SparkSession) -> str:
     """This application's folder below ``spark.checkpoint.dir``, which ``checkpoint()`` also uses.
@@ -20,7 +36,10 @@ def shared_folder(spark: SparkSession) -> str:
     named = spark.conf.get(CHECKPOINT_SETTING, None)
     current = context.getCheckpointDir()
     if named:
-        if current is None or not current.startswith(_qualified(spark, named) + "/"):
+        qualified = _qualified(spark, named)
+        if qualified.startswith("file:") and not context.master.startswith("local"):
+            warnings.warn(f"{CHECKPOINT_SETTING} is the local path {named}; every executor must mount it", stacklevel=1)
+        if current is None or not current.startswith(qualified + "/"):
             context.setCheckpointDir(named)
     elif current is None:
         if not context.master.startswith("local"):
@@ -56,6 +75,43 @@ def child_names(spark: SparkSession, path: str) -> list[str]:
     return sorted(status.getPath().getName() for status in file_system.listStatus(location))
 
 
+def arrow_uri(hadoop_uri: str) -> str:
+    """The URI under which PyArrow reaches a Hadoop location. Raises if PyArrow has no such file system."""
+    scheme, _, rest = hadoop_uri.partition(":")
+    if scheme not in ARROW_SCHEMES:
+        raise ValueError(f"Python workers cannot open {scheme}: paths by themselves; pass a PyArrow file system")
+    return f"{ARROW_SCHEMES[scheme]}:{rest}"
+
+
+class WorkerFolder:
+    """A folder on shared storage whose files Python workers open themselves.
+
+    Its scheme is checked here, before any task starts. For other storage, or other credentials than
+    the workers' own, pass a PyArrow ``file_system``; it is given paths without the scheme.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, file_system: FileSystem | None = None):
+        location = spark._jvm.org.apache.hadoop.fs.Path(path if urlsplit(path).scheme else _qualified(spark, path))
+        uri = location.toUri().toASCIIString()
+        self._uri = uri if file_system else arrow_uri(uri)
+        self._file_system = file_system
+
+    def open(self) -> tuple[FileSystem, str]:
+        """The PyArrow file system, and the folder's path in its terms."""
+        if self._file_system is None:
+            return FileSystem.from_uri(self._uri)
+        parts = urlsplit(self._uri)
+        return self._file_system, unquote(parts.netloc + parts.path)
+
+
+def make_new_folder(spark: SparkSession, path: str) -> None:
+    """Create a folder, and refuse one that exists."""
+    file_system, location = locate(spark, path)
+    if file_system.exists(location):
+        raise FileExistsError(f"{path} already exists")
+    file_system.mkdirs(location)
+
+
 def _qualified(spark: SparkSession, path: str) -> str:
     file_system, location = locate(spark, path)
     return file_system.makeQualified(location).toString()

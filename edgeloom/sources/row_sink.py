@@ -13,7 +13,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from edgeloom.runtime.storage import locate
+from edgeloom.runtime.storage import WorkerFolder, make_new_folder
 
 RowAction = Callable[[dict], object]
 # Called with a partition's number; its context yields the action for that partition's rows.
@@ -59,19 +59,17 @@ class JsonFolder:
     """A sink that records rows as JSON lines in a new folder on shared storage, one file per partition.
 
     A file gets its name only when it is complete, and then replaces that of an earlier attempt.
+    Storage that the workers cannot open is refused at once, unless a PyArrow ``file_system`` is given for it.
     """
 
-    def __init__(self, spark: SparkSession, folder: str):
-        file_system, location = locate(spark, folder)
-        if file_system.exists(location):
-            raise FileExistsError(f"{folder} already exists")
-        file_system.mkdirs(location)
+    def __init__(self, spark: SparkSession, folder: str, file_system: FileSystem | None = None):
         self._folder = folder
-        self._uri = file_system.makeQualified(location).toUri().toASCIIString()
+        self._on_workers = WorkerFolder(spark, folder, file_system)
+        make_new_folder(spark, folder)
 
     @contextmanager
     def __call__(self, partition: int) -> Iterator[RowAction]:
-        file_system, folder = FileSystem.from_uri(self._uri)
+        file_system, folder = self._on_workers.open()
         attempt = f"{folder}/_attempt-{uuid.uuid4().hex}"
         with file_system.open_output_stream(attempt, buffer_size=2**20) as stream:
             yield lambda row: stream.write(f"{json.dumps(row, default=str)}\n".encode())
