@@ -4,6 +4,7 @@ import pytest
 
 from edgeloom.operators import ordering, suggestions
 from edgeloom.runtime import adjacency, skew, snapshots
+from edgeloom.runtime.storage import child_names, shared_folder
 from edgeloom.session import build_session
 
 pytest.register_assert_rewrite("tests.comparison")
@@ -30,13 +31,54 @@ def spark(tmp_path_factory):
 
 
 @pytest.fixture(scope="session")
-def small_data():
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+def data_root():
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.001 and sf0.01", pytrace=False)
+    return os.environ["TEST_DATA_DIR"]
 
 
 @pytest.fixture(scope="session")
-def medium_data():
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+def small_data(data_root):
+    return os.path.join(data_root, "sf0.001")
+
+
+@pytest.fixture(scope="session")
+def medium_data(data_root):
+    return os.path.join(data_root, "sf0.01")
+
+
+@pytest.fixture
+def stored(monkeypatch):
+    """The plan of every snapshot that is stored during the test, with the observation of its rows."""
+    seen, observe = [], snapshots._observe
+
+    def recording(frame, metrics):
+        observed, observation = observe(frame, metrics)
+        seen.append((frame._jdf.queryExecution().executedPlan().toString(), observation))
+        return observed, observation
+
+    monkeypatch.setattr(snapshots, "_observe", recording)
+    return seen
+
+
+@pytest.fixture
+def stored_plans(stored):
+    """Gives the physical plans of all snapshots so far, those inside loops included, and that of a result."""
+    return lambda result: [*(plan for plan, _ in stored), result._jdf.queryExecution().executedPlan().toString()]
+
+
+@pytest.fixture
+def stored_rows(stored):
+    """Gives the numbers of rows of all snapshots so far."""
+    return lambda: [observation.get["rows"] for _, observation in stored]
+
+
+@pytest.fixture
+def new_snapshots(spark):
+    """Gives the paths that have appeared in the shared folder since the test began."""
+    folder = shared_folder(spark)
+    before = set(child_names(spark, folder))
+    return lambda: {f"{folder}/{name}" for name in child_names(spark, folder) if name not in before}
 
 
 @pytest.fixture
