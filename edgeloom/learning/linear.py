@@ -19,9 +19,14 @@ def fit_regression(examples: DataFrame, features: Sequence[Column], label: Colum
     return _fit(LinearRegression(regParam=RIDGE, solver="normal"), examples, features, label, default)
 
 
-def fit_classifier(examples: DataFrame, features: Sequence[Column], label: Column, default: float = 0.5) -> Column:
-    """The chance that ``label`` is true by logistic regression; ``default`` without examples."""
-    return _fit(LogisticRegression(regParam=RIDGE, tol=1e-4), examples, features, label, default)
+def fit_classifier(
+    examples: DataFrame, features: Sequence[Column], label: Column, default: float = 0.5, weight: Column | float = 1.0
+) -> Column:
+    """The chance that ``label`` is true by logistic regression; ``default`` without examples.
+
+    A row stands for ``weight`` equal examples.
+    """
+    return _fit(LogisticRegression(regParam=RIDGE, tol=1e-4), examples, features, label, default, weight)
 
 
 def hinges(value: Column, knots: Sequence[float]) -> list[Column]:
@@ -35,17 +40,19 @@ def _fit(
     features: Sequence[Column],
     label: Column,
     default: float,
+    weight: Column | float = 1.0,
 ) -> Column:
     values = [F.coalesce(feature.cast("double"), F.lit(0.0)) for feature in features]
+    rows = examples.select(F.array(*values), label.cast("double"), F.lit(weight).cast("double"))
     stored = materialize(
-        examples.select(F.array(*values).alias("features"), label.cast("double").alias("label")),
+        rows.toDF("features", "label", "weight"),
         F.min("label").alias("lowest"),
         F.max("label").alias("highest"),
     )
     try:
         if stored.metrics["lowest"] == stored.metrics["highest"]:
             return F.lit(stored.metrics["lowest"] if stored.rows else default)
-        model = estimator.fit(stored.frame.withColumn("features", array_to_vector("features")))
+        model = estimator.setWeightCol("weight").fit(stored.frame.withColumn("features", array_to_vector("features")))
     finally:
         stored.discard()
     score = sum((float(weight) * value for weight, value in zip(model.coefficients, values)), F.lit(model.intercept))

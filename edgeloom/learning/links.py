@@ -9,11 +9,12 @@ from edgeloom.graph import Condition, Graph, as_column, both_ways
 from edgeloom.learning.linear import fit_classifier
 from edgeloom.operators.degrees import degrees
 from edgeloom.operators.ordering import top_per_group
-from edgeloom.operators.suggestions import two_hop_candidates
+from edgeloom.operators.suggestions import PAIR, SharedNeighbours
 from edgeloom.operators.tables import stack
-from edgeloom.runtime.snapshots import materialize
+from edgeloom.runtime.snapshots import materialize, scoped
 
 
+@scoped
 def predict_links(
     graph: Graph, tie: Condition, time: str, now: datetime, count: int = 10, horizon: timedelta = timedelta(days=7)
 ) -> DataFrame:
@@ -23,6 +24,8 @@ def predict_links(
     The model looks at the graph as it was one ``horizon`` ago and learns which candidates have formed
     a tie since. It never sees an edge from ``now`` on. Candidates share a tied neighbour or are joined by
     another kind of edge; whoever has none is offered the best-connected vertices, with a score of 0.
+
+    It learns from every candidate, also around hubs: those with equal features are one weighted example.
     """
     is_tie = as_column(tie)
     is_earlier = _before(time, now - horizon)
@@ -30,15 +33,17 @@ def predict_links(
     known = graph.filter_edges(_before(time, now))
     links = materialize(known.links(*((F.count_if(flag) > 0).alias(name) for name, flag in flags.items()))).frame
 
-    past = _candidates(links.where("was_linked").selectExpr("src", "dst", "was_tie AS is_tie"), count)
-    outcomes = links.selectExpr("src AS id", "dst AS candidate_id", "is_tie AS formed")
-    examples = past.where("id < candidate_id").join(outcomes, ["id", "candidate_id"], "left")
+    others = both_ways(links).withColumnsRenamed({"src": "id", "dst": "candidate_id"})
+    outcomes = others.where("NOT was_tie").selectExpr(*PAIR, "was_linked AS is_linked", "is_tie AS formed")
+    examples = SharedNeighbours(links.where("was_tie").select("src", "dst"), outcomes).tally()
     features = [F.log1p("shared"), F.col("affinity"), F.col("is_linked"), F.col("shared") == 0]
-    chance = fit_classifier(examples, features, F.coalesce("formed", F.lit(False)))
+    chance = fit_classifier(examples.where("shared > 0 OR is_linked"), features, F.col("formed"), weight=F.col("pairs"))
 
     order = [F.desc("score"), "candidate_id"]
     tied = degrees(links.where("is_tie")).select("id", "degree")
-    scored = _candidates(links, count).select("id", "candidate_id", chance.alias("score"))
+    linked = others.where("NOT is_tie").selectExpr(*PAIR, "true AS is_linked")
+    contenders = SharedNeighbours(links.where("is_tie").select("src", "dst"), linked).contenders(count, chance)
+    scored = contenders.select(*PAIR, chance.alias("score"))
     ranked = materialize(top_per_group(scored, "id", count, order).join(tied, "id", "left_semi")).frame
     fallback = _best_connected(tied, tied.join(ranked, "id", "left_anti"), links, count)
     return stack(ranked, top_per_group(fallback, "id", count, order)).select("id", "place", "candidate_id", "score")
@@ -48,13 +53,6 @@ def _before(time: str, moment: datetime) -> Column:
     return F.col(time).isNull() | (F.col(time) < moment.isoformat())
 
 
-def _candidates(links: DataFrame, count: int) -> DataFrame:
-    through_ties = two_hop_candidates(links.where("is_tie").select("src", "dst"), count)
-    otherwise = both_ways(links.where("NOT is_tie")).selectExpr("src AS id", "dst AS candidate_id", "true AS is_linked")
-    pairs = stack(through_ties, otherwise).fillna({"shared": 0, "affinity": 0, "is_linked": False})
-    return pairs.groupBy("id", "candidate_id").agg(*(F.max(name).alias(name) for name in pairs.columns[2:]))
-
-
 def _best_connected(tied: DataFrame, receivers: DataFrame, links: DataFrame, count: int) -> DataFrame:
     """The ``count`` vertices with most ties, as candidates for each of ``receivers``."""
     best = [row.id for row in tied.orderBy(F.desc("degree"), "id").take(count)]

@@ -1,80 +1,129 @@
 """Neighbours of neighbours, ranked by what they share, without pairing up the neighbours of a hub."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from edgeloom.graph import Graph, both_ways
-from edgeloom.operators.ordering import top_per_group, with_place_in_group
+from edgeloom.operators.ordering import top, top_per_group, with_place_in_group
+from edgeloom.operators.tables import stack
 from edgeloom.runtime.skew import attach, balanced_join, repeat_rows, with_group_size
-from edgeloom.runtime.snapshots import materialize
+from edgeloom.runtime.snapshots import materialize, scoped
 
 # The MAX_HUBS largest vertices above HUB_DEGREE take the route for hubs. Both routes are exact,
 # so these numbers change the cost and never the result.
 HUB_DEGREE = 256
 MAX_HUBS = 1024
 
+# Affinities are added up as integers in this unit, so that the order of addition cannot break a tie.
+AFFINITY_UNIT = 2**40
+# A hub is coded as its affinity times this, plus its number.
+HUB_NUMBERS = 2**16
 
+PAIR = ["id", "candidate_id"]
+
+
+@scoped
 def suggest_neighbours(graph: Graph, count: int) -> DataFrame:
     """For each ``id``, the ``count`` non-neighbours with whom it shares most neighbours, ignoring direction.
 
     Gives ``place``, ``candidate_id`` and the number ``shared``; ties go to the smaller id.
     """
-    candidates = two_hop_candidates(graph.links(), count)
-    best = top_per_group(candidates, "id", count, [F.desc("shared"), "candidate_id"])
+    best = top_per_group(two_hop_candidates(graph.links(), count), "id", count, [F.desc("shared"), "candidate_id"])
     return best.select("id", "place", "candidate_id", "shared")
 
 
 def two_hop_candidates(links: DataFrame, count: int) -> DataFrame:
-    """Pairs (``id``, ``candidate_id``) that are not linked, with their exact number of ``shared`` neighbours.
+    """Pairs that are not linked, among them each ``id``'s best ``count`` by the number of ``shared`` neighbours."""
+    return SharedNeighbours(links).contenders(count, F.col("shared"))
 
-    ``affinity`` sums one over the degree of each shared neighbour that is no hub. Every pair with
-    such a neighbour is listed. Pairs that share only hubs are listed as far as they can be among an
-    id's best ``count`` by ``shared`` and then candidate id.
-    """
-    is_large = F.col("degree") > HUB_DEGREE
-    spokes = materialize(
-        with_group_size(both_ways(materialize(links).frame).toDF("via", "id"), "via", "degree"),
-        F.count_if(is_large).alias("large"),
-    )
-    if spokes.metrics["large"]:
-        degrees = spokes.frame.select("via", "degree").distinct()
-        largest = degrees.where(is_large).orderBy(F.desc("degree"), "via").limit(MAX_HUBS)
-        hubs = F.broadcast(materialize(largest.select("via")).frame)
-        ordinary = _paths_through(spokes.frame.join(hubs, "via", "left_anti"))
-        candidates = _add_hubs(ordinary, spokes.frame.join(hubs, "via").select("via", "id"), degrees, count)
-    else:
-        candidates = _sum_paths(_paths_through(spokes.frame))
-    linked = spokes.frame.selectExpr("id", "via AS candidate_id")
-    return candidates.join(linked, ["id", "candidate_id"], "left_anti")
-
-
-def _paths_through(spokes: DataFrame) -> DataFrame:
-    paths = balanced_join(spokes, spokes.selectExpr("via", "id AS candidate_id"), ["via"])
-    return paths.selectExpr("id", "candidate_id", "1L AS shared", "1 / degree AS affinity")
-
-
-def _sum_paths(paths: DataFrame) -> DataFrame:
-    pairs = paths.where("id != candidate_id").groupBy("id", "candidate_id")
-    return pairs.agg(F.sum("shared").alias("shared"), F.sum("affinity").alias("affinity"))
-
-
-def _add_hubs(ordinary_paths: DataFrame, hub_spokes: DataFrame, degrees: DataFrame, count: int) -> DataFrame:
-    """Add the candidates that only hubs lead to, and count shared hubs for all candidates.
-
-    Everyone next to the same set of hubs sees the same ranking of the hubs' neighbours, so it is
-    made once per set. Each id reads just far enough down it to get past itself and its own neighbours.
+
+class SharedNeighbours:
+    """The ordered pairs (``id``, ``candidate_id``) that are not linked but have a neighbour in common.
+
+    Each has the number ``shared`` and the ``affinity``, the sum of one over the degree of each shared
+    neighbour. ``flagged`` adds pairs, with boolean columns that are false for all others.
+
+    Pairs that share nothing but hubs are never all listed. Everyone next to the same set of hubs
+    has the same such pairs, so they are ranked or counted once per set.
     """
-    sets = materialize(hub_spokes.groupBy("id").agg(F.sort_array(F.collect_list("via")).alias("hubs"))).frame
-    members = hub_spokes.withColumnRenamed("id", "candidate_id")
-    overlaps = balanced_join(sets.select("hubs").distinct().withColumn("via", F.explode("hubs")), members, ["via"])
-    ranking = with_place_in_group(
-        overlaps.groupBy("hubs", "candidate_id").count(), "hubs", [F.desc("count"), "candidate_id"]
-    )
-    wanted = repeat_rows(sets.join(degrees.toDF("id", "degree"), "id"), F.col("degree") + count + 1, index="place")
-    through_hubs = wanted.withColumn("place", F.col("place") + 1).join(ranking, ["hubs", "place"])
-
-    candidates = _sum_paths(ordinary_paths.union(through_hubs.selectExpr("id", "candidate_id", "0L", "0D")))
-    for end in ("id", "candidate_id"):
-        candidates = attach(candidates, sets.toDF(end, f"{end}_hubs"), end, "left")
-    shared = "shared + coalesce(array_size(array_intersect(id_hubs, candidate_id_hubs)), 0) AS shared"
-    return candidates.selectExpr("id", "candidate_id", shared, "affinity")
+
+    def __init__(self, links: DataFrame, flagged: DataFrame | None = None):
+        is_large = F.col("degree") > HUB_DEGREE
+        spokes = with_group_size(both_ways(materialize(links).frame).toDF("via", "id"), "via", "degree")
+        weight = F.expr(f"{AFFINITY_UNIT} div degree")
+        spokes = materialize(spokes.withColumn("weight", weight), F.count_if(is_large).alias("large"))
+        self._flagged = [] if flagged is None else [flagged]
+        self._flags = [name for rows in self._flagged for name in rows.columns if name not in PAIR]
+        self._sets = None
+        if not spokes.metrics["large"]:
+            self._listed = self._list(spokes.frame, spokes.frame)
+            return
+
+        large = spokes.frame.where(is_large).select("via", "degree", "weight").distinct()
+        hubs = top(large, MAX_HUBS, [F.desc("degree"), "via"]).selectExpr("via", f"weight * {HUB_NUMBERS} + place hub")
+        hubs = F.broadcast(materialize(hubs).frame)
+        self._members = spokes.frame.join(hubs, "via").selectExpr("hub", "id AS candidate_id")
+        sets = self._members.groupBy("candidate_id").agg(F.sort_array(F.collect_list("hub")))
+        self._sets = materialize(sets.toDF("id", "hubs")).frame
+        listed = self._list(spokes.frame, spokes.frame.join(hubs, "via", "left_anti"))
+        self._listed = materialize(self._with_shared_hubs(listed)).frame
+
+    def contenders(self, count: int, score: Column) -> DataFrame:
+        """Pairs that include each ``id``'s best ``count``, by any ``score`` of their figures and then by candidate.
+
+        An id reads just far enough down the ranking of its set to get past all its listed pairs.
+        """
+        listed = self._figures(self._listed.where("NOT is_barred"), *PAIR)
+        if self._sets is None:
+            return listed
+        overlaps = self._figures(self._overlaps(), "hubs", "candidate_id")
+        ranking = with_place_in_group(overlaps, "hubs", [score.desc(), "candidate_id"])
+        depths = self._listed.groupBy("id").count().join(self._sets, "id")
+        wanted = repeat_rows(depths, F.col("count") + count, index="place").withColumn("place", F.col("place") + 1)
+        unlisted = attach(wanted.select("id", _slot()), ranking.select("*", _slot()), "slot")
+        return listed.unionByName(unlisted.join(self._listed, PAIR, "left_anti").select(*listed.columns))
+
+    def tally(self) -> DataFrame:
+        """The number of ``pairs`` with each combination of figures and flags, over all pairs."""
+        counts = [self._listed.where("NOT is_barred").withColumn("pairs", F.lit(1))]
+        if self._sets is not None:
+            sizes = self._sets.groupBy("hubs").agg(F.count("*").alias("pairs"))
+            twice = self._listed.where("hub_shared > 0").selectExpr("hub_shared shared", "hub_weight weight", "-1 pairs")
+            counts += [attach(self._overlaps(), sizes, "hubs"), twice]
+        grouped = self._figures(stack(*counts), "pairs").groupBy("shared", "affinity", *self._flags)
+        return grouped.agg(F.sum("pairs").alias("pairs")).where("pairs > 0")
+
+    def _list(self, spokes: DataFrame, ordinary: DataFrame) -> DataFrame:
+        """The pairs that share an ordinary neighbour or are flagged, and the barred ones: links, and an id itself."""
+        paths = balanced_join(ordinary.drop("degree"), ordinary.selectExpr("via", "id AS candidate_id"), ["via"])
+        barred = spokes.selectExpr("id", "explode(array(id, via)) AS candidate_id", "true AS is_barred")
+        rows = stack(paths.selectExpr(*PAIR, "weight"), barred, *self._flagged)
+        return rows.groupBy(*PAIR).agg(
+            F.count("weight").alias("shared"),
+            F.coalesce(F.sum("weight"), F.lit(0)).alias("weight"),
+            *((F.count_if(name) > 0).alias(name) for name in ("is_barred", *self._flags)),
+        )
+
+    def _with_shared_hubs(self, pairs: DataFrame) -> DataFrame:
+        for end in PAIR:
+            pairs = attach(pairs, self._sets.toDF(end, f"{end}_hubs"), end, "left")
+        common = "coalesce(array_intersect(id_hubs, candidate_id_hubs), array())"
+        weight = f"aggregate({common}, 0L, (total, hub) -> total + hub div {HUB_NUMBERS})"
+        pairs = pairs.withColumns({"hub_shared": F.expr(f"size({common})"), "hub_weight": F.expr(weight)})
+        totals = {name: F.col(name) + F.col(f"hub_{name}") for name in ("shared", "weight")}
+        return pairs.withColumns(totals).drop("id_hubs", "candidate_id_hubs")
+
+    def _overlaps(self) -> DataFrame:
+        """What each set of ``hubs`` shares with each candidate next to one of them."""
+        sets = self._sets.select("hubs").distinct().withColumn("hub", F.explode("hubs"))
+        overlaps = balanced_join(sets, self._members, ["hub"]).groupBy("hubs", "candidate_id")
+        summed = overlaps.agg(F.count("*").alias("shared"), F.expr(f"sum(hub div {HUB_NUMBERS}) AS weight"))
+        return summed.select("*", *(F.lit(False).alias(name) for name in self._flags))
+
+    def _figures(self, rows: DataFrame, *others: str) -> DataFrame:
+        flags = (F.coalesce(name, F.lit(False)).alias(name) for name in self._flags)
+        return rows.select(*others, "shared", (F.col("weight") / AFFINITY_UNIT).alias("affinity"), *flags)
+
+
+def _slot() -> Column:
+    return F.struct("hubs", "place").alias("slot")

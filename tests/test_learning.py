@@ -1,19 +1,25 @@
 """Accuracy on held-out rows, and proof that the held-out answers never reach a model."""
 
+import random
 import shutil
 from collections import defaultdict
+from datetime import datetime
 
 import numpy as np
 import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
+from edgeloom import Graph
 from edgeloom.learning.embeddings import embed_vertices
+from edgeloom.learning.links import predict_links
+from edgeloom.operators import suggestions
 from edgeloom.plans.models import queries
 from edgeloom.runtime.concurrency import in_parallel
 from edgeloom.sources.dataset import read_table, social_graph, table_path
 from tests import brute_force
-from tests.comparison import connect
+from tests.comparison import assert_same_rows, connect
+from tests.graphs import table
 
 LATEST_TRIPS = "(FROM trips QUALIFY row_number() OVER (PARTITION BY trip_id ORDER BY logged_at DESC) = 1)"
 
@@ -109,6 +115,30 @@ def test_link_prediction(spark, medium_data, tampered):
     assert np.mean([friend in ranked[person] for person in old for friend in now[person] - old[person]]) > 0.3
 
 
+def test_predicted_links_do_not_depend_on_what_counts_as_a_hub(spark, monkeypatch):
+    draw, people = random.Random(33), range(400)
+    pairs = [(hub, other) for hub, size in enumerate((300, 280, 40)) for other in draw.sample(people, size)]
+    pairs += [(person, (person + draw.randint(1, 9)) % 400) for person in draw.choices(people, k=500)]
+    rows = [(*pair, draw.random() < 0.95, datetime(2024, 3, draw.choice([1] * 19 + [20]))) for pair in pairs]
+    graph = Graph(table(spark, people, "id long"), table(spark, rows, "src long, dst long, tie boolean, at timestamp_ntz"))
+
+    def predicted(hub_degree, max_hubs):
+        monkeypatch.setattr(suggestions, "HUB_DEGREE", hub_degree)
+        monkeypatch.setattr(suggestions, "MAX_HUBS", max_hubs)
+        return predict_links(graph, "tie", "at", datetime(2024, 3, 25))
+
+    without_hubs = predicted(10**9, 1024).collect()
+    for limits in ((4, 1024), (256, 1024), (4, 1)):
+        assert_same_rows(predicted(*limits), without_hubs)
+
+
+def test_the_named_embeddings_bring_linked_people_together(spark, small_data):
+    vectors = {row.id: np.array(row.embedding) for row in sorted(queries.person_embeddings(spark, small_data).collect())}
+    linked = np.array([vectors[src] @ vectors[dst] for src, dst in social_graph(spark, small_data).links().collect()])
+    strangers = [vectors[a] @ vectors[b] for a, b in np.random.default_rng(0).choice(list(vectors), (2000, 2))]
+    assert (linked[:, None] > strangers).mean() > 0.8
+
+
 def test_embeddings_bring_the_ends_of_unseen_links_together(spark, medium_data):
     graph = social_graph(spark, medium_data)
     is_held_out = F.expr("pmod(xxhash64(src, dst), 10) = 0")
