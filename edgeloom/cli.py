@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from edgeloom.jobs.bike_report import bike_report
+from edgeloom.jobs.csv_profile import profile_csv
 from edgeloom.jobs.letter_counts import count_letter_lines
 from edgeloom.jobs.trip_ingest import ingest_trips
 from edgeloom.operators.routes import shortest_routes
@@ -57,6 +58,9 @@ def _parser() -> argparse.ArgumentParser:
     ingest = command("ingest-trips", _ingest_trips, "stations_csv", "trips_csv", "tables_dir")
     ingest.add_argument("--timestamp-format", help="for example 'M/d/yyyy H:mm'; by default ISO 8601")
 
+    for reader in (report, ingest, command("profile-csv", _profile_csv, "path")):
+        reader.add_argument("--multiline", action="store_true", help="allow line breaks inside quoted fields")
+
     routes = command("routes", _routes, "graph_dir", "origin", "destination")
     routes.add_argument("--weight", help="edge column with the cost; by default every edge costs 1")
     routes.add_argument("--undirected", action="store_true", help="use edges both ways")
@@ -73,15 +77,20 @@ def _query(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
 
 def _bike_report(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """Report on a bike network from its CSV files."""
-    return bike_report(spark, options.stations_csv, options.trips_csv, options.station, options.progress_dir)
+    paths = options.stations_csv, options.trips_csv
+    return bike_report(spark, *paths, options.station, options.progress_dir, multiline=options.multiline)
+
+
+def _profile_csv(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    """Count the nulls, different values and most frequent value of each column of a CSV file or folder."""
+    return profile_csv(spark, options.path, options.multiline)
 
 
 def _ingest_trips(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """Load trip CSV files into an edge table and a quarantine, and count the versions by status."""
-    stations = read_stations(spark, options.stations_csv)
-    tables = ingest_trips(
-        spark, options.trips_csv, stations, options.tables_dir, timestamp_format=options.timestamp_format
-    )
+    stations = read_stations(spark, options.stations_csv, options.multiline)
+    csv_options = {"timestamp_format": options.timestamp_format, "multiline": options.multiline}
+    tables = ingest_trips(spark, options.trips_csv, stations, options.tables_dir, **csv_options)
     return tables.quarantine.select("status").union(tables.edges.select(F.lit("accepted"))).groupBy("status").count()
 
 

@@ -8,11 +8,12 @@ from edgeloom.operators.components import connected_components
 from edgeloom.operators.degrees import edge_counts, in_degrees
 from edgeloom.operators.sampling import hash_sample
 from edgeloom.operators.tables import stack
-from edgeloom.runtime.snapshots import materialize
+from edgeloom.runtime.snapshots import materialize, scoped
 from edgeloom.sources.dataset import station_graph
 from edgeloom.sources.files import read_csv, with_plain_names
 
 
+@scoped
 def bike_report(
     spark: SparkSession,
     stations_path: str,
@@ -23,7 +24,7 @@ def bike_report(
     top: int = 5,
     fraction: float = 0.1,
     seed: int = 42,
-    multiline: bool = True,
+    multiline: bool = False,
 ) -> DataFrame:
     """The report as rows of ``section``, ``station``, ``other_station`` and ``n``.
 
@@ -33,7 +34,7 @@ def bike_report(
     The files are parsed once; headers like ``Start Station`` and ``start_station`` both work.
     ``multiline`` is as for ``files.read_csv``.
     """
-    stations = with_plain_names(read_csv(spark, stations_path))
+    stations = with_plain_names(read_csv(spark, stations_path, multiline=multiline))
     trips = with_plain_names(read_csv(spark, trips_path, multiline=multiline))
     trips = materialize(trips.select("trip_id", "start_station", "end_station")).frame
     graph = station_graph(materialize(stations).frame, trips)

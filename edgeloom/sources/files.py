@@ -2,53 +2,60 @@
 
 import re
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegerType, StringType, StructField, StructType
+from pyspark.sql.types import StructField, StructType
 
 from edgeloom.functions.parsing import parse_decimal, parse_integer, parse_month_day_year
 from edgeloom.graph import require_columns
+from edgeloom.sources.csv_records import NO_SEPARATOR, read_fields
 
-# RFC 4180: the same header in every file, a quote within quotes written twice, and spaces that belong to their field.
-CSV_DIALECT = {
-    "header": True,
-    "enforceSchema": False,
-    "escape": '"',
-    "ignoreLeadingWhiteSpace": False,
-    "ignoreTrailingWhiteSpace": False,
-}
+# RFC 4180: a header, a quote within quotes written twice, and spaces that belong to their field.
+CSV_DIALECT = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 CSV_TIMESTAMP_FORMAT = "yyyy-MM-dd HH:mm:ss.SSSSSS"
 
 
-def read_csv(spark: SparkSession, path: str, *, infer_types: bool = False, multiline: bool = True) -> DataFrame:
-    """CSV files with a header and LF or CRLF line ends. Empty fields are null.
+def read_csv(spark: SparkSession, path: str, *, infer_types: bool = False, multiline: bool = False) -> DataFrame:
+    """UTF-8 CSV files that share a header. LF and CRLF line ends may be mixed, and empty fields are null.
 
-    Every column is text unless ``infer_types`` is set, which costs a second pass. With
-    ``multiline``, quoted fields may hold line breaks, and a file is read by one task; turn it off
-    to have very large files split.
+    A large file is read by many tasks. A record with an unclosed quote or the wrong number of fields
+    fails the job, so none is lost or changed in silence; only blank lines are skipped. With
+    ``multiline``, quoted fields may hold line breaks, which stay as they are; that costs a stored copy.
+
+    Every column is text. With ``infer_types``, a second pass finds those that hold only numbers.
     """
-    rows = spark.read.options(**CSV_DIALECT, multiLine=multiline, inferSchema=infer_types).csv(path)
-    narrow = [field.name for field in rows.schema if isinstance(field.dataType, IntegerType)]
-    return rows.withColumns({name: F.col(f"`{name}`").cast("long") for name in narrow})
+    rows = read_fields(spark, path, multiline)
+    if not infer_types:
+        return rows
+    columns = [rows[number] for number in range(len(rows.columns))]
+
+    def kind(column: Column) -> Column:
+        fits = {name: F.count(column.try_cast(name)) == F.count(column) for name in ("long", "double")}
+        return F.when(F.count(column) == 0, "string").when(fits["long"], "long").when(fits["double"], "double")
+
+    kinds = rows.agg(*map(kind, columns)).first()
+    return rows.select(*(column.cast(kind or "string") for column, kind in zip(columns, kinds))).toDF(*rows.columns)
 
 
 def read_typed_csv(
-    spark: SparkSession, path: str, schema: str, *, timestamp_format: str | None = None, multiline: bool = True
+    spark: SparkSession, path: str, schema: str, *, timestamp_format: str | None = None, multiline: bool = False
 ) -> DataFrame:
-    """CSV files as a declared schema. A field that is not of its declared type is null.
+    """:func:`read_csv` as a declared schema. A field that is not of its declared type is null.
 
     Columns are found by their header, in any order; see :func:`with_plain_names`. Timestamps are
     ISO 8601 unless a format is given.
     """
-    declared = {field.name: field.dataType for field in StructType.fromDDL(schema)}
-    headers = read_csv(spark, path, multiline=multiline).columns
-    in_file = StructType([StructField(header, declared.get(_plain(header), StringType())) for header in headers])
-    options = {**CSV_DIALECT, "multiLine": multiline}
-    if timestamp_format:
-        options |= {"timestampFormat": timestamp_format, "timestampNTZFormat": timestamp_format}
-    rows = with_plain_names(spark.read.schema(in_file).options(**options).csv(path))
-    require_columns(rows, "CSV files", *declared)
-    return rows.select(*declared)
+    declared = StructType.fromDDL(schema)
+    rows = with_plain_names(read_csv(spark, path, multiline=multiline))
+    require_columns(rows, "CSV files", *declared.names)
+
+    def typed(field: StructField) -> Column:
+        if not timestamp_format or not field.dataType.typeName().startswith("timestamp"):
+            return F.col(field.name).try_cast(field.dataType)
+        options = {"timestampFormat": timestamp_format, "timestampNTZFormat": timestamp_format, "sep": NO_SEPARATOR}
+        return F.from_csv(field.name, f"time {field.dataType.simpleString()}", options)["time"]
+
+    return rows.select(*map(typed, declared)).toDF(*declared.names)
 
 
 def with_plain_names(rows: DataFrame) -> DataFrame:
@@ -61,9 +68,9 @@ def write_csv(rows: DataFrame, path: str) -> None:
     rows.write.options(**CSV_DIALECT, timestampNTZFormat=CSV_TIMESTAMP_FORMAT).csv(path)
 
 
-def read_stations(spark: SparkSession, path: str) -> DataFrame:
+def read_stations(spark: SparkSession, path: str, multiline: bool = False) -> DataFrame:
     """The station list from CSV, with numbers and dates in place of text. A bad field is null; its row stays."""
-    text = with_plain_names(read_csv(spark, path)).withColumnRenamed("long", "lon")
+    text = with_plain_names(read_csv(spark, path, multiline=multiline)).withColumnRenamed("long", "lon")
     return text.select(
         F.col("station_id").try_cast("long").alias("station_id"),
         "name",
