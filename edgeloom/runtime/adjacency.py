@@ -21,6 +21,9 @@ LIGHT_TASK_ROWS = 250_000
 LONG_STRIDE = 6
 SHORT_STRIDE = 3
 
+# Steps leave the resting rows of a large state where they are once it has this many per active row.
+ROWS_PER_ACTIVE_ROW = 20
+
 
 def receiver() -> Column:
     """The ``id`` at which a row that was sent or kept arrives."""
@@ -83,18 +86,27 @@ class Adjacency:
         *metrics: Column,
         until: Callable[[Snapshot], bool] = lambda snapshot: False,
         iterations: int | None = None,
+        from_frontier: Callable[[DataFrame, int], DataFrame] | None = None,
     ) -> Snapshot:
         """Apply ``step`` until a checkpoint meets ``until``, or ``iterations`` times if that comes first.
 
         The state is checkpointed only every few steps, so steps beyond the goal must be harmless.
+
+        ``from_frontier`` takes a number of steps at once from a checkpoint, shuffling only the rows that
+        they touch. It replaces ``step`` while the metric ``active`` is a small share of a large state.
         """
         remaining = math.inf if iterations is None else iterations
         if remaining < 0:
             raise ValueError("The number of iterations must not be negative")
         previous, partitions = None, self.partitions
         while True:
-            for _ in range(min(self.stride, remaining)):
-                state, remaining = step(state), remaining - 1
+            steps = min(self.stride, remaining)
+            if from_frontier and previous and _is_mostly_at_rest(previous):
+                state = from_frontier(state, steps)
+            else:
+                for _ in range(steps):
+                    state = step(state)
+            remaining -= steps
             stored = pin(state, partitions, *metrics)
             if previous:
                 previous.discard()
@@ -132,3 +144,7 @@ class Adjacency:
         stored = materialize(frame, *metrics)
         self._cleanup.callback(stored.discard)
         return stored
+
+
+def _is_mostly_at_rest(state: Snapshot) -> bool:
+    return state.rows > max(LIGHT_TASK_ROWS, state.metrics["active"] * ROWS_PER_ACTIVE_ROW)

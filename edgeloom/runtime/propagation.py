@@ -1,7 +1,7 @@
 """The two loops behind most iterative operators: spreading least values, and passing on amounts."""
 
 import math
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from functools import reduce
 from operator import or_
 
@@ -45,14 +45,35 @@ class Relaxation:
         rows = self._adjacency.send_and_keep(state, self._is_active).where(self._is_kept_or_offered)
         return rows.groupBy(*self._receiver).agg(*self._merged)
 
+    def from_frontier(self, state: DataFrame, steps: int) -> DataFrame:
+        """So many steps from a checkpoint, which shuffle only offers and look the other rows up where they lie."""
+        vertex = [*self._keys, "id"]
+        resting = state.selectExpr(*vertex, *(f"best_{name} AS old_{name}" for name in self._labels))
+        is_lower = {name: f"nvl(best_{name} < old_{name}, best_{name} IS NOT NULL)" for name in self._labels}
+        lowered = [f"IF({is_lower[name]}, {kind}, NULL) {kind}" for name in is_lower for kind in (f"best_{name}", name)]
+        changed = state.where(self._is_active)
+        for _ in range(steps):
+            offered = self.step(changed).hint("shuffle_hash").join(resting, vertex, "left")
+            changed = offered.where(" OR ".join(is_lower.values())).selectExpr(*vertex, *lowered)
+        both = state.drop(*self._labels).unionByName(changed, allowMissingColumns=True)
+        return both.groupBy(*vertex).agg(*(F.min(name).alias(name) for name in changed.columns[len(vertex) :]))
+
+    def settle(
+        self, seeds: DataFrame, *metrics: Column, until: Callable[[Snapshot], bool], iterations: int | None = None
+    ) -> Snapshot:
+        """The state once a checkpoint meets ``until``, or after ``iterations`` steps. It counts the ``active`` rows."""
+        active = F.count_if(self._is_active).alias("active")
+        limits = {"until": until, "iterations": iterations}
+        start = self.start(seeds)
+        return self._adjacency.run(start, self.step, active, *metrics, from_frontier=self.from_frontier, **limits)
+
     def labels(self, state: Snapshot) -> DataFrame:
         """The least labels so far, under their own names."""
         return state.frame.selectExpr(*self._keys, "id", *(f"best_{name} AS {name}" for name in self._labels))
 
     def advance(self, seeds: DataFrame, iterations: int | None) -> tuple[DataFrame, bool]:
         """The labels after they have travelled at most ``iterations`` edges, and whether they are final."""
-        active = F.count_if(self._is_active).alias("active")
-        state = self._adjacency.run(self.start(seeds), self.step, active, until=_is_at_rest, iterations=iterations)
+        state = self.settle(seeds, until=_is_at_rest, iterations=iterations)
         return self.labels(state), _is_at_rest(state)
 
     def run(self, seeds: DataFrame, max_iterations: int | None = None) -> DataFrame:
