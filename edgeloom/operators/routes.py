@@ -1,8 +1,8 @@
 """Shortest routes between two vertices.
 
 A search spreads distances from both ends until the two fronts prove the shortest total. Only then
-are paths listed, outwards from where the fronts met and along shortest edges alone, so ties that
-lead nowhere are never enumerated. Several travel modes share the same Spark jobs.
+are paths listed, outwards from where the fronts met and along shortest edges alone; see
+:mod:`route_listing`. Several travel modes share the same Spark jobs.
 
 Ties are found by equality. That is exact for integer and decimal weights; floating-point weights
 tie only where their sums agree to the last bit.
@@ -16,14 +16,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from edgeloom.graph import Graph, VertexId
+from edgeloom.operators.route_listing import all_halves, keep_preferred, preferred_halves
 from edgeloom.operators.weights import add_cost, edge_cost, report_unusable
 from edgeloom.runtime.adjacency import Adjacency
 from edgeloom.runtime.propagation import Relaxation
 from edgeloom.runtime.skew import attach, balanced_join
-from edgeloom.runtime.snapshots import Snapshot, iterate, materialize, partitions_for
+from edgeloom.runtime.snapshots import Snapshot, materialize, scoped
 
-HOPS_PER_SNAPSHOT = 9
-HOPS_BETWEEN_MERGES = 3
+# The paths of one summary row may hold this many ids together.
+MAX_SUMMARY_IDS = 10_000_000
 # Floating-point sums along one route differ by up to this share when they are split at different vertices.
 ROUNDING_SLACK = 1e-12
 
@@ -54,6 +55,7 @@ def shortest_routes(
     return routes_by_mode(graph, origin, destination, {"only": mode}, all_ties=all_ties).drop("travel_mode")
 
 
+@scoped
 def routes_by_mode(
     graph: Graph,
     origin: VertexId,
@@ -77,8 +79,10 @@ def routes_by_mode(
 
     with Adjacency(_two_way_arcs(graph, list(modes.values()))) as adjacency:
         labels, fronts = _search(adjacency, graph, origin, destination, len(modes))
-        steps = materialize(_outward_steps(adjacency, labels, fronts)).frame
-    halves = _walk_outwards(_middles(labels, fronts), steps, origin, destination, all_ties)
+        steps = materialize(_outward_steps(adjacency, labels, fronts), F.count_if("is_free").alias("free"))
+    middles = _first_crossings(_middles(labels, fronts), steps.frame, origin)
+    end = F.when(F.col("to_origin"), F.lit(origin)).otherwise(F.lit(destination))
+    halves = (all_halves if all_ties else preferred_halves)(middles, steps, end)
 
     routes = balanced_join(
         halves.frame.where("to_origin").select("mode", "middle", "distance", F.col("path").alias("first")),
@@ -87,7 +91,7 @@ def routes_by_mode(
         at_most=(halves.rows / 2) ** 2,
     ).select("mode", "distance", F.concat("first", F.slice("second", 2, F.size("second"))).alias("path"))
     if not all_ties:
-        routes = _keep_preferred(routes)
+        routes = keep_preferred(routes)
     name = F.lit(list(modes))[F.col("mode")]
     return routes.select(name.alias("travel_mode"), "distance", "path")
 
@@ -95,8 +99,10 @@ def routes_by_mode(
 def summarize_routes(graph: Graph, routes: DataFrame) -> DataFrame:
     """One row per mode of ``routes``: the destination's attributes, ``distance`` and the sorted list ``paths``.
 
-    This puts all ties in one row. Where they may be very many, keep the row per path.
+    This puts all ties in one row, and raises if they are too many for that; then keep the row per path.
     """
+    if (routes.agg(F.sum(F.size("path"))).first()[0] or 0) > MAX_SUMMARY_IDS:
+        raise ValueError(f"The tied routes hold more than {MAX_SUMMARY_IDS} ids, too many for one row")
     keys = [name for name in routes.columns if name != "path"]
     listed = routes.groupBy(F.element_at("path", -1).alias("id"), *keys)
     return graph.vertices.join(listed.agg(F.sort_array(F.collect_list("path")).alias("paths")), "id")
@@ -173,9 +179,8 @@ def _search(
             offers[label] = add_cost(F.col(label), adjacency.edges, cost)
             starts[label] = F.when(F.col("id") == end, 0).cast(adjacency.edges.schema[cost].dataType)
     relaxation = Relaxation(adjacency, offers)
-    state = adjacency.run(
-        relaxation.start(graph.vertices.where(F.col("id").isin(origin, destination)).withColumns(starts)),
-        relaxation.step,
+    state = relaxation.settle(
+        graph.vertices.where(F.col("id").isin(origin, destination)).withColumns(starts),
         *(metric for mode in range(modes) for metric in _Fronts.metrics(mode)),
         until=lambda state: all(_Fronts.of(state, mode).is_settled for mode in range(modes)),
     )
@@ -183,7 +188,7 @@ def _search(
 
 
 def _middles(labels: DataFrame, fronts: list[_Fronts]) -> DataFrame:
-    """Per ``mode``, the vertices on a shortest route at or beyond the border. Only the first can reach the origin."""
+    """Per ``mode``, the vertices on a shortest route at or beyond the border."""
     candidates = []
     for front in fronts:
         ahead, behind = F.col(f"ahead_{front.mode}"), F.col(f"behind_{front.mode}")
@@ -194,46 +199,22 @@ def _middles(labels: DataFrame, fronts: list[_Fronts]) -> DataFrame:
     return labels.select(per_mode, F.col("id").alias("middle")).dropna()
 
 
+def _first_crossings(middles: DataFrame, steps: DataFrame, origin: VertexId) -> DataFrame:
+    """The middles that a route enters from before the border. No other has a half that leads to the origin."""
+    entered = steps.where("to_origin").selectExpr("mode", "head AS middle", "true AS is_entered").distinct()
+    marked = middles.join(entered, ["mode", "middle"], "left")
+    return marked.where(F.col("is_entered") | (F.col("middle") == origin)).drop("is_entered")
+
+
 def _outward_steps(adjacency: Adjacency, labels: DataFrame, fronts: list[_Fronts]) -> DataFrame:
-    """The steps from a vertex ``head`` to the ``next`` one on a shortest way to the origin or the destination."""
-    is_step = []
+    """The steps from a vertex ``head`` to the ``next`` on a shortest way to an end, and whether each ``is_free``."""
+    steps = []
     for front in fronts:
         ahead, behind = f"ahead_{front.mode}", f"behind_{front.mode}"
-        onwards = add_cost(F.col(ahead), adjacency.edges, f"cost_{front.mode}") == F.col("head")[ahead]
-        backwards = add_cost(F.col(behind), adjacency.edges, f"back_{front.mode}") == F.col("head")[behind]
-        is_step += [onwards & (F.col(ahead) < front.border), backwards & (F.col(behind) <= front.limit - front.border)]
+        is_near = {ahead: F.col(ahead) < front.border, behind: F.col(behind) <= front.limit - front.border}
+        for label, way in ((ahead, "cost"), (behind, "back")):
+            is_tight = add_cost(F.col(label), adjacency.edges, f"{way}_{front.mode}") == F.col("head")[label]
+            steps.append(F.when(is_tight & is_near[label], F.col(label) == F.col("head")[label]))
     arcs = attach(adjacency.send(labels), labels.select(F.col("id").alias("dst"), F.struct("*").alias("head")), "dst")
-    kinds = arcs.select("src", "dst", F.posexplode(F.array(*is_step)).alias("kind", "is_step")).where("is_step")
-    return kinds.selectExpr("int(kind div 2) AS mode", "kind % 2 = 0 AS to_origin", "dst AS head", "src AS next")
-
-
-def _walk_outwards(
-    middles: DataFrame, steps: DataFrame, origin: VertexId, destination: VertexId, all_ties: bool
-) -> Snapshot:
-    """Half routes in travel order: from the origin to each ``middle`` vertex, and from there to the destination."""
-    end = F.when(F.col("to_origin"), F.lit(origin)).otherwise(F.lit(destination))
-    longer = F.expr("IF(head IS NULL, path, IF(to_origin, array(next) || path, path || array(next)))")
-    advanced = [*map(F.col, [*middles.columns, "to_origin"]), longer.alias("path"), F.nullif("next", end).alias("head")]
-
-    def extend(halves: DataFrame, tasks: int = 1) -> Snapshot:
-        if tasks > 1:
-            halves = halves.repartition(tasks)
-        for hop in range(1, HOPS_PER_SNAPSHOT + 1):
-            halves = halves.join(steps, ["mode", "to_origin", "head"], "left")
-            halves = halves.where("head IS NULL OR NOT array_contains(path, next)").select(*advanced)
-            if not all_ties and hop % HOPS_BETWEEN_MERGES == 0:
-                halves = _keep_preferred(halves)
-        return materialize(halves, F.count("head").alias("unfinished"))
-
-    starts = middles.selectExpr("*", "explode(array(true, false)) AS to_origin", "array(middle) AS path")
-    return iterate(
-        extend(starts.withColumn("head", F.nullif("middle", end))),
-        lambda state: extend(state.frame, partitions_for(steps.sparkSession, state.rows)),
-        lambda state: not state.metrics["unfinished"],
-    )
-
-
-def _keep_preferred(routes: DataFrame) -> DataFrame:
-    """Among rows that differ only in ``path``, keep the one with the fewest and then, read backwards, smallest ids."""
-    preferred = F.min_by("path", F.struct(F.size("path"), F.reverse("path")))
-    return routes.groupBy(*(name for name in routes.columns if name != "path")).agg(preferred.alias("path"))
+    kinds = arcs.select("src", "dst", F.posexplode(F.array(*steps)).alias("kind", "is_free")).dropna()
+    return kinds.selectExpr("int(kind div 2) mode", "kind % 2 = 0 AS to_origin", "dst AS head", "src AS next", "is_free")

@@ -59,6 +59,32 @@ def test_a_search_that_stops_at_the_first_chance_finds_every_tie(spark, monkeypa
     assert_same_rows(routes, expected_routes(sample, *ends, all_ties))
 
 
+@pytest.mark.parametrize("gates, count", [((1, 1), 1), ((2, 2), 1), ((1, 4), 2)], ids=["before", "beyond", "two_gates"])
+def test_a_free_dead_end_is_not_explored(spark, stored_rows, gates, count):
+    """A free 10 by 10 grid leads back only to where a route has already been."""
+    cells = range(100, 200)
+    streets = [(cell, cell + step) for cell in cells for step in (1, 10) if step == 10 or (cell + 1) % 10]
+    streets = [pair for a, b in streets if b in cells for pair in ((a, b), (b, a))]
+    free = [*streets, (gates[1], 100), (100, gates[0]), (199, gates[0]), *([(1, 4)] if count > 1 else [])]
+    roads = [(0, 1, 1), (1, 2, 2), (2, 3, 1), (4, 2, 2), *((*pair, 0) for pair in free)]
+    routes = shortest_routes(Sample([*range(5), *cells], roads).graph(spark), 0, 3, "weight")
+    assert_same_rows(routes, [(4, [0, 1, 2, 3]), (4, [0, 1, 4, 2, 3])][:count])
+    assert max(stored_rows()) < 3 * len(roads)
+
+
+def test_too_many_ties_for_one_row_are_refused(spark, monkeypatch):
+    monkeypatch.setattr("edgeloom.operators.routes.MAX_SUMMARY_IDS", 10)
+    graph = lettered(spark, ROADS)
+    with pytest.raises(ValueError, match="too many for one row"):
+        summarize_routes(graph, shortest_routes(graph, "a", "z"))
+
+
+def test_a_total_that_overflows_is_reported(spark, caplog):
+    with caplog.at_level(logging.WARNING):
+        assert shortest_routes(lettered(spark, {"ab": 2**62, "bc": 2**62}), "a", "c", "weight").isEmpty()
+    assert "can overflow bigint" in caplog.text
+
+
 def test_odd_rows_and_hubs(spark, tiny_tasks):
     sample = random_sample(8, text_ids=True)
     routes = routes_by_mode(sample.graph(spark), sample.ids[3], sample.ids[9], MODES)
