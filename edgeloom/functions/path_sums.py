@@ -7,12 +7,22 @@ ENTRIES_PER_BLOCK = 500_000
 
 
 def path_sums(
-    src: np.ndarray, dst: np.ndarray, cost: np.ndarray, sources: np.ndarray, with_betweenness: bool
+    src: np.ndarray,
+    dst: np.ndarray,
+    cost: np.ndarray,
+    sources: np.ndarray,
+    with_betweenness: bool,
+    mass: np.ndarray | int = 1,
+    tail: np.ndarray | int = 0,
 ) -> dict[str, np.ndarray]:
-    """What the given ``sources`` add to each vertex's totals. Vertices are numbered from 0; links have no direction."""
+    """What the given ``sources`` add to each vertex's totals. Vertices are numbered from 0; links have no direction.
+
+    As the end of a path, a vertex counts ``mass`` times, and lies ``tail`` farther for ``farthest``.
+    """
     search = _Search(src, dst, cost)
-    reached = np.full(search.size, len(sources))
-    reached[sources] -= 1
+    mass, tail = np.broadcast_to(mass, search.size), np.broadcast_to(tail, search.size)
+    reached = np.full(search.size, mass[sources].sum())
+    reached[sources] -= mass[sources]
     total, farthest = np.zeros((2, search.size), cost.dtype)
     betweenness = np.zeros(search.size)
 
@@ -21,10 +31,12 @@ def path_sums(
         block = sources[first : first + block_size]
         starts = np.arange(len(block)) * search.size + block
         distance = search.distances(starts)
-        total += distance.reshape(-1, search.size).sum(axis=0)
-        farthest = np.maximum(farthest, distance.reshape(-1, search.size).max(axis=0))
+        by_source = distance.reshape(-1, search.size)
+        total += mass[block] @ by_source
+        farthest = np.maximum(farthest, np.where(by_source > 0, by_source + tail[block, None], 0).max(axis=0))
         if with_betweenness:
-            betweenness += search.dependencies(starts, distance).reshape(-1, search.size).sum(axis=0) / 2
+            shares = search.dependencies(starts, distance, np.tile(mass, len(block)))
+            betweenness += (mass[block, None] * shares.reshape(-1, search.size)).sum(axis=0) / 2
     return {"reached": reached, "total_distance": total, "farthest": farthest, "betweenness": betweenness}
 
 
@@ -52,11 +64,11 @@ class _Search:
             frontier, _ = _sum_by_cell(target[better], offer[better])
         return distance
 
-    def dependencies(self, starts: np.ndarray, distance: np.ndarray) -> np.ndarray:
+    def dependencies(self, starts: np.ndarray, distance: np.ndarray, mass: np.ndarray) -> np.ndarray:
         """Per cell, how much of the shortest paths from its source passes through its vertex."""
         paths = self._sum_walks(starts, np.ones(len(starts)), distance, outwards=True)
         paths[starts] = 1
-        shares = paths * self._sum_walks(np.arange(len(paths)), 1 / paths, distance, outwards=False)
+        shares = paths * self._sum_walks(np.arange(len(paths)), mass / paths, distance, outwards=False)
         shares[starts] = 0
         return shares
 

@@ -1,9 +1,12 @@
 """Exact closeness and betweenness over weighted links, ignoring direction.
 
-Both need a search from every vertex, but only within its piece of the graph: a component, or what
-a large component falls into without its hub. A piece of a checked size is copied to a few tasks,
-which share out its sources and never shuffle a pair of vertices. Larger pieces are searched by
-joins, a batch of sources at a time, so that the state stays bounded.
+Both need a search from every vertex, but only within its piece of the graph. Where components are
+costly, the pieces are their blocks: the graph is cut at every vertex that splits it, so trees and
+firms joined through hubs fall apart entirely. Within a block, a vertex stands for all that are
+reached through it, by their number (its ``mass``) and the distance to the farthest (its ``tail``).
+
+A piece of a checked size is copied to a few tasks, which share out its sources and never shuffle a
+pair of vertices. Larger pieces are searched by joins, a batch of sources at a time.
 """
 
 import math
@@ -11,21 +14,22 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
 from edgeloom.functions.path_sums import path_sums
 from edgeloom.graph import Graph, both_ways
+from edgeloom.operators.blocks import block_tree, pieces_around
 from edgeloom.operators.components import component_members
-from edgeloom.operators.degrees import degrees
+from edgeloom.operators.forest import Forest
 from edgeloom.operators.ordering import top_per_group
 from edgeloom.operators.tables import stack
 from edgeloom.operators.weights import add_cost, edge_cost
 from edgeloom.runtime.adjacency import Adjacency
 from edgeloom.runtime.propagation import Relaxation, count_walks
 from edgeloom.runtime.skew import attach
-from edgeloom.runtime.snapshots import MAX_ROWS_PER_TASK, Snapshot, materialize, partitions_for
+from edgeloom.runtime.snapshots import MAX_ROWS_PER_TASK, Snapshot, materialize, partitions_for, scoped
 
 MAX_LINKS_PER_TASK = 200_000
 # Work is counted as sources times links. A piece is shared out until it has TASKS_PER_CORE tasks per core.
@@ -51,24 +55,22 @@ def betweenness(graph: Graph, weight: str) -> DataFrame:
     return _from_every_source(graph, weight, with_betweenness=True).select("id", "betweenness")
 
 
+@scoped
 def _from_every_source(graph: Graph, weight: str, with_betweenness: bool) -> DataFrame:
     cost = edge_cost(graph, weight)
     links = materialize(graph.filter_edges(cost > 0).links(F.min(cost).alias("cost"))).frame
-    members = component_members(links)
-    pieces = links.join(members.toDF("src", "piece"), "src")
+    components = component_members(links)
+    pieces = links.join(components.toDF("src", "piece"), "src")
     sizes = _measure(pieces)
-    sums = []
     if sizes.metrics["worth_cutting"]:
-        hubs = _hubs(links, members, sizes.frame.where(F.col("work") > WORK_WORTH_CUTTING))
-        pieces = materialize(_cut_at_hubs(pieces, hubs)).frame
-        sizes = _measure(pieces)
-        sums.append(_across_hubs(pieces.where("hub IS NOT NULL"), with_betweenness))
+        return _by_blocks(links, materialize(components).frame, with_betweenness)
+    for end in ("src", "dst"):
+        pieces = pieces.withColumns({f"{end}_mass": F.lit(1).cast("long"), f"{end}_tail": _zero(links)})
+    return _search(pieces, sizes, with_betweenness).drop("piece")
 
-    pieces = pieces.select("piece", "src", "dst", "cost").join(sizes.frame, "piece")
-    sums.append(_search_in_tasks(pieces.where("fits"), sizes.metrics["small_work"] or 0, with_betweenness))
-    if pairs := sizes.metrics["large_pairs"]:
-        sums.append(_search_by_joins(pieces.where("NOT fits"), sizes.metrics["large_size"], pairs, with_betweenness))
-    return _add_up(stack(*sums))
+
+def _zero(links: DataFrame) -> Column:
+    return F.lit(0).cast(links.schema["cost"].dataType)
 
 
 def _measure(pieces: DataFrame) -> Snapshot:
@@ -81,6 +83,8 @@ def _measure(pieces: DataFrame) -> Snapshot:
     # In a task, sums are machine numbers, which neither hold decimals nor notice an overflow.
     is_machine_number = not isinstance(pieces.schema["cost"].dataType, DecimalType)
     fits = (F.col("links") <= MAX_LINKS_PER_TASK) & (F.col("length") * F.col("size") < 2.0**62) & is_machine_number
+    # A single link needs no search.
+    fits |= F.col("size") == 2
     return materialize(
         sizes.select("piece", "size", (F.col("size") * F.col("links")).alias("work"), fits.alias("fits")),
         F.count_if(F.col("work") > WORK_WORTH_CUTTING).alias("worth_cutting"),
@@ -90,51 +94,85 @@ def _measure(pieces: DataFrame) -> Snapshot:
     )
 
 
-def _hubs(links: DataFrame, members: DataFrame, components: DataFrame) -> DataFrame:
-    """The vertex with most links in each of ``components``."""
-    inside = degrees(links).join(members.toDF("id", "piece"), "id").join(components, "piece", "left_semi")
-    return inside.groupBy("piece").agg(F.max_by("id", F.struct("degree", "id")).alias("hub"))
-
+def _by_blocks(links: DataFrame, components: DataFrame, with_betweenness: bool) -> DataFrame:
+    """Search each block on its own, and carry the sums along the tree in which every vertex hangs from its head."""
+    tree = block_tree(links, components).withColumnRenamed("block", "piece")
+    forest = Forest(tree.selectExpr("id", "head AS parent"))
+    roots = components.where("id = component").select("id", _zero(links).alias("depth"))
+    with Adjacency(both_ways(links)) as adjacency:
+        depths = Relaxation(adjacency, {"depth": add_cost(F.col("depth"), links)}).run(roots)
+    deepest = forest.over_subtrees(depths.toDF("id", "deepest"), deepest=F.max)
+    depths = materialize(depths.join(deepest, "id")).frame
+
+    pieces = materialize(_block_links(links, tree, depths)).frame
+    sums = materialize(_search(pieces, _measure(pieces), with_betweenness)).frame
+    heads = tree.where("id = piece").selectExpr("piece", "head AS id", "component").join(sums, ["piece", "id"])
+    members = tree.join(sums, ["piece", "id"]).join(depths, "id")
+    members = attach(members, heads.selectExpr("piece", "total_distance AS from_head"), "piece")
+
+    # Moving from a head to a member changes only the distances within their block.
+    changes = members.selectExpr("id", "total_distance - from_head AS total_distance", "farthest - depth AS beyond")
+    at_roots = heads.groupBy(F.col("component").alias("id")).agg(F.sum("total_distance").alias("total_distance"))
+    carried = forest.over_ancestors(stack(changes, at_roots), total_distance=F.sum, beyond=F.max)
+
+    # Every path between two of the pieces around a vertex passes through it.
+    around = pieces_around(tree.withColumnRenamed("piece", "block")).groupBy("id")
+    size = F.col("size").cast("decimal(18, 0)")
+    across = (F.sum(size) * F.sum(size) - F.sum(size * size)).cast("double") / 2
+    around = around.agg(F.sum("size").alias("reached"), across.alias("across"))
+    within = sums.groupBy("id").agg(F.sum("betweenness").alias("within"))
+    farthest = F.expr("greatest(deepest - depth, depth + beyond)").cast(links.schema["cost"].dataType)
+    joined = carried.join(depths, "id").join(around, "id").join(within, "id")
+    return joined.select(
+        "id", "reached", "total_distance", farthest.alias("farthest"), F.expr("within + across AS betweenness")
+    )
 
-def _cut_at_hubs(pieces: DataFrame, hubs: DataFrame) -> DataFrame:
-    """Regroup the links of components with a ``hub`` by what stays connected without it. The hub is in every piece."""
-    marked = materialize(attach(pieces, hubs, "piece", "left")).frame
-    rest = component_members(marked.where("src != hub AND dst != hub")).toDF("other", "piece")
-    cut = marked.where("hub IS NOT NULL").drop("piece").withColumn("other", F.expr("IF(src = hub, dst, src)"))
-    cut = cut.join(rest, "other", "left").withColumn("piece", F.coalesce("piece", "other")).drop("other")
-    return stack(marked.where("hub IS NULL"), cut)
 
+def _block_links(links: DataFrame, tree: DataFrame, depths: DataFrame) -> DataFrame:
+    """The links with their block as ``piece``, and the mass and tail that each end has in that block."""
+    placed = tree.join(depths, "id")
+    blocks = placed.groupBy("piece", F.col("head").alias("id"), "below", "total").agg(F.max("deepest").alias("bottom"))
+    blocks = materialize(blocks).frame
+    hanging = blocks.groupBy("id").agg(F.sum("below").alias("hanging"))
+    members = placed.join(hanging, "id", "left").selectExpr("piece", "id", "1 + nvl(hanging, 0)", "deepest - depth")
 
-def _across_hubs(pieces: DataFrame, with_betweenness: bool) -> DataFrame:
-    """The sums over pairs in different pieces. Their paths all pass the hub, so one search from it gives them all."""
-    with _laid_out(pieces) as adjacency:
-        reached = _search_from(adjacency, pieces.selectExpr("piece", "hub AS source"), with_betweenness)
-    reached = materialize(reached.where("id != source")).frame
-    inside = reached.groupBy("source", "piece").agg(
-        F.count("*").alias("size"), F.sum("distance").alias("total"), F.max("distance").alias("depth")
+    # A head's tail covers the other blocks that it heads; what lies above it is added along the tree.
+    second = top_per_group(blocks, "id", 2, [F.desc("bottom")]).where("place = 2").selectExpr("id", "bottom AS second")
+    heads = attach(blocks, depths.join(second, "id", "left"), "id").selectExpr(
+        "piece", "id", "total - below", "IF(bottom = deepest, nvl(second, depth), deepest) - depth"
     )
-    whole = inside.groupBy("source").agg(F.sum("size").alias("whole_size"), F.sum("total").alias("whole_total"))
-    deepest = top_per_group(inside, "source", 2, [F.desc("depth")]).groupBy("source")
-    deepest = deepest.agg(F.max("depth").alias("first_depth"), F.min("depth").alias("second_depth"))
-    outside = attach(inside, whole.join(deepest, "source"), "source").selectExpr(
-        "piece",
-        "whole_size - size AS others",
-        "whole_total - total AS others_total",
-        "IF(depth = first_depth, second_depth, first_depth) AS others_depth",
-    )
-    crossing = attach(reached, outside.where("others > 0"), "piece")
-    own_sums = crossing.selectExpr(
-        "id",
-        "others AS reached",
-        "others * distance + others_total AS total_distance",
-        "distance + others_depth AS farthest",
-        "others * share AS betweenness",
+    ends = members.union(heads).toDF("piece", "id", "mass", "tail")
+    ends = materialize(ends.withColumn("tail", F.col("tail").cast(links.schema["cost"].dataType))).frame
+
+    for end in ("src", "dst"):
+        links = attach(links, tree.selectExpr(f"id {end}", f"piece {end}_piece", f"head {end}_head"), end, "left")
+    links = links.selectExpr("IF(src_head = dst, src_piece, dst_piece) AS piece", "src", "dst", "cost")
+    for end in ("src", "dst"):
+        links = links.join(ends.toDF("piece", end, f"{end}_mass", f"{end}_tail"), ["piece", end])
+    return links
+
+
+def _search(pieces: DataFrame, sizes: Snapshot, with_betweenness: bool) -> DataFrame:
+    """Per ``piece`` and ``id``, the sums over the other vertices of the piece, each taken with its mass and tail."""
+    pieces = attach(pieces, sizes.frame, "piece")
+    across_bridges = _ends(pieces.where("size = 2")).selectExpr(
+        "piece", "other AS id", "mass AS reached", "mass * cost AS total_distance", "cost + tail AS farthest"
     )
-    return stack(own_sums, crossing.selectExpr("source AS id", "others / 2 AS betweenness"))
+    in_tasks = _search_in_tasks(pieces.where("fits AND size > 2"), sizes.metrics["small_work"] or 0, with_betweenness)
+    sums = [across_bridges.withColumn("betweenness", F.lit(0.0)), in_tasks]
+    if pairs := sizes.metrics["large_pairs"]:
+        sums.append(_search_by_joins(pieces.where("NOT fits"), sizes.metrics["large_size"], pairs, with_betweenness))
+    return _add_up(stack(*sums))
+
+
+def _ends(links: DataFrame) -> DataFrame:
+    """Two rows per link, each with one end's ``id``, ``mass`` and ``tail``, and the ``other`` end."""
+    sides = "stack(2, src, src_mass, src_tail, dst, dst, dst_mass, dst_tail, src) AS (id, mass, tail, other)"
+    return links.selectExpr("piece", "cost", sides)
 
 
 def _add_up(sums: DataFrame) -> DataFrame:
-    return sums.groupBy("id").agg(
+    return sums.groupBy("piece", "id").agg(
         F.sum("reached").alias("reached"),
         F.sum("total_distance").alias("total_distance"),
         F.max("farthest").alias("farthest"),
@@ -146,43 +184,47 @@ def _search_in_tasks(links: DataFrame, work: float, with_betweenness: bool) -> D
     """Per vertex and share of its piece's sources, the partial sums."""
     spark = links.sparkSession
     most_shares = TASKS_PER_CORE * spark.sparkContext.defaultParallelism
+    link = F.struct("cost", "src", "dst", "src_mass", "dst_mass", "src_tail", "dst_tail")
     shares = (
         links.groupBy("piece", F.least(F.ceil(F.col("work") / WORK_PER_TASK), F.lit(most_shares)).alias("shares"))
         # Sorted, so that every share numbers the vertices alike even if this stage has to run again.
-        .agg(F.sort_array(F.collect_list(F.struct("src", "dst", "cost"))).alias("links"))
-        .selectExpr("links", "shares", "explode(sequence(0, shares - 1)) AS share")
+        .agg(F.sort_array(F.collect_list(link)).alias("links"))
+        .selectExpr("piece", "links", "shares", "explode(sequence(0, shares - 1)) AS share")
         .repartition(partitions_for(spark, work))
     )
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for piece, share_count, share in zip(*batch.columns):
-                src, dst, cost = piece.values.flatten()
-                ends = pa.concat_arrays([src, dst]).dictionary_encode()
-                sources = np.arange(share.as_py(), len(ends.dictionary), share_count.as_py())
-                sums = path_sums(*np.split(ends.indices.to_numpy(), 2), cost.to_numpy(), sources, with_betweenness)
-                yield pa.record_batch({"id": ends.dictionary, **sums})
-
-    id_type, cost_type = (links.schema[name].dataType.simpleString() for name in ("src", "cost"))
-    schema = f"id {id_type}, reached long, total_distance {cost_type}, farthest {cost_type}, betweenness double"
+            for piece, own_links, share_count, share in zip(*batch.columns):
+                cost, *sides = own_links.values.flatten()
+                ids, masses, tails = map(pa.concat_arrays, zip(sides[::2], sides[1::2]))
+                ends = ids.dictionary_encode()
+                numbers, firsts = np.unique(ends.indices.to_numpy(), return_index=True)
+                sums = path_sums(
+                    *np.split(ends.indices.to_numpy(), 2),
+                    cost.to_numpy(),
+                    numbers[share.as_py() :: share_count.as_py()],
+                    with_betweenness,
+                    masses.to_numpy()[firsts],
+                    tails.to_numpy()[firsts],
+                )
+                yield pa.record_batch({"piece": pa.repeat(piece, len(numbers)), "id": ends.dictionary, **sums})
+
+    name, cost = (links.schema[column].dataType.simpleString() for column in ("src", "cost"))
+    schema = f"piece {name}, id {name}, reached long, total_distance {cost}, farthest {cost}, betweenness double"
     return shares.mapInArrow(search, schema)
 
 
 def _search_by_joins(links: DataFrame, vertices: float, pairs: float, with_betweenness: bool) -> DataFrame:
     """The same sums for pieces of any size. Every vertex is a source in exactly one batch."""
     batches = math.ceil(pairs / _pairs_per_batch(links.sparkSession))
+    ends = materialize(_ends(links).select("piece", "id", "mass", "tail").distinct()).frame
+    arcs = both_ways(links.select("piece", "src", "dst", "cost"))
     totals = None
-    with _laid_out(links, load=pairs / vertices / batches) as adjacency:
-        sources = adjacency.edges.selectExpr("piece", "src AS source")
+    with Adjacency(arcs, keys=["piece"], load=pairs / vertices / batches) as adjacency:
         for batch in range(batches):
-            in_batch = sources.where(F.pmod(F.xxhash64("source"), batches) == batch)
-            sums = _search_from(adjacency, in_batch, with_betweenness).selectExpr(
-                "id",
-                "bigint(id != source) AS reached",
-                "distance AS total_distance",
-                "distance AS farthest",
-                "share / 2 AS betweenness",
-            )
+            sources = ends.withColumnRenamed("id", "source").where(F.pmod(F.xxhash64("source"), batches) == batch)
+            sums = _search_from(adjacency, sources, ends, with_betweenness)
             previous, totals = totals, materialize(_add_up(sums.union(totals.frame) if totals else sums))
             if previous:
                 previous.discard()
@@ -193,27 +235,29 @@ def _pairs_per_batch(spark: SparkSession) -> int:
     return MAX_ROWS_PER_TASK * spark.sparkContext.defaultParallelism
 
 
-def _laid_out(pieces: DataFrame, load: float = 1) -> Adjacency:
-    return Adjacency(both_ways(pieces.select("piece", "src", "dst", "cost")), keys=["piece"], load=load)
-
-
-def _search_from(adjacency: Adjacency, sources: DataFrame, with_betweenness: bool) -> DataFrame:
-    """Per ``piece``, ``source`` and ``id``: the ``distance``, and its ``share`` of the source's shortest paths."""
+@scoped
+def _search_from(adjacency: Adjacency, sources: DataFrame, ends: DataFrame, with_betweenness: bool) -> DataFrame:
+    """What one batch of ``sources`` adds to the sums of each ``piece`` and ``id``."""
     search = ["piece", "source"]
-    zero = F.lit(0).cast(adjacency.edges.schema["cost"].dataType)
     offer = add_cost(F.col("distance"), adjacency.edges)
-    seeds = sources.distinct().withColumns({"id": F.col("source"), "distance": zero})
+    seeds = sources.select(*search, F.col("source").alias("id"), _zero(adjacency.edges).alias("distance"))
     reached = Relaxation(adjacency, {"distance": offer}, search).run(seeds)
-    if not with_betweenness:
-        return reached.withColumn("share", F.lit(0.0))
-
-    offers = adjacency.send(reached).withColumn("distance", offer)
-    tight = offers.join(reached.withColumnRenamed("id", "dst"), [*search, "dst", "distance"], "left_semi")
-    tight = materialize(tight.select(*search, "src", "dst"))
-    paths = count_walks(tight.frame, seeds.withColumn("amount", F.lit(1)), search)
-    paths = paths.selectExpr(*search, "id", "greatest(received, 1) AS paths")
-    backwards = tight.frame.selectExpr(*search, "dst AS src", "src AS dst")
-    beyond = count_walks(backwards, paths.withColumn("amount", 1 / F.col("paths")), search)
-    tight.discard()
-    joined = reached.join(paths, [*search, "id"]).join(beyond, [*search, "id"])
-    return joined.withColumn("share", F.expr("IF(id = source, 0, paths * received)"))
+    if with_betweenness:
+        offers = adjacency.send(reached).withColumn("distance", offer)
+        tight = offers.join(reached.withColumnRenamed("id", "dst"), [*search, "dst", "distance"], "left_semi")
+        tight = materialize(tight.select(*search, "src", "dst")).frame
+        paths = count_walks(tight, seeds.withColumn("amount", F.lit(1)), search)
+        paths = paths.selectExpr(*search, "id", "greatest(received, 1) AS paths")
+        targets = paths.join(ends, ["piece", "id"]).withColumn("amount", F.col("mass") / F.col("paths"))
+        beyond = count_walks(tight.selectExpr(*search, "dst AS src", "src AS dst"), targets, search)
+        reached = reached.join(paths, [*search, "id"]).join(beyond, [*search, "id"])
+    others = reached.where("id != source").join(sources, search)
+    sums = others.selectExpr(
+        "piece",
+        "id",
+        "mass AS reached",
+        "mass * distance AS total_distance",
+        "distance + tail AS farthest",
+        f"{'mass * paths * received / 2' if with_betweenness else '0D'} AS betweenness",
+    )
+    return materialize(_add_up(sums)).frame

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from edgeloom.operators.blocks import weak_points
 from edgeloom.operators.distances import nearest_source, shortest_path_tree
 from edgeloom.operators.routes import TravelMode, routes_by_mode, shortest_routes, summarize_routes
 from edgeloom.operators.spanning import minimum_spanning_forest
@@ -70,6 +71,11 @@ def road_spanning_forest(spark: SparkSession, data_dir: str) -> DataFrame:
     return minimum_spanning_forest(road_graph(spark, data_dir), "score").withColumnRenamed("cost", "score")
 
 
+def road_weak_points(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every road and junction whose closure alone splits the network, and how many junctions it cuts off."""
+    return weak_points(road_graph(spark, data_dir)).replace("vertex", "junction", ["kind"])
+
+
 def undirected_roads(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every road and its mirror, with nothing merged or dropped."""
     return road_graph(spark, data_dir).undirected().edges

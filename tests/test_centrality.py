@@ -6,17 +6,20 @@ from hypothesis import strategies as st
 from edgeloom.functions.path_sums import path_sums
 from edgeloom.operators import centrality
 from edgeloom.operators.sampled_betweenness import estimate_betweenness
+from edgeloom.plans.social.queries import approx_social_betweenness
+from edgeloom.sources.dataset import social_graph
 from tests import brute_force
 from tests.comparison import assert_same_rows
-from tests.graphs import random_sample
+from tests.graphs import Sample, random_sample
 
 
-@pytest.fixture(params=["in_tasks", "cut_and_by_joins"])
+@pytest.fixture(params=["in_tasks", "cut_and_in_tasks", "cut_and_by_joins"])
 def method(request, monkeypatch):
-    """Several tasks for each component; or the largest cut at its hub, with batches of joins for two pieces."""
+    """Several tasks for each component; or each cut into blocks, which go to tasks or to batches of joins."""
     monkeypatch.setattr(centrality, "WORK_PER_TASK", 200)
-    if request.param == "cut_and_by_joins":
+    if request.param != "in_tasks":
         monkeypatch.setattr(centrality, "WORK_WORTH_CUTTING", 100)
+    if request.param == "cut_and_by_joins":
         monkeypatch.setattr(centrality, "MAX_LINKS_PER_TASK", 5)
         monkeypatch.setattr(centrality, "_pairs_per_batch", lambda spark: 600)
 
@@ -50,6 +53,17 @@ def test_betweenness(spark, method):
     assert_same_rows(centrality.betweenness(sample.graph(spark), "weight"), brute_force.betweenness(lengths).items())
 
 
+def test_twenty_chained_hubs_are_all_cut(spark, monkeypatch, stored_rows):
+    monkeypatch.setattr(centrality, "MAX_LINKS_PER_TASK", 100)
+    edges = [(hub, hub + 1, 1) for hub in range(19)] + [(leaf % 20, leaf, 1) for leaf in range(20, 20_000)]
+    found = dict(centrality.betweenness(Sample(list(range(20_000)), edges).graph(spark), "weight").collect())
+    for hub in range(20):
+        pieces = [1000 * hub, 1000 * (19 - hub), *[1] * 999]
+        assert found.pop(hub) == (sum(pieces) ** 2 - sum(size**2 for size in pieces)) / 2
+    assert not any(found.values())
+    assert max(stored_rows()) <= 2 * len(edges)
+
+
 @st.composite
 def connected_links(draw):
     size = draw(st.integers(2, 9))
@@ -76,3 +90,13 @@ def test_the_estimate_is_close_on_a_larger_graph(spark):
     assert estimate == pytest.approx(truth, abs=0.05)
     assert sum(estimate.values()) == pytest.approx(sum(truth.values()), rel=0.1)
     assert all(estimate[vertex] == 0 for vertex in truth if truth[vertex] == 0)
+
+
+def test_the_named_estimate_is_close_to_the_exact_values(spark, small_data):
+    graph = social_graph(spark, small_data)
+    people = graph.vertices.count()
+    exact = dict(centrality.betweenness(graph.with_edges(graph.edges.selectExpr("*", "1 AS hop")), "hop").collect())
+    estimate = dict(approx_social_betweenness(spark, small_data).collect())
+    truth = {person: exact.get(person, 0) / ((people - 1) * (people - 2) / 2) for person in estimate}
+    assert len(estimate) == people and estimate == pytest.approx(truth, abs=0.05)
+    assert sum(estimate.values()) == pytest.approx(sum(truth.values()), rel=0.1)
