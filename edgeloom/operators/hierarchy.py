@@ -1,39 +1,35 @@
-"""What lies downstream of each vertex in a graph that is mostly a hierarchy."""
+"""What lies downstream of each vertex in a graph that is mostly a hierarchy, and on which level it stands."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from edgeloom.graph import Graph, VertexId
+from edgeloom.graph import Graph
+from edgeloom.operators.components import strongly_connected_components
 from edgeloom.operators.degrees import degrees
 from edgeloom.runtime.adjacency import Adjacency
 from edgeloom.runtime.propagation import Relaxation
-from edgeloom.runtime.skew import attach, with_group_size
-from edgeloom.runtime.snapshots import materialize
+from edgeloom.runtime.skew import attach
+from edgeloom.runtime.snapshots import Snapshot, materialize, scoped
 
 TYPICAL_ANCESTORS = 8
-# A vertex is treated as a hub once its parents times its children exceed this.
+# A vertex below another is treated as a hub once the square of its parents or of its children exceeds this.
 HUB_PAIRS = 10_000
 
 
+@scoped
 def downstream_reach(graph: Graph) -> DataFrame:
     """For each ``id`` with an edge to another vertex: its ``children``, ``descendants``, ``depth`` and ``in_cycle``.
 
     A descendant counts once however it is reached, and ``depth`` is the most hops that the
-    shortest way to one of them takes. The state has a row per vertex and ancestor, except that what
-    lies below the greatest hub is searched once for all who reach it. This suits hierarchies; for a
-    densely cyclic graph, see ``sketches.neighbourhood_sizes``.
+    shortest way to one of them takes. Each vertex searches only as far as the first hubs. What lies
+    beyond is searched once for all who meet the same hubs at the same relative distances, and is
+    counted for each of them without being listed. This suits hierarchies; for a densely cyclic
+    graph, see ``sketches.neighbourhood_sizes``.
     """
     arcs = materialize(graph.arcs())
-    pairs = F.col("in_degree").cast("double") * F.col("out_degree")
-    hub = degrees(arcs.frame).where(pairs > HUB_PAIRS).orderBy(pairs.desc(), "id").first()
-
-    # Every search starts one edge down, so without the hub's edges only its own search gets past it.
-    seeds = arcs.frame.selectExpr("src AS ancestor", "dst AS id", "1L AS hops")
-    with Adjacency(arcs.frame.where(F.col("src") != hub.id) if hub else arcs, load=TYPICAL_ANCESTORS) as adjacency:
-        reached = Relaxation(adjacency, {"hops": F.col("hops") + 1}, keys=["ancestor"]).run(seeds)
-    arcs.discard()
-
-    findings = _with_hub(reached, hub.id) if hub else _findings(reached)
+    is_hub = (F.col("in_degree") > 0) & (F.pow(F.greatest("in_degree", "out_degree"), 2) > HUB_PAIRS)
+    hubs = materialize(degrees(arcs.frame).where(is_hub).selectExpr("id AS dst"))
+    findings = _around_hubs(arcs, hubs.frame) if hubs.rows else _findings(_search(arcs, _first_steps(arcs.frame)))
     return findings.groupBy(F.col("ancestor").alias("id")).agg(
         F.sum("children").alias("children"),
         F.sum("descendants").alias("descendants"),
@@ -42,6 +38,40 @@ def downstream_reach(graph: Graph) -> DataFrame:
     )
 
 
+@scoped
+def chart_levels(graph: Graph) -> DataFrame:
+    """An organisation chart: for each ``id`` on an edge between two vertices, ``unit_id``, ``level`` and ``top_id``.
+
+    Vertices that reach each other form a unit, named by its smallest id. A unit that no other has an
+    edge to is on level 0, and any other is one level below the lowest of those that do. ``top_id`` is
+    the smallest id on level 0 that reaches the vertex. It takes one step per level, without a limit.
+    """
+    arcs = materialize(graph.arcs()).frame
+    on_arcs = Graph(graph.vertices.select("id"), arcs).drop_isolated()
+    units = materialize(strongly_connected_components(on_arcs).toDF("id", "unit_id")).frame
+    for end in ("src", "dst"):
+        arcs = attach(arcs, units.toDF(end, f"{end}_unit"), end)
+    between = materialize(arcs.selectExpr("src_unit AS src", "dst_unit AS dst").where("src != dst").distinct())
+
+    managed = between.frame.selectExpr("dst AS id").distinct()
+    seeds = units.where("id = unit_id").join(managed, "id", "left_anti").selectExpr("id", "0L AS height", "id AS top_id")
+    with Adjacency(between) as adjacency:
+        # Units form no cycle, so the least height is that of the longest way down.
+        placed = Relaxation(adjacency, {"height": F.col("height") - 1, "top_id": F.col("top_id")}).run(seeds)
+    placed = placed.selectExpr("id AS unit_id", "-height AS level", "top_id")
+    return attach(units, placed, "unit_id").select("id", "unit_id", "level", "top_id")
+
+
+def _first_steps(arcs: DataFrame) -> DataFrame:
+    return arcs.selectExpr("src AS ancestor", "dst AS id", "1L AS hops")
+
+
+def _search(arcs: DataFrame | Snapshot, seeds: DataFrame) -> DataFrame:
+    """The fewest ``hops`` to each ``id``, in a search of its own for each value of the seeds' first column."""
+    with Adjacency(arcs, load=TYPICAL_ANCESTORS) as adjacency:
+        return Relaxation(adjacency, {"hops": F.col("hops") + 1}, keys=seeds.columns[:1]).run(seeds)
+
+
 def _findings(reached: DataFrame) -> DataFrame:
     """What each vertex adds to the figures of an ancestor that reaches it."""
     return reached.selectExpr(
@@ -53,27 +83,49 @@ def _findings(reached: DataFrame) -> DataFrame:
     )
 
 
-def _with_hub(reached: DataFrame, hub: VertexId) -> DataFrame:
-    """The findings of searches that stopped at the hub, completed by the hub's own search."""
-    is_hub, from_hub = F.col("id") == hub, F.col("ancestor") == hub
-    levels = reached.where(from_hub & ~is_hub).selectExpr("id", "hops AS level")
-    below = materialize(with_group_size(levels, "level", "level_size"), F.max("level").alias("deepest"))
-    above = materialize(reached.where(is_hub & ~from_hub).selectExpr("ancestor", "hops AS to_hub")).frame
+def _around_hubs(arcs: Snapshot, hubs: DataFrame) -> DataFrame:
+    """The findings of searches that stop at hubs, completed by the shared searches beyond them."""
+    near, arrivals = _up_to_hubs(arcs.frame, hubs)
+    groups, starts = _group_by_hubs(arrivals)
+    beyond = materialize(_search(arcs, starts).withColumnRenamed("hops", "level")).frame
+    levels = materialize(beyond.groupBy("group", "level").agg(F.count("*").alias("level_size"))).frame
 
-    # A way through the hub may be shorter than the one found, or may lead an ancestor back to itself.
-    known = reached.union(above.selectExpr("ancestor", "ancestor", "NULL")).groupBy("ancestor", "id")
-    known = attach(attach(known.agg(F.min("hops").alias("hops")), above, "ancestor", "left"), below.frame, "id", "left")
-    known = known.withColumn("hops", F.expr("least(hops, to_hub + level)")).where("hops IS NOT NULL")
+    # A way through a hub may be shorter than the one found, or may lead an ancestor back to itself.
+    known = near.union(arrivals).union(groups.selectExpr("ancestor", "ancestor", "NULL"))
+    known = attach(known.groupBy("ancestor", "id").agg(F.min("hops").alias("hops")), groups, "ancestor", "left")
+    known = known.join(beyond, ["group", "id"], "left").withColumn("hops", F.expr("least(hops, to_hubs + level)"))
+    known = materialize(known.where("hops IS NOT NULL")).frame
 
-    # The rest of what lies below the hub is counted, and its deepest level found, without listing it.
-    per_level = known.where("to_hub IS NOT NULL").groupBy("ancestor", "to_hub", "level", "level_size")
-    covered = per_level.agg(F.count("level").alias("listed")).groupBy("ancestor", "to_hub")
-    covered = covered.agg(
-        F.sum("listed").alias("listed"), F.expr("collect_list(IF(listed = level_size, level, NULL)) AS full_levels")
-    )
-    all_levels = F.sequence(F.lit(1), F.lit(below.metrics["deepest"]))
-    deepest_unlisted = F.array_max(F.array_except(all_levels, "full_levels"))
-    unlisted = covered.select(
-        "ancestor", F.lit(0), below.rows - F.col("listed"), F.col("to_hub") + deepest_unlisted, F.lit(False)
+    # The rest of what lies beyond the hubs is counted, and its deepest level found, without listing it.
+    per_level = known.where("level IS NOT NULL").groupBy("ancestor", "group", "to_hubs", "level").count()
+    covered = per_level.join(levels, ["group", "level"]).groupBy("ancestor", "group", "to_hubs")
+    covered = covered.agg(F.expr("sum(count) listed"), F.expr("collect_list(IF(count = level_size, level, NULL)) done"))
+    wholes = levels.groupBy("group").agg(F.expr("sum(level_size) AS size"), F.expr("collect_list(level) AS levels"))
+    unlisted = attach(covered, wholes, "group").selectExpr(
+        "ancestor", "0", "size - listed", "to_hubs + array_max(array_except(levels, done))", "false"
     )
     return _findings(known).union(unlisted)
+
+
+def _up_to_hubs(arcs: DataFrame, hubs: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The ordinary vertices that each ancestor reaches without passing a hub, and the hubs.
+
+    The last step into a hub is one join after the loop, where its many ancestors are spread over tasks.
+    """
+    ordinary, into_hubs = (attach(arcs, hubs, "dst", how).select("src", "dst") for how in ("left_anti", "left_semi"))
+    near = _search(ordinary, _first_steps(ordinary))
+    onward = into_hubs.toDF("id", "hub").join(near, "id").selectExpr("ancestor", "hub", "hops + 1")
+    arrivals = _first_steps(into_hubs).union(onward).groupBy("ancestor", "id").agg(F.min("hops").alias("hops"))
+    return near, materialize(arrivals).frame
+
+
+def _group_by_hubs(arrivals: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Each ancestor's ``group`` and hops ``to_hubs``; and each group's hubs, with the hops past its nearest.
+
+    A group is named by a 128-bit hash of those hubs and hops, so no list of them is gathered.
+    """
+    nearest = arrivals.groupBy("ancestor").agg(F.min("hops").alias("to_hubs"))
+    relative = attach(arrivals, nearest, "ancestor").withColumn("hops", F.col("hops") - F.col("to_hubs"))
+    name = F.struct(*(F.bit_xor(F.xxhash64(F.lit(half), "id", "hops")).alias(half) for half in ("high", "low")))
+    groups = materialize(relative.groupBy("ancestor", "to_hubs").agg(name.alias("group"))).frame
+    return groups, attach(relative, groups, "ancestor").select("group", "id", "hops").distinct()

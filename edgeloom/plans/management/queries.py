@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from edgeloom.operators.centrality import betweenness, closeness
-from edgeloom.operators.hierarchy import downstream_reach
+from edgeloom.operators.hierarchy import chart_levels, downstream_reach
 from edgeloom.sources.dataset import management_graph
 
 
@@ -18,6 +18,12 @@ def management_reach(spark: SparkSession, data_dir: str) -> DataFrame:
     return reach.withColumnsRenamed({"children": "direct_reports", "descendants": "all_reports"})
 
 
+def management_levels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The organisation chart: reporting loops merged into units, and every unit below all that manage it."""
+    chart = chart_levels(management_graph(spark, data_dir).filter_edges("relationship = 'manager'"))
+    return chart.withColumnRenamed("level", "chart_level")
+
+
 def manager_closeness(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each person's weighted distances to everyone connected to them, summed up."""
     return closeness(management_graph(spark, data_dir), "weight")

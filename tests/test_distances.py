@@ -80,9 +80,10 @@ def test_journeys_only_go_forward_in_time(spark):
     [
         (random_sample(12, edges=45), 10**6),
         (random_sample(12, edges=45), 1),
+        (random_sample(32, vertices=60, edges=80), 4),
         (Sample([*"abhxyz"], [(*pair, 1) for pair in ("ah", "bh", "hx", "xy", "yz", "az")]), 1),
     ],
-    ids=["plain", "hub_in_a_cycle", "shortcut_past_the_hub"],
+    ids=["plain", "hub_in_a_cycle", "many_hubs", "shortcut_past_the_hub"],
 )
 def test_downstream_reach(spark, monkeypatch, sample, hub_pairs):
     monkeypatch.setattr(hierarchy, "HUB_PAIRS", hub_pairs)
@@ -92,3 +93,15 @@ def test_downstream_reach(spark, monkeypatch, sample, hub_pairs):
         in_cycle = any(vertex in children[other] for other in below)
         expected.append((vertex, len(children[vertex]), len(below) - 1, max(below.values())[0], in_cycle))
     assert_same_rows(downstream_reach(sample.graph(spark)), expected)
+
+
+@pytest.mark.parametrize("chained", [False, True])
+def test_the_state_stays_small_around_twenty_hubs(spark, stored_rows, chained):
+    size, edges = 150, [(hub, hub + 1, 1) for hub in range(19) if chained]
+    for hub in range(20):
+        first = 1000 * (hub + 1)
+        edges += [pair for n in range(size) for pair in ((first + n, hub, 1), (hub, first + size + n, 1))]
+    reach = downstream_reach(Sample(sorted({end for edge in edges for end in edge[:2]}), edges).graph(spark))
+    top_manager = (1000, 1, 20 * size + 20, 21, False) if chained else (1000, 1, size + 1, 2, False)
+    assert reach.where("id = 1000").first() == top_manager
+    assert max(stored_rows()) < (6 if chained else 1.1) * len(edges)
