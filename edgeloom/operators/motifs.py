@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from edgeloom.graph import Graph
 from edgeloom.runtime.skew import balanced_join
+from edgeloom.runtime.snapshots import materialize, scoped
 
 
 class Hop(NamedTuple):
@@ -23,6 +24,7 @@ MUTUAL = (Hop("a", "ab", "b"), Hop("b", "ba", "a"))
 TRIANGLE = (Hop("a", "ab", "b"), Hop("b", "bc", "c"), Hop("c", "ca", "a"))
 
 
+@scoped
 def find(graph: Graph, pattern: Sequence[tuple[str, str, str]]) -> DataFrame:
     """Every match of a connected pattern, with one record column per vertex and edge name.
 
@@ -31,21 +33,27 @@ def find(graph: Graph, pattern: Sequence[tuple[str, str, str]]) -> DataFrame:
 
         find(graph, [("a", "ab", "b"), ("b", "bc", "c")]).where("a.id != c.id")
 
-    For cycles of three, ``triangles.directed_triangles`` avoids listing the open paths through hubs.
+    The valid edges are stored once with all their columns, so select those you need first. Vertex
+    records are joined last, and not at all if vertices have nothing but their id. For cycles of
+    three, ``triangles.directed_triangles`` avoids listing the open paths through hubs.
     """
     hops = _in_join_order([Hop(*hop) for hop in pattern])
-    triplets = graph.triplets()
+    edges = materialize(graph.valid_edges()).frame
     matches, bound = None, []
     for hop in hops:
         ends = {hop.src: "src", hop.dst: "dst"}
-        shared = [name for name in ends if name in bound]
-        step = (triplets.where("src.id = dst.id") if hop.src == hop.dst else triplets).select(
-            F.col("edge").alias(hop.edge),
-            *(F.col(end).alias(name) for name, end in ends.items() if name not in shared),
-            *(F.col(f"edge.{end}").alias(_id_of(name)) for name, end in ends.items()),
+        shared = [_id_of(name) for name in ends if name in bound]
+        step = (edges.where("src = dst") if hop.src == hop.dst else edges).select(
+            F.struct("*").alias(hop.edge), *(F.col(end).alias(_id_of(name)) for name, end in ends.items())
         )
-        matches = step if matches is None else balanced_join(matches, step, [_id_of(name) for name in shared])
+        matches = step if matches is None else balanced_join(matches, step, shared)
         bound += ends
+    for name in dict.fromkeys(bound):
+        if graph.vertices.columns == ["id"]:
+            matches = matches.withColumn(name, F.struct(F.col(_id_of(name)).alias("id")))
+        else:
+            records = graph.vertices.select(F.col("id").alias(_id_of(name)), F.struct("*").alias(name))
+            matches = matches.join(records, _id_of(name))
     return matches.select(*dict.fromkeys(name for hop in pattern for name in hop))
 
 

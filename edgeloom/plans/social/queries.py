@@ -103,13 +103,13 @@ def neighbour_age_sums(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def two_hop_chains(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every chain of two links that ends at someone other than where it began."""
-    chains = find(social_graph(spark, data_dir), TWO_HOP).where("a.id != c.id")
+    chains = find(_labelled_links(spark, data_dir), TWO_HOP).where("a.id != c.id")
     return chains.selectExpr("a.id AS a_id", "b.id AS b_id", "c.id AS c_id", *_relationships("ab", "bc"))
 
 
 def mutual_links(spark: SparkSession, data_dir: str) -> DataFrame:
     """Links that are returned by someone older than 30."""
-    pairs = find(social_graph(spark, data_dir), MUTUAL).where("b.age > 30")
+    pairs = find(_labelled_links(spark, data_dir, "age"), MUTUAL).where("b.age > 30")
     people = ("a.id AS a_id", "a.age AS a_age", "b.id AS b_id", "b.age AS b_age")
     return pairs.selectExpr(*people, *_relationships("ab", "ba"))
 
@@ -243,3 +243,9 @@ def _as_rows(graph: Graph) -> DataFrame:
 
 def _relationships(*edges: str) -> list[str]:
     return [f"{edge}.relationship AS {edge}_relationship" for edge in edges]
+
+
+def _labelled_links(spark: SparkSession, data_dir: str, *attributes: str) -> Graph:
+    """The social graph with just the kind of each link and the given attributes of each person."""
+    graph = social_graph(spark, data_dir)
+    return Graph(graph.vertices.select("id", *attributes), graph.edges.select("src", "dst", "relationship"))

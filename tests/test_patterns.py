@@ -1,10 +1,14 @@
+import re
+from collections import Counter
 from itertools import combinations, product
 
 import pytest
 
 from edgeloom.operators.motifs import MUTUAL, TRIANGLE, TWO_HOP, find
-from edgeloom.operators.suggestions import suggest_neighbours, two_hop_candidates
+from edgeloom.operators.suggestions import SharedNeighbours, suggest_neighbours, two_hop_candidates
 from edgeloom.operators.triangles import clustering_coefficients, directed_triangles
+from edgeloom.plans.social.queries import two_hop_chains
+from edgeloom.runtime import skew
 from tests import brute_force
 from tests.comparison import assert_same_rows
 from tests.graphs import Sample, friends, random_sample
@@ -79,3 +83,22 @@ def test_the_neighbours_of_two_hubs_are_not_paired_up(spark):
     leaves = range(2, 1002)
     graph = Sample([0, 1, *leaves], [(hub, leaf, 1) for hub in (0, 1) for leaf in leaves]).graph(spark)
     assert two_hop_candidates(graph.links(), 5).count() < 10 * len(leaves)
+
+
+def test_pairs_around_hubs_are_all_counted(spark, tiny_tasks):
+    sample = random_sample(34, vertices=50, edges=120)
+    adjacent = brute_force.neighbours(sample.edges)
+    strangers = [(a, b) for a, b in product(sample.ids, repeat=2) if a != b and b not in adjacent[a]]
+    expected = Counter(len(adjacent[a] & adjacent[b]) for a, b in strangers if adjacent[a] & adjacent[b])
+    tally = SharedNeighbours(sample.graph(spark).links()).tally()
+    assert dict(tally.groupBy("shared").sum("pairs").collect()) == expected
+    affinity = sum(1 / len(adjacent[via]) for a, b in strangers for via in adjacent[a] & adjacent[b])
+    assert tally.selectExpr("sum(pairs * affinity)").first()[0] == pytest.approx(affinity)
+
+
+def test_chains_through_a_hot_key_read_narrow_tables_once(spark, small_data, monkeypatch, stored_plans):
+    monkeypatch.setattr(skew, "PAIRS_PER_TILE", 50)
+    first, *later = stored_plans(two_hop_chains(spark, small_data))
+    assert set(re.findall("ReadSchema: struct<(.*)>", first)) == {"id:bigint", "src:bigint,dst:bigint,relationship:string"}
+    assert "_left_bands" in later[-1]
+    assert not any(small_data in plan for plan in later)

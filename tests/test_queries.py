@@ -96,5 +96,11 @@ def test_empty_tables(name, empty_results):
         ("mutual_links", "GreaterThan(age,30)"),
     ],
 )
-def test_filters_and_projections_reach_the_scan(spark, small_data, name, fragment):
-    assert fragment in physical_plan(QUERIES[name](spark, small_data))
+def test_filters_and_projections_reach_the_scan(spark, small_data, stored_plans, name, fragment):
+    assert fragment in "\n".join(stored_plans(QUERIES[name](spark, small_data)))
+
+
+@pytest.mark.parametrize("name", ["core_numbers", "social_pagerank", "tied_shortest_routes", "management_levels"])
+def test_the_plans_inside_loops_have_only_equi_joins(spark, small_data, stored_plans, name):
+    plans = "\n".join(stored_plans(QUERIES[name](spark, small_data)))
+    assert not any(node in plans for node in ("CartesianProduct", "BroadcastNestedLoopJoin", "Python", "Arrow"))
