@@ -56,9 +56,14 @@ class BatchTable:
         return self._read(parts)
 
     def add(self, changes: DataFrame, batch: int) -> None:
-        """Apply a batch of changes, unless it has been applied before."""
+        """Apply the next batch of changes, unless it has been applied before.
+
+        Raises if a batch was skipped, since that one could later not be told from one that was applied.
+        """
         if self.has_batch(batch):
             return
+        if batch > 0 and not self.has_batch(batch - 1):
+            raise ValueError(f"Batch {batch} is out of order; the last one in {self._path} is {self.last_batch}")
         self._publish(self._merge(changes), _Part(batch, batch))
         span = 1
         while (batch + 1) % (span * PARTS_PER_MERGE) == 0:

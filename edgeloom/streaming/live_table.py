@@ -7,10 +7,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from edgeloom.runtime.snapshots import in_session
+from edgeloom.runtime.snapshots import in_session, with_settings
 from edgeloom.runtime.storage import is_file
 from edgeloom.sources.batch_table import BatchTable
 
+# Rows count however late they come, so state grows with the input. RocksDB keeps it off the heap,
+# and with a changelog a batch uploads only what it changed.
+STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 
 def read_file_stream(spark: SparkSession, path: str, schema: str, files_per_batch: int = 1000) -> DataFrame:
     """The Parquet files that appear in a folder, or a single file, as a stream. A backlog comes in several batches."""
@@ -55,8 +64,13 @@ class LiveTable(ABC):
         """Fold rows into the table's rows. Folding in any order or grouping must give the same result."""
 
     def start(self, stream: DataFrame, **trigger) -> list[StreamingQuery]:
-        """Follow the stream in the background; ``trigger`` is as for ``DataStreamWriter.trigger``."""
-        writer = self.changes(stream).writeStream.outputMode("update").foreachBatch(self._apply)
+        """Follow the stream in the background; ``trigger`` is as for ``DataStreamWriter.trigger``.
+
+        It runs in a private copy of the session, with its state in RocksDB unless the session names
+        another store. A stream that is resumed keeps the store that it began with.
+        """
+        settings = {name: self.spark.conf.get(name, value) for name, value in STATE_SETTINGS.items()}
+        writer = with_settings(self.changes(stream), settings).writeStream.outputMode("update").foreachBatch(self._apply)
         writer = writer.option("checkpointLocation", f"{self.folder}/checkpoint")
         return [(writer.trigger(**trigger) if trigger else writer).start()]
 

@@ -4,9 +4,11 @@ from datetime import date, datetime
 
 import pandas as pd
 import pytest
+from pyarrow.fs import LocalFileSystem
 from pyspark.sql import functions as F
 
 from edgeloom.jobs.letter_counts import count_letter_lines
+from edgeloom.runtime.storage import WorkerFolder, arrow_uri
 from edgeloom.sources import batch_table
 from edgeloom.sources.batch_table import BatchTable
 from edgeloom.sources.files import read_csv, read_stations, read_typed_csv, write_csv
@@ -22,7 +24,8 @@ def test_csv_keeps_awkward_text(spark, tmp_path):
     names += ["#hash", " ", None, "x" * 9000]
     rows = [(name, n) for n, name in enumerate([*names, ""])]
     write_csv(table(spark, rows, "name string, n long"), f"{tmp_path}/csv")
-    assert_same_rows(read_csv(spark, f"{tmp_path}/csv"), [(name, str(n)) for n, name in enumerate([*names, None])])
+    read = read_csv(spark, f"{tmp_path}/csv", multiline=True)
+    assert_same_rows(read, [(name, str(n)) for n, name in enumerate([*names, None])])
 
 
 @pytest.mark.parametrize("line_end", ["\n", "\r\n"])
@@ -101,6 +104,21 @@ def test_batches_apply_once_across_compaction(spark, tmp_path, monkeypatch):
     assert_same_rows(totals.read(), [("k", 6)])
 
 
+def test_a_batch_out_of_order_is_refused(spark, tmp_path):
+    numbers = BatchTable(spark, str(tmp_path))
+    numbers.add(spark.range(1), 0)
+    with pytest.raises(ValueError, match="Batch 2 is out of order"):
+        numbers.add(spark.range(2), 2)
+    assert numbers.last_batch == 0
+
+
+def test_hadoop_schemes_are_mapped_or_refused_before_any_task(spark):
+    assert arrow_uri("s3a://bucket/rows") == "s3://bucket/rows"
+    with pytest.raises(ValueError, match="cannot open wasbs"):
+        JsonFolder(spark, "wasbs://container/rows")
+    assert WorkerFolder(spark, "wasbs://container/my rows", LocalFileSystem()).open()[1] == "container/my rows"
+
+
 def test_the_action_sees_every_row_and_the_total_is_kept(spark, tmp_path):
     sink = for_each_row(lambda row: (tmp_path / str(row["n"])).touch())
     delivery = deliver(table(spark, [20, 30, 40, 50, None], "n long"), sink, total_of="n", start=10)

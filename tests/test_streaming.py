@@ -55,6 +55,14 @@ def test_order_repeats_and_stops_do_not_change_the_result(spark, small_data, tmp
     assert_matches_sql(arrive_and_catch_up(2), sql_for(query), str(tmp_path))
 
 
+def test_state_is_kept_in_rocksdb_without_changing_the_session(spark, small_data, tmp_path):
+    settings = spark.conf.getAll
+    queries.stream_mutual_pairs(spark, small_data, str(tmp_path))
+    assert list(tmp_path.glob("checkpoint/state/**/*.changelog"))
+    assert not list(tmp_path.glob("checkpoint/state/**/*.delta"))
+    assert spark.conf.getAll == settings
+
+
 def test_a_late_ride_joins_two_sessions(spark, tmp_path):
     schema = "trip_id long, bike_id long, start_time timestamp_ntz"
     one, two, three = (datetime(2024, 3, 10, hour, 30) for hour in (1, 2, 3))
