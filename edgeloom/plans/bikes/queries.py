@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from edgeloom.graph import Graph
 from edgeloom.jobs.bike_report import outlying_stations
 from edgeloom.jobs.trip_repair import broken_ends, repair_trips
+from edgeloom.jobs.weekly_report import weekly_report
 from edgeloom.operators.communities import maximize_modularity, modularity
 from edgeloom.operators.degrees import edge_counts, graph_size, in_degrees, with_degrees
 from edgeloom.operators.distances import first_arrivals
@@ -215,3 +216,8 @@ def _trips_in_a_row(spark: SparkSession, data_dir: str, names: Sequence[str], co
     trips = bike_graph(spark, data_dir).edges.select("trip_id", "logged_at", "bike_id", "start_time", *columns)
     started = latest_versions(trips, "trip_id", "logged_at").where("start_time IS NOT NULL").drop("logged_at")
     return consecutive(started, "bike_id", ["start_time", "trip_id"], names)
+
+
+def weekly_network_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Week by week: traffic, new routes, connected groups and the busiest destination, from one cached graph."""
+    return weekly_report(read_table(spark, data_dir, "stations"), read_table(spark, data_dir, "trips"))

@@ -6,15 +6,17 @@ from edgeloom import Graph
 from edgeloom.jobs.bike_report import bike_report
 from edgeloom.jobs.collection_report import report_on_collections
 from edgeloom.jobs.component_table import ComponentTable
+from edgeloom.jobs.letter_counts import count_letter_lines
 from edgeloom.jobs.social_report import SocialReport
 from edgeloom.jobs.trip_ingest import ingest_trips, read_ingested
 from edgeloom.jobs.trip_repair import repair_trips
+from edgeloom.jobs.weekly_report import WeeklyNetwork
 from edgeloom.sources.batch_table import BatchTable
 from edgeloom.sources.dataset import SCHEMAS
-from edgeloom.sources.files import write_csv
+from edgeloom.sources.files import read_stations, write_csv
 from edgeloom.sources.row_sink import JsonFolder
 from tests import brute_force
-from tests.comparison import assert_same_rows
+from tests.comparison import assert_same_rows, physical_plan
 from tests.graphs import Sample, friends, random_sample, table
 
 
@@ -118,3 +120,35 @@ def test_the_collection_report_takes_local_lists(spark, tmp_path):
     assert_same_rows(report.line_pairs, [(line, 1) for line in lines])
     assert_same_rows(report.joined_pairs, [("k", 1, 2), ("m", 4, 5)])
     assert_same_rows(sink.read(spark, "line_id long, line string"), enumerate(lines))
+
+
+@pytest.mark.parametrize("names", [[], ['two\r\nlines, "quoted"', " padded\\"]], ids=["empty", "awkward"])
+def test_file_jobs_take_empty_and_awkward_files(spark, tmp_path, names):
+    listed = [(number, name, "1", "2", "3", None, "1/2/2020") for number, name in enumerate(names)]
+    rides = [trip(number, 3, name, names[0]) for number, name in enumerate(names)]
+    paths = f"{tmp_path}/stations", f"{tmp_path}/trips"
+    write_csv(table(spark, listed, SCHEMAS["stations"]), paths[0])
+    write_csv(table(spark, rides, SCHEMAS["trips"]), paths[1])
+
+    stations = read_stations(spark, paths[0], multiline=True)
+    assert_same_rows(stations.select("name"), zip(names))
+    ingested = ingest_trips(spark, paths[1], stations, f"{tmp_path}/tables", multiline=True)
+    assert_same_rows(ingested.edges.select("src"), zip(names))
+    report = bike_report(spark, *paths, "elsewhere", multiline=True).where("section IN ('stations', 'graph_trips')")
+    assert [row.n for row in report.collect()] == [len(names)] * 2
+    (tmp_path / "names.txt").write_text("".join(names))
+    assert count_letter_lines(spark, f"{tmp_path}/names.txt").first() == (len(names) // 2, 0)
+
+
+def test_weekly_figures_come_from_the_cached_graph(spark, tmp_path):
+    table(spark, [trip(1, 3), trip(2, 3, "B", "B"), trip(3, 3, "A", "?")], SCHEMAS["trips"]).write.parquet(f"{tmp_path}/t")
+    network = WeeklyNetwork(table(spark, "ABC", "name string"), spark.read.parquet(f"{tmp_path}/t"))
+    assert not network.is_cached
+    with network:
+        # The source is spoilt on purpose, so that reading it again would fail.
+        for file in (tmp_path / "t").glob("*.parquet"):
+            file.write_bytes(b"spoilt")
+        assert network.is_cached and "InMemoryTableScan" in physical_plan(network.traffic())
+        parts = network.traffic(), network.new_routes(), network.groups(), network.busiest_destination()
+        assert [part.first()[1:] for part in parts] == [(2, 2), (2,), (2, 1, 1, 2), ("B", 2)]
+    assert not network.is_cached
