@@ -6,9 +6,10 @@ from pyspark.sql import functions as F
 from edgeloom.graph import Condition, Graph, as_column, both_ways
 from edgeloom.learning.linear import fit_regression
 from edgeloom.runtime.skew import attach
-from edgeloom.runtime.snapshots import materialize
+from edgeloom.runtime.snapshots import materialize, scoped
 
 
+@scoped
 def predict_from_neighbours(graph: Graph, known: Column, close: Condition) -> DataFrame:
     """The vertices with ``predicted``, learned from those where the expression ``known`` is not null.
 

@@ -5,8 +5,10 @@ from pyspark.sql import functions as F
 
 from edgeloom.graph import Graph, both_ways
 from edgeloom.runtime.adjacency import Adjacency, receiver
+from edgeloom.runtime.snapshots import scoped
 
 
+@scoped
 def embed_vertices(graph: Graph, dimensions: int = 32, iterations: int = 10, seed: int = 0) -> DataFrame:
     """The vertices with ``embedding``, a unit vector that is similar for vertices close in the graph.
 

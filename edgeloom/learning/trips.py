@@ -12,7 +12,7 @@ from edgeloom.functions.parsing import parse_decimal
 from edgeloom.learning.linear import fit_classifier, fit_regression, hinges
 from edgeloom.runtime.concurrency import in_parallel
 from edgeloom.runtime.skew import attach
-from edgeloom.runtime.snapshots import materialize
+from edgeloom.runtime.snapshots import materialize, scoped
 
 LONGEST_TRIP_SECONDS = 86_400
 KM_PER_DEGREE = 111.2
@@ -21,6 +21,7 @@ DURATION_KNOTS = [math.log(seconds) for seconds in (30, 300, 900, 1800, 3600, 14
 PACE_KNOTS = (-2, -0.3, 0, 0.3, 0.7, 2)
 
 
+@scoped
 def predict_durations(training: DataFrame, trips: DataFrame, stations: DataFrame) -> DataFrame:
     """``trips`` with ``predicted_duration`` in seconds, learned from ``training`` trips of positive ``duration``.
 
@@ -51,6 +52,7 @@ def predict_durations(training: DataFrame, trips: DataFrame, stations: DataFrame
     return scored.select(*trips.columns, bounded.alias("predicted_duration"))
 
 
+@scoped
 def score_customers(trips: DataFrame, label: Column) -> DataFrame:
     """``trips`` with ``customer_score``, the chance of a casual rider, learned from the rows where ``label`` is known.
 
@@ -72,6 +74,7 @@ def score_customers(trips: DataFrame, label: Column) -> DataFrame:
     return rows.select(*trips.columns, chance.alias("customer_score"))
 
 
+@scoped
 def cluster_stations(trips: DataFrame, clusters: int = 3, min_departures: int = 10, restarts: int = 3) -> DataFrame:
     """``station``, ``departures`` and ``cluster_id``, by k-means over each station's shares of departures per hour.
 

@@ -8,12 +8,13 @@ from pyspark.sql import functions as F
 from edgeloom.graph import Graph, both_ways
 from edgeloom.runtime.adjacency import Adjacency
 from edgeloom.runtime.skew import attach
-from edgeloom.runtime.snapshots import Snapshot, materialize
+from edgeloom.runtime.snapshots import Snapshot, materialize, scoped
 
 # A level of the modularity search ends once a sweep adds less than this share of what the level has gained.
 WORTHWHILE_SHARE = 0.1
 
 
+@scoped
 def propagate_labels(graph: Graph, iterations: int = 5) -> DataFrame:
     """The vertices with their ``community`` after all have taken their neighbours' commonest label a few times.
 
@@ -31,6 +32,7 @@ def propagate_labels(graph: Graph, iterations: int = 5) -> DataFrame:
     return _label_vertices(graph, labels)
 
 
+@scoped
 def maximize_modularity(graph: Graph, resolution: float = 1.0, min_gain: float = 1e-3) -> DataFrame:
     """The vertices with their ``community``, labelled by its smallest id, chosen for a high modularity.
 

@@ -11,7 +11,7 @@ from edgeloom.operators.tables import stack
 from edgeloom.runtime.adjacency import Adjacency
 from edgeloom.runtime.propagation import Relaxation
 from edgeloom.runtime.skew import attach
-from edgeloom.runtime.snapshots import NotConverged, Snapshot, materialize
+from edgeloom.runtime.snapshots import NotConverged, Snapshot, materialize, scoped
 from edgeloom.sources.batch_table import BatchTable
 
 STEPS_PER_CONTRACTION = 6
@@ -26,6 +26,7 @@ def connected_components(graph: Graph, progress_dir: str | None = None, max_iter
     return _label_vertices(graph, component_members(graph.links(), progress_dir, max_iterations))
 
 
+@scoped
 def component_members(links: DataFrame, progress_dir: str | None = None, max_iterations: int = 1000) -> DataFrame:
     """``id`` and ``component`` for every end of ``links``, which should not repeat.
 
@@ -63,6 +64,7 @@ def merged_labels(labels: DataFrame, new_edges: DataFrame) -> DataFrame:
     return attach(labels, merges, "component").selectExpr("id", "merged AS component")
 
 
+@scoped
 def strongly_connected_components(graph: Graph, max_iterations: int = 10_000) -> DataFrame:
     """The vertices with their ``component``: the group in which all can reach each other along edges.
 

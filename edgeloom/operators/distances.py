@@ -10,10 +10,12 @@ from edgeloom.graph import Condition, Graph, VertexId, require_columns
 from edgeloom.operators.weights import add_cost, weighted
 from edgeloom.runtime.adjacency import Adjacency
 from edgeloom.runtime.propagation import Relaxation
+from edgeloom.runtime.snapshots import scoped
 
 LANDMARKS_PER_ROW = 8
 
 
+@scoped
 def landmark_distances(graph: Graph, landmarks: Sequence[VertexId]) -> DataFrame:
     """The vertices with ``distances``: a map from each landmark they can reach to the fewest edges to it.
 
@@ -41,6 +43,7 @@ def landmark_distances(graph: Graph, landmarks: Sequence[VertexId]) -> DataFrame
     return graph.annotate(maps).withColumn("distances", F.coalesce("distances", F.create_map()))
 
 
+@scoped
 def shortest_path_tree(graph: Graph, origin: VertexId, weight: str) -> DataFrame:
     """For each ``id`` that ``origin`` reaches: least ``distance``, fewest ``hops`` at that distance, ``previous_id``.
 
@@ -61,6 +64,7 @@ def shortest_path_tree(graph: Graph, origin: VertexId, weight: str) -> DataFrame
         return Relaxation(adjacency, {"route": F.when(distance.isNotNull(), onward)}).run(seeds).select("id", "route.*")
 
 
+@scoped
 def nearest_source(graph: Graph, sources: Condition, weight: str) -> DataFrame:
     """The vertices with the least ``distance`` from any vertex that meets ``sources``, and its ``source_id``.
 
@@ -76,6 +80,7 @@ def nearest_source(graph: Graph, sources: Condition, weight: str) -> DataFrame:
     return graph.annotate(reached.select("id", "nearest.*"))
 
 
+@scoped
 def first_arrivals(edges: DataFrame, origin: VertexId, departs: str, arrives: str) -> DataFrame:
     """The earliest ``arrival_time`` at each other ``id``, over edges that follow each other in time.
 

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from edgeloom.graph import Graph, as_column, require_columns
 from edgeloom.runtime.adjacency import Adjacency
 from edgeloom.runtime.propagation import Relaxation
+from edgeloom.runtime.snapshots import scoped
 
 
 def aggregate_messages(
@@ -55,6 +56,7 @@ def lowest_in_neighbour(graph: Graph, value: str) -> DataFrame:
     return graph.annotate(aggregate_messages(graph, "min(message) AS lowest", to_dst=record))
 
 
+@scoped
 def propagate_min(graph: Graph, value: str, iterations: int) -> DataFrame:
     """The vertices with ``lowest``: the least record (``value``, ``id``) within ``iterations`` edges upstream.
 

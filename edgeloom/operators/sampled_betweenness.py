@@ -14,11 +14,12 @@ from edgeloom.operators.ordering import with_place
 from edgeloom.operators.tables import stack
 from edgeloom.runtime.propagation import count_walks
 from edgeloom.runtime.skew import with_group_size
-from edgeloom.runtime.snapshots import materialize, partitions_for
+from edgeloom.runtime.snapshots import materialize, partitions_for, scoped
 
 SIDES = (0, 1)
 
 
+@scoped
 def estimate_betweenness(graph: Graph, samples: int = 2500, seed: int = 0) -> DataFrame:
     """The vertices with ``betweenness``: their share of the fewest-edge paths between pairs of others, from 0 to 1.
 

@@ -7,9 +7,10 @@ from pyspark.sql.types import ArrayType
 from edgeloom.graph import Condition, Graph, as_column
 from edgeloom.operators.tables import stack
 from edgeloom.runtime.skew import balanced_join
-from edgeloom.runtime.snapshots import materialize
+from edgeloom.runtime.snapshots import materialize, scoped
 
 
+@scoped
 def breadth_first_search(
     graph: Graph,
     start: Condition,

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from edgeloom.graph import Graph, both_ways
 from edgeloom.runtime.adjacency import Adjacency, receiver
-from edgeloom.runtime.snapshots import materialize
+from edgeloom.runtime.snapshots import materialize, scoped
 
 # Spark's frequent-items summary refuses a smaller support.
 MIN_SHARE = 1e-4
@@ -39,6 +39,7 @@ def heavy_hitters(rows: DataFrame, keys: Sequence[str], min_share: float) -> Dat
     return counts.frame.dropna().where(F.col("count") >= min_share * (counts.metrics["total"] or 0))
 
 
+@scoped
 def neighbourhood_sizes(graph: Graph, hops: int, precision: int = 11) -> DataFrame:
     """The vertices with ``reach``: an estimate of how many lie within ``hops`` edges of them, in either direction.
 

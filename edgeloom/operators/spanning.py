@@ -6,11 +6,12 @@ from pyspark.sql import functions as F
 from edgeloom.graph import Graph, both_ways
 from edgeloom.operators.tables import stack
 from edgeloom.operators.weights import weighted
-from edgeloom.runtime.snapshots import Snapshot, iterate, materialize
+from edgeloom.runtime.snapshots import Snapshot, iterate, materialize, scoped
 
 JUMPS_PER_SNAPSHOT = 6
 
 
+@scoped
 def minimum_spanning_forest(graph: Graph, weight: str) -> DataFrame:
     """The cheapest links that keep every component connected, as ``low_id``, ``high_id`` and ``cost``.
 

@@ -10,9 +10,10 @@ from pyspark.sql import functions as F
 from edgeloom.graph import Graph
 from edgeloom.operators.degrees import degrees
 from edgeloom.runtime.skew import attach
-from edgeloom.runtime.snapshots import materialize
+from edgeloom.runtime.snapshots import materialize, scoped
 
 
+@scoped
 def directed_triangles(edges: DataFrame) -> DataFrame:
     """Every closed walk of three edges, as the edge records ``ab``, ``bc`` and ``ca``.
 
@@ -39,6 +40,7 @@ def directed_triangles(edges: DataFrame) -> DataFrame:
     return lowest_at_b.select(F.inline(F.array(*rotations))).union(close(loops, loops, loops).select(*names))
 
 
+@scoped
 def clustering_coefficients(graph: Graph) -> DataFrame:
     """The vertices with ``neighbour_count``, ``triangle_count`` and ``coefficient``, ignoring direction.
 

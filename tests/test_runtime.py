@@ -5,13 +5,19 @@ from urllib.parse import urlparse
 import pytest
 from pyspark.sql import functions as F
 
+from edgeloom import NotConverged
+from edgeloom.operators.components import connected_components, strongly_connected_components
+from edgeloom.operators.cores import core_numbers
+from edgeloom.operators.distances import shortest_path_tree
 from edgeloom.operators.pagerank import pagerank
+from edgeloom.operators.sampled_betweenness import estimate_betweenness
+from edgeloom.operators.triangles import clustering_coefficients
 from edgeloom.runtime import skew
 from edgeloom.runtime.adjacency import Adjacency, receiver
-from edgeloom.runtime.snapshots import materialize, pin, with_fixed_layout
+from edgeloom.runtime.snapshots import materialize, paths_read_by, pin, with_fixed_layout
 from edgeloom.runtime.storage import shared_folder
 from tests.comparison import assert_same_rows, physical_plan
-from tests.graphs import friends, table
+from tests.graphs import Sample, friends, table
 
 
 def largest_share(rows):
@@ -59,6 +65,48 @@ def test_a_loop_leaves_only_its_result_behind(spark):
     assert set(spark.sparkContext._jsc.getPersistentRDDs()) <= cached
 
 
+@pytest.mark.parametrize(
+    "operator", [estimate_betweenness, strongly_connected_components, clustering_coefficients, connected_components]
+)
+def test_an_operator_keeps_only_the_snapshots_that_its_result_reads(spark, new_snapshots, operator):
+    graph = friends(spark)
+    edges = materialize(graph.edges).frame
+    result = operator(graph.with_edges(edges))
+    assert result.count() == 7
+    assert new_snapshots() == paths_read_by(result) | paths_read_by(edges)
+
+
+def test_an_operator_that_fails_keeps_nothing(spark, new_snapshots):
+    with pytest.raises(NotConverged):
+        core_numbers(friends(spark), max_iterations=0)
+    assert not new_snapshots()
+
+
+@pytest.mark.parametrize("operator", [core_numbers, lambda graph: shortest_path_tree(graph, 0, "weight")])
+def test_shuffled_rows_fall_with_the_frontier(spark, monkeypatch, operator):
+    """A star settles at once, and the chain that hangs from it keeps one or two vertices busy for long."""
+    edges = [(0, leaf, 1) for leaf in range(30, 3000)] + [(link, link + 1, 1) for link in range(29)]
+    graph, shuffled = Sample(list(range(3000)), edges).graph(spark), []
+    context = spark.sparkContext._jsc.sc()
+
+    def total():
+        context.listenerBus().waitUntilEmpty()
+        return context.statusStore().executorList(True).head().totalShuffleWrite()
+
+    def measuring_pin(*arguments):
+        before, snapshot = total(), pin(*arguments)
+        shuffled.append(total() - before)
+        return snapshot
+
+    monkeypatch.setattr("edgeloom.runtime.adjacency.pin", measuring_pin)
+    expected = operator(graph).collect()
+    with_resting_rows = shuffled[-1]
+    monkeypatch.setattr("edgeloom.runtime.adjacency.LIGHT_TASK_ROWS", 2000)
+    monkeypatch.setattr("edgeloom.runtime.adjacency.SHORT_STRIDE", 6)
+    assert_same_rows(operator(graph), expected)
+    assert shuffled[-1] < with_resting_rows / 20
+
+
 def test_a_fixed_layout_does_not_touch_the_callers_session(spark, set_conf):
     counted = spark.range(100).groupBy(F.expr("id % 7")).count()
     assert with_fixed_layout(counted, 3).rdd.getNumPartitions() == 3
@@ -129,6 +177,12 @@ def test_a_balanced_join_equals_a_plain_one(spark, tiny_tasks):
     assert_same_rows(joined, [(key, x, y) for key, x in left for other, y in right if key and key == other])
 
 
+def test_tiles_pass_values_through_untouched(spark, tiny_tasks):
+    side = table(spark, [("hot", -0.0, {"a": 1})] * 6, "k string, x double, m map<string, int>")
+    joined = skew.balanced_join(side, side.select("k"), ["k"]).collect()
+    assert [(str(row.x), row.m) for row in joined] == [("-0.0", {"a": 1})] * 36
+
+
 def test_repeat_rows(spark, tiny_tasks):
     repeated = skew.repeat_rows(table(spark, [0, 1, 7, None], "n long"), F.col("n"), index="copy")
     assert_same_rows(repeated, [(1, 0), *((7, copy) for copy in range(7))])
