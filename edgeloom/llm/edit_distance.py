@@ -25,19 +25,36 @@ def bounded_edit_distance(left: Column, right: Column, max_edits: int) -> Column
         return F.array(F.substr(left, head + 1), F.substr(right, head + 1))
 
     def without_tail(rests: Column) -> Column:
-        tail = _common_length(rests[0], rests[1], F.right)
+        tail = common_length(rests[0], rests[1], F.right)
         return let(tail, lambda tail: F.transform(rests, lambda rest: _characters(F.left(rest, F.length(rest) - tail))))
 
     # A common beginning and end never change the distance, and are often nearly all of two texts.
-    middles = let(let(_common_length(left, right, F.left), without_head), without_tail)
+    middles = let(let(common_length(left, right, F.left), without_head), without_tail)
     return let(middles, lambda pair: _banded_distance(pair[0], pair[1], max_edits))
 
 
-def _characters(text: Column) -> Column:
-    return F.array_remove(F.split(text, ""), "")
+def parities(text: Column) -> Column:
+    """Two integers that sum up a text: each character flips a bit of one, and each adjacent two of the other."""
+
+    def flipped(hashes: Column) -> Column:
+        one = F.lit(1).cast("long")
+        return F.aggregate(hashes, one - 1, lambda bits, at: bits.bitwiseXOR(F.call_function("shiftleft", one, at)))
+
+    def both(singles: Column) -> Column:
+        edge = F.array(F.lit(0))
+        doubles = F.zip_with(F.concat(edge, singles), F.concat(singles, edge), lambda one, two: F.hash(one, two))
+        return record(singles=flipped(singles), doubles=flipped(doubles))
+
+    return let(F.transform(_characters(text), lambda character: F.ascii(character)), both)
+
 
+def may_be_within(left: Column, right: Column, max_edits: int) -> Column:
+    """Whether two texts' :func:`parities` allow that. An edit flips at most two bits of one and four of the other."""
+    singles, doubles = (F.bit_count(left[name].bitwiseXOR(right[name])) for name in ("singles", "doubles"))
+    return (singles <= 2 * max_edits) & (doubles <= 4 * max_edits)
 
-def _common_length(left: Column, right: Column, end: Callable[[Column, Column], Column]) -> Column:
+
+def common_length(left: Column, right: Column, end: Callable[[Column, Column], Column]) -> Column:
     """How many characters two texts share at one ``end``, by binary search."""
 
     def search(shorter: Column) -> Column:
@@ -50,6 +67,10 @@ def _common_length(left: Column, right: Column, end: Callable[[Column, Column],
     return let(F.least(F.length(left), F.length(right)), search)
 
 
+def _characters(text: Column) -> Column:
+    return F.array_remove(F.split(text, ""), "")
+
+
 def _banded_distance(rows: Column, columns: Column, max_edits: int) -> Column:
     """Sweep the band over the table of two arrays of characters, one column per step.
 

@@ -1,18 +1,23 @@
 """A self-join of lines by edit distance, in Spark expressions only.
 
-Of k + 1 segments of a line, k edits leave one untouched. Each line is indexed under its segments,
-and probes with the few substrings that could be such a segment of a line of its length or a little
-shorter. After Li, Deng, Wang and Feng, "Pass-Join: a partition-based method for similarity joins", 2011.
+Lines meet under the keys of :mod:`segments` and are verified inside the join, so only true pairs
+leave it. Boilerplate makes crowded buckets, and three steps keep those from being paired up. None
+loses a result: sorted neighbours settle most lines that have many variants, buckets are partitioned
+again on what their lines do not share, and what is left is joined in tiles behind a test on two integers.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from edgeloom.graph import require_columns
-from edgeloom.llm.edit_distance import bounded_edit_distance
-from edgeloom.llm.expressions import let, record
+from edgeloom.llm.edit_distance import bounded_edit_distance, may_be_within, parities
+from edgeloom.llm.segments import is_worth_splitting, segment_keys, split_crowded
+from edgeloom.operators.tables import stack
 from edgeloom.runtime.skew import attach, balanced_join
-from edgeloom.runtime.snapshots import materialize, scoped
+from edgeloom.runtime.snapshots import Snapshot, materialize, scoped
+
+# How many lines on either side a line is compared with in sorted order.
+NEIGHBOURS = 4
 
 
 @scoped
@@ -21,86 +26,84 @@ def edit_join(lines: DataFrame, max_edits: int = 2, crowded: int = 32) -> DataFr
 
     Ids must be unique and not null. Null lines match nothing. Equal lines are pairs too, so merge
     large groups of copies first. ``lines`` is read three times, so store it if it is costly to compute.
-
-    A segment under which more than ``crowded`` rows meet, such as a boilerplate opening, is split by
-    a second test that loses no pair. Whatever is still large after that is joined in tiles. Candidates
-    are verified inside the join, so only true pairs leave it.
+    A bucket of more than ``crowded`` rows gets extra filters, which never change the result.
     """
-    require_columns(lines, "lines", "id", "line")
-    distance = bounded_edit_distance(F.col("line"), F.col("other_line"), max_edits)
-    lines = lines.select("id", "line").dropna()
-    rows = materialize(_meeting_rows(lines, max_edits, crowded), free_shuffles=True).frame
-    rows = rows.select("id", "line", F.length("line").alias("length"), F.inline("keys"))
-    index = rows.where("is_indexed").drop("is_indexed").toDF("other_id", "other_line", "other_length", "key")
-
-    longer_by = F.col("length") - F.col("other_length")
-    is_due = longer_by.between(1, max_edits) | ((longer_by == 0) & (F.col("id") > F.col("other_id")))
-    pairs = balanced_join(rows, index, ["key"]).where(is_due & (distance <= max_edits))
+    meeting = _meeting_lines(lines, max_edits, crowded)
+    pairs = _close_pairs(meeting, meeting.frame.withColumn("is_open", F.lit(True)), max_edits)
     ends = F.least("id", "other_id").alias("id"), F.greatest("id", "other_id").alias("other_id")
+    distance = bounded_edit_distance(F.col("line"), F.col("other_line"), max_edits)
     return pairs.select(*ends, distance.alias("distance")).distinct()
 
 
-def _meeting_rows(lines: DataFrame, max_edits: int, crowded: int) -> DataFrame:
-    """The lines that share a key with another, each with those ``keys``. No text is copied per key."""
-    keys = _segment_keys(lines, max_edits)
+@scoped
+def later_variants(lines: DataFrame, max_edits: int = 2, crowded: int = 32) -> DataFrame:
+    """Each ``id`` that is the greater of some pair of :func:`edit_join`, without listing all its pairs."""
+    meeting = _meeting_lines(lines, max_edits, crowded)
+    settled = meeting.frame.select("id").limit(0)
+    if meeting.metrics["crowded"]:
+        settled = _variants_of_neighbours(meeting.frame.where("parities IS NOT NULL"), max_edits)
+    rows = meeting.frame.join(settled.withColumn("is_open", F.lit(False)), "id", "left").fillna(True, ["is_open"])
+    return settled.union(_close_pairs(meeting, rows, max_edits).select(F.greatest("id", "other_id"))).distinct()
+
+
+def _meeting_lines(lines: DataFrame, max_edits: int, crowded: int) -> Snapshot:
+    """The lines that share a key with another, with those ``keys``, and with ``parities`` if one is crowded."""
+    require_columns(lines, "lines", "id", "line")
+    lines = lines.select("id", "line").dropna()
+    keys = segment_keys(lines, max_edits)
     buckets = keys.groupBy("key").agg(F.count("*").alias("size"), F.bool_or("is_indexed").alias("has_entry"))
-    shared = buckets.where("size > 1 AND has_entry").select("key", (F.col("size") > crowded).alias("is_crowded"))
-    met = attach(keys, shared, "key").groupBy("id")
-    met = met.agg(F.collect_set(F.struct("key", "is_indexed", "is_crowded")).alias("keys"))
-    rows = lines.join(materialize(met, free_shuffles=True).frame, "id")
-    return rows.withColumn("keys", _split_crowded(F.col("keys"), F.col("line"), max_edits))
-
-
-def _segment_keys(lines: DataFrame, max_edits: int) -> DataFrame:
-    """The ``key``s that each ``id`` probes, and whether it ``is_indexed`` under them too.
-
-    The first segments are counted from the start of a line and the others from its end, and lines
-    of similar length share a width. Some untouched segment has no more edits before it than
-    segments, and likewise after it, which bounds how far it can have shifted. Two edits thus
-    need five keys for most lines, where one index per exact length would need twelve.
-    """
-    length, width = F.col("length"), F.col("width")
-    widths = F.array_distinct(F.array(_width(length, max_edits), _width(length - max_edits, max_edits)))
-    measured = lines.withColumn("length", F.length("line")).select("*", F.posexplode(widths).alias("choice", "width"))
-
-    keys = []
-    for segment in range(max_edits + 1):
-        reach = min(segment, max_edits - segment)
-        start = segment * width if segment == reach else length - (reach + 1) * width
-        for shift in range(-reach, reach + 1):
-            key = F.xxhash64(F.lit(segment), F.substr("line", start + (shift + 1), width))
-            keys.append(record(key=key, is_indexed=(F.col("choice") == 0) & F.lit(shift == 0)))
-    return measured.select("id", F.inline(F.array(*keys)))
-
-
-def _width(length: Column, max_edits: int) -> Column:
-    """An equal share of the length per segment, rounded down to its three leading bits."""
-    share = F.floor(F.greatest(length, F.lit(0)) / (max_edits + 1)).cast("int")
-    dropped = F.greatest(F.length(F.bin(share)) - 3, F.lit(0))
-    return F.call_function("shiftleft", F.call_function("shiftright", share, dropped), dropped)
-
-
-def _split_crowded(keys: Column, line: Column, max_edits: int) -> Column:
-    """Replace each crowded key by one key per class of characters.
-
-    An edit touches two characters at most. Of 2k + 1 classes, k edits therefore leave one whose
-    characters spell the same in both lines, however much else the lines of the bucket have in common.
-    """
-    classes = 2 * max_edits + 1
-
-    def spellings(codes: Column) -> Column:
-        def spelling(kind: Column) -> Column:
-            return F.xxhash64(kind, F.filter(codes, lambda code: code % classes == kind))
-
-        return F.transform(F.sequence(F.lit(0), F.lit(classes - 1)), spelling)
-
-    def split(spelt: Column) -> Column:
-        def finer(entry: Column) -> Column:
-            hashes = F.transform(spelt, lambda spelling: F.xxhash64(entry["key"], spelling))
-            own = F.when(entry["is_crowded"], hashes).otherwise(F.array(entry["key"]))
-            return F.transform(own, lambda key: record(key=key, is_indexed=entry["is_indexed"]))
-
-        return F.flatten(F.transform(keys, finer))
-
-    codes = F.array_remove(F.transform(F.split(line, ""), lambda character: F.ascii(character)), 0)
-    return let(F.when(F.array_contains(keys["is_crowded"], True), let(codes, spellings)), split)
+    met = attach(keys, buckets.where("size > 1 AND has_entry"), "key").groupBy("id")
+    met = met.agg(F.collect_set(F.struct("key", "is_indexed")).alias("keys"), F.max("size").alias("size"))
+    met, size = materialize(met, free_shuffles=True).frame, F.col("size").cast("double")
+    return materialize(
+        lines.join(met, "id").withColumn("parities", F.when(size > crowded, parities(F.col("line")))),
+        F.count("parities").alias("crowded"),
+        F.bool_or(is_worth_splitting(size * size, size, max_edits)).alias("is_worth_splitting"),
+        free_shuffles=True,
+    )
+
+
+def _variants_of_neighbours(rows: DataFrame, max_edits: int) -> DataFrame:
+    """The ids with an earlier line close by in sorted order. The others are sorted again while that halves them."""
+    own = F.struct("id", "line", "parities")
+    in_order = Window.partitionBy("range").orderBy("line")
+    around = F.array(*(F.lag(own, by).over(in_order) for by in range(-NEIGHBOURS, NEIGHBOURS + 1) if by))
+    is_variant = F.exists("around", lambda by: _is_close(by["line"], by["parities"], by["id"] < F.col("id"), max_edits))
+    found = []
+    while True:
+        ranged = rows.select("id", "line", "parities").repartitionByRange("line")
+        ranged = ranged.withColumn("range", F.spark_partition_id()).withColumn("around", around)
+        judged = ranged.select("id", "line", "parities", is_variant.alias("is_variant"))
+        judged = materialize(judged, F.count_if("is_variant").alias("variants"), free_shuffles=True)
+        found.append(judged.frame.where("is_variant").select("id"))
+        if 2 * judged.metrics["variants"] <= judged.rows:
+            return stack(*found)
+        rows = judged.frame.where("NOT is_variant")
+
+
+def _close_pairs(meeting: Snapshot, rows: DataFrame, max_edits: int) -> DataFrame:
+    """Rows beside each ``other`` within ``max_edits``, if the later of the two ``is_open``; some more than once."""
+    entries = rows.select("id", "is_open", "line", "parities", F.inline("keys"))
+    if meeting.metrics["is_worth_splitting"]:
+        # A line that comes after all open lines of a bucket has nothing to do there.
+        lasts = entries.where("is_open").groupBy("key").agg(F.max("id").alias("last_open"))
+        needed = attach(entries, lasts, "key").where("id <= last_open").drop("parities", "last_open")
+        entries = split_crowded(materialize(needed, free_shuffles=True).frame, max_edits).join(rows.drop("keys"), "id")
+    # Open lines probe all indexed lines, and the others only the open ones.
+    entries, own = entries.withColumn("length", F.length("line")), ("id", "is_open", "line", "parities", "length")
+    probes = entries.selectExpr("key", "is_open AS lane", *own)
+    lanes = "explode(array_distinct(array(true, NOT is_open))) AS lane"
+    index = entries.where("is_indexed").selectExpr("key", lanes, *(f"{name} AS other_{name}" for name in own))
+
+    longer_by, is_later = F.col("length") - F.col("other_length"), F.col("id") > F.col("other_id")
+    is_due = longer_by.between(1, max_edits) | ((longer_by == 0) & is_later)
+    is_due &= F.when(is_later, F.col("is_open")).otherwise(F.col("other_is_open"))
+    is_close = _is_close(F.col("other_line"), F.col("other_parities"), is_due, max_edits)
+    return balanced_join(probes, index, ["key", "lane"]).where(is_close)
+
+
+def _is_close(other_line: Column, other_parities: Column, is_due: Column, max_edits: int) -> Column:
+    """Whether a pair ``is_due`` and within ``max_edits``. A CASE keeps the cheap tests first."""
+    is_possible = F.coalesce(may_be_within(F.col("parities"), other_parities, max_edits), F.lit(True))
+    is_within = bounded_edit_distance(F.col("line"), other_line, max_edits) <= max_edits
+    return F.when(is_possible & is_due, is_within).otherwise(False)

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from edgeloom.llm.documents import Corpus
-from edgeloom.llm.edit_join import edit_join
+from edgeloom.llm.edit_join import later_variants
 from edgeloom.llm.expressions import count_to, let
 from edgeloom.runtime.skew import attach
 from edgeloom.runtime.snapshots import materialize, scoped
@@ -57,8 +57,8 @@ def _removals(corpus: Corpus, max_edits: int, min_chars: int) -> DataFrame:
 
     firsts = different.where("n > 1").select("digest", F.col("id").alias("first"))
     copies = attach(lines.drop("line"), firsts, "digest").where(F.col("id") != F.col("first"))
-    variants = edit_join(different.where(F.length("line") >= min_chars), max_edits)
-    cut = copies.selectExpr("id", "true AS is_exact").union(variants.selectExpr("other_id", "false")).distinct()
+    variants = later_variants(different.where(F.length("line") >= min_chars), max_edits)
+    cut = copies.selectExpr("id", "true AS is_exact").union(variants.selectExpr("id", "false")).distinct()
     removals = cut.groupBy(F.struct("id.id", "id.version").alias("_doc")).agg(
         F.expr("count_if(is_exact) AS n_exact"),
         F.expr("count_if(NOT is_exact) AS n_near"),

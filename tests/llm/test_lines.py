@@ -1,11 +1,11 @@
 import random
-from itertools import combinations
 
 import pytest
 from pyspark.sql import functions as F
 
-from edgeloom.llm.edit_distance import bounded_edit_distance
-from edgeloom.llm.edit_join import _meeting_rows, edit_join
+from edgeloom.llm import segments
+from edgeloom.llm.edit_distance import bounded_edit_distance, may_be_within, parities
+from edgeloom.llm.edit_join import edit_join, later_variants
 from edgeloom.llm.lines import drop_repeated_lines, remove_repeated_lines
 from tests.comparison import assert_same_rows
 from tests.graphs import table
@@ -37,28 +37,40 @@ def test_the_banded_distance_equals_the_full_one(spark, max_edits):
     rows = table(spark, pairs + list(zip(texts, texts[1:])), "a string, b string")
     full = F.least(F.levenshtein("a", "b"), F.lit(max_edits + 1))
     assert rows.where(~bounded_edit_distance(F.col("a"), F.col("b"), max_edits).eqNullSafe(full)).collect() == []
+    is_possible = may_be_within(parities(F.col("a")), parities(F.col("b")), max_edits)
+    assert rows.where((full <= max_edits) & ~is_possible).collect() == []
 
 
-@pytest.mark.parametrize("max_edits, crowded", [(1, 32), (2, 2), (3, 10**6)])
-def test_the_join_finds_exactly_the_close_pairs(spark, tiny_tasks, max_edits, crowded):
+@pytest.mark.parametrize("max_edits, crowded, row_cost", [(1, 32, 1), (2, 2, 1), (3, 10**6, 200)])
+def test_the_join_finds_exactly_the_close_pairs(spark, monkeypatch, max_edits, crowded, row_cost):
+    monkeypatch.setattr(segments, "ROW_COST", row_cost)
+    monkeypatch.setattr("edgeloom.runtime.skew.PAIRS_PER_TILE", 100)
     draw = random.Random(max_edits)
     bases = ["".join(draw.choices("abcdé ", k=size)) for size in (0, 2, 5, 8, 16, 24, 30, 32, 36, 40, 48)] + ["ab" * 12]
     lines = sorted({mistyped(draw, base, draw.randint(0, max_edits)) for base in bases for _ in range(12)})
-    close = [
-        (one, other, distance)
-        for (one, left), (other, right) in combinations(enumerate(lines), 2)
-        if abs(len(left) - len(right)) <= max_edits and (distance := edit_distance(left, right)) <= max_edits
-    ]
-    rows = table(spark, [*enumerate(lines), (-1, None)], "id long, line string")
-    assert_same_rows(edit_join(rows, max_edits, crowded), close)
-
-
-def test_lines_that_share_only_boilerplate_do_not_meet(spark):
-    draw = random.Random(8)
-    opening = prose(draw, 30)
-    lines = table(spark, [(n, f"{opening} {prose(draw, 12)[:45]}") for n in range(2000)], "id long, line string")
-    buckets = _meeting_rows(lines, max_edits=2, crowded=32).select(F.inline("keys")).groupBy("key").count()
-    assert buckets.selectExpr("sum(count * (count - 1) / 2)").first()[0] < 2000**2 / 2 / 20
+    codes = [mistyped(draw, code, draw.randint(0, 2)) for code in prose(draw, 60).split() * 3]
+    lines += sorted({f"a made-up opening that all these share, {code} and a common end" for code in codes})
+    draw.shuffle(lines)
+    rows = table(spark, [*enumerate(lines), (-1, None)], "id long, line string").coalesce(2)
+    all_pairs = rows.join(rows.toDF("other_id", "other"), F.expr("id < other_id"))
+    close = all_pairs.selectExpr("id", "other_id", "levenshtein(line, other) AS d").where(F.col("d") <= max_edits)
+    assert_same_rows(edit_join(rows, max_edits, crowded), close.collect())
+    assert_same_rows(later_variants(rows, max_edits, crowded), close.select("other_id").distinct().collect())
+
+
+@pytest.mark.parametrize("digits", [4, 12], ids=["many_variants_each", "hardly_any"])
+def test_the_lines_of_one_template_are_not_paired_up(spark, monkeypatch, digits):
+    def counting_join(probes, index, keys):
+        sizes = probes.groupBy(keys).count().join(index.groupBy(keys).agg(F.count("*").alias("entries")), keys)
+        met.append(sizes.selectExpr("sum(count * entries)").first()[0])
+        return probes.join(index, keys)
+
+    monkeypatch.setattr("edgeloom.llm.edit_join.balanced_join", counting_join)
+    met, numbers = [], random.Random(8).sample(range(10 ** (digits - 1), 10**digits), 6000)
+    lines = [f"This made-up footer says that the page was served as number {number}." for number in numbers]
+    found = later_variants(table(spark, enumerate(lines), "id long, line string")).count()
+    assert found > 5980 if digits == 4 else found < 10
+    assert met[0] < 6000**2 / 100
 
 
 def test_removal_equals_brute_force(spark):
