@@ -29,7 +29,8 @@ def weak_points(graph: Graph) -> DataFrame:
         "2L AS pieces",
         "least(below, total - below) AS cut_off",
     )
-    around = pieces_around(tree).groupBy("id").agg(F.expr("count(*) AS pieces"), F.expr("sum(size) - max(size) cut_off"))
+    figures = F.expr("count(*) AS pieces"), F.expr("sum(size) - max(size) AS cut_off")
+    around = pieces_around(tree).groupBy("id").agg(*figures)
     return stack(bridges, around.where("pieces > 1").withColumn("kind", F.lit("vertex")))
 
 

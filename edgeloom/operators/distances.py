@@ -36,10 +36,12 @@ def landmark_distances(graph: Graph, landmarks: Sequence[VertexId]) -> DataFrame
     with Adjacency(graph.reverse().arcs(), load=len(landmarks) / width) as adjacency:
         reached = Relaxation(adjacency, {label: F.col(label) + 1 for label in labels}, keys).run(seeds)
 
-    found = reached.select("id", *keys, F.posexplode(F.array(*labels)).alias("slot", "hops")).dropna()
-    landmark = listed[F.col("slot") + F.col("offset") if keys else F.col("slot")]
-    entries = F.sort_array(F.collect_list(F.struct(landmark, "hops")))
-    maps = found.groupBy("id").agg(F.map_from_entries(entries).alias("distances"))
+    offset = F.col("offset").cast("int") if keys else F.lit(0)
+    pairs = [F.struct(F.get(listed, offset + slot), F.col(label).alias("hops")) for slot, label in enumerate(labels)]
+    found = reached.select("id", F.filter(F.array(*pairs), lambda pair: pair["hops"].isNotNull()).alias("entries"))
+    if keys:
+        found = found.groupBy("id").agg(F.flatten(F.collect_list("entries")).alias("entries"))
+    maps = found.select("id", F.map_from_entries(F.sort_array("entries")).alias("distances"))
     return graph.annotate(maps).withColumn("distances", F.coalesce("distances", F.create_map()))
 
 

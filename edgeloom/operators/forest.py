@@ -43,7 +43,7 @@ class Forest:
         return values
 
     def meeting_depths(self, pairs: DataFrame) -> DataFrame:
-        """For vertices ``one`` and ``other`` of one tree and ``depth``: that of their lowest common ancestor instead."""
+        """Replace ``one`` and ``other`` and their equal ``depth`` by the depth of their lowest common ancestor."""
         for level, jump in reversed(list(enumerate(self._jumps))):
             for end in ("one", "other"):
                 pairs = attach(pairs, jump.toDF(end, f"{end}_up"), end, "left")

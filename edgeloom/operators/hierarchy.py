@@ -54,7 +54,8 @@ def chart_levels(graph: Graph) -> DataFrame:
     between = materialize(arcs.selectExpr("src_unit AS src", "dst_unit AS dst").where("src != dst").distinct())
 
     managed = between.frame.selectExpr("dst AS id").distinct()
-    seeds = units.where("id = unit_id").join(managed, "id", "left_anti").selectExpr("id", "0L AS height", "id AS top_id")
+    tops = units.where("id = unit_id").join(managed, "id", "left_anti")
+    seeds = tops.selectExpr("id", "0L AS height", "id AS top_id")
     with Adjacency(between) as adjacency:
         # Units form no cycle, so the least height is that of the longest way down.
         placed = Relaxation(adjacency, {"height": F.col("height") - 1, "top_id": F.col("top_id")}).run(seeds)

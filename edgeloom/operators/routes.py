@@ -217,4 +217,5 @@ def _outward_steps(adjacency: Adjacency, labels: DataFrame, fronts: list[_Fronts
             steps.append(F.when(is_tight & is_near[label], F.col(label) == F.col("head")[label]))
     arcs = attach(adjacency.send(labels), labels.select(F.col("id").alias("dst"), F.struct("*").alias("head")), "dst")
     kinds = arcs.select("src", "dst", F.posexplode(F.array(*steps)).alias("kind", "is_free")).dropna()
-    return kinds.selectExpr("int(kind div 2) mode", "kind % 2 = 0 AS to_origin", "dst AS head", "src AS next", "is_free")
+    side = "int(kind div 2) AS mode", "kind % 2 = 0 AS to_origin"
+    return kinds.selectExpr(*side, "dst AS head", "src AS next", "is_free")

@@ -88,7 +88,8 @@ class SharedNeighbours:
         counts = [self._listed.where("NOT is_barred").withColumn("pairs", F.lit(1))]
         if self._sets is not None:
             sizes = self._sets.groupBy("hubs").agg(F.count("*").alias("pairs"))
-            twice = self._listed.where("hub_shared > 0").selectExpr("hub_shared shared", "hub_weight weight", "-1 pairs")
+            # The sets count every pair that shares a hub, so the listed ones are taken off again.
+            twice = self._listed.selectExpr("hub_shared shared", "hub_weight weight", "-1 pairs").where("shared > 0")
             counts += [attach(self._overlaps(), sizes, "hubs"), twice]
         grouped = self._figures(stack(*counts), "pairs").groupBy("shared", "affinity", *self._flags)
         return grouped.agg(F.sum("pairs").alias("pairs")).where("pairs > 0")

@@ -70,8 +70,8 @@ class LiveTable(ABC):
         another store. A stream that is resumed keeps the store that it began with.
         """
         settings = {name: self.spark.conf.get(name, value) for name, value in STATE_SETTINGS.items()}
-        writer = with_settings(self.changes(stream), settings).writeStream.outputMode("update").foreachBatch(self._apply)
-        writer = writer.option("checkpointLocation", f"{self.folder}/checkpoint")
+        writer = with_settings(self.changes(stream), settings).writeStream.outputMode("update")
+        writer = writer.foreachBatch(self._apply).option("checkpointLocation", f"{self.folder}/checkpoint")
         return [(writer.trigger(**trigger) if trigger else writer).start()]
 
     def catch_up(self, stream: DataFrame) -> DataFrame:

@@ -141,7 +141,8 @@ def test_file_jobs_take_empty_and_awkward_files(spark, tmp_path, names):
 
 
 def test_weekly_figures_come_from_the_cached_graph(spark, tmp_path):
-    table(spark, [trip(1, 3), trip(2, 3, "B", "B"), trip(3, 3, "A", "?")], SCHEMAS["trips"]).write.parquet(f"{tmp_path}/t")
+    rides = [trip(1, 3), trip(2, 3, "B", "B"), trip(3, 3, "A", "?")]
+    table(spark, rides, SCHEMAS["trips"]).write.parquet(f"{tmp_path}/t")
     network = WeeklyNetwork(table(spark, "ABC", "name string"), spark.read.parquet(f"{tmp_path}/t"))
     assert not network.is_cached
     with network:

@@ -120,7 +120,8 @@ def test_predicted_links_do_not_depend_on_what_counts_as_a_hub(spark, monkeypatc
     pairs = [(hub, other) for hub, size in enumerate((300, 280, 40)) for other in draw.sample(people, size)]
     pairs += [(person, (person + draw.randint(1, 9)) % 400) for person in draw.choices(people, k=500)]
     rows = [(*pair, draw.random() < 0.95, datetime(2024, 3, draw.choice([1] * 19 + [20]))) for pair in pairs]
-    graph = Graph(table(spark, people, "id long"), table(spark, rows, "src long, dst long, tie boolean, at timestamp_ntz"))
+    edges = table(spark, rows, "src long, dst long, tie boolean, at timestamp_ntz")
+    graph = Graph(table(spark, people, "id long"), edges)
 
     def predicted(hub_degree, max_hubs):
         monkeypatch.setattr(suggestions, "HUB_DEGREE", hub_degree)
@@ -133,7 +134,8 @@ def test_predicted_links_do_not_depend_on_what_counts_as_a_hub(spark, monkeypatc
 
 
 def test_the_named_embeddings_bring_linked_people_together(spark, small_data):
-    vectors = {row.id: np.array(row.embedding) for row in sorted(queries.person_embeddings(spark, small_data).collect())}
+    embedded = queries.person_embeddings(spark, small_data)
+    vectors = {row.id: np.array(row.embedding) for row in embedded.orderBy("id").collect()}
     linked = np.array([vectors[src] @ vectors[dst] for src, dst in social_graph(spark, small_data).links().collect()])
     strangers = [vectors[a] @ vectors[b] for a, b in np.random.default_rng(0).choice(list(vectors), (2000, 2))]
     assert (linked[:, None] > strangers).mean() > 0.8

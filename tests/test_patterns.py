@@ -99,6 +99,7 @@ def test_pairs_around_hubs_are_all_counted(spark, tiny_tasks):
 def test_chains_through_a_hot_key_read_narrow_tables_once(spark, small_data, monkeypatch, stored_plans):
     monkeypatch.setattr(skew, "PAIRS_PER_TILE", 50)
     first, *later = stored_plans(two_hop_chains(spark, small_data))
-    assert set(re.findall("ReadSchema: struct<(.*)>", first)) == {"id:bigint", "src:bigint,dst:bigint,relationship:string"}
+    columns = set(re.findall("ReadSchema: struct<(.*)>", first))
+    assert columns == {"id:bigint", "src:bigint,dst:bigint,relationship:string"}
     assert "_left_bands" in later[-1]
     assert not any(small_data in plan for plan in later)
