@@ -30,7 +30,8 @@ def segment_keys(lines: DataFrame, max_edits: int) -> DataFrame:
     """
     length, width = F.col("length"), F.col("width")
     widths = F.array_distinct(F.array(_width(length, max_edits), _width(length - max_edits, max_edits)))
-    measured = lines.withColumn("length", F.length("line"))
+    # With four bytes per character, a substring is found without walking the line.
+    measured = lines.withColumn("wide", F.encode("line", "UTF-32")).selectExpr("*", "int(length(wide) div 4) AS length")
     measured = measured.select("*", F.posexplode(widths).alias("choice", "width"))
 
     keys = []
@@ -38,7 +39,7 @@ def segment_keys(lines: DataFrame, max_edits: int) -> DataFrame:
         reach = min(segment, max_edits - segment)
         start = segment * width if segment == reach else length - (reach + 1) * width
         for shift in range(-reach, reach + 1):
-            key = F.xxhash64(F.lit(segment), F.substr("line", start + shift + 1, width))
+            key = F.xxhash64(F.lit(segment), F.substr("wide", 4 * (start + shift) + 1, 4 * width))
             keys.append(record(key=key, start=start + shift, is_indexed=(F.col("choice") == 0) & F.lit(shift == 0)))
     return measured.select(*lines.columns, "width", F.inline(F.array(*keys)))
 
