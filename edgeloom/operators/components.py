@@ -93,9 +93,8 @@ def _spread_marks(arcs: Snapshot, phase: int, max_iterations: int) -> tuple[Data
     steps = min(STEPS_PER_CONTRACTION, max_iterations - STEPS_PER_CONTRACTION * phase)
     if steps <= 0:
         raise NotConverged(max_iterations)
-    ids = arcs.frame.selectExpr("src AS id").distinct()
-    seeds = ids.withColumn("mark", _random_mark(ids, phase) if phase else F.col("id"))
     with Adjacency(arcs) as adjacency:
+        seeds = adjacency.senders.withColumn("mark", _random_mark(adjacency.senders, phase) if phase else F.col("id"))
         marks, are_final = Relaxation(adjacency, {"mark": F.col("mark")}).advance(seeds, steps)
     return marks.select("id", _as_key(marks, "mark")), are_final
 
@@ -154,11 +153,11 @@ def _without_dead_ends(arcs: DataFrame) -> DataFrame:
 def _first_relatives(arcs: Snapshot, seed: int, max_iterations: int) -> DataFrame:
     """Per ``id``, the marks of its first ``ancestor`` and first ``descendant``, itself included."""
     offers = {"ancestor": F.expr("IF(forward, ancestor, NULL)"), "descendant": F.expr("IF(forward, NULL, descendant)")}
-    ids = arcs.frame.selectExpr("src AS id").distinct()
     # The first pass puts the busiest vertex first, whose marks cover a giant component in the fewest steps.
     busiest = None if seed else arcs.frame.groupBy("src").count().orderBy(F.desc("count"), "src").first()
-    seeds = ids.withColumns(dict.fromkeys(offers, _random_mark(ids, seed, busiest.src if busiest else None)))
     with Adjacency(arcs) as adjacency:
+        mark = _random_mark(adjacency.senders, seed, busiest.src if busiest else None)
+        seeds = adjacency.senders.withColumns(dict.fromkeys(offers, mark))
         marks = Relaxation(adjacency, offers).run(seeds, max_iterations)
     return materialize(marks.select("id", *(_as_key(marks, name) for name in offers))).frame
 

@@ -37,7 +37,8 @@ class Adjacency:
     are cut into shards, and the hub's state is copied to each.
 
     ``keys`` are further columns on which state and edges must agree. ``load`` is the expected
-    number of state rows per vertex; it raises the number of partitions.
+    number of state rows per vertex; it raises the number of partitions. ``senders`` has each ``id``
+    with an edge once, straight from the cache.
     """
 
     def __init__(self, edges: DataFrame | Snapshot, keys: Sequence[str] = (), load: float = 1):
@@ -58,6 +59,7 @@ class Adjacency:
             placed_by = [*self._sender, "_shard"]
         placed = rows.repartition(self.partitions, *placed_by).sortWithinPartitions(*placed_by)
         self._cleanup.callback(with_fixed_layout(placed, self.partitions).persist().unpersist)
+        self.senders = placed.where("dst IS NULL").selectExpr(*keys, "src AS id")
         self._layout = placed.withColumnsRenamed({name: f"_at_{name}" for name in placed_by}).hint("merge")
         self._is_own_edge = F.expr(" AND ".join(f"{name} = _at_{name}" for name in placed_by))
 
