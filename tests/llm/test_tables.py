@@ -15,7 +15,9 @@ from edgeloom.llm.records import read_records, write_records
 from edgeloom.llm.simhash import drop_near_duplicates, near_duplicate_groups
 from edgeloom.llm.substrings import remove_repeated_passages
 from edgeloom.llm.token_counts import count_tokens
+from edgeloom.runtime import snapshots
 from edgeloom.runtime.storage import scratch_path
+from tests.comparison import assert_same_rows
 from tests.graphs import table
 from tests.llm.corpora import documents, prose
 
@@ -71,3 +73,19 @@ def test_clashing_columns_empty_tables_and_plans(spark, stored_plans, name):
 
     empty = operator(rows.where("doc_id < 0"))
     assert empty.dtypes == result.dtypes and empty.collect() == []
+
+
+@pytest.mark.parametrize("name", ["passages", "lines", "simhash", "packing"])
+def test_losing_all_shuffle_output_after_each_step_changes_nothing(spark, monkeypatch, name):
+    def lose_the_executor(frame, metrics, observe=snapshots._observe):
+        environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+        return observe(frame, metrics)
+
+    environment, (operator, _) = spark._jvm.org.apache.spark.SparkEnv.get(), OPERATORS[name]
+    text = prose(random.Random(19), 500)
+    rows = documents(spark, [(1, text), (2, f"{text}x"), (3, text)])
+    # The last row ends in bytes that are not UTF-8, made up to show that they stop no operator.
+    rows = rows.union(rows.where("doc_id = 1").selectExpr("4", "text || string(x'FFC3')")).repartition(2, "doc_id")
+    expected = operator(rows).collect()
+    monkeypatch.setattr(snapshots, "_observe", lose_the_executor)
+    assert_same_rows(operator(rows), expected)
