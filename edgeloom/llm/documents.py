@@ -5,7 +5,6 @@ from pyspark.sql import functions as F
 
 from edgeloom.graph import require_columns
 from edgeloom.llm.expressions import record
-from edgeloom.runtime.skew import attach
 
 LAST_ID = 2**63 - 1
 DOCUMENT_KEY = "_doc struct<id: long, version: long>"
@@ -34,17 +33,21 @@ class Corpus:
             name if name in ("doc_id", "text") else f"_own_{number}": name
             for number, name in enumerate(documents.columns)
         }
-        key = record(id=F.coalesce(F.col("doc_id").cast("long"), F.lit(LAST_ID)), version=F.xxhash64("text"))
-        self.rows = documents.toDF(*self._names).withColumn("_doc", key)
+        self._id, self._version = F.coalesce(F.col("doc_id").cast("long"), F.lit(LAST_ID)), F.xxhash64("text")
+        self.rows = documents.toDF(*self._names).withColumn("_doc", record(id=self._id, version=self._version))
         self.other_columns = [name for name in self._names if name != "text"]
 
     def texts(self) -> DataFrame:
         """Just ``_doc`` and a ``text`` that is never null."""
         return self.rows.select("_doc", whole_text().alias("text"))
 
-    def with_facts(self, facts: DataFrame) -> DataFrame:
-        """``rows`` beside the row of ``facts`` for their ``_doc``, or nulls."""
-        return attach(self.rows, facts, "_doc", "left")
+    def with_facts(self, facts: DataFrame, how: str = "left") -> DataFrame:
+        """The caller's columns beside the row of ``facts`` for their ``_doc``.
+
+        The key is not a column of the shuffle, so several such joins in one plan can share a single one.
+        """
+        is_own = (self._id == F.col("_doc.id")) & (self._version == F.col("_doc.version"))
+        return self.rows.drop("_doc").join(facts, is_own, how)
 
     def restore(self, rows: DataFrame, *added: str) -> DataFrame:
         """The caller's columns under their own names, followed by the ``added`` ones."""

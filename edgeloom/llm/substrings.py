@@ -45,9 +45,9 @@ def remove_repeated_passages(
     if window < 1:
         raise ValueError("A window needs at least one word")
     corpus = Corpus(documents)
-    spans = _repeated_spans(corpus.rows.select("_doc", valid_text()), window, shard_words, crowded)
+    spans = _repeated_spans(corpus, window, shard_words, crowded)
     merged = spans.groupBy("_doc").agg(_merge(F.collect_set(F.struct("start", "end"))).alias("removed"))
-    rows = corpus.with_facts(materialize(merged, free_shuffles=True).frame)
+    rows = corpus.with_facts(merged)
     removed = F.coalesce("removed", F.array())
     results = {
         "text": F.when(F.size(removed) > 0, _without(F.col("text"), removed)).otherwise(F.col("text")),
@@ -58,9 +58,9 @@ def remove_repeated_passages(
     return corpus.restore(rows.withColumns(results), "n_words", "n_removed", "removed")
 
 
-def _repeated_spans(texts: DataFrame, window: int, shard_words: int, crowded: int) -> DataFrame:
+def _repeated_spans(corpus: Corpus, window: int, shard_words: int, crowded: int) -> DataFrame:
     """``_doc``, ``start`` and ``end`` of spans that together hold exactly the repeated windows."""
-    passages = _recurring_passages(texts, window)
+    passages = _recurring_passages(corpus.rows.select("_doc", valid_text()), window)
     originals = passages.where(~F.col("is_copy"))
     rivals = originals.groupBy("anchor").agg(_in_several_documents(), (F.count("*") > crowded).alias("is_crowded"))
     contested = materialize(
@@ -70,7 +70,7 @@ def _repeated_spans(texts: DataFrame, window: int, shard_words: int, crowded: in
         free_shuffles=True,
     )
     found = [passages.where("is_copy")]
-    quoted = _with_words(contested.frame, texts)
+    quoted = _with_words(contested.frame, corpus)
     if contested.metrics["crowded"]:
         quoted = materialize(quoted, free_shuffles=True).frame
         found.append(_mark_copies(_single_windows(quoted.where("is_crowded"), window)).where("is_copy"))
@@ -104,7 +104,7 @@ def _mark_copies(passages: DataFrame) -> DataFrame:
     return attach(passages, firsts, "content").withColumn("is_copy", F.col("_doc.id") > F.col("first_id"))
 
 
-def _with_words(passages: DataFrame, texts: DataFrame) -> DataFrame:
+def _with_words(passages: DataFrame, corpus: Corpus) -> DataFrame:
     """Add each passage's ``text``, splitting a document only once."""
 
     def quote(words: Column, passage: Column) -> Column:
@@ -113,7 +113,7 @@ def _with_words(passages: DataFrame, texts: DataFrame) -> DataFrame:
 
     wanted = passages.groupBy("_doc").agg(F.collect_set(F.struct(*passages.drop("_doc").columns)).alias("passages"))
     quoted = let(words_of(F.col("text")), lambda words: F.transform("passages", lambda passage: quote(words, passage)))
-    return attach(texts, wanted, "_doc").select("_doc", F.inline(quoted))
+    return corpus.with_facts(wanted, "inner").select("_doc", F.inline(quoted))
 
 
 def _single_windows(passages: DataFrame, window: int) -> DataFrame:

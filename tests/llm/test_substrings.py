@@ -1,4 +1,5 @@
 import random
+import re
 
 import numpy as np
 import pytest
@@ -7,7 +8,9 @@ from hypothesis import strategies as st
 
 from edgeloom.llm.batches import running_total
 from edgeloom.llm.fm_index import FMIndex, WaveletTree
+from edgeloom.llm.queries import substring_dedup
 from edgeloom.llm.substrings import remove_repeated_passages
+from tests.comparison import physical_plan
 from tests.llm.corpora import documents, prose, rank, with_odd_rows, words
 
 OWNED_TEXTS = st.lists(st.tuples(st.integers(0, 4), st.text("abc", max_size=24)), min_size=1, max_size=7)
@@ -84,3 +87,10 @@ def test_what_is_kept_keeps_its_layout(spark):
     rows = [(1, "a b c"), (2, " x\ty\n\na  b c z\n"), (3, None), (4, "a b  q ")]
     result = remove_repeated_passages(documents(spark, rows), window=3)
     assert dict(result.select("doc_id", "text").collect()) == {1: "a b c", 2: " x\ty\n\nz\n", 3: None, 4: "a b  q "}
+
+
+def test_the_texts_are_shuffled_only_once(spark, medium_data, set_conf):
+    set_conf("spark.sql.autoBroadcastJoinThreshold", "-1")
+    result = substring_dedup(spark, medium_data)
+    result.collect()
+    assert re.search(r"ReusedExchange \[doc_id#\d+L, text#", physical_plan(result))
