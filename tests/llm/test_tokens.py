@@ -22,7 +22,7 @@ from tests.comparison import assert_same_rows
 from tests.graphs import table
 from tests.llm.corpora import documents, library_ids, prose, rank, tokenizer_path, with_odd_rows
 
-FRAGMENTS = [*"ab1.'sé漢🙂 \n\t\r\x1c\x85\xa0 　﻿", " ", "  ", "'ll", "<|endoftext|>"]
+FRAGMENTS = [*"ab1.,'sé漢🙂 \n\t\r\x1c\x85\xa0 　﻿", " ", "  ", "'ll", "<|endoftext|>"]
 TEXTS = st.lists(st.lists(st.sampled_from(FRAGMENTS), max_size=30).map("".join) | st.text(), min_size=1, max_size=4)
 
 
