@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from edgeloom.graph import Graph
 from edgeloom.operators.components import connected_components, merged_labels
+from edgeloom.runtime.snapshots import scoped
 from edgeloom.sources.batch_table import BatchTable
 
 
@@ -14,13 +15,18 @@ class ComponentTable:
     def __init__(self, spark: SparkSession, path: str):
         self._table = BatchTable(spark, path, _smallest_label)
 
+    @scoped
     def build(self, graph: Graph) -> None:
         """Store the labels of the whole graph as batch 0."""
         if not self._table.has_batch(0):
             self._table.replace(connected_components(graph).select("id", "component"), 0)
 
+    @scoped
     def update(self, new_edges: DataFrame, batch: int) -> None:
-        """Apply the next batch, numbered from 1. Reads no old edge, and writes only the labels that change."""
+        """Apply the next batch, numbered from 1. Reads no old edge, and writes only the labels that change.
+
+        A batch that skips a number is refused.
+        """
         if not self._table.has_batch(batch):
             self._table.add(merged_labels(self.labels(), new_edges), batch)
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from edgeloom.runtime.skew import attach
-from edgeloom.runtime.snapshots import materialize
+from edgeloom.runtime.snapshots import materialize, scoped
 from edgeloom.sources.batch_table import BatchTable
 from edgeloom.sources.dataset import SCHEMAS
 from edgeloom.sources.files import read_typed_csv
@@ -31,6 +31,7 @@ class IngestedTrips:
     quarantine: DataFrame
 
 
+@scoped
 def ingest_trips(
     spark: SparkSession, trips_path: str, stations: DataFrame, output_dir: str, **csv_options
 ) -> IngestedTrips:
@@ -48,7 +49,6 @@ def ingest_trips(
     accepted = versions.frame.where("status = 'accepted'").drop("status")
     quarantine.replace(versions.frame.where("status != 'accepted'"), batch)
     edges.replace(accepted.withColumnsRenamed({"start_station": "src", "end_station": "dst"}), batch)
-    versions.discard()
     return read_ingested(spark, output_dir)
 
 

@@ -49,16 +49,19 @@ class Snapshot:
         file_system.delete(location, True)
 
 
-def scoped(operator: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
-    """Make an operator delete, when it returns or fails, the snapshots it made that its result does not read."""
+def scoped(operator: Callable) -> Callable:
+    """Make an operator delete, when it returns or fails, the snapshots it made that its result does not read.
+
+    A result that is not a DataFrame must not depend on any.
+    """
 
     @wraps(operator)
-    def run(*arguments, **options) -> DataFrame:
+    def run(*arguments, **options):
         made, needed = [], set()
         token = _scope.set(made)
         try:
             result = operator(*arguments, **options)
-            needed = paths_read_by(result) if made else needed
+            needed = paths_read_by(result) if made and isinstance(result, DataFrame) else needed
             return result
         finally:
             _scope.reset(token)
