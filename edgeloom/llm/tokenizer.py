@@ -2,9 +2,8 @@
 
 import json
 import os
-from array import array
+import re
 from dataclasses import dataclass
-from functools import partial
 from itertools import chain
 from pathlib import Path
 
@@ -45,9 +44,9 @@ class Vocabulary:
 class Encoder:
     """Gives exactly the library's ids for whole texts.
 
-    A plain byte-level tokenizer never merges a word with the white space after it. Its texts are
-    cut there, and each different chunk goes through the library only once, which is several times
-    faster. Any other tokenizer gets the texts as they are.
+    A plain byte-level tokenizer never merges a word with the white space, comma or full stop after
+    it. Its texts are cut there, and each different chunk goes through the library only once, which
+    is several times faster. Any other tokenizer gets the texts as they are.
     """
 
     def __init__(self, definition: str, end_id: int, specials_as_text: bool):
@@ -59,7 +58,7 @@ class Encoder:
         self._tokenizer.encode_special_tokens = specials_as_text
         self._end_id = end_id
         self._token_bytes = _token_bytes(json.loads(definition))
-        self._chunk_ids = WordMemo(partial(_packed_ids, self._tokenizer))
+        self._chunk_ids = WordMemo(self._encode_chunks)
 
     def documents(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, each followed by the end id, and the bounds of each text among them."""
@@ -81,31 +80,43 @@ class Encoder:
 
     def _encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         if self._token_bytes is None:
-            packed, bounds = flat_bytes(pa.array(_packed_ids(self._tokenizer, texts.to_pylist()), pa.binary()))
-            return packed.view(np.uint32), bounds // 4
+            return self._library_ids(texts.to_pylist())
         data, bounds = flat_bytes(texts)
         cuts = _chunk_bounds(data, bounds)
         packed, chunk_bounds = self._chunk_ids(binary_array(data, cuts).view(pa.string()))
         return packed.view(np.uint32), chunk_bounds[np.searchsorted(cuts, bounds)] // 4
 
+    def _encode_chunks(self, chunks: list[str]) -> list[bytes]:
+        """The packed ids of each chunk. A call costs as much as a word, so chunks that cannot merge share one."""
+        texts = []
+        for chunk in chunks:
+            if texts and chunk[0] == " " and not texts[-1][-1].isspace() and len(texts[-1]) < 1000:
+                texts[-1] += chunk
+            else:
+                texts.append(chunk)
+        ids, _ = self._library_ids(texts)
+        _, chunk_bounds = flat_bytes(pa.array(chunks))
+        bounds = np.searchsorted(running_total(self._token_bytes[ids]), chunk_bounds)
+        return binary_array(ids, bounds).to_numpy(zero_copy_only=False).tolist()
 
-def _packed_ids(tokenizer: Tokenizer, texts: list[str]) -> list[bytes]:
-    groups = (texts[first : first + 1024] for first in range(0, len(texts), 1024))
-    encodings = chain.from_iterable(tokenizer.encode_batch_fast(group, add_special_tokens=False) for group in groups)
-    return [array("I", encoding.ids).tobytes() for encoding in encodings]
+    def _library_ids(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        lists = [self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids for text in texts]
+        return np.fromiter(chain.from_iterable(lists), np.uint32), running_total(np.array([*map(len, lists)]))
 
 
 def _chunk_bounds(data: np.ndarray, text_bounds: np.ndarray) -> np.ndarray:
-    """The ends of the texts, and every space or line feed that follows a character known not to be white space.
+    """The ends of the texts, and the places inside them at which a new token is sure to begin.
 
-    Such a character is printable ASCII, or starts with a byte that no white space in UTF-8 starts with.
+    These are a comma or full stop after a to z, and a space or line feed after a character known not
+    to be white space: printable ASCII, or one whose first byte no white space in UTF-8 starts with.
     """
-    spaces = np.flatnonzero((data == 0x20) | (data == 0x0A))
-    spaces = spaces[spaces >= 3]
-    one, two, three = (data[spaces - back] for back in (1, 2, 3))
-    is_safe = (one > 0x20) & (one < 0x7F) | (two >= 0xC3) & (two <= 0xDF) | (three >= 0xE4) & (three <= 0xEF)
+    places = np.flatnonzero(data[3:] <= ord(".")) + 3
+    here, one, two, three = (data[places - back] for back in range(4))
+    follows_ink = (one > 0x20) & (one < 0x7F) | (two >= 0xC3) & (two <= 0xDF) | (three >= 0xE4) & (three <= 0xEF)
+    is_space, is_stop = (here == ord(" ")) | (here == ord("\n")), (here == ord(",")) | (here == ord("."))
     is_cut = np.zeros(len(data) + 1, bool)
-    is_cut[spaces[is_safe]] = is_cut[text_bounds] = True
+    is_cut[places] = is_space & follows_ink | is_stop & (one >= ord("a")) & (one <= ord("z"))
+    is_cut[text_bounds] = True
     return np.flatnonzero(is_cut)
 
 
@@ -120,7 +131,8 @@ def _token_bytes(definition: dict) -> np.ndarray | None:
         and model.get("type") == "BPE"
         and not any(map(model.get, ("dropout", "continuing_subword_prefix", "end_of_word_suffix")))
         and model["vocab"].keys() >= set(ByteLevel.alphabet())
-        and not any(token["lstrip"] or token["rstrip"] or any(map(str.isspace, token["content"])) for token in added)
+        and not any(token[option] for token in added for option in ("lstrip", "rstrip", "single_word"))
+        and not any(re.search(r"[\s.,]", token["content"]) for token in added)
     )
     if not is_plain:
         return None
