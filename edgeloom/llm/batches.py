@@ -1,7 +1,7 @@
 """Helpers for tasks that work on Arrow batches of texts."""
 
 from collections.abc import Callable, Iterable, Iterator
-from itertools import islice, pairwise
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -11,7 +11,7 @@ from pyspark.sql import SparkSession
 # A task works on about this much text at a time, or on one longer document.
 SLICE_BYTES = 4 << 20
 
-# A worker remembers its results for this many different words, which take about 150 MB.
+# A worker remembers its results for this many different words, which take about 35 MB.
 REMEMBERED_WORDS = 1_000_000
 
 # Odd 64-bit constants: the base of the rolling hash, and the multiplier that mixes its bits.
@@ -24,6 +24,8 @@ def slices(batch: pa.RecordBatch, row_bytes: pa.Array) -> Iterator[pa.RecordBatc
     filled = np.cumsum(row_bytes.to_numpy(), dtype=np.int64) // SLICE_BYTES
     for first, end in pairwise([*np.flatnonzero(np.diff(filled, prepend=-1)), len(batch)]):
         yield batch.slice(first, end - first)
+        # Arrow's allocator would otherwise hold on to as much again as the work on one slice needs.
+        pa.default_memory_pool().release_unused()
 
 
 def text_slices(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -78,24 +80,28 @@ def window_hashes(hashes: np.ndarray, size: int) -> np.ndarray:
 class WordMemo:
     """Applies a costly function from words to bytes, once per different word.
 
-    The memory stops growing when it is full. By then it holds the frequent words, since those come early.
+    Words and results are kept in two Arrow arrays, a fifth of the size of a dict. They stop growing
+    when they are full. By then they hold the frequent words, since those come early.
     """
 
-    def __init__(self, convert: Callable[[list[str]], list[bytes]]):
+    def __init__(self, convert: Callable[[list[str]], pa.Array]):
         self._convert = convert
-        self._known: dict[str, bytes] = {}
+        self._words, self._results = pa.array([], pa.string()), pa.array([], pa.binary())
 
     def __call__(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The bytes for all words one after the other, and the bounds of each word among them."""
-        coded = words.dictionary_encode()
-        different = coded.dictionary.to_numpy(zero_copy_only=False)
-        results = pa.array(list(map(self._known.get, different)), pa.binary())
-        is_new = results.is_null()
-        if new_words := different[is_new.to_numpy(zero_copy_only=False)].tolist():
-            converted = self._convert(new_words)
-            self._known.update(islice(zip(new_words, converted), REMEMBERED_WORDS - len(self._known)))
-            results = pc.replace_with_mask(results, is_new, pa.array(converted, pa.binary()))
-        return flat_bytes(results.take(coded.indices))
+        coded = words.cast(pa.string()).dictionary_encode()
+        # The known words probe a table of the batch's few words, which is cheaper to build than the reverse.
+        codes = pc.index_in(self._words, value_set=coded.dictionary).fill_null(-1).to_numpy()
+        rows = np.full(len(coded.dictionary), -1)
+        rows[codes[codes >= 0]] = np.flatnonzero(codes >= 0)
+        results = self._results
+        if len(new := coded.dictionary.filter(rows < 0)):
+            rows[rows < 0] = len(results) + np.arange(len(new))
+            results = pa.concat_arrays([results, self._convert(new.to_numpy(zero_copy_only=False).tolist())])
+            if len(results) <= REMEMBERED_WORDS:
+                self._words, self._results = pa.concat_arrays([self._words, new]), results
+        return flat_bytes(results.take(rows).take(coded.indices))
 
 
 class PerWorker:

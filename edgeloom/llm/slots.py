@@ -6,6 +6,7 @@ A word is classified without its context, so that a passage has one template whe
 import unicodedata
 from array import array
 
+import pyarrow as pa
 import regex
 import xxhash
 
@@ -56,13 +57,11 @@ def canonical_tokens(text: str) -> list[tuple[str, str]]:
     return [_classify(token) for token in TOKEN.findall(unicodedata.normalize("NFKC", text))]
 
 
-def hashed_tokens(words: list[str]) -> list[bytes]:
+def hashed_tokens(words: list[str]) -> pa.Array:
     """For each word, the 64-bit hashes of the form and the value of each of its tokens."""
     digest = xxhash.xxh3_64_intdigest
-    return [
-        array("Q", [digest(part.encode()) for token in canonical_tokens(word) for part in token]).tobytes()
-        for word in words
-    ]
+    hashes = ([digest(part.encode()) for token in canonical_tokens(word) for part in token] for word in words)
+    return pa.array([array("Q", own).tobytes() for own in hashes], pa.binary())
 
 
 def _classify(token: str) -> tuple[str, str]:

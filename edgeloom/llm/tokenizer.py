@@ -86,7 +86,7 @@ class Encoder:
         packed, chunk_bounds = self._chunk_ids(binary_array(data, cuts).view(pa.string()))
         return packed.view(np.uint32), chunk_bounds[np.searchsorted(cuts, bounds)] // 4
 
-    def _encode_chunks(self, chunks: list[str]) -> list[bytes]:
+    def _encode_chunks(self, chunks: list[str]) -> pa.Array:
         """The packed ids of each chunk. A call costs as much as a word, so chunks that cannot merge share one."""
         texts = []
         for chunk in chunks:
@@ -97,7 +97,7 @@ class Encoder:
         ids, _ = self._library_ids(texts)
         _, chunk_bounds = flat_bytes(pa.array(chunks))
         bounds = np.searchsorted(running_total(self._token_bytes[ids]), chunk_bounds)
-        return binary_array(ids, bounds).to_numpy(zero_copy_only=False).tolist()
+        return binary_array(ids, bounds)
 
     def _library_ids(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         lists = [self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids for text in texts]
