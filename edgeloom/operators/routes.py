@@ -201,9 +201,8 @@ def _middles(labels: DataFrame, fronts: list[_Fronts]) -> DataFrame:
 
 def _first_crossings(middles: DataFrame, steps: DataFrame, origin: VertexId) -> DataFrame:
     """The middles that a route enters from before the border. No other has a half that leads to the origin."""
-    entered = steps.where("to_origin").selectExpr("mode", "head AS middle", "true AS is_entered").distinct()
-    marked = middles.join(entered, ["mode", "middle"], "left")
-    return marked.where(F.col("is_entered") | (F.col("middle") == origin)).drop("is_entered")
+    entered = steps.where("to_origin").selectExpr("mode", "head AS middle")
+    return middles.join(entered, ["mode", "middle"], "left_semi").unionByName(middles.where(F.col("middle") == origin))
 
 
 def _outward_steps(adjacency: Adjacency, labels: DataFrame, fronts: list[_Fronts]) -> DataFrame:
