@@ -46,7 +46,8 @@ class Adjacency:
         stored = edges if isinstance(edges, Snapshot) else self._store(edges)
         self.edges = stored.frame
         self.partitions = partitions_for(self.edges.sparkSession, stored.rows * load)
-        self.stride = LONG_STRIDE if stored.rows * load <= self.partitions * LIGHT_TASK_ROWS else SHORT_STRIDE
+        self.is_light = stored.rows * load <= self.partitions * LIGHT_TASK_ROWS
+        self.stride = LONG_STRIDE if self.is_light else SHORT_STRIDE
 
         self._sender = [*keys, "src"]
         senders, self._hubs = self._find_senders(stored)

@@ -65,7 +65,9 @@ def test_unfinished_labels_are_never_returned(spark, operator):
         operator(chain(60).graph(spark).undirected(), max_iterations=2)
 
 
-def test_core_numbers(spark, tiny_tasks):
+@pytest.mark.parametrize("light_task_rows", [40, 1], ids=["telling_all", "telling_changes"])
+def test_core_numbers(spark, tiny_tasks, monkeypatch, light_task_rows):
+    monkeypatch.setattr("edgeloom.runtime.adjacency.LIGHT_TASK_ROWS", light_task_rows)
     sample = random_sample(15, vertices=50, edges=170)
     assert dict(core_numbers(sample.graph(spark)).collect()) == brute_force.core_numbers(sample.ids, sample.edges)
 
