@@ -1,7 +1,7 @@
-"""An FM-index over the texts of one shard. Every step of a search advances thousands of patterns at once.
+"""A compressed FM-index over the texts of one shard. Every step of a search advances thousands of patterns at once.
 
 After Ferragina and Manzini, "Opportunistic data structures with applications", 2000. The wavelet
-trees are stored level by level, as in Claude and Navarro, "The wavelet matrix", 2012.
+trees are stored level by level, as in Claude, Navarro and Ordóñez, "The wavelet matrix", 2015.
 """
 
 import numpy as np
@@ -25,21 +25,54 @@ class BitVector:
         return self._ones_before_word.take(word) + in_word
 
 
-class WaveletTree:
-    """A sequence of integers below ``limit``, held as one bit vector per bit."""
+class CompressedWaveletTree:
+    """A sequence of integers below ``limit``, each in at most one bit more than its information content.
+
+    The tree has the shape of a Shannon code, so a frequent value is stored in few levels and ranked
+    in as few steps. ``bits`` is the length of all levels together.
+    """
 
     def __init__(self, values: np.ndarray, limit: int):
-        self._levels = []
-        for shift in reversed(range(limit.bit_length())):
-            bits = (values >> shift & 1).astype(bool)
-            self._levels.append((1 << shift, BitVector(bits)))
-            values = np.concatenate([values.compress(~bits), values.compress(bits)])
+        counts = np.maximum(np.bincount(values, minlength=limit), 1)
+        self._depths = np.ceil(np.log2(counts.sum() / counts)).astype(np.int8)
+        self._codes = _leaves_last_codes(self._depths)
+        self._levels, self.bits = [], 0
+        for depth in range(self._depths.max()):
+            values = values.compress(self._depths.take(values) > depth)
+            bits = (self._codes >> depth & 1).astype(bool).take(values)
+            self._levels.append(BitVector(bits))
+            self.bits += len(bits)
+            values = _zeros_first(values, bits)
         self._leaves = self._descend(np.arange(limit), np.zeros(limit, np.int64)).astype(np.int32)
 
     def rank(self, values: np.ndarray, positions: np.ndarray) -> np.ndarray:
-        """How often each value occurs before its position."""
+        """How often each value occurs before its position, or before each of its column of positions."""
         return self._descend(values, positions) - self._leaves[values]
 
+    def _descend(self, values: np.ndarray, positions: np.ndarray) -> np.ndarray:
+        # In order of depth, the values that have not reached their leaves are one shrinking slice.
+        order = np.argsort(self._depths[values], kind="stable")
+        arrived = np.searchsorted(self._depths[values[order]], np.arange(len(self._levels)), side="right")
+        codes, moved = self._codes[values[order]], positions.take(order, axis=-1)
+        for depth, (level, first) in enumerate(zip(self._levels, arrived)):
+            own = moved[..., first:]
+            ones = level.ones_before(own)
+            own[...] = np.where(codes[first:] >> depth & 1, level.zeros + ones, own - ones)
+        at_leaves = np.empty_like(moved)
+        at_leaves[..., order] = moved
+        return at_leaves
+
+
+class OrderedWaveletTree:
+    """A sequence of integers below ``limit``, held as one bit vector per bit so that ranges can be compared."""
+
+    def __init__(self, values: np.ndarray, limit: int):
+        self._levels = []
+        for shift in reversed(range(limit.bit_length())):
+            bits = (values >> shift & 1).astype(bool)
+            self._levels.append((1 << shift, BitVector(bits)))
+            values = _zeros_first(values, bits)
+
     def any_below(self, values: np.ndarray, ranges: np.ndarray) -> np.ndarray:
         """Whether each range, a column of first position and end, holds something smaller than its value."""
         found = np.zeros(len(values), bool)
@@ -50,29 +83,23 @@ class WaveletTree:
             ranges = np.where(goes_right, level.zeros + ones, zeros)
         return found
 
-    def _descend(self, values: np.ndarray, positions: np.ndarray) -> np.ndarray:
-        for bit, level in self._levels:
-            ones = level.ones_before(positions)
-            positions = np.where(values & bit != 0, level.zeros + ones, positions - ones)
-        return positions
-
 
 class FMIndex:
     """Texts with an owner each, searchable for what occurs in a text with a smaller owner than the pattern's.
 
     Texts are given as ``symbols`` below ``alphabet``, one text after the other, and their ``bounds``.
     Neither they nor their suffix array are kept: one wavelet tree holds the Burrows-Wheeler
-    transform, and another the owner of each suffix.
+    transform at about the entropy of the symbols, and another the owner of each suffix.
     """
 
     def __init__(self, symbols: np.ndarray, bounds: np.ndarray, owners: np.ndarray, alphabet: int):
         joined = np.insert(symbols.astype(np.int32), bounds[1:], alphabet)
         suffixes = _suffix_array(joined, separator=alphabet)
         self._first_rows = running_total(np.bincount(joined, minlength=alphabet))
-        self._transform = WaveletTree(joined[suffixes - 1], alphabet + 1)
+        self._transform = CompressedWaveletTree(joined[suffixes - 1], alphabet + 1)
         self._owners, ranks = np.unique(owners, return_inverse=True)
         ranks = np.repeat(ranks.astype(np.int32), np.diff(bounds) + 1)
-        self._row_owners = WaveletTree(ranks[suffixes], len(self._owners))
+        self._row_owners = OrderedWaveletTree(ranks[suffixes], len(self._owners))
 
     def matching_statistics(
         self, symbols: np.ndarray, floors: np.ndarray, ends: np.ndarray, owners: np.ndarray
@@ -112,6 +139,24 @@ class FMIndex:
         return np.concatenate(found)
 
 
+def _zeros_first(values: np.ndarray, bits: np.ndarray) -> np.ndarray:
+    """The order of the next level."""
+    return np.concatenate([values.compress(~bits), values.compress(bits)])
+
+
+def _leaves_last_codes(depths: np.ndarray) -> np.ndarray:
+    """A prefix code of the given lengths, read from the lowest bit.
+
+    The codes that end at a level come last in its order, so leaving them out moves no other position.
+    """
+    codes, nodes = np.zeros(len(depths), np.int32), np.zeros(1, np.int32)
+    for depth in range(depths.max()):
+        leaves = np.flatnonzero(depths == depth + 1)
+        children = np.concatenate([nodes, nodes | 1 << depth])
+        nodes, codes[leaves] = np.split(children, [len(children) - len(leaves)])
+    return codes
+
+
 def _suffix_array(joined: np.ndarray, separator: int) -> np.ndarray:
     """Sort the suffixes by doubling the prefix compared. Separators all differ, so that ends with the longest text."""
     is_separator = joined == separator

@@ -7,7 +7,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from edgeloom.llm.batches import running_total
-from edgeloom.llm.fm_index import FMIndex, WaveletTree
+from edgeloom.llm.fm_index import CompressedWaveletTree, FMIndex, OrderedWaveletTree
 from edgeloom.llm.queries import substring_dedup
 from edgeloom.llm.substrings import remove_repeated_passages
 from tests.comparison import physical_plan
@@ -38,13 +38,24 @@ def as_arrays(owned):
 
 @settings(deadline=None)
 @given(st.lists(st.integers(0, 9), max_size=200), st.integers(0, 9), st.data())
-def test_a_wavelet_tree_ranks_and_compares(values, value, data):
+def test_wavelet_trees_rank_and_compare(values, value, data):
     low, high = sorted(data.draw(st.integers(0, len(values))) for _ in range(2))
-    tree = WaveletTree(np.array(values, np.int32), 10)
-    assert tree.rank(np.array([value]), np.array([high])) == values[:high].count(value)
+    compressed, tree = (kind(np.array(values, np.int32), 10) for kind in (CompressedWaveletTree, OrderedWaveletTree))
+    assert compressed.rank(np.array([value]), np.array([high])) == values[:high].count(value)
     assert tree.any_below(np.array([value]), np.array([[low], [high]])) == any(v < value for v in values[low:high])
 
 
+@pytest.mark.parametrize("skew", [1.1, 1.5, 60])
+def test_a_compressed_tree_ranks_exactly_within_a_bit_of_the_entropy(skew):
+    draw = np.random.default_rng(3)
+    _, values, counts = np.unique(draw.zipf(skew, 50_000), return_inverse=True, return_counts=True)
+    tree = CompressedWaveletTree(values, len(counts))
+    assert tree.bits <= (counts * np.log2(len(values) / counts)).sum() + len(values)
+    asked, positions = draw.choice(values, 300), draw.integers(0, len(values) + 1, (2, 300))
+    expected = [[np.count_nonzero(values[:end] == value) for value, end in zip(asked, row)] for row in positions]
+    assert tree.rank(asked, positions).tolist() == expected
+
+
 @settings(deadline=None, max_examples=200)
 @given(OWNED_TEXTS, st.integers(1, 6))
 def test_matching_statistics_and_long_matches_equal_brute_force(owned, threshold):
