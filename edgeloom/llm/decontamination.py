@@ -1,7 +1,7 @@
 """Finding benchmark questions in documents, also where their numbers, names or units were changed.
 
-Both sides become templates (see :mod:`slots`), whose windows are hash-joined. A joined window counts
-only if its slots are filled consistently: slots with one value in the question have one value in
+Both sides become templates (see :mod:`readings`), whose windows are hash-joined. A joined window
+counts only if its slots are filled consistently: slots with one value in the question have one value in
 the document, and slots with different values differ there too. A Bloom filter of bounded size keeps
 nearly all of the corpus's windows out of the shuffle, so the benchmark itself is never broadcast.
 """
@@ -17,8 +17,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from edgeloom.graph import require_columns
-from edgeloom.llm.batches import PerWorker, WordMemo, binary_array, owners, split_words, text_slices, window_hashes
+from edgeloom.llm.batches import PerWorker, WordMemo, binary_array, owners, text_slices
 from edgeloom.llm.documents import DOCUMENT_KEY, Corpus, valid_text
+from edgeloom.llm.readings import Reading, readings
 from edgeloom.llm.slots import hashed_tokens
 from edgeloom.runtime.skew import attach
 from edgeloom.runtime.snapshots import materialize, scoped
@@ -43,7 +44,8 @@ def find_contamination(
 
     A window has ``window`` tokens; a shorter item is one window if it has ``min_tokens``, and is no
     evidence otherwise. A window with fewer than ``min_plain`` tokens outside slots, such as a row of
-    figures, has no template and matches only word for word.
+    figures, has no template and matches only word for word. A value may have any number of words on
+    either side, as when Anna becomes Mary Jane or 12 becomes twenty-five.
 
     Null and short texts are clean, as is everything against an empty benchmark. Each row is judged by
     its text whatever its id, other columns pass through unless a result replaces them, and no rows give no rows.
@@ -100,68 +102,49 @@ def _findings(corpus: Corpus, benchmark: DataFrame, window: int, min_tokens: int
     return materialize(findings).frame
 
 
-class _Tokens:
-    """The tokens of a batch of texts, one text after the other. The batch's first column names the texts."""
-
-    def __init__(self, batch: pa.RecordBatch, memo: PerWorker, min_plain: int):
-        words, word_bounds = split_words(batch["text"])
-        packed, bounds = memo.get()(words)
-        self._forms, self._values = np.ascontiguousarray(packed.view(np.uint64).reshape(-1, 2).T)
-        self._batch = batch
-        self._min_plain = min_plain
-        self.bounds = bounds[word_bounds] // 16
-
-    def keys(self, size: int, is_template: bool) -> np.ndarray:
-        """The join key of the window at each token. The two kinds of window never share one."""
-        return ~window_hashes(self._forms, size) if is_template else window_hashes(self._values, size)
-
-    def windows(self, firsts: np.ndarray, keys: np.ndarray, size: int, is_template: bool) -> pa.RecordBatch:
-        """The rows for those of the windows at ``firsts`` that lie within a text and have enough plain tokens.
-
-        ``slots`` has a byte per token: for a slot, where its value first stands in the window. Two
-        windows of one template have equal bytes exactly if their values correspond one to one.
-        """
-        rows = np.searchsorted(self.bounds, firsts, side="right") - 1
-        slots = np.zeros((len(firsts), size), np.uint8)
-        if is_template:
-            fillers = [self._forms[firsts + ahead] ^ self._values[firsts + ahead] for ahead in range(size)]
-            for place, filler in enumerate(fillers):
-                first_equal = np.argmax([filler == earlier for earlier in fillers[: place + 1]], axis=0)
-                slots[:, place] = np.where(filler != 0, first_equal + 1, 0)
-        is_telling = (slots == 0).sum(1) >= min(self._min_plain, size)
-        keep = np.flatnonzero(is_telling & (firsts + size <= self.bounds[rows + 1]))
-        return pa.record_batch(
-            {
-                self._batch.schema.names[0]: self._batch[0].take(rows[keep]),
-                "start": (firsts - self.bounds[rows])[keep].astype(np.int32),
-                "key": keys[firsts[keep]].view(np.int64),
-                "is_template": np.full(len(keep), is_template),
-                "slots": binary_array(slots[keep].ravel(), np.arange(len(keep) + 1) * size),
-            }
-        )
-
-
 def _item_windows(
     batches: Iterator[pa.RecordBatch], sizes: Sequence[int], memo: PerWorker, min_plain: int
 ) -> Iterator[pa.RecordBatch]:
     for batch in text_slices(batches):
-        tokens = _Tokens(batch, memo, min_plain)
-        own_sizes = np.minimum(np.diff(tokens.bounds), sizes[-1])[owners(tokens.bounds)]
-        for size, is_template in product(sizes, (False, True)):
-            keys = tokens.keys(size, is_template)
-            yield tokens.windows(np.flatnonzero(own_sizes[: len(keys)] == size), keys, size, is_template)
+        for reading in readings(batch["text"], memo.get()):
+            own_sizes = np.minimum(np.diff(reading.bounds), sizes[-1])[owners(reading.bounds)]
+            for size in sizes:
+                keys = reading.keys(size)
+                firsts = np.flatnonzero(own_sizes[: len(keys)] == size)
+                yield _windows(batch, reading, firsts, keys, size, min_plain)
 
 
 def _suspect_windows(
     batches: Iterator[pa.RecordBatch], sizes: Sequence[int], cells: Broadcast, memo: PerWorker, min_plain: int
 ) -> Iterator[pa.RecordBatch]:
     for batch in text_slices(batches):
-        tokens = _Tokens(batch, memo, min_plain)
-        for size, is_template in product(sizes, (False, True)):
-            keys = tokens.keys(size, is_template)
+        for reading, size in product(readings(batch["text"], memo.get()), sizes):
+            keys = reading.keys(size)
             found = cells.value[keys.view(np.int64) & (len(cells.value) - 1)]
             passes = reduce(np.bitwise_and, (found >> (keys >> shift & 63) for shift in FILTER_SHIFTS)) & 1
-            yield tokens.windows(np.flatnonzero(passes), keys, size, is_template)
+            yield _windows(batch, reading, np.flatnonzero(passes), keys, size, min_plain)
+
+
+def _windows(
+    batch: pa.RecordBatch, reading: Reading, firsts: np.ndarray, keys: np.ndarray, size: int, min_plain: int
+) -> pa.RecordBatch:
+    """The rows for those of the windows at ``firsts`` that lie within a text and have enough plain tokens.
+
+    The batch's first column names the texts.
+    """
+    rows, slots = np.searchsorted(reading.bounds, firsts, side="right") - 1, reading.slots(firsts, size)
+    is_telling = (slots == 0).sum(1) >= min(min_plain, size)
+    keep = is_telling & (firsts + size <= reading.bounds[rows + 1]) & reading.is_new(firsts, size)
+    rows, firsts = rows[keep], firsts[keep]
+    return pa.record_batch(
+        {
+            batch.schema.names[0]: batch[0].take(rows),
+            "start": (reading.place(firsts) - reading.place(reading.bounds[rows])).astype(np.int32),
+            "key": keys[firsts].view(np.int64),
+            "is_template": np.full(len(rows), reading.is_template),
+            "slots": binary_array(slots[keep].ravel(), np.arange(len(rows) + 1) * size),
+        }
+    )
 
 
 def _bloom_filter(windows: DataFrame, count: int) -> np.ndarray:

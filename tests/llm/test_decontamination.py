@@ -8,7 +8,7 @@ from edgeloom.llm.queries import read_table
 from edgeloom.llm.slots import NAME, NUMBER, UNIT, canonical_tokens
 from tests.comparison import assert_same_rows
 from tests.graphs import table
-from tests.llm.corpora import documents, prose, with_odd_rows
+from tests.llm.corpora import documents, prose, with_odd_rows, words
 
 # The questions are made up for these tests.
 QUESTION = "{} gave {} {} {} of flour, so {} asked {} for {} {} back and {} thanked {} warmly."
@@ -46,27 +46,66 @@ def test_refilled_questions_are_caught_and_scrambled_ones_are_not(spark):
     assert found["refilled"].n_refilled == found["copied"].n_verbatim == found["scrambled"].n_inconsistent == 8
 
 
+def test_a_value_may_have_another_number_of_words_on_either_side(spark):
+    def question(giver, taker, amount, asker=None):
+        return QUESTION.format(giver, taker, amount, "kg", asker or giver, taker, 5, "kg", giver, taker)
+
+    def counts(item, *texts):
+        found = find_contamination(documents(spark, [*enumerate(texts)]), benchmark(spark, [(1, item)]))
+        return [(row.n_refilled, row.n_inconsistent) for row in sorted(found.collect())]
+
+    longer = question("Mary Jane", "Jean-Luc Martin", "twenty-five")
+    labelled = f"Exercise: {question('Li Wei', 'Bo', 'two hundred')}"
+    other_asker = question("Mary Jane", "Bo", 3, asker="Jane Mary")
+    separate = question("Mary, Jane", "Jean. Luc", "20, 5")
+    # Five of the eight windows hold both the asker and the giver.
+    assert counts(ORIGINAL, longer, labelled, other_asker, separate) == [(8, 0), (8, 0), (3, 5), (0, 0)]
+    assert counts(longer, ORIGINAL, labelled) == [(8, 0), (8, 0)]
+
+
+def test_a_name_before_a_short_question_does_not_hide_it(spark):
+    short = "{0} has {1} apples and eats what {0} does not sell"
+    rows = documents(spark, [(1, f"Homework\n{short.format('Chen', 4)}")])
+    assert drop_contaminated(rows, benchmark(spark, [(1, short.format("Anna", 9))])).isEmpty()
+
+
 @pytest.mark.parametrize("filter_cells", [1 << 21, 1])
 def test_counts_equal_brute_force_however_full_the_filter(spark, monkeypatch, filter_cells):
     monkeypatch.setattr(decontamination, "MAX_FILTER_CELLS", filter_cells)
     draw = random.Random(7)
 
     def text(size):
-        return " ".join(draw.choices(["Ann", "Bo", "3", "4", "kg", "has", "has", "of", "of"], k=size))
-
-    def windows(text, size):
-        tokens = canonical_tokens(text or "")
+        return " ".join(draw.choices(["Ann", "Bo", "Bo,", "3", "4", "kg", "has", "has", "of", "of"], k=size))
+
+    def token_lists(text):
+        """The (start, form, value) of every token, first one by one and then with runs of slots merged."""
+        single, merged, is_closed = [], [], True
+        for word in words(text):
+            for form, value in canonical_tokens(word):
+                single.append((len(single), form, value))
+                if not is_closed and form != value and form == merged[-1][1]:
+                    merged[-1] = (*merged[-1][:2], f"{merged[-1][2]} {value}")
+                else:
+                    merged.append(single[-1])
+                is_closed = False
+            is_closed |= word[-1] in ".,:;!?)]"
+        return single, merged
+
+    def windows(tokens, size):
         return [tuple(zip(*tokens[start : start + size])) for start in range(len(tokens) - size + 1)]
 
+    def item_windows(tokens):
+        return windows(tokens, min(5, len(tokens))) if len(tokens) >= 3 else []
+
     items = [(number, text(size)) for number, size in enumerate((2, 4, 5, 9, 20, 20))]
-    known = [window for _, item in items[1:] for window in windows(item, min(5, len(item.split())))]
+    quotes = {values for _, item in items for _, _, values in item_windows(token_lists(item)[0])}
+    known = [window for _, item in items for tokens in token_lists(item) for window in item_windows(tokens)]
     rows, expected = with_odd_rows([text(size) for size in range(3, 90, 3)]), []
     for doc_id, own in rows:
-        verbatim, consistent, joined = set(), set(), set()
-        for forms, values in known:
-            for start, (own_forms, own_values) in enumerate(windows(own, len(forms))):
-                if own_values == values:
-                    verbatim.add(start)
+        (single, merged), consistent, joined = token_lists(own), set(), set()
+        verbatim = {starts[0] for size in (3, 4, 5) for starts, _, values in windows(single, size) if values in quotes}
+        for _, forms, values in known:
+            for (start, *_), own_forms, own_values in windows(single, len(forms)) + windows(merged, len(forms)):
                 if own_forms == forms and sum(map(str.__eq__, forms, values)) >= 2:
                     joined.add(start)
                     if len({*zip(values, own_values)}) == len({*values}) == len({*own_values}):
