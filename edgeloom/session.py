@@ -15,6 +15,12 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python call site of every expression slows plan building in loops.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # With a class loader per session, every private copy of the session compiles the same code again.
+    "spark.sql.artifact.isolation.enabled": "false",
+    # Every job describes its plan to the listeners, which takes long for chained steps in the full format.
+    "spark.sql.ui.explainMode": "simple",
+    # Every sort and aggregation of a task begins by clearing a page, by default one of up to 64 MB.
+    "spark.buffer.pageSize": "4m",
 }
 
 

@@ -15,10 +15,8 @@ def spark(tmp_path_factory):
     settings = {
         "spark.sql.shuffle.partitions": "8",
         "spark.driver.memory": "4g",
-        # These three lower the fixed cost of a job, which is nearly all of its cost here.
+        # This lowers the fixed cost of a job, which is nearly all of its cost here.
         "spark.buffer.pageSize": "1m",
-        "spark.sql.artifact.isolation.enabled": "false",
-        "spark.sql.ui.explainMode": "simple",
         # Spark's default, so that the tests of hot keys hold for sessions that others set up.
         "spark.sql.adaptive.forceOptimizeSkewedJoin": "false",
         # A zone with a clock change inside the trips' dates shows any slip through the session's time zone.
