@@ -4,16 +4,23 @@ Each stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the data folder,
 that the stage before it kept. All but the last return the columns of the documents.
 """
 
+import argparse
+from collections.abc import Sequence
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from edgeloom.llm.decontamination import drop_contaminated
 from edgeloom.llm.lines import drop_repeated_lines
 from edgeloom.llm.packing import pack_documents
+from edgeloom.llm.progress import Progress
 from edgeloom.llm.quality import drop_low_quality
 from edgeloom.llm.queries import ids_crc32, read_table
 from edgeloom.llm.simhash import drop_near_duplicates
 from edgeloom.runtime.snapshots import materialize, scoped
+from edgeloom.session import build_session
+from edgeloom.sources.dataset import table_path
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -59,6 +66,28 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     return _through(spark, sf_dir, len(STAGES))
 
 
+def resume(spark: SparkSession, sf_dir: str, progress: Progress) -> dict[str, DataFrame]:
+    """Every stage's result by name. They are kept in ``progress``, and only those missing there are computed."""
+    docs, results = read_table(spark, sf_dir), {}
+    for name, stage in STAGES:
+        docs = results[name] = progress.result(name, partial(stage, spark, docs, sf_dir))
+    return results
+
+
+def main(arguments: Sequence[str] | None = None) -> None:
+    """Run the stages that no earlier run over these inputs finished, and print the rows that each stage left."""
+    parser = argparse.ArgumentParser(description=main.__doc__)
+    parser.add_argument("data_dir", help="folder with documents.parquet and benchmark.parquet")
+    parser.add_argument("work_dir", help="folder on shared storage that keeps the stages' results")
+    parser.add_argument("--master", help="Spark master; by default, that of spark-submit or this machine")
+    options = parser.parse_args(arguments)
+    spark = SparkSession.getActiveSession() or build_session(options.master)
+    inputs = [table_path(options.data_dir, table) for table in ("documents", "benchmark")]
+    progress = Progress(spark, options.work_dir, inputs)
+    for name, result in resume(spark, options.data_dir, progress).items():
+        print(f"{name}: {result.count()} rows below {progress.folder}/{name}")
+
+
 @scoped
 def _through(spark: SparkSession, sf_dir: str, count: int) -> DataFrame:
     """The stored result of the first ``count`` stages. Once it is stored, the earlier stages' files are deleted."""
@@ -66,3 +95,7 @@ def _through(spark: SparkSession, sf_dir: str, count: int) -> DataFrame:
         return read_table(spark, sf_dir)
     _, stage = STAGES[count - 1]
     return materialize(stage(spark, _through(spark, sf_dir, count - 1), sf_dir), free_shuffles=True).frame
+
+
+if __name__ == "__main__":
+    main()
