@@ -52,6 +52,31 @@ def test_an_empty_corpus_packs_into_nothing(spark, tmp_path):
     assert corpus_pipeline.run(spark, str(tmp_path)).collect() == []
 
 
+def test_a_restart_repeats_only_unfinished_stages_unless_the_input_changed(spark, tmp_path, monkeypatch, capsys):
+    started, failures = [], ["doc_id > 1 AND assert_true(doc_id < 2) IS NULL"]
+
+    def first(spark, docs, data_dir):
+        started.append("first")
+        return docs.where("doc_id > 0")
+
+    def second(spark, docs, data_dir):
+        started.append("second")
+        return docs.where(failures.pop() if failures else "doc_id > 1")
+
+    def rows_left():
+        corpus_pipeline.main([str(tmp_path), f"{tmp_path}/work"])
+        return [int(line.split()[1]) for line in capsys.readouterr().out.splitlines()]
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("first", first), ("second", second)])
+    spark.range(4).toDF("doc_id").write.parquet(f"{tmp_path}/documents.parquet")
+    table(spark, [], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    with pytest.raises(Exception, match="is not true"):
+        rows_left()
+    assert rows_left() == rows_left() == [3, 2] and started == ["first", "second", "second"]
+    spark.range(4, 6).toDF("doc_id").write.parquet(f"{tmp_path}/documents.parquet", mode="append")
+    assert rows_left() == [5, 4]
+
+
 @pytest.mark.parametrize("query", [queries.substring_dedup, queries.quality_verdicts])
 def test_queries_match_their_sql(spark, medium_data, query):
     assert assert_matches_sql(query(spark, medium_data), sql_for(query), medium_data) > 0
