@@ -1,3 +1,4 @@
+from itertools import combinations, pairwise
 from unittest.mock import patch
 
 import pytest
@@ -72,6 +73,20 @@ def test_core_numbers(spark, tiny_tasks, monkeypatch, light_task_rows):
     assert dict(core_numbers(sample.graph(spark)).collect()) == brute_force.core_numbers(sample.ids, sample.edges)
 
 
+@pytest.mark.parametrize("light_task_rows", [10**6, 1], ids=["telling_all", "telling_changes"])
+def test_core_numbers_take_few_steps_along_chains(spark, monkeypatch, light_task_rows):
+    monkeypatch.setattr("edgeloom.runtime.adjacency.LIGHT_TASK_ROWS", light_task_rows)
+    monkeypatch.setattr("edgeloom.operators.cores.STEPS_BEFORE_CONTRACTION", 3)
+    tail, handle, ring = [0, *range(100, 200)], [1, *range(10, 20), 1], [*range(20, 30), 20]
+    bridge_to_triangle, loose_path, branch = [2, *range(30, 43), 40], range(50, 90), [150, *range(200, 240)]
+    paths = tail, handle, ring, bridge_to_triangle, loose_path, branch
+    links = [*combinations(range(5), 2), *((joint, joint + 200) for joint in tail[1:])]
+    links += [link for path in paths for link in pairwise(path)]
+    sample = Sample(list(range(400)), [(*link, 1) for link in links])
+    cores = core_numbers(sample.graph(spark), max_iterations=15)
+    assert dict(cores.collect()) == brute_force.core_numbers(sample.ids, sample.edges)
+
+
 @pytest.mark.parametrize("sample", [random_sample(16, vertices=80, text_ids=True), chain(200)], ids=["odd", "chain"])
 def test_spanning_forest(spark, sample):
     assert_same_rows(minimum_spanning_forest(sample.graph(spark), "weight"), brute_force.spanning_forest(sample.edges))
