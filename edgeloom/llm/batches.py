@@ -1,7 +1,7 @@
 """Helpers for tasks that work on Arrow batches of texts."""
 
 from collections.abc import Callable, Iterable, Iterator
-from itertools import pairwise
+from itertools import pairwise, starmap
 
 import numpy as np
 import pyarrow as pa
@@ -11,8 +11,9 @@ from pyspark.sql import SparkSession
 # A task works on about this much text at a time, or on one longer document.
 SLICE_BYTES = 4 << 20
 
-# A worker remembers its results for this many different words, which take about 35 MB.
-REMEMBERED_WORDS = 1_000_000
+# A worker spends at most this much on remembered words and their results. Longer words hardly ever recur.
+REMEMBERED_BYTES = 32 << 20
+LONGEST_REMEMBERED = 64
 
 # Odd 64-bit constants: the base of the rolling hash, and the multiplier that mixes its bits.
 HASH_BASE = np.uint64(0x9E3779B97F4A7C15)
@@ -21,9 +22,8 @@ HASH_MIXER = np.uint64(0xBF58476D1CE4E5B9)
 
 def slices(batch: pa.RecordBatch, row_bytes: pa.Array) -> Iterator[pa.RecordBatch]:
     """The same rows in non-empty batches of bounded size."""
-    filled = np.cumsum(row_bytes.to_numpy(), dtype=np.int64) // SLICE_BYTES
-    for first, end in pairwise([*np.flatnonzero(np.diff(filled, prepend=-1)), len(batch)]):
-        yield batch.slice(first, end - first)
+    for rows in stretches(row_bytes.to_numpy(), SLICE_BYTES):
+        yield batch[rows]
         # Arrow's allocator would otherwise hold on to as much again as the work on one slice needs.
         pa.default_memory_pool().release_unused()
 
@@ -66,6 +66,19 @@ def owners(bounds: np.ndarray) -> np.ndarray:
     return np.repeat(np.arange(len(bounds) - 1), np.diff(bounds))
 
 
+def spread(starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For every integer in the given ranges, one range after the other: the number of its range, and itself."""
+    bounds = running_total(ends - starts)
+    numbers = owners(bounds)
+    return numbers, np.arange(bounds[-1]) + (starts - bounds[:-1])[numbers]
+
+
+def stretches(sizes: np.ndarray, limit: int) -> Iterator[slice]:
+    """Non-empty slices that cover all items, such that each holds less than ``limit`` besides its first item."""
+    filled = np.cumsum(sizes, dtype=np.int64) // limit
+    return starmap(slice, pairwise([*np.flatnonzero(np.diff(filled, prepend=-1)), len(sizes)]))
+
+
 def window_hashes(hashes: np.ndarray, size: int) -> np.ndarray:
     """A 64-bit hash of every ``size`` consecutive hashes, by the place of the first."""
     count = max(0, len(hashes) - size + 1)
@@ -80,29 +93,42 @@ def window_hashes(hashes: np.ndarray, size: int) -> np.ndarray:
 class WordMemo:
     """Applies a costly function from words to bytes, once per different word.
 
-    Words and results are kept in two Arrow arrays, a fifth of the size of a dict. They stop growing
-    when they are full. By then they hold the frequent words, since those come early.
+    Words and results are kept in two Arrow arrays, a fifth of the size of a dict. They stop growing at
+    a fixed number of bytes. By then they hold the frequent words, since those come early.
     """
 
     def __init__(self, convert: Callable[[list[str]], pa.Array]):
         self._convert = convert
         self._words, self._results = pa.array([], pa.string()), pa.array([], pa.binary())
 
+    @property
+    def held_bytes(self) -> int:
+        return self._words.nbytes + self._results.nbytes
+
     def __call__(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The bytes for all words one after the other, and the bounds of each word among them."""
         coded = words.cast(pa.string()).dictionary_encode()
         # The known words probe a table of the batch's few words, which is cheaper to build than the reverse.
-        codes = pc.index_in(self._words, value_set=coded.dictionary).fill_null(-1).to_numpy()
-        rows = np.full(len(coded.dictionary), -1)
-        rows[codes[codes >= 0]] = np.flatnonzero(codes >= 0)
-        results = self._results
+        codes = pc.index_in(self._words, value_set=coded.dictionary)
+        results = self._results.filter(codes.is_valid())
+        rows = np.full(len(coded.dictionary), -1, np.int32)
+        rows[codes.drop_null().to_numpy()] = np.arange(len(results))
         if len(new := coded.dictionary.filter(rows < 0)):
             rows[rows < 0] = len(results) + np.arange(len(new))
-            results = pa.concat_arrays([results, self._convert(new.to_numpy(zero_copy_only=False).tolist())])
-            if len(results) <= REMEMBERED_WORDS:
-                self._words, self._results = pa.concat_arrays([self._words, new]), results
+            converted = self._convert(new.to_numpy(zero_copy_only=False).tolist())
+            results = pa.concat_arrays([results, converted])
+            self._remember(new, converted)
         return flat_bytes(results.take(rows).take(coded.indices))
 
+    def _remember(self, words: pa.Array, results: pa.Array) -> None:
+        lengths = pc.binary_length(words).to_numpy()
+        short = np.flatnonzero(lengths <= LONGEST_REMEMBERED)
+        # Each of the two arrays also needs an offset of four bytes per word.
+        needed = np.cumsum((lengths + pc.binary_length(results).to_numpy() + 8)[short])
+        if len(kept := short[needed <= REMEMBERED_BYTES - self.held_bytes]):
+            self._words = pa.concat_arrays([self._words, words.take(kept)])
+            self._results = pa.concat_arrays([self._results, results.take(kept)])
+
 
 class PerWorker:
     """An object that each Python worker builds once and keeps from task to task, in its copy of a broadcast."""

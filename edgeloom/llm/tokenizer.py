@@ -37,8 +37,15 @@ class Vocabulary:
 
     def on_workers(self, spark: SparkSession) -> PerWorker:
         """An :class:`Encoder` for each Python worker."""
-        path = Path(self.path) if self.path else Path(os.environ["TOKENIZER_DIR"], DEFAULT_FILE)
-        return PerWorker(spark, Encoder, path.read_text(encoding="utf-8"), self.end_id, self.specials_as_text)
+        definition = tokenizer_file(self.path, DEFAULT_FILE).read_text(encoding="utf-8")
+        return PerWorker(spark, Encoder, definition, self.end_id, self.specials_as_text)
+
+
+def tokenizer_file(path: str | None, default_name: str) -> Path:
+    """The given file, or else the one with the default name in the folder ``TOKENIZER_DIR``."""
+    if not path and "TOKENIZER_DIR" not in os.environ:
+        raise ValueError(f"Name a tokenizer file, or set TOKENIZER_DIR to the folder that holds {default_name}")
+    return Path(path) if path else Path(os.environ["TOKENIZER_DIR"], default_name)
 
 
 class Encoder:
@@ -62,7 +69,7 @@ class Encoder:
 
     def documents(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, each followed by the end id, and the bounds of each text among them."""
-        ids, bounds = self._encode(texts)
+        ids, bounds = self.encode(texts)
         return np.insert(ids, bounds[1:], self._end_id).astype(ID_TYPE, copy=False), bounds + np.arange(len(bounds))
 
     def spans(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -73,12 +80,21 @@ class Encoder:
             spans = np.array([span for encoding in encodings for span in encoding.offsets], np.int64).reshape(-1, 2)
             starts, ends = spans.T + np.repeat(running_total(pc.utf8_length(texts).to_numpy())[:-1], counts)
             return starts, ends, running_total(counts)
-        ids, bounds = self._encode(texts)
+        ids, bounds = self.encode(texts)
         edges = running_total(self._token_bytes[ids])
         characters_through = np.cumsum(flat_bytes(texts)[0] & 0xC0 != 0x80, dtype=np.int32)
         return characters_through[edges[:-1]] - 1, characters_through[edges[1:] - 1], bounds
 
-    def _encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    def spellings(self) -> pa.Array:
+        """The bytes that each id of a byte-level tokenizer stands for."""
+        # Such a vocabulary writes a printable byte as itself, and the others, in order, from U+0100 on.
+        printable = {ord(character) for character in ByteLevel.alphabet()}
+        stand_ins = dict(enumerate((byte for byte in range(256) if byte not in printable), 256))
+        entries = (self._tokenizer.id_to_token(number) or "" for number in range(self._tokenizer.get_vocab_size()))
+        return pa.array([entry.translate(stand_ins).encode("latin-1", "replace") for entry in entries], pa.binary())
+
+    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all texts, and the bounds of each text among them."""
         if self._token_bytes is None:
             return self._library_ids(texts.to_pylist())
         data, bounds = flat_bytes(texts)

@@ -42,6 +42,11 @@ def prose(draw: random.Random, count: int) -> str:
     return " ".join("".join(draw.choices("aeioulmnrstké", k=draw.randint(3, 8))) for _ in range(count))
 
 
+def unspaced(draw: random.Random, count: int) -> str:
+    """Random Chinese characters, without any white space."""
+    return "".join(map(chr, draw.choices(range(0x4E00, 0x5A00), k=count)))
+
+
 def with_odd_rows(texts: list[str], seed: int = 0) -> Rows:
     """The texts and the odd ones under unordered ids, with a repeated row, a shared id and null ids."""
     draw = random.Random(seed)

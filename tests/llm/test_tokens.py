@@ -17,10 +17,10 @@ from tokenizers import Tokenizer
 from edgeloom.llm import batches, records
 from edgeloom.llm.records import CorruptRecord, frame, read_records, unframe, write_records
 from edgeloom.llm.token_counts import count_field_tokens, count_tokens
-from edgeloom.llm.tokenizer import Encoder
+from edgeloom.llm.tokenizer import Encoder, Vocabulary
 from tests.comparison import assert_same_rows
 from tests.graphs import table
-from tests.llm.corpora import documents, library_ids, prose, rank, tokenizer_path, with_odd_rows
+from tests.llm.corpora import documents, library_ids, prose, rank, tokenizer_path, unspaced, with_odd_rows
 
 FRAGMENTS = [*"ab1.,'sé漢🙂 \n\t\r\x1c\x85\xa0 　﻿", " ", "  ", "'ll", "<|endoftext|>"]
 TEXTS = st.lists(st.lists(st.sampled_from(FRAGMENTS), max_size=30).map("".join) | st.text(), min_size=1, max_size=4)
@@ -48,7 +48,7 @@ def folder(spark, rows, tmp_path_factory):
     "name, specials_as_text", [("byte_bpe_50k.json", False), ("byte_bpe_50k.json", True), ("word_bpe_49k.json", False)]
 )
 def test_ids_and_spans_are_those_of_the_library(name, specials_as_text, monkeypatch):
-    monkeypatch.setattr(batches, "REMEMBERED_WORDS", 50)
+    monkeypatch.setattr(batches, "REMEMBERED_BYTES", 1500)
     library = Tokenizer.from_file(tokenizer_path(name))
     library.encode_special_tokens = specials_as_text
     encoder = Encoder(Path(tokenizer_path(name)).read_text(encoding="utf-8"), 2, specials_as_text)
@@ -66,6 +66,23 @@ def test_ids_and_spans_are_those_of_the_library(name, specials_as_text, monkeypa
     check()
 
 
+@pytest.mark.parametrize("line_length", [12, 300])
+def test_unspaced_text_never_fills_more_memory_than_the_bound(monkeypatch, line_length):
+    monkeypatch.setattr(batches, "REMEMBERED_BYTES", 20_000)
+    encoder, draw = Encoder(Path(tokenizer_path()).read_text(encoding="utf-8"), 2, False), random.Random(20)
+    for _ in range(4):
+        texts = ["\n".join(unspaced(draw, line_length) for _ in range(3000 // line_length)) for _ in range(3)]
+        ids, bounds = encoder.documents(pa.array(texts))
+        assert [part.tolist() for part in np.split(ids, bounds[1:-1])] == library_ids(texts)
+        assert encoder._chunk_ids.held_bytes <= (20_000 if line_length == 12 else 0)
+
+
+def test_a_missing_tokenizer_folder_is_explained(spark, monkeypatch):
+    monkeypatch.delenv("TOKENIZER_DIR")
+    with pytest.raises(ValueError, match="set TOKENIZER_DIR"):
+        Vocabulary().on_workers(spark)
+
+
 def test_records_come_back_in_order_of_their_ids(spark, rows, folder):
     read = read_records(spark, str(folder)).collect()
     assert [row.doc_id for row in read] == sorted((doc_id for doc_id, _ in rows), key=rank)
