@@ -5,17 +5,21 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from edgeloom.llm.alignment import score_alignments, vocabulary_map
 from edgeloom.llm.chat import format_conversations
 from edgeloom.llm.decontamination import drop_contaminated, find_contamination
 from edgeloom.llm.licenses import scan_licenses
 from edgeloom.llm.lines import drop_repeated_lines, remove_repeated_lines
 from edgeloom.llm.packing import assemble_sequences, pack_documents
 from edgeloom.llm.quality import drop_low_quality, judge_quality
+from edgeloom.llm.ranking import rank_documents
 from edgeloom.llm.records import write_records
 from edgeloom.llm.simhash import drop_near_duplicates, near_duplicate_groups
 from edgeloom.llm.substrings import remove_repeated_passages
 from edgeloom.llm.token_counts import BOUNDARY_RULES, count_tokens
+from edgeloom.llm.token_links import TokenizerPair
 from edgeloom.llm.tokenizer import Vocabulary
+from edgeloom.llm.toxicity import score_toxicity
 from edgeloom.runtime.snapshots import scoped
 from edgeloom.session import build_session
 
@@ -26,8 +30,10 @@ def main(arguments: Sequence[str] | None = None) -> None:
     options = vars(_parser().parse_args(arguments))
     operator, source, output, master = (options.pop(name, None) for name in ("operator", "input", "output", "master"))
     spark = SparkSession.getActiveSession() or build_session(master)
-    if "benchmark" in options:
-        options["benchmark"] = spark.read.parquet(options["benchmark"])
+    for table in options.keys() & {"benchmark", "labels", "items"}:
+        options[table] = spark.read.parquet(options[table])
+    if "tokenizers" in options:
+        options["tokenizers"] = TokenizerPair(*options["tokenizers"])
     if encoding := {name: options.pop(name) for name in ("path", "end_id") if name in options}:
         options["vocabulary"] = Vocabulary(**encoding)
     rows = spark.read.parquet(source)
@@ -70,6 +76,19 @@ def _parser() -> argparse.ArgumentParser:
     clean.add_argument("--benchmark", required=True, help="Parquet table with item_id and text")
     clean.add_argument("--window", type=int, help="the tokens per window")
 
+    toxicity = command("toxicity", "Score documents by their nearest labelled examples.", score_toxicity)
+    toxicity.add_argument("--labels", required=True, help="Parquet table with doc_id and toxic")
+    toxicity.add_argument("--neighbours", type=int, help="how many examples vote")
+    toxicity.add_argument("--max-examples", type=int, help="the most labelled documents to learn from")
+
+    search = command("search", "Rank all documents for each of a table of items.", rank_documents)
+    search.add_argument("--items", required=True, help="Parquet table with item_id and text")
+    search.add_argument("--count", type=int, help="how many documents to give per item")
+
+    align = command("align", "Line up two tokenizations of each document.", score_alignments)
+    for aligner in (align, command("map-vocabulary", "Count the links between two tokenizers' ids.", vocabulary_map)):
+        aligner.add_argument("--tokenizers", nargs=2, help="a byte-level tokenizer file and a SentencePiece model")
+
     chat = command("chat", "Format conversations with a loss mask.", format_conversations)
     chat.add_argument("--trained-roles", nargs="+", help="the roles whose texts lie under the mask")
 

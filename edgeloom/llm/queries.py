@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from edgeloom.llm import text_measures as measures
+from edgeloom.llm.alignment import score_alignments
 from edgeloom.llm.decontamination import find_contamination
 from edgeloom.llm.documents import whole_text
 from edgeloom.llm.expressions import words_of
@@ -14,16 +15,18 @@ from edgeloom.llm.licenses import scan_licenses
 from edgeloom.llm.lines import remove_repeated_lines
 from edgeloom.llm.packing import pack_documents
 from edgeloom.llm.quality import BASE_RULES, judge_quality
+from edgeloom.llm.ranking import rank_documents
 from edgeloom.llm.records import read_records, write_records
 from edgeloom.llm.simhash import near_duplicate_groups
 from edgeloom.llm.substrings import remove_repeated_passages
 from edgeloom.llm.token_counts import count_tokens
+from edgeloom.llm.toxicity import score_toxicity
 from edgeloom.runtime.storage import scratch_path
 from edgeloom.sources.dataset import table_path
 
 
 def read_table(spark: SparkSession, data_dir: str, table: str = "documents") -> DataFrame:
-    """A table of the corpus: ``documents``, ``benchmark`` or ``conversations``."""
+    """A table of the corpus: ``documents``, ``benchmark``, ``labels`` or ``conversations``."""
     return spark.read.parquet(table_path(data_dir, table))
 
 
@@ -82,6 +85,27 @@ def section_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return count_tokens(read_table(spark, data_dir))
 
 
+def tokenizer_alignment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document, how its byte-level and SentencePiece tokens line up, and how usual its links are."""
+    digest = F.when(F.col("groups") != "", F.sha2("groups", 256)).otherwise("").alias("groups_sha256")
+    scored = score_alignments(read_table(spark, data_dir), keep=[digest])
+    counts = "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum"
+    return scored.select("doc_id", *counts, "groups_sha256", "n_unique")
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document, the probability that it is toxic and the evidence. A fifth of the ids never lend their label."""
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
+    scored = score_toxicity(read_table(spark, data_dir), read_table(spark, data_dir, "labels").where(~held_out))
+    predicted = (F.col("score") >= 0.5).cast("int").alias("predicted")
+    return scored.select("doc_id", held_out.alias("held_out"), "score", predicted, "evidence", "terms")
+
+
+def ranked_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each benchmark item, the twenty documents that match its terms best."""
+    return rank_documents(read_table(spark, data_dir), read_table(spark, data_dir, "benchmark"))
+
+
 def ids_crc32() -> Column:
     """The unsigned checksum of the binary column ``ids``."""
     return F.crc32("ids").alias("ids_crc32")

@@ -29,6 +29,10 @@ def corpus(spark, tmp_path):
         "decontaminate --benchmark items --window 9 --report",
         "chat --trained-roles assistant tool",
         "count-tokens --rule last_character",
+        "toxicity --labels labels --neighbours 3 --max-examples 9",
+        "search --items items --count 3",
+        "align --tokenizers a.json b.model",
+        "map-vocabulary",
     ],
 )
 def test_options_are_parameters_of_their_operator(command):

@@ -1,20 +1,24 @@
 """What every operator promises about the table as a whole: empty tables, other columns, and plans."""
 
+import pickle
 import random
 import re
 
 import pytest
 from pyspark.sql import functions as F
 
+from edgeloom.llm.alignment import score_alignments
 from edgeloom.llm.decontamination import drop_contaminated, find_contamination
 from edgeloom.llm.licenses import scan_licenses
 from edgeloom.llm.lines import drop_repeated_lines, remove_repeated_lines
 from edgeloom.llm.packing import pack_documents
 from edgeloom.llm.quality import BASE_RULES, drop_low_quality, judge_quality
+from edgeloom.llm.ranking import rank_documents
 from edgeloom.llm.records import read_records, write_records
 from edgeloom.llm.simhash import drop_near_duplicates, near_duplicate_groups
 from edgeloom.llm.substrings import remove_repeated_passages
 from edgeloom.llm.token_counts import count_tokens
+from edgeloom.llm.toxicity import score_toxicity
 from edgeloom.runtime import snapshots
 from edgeloom.runtime.storage import scratch_path
 from tests.comparison import assert_same_rows
@@ -22,6 +26,7 @@ from tests.graphs import table
 from tests.llm.corpora import documents, prose
 
 CLASHING = "_doc _own_2 id key start line words removed kept N_WORDS n_exact contaminated fingerprint place a.b".split()
+CLASHING += "block slot groups label score terms item rank".split()
 
 
 def items(rows):
@@ -49,11 +54,19 @@ OPERATORS = {
     "licences": (scan_licenses, {"N_WORDS"}),
     "packing": (pack_documents, None),
     "token counts": (count_tokens, None),
+    "alignment": (score_alignments, None),
+    "toxicity": (lambda rows: score_toxicity(rows, rows.withColumn("toxic", F.col("doc_id") % 2)), None),
+    "ranking": (lambda rows: rank_documents(rows, rows.withColumn("item_id", F.col("doc_id")), count=1), None),
 }
 
 
 @pytest.mark.parametrize("name", OPERATORS)
-def test_clashing_columns_empty_tables_and_plans(spark, stored_plans, name):
+def test_clashing_columns_empty_tables_and_plans(spark, monkeypatch, stored_plans, name):
+    def for_bare_executors(value, broadcast=spark.sparkContext.broadcast):
+        assert b"edgeloom" not in pickle.dumps(value)
+        return broadcast(value)
+
+    monkeypatch.setattr(spark.sparkContext, "broadcast", for_bare_executors)
     operator, replaced = OPERATORS[name]
     draw = random.Random(17)
     rows = documents(spark, [(number, prose(draw, 60)) for number in range(3)])
@@ -75,7 +88,7 @@ def test_clashing_columns_empty_tables_and_plans(spark, stored_plans, name):
     assert empty.dtypes == result.dtypes and empty.collect() == []
 
 
-@pytest.mark.parametrize("name", ["passages", "lines", "simhash", "packing"])
+@pytest.mark.parametrize("name", ["passages", "lines", "simhash", "packing", "alignment", "toxicity", "ranking"])
 def test_losing_all_shuffle_output_after_each_step_changes_nothing(spark, monkeypatch, name):
     def lose_the_executor(frame, metrics, observe=snapshots._observe):
         environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
