@@ -36,10 +36,10 @@ def shared_folder(spark: SparkSession) -> str:
     named = spark.conf.get(CHECKPOINT_SETTING, None)
     current = context.getCheckpointDir()
     if named:
-        qualified = _qualified(spark, named)
-        if qualified.startswith("file:") and not context.master.startswith("local"):
+        full_name = qualified(spark, named)
+        if full_name.startswith("file:") and not context.master.startswith("local"):
             warnings.warn(f"{CHECKPOINT_SETTING} is the local path {named}; every executor must mount it", stacklevel=1)
-        if current is None or not current.startswith(qualified + "/"):
+        if current is None or not current.startswith(full_name + "/"):
             context.setCheckpointDir(named)
     elif current is None:
         if not context.master.startswith("local"):
@@ -112,6 +112,7 @@ def make_new_folder(spark: SparkSession, path: str) -> None:
     file_system.mkdirs(location)
 
 
-def _qualified(spark: SparkSession, path: str) -> str:
+def qualified(spark: SparkSession, path: str) -> str:
+    """An absolute path with its scheme."""
     file_system, location = locate(spark, path)
     return file_system.makeQualified(location).toString()

@@ -1,19 +1,48 @@
-"""A graph as two Parquet datasets, ``vertices`` and ``edges``, below one location."""
+"""Graphs as two Parquet datasets, ``vertices`` and ``edges``, that are committed together below one location."""
 
 from pyspark.sql import SparkSession
 
 from edgeloom.graph import Graph
 from edgeloom.runtime.storage import child_names
+from edgeloom.sources.versioned_store import Buckets, VersionedStore
 
+TABLES = ("vertices", "edges")
 
-def save_graph(graph: Graph, location: str) -> None:
-    """Write both tables unchanged. A graph that is already there is never replaced."""
-    if {"vertices", "edges"} & set(child_names(graph.spark, location)):
+
+def graph_versions(spark: SparkSession, location: str) -> VersionedStore:
+    """The store behind a location, which lists its versions and what failed saves left."""
+    return VersionedStore(spark, location, "graph")
+
+
+def publish_graph(graph: Graph, location: str, buckets: int | None = None) -> int:
+    """Write both tables unchanged as the location's next version, and return its number.
+
+    Until both are complete, loads see the version before, and after a failure the call can simply be
+    repeated. With ``buckets``, vertices are laid out by ``id`` and edges by ``src``, so that the loaded
+    graph joins and groups on those without a shuffle. A bucket is read by one task, so leave a graph
+    unbucketed if one vertex is the source of a large share of its edges.
+    """
+    layout = {"vertices": Buckets("id", buckets), "edges": Buckets("src", buckets)} if buckets else None
+    return graph_versions(graph.spark, location).publish(dict(zip(TABLES, (graph.vertices, graph.edges))), layout)
+
+
+def save_graph(graph: Graph, location: str, buckets: int | None = None) -> None:
+    """:func:`publish_graph` for a location that must not hold a graph yet."""
+    if graph_versions(graph.spark, location).versions() or _has_plain_folders(graph.spark, location):
         raise FileExistsError(f"{location} already holds a graph")
-    graph.vertices.write.parquet(f"{location}/vertices")
-    graph.edges.write.parquet(f"{location}/edges")
+    publish_graph(graph, location, buckets)
+
+
+def load_graph(spark: SparkSession, location: str, version: int | None = None) -> Graph:
+    """The latest complete version or the given one, checked for ``id``, ``src`` and ``dst``.
+
+    A location that another tool filled with just the folders ``vertices`` and ``edges`` is read too.
+    """
+    store = graph_versions(spark, location)
+    if version is None and not store.versions() and _has_plain_folders(spark, location):
+        return Graph(*(spark.read.parquet(f"{location}/{name}") for name in TABLES))
+    return Graph(**store.load(version))
 
 
-def load_graph(spark: SparkSession, location: str) -> Graph:
-    """Read a saved graph, checking that vertices have ``id`` and edges ``src`` and ``dst``."""
-    return Graph(spark.read.parquet(f"{location}/vertices"), spark.read.parquet(f"{location}/edges"))
+def _has_plain_folders(spark: SparkSession, location: str) -> bool:
+    return set(TABLES) <= set(child_names(spark, location))
