@@ -1,12 +1,16 @@
 """Pattern matching by joins."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from edgeloom.graph import Graph
+from edgeloom.operators.generic_join import AdjacencyLists
+from edgeloom.operators.tables import stack
+from edgeloom.runtime.concurrency import in_parallel
 from edgeloom.runtime.skew import balanced_join
 from edgeloom.runtime.snapshots import materialize, scoped
 
@@ -19,36 +23,53 @@ class Hop(NamedTuple):
     dst: str
 
 
+Pattern = Sequence[tuple[str, str, str]]
+
 TWO_HOP = (Hop("a", "ab", "b"), Hop("b", "bc", "c"))
 MUTUAL = (Hop("a", "ab", "b"), Hop("b", "ba", "a"))
 TRIANGLE = (Hop("a", "ab", "b"), Hop("b", "bc", "c"), Hop("c", "ca", "a"))
 
 
+def lettered_pattern(*edges: str) -> list[Hop]:
+    """The pattern of edges that are each named by the letters of their two vertices, such as 'ab'."""
+    return [Hop(src, src + dst, dst) for src, dst in edges]
+
+
 @scoped
-def find(graph: Graph, pattern: Sequence[tuple[str, str, str]]) -> DataFrame:
+def find(graph: Graph, pattern: Pattern, distinct: bool = False) -> DataFrame:
     """Every match of a connected pattern, with one record column per vertex and edge name.
 
-    A repeated vertex name means the same vertex. Different names may still bind the same vertex
-    or edge, and parallel edges multiply the matches; filter the result to narrow it::
+    A repeated vertex name means the same vertex. Unless they must be ``distinct``, different names may still
+    bind the same vertex or edge. Parallel edges multiply the matches. Filter the result to narrow it::
 
         find(graph, [("a", "ab", "b"), ("b", "bc", "c")]).where("a.id != c.id")
 
-    The valid edges are stored once with all their columns, so select those you need first. Vertex
-    records are joined last, and not at all if vertices have nothing but their id. For cycles of
-    three, ``triangles.directed_triangles`` avoids listing the open paths through hubs.
+    A pattern with a cycle is matched vertex by vertex (see :mod:`generic_join`), so the open paths through
+    a hub are never listed. The valid edges are stored once with all their columns, so select those you
+    need first. Vertex records are joined last, and not at all if vertices have nothing but their id.
     """
     hops = _in_join_order([Hop(*hop) for hop in pattern])
-    edges = materialize(graph.valid_edges()).frame
+    edges, names = materialize(graph.valid_edges()).frame, _vertex_names(hops)
     matches, bound = None, []
+    if len({frozenset((hop.src, hop.dst)) for hop in hops if hop.src != hop.dst}) >= len(names):
+        lists = AdjacencyLists(edges.select("src", "dst").distinct())
+        matches, bound = _numbered_matches(lists, hops, distinct), list(names)
+        for number, name in zip(matches.columns, names):
+            matches = matches.join(lists.ids.toDF(number, _id_of(name)), number).drop(number)
     for hop in hops:
         ends = {hop.src: "src", hop.dst: "dst"}
         shared = [_id_of(name) for name in ends if name in bound]
         step = (edges.where("src = dst") if hop.src == hop.dst else edges).select(
             F.struct("*").alias(hop.edge), *(F.col(end).alias(_id_of(name)) for name, end in ends.items())
         )
+        if matches is not None and len(hops) > 2:
+            # A balanced join reads its sides several times, which would multiply from hop to hop.
+            matches = materialize(matches).frame
         matches = step if matches is None else balanced_join(matches, step, shared)
         bound += ends
-    for name in dict.fromkeys(bound):
+    if distinct:
+        matches = matches.where(F.size(F.array_distinct(F.array(*map(_id_of, names)))) == len(names))
+    for name in names:
         if graph.vertices.columns == ["id"]:
             matches = matches.withColumn(name, F.struct(F.col(_id_of(name)).alias("id")))
         else:
@@ -57,6 +78,36 @@ def find(graph: Graph, pattern: Sequence[tuple[str, str, str]]) -> DataFrame:
     return matches.select(*dict.fromkeys(name for hop in pattern for name in hop))
 
 
+@scoped
+def count_matches(graph: Graph, patterns: Mapping[str, Pattern], distinct: bool = True) -> DataFrame:
+    """Per named ``pattern`` and ``id``: the ``match_count`` with that vertex as the pattern's first, or 0.
+
+    Here a match is a choice of vertices, so parallel edges count once. Matches are counted as the last join
+    yields them, and are never stored or shuffled.
+    """
+    ordered = {name: _in_join_order([Hop(*hop) for hop in pattern]) for name, pattern in patterns.items()}
+    if not ordered:
+        raise ValueError("Give at least one pattern")
+    graph = graph.ids_only()
+    lists = AdjacencyLists(graph.merged_edges())
+
+    def count(name: str) -> DataFrame:
+        counts = _numbered_matches(lists, ordered[name], distinct).groupBy(F.col("v0").alias("number")).count()
+        named = graph.annotate(counts.join(lists.ids, "number"))
+        return named.select(F.lit(name).alias("pattern"), "id", F.expr("nvl(count, 0) AS match_count"))
+
+    return stack(*in_parallel(graph.spark, *(partial(count, name) for name in ordered)))
+
+
+def _numbered_matches(lists: AdjacencyLists, hops: list[Hop], distinct: bool) -> DataFrame:
+    position = _vertex_names(hops).index
+    return lists.match([(position(hop.src), position(hop.dst)) for hop in hops], distinct)
+
+
+def _vertex_names(hops: list[Hop]) -> list[str]:
+    return list(dict.fromkeys(name for hop in hops for name in (hop.src, hop.dst)))
+
+
 def _id_of(vertex: str) -> str:
     return f"_{vertex}_id"
 
@@ -65,14 +116,14 @@ def _in_join_order(hops: list[Hop]) -> list[Hop]:
     """Check the names, and order the hops so that each shares a vertex with those before it."""
     if not hops:
         raise ValueError("A pattern needs at least one edge")
-    vertices = {name for hop in hops for name in (hop.src, hop.dst)}
+    vertices = set(_vertex_names(hops))
     edges = {hop.edge for hop in hops}
     if len(edges) < len(hops) or edges & vertices:
         raise ValueError("Every edge of a pattern needs a name of its own")
 
     ordered, waiting = hops[:1], hops[1:]
     while waiting:
-        bound = {name for hop in ordered for name in (hop.src, hop.dst)}
+        bound = set(_vertex_names(ordered))
         closest = max(waiting, key=lambda hop: (hop.src in bound) + (hop.dst in bound))
         if not bound & {closest.src, closest.dst}:
             raise ValueError("The edges of a pattern must be connected")

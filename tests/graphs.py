@@ -73,3 +73,21 @@ def random_sample(seed: int, vertices: int = 40, edges: int = 90, text_ids: bool
     rows += [(end(), end(), None), (end(), end(), -3), (end(), end(), 2**40)]
     draw.shuffle(rows)
     return Sample(ids, rows)
+
+
+def chain(length: int, seed: int = 0) -> Sample:
+    """A path of so many edges of weight 2, whose ``ids`` are in its order and otherwise in none."""
+    ids = random.Random(seed).sample(range(10 * length), length + 1)
+    return Sample(ids, [(src, dst, 2) for src, dst in zip(ids, ids[1:])])
+
+
+def tangled_hierarchy(seed: int, size: int = 120) -> Sample:
+    """Deep trees with second parents, loops with and without chords, and a plain loop on its own."""
+    draw = random.Random(seed)
+    edges = [(draw.randrange(max(0, child - 5), child), child) for child in range(1, size) if draw.random() < 0.93]
+    for _ in range(size // 3):
+        src = draw.randrange(size)
+        edges.append((src, min(size - 1, max(0, src + draw.randint(-9, 6)))))
+    edges += [(size + place, size + (place + 1) % 5) for place in range(5)] + [(size + 2, size + 5)]
+    names = draw.sample(range(10 * size), size + 7)
+    return Sample(names, [(names[src], names[dst], 1) for src, dst in edges])
