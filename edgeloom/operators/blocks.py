@@ -3,13 +3,12 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from edgeloom.graph import Graph, both_ways
+from edgeloom.graph import Graph, both_ways, edge_ends
 from edgeloom.operators.components import component_members
-from edgeloom.operators.forest import Forest
+from edgeloom.operators.euler_tour import fold_subtrees, root_forest
+from edgeloom.operators.spanning import cheapest_forest
 from edgeloom.operators.tables import stack
-from edgeloom.runtime.adjacency import Adjacency
-from edgeloom.runtime.propagation import Relaxation
-from edgeloom.runtime.skew import attach, with_group_size
+from edgeloom.runtime.skew import attach
 from edgeloom.runtime.snapshots import materialize, scoped
 
 
@@ -20,8 +19,7 @@ def weak_points(graph: Graph) -> DataFrame:
     ``kind`` is 'link', with the smaller end as ``id`` and the other as ``other_id``, or 'vertex'. The
     component falls into ``pieces``, and ``cut_off`` counts the vertices outside a largest one.
     """
-    links = materialize(graph.links()).frame
-    tree = block_tree(links, materialize(component_members(links)).frame)
+    tree = block_tree(materialize(graph.links()).frame)
     bridges = tree.where("members = 1").selectExpr(
         "'link' AS kind",
         "least(id, head) AS id",
@@ -35,43 +33,41 @@ def weak_points(graph: Graph) -> DataFrame:
 
 
 @scoped
-def block_tree(links: DataFrame, components: DataFrame) -> DataFrame:
-    """The blocks of stored ``links``, as they hang from the smallest id of each of their ``components``.
+def block_tree(links: DataFrame) -> DataFrame:
+    """The blocks of stored ``links``, as they hang from the smallest id of each ``component``.
 
     A block's ``head`` is its vertex nearest that root. Every other ``id`` than a root has a row for the
     one ``block`` that it is in without heading it. That block has so many ``members`` besides its head,
     and cuts off so many vertices ``below`` its head, of the component's ``total``.
 
-    Each link of a breadth-first tree is named after its lower end. Two are in one block if another
-    link joins their lower ends, or if one continues the other and some link leads from below it to
-    beyond the other. After Tarjan and Vishkin, "An efficient parallel biconnectivity algorithm", 1985.
+    Each link of a spanning forest is named after its lower end. Two are in one block if another link
+    joins their lower ends and neither is above the other, or if one continues the other and some link
+    leads from below it to beyond the other. Any forest will do, so the steps are logarithmic in number
+    however deep the graph is. After Tarjan and Vishkin, "An efficient parallel biconnectivity algorithm", 1985.
     """
-    tree = _breadth_first_tree(links, components.where("id = component"))
-    children = tree.where("depth > 0")
-    forest = Forest(children)
+    spanning = cheapest_forest(links.selectExpr("src", "dst", "0 AS cost")).toDF("src", "dst", "cost")
+    tree = root_forest(Graph(materialize(edge_ends(links).distinct()).frame, spanning))
 
     across = links.select("src", "dst")
     for end in ("src", "dst"):
-        across = attach(across, tree.toDF(end, f"{end}_depth", f"{end}_parent"), end)
-    across = materialize(across.where("src_parent != dst AND dst_parent != src")).frame
-    level = across.selectExpr(
-        "array(src, dst) AS ends",
-        "IF(src_depth > dst_depth, src_parent, src) AS one",
-        "IF(dst_depth > src_depth, dst_parent, dst) AS other",
-        "least(src_depth, dst_depth) AS depth",
-    )
-    cycles = forest.meeting_depths(level).selectExpr("explode(ends) AS id", "depth AS highest", "0L AS size")
-    own = tree.selectExpr("id", "depth AS highest", "1L AS size")
-    subtrees = forest.over_subtrees(materialize(cycles.union(own)).frame, highest=F.min, size=F.sum)
-    subtrees = materialize(subtrees.join(children, "id")).frame
+        records = tree.selectExpr(f"id AS {end}", "(number, size, id, parent) AS record")
+        across = attach(across, records, end).withColumn(end, F.col("record")).drop("record")
+    across = materialize(across.where("NOT (src.parent <=> dst.id OR dst.parent <=> src.id)")).frame
+    sideways = across.where("src.number + src.size <= dst.number OR dst.number + dst.size <= src.number")
+
+    linked = both_ways(across).groupBy("src.id").agg(F.expr("min(dst.number) low"), F.expr("max(dst.number) high"))
+    spans = fold_subtrees(tree.join(linked, "id", "left"), low=F.min, high=F.max)
+    children = tree.where("parent IS NOT NULL")
+    above = attach(children.join(spans, "id"), tree.selectExpr("id parent", "number first", "size reach"), "parent")
+    continuing = above.where("low < first OR high >= first + reach").select("id", "parent")
 
-    continuing = subtrees.where("highest < depth - 1").select("id", "parent")
-    labels = component_members(across.select("src", "dst").union(continuing))
-    labelled = materialize(subtrees.join(labels, "id", "left").withColumn("block", F.coalesce("component", "id"))).frame
+    labels = component_members(sideways.selectExpr("src.id AS src", "dst.id AS dst").union(continuing))
+    labelled = children.join(labels, "id", "left").withColumn("block", F.coalesce("component", "id"))
+    labelled = materialize(labelled.withColumn("component", F.col("root"))).frame
     levels = labelled.groupBy("block", "depth").agg(*map(F.expr, ("min(parent) head", "sum(size) size", "count(*) n")))
     facts = ("min_by(head, depth) AS head", "sum(n) AS members", "min_by(size, depth) AS below")
-    blocks = attach(labelled.select("id", "block"), levels.groupBy("block").agg(*map(F.expr, facts)), "block")
-    return materialize(blocks.join(with_group_size(components, "component", "total"), "id")).frame
+    members = labelled.select("id", "block", "component", "total")
+    return materialize(attach(members, levels.groupBy("block").agg(*map(F.expr, facts)), "block")).frame
 
 
 def pieces_around(tree: DataFrame) -> DataFrame:
@@ -79,11 +75,3 @@ def pieces_around(tree: DataFrame) -> DataFrame:
     headed = tree.where("id = block").selectExpr("head AS id", "below AS size")
     hanging = headed.groupBy("id").agg(F.sum("size").alias("hanging"))
     return headed.union(tree.join(hanging, "id", "left").selectExpr("id", "total - 1 - coalesce(hanging, 0)"))
-
-
-def _breadth_first_tree(links: DataFrame, roots: DataFrame) -> DataFrame:
-    """``id``, ``depth`` and ``parent`` of every vertex; a root is its own parent."""
-    onward = F.expr("IF(way IS NULL, NULL, (way.depth + 1 AS depth, src AS parent))")
-    seeds = roots.selectExpr("id", "(0L AS depth, id AS parent) AS way")
-    with Adjacency(both_ways(links.select("src", "dst"))) as adjacency:
-        return materialize(Relaxation(adjacency, {"way": onward}).run(seeds).select("id", "way.*")).frame

@@ -96,7 +96,7 @@ def _measure(pieces: DataFrame) -> Snapshot:
 
 def _by_blocks(links: DataFrame, components: DataFrame, with_betweenness: bool) -> DataFrame:
     """Search each block on its own, and carry the sums along the tree in which every vertex hangs from its head."""
-    tree = block_tree(links, components).withColumnRenamed("block", "piece")
+    tree = block_tree(links).withColumnRenamed("block", "piece")
     forest = Forest(tree.selectExpr("id", "head AS parent"))
     roots = components.where("id = component").select("id", _zero(links).alias("depth"))
     with Adjacency(both_ways(links)) as adjacency:

@@ -1,35 +1,35 @@
 """Folds over rooted trees in a logarithmic number of joins, however deep or bushy the trees are."""
 
-from collections.abc import Callable
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from edgeloom.operators.ordering import Fold
 from edgeloom.runtime.skew import attach
-from edgeloom.runtime.snapshots import materialize
+from edgeloom.runtime.snapshots import Snapshot, iterate, materialize
 
-# An aggregate that can be applied to its own partial results, such as sum, min or max.
-Fold = Callable[[str], Column]
+# How often a stored table of pointers is followed before the next is stored: to roots, and around cycles.
+JUMPS_PER_SNAPSHOT = 6
+LAPS_PER_SNAPSHOT = 3
 
 
 class Forest:
     """Trees given by ``id`` and ``parent``, with a row for every vertex but the roots.
 
-    It stores each vertex's ancestor 1, 2, 4, ... levels up. Any distance is a sum of these in exactly
-    one way, so a value that may take each jump once reaches every relative once.
+    Its ``jumps`` give each ``id`` its ancestor 1, 2, 4, ... levels ``up``. Any distance is a sum of these in
+    exactly one way, so a value that may take each jump once reaches every relative once.
     """
 
     def __init__(self, parents: DataFrame):
-        self._jumps = []
+        self.jumps = []
         jump = materialize(parents.selectExpr("id", "parent AS up"))
         while jump.rows:
-            self._jumps.append(jump.frame)
+            self.jumps.append(jump.frame)
             jump = materialize(attach(jump.frame, jump.frame.toDF("up", "next"), "up").selectExpr("id", "next AS up"))
 
     def over_subtrees(self, values: DataFrame, **folds: Fold) -> DataFrame:
         """Per ``id``, each named column of ``values`` folded over that vertex and all below it."""
         values = _fold(values, folds)
-        for jump in self._jumps:
+        for jump in self.jumps:
             both = values.join(jump, "id", "left").withColumn("id", F.explode(F.array("id", "up")))
             values = _fold(both.where("id IS NOT NULL"), folds)
         return values
@@ -38,13 +38,13 @@ class Forest:
         """Per ``id``, each named column folded over that vertex and all above it. ``values`` has every vertex once."""
         values = materialize(values).frame
         staying = values.selectExpr("id", "id AS up")
-        for jump in self._jumps:
+        for jump in self.jumps:
             values = _fold(attach(jump.union(staying), values.withColumnRenamed("id", "up"), "up"), folds)
         return values
 
     def meeting_depths(self, pairs: DataFrame) -> DataFrame:
         """Replace ``one`` and ``other`` and their equal ``depth`` by the depth of their lowest common ancestor."""
-        for level, jump in reversed(list(enumerate(self._jumps))):
+        for level, jump in reversed(list(enumerate(self.jumps))):
             for end in ("one", "other"):
                 pairs = attach(pairs, jump.toDF(end, f"{end}_up"), end, "left")
             moves = {"one": "one_up", "other": "other_up", "depth": f"depth - {1 << level}"}
@@ -53,5 +53,52 @@ class Forest:
         return pairs.withColumn("depth", F.expr("depth - int(one != other)")).drop("one", "other")
 
 
+def find_roots(hooks: DataFrame) -> Snapshot:
+    """Follow ``parent`` to the root. Each snapshot multiplies the distance that one jump covers."""
+
+    def jump(pointers: DataFrame) -> Snapshot:
+        onward = pointers.selectExpr("id AS parent", "parent AS next")
+        for _ in range(JUMPS_PER_SNAPSHOT):
+            pointers = pointers.join(onward, "parent", "left").selectExpr(
+                "id", "coalesce(next, parent) AS parent", "next IS NOT NULL AS moved"
+            )
+        return materialize(pointers, F.count_if("moved").alias("moving"))
+
+    return iterate(jump(hooks), lambda state: jump(state.frame), lambda state: not state.metrics["moving"])
+
+
+def follow_pointers(pointers: DataFrame) -> Snapshot:
+    """List ranking. For each ``id`` whose ``next`` pointers never end: the ``least`` id that they lead to.
+
+    That one lies so many pointers ``ahead``, which for the least id of a cycle is once around. The metric
+    ``cycles`` counts those. The stretch that a row has seen grows fourfold with each snapshot, until it shows
+    no row anything smaller. After Wyllie, "The complexity of parallel computations", 1979.
+    """
+    metrics = F.count_if("has_fallen").alias("falling"), F.expr("count_if(id = least) AS cycles")
+
+    def extend(state: Snapshot) -> Snapshot:
+        rows = state.frame.withColumn("has_fallen", F.lit(False))
+        onward = state.frame.selectExpr("id AS next", "(next, least, ahead, seen) AS more")
+        for _ in range(LAPS_PER_SNAPSHOT):
+            rows = rows.join(onward, "next").selectExpr(
+                "id",
+                "more.next",
+                "least(least, more.least) AS least",
+                "IF(more.least < least, seen + more.ahead, ahead) AS ahead",
+                "seen + more.seen AS seen",
+                "has_fallen OR more.least < least AS has_fallen",
+            )
+        return materialize(rows, *metrics)
+
+    start = pointers.selectExpr("id", "next", "next AS least", "1L AS ahead", "1L AS seen", "true AS has_fallen")
+    return iterate(materialize(start, *metrics), extend, lambda state: not state.metrics["falling"])
+
+
+def without_cycles(parents: DataFrame) -> DataFrame:
+    """One ``parent`` per ``id`` as a forest: the least id of each cycle loses its parent."""
+    cut = follow_pointers(parents.selectExpr("id", "parent AS next")).frame.where("id = least")
+    return parents.join(cut, "id", "left_anti")
+
+
 def _fold(rows: DataFrame, folds: dict[str, Fold]) -> DataFrame:
     return rows.groupBy("id").agg(*(fold(name).alias(name) for name, fold in folds.items()))

@@ -1,6 +1,6 @@
 """Numbering, top-k and neighbouring rows, without sorting a table or a group in one task."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -11,6 +11,8 @@ from edgeloom.runtime.snapshots import materialize
 ROWS_PER_BLOCK = 20_000
 
 Order = Sequence[Column | str]
+# An aggregate that can be applied to its own partial results, such as sum, min or max.
+Fold = Callable[[str], Column]
 
 
 def top(rows: DataFrame, count: int, order: Order) -> DataFrame:
@@ -73,6 +75,25 @@ def consecutive(rows: DataFrame, key: str, order: Order, names: Sequence[str]) -
     return runs.where((F.col("_block") == own_block) & same_key).select(*names)
 
 
+def fold_earlier(rows: DataFrame, keys: Sequence[str], position: str, **folds: Fold) -> DataFrame:
+    """Add ``earlier_<name>``: each named column folded over the rows with the same keys and a smaller ``position``.
+
+    Positions are integers that differ within a key. Windows span blocks of positions, and each block begins
+    with one row that stands for all before it, so a key with a large share of the rows is spread over tasks.
+    """
+
+    def before(partition: Sequence[str], order: str) -> list[Column]:
+        window = Window.partitionBy(*partition).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
+        return [fold(name).over(window) for name, fold in folds.items()]
+
+    blocked = rows.withColumn("_block", F.expr(f"{position} div {ROWS_PER_BLOCK}"))
+    totals = blocked.groupBy(*keys, "_block").agg(*(fold(name).alias(name) for name, fold in folds.items()))
+    carried = totals.withColumns(dict(zip(folds, before(keys, "_block")))).dropna("all", subset=list(folds))
+    earlier = dict(zip((f"earlier_{name}" for name in folds), before([*keys, "_block"], position)))
+    folded = blocked.unionByName(carried, allowMissingColumns=True).withColumns(earlier)
+    return folded.where(F.col(position).isNotNull()).drop("_block")
+
+
 def latest_versions(rows: DataFrame, key: str, version: str) -> DataFrame:
     """For each key, its whole row with the greatest ``version``."""
     others = [name for name in rows.columns if name != key]

@@ -4,29 +4,35 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from edgeloom.graph import Graph, both_ways
+from edgeloom.operators.forest import find_roots
 from edgeloom.operators.tables import stack
 from edgeloom.operators.weights import weighted
 from edgeloom.runtime.snapshots import Snapshot, iterate, materialize, scoped
 
-JUMPS_PER_SNAPSHOT = 6
 
-
-@scoped
 def minimum_spanning_forest(graph: Graph, weight: str) -> DataFrame:
     """The cheapest links that keep every component connected, as ``low_id``, ``high_id`` and ``cost``.
 
     Direction is ignored. Links are ordered by cost and then by their ids, which makes the forest
-    unique. In each of Borůvka's phases every tree takes its first outgoing link, so the number of
-    trees at least halves, and only the first link between two trees goes on to the next phase.
+    unique.
+    """
+    return cheapest_forest(weighted(graph, weight).links(F.min("cost").alias("cost")))
+
+
+@scoped
+def cheapest_forest(links: DataFrame) -> DataFrame:
+    """:func:`minimum_spanning_forest` for distinct ``links`` with a ``cost``, whose ``src`` is the smaller end.
+
+    In each of Borůvka's phases every tree takes its first outgoing link, so the number of trees at least
+    halves, and only the first link between two trees goes on to the next phase.
     """
-    links = weighted(graph, weight).links(F.min("cost").alias("cost"))
     links = links.selectExpr("src", "dst", "(cost, src AS low_id, dst AS high_id) AS link")
     taken = [links.select("link").limit(0)]
 
     def phase(between_trees: Snapshot) -> Snapshot:
         hooks = materialize(_first_links(between_trees.frame)).frame
         taken.append(hooks.select("link"))
-        roots = _roots(hooks)
+        roots = find_roots(hooks)
         contracted = materialize(_contract(between_trees.frame, roots.frame))
         roots.discard()
         return contracted
@@ -41,20 +47,6 @@ def _first_links(links: DataFrame) -> DataFrame:
     return first.groupBy("link").agg(F.max("src").alias("id"), F.min("dst").alias("parent"))
 
 
-def _roots(hooks: DataFrame) -> Snapshot:
-    """Follow ``parent`` to the root. Each snapshot multiplies the distance that one jump covers."""
-
-    def jump(pointers: DataFrame) -> Snapshot:
-        onward = pointers.selectExpr("id AS parent", "parent AS next")
-        for _ in range(JUMPS_PER_SNAPSHOT):
-            pointers = pointers.join(onward, "parent", "left").selectExpr(
-                "id", "coalesce(next, parent) AS parent", "next IS NOT NULL AS moved"
-            )
-        return materialize(pointers, F.count_if("moved").alias("moving"))
-
-    return iterate(jump(hooks), lambda state: jump(state.frame), lambda state: not state.metrics["moving"])
-
-
 def _contract(links: DataFrame, roots: DataFrame) -> DataFrame:
     for end in ("src", "dst"):
         links = links.join(roots.selectExpr(f"id AS {end}", "parent"), end, "left")
