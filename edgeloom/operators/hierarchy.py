@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from edgeloom.graph import Graph
 from edgeloom.operators.components import strongly_connected_components
 from edgeloom.operators.degrees import degrees
+from edgeloom.operators.skeleton import Skeleton
 from edgeloom.runtime.adjacency import Adjacency
 from edgeloom.runtime.propagation import Relaxation
 from edgeloom.runtime.skew import attach
@@ -21,20 +22,25 @@ def downstream_reach(graph: Graph) -> DataFrame:
     """For each ``id`` with an edge to another vertex: its ``children``, ``descendants``, ``depth`` and ``in_cycle``.
 
     A descendant counts once however it is reached, and ``depth`` is the most hops that the
-    shortest way to one of them takes. Each vertex searches only as far as the first hubs. What lies
-    beyond is searched once for all who meet the same hubs at the same relative distances, and is
-    counted for each of them without being listed. This suits hierarchies; for a densely cyclic
-    graph, see ``sketches.neighbourhood_sizes``.
+    shortest way to one of them takes. Trees are folded (see :mod:`skeleton`), so a search is needed only
+    where paths merge, and it goes only as far as the first hubs. What lies beyond is searched once for
+    all who meet the same hubs at the same relative distances, and is counted for each of them without
+    being listed. This suits hierarchies; for a densely cyclic graph, see ``sketches.neighbourhood_sizes``.
     """
-    arcs = materialize(graph.arcs())
-    is_hub = (F.col("in_degree") > 0) & (F.pow(F.greatest("in_degree", "out_degree"), 2) > HUB_PAIRS)
-    hubs = materialize(degrees(arcs.frame).where(is_hub).selectExpr("id AS dst"))
-    findings = _around_hubs(arcs, hubs.frame) if hubs.rows else _findings(_search(arcs, _first_steps(arcs.frame)))
-    return findings.groupBy(F.col("ancestor").alias("id")).agg(
-        F.sum("children").alias("children"),
-        F.sum("descendants").alias("descendants"),
-        F.max("depth").alias("depth"),
-        F.bool_or("in_cycle").alias("in_cycle"),
+    skeleton = Skeleton(materialize(graph.arcs()).frame)
+    found = materialize(_other_trees(skeleton), F.count("home_hops").alias("cycles"))
+    rows = skeleton.trees.where("out_degree > 0")
+    # A vertex without a way out joins under its own id, which is no fork, so that no task gets all nulls.
+    rows = attach(rows.withColumn("ancestor", F.coalesce("fork", "id")), found.frame, "ancestor", "left")
+    if found.metrics["cycles"]:
+        rows = rows.join(skeleton.deepest_elsewhere(), "id")
+        rows = rows.withColumn("farthest", F.expr("greatest(farthest, home_hops + elsewhere)"))
+    return rows.selectExpr(
+        "id",
+        "out_degree AS children",
+        "nvl(home_size, size) - 1 + nvl(others, 0) AS descendants",
+        "greatest(deepest, fork_depth + farthest) - depth AS depth",
+        "home_hops IS NOT NULL AS in_cycle",
     )
 
 
@@ -63,49 +69,69 @@ def chart_levels(graph: Graph) -> DataFrame:
     return attach(units, placed, "unit_id").select("id", "unit_id", "level", "top_id")
 
 
+def _other_trees(skeleton: Skeleton) -> DataFrame:
+    """Per fork, as ``ancestor``: how many ``others`` it reaches in other trees, and the hops to the ``farthest``.
+
+    If a way leads back to the root of its own tree, that takes ``home_hops``, and the tree has ``home_size``.
+    """
+    arcs = skeleton.arcs
+    roots = skeleton.trees.where("id = root").select("id", "size", "deepest")
+    homes = skeleton.trees.where("id = fork").selectExpr("id AS ancestor", "root AS home")
+    is_hub = (F.col("in_degree") > 0) & (F.pow(F.greatest("in_degree", "out_degree"), 2) > HUB_PAIRS)
+    hubs = materialize(degrees(arcs.frame).where(is_hub).selectExpr("id AS dst"))
+    if hubs.rows:
+        findings = _around_hubs(arcs, hubs.frame, roots, homes)
+    else:
+        findings = _findings(_search(arcs, _first_steps(arcs.frame)).join(roots, "id"), homes)
+    most = (F.max(name).alias(name) for name in ("farthest", "home_hops", "home_size"))
+    return findings.groupBy("ancestor").agg(F.sum("others").alias("others"), *most)
+
+
 def _first_steps(arcs: DataFrame) -> DataFrame:
-    return arcs.selectExpr("src AS ancestor", "dst AS id", "1L AS hops")
+    return arcs.selectExpr("src AS ancestor", "dst AS id", "length AS hops")
 
 
 def _search(arcs: DataFrame | Snapshot, seeds: DataFrame) -> DataFrame:
     """The fewest ``hops`` to each ``id``, in a search of its own for each value of the seeds' first column."""
     with Adjacency(arcs, load=TYPICAL_ANCESTORS) as adjacency:
-        return Relaxation(adjacency, {"hops": F.col("hops") + 1}, keys=seeds.columns[:1]).run(seeds)
+        return Relaxation(adjacency, {"hops": F.expr("hops + length")}, keys=seeds.columns[:1]).run(seeds)
 
 
-def _findings(reached: DataFrame) -> DataFrame:
-    """What each vertex adds to the figures of an ancestor that reaches it."""
-    return reached.selectExpr(
+def _findings(reached: DataFrame, homes: DataFrame) -> DataFrame:
+    """What each root's tree adds to the figures of an ancestor that reaches it."""
+    return attach(reached, homes, "ancestor").selectExpr(
         "ancestor",
-        "bigint(hops = 1) AS children",
-        "bigint(id != ancestor) AS descendants",
-        "IF(id != ancestor, hops, NULL) AS depth",
-        "id = ancestor AS in_cycle",
+        "IF(id != home, size, 0) AS others",
+        "IF(id != home, hops + deepest, NULL) AS farthest",
+        "IF(id = home, hops, NULL) AS home_hops",
+        "IF(id = home, size, NULL) AS home_size",
     )
 
 
-def _around_hubs(arcs: Snapshot, hubs: DataFrame) -> DataFrame:
+def _around_hubs(arcs: Snapshot, hubs: DataFrame, roots: DataFrame, homes: DataFrame) -> DataFrame:
     """The findings of searches that stop at hubs, completed by the shared searches beyond them."""
     near, arrivals = _up_to_hubs(arcs.frame, hubs)
     groups, starts = _group_by_hubs(arrivals)
-    beyond = materialize(_search(arcs, starts).withColumnRenamed("hops", "level")).frame
-    levels = materialize(beyond.groupBy("group", "level").agg(F.count("*").alias("level_size"))).frame
+    beyond = _search(arcs, starts).join(roots, "id")
+    beyond = materialize(beyond.selectExpr("group", "id", "size", "hops AS onward", "hops + deepest AS level")).frame
+    levels = materialize(beyond.groupBy("group", "level").agg(F.sum("size").alias("level_size"))).frame
 
-    # A way through a hub may be shorter than the one found, or may lead an ancestor back to itself.
-    known = near.union(arrivals).union(groups.selectExpr("ancestor", "ancestor", "NULL"))
-    known = attach(known.groupBy("ancestor", "id").agg(F.min("hops").alias("hops")), groups, "ancestor", "left")
-    known = known.join(beyond, ["group", "id"], "left").withColumn("hops", F.expr("least(hops, to_hubs + level)"))
-    known = materialize(known.where("hops IS NOT NULL")).frame
+    # A way through a hub may be shorter than the one found, or may lead an ancestor back to its own tree.
+    known = near.union(arrivals).union(homes.selectExpr("ancestor", "home", "NULL"))
+    known = known.groupBy("ancestor", "id").agg(F.min("hops").alias("hops"))
+    known = attach(attach(known, roots, "id"), groups, "ancestor", "left")
+    known = known.join(beyond.drop("size"), ["group", "id"], "left")
+    known = materialize(known.withColumn("hops", F.expr("least(hops, to_hubs + onward)")).dropna(subset="hops")).frame
 
     # The rest of what lies beyond the hubs is counted, and its deepest level found, without listing it.
-    per_level = known.where("level IS NOT NULL").groupBy("ancestor", "group", "to_hubs", "level").count()
-    covered = per_level.join(levels, ["group", "level"]).groupBy("ancestor", "group", "to_hubs")
-    covered = covered.agg(F.expr("sum(count) listed"), F.expr("collect_list(IF(count = level_size, level, NULL)) done"))
+    per_level = known.where("level IS NOT NULL").groupBy("ancestor", "group", "level").agg(F.expr("sum(size) AS n"))
+    covered = per_level.join(levels, ["group", "level"]).groupBy("ancestor")
+    covered = covered.agg(F.expr("sum(n) AS listed"), F.expr("collect_list(IF(n = level_size, level, NULL)) AS done"))
     wholes = levels.groupBy("group").agg(F.expr("sum(level_size) AS size"), F.expr("collect_list(level) AS levels"))
-    unlisted = attach(covered, wholes, "group").selectExpr(
-        "ancestor", "0", "size - listed", "to_hubs + array_max(array_except(levels, done))", "false"
-    )
-    return _findings(known).union(unlisted)
+    unlisted = attach(groups.join(covered, "ancestor", "left"), wholes, "group")
+    farthest = "to_hubs + array_max(array_except(levels, nvl(done, array())))"
+    rest = unlisted.selectExpr("ancestor", "size - nvl(listed, 0)", farthest, "NULL", "NULL")
+    return _findings(known, homes).union(rest)
 
 
 def _up_to_hubs(arcs: DataFrame, hubs: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -113,9 +139,9 @@ def _up_to_hubs(arcs: DataFrame, hubs: DataFrame) -> tuple[DataFrame, DataFrame]
 
     The last step into a hub is one join after the loop, where its many ancestors are spread over tasks.
     """
-    ordinary, into_hubs = (attach(arcs, hubs, "dst", how).select("src", "dst") for how in ("left_anti", "left_semi"))
+    ordinary, into_hubs = (attach(arcs, hubs, "dst", how).select(arcs.columns) for how in ("left_anti", "left_semi"))
     near = _search(ordinary, _first_steps(ordinary))
-    onward = into_hubs.toDF("id", "hub").join(near, "id").selectExpr("ancestor", "hub", "hops + 1")
+    onward = into_hubs.toDF("id", "hub", "length").join(near, "id").selectExpr("ancestor", "hub", "hops + length")
     arrivals = _first_steps(into_hubs).union(onward).groupBy("ancestor", "id").agg(F.min("hops").alias("hops"))
     return near, materialize(arrivals).frame
 

@@ -1,13 +1,15 @@
+from functools import cache
+
 import pytest
 from pyspark.sql import functions as F
 
 from edgeloom.operators import hierarchy
 from edgeloom.operators.distances import first_arrivals, landmark_distances, nearest_source, shortest_path_tree
-from edgeloom.operators.hierarchy import downstream_reach
+from edgeloom.operators.hierarchy import chart_levels, downstream_reach
 from edgeloom.operators.search import breadth_first_search
 from tests import brute_force
 from tests.comparison import assert_same_rows
-from tests.graphs import Sample, friends, random_sample, table
+from tests.graphs import Sample, chain, friends, random_sample, table, tangled_hierarchy
 
 
 def spelled(paths):
@@ -95,6 +97,33 @@ def test_downstream_reach(spark, monkeypatch, sample, hub_pairs):
     assert_same_rows(downstream_reach(sample.graph(spark)), expected)
 
 
+@pytest.mark.parametrize("seed, hub_pairs", [(1, 10_000), (2, 3)])
+def test_downstream_reach_through_deep_trees_and_loops(spark, monkeypatch, seed, hub_pairs):
+    test_downstream_reach(spark, monkeypatch, tangled_hierarchy(seed), hub_pairs)
+
+
+def test_the_state_stays_linear_on_a_long_chain_above_a_merge(spark, stored_rows):
+    line = chain(5000)
+    diamond = [(line.ids[-1], -1, 1), (line.ids[-1], -2, 1), (-1, -3, 1), (-2, -3, 1)]
+    reach = downstream_reach(Sample([*line.ids, -1, -2, -3], line.rows + diamond).graph(spark))
+    expected = [(id, 1 + (n == 5000), 5003 - n, 5002 - n, False) for n, id in enumerate(line.ids)]
+    assert_same_rows(reach.where("id >= 0"), expected)
+    assert max(stored_rows()) <= 5004 and len(stored_rows()) < 45
+
+
+def test_chart_levels_equal_brute_force(spark):
+    sample = tangled_hierarchy(3, 60)
+    edges = [edge for edge in sample.edges if edge[0] != edge[1]]
+    unit = brute_force.components(sorted({end for edge in edges for end in edge[:2]}), edges, directed=True)
+
+    @cache
+    def place(own):
+        above = [place(unit[src]) for src, dst, _ in edges if unit[dst] == own != unit[src]]
+        return (max(level for level, _ in above) + 1, min(top for _, top in above)) if above else (0, own)
+
+    assert_same_rows(chart_levels(sample.graph(spark)), [(id, own, *place(own)) for id, own in unit.items()])
+
+
 @pytest.mark.parametrize("chained", [False, True])
 def test_the_state_stays_small_around_twenty_hubs(spark, stored_rows, chained):
     size, edges = 150, [(hub, hub + 1, 1) for hub in range(19) if chained]
