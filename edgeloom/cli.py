@@ -11,12 +11,23 @@ from edgeloom.jobs.bike_report import bike_report
 from edgeloom.jobs.csv_profile import profile_csv
 from edgeloom.jobs.letter_counts import count_letter_lines
 from edgeloom.jobs.trip_ingest import ingest_trips
+from edgeloom.operators.hop_index import HopIndex
+from edgeloom.operators.reach_index import ReachIndex
+from edgeloom.operators.route_index import RouteIndex
 from edgeloom.operators.routes import shortest_routes
+from edgeloom.operators.tables import stack
 from edgeloom.plans import catalog
 from edgeloom.session import build_session
 from edgeloom.sources.files import read_stations
 from edgeloom.sources.graph_store import load_graph
 
+# Each kind of index, and the question that it answers.
+INDEXES = {
+    "routes": (RouteIndex, RouteIndex.routes),
+    "hops": (HopIndex, HopIndex.distances),
+    "reach": (ReachIndex, ReachIndex.reaches),
+}
+
 
 def main(arguments: Sequence[str] | None = None) -> None:
     options = _parser().parse_args(arguments)
@@ -66,6 +77,14 @@ def _parser() -> argparse.ArgumentParser:
     routes.add_argument("--undirected", action="store_true", help="use edges both ways")
     routes.add_argument("--one", action="store_true", help="give one route instead of all that tie")
 
+    build, look_up = command("build-index", _build_index), command("look-up", _look_up)
+    for indexing, folders in ((build, ("graph_dir", "index_dir")), (look_up, ("index_dir", "pairs"))):
+        indexing.add_argument("kind", choices=INDEXES)
+        for folder in folders:
+            indexing.add_argument(folder)
+    build.add_argument("--weight", help="for routes, the edge column with the cost; by default every edge costs 1")
+    build.add_argument("--undirected", action="store_true", help="use edges both ways")
+
     command("letter-counts", _letter_counts, "path").add_argument("--letters", default="ab")
     return parser
 
@@ -102,6 +121,22 @@ def _routes(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     return shortest_routes(graph, *ends, options.weight, directed=not options.undirected, all_ties=not options.one)
 
 
+def _build_index(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    """Prepare a saved graph for questions about many pairs, and give the sizes of the tables stored."""
+    if options.weight and options.kind != "routes":
+        raise SystemExit("Only an index of routes takes a weight")
+    graph, (kind, _) = load_graph(spark, options.graph_dir), INDEXES[options.kind]
+    weight = {"weight": options.weight} if options.weight else {}
+    index = kind.build(graph.undirected() if options.undirected else graph, options.index_dir, **weight)
+    return stack(*(rows.selectExpr(f"'{name}' AS table", "count(*) AS rows") for name, rows in vars(index).items()))
+
+
+def _look_up(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    """Answer a Parquet table of pairs, with the columns src and dst, from a stored index."""
+    kind, ask = INDEXES[options.kind]
+    return ask(kind.load(spark, options.index_dir), spark.read.parquet(options.pairs))
+
+
 def _letter_counts(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """Count the lines of text files that hold each of a few letters."""
     return count_letter_lines(spark, options.path, options.letters)

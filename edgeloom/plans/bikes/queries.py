@@ -1,26 +1,38 @@
 """The bike network. Station names compare exactly, and every trip row counts unless a query says otherwise."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from edgeloom.functions.parsing import parse_decimal
 from edgeloom.graph import Graph
 from edgeloom.jobs.bike_report import outlying_stations
 from edgeloom.jobs.trip_repair import broken_ends, repair_trips
+from edgeloom.jobs.trip_versions import compare_graphs, publish_trip_graph
 from edgeloom.jobs.weekly_report import weekly_report
 from edgeloom.operators.communities import maximize_modularity, modularity
 from edgeloom.operators.degrees import edge_counts, graph_size, in_degrees, with_degrees
 from edgeloom.operators.distances import first_arrivals
+from edgeloom.operators.motifs import Pattern, count_matches, lettered_pattern
+from edgeloom.operators.nearest import nearest_neighbours
 from edgeloom.operators.ordering import consecutive, latest_versions, top
 from edgeloom.operators.pagerank import pagerank
 from edgeloom.operators.sampling import hash_sample
 from edgeloom.operators.sketches import distinct_estimate, heavy_hitters
 from edgeloom.operators.triangles import directed_triangles
 from edgeloom.runtime.skew import attach, with_group_size
+from edgeloom.runtime.storage import scratch_path
 from edgeloom.sources.dataset import bike_graph, read_table
+from edgeloom.sources.graph_store import load_graph
 
 MAIN_STATION = "Velmora Quay"
+LAST_WEEK = "2024-03-25"
+CLOSED_PATTERNS = {
+    "shortcut": lettered_pattern("ab", "bc", "ac"),
+    "ring": lettered_pattern("ab", "bc", "cd", "da"),
+    "braced_ring": lettered_pattern("ab", "bc", "cd", "da", "ac"),
+}
 
 
 def top_in_degree(spark: SparkSession, data_dir: str, count: int = 5) -> DataFrame:
@@ -221,3 +233,30 @@ def _trips_in_a_row(spark: SparkSession, data_dir: str, names: Sequence[str], co
 def weekly_network_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Week by week: traffic, new routes, connected groups and the busiest destination, from one cached graph."""
     return weekly_report(read_table(spark, data_dir, "stations"), read_table(spark, data_dir, "trips"))
+
+
+def station_pattern_counts(
+    spark: SparkSession, data_dir: str, patterns: Mapping[str, Pattern] = CLOSED_PATTERNS
+) -> DataFrame:
+    """How many closed patterns of routes among three or four different stations begin at each station."""
+    return count_matches(bike_graph(spark, data_dir), patterns)
+
+
+def trip_graph_versions(
+    spark: SparkSession, data_dir: str, location: str | None = None, old_before: str = LAST_WEEK
+) -> DataFrame:
+    """The stations and routes that changed between two published versions of the trip graph, a week apart."""
+    log, location = read_table(spark, data_dir, "trips"), location or scratch_path(spark, "trip-graph")
+    versions = [publish_trip_graph(seen, location) for seen in (log.where(F.col("logged_at") < old_before), log)]
+    changes = compare_graphs(*(load_graph(spark, location, version) for version in versions))
+    return changes.replace({"vertex": "station", "edge": "route"}, subset=["kind"])
+
+
+def nearest_stations(spark: SparkSession, data_dir: str, count: int = 3) -> DataFrame:
+    """Each station's nearest others by their coordinates, with the trips ridden to each."""
+    degrees = {name: parse_decimal(name) for name in ("lat", "lon")}
+    points = read_table(spark, data_dir, "stations").withColumns({"id": F.col("name"), **degrees})
+    ridden = read_table(spark, data_dir, "trips").groupBy("start_station", "end_station").count()
+    links = nearest_neighbours(points, count)
+    counted = links.join(ridden.toDF("id", "neighbour_id", "trips"), ["id", "neighbour_id"], "left")
+    return counted.selectExpr(*links.columns, "nvl(trips, 0) AS trip_count")

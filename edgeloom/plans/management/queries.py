@@ -1,9 +1,13 @@
 """The management graph, whose edges lead from a manager to a report."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from edgeloom.operators.centrality import betweenness, closeness
 from edgeloom.operators.hierarchy import chart_levels, downstream_reach
+from edgeloom.operators.pairs import there_and_back
+from edgeloom.operators.reach_index import ReachIndex
+from edgeloom.runtime.storage import scratch_path
 from edgeloom.sources.dataset import management_graph
 
 
@@ -24,6 +28,16 @@ def management_levels(spark: SparkSession, data_dir: str) -> DataFrame:
     return chart.withColumnRenamed("level", "chart_level")
 
 
+def reporting_line_audit(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
+    """Every reporting line against the chain of command: whether it is part of it, implied by it, or runs up it."""
+    graph, is_command = management_graph(spark, data_dir), "relationship <=> 'manager'"
+    index = ReachIndex.build(graph.filter_edges(is_command), location or scratch_path(spark, "reach-index"))
+    lines = there_and_back(graph.arcs(), index.reaches, "reaches", "is_upward")
+    judged = lines.join(index.implied_arcs(), ["src", "dst"], "left")
+    implied = F.coalesce("is_implied", "reaches").alias("is_implied")
+    return judged.select("src", "dst", F.isnotnull("is_implied").alias("is_direct"), implied, "is_upward")
+
+
 def manager_closeness(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each person's weighted distances to everyone connected to them, summed up."""
     return closeness(management_graph(spark, data_dir), "weight")

@@ -5,9 +5,13 @@ from pyspark.sql import functions as F
 
 from edgeloom.operators.blocks import weak_points
 from edgeloom.operators.distances import nearest_source, shortest_path_tree
+from edgeloom.operators.euler_tour import root_forest
+from edgeloom.operators.ordering import consecutive
+from edgeloom.operators.route_index import RouteIndex
 from edgeloom.operators.routes import TravelMode, routes_by_mode, shortest_routes, summarize_routes
 from edgeloom.operators.spanning import minimum_spanning_forest
 from edgeloom.operators.weights import unusable_edges
+from edgeloom.runtime.storage import scratch_path
 from edgeloom.sources.dataset import road_graph
 
 ORIGIN, DESTINATION = "a", "z"
@@ -71,6 +75,25 @@ def road_spanning_forest(spark: SparkSession, data_dir: str) -> DataFrame:
     return minimum_spanning_forest(road_graph(spark, data_dir), "score").withColumnRenamed("cost", "score")
 
 
+def rooted_road_backbone(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The cheapest backbone as rooted trees: each junction's parent, depth, cost from the root and subtree size."""
+    graph = road_graph(spark, data_dir)
+    trees = root_forest(graph.with_edges(minimum_spanning_forest(graph, "score").toDF("src", "dst", "cost")), "cost")
+    return trees.selectExpr("id", "root AS root_id", "parent AS parent_id", "depth", "distance", "size AS subtree_size")
+
+
+def depot_round_routes(
+    spark: SparkSession, data_dir: str, location: str | None = None, weight: str = "score", directed: bool = True
+) -> DataFrame:
+    """Every leg of a round through all depots in the order of their ids, routed from a network prepared once."""
+    graph = road_graph(spark, data_dir)
+    index = RouteIndex.build(graph, location or scratch_path(spark, "route-index"), weight, directed)
+    depots = graph.vertices.where("kind = 'depot'").select("id", "kind")
+    legs = consecutive(depots, "kind", ["id"], ["here", "next"]).select("here.id", "next.id")
+    legs = legs.union(depots.agg(F.max("id"), F.min("id")).dropna()).toDF("origin_id", "destination_id")
+    return index.routes(legs, *legs.columns).selectExpr(*legs.columns, "distance", "hops", PATH_AS_TEXT)
+
+
 def road_weak_points(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every road and junction whose closure alone splits the network, and how many junctions it cuts off."""
     return weak_points(road_graph(spark, data_dir)).replace("vertex", "junction", ["kind"])

@@ -9,17 +9,21 @@ from edgeloom.graph import Graph
 from edgeloom.jobs.component_table import ComponentTable
 from edgeloom.jobs.social_report import SocialReport
 from edgeloom.operators import cores, distances, pagerank, triangles
+from edgeloom.operators.colouring import colour_vertices
 from edgeloom.operators.communities import propagate_labels
 from edgeloom.operators.components import connected_components, strongly_connected_components
 from edgeloom.operators.degrees import degree_histogram, degree_ratios, degrees, with_degrees
+from edgeloom.operators.hop_index import HopIndex
 from edgeloom.operators.messages import aggregate_messages
 from edgeloom.operators.motifs import MUTUAL, TWO_HOP, find
 from edgeloom.operators.ordering import with_place
+from edgeloom.operators.pairs import there_and_back
 from edgeloom.operators.sampled_betweenness import estimate_betweenness
 from edgeloom.operators.search import breadth_first_search
 from edgeloom.operators.sketches import neighbourhood_sizes
 from edgeloom.operators.suggestions import suggest_neighbours
 from edgeloom.operators.tables import publish_view
+from edgeloom.operators.walks import personal_top
 from edgeloom.runtime.skew import repeat_rows, with_group_size
 from edgeloom.runtime.storage import scratch_path
 from edgeloom.sources.dataset import SCHEMAS, read_table, social_graph
@@ -178,6 +182,24 @@ def incremental_components(spark: SparkSession, data_dir: str, table_dir: str |
     return table.labels(through=0).withColumnRenamed("component", "old_component").join(table.labels(), "id")
 
 
+def new_link_separation(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
+    """How many hops apart the two people of each of the last week's links were before that week, both ways."""
+    graph = social_graph(spark, data_dir)
+    is_new = F.coalesce(F.col("created_at") >= LAST_WEEK.isoformat(), F.lit(False))
+    index = HopIndex.build(graph.filter_edges(~is_new), location or scratch_path(spark, "hop-index"))
+    return there_and_back(graph.filter_edges(is_new).arcs(), index.distances, "hops", "back_hops")
+
+
+def approx_personal_top_ten(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every person, the ten others who rank highest in PageRank as seen from that person, by random walks."""
+    return personal_top(social_graph(spark, data_dir))
+
+
+def social_colouring(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A colour for every person that no neighbour has, found by a vertex program that runs until it halts."""
+    return colour_vertices(social_graph(spark, data_dir)).select("id", "neighbour_count", "colour")
+
+
 def component_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each group of connected friends: its size, friendships, ages and best-connected member."""
     friends = social_graph(spark, data_dir).filter_edges(IS_FRIEND)

@@ -21,6 +21,15 @@ def test_routes_in_a_saved_graph(spark, tmp_path, capsys):
     assert "[1, 2, 3]" in capsys.readouterr().out
 
 
+def test_an_index_is_built_once_and_then_asked(spark, tmp_path, capsys):
+    graph = Sample([1, 2, 3], [(2, 1, 1), (3, 2, 1), (3, 1, 5)]).graph(spark)
+    save_graph(graph, f"{tmp_path}/graph")
+    graph.edges.write.parquet(f"{tmp_path}/pairs")
+    main(["build-index", "routes", f"{tmp_path}/graph", f"{tmp_path}/index", "--weight", "weight"])
+    main(["look-up", "routes", f"{tmp_path}/index", f"{tmp_path}/pairs"])
+    assert "[3, 2, 1]" in capsys.readouterr().out
+
+
 def test_ingest_counts_each_trip_version_once(spark, small_data, tmp_path):
     for name in ("stations", "trips"):
         write_csv(read_table(spark, small_data, name), f"{tmp_path}/{name}")
