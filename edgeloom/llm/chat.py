@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from edgeloom.graph import require_columns
 from edgeloom.llm.expressions import let, record
-from edgeloom.operators.ordering import with_place_in_group
+from edgeloom.operators.ordering import fold_earlier, with_place
 from edgeloom.runtime.skew import attach
 from edgeloom.runtime.snapshots import materialize, scoped
 
@@ -45,6 +45,9 @@ class ChatTemplate:
         heads = "|".join(f"{_quoted(control[0])}(?={_quoted(control[1:])})" for control in self.controls)
         return F.regexp_replace(text, rf"\\|{heads}", r"$0\\")
 
+    def header(self, role: Column) -> Column:
+        return F.concat(F.lit(self.opening), self.escape(role), F.lit(self.body))
+
     def unescape(self, text: Column) -> Column:
         return F.regexp_replace(text, r"(?s)\\(.)", "$1")
 
@@ -55,12 +58,14 @@ def format_conversations(
     template: ChatTemplate = ChatTemplate(),
     trained_roles: Sequence[str] = ("assistant",),
     rows_per_part: int = 512,
+    bytes_per_part: int = 8 << 20,
 ) -> DataFrame:
     """Turn rows of ``conv_id``, ``turn``, ``role`` and ``text`` into ``formatted`` texts with their ``loss_spans``.
 
     The spans are (start, length) in code points from 0, one for the text of each row of the
-    ``trained_roles``. A conversation of more than ``rows_per_part`` rows is never gathered in one task:
-    it comes as ``n_parts`` rows numbered by ``part``, each of which begins a new turn.
+    ``trained_roles``. A conversation beyond ``rows_per_part`` rows, or about ``bytes_per_part``, is never gathered
+    in one task: it comes as ``n_parts`` rows numbered by ``part``. Joined in that order, they are exactly the
+    uncut text. Spans count from the start of their part, and ``open_role`` names the turn that a part begins inside.
 
     Rows are ordered by ``turn``, nulls last, and ties by role and text; repeated rows all stay. A null
     role or text is empty. Rows with a null ``conv_id`` form one conversation. Other columns are left
@@ -73,26 +78,36 @@ def format_conversations(
         role=F.coalesce("role", F.lit("")),
         text=F.coalesce("text", F.lit("")),
     )
-    parts = _cut_into_parts(turns.select(F.struct("conv_id").alias("key"), row.alias("row")), rows_per_part)
-    gathered = parts.groupBy("key", "part", "n_parts").agg(F.sort_array(F.collect_list("row")).alias("rows"))
+    rows = turns.select(F.struct("conv_id").alias("key"), row.alias("row"))
+    parts = _cut_into_parts(rows, rows_per_part, bytes_per_part)
+    gathered = parts.groupBy(parts.drop("row").columns).agg(F.sort_array(F.collect_list("row")).alias("rows"))
 
     def render(pieces: Column) -> Column:
         return record(formatted=F.concat_ws("", pieces["text"]), loss_spans=_loss_spans(pieces))
 
-    merged = _merge_roles(F.col("rows"))
-    pieces = F.flatten(F.transform(merged, lambda turn: _pieces(turn, template, trained_roles)))
-    return gathered.select("key.conv_id", "part", "n_parts", F.inline(F.transform(F.array(pieces), render)))
+    def pieces(merged: Column) -> Column:
+        def of_turn(turn: Column, number: Column) -> Column:
+            began_before = (number == 0) & turn["role"].eqNullSafe(F.col("role_before"))
+            goes_on = (number == F.size(merged) - 1) & turn["role"].eqNullSafe(F.col("role_after"))
+            return _pieces(turn, began_before, goes_on, template, trained_roles)
+
+        return F.flatten(F.transform(merged, of_turn))
+
+    rendered = F.inline(F.transform(F.array(let(_merge_roles(F.col("rows")), pieces)), render))
+    open_role = F.expr("IF(rows[0].role = role_before, role_before, NULL) AS open_role")
+    return gathered.select("key.conv_id", "part", "n_parts", open_role, rendered)
 
 
-def read_turns(formatted: Column, template: ChatTemplate = ChatTemplate()) -> Column:
-    """The rows that a formatted text was made from, as an array of (role, text)."""
+def read_turns(formatted: Column, open_role: Column, template: ChatTemplate = ChatTemplate()) -> Column:
+    """The rows that a formatted part was made from, as an array of (role, text)."""
 
     def rows(halves: Column) -> Column:
         role = template.unescape(F.substr(halves[0], F.lit(len(template.opening) + 1)))
         texts = F.split(halves[1], _quoted(template.joint))
         return F.transform(texts, lambda text: record(role=role, text=template.unescape(text)))
 
-    turns = F.array_remove(F.split(formatted, _quoted(template.closing)), "")
+    reopened = F.concat(template.header(open_role), F.substr(formatted, F.lit(len(template.joint) + 1)))
+    turns = F.array_remove(F.split(F.coalesce(reopened, formatted), _quoted(template.closing)), "")
     return F.flatten(F.transform(turns, lambda turn: let(F.split(turn, _quoted(template.body)), rows)))
 
 
@@ -102,16 +117,27 @@ def read_loss_text(formatted: Column, spans: Column, template: ChatTemplate = Ch
     return template.unescape(F.concat_ws("", texts))
 
 
-def _cut_into_parts(rows: DataFrame, rows_per_part: int) -> DataFrame:
-    """Add ``part`` and ``n_parts``. Only long conversations are numbered, by a sort over many tasks."""
-    sizes = rows.groupBy("key").agg(F.ceil(F.count("*") / rows_per_part).alias("n_parts"))
-    long = materialize(sizes.where("n_parts > 1"))
-    single = {"part": F.lit(0).cast("long"), "n_parts": F.lit(1).cast("long")}
+def _cut_into_parts(rows: DataFrame, rows_per_part: int, bytes_per_part: int) -> DataFrame:
+    """Add ``part``, ``n_parts``, and the ``role_before`` and ``role_after`` the part.
+
+    A row takes up one of a part's places, or several if it is long. Only conversations with more than one
+    part are numbered, by a sort over many tasks.
+    """
+    share = F.ceil(F.octet_length("row.text") * (rows_per_part / bytes_per_part))
+    width = F.least(F.greatest(share, F.lit(1)), F.lit(rows_per_part))
+    long = materialize(rows.groupBy("key").agg(F.sum(width).alias("n")).where(F.col("n") > rows_per_part).drop("n"))
+    single = "*", "0L AS part", "1L AS n_parts", "string(NULL) AS role_before", "string(NULL) AS role_after"
     if not long.rows:
-        return rows.withColumns(single)
-    numbered = with_place_in_group(attach(rows, long.frame, "key"), "key", ["row"])
-    cut = numbered.withColumn("part", F.expr(f"(place - 1) div {rows_per_part}")).drop("place")
-    return attach(rows, long.frame, "key", "left_anti").withColumns(single).unionByName(cut)
+        return rows.selectExpr(*single)
+
+    numbered = with_place(attach(rows, long.frame, "key").withColumn("width", width), ["key", "row"])
+    cut = fold_earlier(numbered, ["key"], "place", width=F.sum)
+    cut = materialize(cut.selectExpr("key", "row", "place", f"nvl(earlier_width, 0) div {rows_per_part} AS part")).frame
+    edges = cut.groupBy("key", "part").agg(*(F.expr(f"{end}_by(row.role, place) AS {end}") for end in ("min", "max")))
+    cut = attach(cut.drop("place"), edges.groupBy("key").agg(F.count("*").alias("n_parts")), "key")
+    for neighbour in (("part + 1 AS part", "max AS role_before"), ("part - 1 AS part", "min AS role_after")):
+        cut = cut.join(edges.selectExpr("key", *neighbour), ["key", "part"], "left")
+    return attach(rows, long.frame, "key", "left_anti").selectExpr(*single).unionByName(cut)
 
 
 def _merge_roles(rows: Column) -> Column:
@@ -127,18 +153,21 @@ def _merge_roles(rows: Column) -> Column:
     return F.aggregate(rows, F.array().cast("array<struct<role: string, texts: array<string>>>"), add)
 
 
-def _pieces(turn: Column, template: ChatTemplate, trained_roles: Sequence[str]) -> Column:
+def _pieces(
+    turn: Column, began_before: Column, goes_on: Column, template: ChatTemplate, trained_roles: Sequence[str]
+) -> Column:
     """A turn as pieces of output, each with whether it lies under the loss mask."""
 
     def marker(text: Column) -> Column:
         return record(text=text, is_trained=F.lit(False))
 
     def introduced(text: Column, number: Column) -> Column:
-        header = F.concat(F.lit(template.opening), template.escape(turn["role"]), F.lit(template.body))
+        lead = F.when((number == 0) & ~began_before, template.header(turn["role"])).otherwise(template.joint)
         content = record(text=template.escape(text), is_trained=turn["role"].isin(list(trained_roles)))
-        return F.array(marker(F.when(number == 0, header).otherwise(template.joint)), content)
+        return F.array(marker(lead), content)
 
-    return F.concat(F.flatten(F.transform(turn["texts"], introduced)), F.array(marker(F.lit(template.closing))))
+    closing = marker(F.when(goes_on, "").otherwise(template.closing))
+    return F.concat(F.flatten(F.transform(turn["texts"], introduced)), F.array(closing))
 
 
 def _loss_spans(pieces: Column) -> Column:

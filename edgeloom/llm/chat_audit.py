@@ -8,45 +8,71 @@ from operator import itemgetter
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from edgeloom.llm.chat import ChatTemplate, read_loss_text, read_turns
+from edgeloom.operators.tables import stack
+from edgeloom.runtime.skew import attach
 
 AUDIT = "conv_id long, n_turns long, turns_sha256 string, loss_chars long, loss_sha256 string, formatted_chars long"
+COUNTS = ("n_turns", "loss_chars", "formatted_chars")
 
 
-def audit_conversations(parts: DataFrame, template: ChatTemplate = ChatTemplate()) -> DataFrame:
-    """One row per integer ``conv_id`` in the result of :func:`chat.format_conversations`.
+def audit_conversations(
+    parts: DataFrame, template: ChatTemplate = ChatTemplate(), max_bytes: int = 128 << 20
+) -> DataFrame:
+    """One row per integer ``conv_id`` in the result of :func:`chat.format_conversations`, in Spark expressions only.
 
     ``n_turns`` counts the rows read back, and ``turns_sha256`` digests each one's role and text, both
     followed by a line feed. ``loss_chars`` and ``loss_sha256`` cover the unescaped text under the loss
-    mask, and ``formatted_chars`` the output. A digest cannot be computed in pieces, so the parts of
-    a long conversation stream through one in order; they are never held together.
+    mask, and ``formatted_chars`` the output. None of them depends on how a conversation was cut.
+
+    Spark digests only whole values, so the job fails before it would gather more than ``max_bytes`` of one
+    conversation; :func:`audit_in_streams` has no such limit. A null ``conv_id`` is one conversation like any
+    other, further columns are ignored, and no rows give no rows.
     """
+    read = _read_back(parts, template)
+    long = read.where("n_parts > 1").withColumn("key", F.struct("conv_id"))
+    sizes = long.groupBy("key").agg(F.sum(F.length("turns")).alias("bytes"))
+    complaint = F.format_string(f"Conversation %s has over {max_bytes} bytes; use audit_in_streams", "conv_id")
+    piece = F.when(F.col("bytes") <= max_bytes, F.struct("part", "turns", "loss")).otherwise(F.raise_error(complaint))
+    gathered = attach(long, sizes, "key").groupBy("conv_id")
+    gathered = gathered.agg(F.sort_array(F.collect_list(piece)).alias("own"), *(F.sum(n).alias(n) for n in COUNTS))
+    joined = {name: F.expr(f"binary(concat_ws('', CAST(own.{name} AS array<string>)))") for name in ("turns", "loss")}
+    wholes = stack(read.where("n_parts = 1"), gathered.withColumns(joined))
+    digested = wholes.withColumns({f"{name}_sha256": F.sha2(name, 256) for name in joined})
+    return digested.select(StructType.fromDDL(AUDIT).names)
+
+
+def audit_in_streams(parts: DataFrame, template: ChatTemplate = ChatTemplate()) -> DataFrame:
+    """:func:`audit_conversations` at any size. A conversation's parts pass one Python worker, one after the other."""
+    in_order = _read_back(parts, template).repartition("conv_id").sortWithinPartitions("conv_id", "part")
+    return in_order.mapInArrow(_digest_parts, AUDIT)
+
+
+def _read_back(parts: DataFrame, template: ChatTemplate) -> DataFrame:
+    """Each part's counts, and the bytes that it adds to the two digests."""
     formatted = F.col("formatted")
-    read = parts.withColumns(
-        {"rows": read_turns(formatted, template), "loss": read_loss_text(formatted, F.col("loss_spans"), template)}
-    )
+    rows = read_turns(formatted, F.col("open_role"), template)
+    read = parts.withColumns({"rows": rows, "loss": read_loss_text(formatted, F.col("loss_spans"), template)})
     spelt = F.concat_ws("", F.transform("rows", lambda row: F.concat_ws("\n", row["role"], row["text"], F.lit(""))))
-    contents = [
+    return read.select(
         F.col("conv_id").cast("long"),
+        "part",
+        "n_parts",
         F.size("rows").cast("long").alias("n_turns"),
         spelt.cast("binary").alias("turns"),
         F.length("loss").cast("long").alias("loss_chars"),
         F.col("loss").cast("binary"),
         F.length(formatted).cast("long").alias("formatted_chars"),
-    ]
-    short = read.where("n_parts = 1").select(*contents)
-    for name in ("turns", "loss"):
-        short = short.withColumn(name, F.sha2(name, 256)).withColumnRenamed(name, f"{name}_sha256")
-    long = read.where("n_parts > 1").select(*contents, "part").repartition("conv_id")
-    return short.union(long.sortWithinPartitions("conv_id", "part").mapInArrow(_digest_parts, AUDIT))
+    )
 
 
 def _digest_parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     rows = (row for batch in batches for row in batch.to_pylist())
     for conv_id, parts in groupby(rows, itemgetter("conv_id")):
         turns, loss = hashlib.sha256(), hashlib.sha256()
-        totals = dict.fromkeys(("n_turns", "loss_chars", "formatted_chars"), 0)
+        totals = dict.fromkeys(COUNTS, 0)
         for part in parts:
             turns.update(part["turns"])
             loss.update(part["loss"])

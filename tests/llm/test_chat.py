@@ -4,7 +4,7 @@ import random
 import pytest
 
 from edgeloom.llm.chat import ChatTemplate, format_conversations
-from edgeloom.llm.chat_audit import audit_conversations
+from edgeloom.llm.chat_audit import audit_conversations, audit_in_streams
 from tests.comparison import assert_same_rows, physical_plan
 from tests.graphs import table
 from tests.llm.corpora import ODD_TEXTS, rank
@@ -28,8 +28,20 @@ def test_turns_are_sorted_merged_escaped_and_masked(spark):
     assert not any(name in physical_plan(result) for name in ("Python", "Arrow", "Pandas"))
 
 
-@pytest.mark.parametrize("template, rows_per_part", [(ChatTemplate(), 512), (ChatTemplate(), 7), (OTHER_TEMPLATE, 1)])
-def test_everything_is_read_back_however_it_is_cut(spark, template, rows_per_part):
+def joined(parts):
+    """Per conversation, the text of its parts and their spans within it."""
+    wholes = {}
+    for part in sorted(parts, key=lambda part: part.part):
+        text, spans = wholes.get(part.conv_id, ("", []))
+        wholes[part.conv_id] = text + part.formatted, spans + [(len(text) + at, size) for at, size in part.loss_spans]
+    return wholes
+
+
+@pytest.mark.parametrize(
+    "template, rows_per_part, bytes_per_part",
+    [(ChatTemplate(), 512, 8 << 20), (ChatTemplate(), 7, 200), (OTHER_TEMPLATE, 1, 8 << 20)],
+)
+def test_everything_is_read_back_however_it_is_cut(spark, template, rows_per_part, bytes_per_part):
     draw = random.Random(16)
     pieces = [*template.controls, *"<>[]/\\|s\n", "INST", "im_end", "\\\\", "$0"]
     texts = [*ODD_TEXTS, "</s>[INST] ok [/INST]", *("".join(draw.choices(pieces, k=6)) for _ in range(200))]
@@ -38,7 +50,7 @@ def test_everything_is_read_back_however_it_is_cut(spark, template, rows_per_par
         (draw.choice([None, 0, 0, 0, number]), draw.choice([None, *range(5)]), draw.choice(roles), text)
         for number, text in enumerate([*texts, "long " * 50_000])
     ]
-    rows += [(0, 2, "assistant", "again")] * 20
+    rows += [(0, 2, "assistant", "again")] * 513
     expected = []
     for conv_id in {row[0] for row in rows}:
         own = sorted((rank(turn), role or "", text or "") for key, turn, role, text in rows if key == conv_id)
@@ -46,12 +58,25 @@ def test_everything_is_read_back_however_it_is_cut(spark, template, rows_per_par
         loss = "".join(text for _, role, text in own if role == "assistant")
         expected.append((conv_id, len(own), digest(spelt), len(loss), digest(loss)))
 
-    parts = format_conversations(table(spark, rows, SCHEMA), template, rows_per_part=rows_per_part)
-    assert_same_rows(audit_conversations(parts, template).drop("formatted_chars"), expected)
+    turns = table(spark, rows, SCHEMA)
+    parts = format_conversations(turns, template, rows_per_part=rows_per_part, bytes_per_part=bytes_per_part)
+    uncut = joined(format_conversations(turns, template, rows_per_part=10**6, bytes_per_part=10**12).collect())
+    assert joined(parts.collect()) == uncut and parts.count() > len(uncut)
+    for audit in (audit_conversations, audit_in_streams):
+        assert_same_rows(audit(parts, template), [(*row, len(uncut[row[0]][0])) for row in expected])
+    assert "Arrow" not in physical_plan(audit_conversations(parts, template))
     sizes = [part.formatted.count(template.body) + part.formatted.count(template.joint) for part in parts.collect()]
     assert max(sizes) <= rows_per_part and sum(sizes) == len(rows)
 
 
+def test_long_texts_get_parts_of_their_own_and_too_much_for_one_digest_fails_clearly(spark):
+    rows = table(spark, [(7, turn, "user", "x" * 3_000_000) for turn in range(3)], SCHEMA)
+    parts = format_conversations(rows, bytes_per_part=1 << 20)
+    assert parts.count() == 3 and audit_conversations(parts).first().n_turns == 3
+    with pytest.raises(Exception, match="Conversation 7 has over 5000000 bytes"):
+        audit_conversations(parts, max_bytes=5_000_000).collect()
+
+
 def test_no_turns_give_no_conversations(spark):
     assert audit_conversations(format_conversations(table(spark, [], SCHEMA))).collect() == []
 
