@@ -21,10 +21,14 @@ from edgeloom.llm.batches import PerWorker, WordMemo, binary_array, owners, text
 from edgeloom.llm.documents import DOCUMENT_KEY, Corpus, valid_text
 from edgeloom.llm.readings import Reading, readings
 from edgeloom.llm.slots import hashed_tokens
-from edgeloom.runtime.skew import attach
+from edgeloom.operators.tables import stack
+from edgeloom.runtime.skew import attach, balanced_join
 from edgeloom.runtime.snapshots import materialize, scoped
 
-WINDOWS = "start int, key long, is_template boolean, slots binary"
+WINDOWS = "start int, key long, is_template boolean, evidence double, slots binary"
+
+# A place with several matching windows counts as the first of these kinds that any of them is.
+KINDS = ("n_verbatim", "n_refilled", "n_inconsistent", "n_weak")
 
 # The filter has 64-bit cells, four per window while that stays within 16 MB. A fuller one only lets more through.
 MAX_FILTER_CELLS = 1 << 21
@@ -33,108 +37,104 @@ FILTER_SHIFTS = (46, 52, 58)
 
 @scoped
 def find_contamination(
-    documents: DataFrame, benchmark: DataFrame, window: int = 13, min_tokens: int = 8, min_plain: int = 6
+    documents: DataFrame, benchmark: DataFrame, window: int = 13, min_evidence: float = 5
 ) -> DataFrame:
     """The documents with what they share with ``benchmark`` (``item_id``, ``text``).
 
-    ``n_verbatim`` counts the windows that an item has word for word, apart from case and punctuation;
-    ``n_refilled`` those with its template and other, consistent slot values; ``n_inconsistent`` those
-    with its template that fail the slot check. Either of the first two makes a document ``contaminated``.
-    ``item_ids`` lists the items found, the smallest for a window that several share.
+    ``n_verbatim`` counts the places with a window that an item has word for word, apart from case and
+    punctuation; ``n_refilled`` those with its template and other, consistent slot values; ``n_inconsistent``
+    those with its template that fail the slot check. Either of the first two makes a document
+    ``contaminated``, and ``item_ids`` lists all items found so. A value may have any number of words on either
+    side, as when Anna becomes Mary Jane or 12 becomes twenty-five. Arithmetic signs must agree.
 
-    A window has ``window`` tokens; a shorter item is one window if it has ``min_tokens``, and is no
-    evidence otherwise. A window with fewer than ``min_plain`` tokens outside slots, such as a row of
-    figures, has no template and matches only word for word. A value may have any number of words on
-    either side, as when Anna becomes Mary Jane or 12 becomes twenty-five.
+    A window has ``window`` tokens, and a shorter item is one window, however short. Its evidence is 1 for each
+    token that must agree and a third for each slot. Matches below ``min_evidence``, such as "yes or no", are
+    counted in ``n_weak`` and their items listed in ``weak_item_ids``, without condemning the document. A window
+    of nothing but slots, such as a row of figures, has no template and matches only word for word.
 
-    Null and short texts are clean, as is everything against an empty benchmark. Each row is judged by
+    Null and empty texts are clean, as is everything against an empty benchmark. Each row is judged by
     its text whatever its id, other columns pass through unless a result replaces them, and no rows give no rows.
     """
     corpus = Corpus(documents)
     results = {
-        "contaminated": F.coalesce("contaminated", F.lit(False)),
-        **{name: F.coalesce(name, F.lit(0)) for name in ("n_verbatim", "n_refilled", "n_inconsistent")},
-        "item_ids": F.coalesce("item_ids", F.array()),
+        "contaminated": F.expr("nvl(n_verbatim + n_refilled > 0, false)"),
+        **{name: F.coalesce(name, F.lit(0)) for name in KINDS},
+        **{name: F.coalesce(name, F.array()) for name in ("item_ids", "weak_item_ids")},
     }
-    findings = _findings(corpus, benchmark, window, min_tokens, min_plain)
+    findings = _findings(corpus, benchmark, window, min_evidence)
     return corpus.restore(corpus.with_facts(findings).withColumns(results), *results)
 
 
-def drop_contaminated(documents: DataFrame, benchmark: DataFrame, **options: int) -> DataFrame:
+def drop_contaminated(documents: DataFrame, benchmark: DataFrame, **options: float) -> DataFrame:
     """The rows that :func:`find_contamination` finds clean, with the columns that they came with."""
     corpus = Corpus(documents)
     return corpus.restore(find_contamination(corpus.rows, benchmark, **options).where(~F.col("contaminated")))
 
 
-def _findings(corpus: Corpus, benchmark: DataFrame, window: int, min_tokens: int, min_plain: int) -> DataFrame:
+def _findings(corpus: Corpus, benchmark: DataFrame, window: int, min_evidence: float) -> DataFrame:
     """A row for each ``_doc`` that shares a window with the benchmark."""
     require_columns(benchmark, "benchmark items", "item_id", "text")
-    if not 1 <= min_tokens <= window <= 255:
-        raise ValueError("Windows need 1 <= min_tokens <= window <= 255")
+    if not 1 <= window <= 255:
+        raise ValueError("A window has between 1 and 255 tokens")
     spark = benchmark.sparkSession
-    shared = {"memo": PerWorker(spark, partial(WordMemo, hashed_tokens)), "min_plain": min_plain}
+    memo = PerWorker(spark, partial(WordMemo, hashed_tokens))
 
-    list_windows = partial(_item_windows, sizes=range(min_tokens, window + 1), **shared)
+    list_windows = partial(_item_windows, sizes=range(1, window + 1), memo=memo)
     id_type = benchmark.schema["item_id"].dataType.simpleString()
     listed = benchmark.select("item_id", valid_text()).mapInArrow(list_windows, f"item_id {id_type}, {WINDOWS}")
     items = materialize(listed, F.collect_set(F.length("slots")).alias("sizes"))
-    by_slots = items.frame.groupBy("key", "slots").agg(F.min("item_id").alias("item_id"))
-    known = by_slots.groupBy("key").agg(F.collect_list(F.struct("slots", "item_id")).alias("fillings"))
+    known = items.frame.groupBy("key").agg(F.collect_set("slots").alias("fillings"))
 
     cells = spark.sparkContext.broadcast(_bloom_filter(items.frame, items.rows))
-    probe = partial(_suspect_windows, sizes=list(items.metrics["sizes"]), cells=cells, **shared)
+    probe = partial(_suspect_windows, sizes=list(items.metrics["sizes"]), cells=cells, memo=memo)
     suspects = corpus.rows.select("_doc", valid_text()).mapInArrow(probe, f"{DOCUMENT_KEY}, {WINDOWS}")
-    filling = F.get(F.filter("fillings", lambda filling: filling["slots"] == F.col("slots")), 0)
-    joined = attach(suspects, known, "key").withColumn("filling", filling)
-
-    places = joined.groupBy("_doc", "start").agg(
-        F.bool_or(~F.col("is_template")).alias("is_verbatim"),
-        F.bool_or(F.col("filling").isNotNull()).alias("is_found"),
-        F.collect_set("filling.item_id").alias("item_ids"),
-    )
-    findings = places.groupBy("_doc").agg(
-        F.bool_or("is_found").alias("contaminated"),
-        F.expr("count_if(is_verbatim) AS n_verbatim"),
-        F.expr("count_if(is_found AND NOT is_verbatim) AS n_refilled"),
-        F.expr("count_if(NOT is_found) AS n_inconsistent"),
-        F.sort_array(F.array_distinct(F.flatten(F.collect_set("item_ids")))).alias("item_ids"),
+    checks = f"evidence >= {min_evidence} AS is_strong", "array_contains(fillings, slots) AS is_found"
+    joined = attach(suspects, known, "key").selectExpr("_doc", "start", "key", "slots", "is_template", *checks)
+    joined = materialize(joined.where("is_strong OR is_found"))
+
+    kind = F.expr("CASE WHEN NOT is_strong THEN 3 WHEN NOT is_found THEN 2 ELSE int(is_template) END")
+    places = joined.frame.groupBy("_doc", "start").agg(F.min(kind).alias("kind"))
+    found = joined.frame.where("is_found").select("_doc", "key", "slots", "is_strong").distinct()
+    named = balanced_join(found, items.frame.select("key", "slots", "item_id").distinct(), ["key", "slots"])
+    strong, weak = (F.expr(f"collect_set(IF(is_strong = {side}, item_id, NULL))") for side in (True, False))
+    findings = stack(places, named).groupBy("_doc").agg(
+        *(F.count_if(F.col("kind") == number).alias(name) for number, name in enumerate(KINDS)),
+        F.sort_array(strong).alias("item_ids"),
+        F.sort_array(F.array_except(weak, strong)).alias("weak_item_ids"),
     )
     return materialize(findings).frame
 
 
-def _item_windows(
-    batches: Iterator[pa.RecordBatch], sizes: Sequence[int], memo: PerWorker, min_plain: int
-) -> Iterator[pa.RecordBatch]:
+def _item_windows(batches: Iterator[pa.RecordBatch], sizes: Sequence[int], memo: PerWorker) -> Iterator[pa.RecordBatch]:
     for batch in text_slices(batches):
         for reading in readings(batch["text"], memo.get()):
             own_sizes = np.minimum(np.diff(reading.bounds), sizes[-1])[owners(reading.bounds)]
             for size in sizes:
                 keys = reading.keys(size)
                 firsts = np.flatnonzero(own_sizes[: len(keys)] == size)
-                yield _windows(batch, reading, firsts, keys, size, min_plain)
+                yield _windows(batch, reading, firsts, keys, size)
 
 
 def _suspect_windows(
-    batches: Iterator[pa.RecordBatch], sizes: Sequence[int], cells: Broadcast, memo: PerWorker, min_plain: int
+    batches: Iterator[pa.RecordBatch], sizes: Sequence[int], cells: Broadcast, memo: PerWorker
 ) -> Iterator[pa.RecordBatch]:
     for batch in text_slices(batches):
         for reading, size in product(readings(batch["text"], memo.get()), sizes):
             keys = reading.keys(size)
             found = cells.value[keys.view(np.int64) & (len(cells.value) - 1)]
             passes = reduce(np.bitwise_and, (found >> (keys >> shift & 63) for shift in FILTER_SHIFTS)) & 1
-            yield _windows(batch, reading, np.flatnonzero(passes), keys, size, min_plain)
+            yield _windows(batch, reading, np.flatnonzero(passes), keys, size)
 
 
 def _windows(
-    batch: pa.RecordBatch, reading: Reading, firsts: np.ndarray, keys: np.ndarray, size: int, min_plain: int
+    batch: pa.RecordBatch, reading: Reading, firsts: np.ndarray, keys: np.ndarray, size: int
 ) -> pa.RecordBatch:
-    """The rows for those of the windows at ``firsts`` that lie within a text and have enough plain tokens.
+    """The rows for those of the windows at ``firsts`` that lie within a text and have a plain token.
 
     The batch's first column names the texts.
     """
-    rows, slots = np.searchsorted(reading.bounds, firsts, side="right") - 1, reading.slots(firsts, size)
-    is_telling = (slots == 0).sum(1) >= min(min_plain, size)
-    keep = is_telling & (firsts + size <= reading.bounds[rows + 1]) & reading.is_new(firsts, size)
+    rows, evidence = np.searchsorted(reading.bounds, firsts, side="right") - 1, reading.evidence(firsts, size)
+    keep = (evidence > 0) & (firsts + size <= reading.bounds[rows + 1]) & reading.is_new(firsts, size)
     rows, firsts = rows[keep], firsts[keep]
     return pa.record_batch(
         {
@@ -142,7 +142,8 @@ def _windows(
             "start": (reading.place(firsts) - reading.place(reading.bounds[rows])).astype(np.int32),
             "key": keys[firsts].view(np.int64),
             "is_template": np.full(len(rows), reading.is_template),
-            "slots": binary_array(slots[keep].ravel(), np.arange(len(rows) + 1) * size),
+            "evidence": evidence[keep],
+            "slots": binary_array(reading.slots(firsts, size).ravel(), np.arange(len(rows) + 1) * size),
         }
     )
 

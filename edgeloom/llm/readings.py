@@ -47,6 +47,13 @@ class Reading:
                 slots[:, place] = np.where(filler != 0, first_equal + 1, 0)
         return slots
 
+    def evidence(self, firsts: np.ndarray, size: int) -> np.ndarray:
+        """For each window, 1 per plain token and a third per run of slots of one type; but 0 if all are slots."""
+        tokens = firsts[:, None] + np.arange(size)
+        is_plain = self.forms[tokens] == self.values[tokens]
+        begins_run = (tokens == firsts[:, None]) | (self.forms[tokens] != self.forms[tokens - 1])
+        return is_plain.any(axis=1) * (is_plain.sum(axis=1) + (begins_run & ~is_plain).sum(axis=1) / 3)
+
     def place(self, tokens: np.ndarray) -> np.ndarray:
         """Where tokens begin among the unmerged ones."""
         return tokens if self.places is None else self.places[tokens]

@@ -12,9 +12,15 @@ import xxhash
 
 NUMBER, NAME, UNIT = "<number>", "<name>", "<unit>"
 
-# A run of letters, a number, one character of a script without spaces, or the sign of a unit.
+# Arithmetic signs, each with the one that it is another way to write.
+SIGNS = {**{sign: sign for sign in "+-*/=^<>±≤≥≠√"}, "×": "*", "÷": "/", "−": "-"}
+
+# The signs that are also punctuation or markup count only alone, between two operands, or as a minus before one.
+SIGN = r"[+=^±≤≥≠√×÷−]|(?<!\S)[-*/<>](?=\s|=|$)|(?<=[\w)])[*/<>](?=[\w(=])|(?<!\p{L})-(?=[\d(])"
+
+# A run of letters, a number, one character of a script without spaces, the sign of a unit, or an arithmetic sign.
 UNSPACED = r"\p{Han}\p{Hiragana}\p{Katakana}\p{Thai}"
-TOKEN = regex.compile(rf"(?V1)[[\p{{L}}\p{{M}}]--[{UNSPACED}]]+|\d+(?:[.,:/]\d+)*|[{UNSPACED}\p{{Sc}}%°]")
+TOKEN = regex.compile(rf"(?V1)[[\p{{L}}\p{{M}}]--[{UNSPACED}]]+|\d+(?:[.,:/]\d+)*|[{UNSPACED}\p{{Sc}}%°]|{SIGN}")
 
 # English numbers in words.
 NUMBER_WORDS = """
@@ -44,6 +50,7 @@ SENTENCE_OPENERS = """
 """.split()
 
 KNOWN_WORDS = {
+    **{sign: (plain, plain) for sign, plain in SIGNS.items()},
     **{word: (word, word) for word in SENTENCE_OPENERS},
     **dict.fromkeys(PRONOUNS, ("they", "they")),
     **{word: (NUMBER, word) for word in NUMBER_WORDS},

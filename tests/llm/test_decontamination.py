@@ -1,4 +1,6 @@
 import random
+import re
+from itertools import groupby
 
 import pytest
 
@@ -42,10 +44,48 @@ def test_refilled_questions_are_caught_and_scrambled_ones_are_not(spark):
     rows = table(spark, [(n, *pair) for n, pair in enumerate(texts.items())], "doc_id long, kind string, text string")
     found = {row.kind: row for row in find_contamination(rows, items).collect()}
     caught = {kind: row.item_ids for kind, row in found.items() if row.contaminated}
-    assert caught == {"copied": [1], "shouted": [1], "refilled": [1], "short item": [2], "same figures": [3]}
+    assert caught == {"copied": [1, 6], "shouted": [1, 6], "refilled": [1, 6], "short item": [2], "same figures": [3]}
+    assert {kind: (row.n_weak, row.weak_item_ids) for kind, row in found.items() if row.weak_item_ids} == {
+        "too short": (1, [4])
+    }
     assert found["refilled"].n_refilled == found["copied"].n_verbatim == found["scrambled"].n_inconsistent == 8
 
 
+def test_short_and_number_heavy_items_are_caught_and_signs_matter(spark):
+    items = ["Who wrote the novel Moby Dick?", "Tom has 5 kg, Ann has 12 kg and Bob has 7 kg.", "Paris"]
+    items += ["What is 12 + 7 if you work it out?", "What is 12 * 7 if you work it out?"]
+    expected = {
+        "He asked: **Who wrote the novel Moby Dick?**": ([0], []),
+        "Who wrote the novel Jane Eyre?": ([], [0]),
+        "Joe has 6 kg, Sue has 13 kg and Max has 8 kg.": ([1], []),
+        "in Paris, not in Rome": ([], [2]),
+        "What is 12 * 7 if you work it out?": ([4], []),
+        "What is 3×4 if you work it out?": ([4], []),
+        "What is 12-7 if you work it out?": ([], []),
+    }
+    found = find_contamination(documents(spark, [*enumerate(expected)]), benchmark(spark, [*enumerate(items)]))
+    assert {row.text: (row.item_ids, row.weak_item_ids) for row in found.collect()} == expected
+
+
+def test_recall_and_false_hits_on_planted_questions_with_other_values(spark):
+    draw = random.Random(28)
+    names, units = ["Anna", "Bob", "Li Wei", "Zoë", "Jean-Luc", "Mary Jane"], ["kg", "miles", "dollars", "hours"]
+
+    def shape(clauses):
+        """Clauses of one or two plain words and up to three slots."""
+        slots = [f"{{name[{n}]}} {prose(draw, 1)} {{number[{n}]}} {{unit}}" for n in range(clauses)]
+        return ", ".join(f"{prose(draw, draw.randint(0, 1))} {clause}" for clause in slots) + f" {prose(draw, 2)}?"
+
+    def filled(shape):
+        numbers = draw.sample([*range(100), "2.5", "twenty-five", "1,200"], 6)
+        return shape.format(name=draw.sample(names, 6), number=numbers, unit=draw.choice(units))
+
+    shapes = [shape(draw.randint(2, 6)) for _ in range(600)]
+    rows = [(number, f"{prose(draw, 80)} {filled(own)} {prose(draw, 80)}") for number, own in enumerate(shapes)]
+    found = find_contamination(documents(spark, rows), benchmark(spark, [*enumerate(map(filled, shapes[:300]))]))
+    assert_same_rows(found.where("contaminated").select("doc_id", "item_ids"), [(n, [n]) for n in range(300)])
+
+
 def test_a_value_may_have_another_number_of_words_on_either_side(spark):
     def question(giver, taker, amount, asker=None):
         return QUESTION.format(giver, taker, amount, "kg", asker or giver, taker, 5, "kg", giver, taker)
@@ -81,7 +121,8 @@ def test_counts_equal_brute_force_however_full_the_filter(spark, monkeypatch, fi
         """The (start, form, value) of every token, first one by one and then with runs of slots merged."""
         single, merged, is_closed = [], [], True
         for word in words(text):
-            for form, value in canonical_tokens(word):
+            for value in re.findall(r"[^\W_]+", word.lower()):
+                form = {"ann": NAME, "bo": NAME, "3": NUMBER, "4": NUMBER, "kg": UNIT}.get(value, value)
                 single.append((len(single), form, value))
                 if not is_closed and form != value and form == merged[-1][1]:
                     merged[-1] = (*merged[-1][:2], f"{merged[-1][2]} {value}")
@@ -95,26 +136,32 @@ def test_counts_equal_brute_force_however_full_the_filter(spark, monkeypatch, fi
         return [tuple(zip(*tokens[start : start + size])) for start in range(len(tokens) - size + 1)]
 
     def item_windows(tokens):
-        return windows(tokens, min(5, len(tokens))) if len(tokens) >= 3 else []
+        return windows(tokens, min(5, len(tokens)))
+
+    def thirds(forms):
+        plain = sum(form[0] != "<" for form in forms)
+        return plain and 3 * plain + sum(form[0] == "<" for form, _ in groupby(forms))
 
-    items = [(number, text(size)) for number, size in enumerate((2, 4, 5, 9, 20, 20))]
-    quotes = {values for _, item in items for _, _, values in item_windows(token_lists(item)[0])}
-    known = [window for _, item in items for tokens in token_lists(item) for window in item_windows(tokens)]
+    items = [(number, text(size)) for number, size in enumerate((1, 2, 4, 5, 9, 20, 20))]
+    known = [(n, *window[1:]) for n, item in items for tokens in token_lists(item) for window in item_windows(tokens)]
+    quotes = [(n, window[2]) for n, item in items for window in item_windows(token_lists(item)[0])]
     rows, expected = with_odd_rows([text(size) for size in range(3, 90, 3)]), []
     for doc_id, own in rows:
-        (single, merged), consistent, joined = token_lists(own), set(), set()
-        verbatim = {starts[0] for size in (3, 4, 5) for starts, _, values in windows(single, size) if values in quotes}
-        for _, forms, values in known:
+        (single, merged), hits = token_lists(own), []
+        for item, values in quotes:
+            starts = (starts[0] for starts, _, own_values in windows(single, len(values)) if own_values == values)
+            hits += [(0 if len(values) >= 3 else 3, start, item) for start in starts]
+        for item, forms, values in known:
             for (start, *_), own_forms, own_values in windows(single, len(forms)) + windows(merged, len(forms)):
-                if own_forms == forms and sum(map(str.__eq__, forms, values)) >= 2:
-                    joined.add(start)
-                    if len({*zip(values, own_values)}) == len({*values}) == len({*own_values}):
-                        consistent.add(start)
-        hits = verbatim | consistent
-        expected.append((doc_id, bool(hits), len(verbatim), len(consistent - verbatim), len(joined - hits)))
-    found = find_contamination(documents(spark, rows), benchmark(spark, items), window=5, min_tokens=3, min_plain=2)
+                fits = len({*zip(values, own_values)}) == len({*values}) == len({*own_values})
+                if own_forms == forms and thirds(forms) >= (1 if fits else 9):
+                    hits.append((3 if thirds(forms) < 9 else 1 if fits else 2, start, item))
+        kinds = [*{start: kind for kind, start, _ in sorted(hits, reverse=True)}.values()]
+        strong, weak = ({item for kind, _, item in hits if kind in side} for side in ((0, 1), (3,)))
+        expected.append((doc_id, bool(strong), *map(kinds.count, range(4)), sorted(strong), sorted(weak - strong)))
+    found = find_contamination(documents(spark, rows), benchmark(spark, items), window=5, min_evidence=3)
     assert all(map(any, zip(*expected)))
-    assert_same_rows(found.drop("text", "item_ids"), expected)
+    assert_same_rows(found.drop("text"), expected)
 
 
 def test_an_empty_benchmark_contaminates_nothing(spark):
