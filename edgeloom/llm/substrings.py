@@ -37,7 +37,7 @@ def remove_repeated_passages(
     before the cut; ``n_removed``; and ``removed``, the spans cut, in words from 0 without their end.
 
     A shard indexes about ``shard_words`` words. An anchor with more than ``crowded`` different passages
-    is split into its single windows. Both bound the memory of a task and never change the result.
+    is split by longer anchors. Both bound the memory of a task and never change the result.
 
     Null and short texts stay as they are. Rows with one id never cut each other, a null id comes
     last, other columns pass through unless a result replaces them, and no rows give no rows.
@@ -59,34 +59,47 @@ def remove_repeated_passages(
 
 
 def _repeated_spans(corpus: Corpus, window: int, shard_words: int, crowded: int) -> DataFrame:
-    """``_doc``, ``start`` and ``end`` of spans that together hold exactly the repeated windows."""
-    passages = _recurring_passages(corpus.rows.select("_doc", valid_text()), window)
-    originals = passages.where(~F.col("is_copy"))
-    rivals = originals.groupBy("anchor").agg(_in_several_documents(), (F.count("*") > crowded).alias("is_crowded"))
-    contested = materialize(
-        attach(originals, rivals.where("is_shared"), "anchor").select("_doc", "start", "end", "anchor", "is_crowded"),
-        F.expr("sum(IF(is_crowded, 0, end - start)) AS words"),
-        F.expr("count_if(is_crowded) AS crowded"),
-        free_shuffles=True,
-    )
-    found = [passages.where("is_copy")]
-    quoted = _with_words(contested.frame, corpus)
-    if contested.metrics["crowded"]:
-        quoted = materialize(quoted, free_shuffles=True).frame
-        found.append(_mark_copies(_single_windows(quoted.where("is_crowded"), window)).where("is_copy"))
-    if contested.metrics["words"]:
-        shards = math.ceil(contested.metrics["words"] / shard_words)
-        sharded = quoted.where(~F.col("is_crowded")).withColumn("shard", F.pmod("anchor", F.lit(shards)))
-        by_shard = sharded.select("shard", "_doc", "start", "text").repartition(shards, "shard").groupBy("shard")
-        schema = sharded.select("_doc", "start", "end").schema
-        found.append(by_shard.applyInArrow(lambda shard: _search(shard, window), schema))
-    return stack(*(spans.select("_doc", "start", "end") for spans in found))
-
-
-def _recurring_passages(texts: DataFrame, window: int) -> DataFrame:
+    """``_doc``, ``start`` and ``end`` of spans that together hold exactly the repeated windows.
+
+    The passages of a crowded anchor go through the same steps again, with anchors twice as long. An anchor as
+    long as the window is never crowded, since hardly any of its passages differ.
+    """
+    texts, anchor_words, found = corpus.rows.select("_doc", F.lit(0).alias("start"), valid_text()), window // 5 or 1, []
+    while True:
+        passages = _recurring_passages(texts, window, anchor_words)
+        originals = passages.where(~F.col("is_copy"))
+        is_crowded = ((F.count("*") > crowded) & F.lit(anchor_words < window)).alias("is_crowded")
+        rivals = originals.groupBy("anchor").agg(_in_several_documents(), is_crowded).where("is_shared")
+        contested = materialize(
+            attach(originals, rivals, "anchor").select("_doc", "start", "end", "anchor", "is_crowded"),
+            F.expr("sum(IF(is_crowded, 0, end - start)) AS words"),
+            F.expr("count_if(is_crowded) AS crowded"),
+            free_shuffles=True,
+        )
+        found.append(passages.where("is_copy"))
+        quoted = _with_words(contested.frame, corpus)
+        if contested.metrics["crowded"]:
+            quoted = materialize(quoted, free_shuffles=True).frame
+        if contested.metrics["words"]:
+            shards = math.ceil(contested.metrics["words"] / shard_words)
+            found.append(_search_shards(quoted.where(~F.col("is_crowded")), shards, window))
+        if not contested.metrics["crowded"]:
+            return stack(*(spans.select("_doc", "start", "end") for spans in found))
+        texts, anchor_words = quoted.where("is_crowded").select("_doc", "start", "text"), min(window, 2 * anchor_words)
+
+
+def _search_shards(passages: DataFrame, shards: int, window: int) -> DataFrame:
+    """Deal the passages into shards by their anchors, and search each shard in a task of its own."""
+    shard = F.pmod("anchor", F.lit(shards)).cast("int").alias("shard")
+    by_shard = passages.select(shard, "_doc", "start", "text").repartitionById(shards, "shard").groupBy("shard")
+    return by_shard.applyInArrow(lambda own: _search(own, window), passages.select("_doc", "start", "end").schema)
+
+
+def _recurring_passages(texts: DataFrame, window: int, anchor_words: int) -> DataFrame:
     """The passages whose anchor several documents have. Of identical ones, only the first needs indexing."""
     schema = f"{DOCUMENT_KEY}, start int, end int, anchor long, digest long"
-    cut = materialize(texts.mapInArrow(partial(_cut_passages, window=window), schema), free_shuffles=True)
+    cut = texts.mapInArrow(partial(_cut_passages, window=window, anchor_words=anchor_words), schema)
+    cut = materialize(cut, free_shuffles=True)
     shared = cut.frame.groupBy("anchor").agg(_in_several_documents()).where("is_shared")
     recurring = materialize(attach(cut.frame, shared, "anchor", "left_semi"), free_shuffles=True)
     cut.discard()
@@ -116,21 +129,8 @@ def _with_words(passages: DataFrame, corpus: Corpus) -> DataFrame:
     return corpus.with_facts(wanted, "inner").select("_doc", F.inline(quoted))
 
 
-def _single_windows(passages: DataFrame, window: int) -> DataFrame:
-    """Every window as a passage of its own, which either has an identical one before it or is new."""
-
-    def windows(words: Column) -> Column:
-        firsts = count_to(F.size(words) - window + 1)
-        return F.transform(firsts, lambda at: F.unhex(F.md5(F.concat_ws(" ", F.slice(words, at + 1, window)))))
-
-    rows = passages.select("_doc", "start", F.posexplode(let(F.split("text", " "), windows)).alias("at", "content"))
-    single = rows.selectExpr("_doc", "start + at AS start", f"start + at + {window} AS end", "content")
-    return materialize(single, free_shuffles=True).frame
-
-
-def _cut_passages(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[pa.RecordBatch]:
-    """Cut documents into passages, such that every window lies in exactly one."""
-    anchor_words = max(1, window // 5)
+def _cut_passages(batches: Iterator[pa.RecordBatch], window: int, anchor_words: int) -> Iterator[pa.RecordBatch]:
+    """Cut texts, each from word ``start`` of its document on, into passages such that every window lies in one."""
     for batch in text_slices(batches):
         words, bounds = split_words(batch["text"])
         row_of = owners(bounds)
@@ -144,11 +144,12 @@ def _cut_passages(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[pa
         heads = np.flatnonzero(since % window == 0)
         starts, ends = firsts[heads], firsts[np.append(heads[1:], len(firsts)) - 1] + window
         rows = row_of[starts]
+        origins = bounds[rows] - batch["start"].to_numpy()[rows]
         yield pa.record_batch(
             {
                 "_doc": batch["_doc"].take(rows),
-                "start": (starts - bounds[rows]).astype(np.int32),
-                "end": (ends - bounds[rows]).astype(np.int32),
+                "start": (starts - origins).astype(np.int32),
+                "end": (ends - origins).astype(np.int32),
                 "anchor": anchors[heads].view(np.int64),
                 "digest": _passage_digests(words, starts, ends).view(np.int64),
             }

@@ -10,7 +10,7 @@ from edgeloom.llm.batches import running_total
 from edgeloom.llm.fm_index import CompressedWaveletTree, FMIndex, OrderedWaveletTree
 from edgeloom.llm.queries import substring_dedup
 from edgeloom.llm.substrings import remove_repeated_passages
-from tests.comparison import physical_plan
+from tests.comparison import assert_same_rows, physical_plan
 from tests.llm.corpora import documents, prose, rank, with_odd_rows, words
 
 OWNED_TEXTS = st.lists(st.tuples(st.integers(0, 4), st.text("abc", max_size=24)), min_size=1, max_size=7)
@@ -105,3 +105,14 @@ def test_the_texts_are_shuffled_only_once(spark, medium_data, set_conf):
     result = substring_dedup(spark, medium_data)
     result.collect()
     assert re.search(r"ReusedExchange \[doc_id#\d+L, text#", physical_plan(result))
+
+
+def test_a_crowded_anchor_is_split_and_still_searched_in_one_shard_per_task(spark):
+    draw = random.Random(29)
+    motto = prose(draw, 30)
+    texts = [f"{prose(draw, 40)} {motto} {prose(draw, 40)}" for _ in range(60)]
+    rows = [*enumerate(texts + [" ".join(text.split()[28:83]) for text in texts[:20]])]
+    result = remove_repeated_passages(documents(spark, rows), shard_words=500, crowded=10)
+    plan = physical_plan(result)
+    assert plan.count("FlatMapGroupsInArrow") > 1 and "hashpartitioning(shard" not in plan
+    assert_same_rows(result.select("doc_id", "n_removed"), [(number, 55 * (number >= 60)) for number, _ in rows])
