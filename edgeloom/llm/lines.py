@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from edgeloom.llm.documents import Corpus
 from edgeloom.llm.edit_join import later_variants
-from edgeloom.llm.expressions import count_to, let
+from edgeloom.llm.expressions import SPACE, WORD, count_to, let
+from edgeloom.operators.tables import stack
 from edgeloom.runtime.skew import attach
 from edgeloom.runtime.snapshots import materialize, scoped
 
@@ -13,13 +14,13 @@ WHITE_SPACE = " \t\n\x0b\x0c\r"
 
 
 @scoped
-def remove_repeated_lines(documents: DataFrame, max_edits: int = 2, min_chars: int = 20) -> DataFrame:
-    """Cut every line that is within ``max_edits`` edits of an earlier line of the corpus.
+def remove_repeated_lines(documents: DataFrame, max_edits: int = 2, chars_per_edit: int = 10) -> DataFrame:
+    """Cut every line that is within a few edits of an earlier line of the corpus.
 
     Lines end at line feeds, and are ordered by ``doc_id`` and then by place, so repeats within a
     document go too. They are judged on the input: a line that is cut still counts against later
-    ones. Lines with fewer than ``min_chars`` characters, where a few edits change the meaning, match
-    only their exact copies. Blank lines stay.
+    ones. Two lines may differ by one edit for each full ``chars_per_edit`` characters of the shorter,
+    and by ``max_edits`` at most. Blank lines stay.
 
     The result has the shortened ``text``; ``n_lines`` that were not blank; ``n_exact`` lines cut as
     copies and ``n_near`` cut as variants; and ``removed_lines``, their numbers from 0.
@@ -28,6 +29,8 @@ def remove_repeated_lines(documents: DataFrame, max_edits: int = 2, min_chars: i
     ordered by their hashes, and a null id comes last. Other columns pass through unless a result
     replaces them, and no rows give no rows.
     """
+    if chars_per_edit < 1:
+        raise ValueError("chars_per_edit must be positive")
     corpus = Corpus(documents)
     results = {
         "n_lines": F.coalesce(F.array_size(F.filter(F.split("text", "\n"), _has_words)), F.lit(0)).cast("long"),
@@ -35,18 +38,19 @@ def remove_repeated_lines(documents: DataFrame, max_edits: int = 2, min_chars: i
         "n_near": F.coalesce("n_near", F.lit(0)),
         "removed_lines": F.coalesce("removed_lines", F.array()),
     }
-    rows = corpus.with_facts(_removals(corpus, max_edits, min_chars))
+    rows = corpus.with_facts(_removals(corpus, max_edits, chars_per_edit))
     return corpus.restore(rows.withColumns({"text": _shortened(), **results}), *results)
 
 
-def drop_repeated_lines(documents: DataFrame, **options: int) -> DataFrame:
-    """The rows with the texts of :func:`remove_repeated_lines`, without those whose last word it cuts."""
+def drop_repeated_lines(documents: DataFrame, min_words: int = 1, **options: int) -> DataFrame:
+    """The rows with the texts of :func:`remove_repeated_lines`, without those that it cuts to under ``min_words``."""
     corpus = Corpus(documents)
     shortened = remove_repeated_lines(corpus.rows, **options)
-    return corpus.restore(shortened.where("n_exact + n_near = 0 OR n_exact + n_near < n_lines"))
+    has_enough = F.col("text").rlike(rf"\A(?:{SPACE}*+{WORD}+){{{min_words}}}")
+    return corpus.restore(shortened.where(F.expr("n_exact + n_near = 0") | has_enough))
 
 
-def _removals(corpus: Corpus, max_edits: int, min_chars: int) -> DataFrame:
+def _removals(corpus: Corpus, max_edits: int, chars_per_edit: int) -> DataFrame:
     """A row for each ``_doc`` that loses lines. Copies are merged first, so each different line is joined once."""
     lines = corpus.texts().select("_doc", F.posexplode(F.split("text", "\n")).alias("number", "line"))
     lines = lines.where(_has_words(F.col("line"))).select(
@@ -57,7 +61,7 @@ def _removals(corpus: Corpus, max_edits: int, min_chars: int) -> DataFrame:
 
     firsts = different.where("n > 1").select("digest", F.col("id").alias("first"))
     copies = attach(lines.drop("line"), firsts, "digest").where(F.col("id") != F.col("first"))
-    variants = later_variants(different.where(F.length("line") >= min_chars), max_edits)
+    variants = _variants(different, max_edits, chars_per_edit)
     cut = copies.selectExpr("id", "true AS is_exact").union(variants.selectExpr("id", "false")).distinct()
     removals = cut.groupBy(F.struct("id.id", "id.version").alias("_doc")).agg(
         F.expr("count_if(is_exact) AS n_exact"),
@@ -67,6 +71,17 @@ def _removals(corpus: Corpus, max_edits: int, min_chars: int) -> DataFrame:
     return materialize(removals, free_shuffles=True).frame
 
 
+def _variants(lines: DataFrame, max_edits: int, chars_per_edit: int) -> DataFrame:
+    """The ids of the later lines of all close pairs, from one join for each number of edits that a length allows."""
+    lines, length, found = lines.select("id", "line"), F.length("line"), [lines.select("id").limit(0)]
+    for edits in range(max_edits, 0, -1):
+        found.append(later_variants(lines.where(length >= edits * chars_per_edit), edits))
+        if edits > 1:
+            # The other line of a pair with one edit less is at most that much longer.
+            lines = materialize(lines.where(length < edits * chars_per_edit + edits - 1)).frame
+    return stack(*found)
+
+
 def _has_words(text: Column) -> Column:
     return F.ltrim(text, F.lit(WHITE_SPACE)) != ""
 

@@ -16,6 +16,8 @@ from edgeloom.runtime.snapshots import materialize, scoped
 
 # Storing and shuffling a row costs about as much as turning down this many pairs.
 ROW_COST = 200
+# Once one bucket is worth splitting, rows count for only this share of that, which leaves few pairs per line.
+SPLIT_ROW_SHARE = 0.025
 # A split may add this share of work, since it shortens the lines even where it parts none yet.
 SPLIT_SLACK = 0.1
 
@@ -70,7 +72,7 @@ def split_crowded(entries: DataFrame, max_edits: int) -> DataFrame:
             "parent",
         )
         children = materialize(children, free_shuffles=True).frame
-        costs = children.groupBy("parent", "key").agg((_pairs() + ROW_COST * F.count("*")).alias("cost"))
+        costs = children.groupBy("parent", "key").agg((_pairs() + ROW_COST * _rows()).alias("cost"))
         costs = costs.groupBy(F.col("parent").alias("key")).agg(F.sum("cost").alias("cost")).join(crowded.frame, "key")
         split = materialize(costs.where(F.col("cost") <= (1 + SPLIT_SLACK) * F.col("pairs")).select("key"))
         if not split.rows:
@@ -82,7 +84,7 @@ def split_crowded(entries: DataFrame, max_edits: int) -> DataFrame:
 
 def _crowded_buckets(entries: DataFrame, max_edits: int) -> DataFrame:
     """The keys worth splitting, with their ``pairs`` and the ``head`` and ``tail`` that all their lines share."""
-    sizes = entries.groupBy("key").agg(_pairs().alias("pairs"), F.count("*").alias("rows"))
+    sizes = entries.groupBy("key").agg(_pairs().alias("pairs"), _rows().alias("rows"))
     crowded = attach(entries, sizes.where(is_worth_splitting(F.col("pairs"), F.col("rows"), max_edits)), "key")
     # Whatever the first and the last of sorted texts begin with, all do.
     extremes = crowded.groupBy("key", "pairs").agg(
@@ -95,6 +97,10 @@ def _crowded_buckets(entries: DataFrame, max_edits: int) -> DataFrame:
     return extremes.where("forwards[0] != forwards[1]").withColumns(ends).select("key", "pairs", *ends)
 
 
+def _rows() -> Column:
+    return SPLIT_ROW_SHARE * F.count("*")
+
+
 def _pairs() -> Column:
     """The pairs of a probe and an indexed row in a bucket, without those in which neither ``is_open``."""
     closed = "double(count_if(NOT is_open)) * count_if(is_indexed AND NOT is_open)"

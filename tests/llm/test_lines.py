@@ -1,4 +1,5 @@
 import random
+import string
 
 import pytest
 from pyspark.sql import functions as F
@@ -58,15 +59,37 @@ def test_the_join_finds_exactly_the_close_pairs(spark, monkeypatch, max_edits, c
     assert_same_rows(later_variants(rows, max_edits, crowded), close.select("other_id").distinct().collect())
 
 
-@pytest.mark.parametrize("digits", [4, 12], ids=["many_variants_each", "hardly_any"])
-def test_the_lines_of_one_template_are_not_paired_up(spark, monkeypatch, digits):
+@pytest.fixture
+def met(monkeypatch):
+    """How many candidate pairs each edit join of the test has met."""
+
     def counting_join(probes, index, keys):
         sizes = probes.groupBy(keys).count().join(index.groupBy(keys).agg(F.count("*").alias("entries")), keys)
-        met.append(sizes.selectExpr("sum(count * entries)").first()[0])
+        counts.append(sizes.selectExpr("sum(count * entries)").first()[0])
         return probes.join(index, keys)
 
+    counts = []
     monkeypatch.setattr("edgeloom.llm.edit_join.balanced_join", counting_join)
-    met, numbers = [], random.Random(8).sample(range(10 ** (digits - 1), 10**digits), 6000)
+    return counts
+
+
+def test_candidates_grow_with_the_variants_of_one_long_line_and_not_with_their_pairs(spark, met):
+    draw = random.Random(30)
+    line = prose(draw, 43)
+    variants = [*enumerate(dict.fromkeys(mistyped(draw, line, 4, string.ascii_uppercase) for _ in range(16_000)))]
+    rows = table(spark, variants, "id long, line string")
+    found = [{row.id for row in later_variants(rows.where(F.col("id") < size)).collect()} for size in (4000, 16_000)]
+    assert met[1] <= 5 * met[0] and met[1] < 100 * 16_000, met
+
+    first = rows.where("id < 1200").repartition(8)
+    close = first.join(first.toDF("earlier", "other"), F.expr("earlier < id AND levenshtein(line, other, 2) >= 0"))
+    assert {id for id in found[0] if id < 1200} == {row.id for row in close.collect()}
+    assert found[0] == {id for id in found[1] if id < 4000}
+
+
+@pytest.mark.parametrize("digits", [4, 12], ids=["many_variants_each", "hardly_any"])
+def test_the_lines_of_one_template_are_not_paired_up(spark, met, digits):
+    numbers = random.Random(8).sample(range(10 ** (digits - 1), 10**digits), 6000)
     lines = [f"This made-up footer says that the page was served as number {number}." for number in numbers]
     found = later_variants(table(spark, enumerate(lines), "id long, line string")).count()
     assert found > 5980 if digits == 4 else found < 10
@@ -81,8 +104,8 @@ def test_removal_equals_brute_force(spark):
     for doc_id, text in sorted(set(rows), key=lambda row: rank(row[0])):
         kept, kinds = [], []
         for line in (text or "").split("\n"):
-            rivals = (other for other in seen if min(len(other), len(line)) >= 20 and abs(len(other) - len(line)) <= 2)
-            is_near = any(edit_distance(line, other) <= 2 for other in rivals)
+            rivals = (other for other in seen if abs(len(other) - len(line)) <= 2)
+            is_near = any(edit_distance(line, other) <= min(2, len(line) // 10, len(other) // 10) for other in rivals)
             kinds.append("blank" if not words(line) else "exact" if line in seen else "near" if is_near else "new")
             kept += [line] if kinds[-1] in ("blank", "new") else []
             seen.add(line)
