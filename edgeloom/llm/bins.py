@@ -32,19 +32,17 @@ def best_fit(sizes: Iterable[int], capacity: int) -> list[Bin]:
     return bins
 
 
-def tighten(bins: list[Bin], capacity: int, max_sweeps: int = 30) -> list[Bin]:
+def tighten(bins: list[Bin], capacity: int) -> list[Bin]:
     """The same sizes in as many bins or fewer.
 
     An underfull bin may take a size from another, swap one for one, or swap two for one in either
     direction. A step must raise the sum of the squared fills, so full bins get fuller and light ones
-    drain until they are empty. The search ends when no step is left, when the bins are as few as
-    their total allows, or after ``max_sweeps`` passes.
+    drain until they are empty. The search ends when no step is left, even if no further bin can go,
+    because room that is gathered in few bins can still be used by another group.
     """
     search = _Search(bins, capacity)
-    fewest = -(-sum(search.fills) // capacity)
-    for _ in range(max_sweeps):
-        if sum(map(bool, search.fills)) == fewest or not search.sweep():
-            break
+    while search.sweep():
+        pass
     return [contents for contents in search.bins if contents]
 
 

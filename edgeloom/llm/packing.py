@@ -14,9 +14,15 @@ from edgeloom.llm.batches import PerWorker, binary_array, owners, running_total,
 from edgeloom.llm.bins import best_fit, tighten
 from edgeloom.llm.documents import Corpus, valid_text
 from edgeloom.llm.tokenizer import Vocabulary
+from edgeloom.operators.ordering import with_place
+from edgeloom.operators.tables import stack
 from edgeloom.runtime.snapshots import materialize, scoped
 
 PIECES = "doc_id long, piece int, start long, length long, ids binary"
+PLACES = "serial long, place long, length long, bin long, offset long, is_full boolean"
+
+# Underfull bins are dealt once more if the last pass filled or emptied this share of them.
+LEAST_GAIN = 0.1
 
 
 @scoped
@@ -30,7 +36,9 @@ def pack_documents(
     than a sequence is cut: its first piece holds the remainder, and each other fills a sequence.
 
     The shorter pieces are dealt into groups of about ``group_size``. A task sees only the lengths
-    of one group, packs them by best fit, and empties further bins by swaps (:func:`bins.tighten`).
+    of one group, packs them by best fit, and empties further bins by swaps (:func:`bins.tighten`). The
+    underfull bins of all groups are then dealt anew for more swaps, as long as that fills or empties a
+    tenth of them. Which pieces share a sequence depends neither on the order of the rows nor on their files.
 
     A null or empty text is just the end id. Every row is packed, also repeated ones and those with
     a null id. Other columns are left out, and no rows give no rows.
@@ -42,19 +50,23 @@ def pack_documents(
     cut = texts.mapInArrow(partial(_cut_pieces, encoder=encoder, capacity=capacity), PIECES)
     is_short = F.col("length") < capacity
     # Serial numbers are stored before they are used, so a task that runs again sees the same ones.
-    pieces = materialize(cut.withColumn("serial", F.monotonically_increasing_id()), F.count_if(is_short).alias("short"))
+    cut = cut.withColumns({"serial": F.monotonically_increasing_id(), "digest": F.crc32("ids")})
+    pieces = materialize(cut, F.count_if(is_short).alias("short"))
 
-    groups = max(1, math.ceil(pieces.metrics["short"] / group_size))
     short = pieces.frame.where(is_short)
-    lengths = short.select(F.pmod(F.xxhash64("serial"), F.lit(groups)).alias("group"), "serial", "length")
-    by_group = lengths.repartition(groups, "group").groupBy("group")
-    places = by_group.applyInArrow(lambda group: _place(group, capacity), "serial long, sequence_id long, offset long")
-    alone = pieces.frame.where(~is_short).selectExpr("*", "serial AS sequence_id", "0L AS offset")
-    return alone.unionByName(short.join(places, "serial")).drop("serial")
+    # Pieces of every length are dealt out in turn, so all groups get the same mix.
+    ranked = with_place(short.drop("ids"), ["length", "doc_id", "digest"])
+    places = _fill_bins(ranked.select("serial", "place", "length"), pieces.metrics["short"], capacity, group_size)
+    alone = pieces.frame.where(~is_short).selectExpr("*", "2 * serial + 1 AS sequence_id", "0L AS offset")
+    shared = short.join(places.selectExpr("serial", "2 * bin AS sequence_id", "offset"), "serial")
+    return alone.unionByName(shared).drop("serial", "digest")
 
 
 def assemble_sequences(pieces: DataFrame) -> DataFrame:
-    """One row per ``sequence_id``: its binary ``ids``, and the ``doc_ids`` and ``offsets`` of its pieces."""
+    """One row per ``sequence_id``: its binary ``ids``, and the ``doc_ids`` and ``offsets`` of its pieces.
+
+    A null ``doc_id`` stays null in its list, other columns are left out, and no pieces give no sequences.
+    """
     in_order = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "ids")))
     sequences = pieces.groupBy("sequence_id").agg(in_order.alias("pieces"))
     return sequences.select(
@@ -65,6 +77,24 @@ def assemble_sequences(pieces: DataFrame) -> DataFrame:
     )
 
 
+def _fill_bins(pieces: DataFrame, count: int, capacity: int, group_size: int) -> DataFrame:
+    """The ``bin`` and ``offset`` of so many pieces. A bin is named after the ``place`` of its first piece."""
+    waiting, lot, full, open_bins = pieces, F.col("place"), [], math.inf
+    while True:
+        groups = max(1, math.ceil(count / group_size))
+        dealt = waiting.withColumn("group", F.pmod(lot, F.lit(groups)).cast("int")).repartitionById(groups, "group")
+        placed = materialize(
+            dealt.groupBy("group").applyInArrow(lambda group: _place(group, capacity), PLACES),
+            F.expr("count_if(offset = 0 AND NOT is_full) AS open_bins"),
+            F.expr("count_if(NOT is_full) AS open_pieces"),
+        )
+        if groups == 1 or placed.metrics["open_bins"] > (1 - LEAST_GAIN) * open_bins:
+            return stack(*full, placed.frame)
+        full.append(placed.frame.where("is_full"))
+        waiting, lot = placed.frame.where("NOT is_full"), F.xxhash64("bin", F.lit(len(full)))
+        count, open_bins = placed.metrics["open_pieces"], placed.metrics["open_bins"]
+
+
 def _cut_pieces(batches: Iterator[pa.RecordBatch], encoder: PerWorker, capacity: int) -> Iterator[pa.RecordBatch]:
     for batch in text_slices(batches):
         ids, bounds = encoder.get().documents(batch["text"])
@@ -84,12 +114,21 @@ def _cut_pieces(batches: Iterator[pa.RecordBatch], encoder: PerWorker, capacity:
 
 
 def _place(group: pa.Table, capacity: int) -> pa.Table:
-    """Pack a group's lengths. A sequence is named after the serial number of its first piece."""
-    group = group.sort_by([("length", "ascending"), ("serial", "ascending")])
-    bins = tighten(best_fit(group["length"].to_numpy().tolist(), capacity), capacity)
-    sizes = np.fromiter(chain.from_iterable(bins), np.int64)
-    serials = np.empty_like(sizes)
-    serials[np.argsort(sizes, kind="stable")] = group["serial"].to_numpy()
-    bounds = running_total(np.array([*map(len, bins)]))
-    firsts, before = bounds[owners(bounds)], running_total(sizes)
-    return pa.table({"serial": serials, "sequence_id": serials[firsts], "offset": before[:-1] - before[firsts]})
+    """Pack a group's lengths, starting from the bins that they come in, or else from best fit."""
+    if "bin" in group.schema.names:
+        start = group.sort_by("place").group_by("bin", use_threads=False).aggregate([("length", "list")])[1].to_pylist()
+    else:
+        start = best_fit(group["length"].to_numpy().tolist(), capacity)
+    bins = tighten(start, capacity)
+    sizes, bounds = np.fromiter(chain.from_iterable(bins), np.int64), running_total(np.array([*map(len, bins)]))
+    # Places rise with the lengths, so the n-th smallest size belongs to the n-th piece.
+    pieces = group.sort_by("place").take(np.argsort(np.argsort(sizes, kind="stable")))
+    firsts, ends, before = bounds[owners(bounds)], bounds[owners(bounds) + 1], running_total(sizes)
+    return pa.table(
+        {
+            **{name: pieces[name] for name in ("serial", "place", "length")},
+            "bin": pieces["place"].take(firsts),
+            "offset": before[:-1] - before[firsts],
+            "is_full": before[ends] - before[firsts] == capacity,
+        }
+    )

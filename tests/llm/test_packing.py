@@ -61,3 +61,15 @@ def test_pieces_rebuild_their_documents_and_fill_their_sequences(spark, capacity
     assert len(sequences) <= 1.03 * math.ceil(sum(piece.length for piece in pieces) / capacity)
     assembled = {row.sequence_id: bytes(row.ids) for row in assemble_sequences(packed).collect()}
     assert assembled == {name: b"".join(piece.ids for piece in own) for name, own in sequences.items()}
+
+
+def test_underfull_bins_of_all_groups_meet_and_file_splits_change_nothing(spark):
+    def sequences(rows):
+        packed = assemble_sequences(pack_documents(rows, 100, group_size=40))
+        return sorted(row.doc_ids for row in packed.collect())
+
+    sizes = random.Random(31).choices(range(5, 45), k=600)
+    rows = documents(spark, [(number, " a" * (size - 1)) for number, size in enumerate(sizes)])
+    packed = sequences(rows)
+    assert len(packed) <= math.ceil(sum(sizes) / 100) + 1
+    assert sequences(rows.repartition(7)) == packed and sequences(rows.limit(0)) == []
