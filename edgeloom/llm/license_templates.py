@@ -1,6 +1,8 @@
-"""What the licence scan looks for."""
+"""What the licence scan looks for. Where a licence has an SPDX identifier, its label is that in lower case."""
 
+from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import product
 
 
 @dataclass(frozen=True)
@@ -23,19 +25,50 @@ BASE_TEMPLATES = (
     Template("mit", "MIT License"),
 )
 
-# Names of other public licences, and the reservation of all rights.
+# Public licences that come in versions: the stem of their identifiers, their name and their versions.
+FAMILIES = {
+    "afl": ("Academic Free License", "2.1 3.0"),
+    "agpl": ("GNU Affero General Public License", "3.0"),
+    "apache": ("Apache License", "1.1 2.0"),
+    "artistic": ("Artistic License", "1.0 2.0"),
+    "bsl": ("Boost Software License", "1.0"),
+    "busl": ("Business Source License", "1.1"),
+    "cddl": ("Common Development and Distribution License", "1.0 1.1"),
+    "epl": ("Eclipse Public License", "1.0 2.0"),
+    "eupl": ("European Union Public Licence", "1.1 1.2"),
+    "gfdl": ("GNU Free Documentation License", "1.2 1.3"),
+    "gpl": ("GNU General Public License", "2.0 3.0"),
+    "lgpl": ("GNU Lesser General Public License", "2.1 3.0"),
+    "mpl": ("Mozilla Public License", "1.1 2.0"),
+    "odbl": ("Open Database License", "1.0"),
+    "ofl": ("SIL Open Font License", "1.1"),
+    "sspl": ("Server Side Public License", "1.0"),
+}
+# The families whose notices say whether later versions may be used, and those whose bare name needs no template.
+GNU_FAMILIES = ("agpl", "gfdl", "gpl", "lgpl")
+NAMED_OTHERWISE = ("apache", "artistic", "gpl")
+
+# Identifiers of other public licences.
+IDENTIFIERS = "0bsd bsd-2-clause bsd-3-clause bsd-4-clause cc0-1.0 isc mit mit-0 ms-pl psf-2.0 unlicense wtfpl zlib"
+
+# The conditions of Creative Commons licences, and the ways in which they are spelt out.
+COMMERCIAL_USE = {"": [""], "-nc": ["NonCommercial", "Non-Commercial"]}
+ADAPTATIONS = {
+    "": [""],
+    "-nd": ["NoDerivatives", "NoDerivs", "No Derivatives", "No Derivative Works"],
+    "-sa": ["ShareAlike", "Share Alike"],
+}
+
+# Other names of public licences, and the reservation of all rights.
 NAME_TEMPLATES = (
-    Template("agpl", "GNU Affero General Public License"),
-    Template("lgpl", "GNU Lesser General Public License"),
-    Template("gpl-2.0", "GNU General Public License, version 2"),
-    Template("gpl-3.0", "GNU General Public License, version 3"),
-    Template("apache-2.0", "Apache License, Version 2.0"),
-    Template("mpl", "Mozilla Public License"),
-    Template("cc-by", "Creative Commons Attribution"),
-    Template("cc-by-nc", "CC BY-NC"),
-    Template("cc-by-nd", "CC BY-ND"),
-    Template("cc-by-sa", "CC BY-SA"),
-    Template("cc0", "CC0 1.0 Universal"),
+    Template("bsd", "BSD License"),
+    *(Template(f"bsd-{n}-clause", name) for n in (2, 3, 4) for name in (f"BSD {n}-Clause", f"{n}-Clause BSD")),
+    Template("isc", "ISC License"),
+    Template("zlib", "zlib License"),
+    Template("ms-pl", "Microsoft Public License"),
+    Template("psf-2.0", "Python Software Foundation License"),
+    Template("cc0-1.0", "CC0 1.0"),
+    Template("cc0-1.0", "creativecommons.org/publicdomain/zero/1.0"),
     Template("all-rights-reserved", "All rights reserved"),
 )
 
@@ -72,4 +105,45 @@ NOTICE_TEMPLATES = (
     ),
 )
 
-DEFAULT_TEMPLATES = NAME_TEMPLATES + NOTICE_TEMPLATES
+
+def _versioned() -> Iterator[Template]:
+    """Each family by its name, and each of its versions by identifier and by the usual ways to name it."""
+    for stem, (name, versions) in FAMILIES.items():
+        if stem not in NAMED_OTHERWISE:
+            yield Template(stem, name)
+        for version in versions.split():
+            label, number = f"{stem}-{version}", version.removesuffix(".0")
+            for text in (label, f"{name} {version}", f"{name}, version {number}", f"{name}, v. {number}"):
+                yield Template(label, text)
+            yield Template(label, f"{name} v{number}")
+            if stem in GNU_FAMILIES:
+                yield Template(label, f"{stem}v{number}")
+                yield from (Template(f"{label}-{scope}", f"{label}-{scope}") for scope in ("only", "or-later"))
+                yield from _gnu_notices(label, name, f"version {number}")
+
+
+def _gnu_notices(label: str, name: str, version: str) -> Iterator[Template]:
+    """The sentence of the standard notice that grants a GNU licence, without and with its later versions."""
+    grant = f"{name} as published by the Free Software Foundation, either {version} of the License"
+    yield Template(label, grant, (name, version))
+    yield Template(f"{label}-or-later", f"{grant}, or (at your option) any later version", (name, version, "any later"))
+
+
+def _creative_commons() -> Iterator[Template]:
+    """The six licences by their short forms, their addresses and their names."""
+    for (use, use_names), (adapting, adapting_names) in product(COMMERCIAL_USE.items(), ADAPTATIONS.items()):
+        label = f"cc-by{use}{adapting}"
+        if use or adapting:
+            yield Template(label, label)
+        yield Template(label, f"creativecommons.org/licenses/by{use}{adapting}")
+        for names in product(use_names, adapting_names):
+            yield Template(label, " ".join(["Creative Commons Attribution", *filter(None, names)]))
+
+
+DEFAULT_TEMPLATES = (
+    *NAME_TEMPLATES,
+    *NOTICE_TEMPLATES,
+    *(Template(label, f"SPDX-License-Identifier: {label}") for label in IDENTIFIERS.split()),
+    *_versioned(),
+    *_creative_commons(),
+)

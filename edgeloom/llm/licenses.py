@@ -10,7 +10,7 @@ import json
 import math
 import re
 from collections import defaultdict
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -22,6 +22,9 @@ from edgeloom.llm.license_templates import BASE_TEMPLATES, DEFAULT_TEMPLATES, Te
 # After lower-casing, a word is a run of a to z, digits and anything beyond ASCII.
 LICENSE_WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 
+# A template that must stand word for word is indexed under no more than this many words.
+WORDS_PER_NAME = 2
+
 
 def scan_licenses(
     documents: DataFrame,
@@ -32,10 +35,12 @@ def scan_licenses(
 ) -> DataFrame:
     """The documents with the licences that they name or quote: the four base names, and ``templates``.
 
-    ``matches`` lists each finding with the ``word`` (from 0) of its first key phrase, its ``label``, its
-    ``score`` and whether it ``is_base``. A score is the share, by inverse document frequency, of the
-    template's ``rare_words`` rarest words that stand in their places, give or take ``slack`` words; a
-    match needs ``min_score``. A template without key phrases is found exactly where all its words stand.
+    ``matches`` lists each finding with the ``word`` (from 0) at which its first key phrase starts and the ``end`` of
+    its last, its ``label``, its ``score`` and whether it ``is_base``. A score is the share, by inverse document
+    frequency, of the template's ``rare_words`` rarest words that stand in their places, give or take ``slack``
+    words; a match needs ``min_score``. A template without key phrases is found exactly where all its words stand.
+    Unless it is a base name, a match gives way to a longer one that overlaps it, so "Attribution-NonCommercial"
+    is not taken for plain attribution.
 
     The other columns sum this up: ``n_words``; ``n_base`` places with a base name and their
     ``first_word`` and ``last_word``, or null; ``base_labels`` and ``labels``, distinct, sorted and joined
@@ -68,19 +73,22 @@ class _Index:
             ranked = sorted(range(len(words)), key=lambda place: -rarity[words[place]])
             # A word of the first key phrase is always indexed, so that every place of that phrase gets a vote.
             sure = next(place for place in ranked if 0 <= place - phrases[0]["offset"] < len(phrases[0]["words"]))
-            places = sorted({sure, *ranked[:rare_words]})
+            count = rare_words if template.key_phrases else min(rare_words, WORDS_PER_NAME)
+            places = sorted({sure, *ranked[:count]})
             for place in places:
                 postings[words[place]].append({"template": number, "offset": place})
             total = sum(rarity[words[place]] for place in places)
-            weights = [rarity[word] / total for word in words]
+            rare = [{"offset": at, "word": words[at], "weight": rarity[words[at]] / total} for at in places]
+            end = max(phrase["offset"] + len(phrase["words"]) for phrase in phrases)
             is_base = number < len(BASE_TEMPLATES)
-            facts.append({"label": template.label, "is_base": is_base, "weights": weights, "phrases": phrases})
+            facts.append({"label": template.label, "is_base": is_base, "end": end, "rare": rare, "phrases": phrases})
 
-        self._words = list(postings)
+        self._words, self._longest = list(postings), max(fact["end"] for fact in facts)
         self._postings = _constant(postings, "map<string, array<struct<template: int, offset: int>>>")
         self._templates = _constant(
             facts,
-            "array<struct<label: string, is_base: boolean, weights: array<double>, "
+            "array<struct<label: string, is_base: boolean, end: int, "
+            "rare: array<struct<offset: int, word: string, weight: double>>, "
             "phrases: array<struct<offset: int, words: array<string>>>>>",
         )
 
@@ -98,7 +106,8 @@ class _Index:
 
         hits = F.filter(count_to(F.size(words)), lambda place: words[place].isin(self._words))
         candidates = split_runs(F.sort_array(F.flatten(F.transform(hits, votes))), disagree)
-        return F.flatten(F.transform(candidates, lambda agreeing: self._verified(agreeing, words, min_score, slack)))
+        found = F.transform(candidates, lambda agreeing: self._verified(agreeing, words, min_score, slack))
+        return _most_specific(F.flatten(found), self._longest)
 
     def _verified(self, votes: Column, words: Column, min_score: float, slack: int) -> Column:
         """The findings at the starts that agreeing ``votes`` name."""
@@ -115,16 +124,39 @@ class _Index:
             others = F.forall(template["phrases"], lambda phrase: F.exists(near, lambda moved: stands(phrase, moved)))
             return stands(lead, start) & others
 
-        def findings(score: Column) -> Column:
-            def finding(start: Column) -> Column:
-                word = start + lead["offset"]
-                return record(word=word, label=template["label"], score=F.round(score, 6), is_base=template["is_base"])
+        def share(is_there: Callable[[Column], Column]) -> Column:
+            return F.aggregate(F.filter(template["rare"], is_there), F.lit(0.0), lambda got, rare: got + rare["weight"])
+
+        def finding(start: Column) -> Column:
+            near = F.sequence(start - slack, start + slack)
+            score = share(lambda rare: F.exists(near, lambda at: F.get(words, at + rare["offset"]) == rare["word"]))
+            extent = {"word": start + lead["offset"], "end": start + template["end"]}
+            return record(**extent, label=template["label"], score=F.round(score, 6), is_base=template["is_base"])
+
+        # No start scores more than all the agreeing votes together.
+        best = share(lambda rare: F.array_contains(votes["offset"], rare["offset"]))
+        starts = F.when(best >= min_score - 1e-6, F.array_distinct(votes["start"])).otherwise(F.array())
+        return F.filter(F.transform(F.filter(starts, has_phrases), finding), lambda found: found["score"] >= min_score)
+
+
+def _most_specific(matches: Column, longest: int) -> Column:
+    """The base matches, and the others that no longer one overlaps. Each is compared only with those close by."""
+
+    def is_longer(other: Column, own: Column) -> Column:
+        overlaps = (other["word"] < own["end"]) & (own["word"] < other["end"])
+        return overlaps & (other["end"] - other["word"] > own["end"] - own["word"])
+
+    def kept(stretches: Column) -> Column:
+        def of_stretch(stretch: Column, number: Column) -> Column:
+            around = F.flatten(F.slice(stretches, F.greatest(number, F.lit(1)), 3))
+            return F.filter(stretch, lambda own: own["is_base"] | ~F.exists(around, lambda by: is_longer(by, own)))
+
+        return F.flatten(F.transform(stretches, of_stretch))
 
-            starts = F.when(score >= min_score - 1e-9, F.array_distinct(votes["start"])).otherwise(F.array())
-            return F.transform(F.filter(starts, has_phrases), finding)
+    def begins_stretch(previous: Column, match: Column) -> Column:
+        return F.floor(previous["word"] / longest) != F.floor(match["word"] / longest)
 
-        offsets = F.array_distinct(votes["offset"])
-        return let(F.aggregate(offsets, F.lit(0.0), lambda total, at: total + template["weights"][at]), findings)
+    return let(split_runs(F.sort_array(matches), begins_stretch), kept)
 
 
 def _summary(words: Column, matches: Column) -> Column:
@@ -140,7 +172,7 @@ def _summary(words: Column, matches: Column) -> Column:
         base_labels=labels(base),
         labels=labels(matches),
         score=F.coalesce(F.array_max(matches["score"]), F.lit(0.0)),
-        matches=F.sort_array(matches),
+        matches=matches,
     )
 
 

@@ -1,9 +1,12 @@
+import math
 import random
 import re
+from collections import Counter
+from itertools import product
 
 import pytest
 
-from edgeloom.llm.license_templates import NOTICE_TEMPLATES, Template
+from edgeloom.llm.license_templates import BASE_TEMPLATES, DEFAULT_TEMPLATES, NOTICE_TEMPLATES, Template
 from edgeloom.llm.licenses import scan_licenses
 from tests.comparison import assert_same_rows, physical_plan
 from tests.llm.corpora import documents, lower_ascii, prose, with_odd_rows
@@ -11,8 +14,39 @@ from tests.llm.corpora import documents, lower_ascii, prose, with_odd_rows
 PHRASES = {"gnu general public license": "gpl", "apache license": "apache", "cc by": "cc-by", "mit license": "mit"}
 
 
+def split(text):
+    return re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", lower_ascii(text))
+
+
+def sliding_matches(texts):
+    """The labels and the best score of each text, from holding every template against every place."""
+    holders = Counter(word for text in texts for word in set(split(text)))
+    for own in map(split, texts):
+        found, present = [], set(own)
+        for template in (*BASE_TEMPLATES, *DEFAULT_TEMPLATES):
+            words, phrases = split(template.text), [*map(split, template.key_phrases or [template.text])]
+            if not present >= {*phrases[0]}:
+                continue
+            offsets = [next(at for at in range(99) if words[at:][: len(phrase)] == phrase) for phrase in phrases]
+            rarity = [math.log((len(texts) + 2) / (holders[word] + 1)) for word in words]
+            rare = sorted(range(len(words)), key=lambda at: -rarity[at])[: 8 if template.key_phrases else 2]
+            rare = {*rare, max(range(offsets[0], offsets[0] + len(phrases[0])), key=rarity.__getitem__)}
+
+            def stands(part, place, slack=4):
+                return any(own[at : at + len(part)] == part for at in range(max(0, place - slack), place + slack + 1))
+
+            for start in (place - offsets[0] for place in range(len(own)) if stands(phrases[0], place, 0)):
+                score = sum(rarity[at] for at in rare if stands([words[at]], start + at)) / sum(rarity[n] for n in rare)
+                if round(score, 6) >= 0.6 and all(stands(one, start + at) for one, at in zip(phrases, offsets)):
+                    extent = {*range(start + offsets[0], start + offsets[-1] + len(phrases[-1]))}
+                    found.append((template, extent, round(score, 6)))
+        beaten = [one for one, other in product(found, found) if one[1] & other[1] and len(one[1]) < len(other[1])]
+        kept = [one for one in found if one[0] in BASE_TEMPLATES or one not in beaten]
+        yield ",".join(sorted({one[0].label for one in kept})), max((one[2] for one in kept), default=0.0)
+
+
 def base_findings(text):
-    own = re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", lower_ascii(text))
+    own = split(text)
     found = [
         (place, label)
         for phrase, label in PHRASES.items()
@@ -57,6 +91,42 @@ def test_notices_survive_small_edits_but_need_their_key_phrases(spark):
     assert not re.search("Exchange|from_json", physical_plan(scanned))
 
 
+def test_tags_names_and_notices_get_their_most_specific_label(spark):
+    grant = "under the terms of the GNU {} Public License as published by the Free Software Foundation"
+    later = "of the License, or (at your option) any later version."
+    texts = {
+        "Creative Commons Attribution-NonCommercial-NoDerivatives 4.0": "cc-by-nc-nd",
+        "Creative Commons Attribution 4.0 and https://creativecommons.org/licenses/by-nc-sa/4.0/": "cc-by,cc-by-nc-sa",
+        "CC-BY-NC-SA-4.0": "cc-by,cc-by-nc-sa",
+        "// SPDX-License-Identifier: MIT": "mit",
+        "# SPDX-License-Identifier: MIT-0 OR Apache-2.0": "apache-2.0,mit-0",
+        "GPL-3.0-or-later": "gpl-3.0-or-later",
+        "BSD 3-Clause License, or the 2-Clause BSD License": "bsd-2-clause,bsd-3-clause",
+        "Eclipse Public License 2.0": "epl-2.0",
+        "subject to the terms of the Mozilla Public License, v. 2.0.": "mpl-2.0",
+        f"{grant.format('General')}, either version 3 {later}": "gpl,gpl-3.0-or-later",
+        f"{grant.format('Lesser General')}; either version 2.1 {later}": "lgpl-2.1-or-later",
+        f"{grant.format('General')}; version 2.": "gpl,gpl-2.0",
+        "she took some artistic license mit dem Text": "",
+    }
+    assert dict(scan_licenses(documents(spark, [*enumerate(texts)])).select("text", "labels").collect()) == texts
+
+
+def test_labels_and_scores_of_edited_notices_equal_a_sliding_match(spark):
+    draw = random.Random(33)
+    notices = [template for template in DEFAULT_TEMPLATES if template.key_phrases]
+
+    def edited(template):
+        """A made-up variant with some words dropped, replaced or added."""
+        return " ".join(draw.choices([word, "", "x", f"{word} x y"], [30, 1, 1, 1])[0] for word in split(template.text))
+
+    texts = [f"{edited(draw.choice(notices))} {edited(draw.choice(notices))}" for _ in range(400)]
+    texts += [f"{edited(template)} {prose(draw, 2)}" for template in DEFAULT_TEMPLATES]
+    expected = [(number, *own) for number, own in enumerate(sliding_matches(texts))]
+    assert len({score for *_, score in expected}) > 20
+    assert_same_rows(scan_licenses(documents(spark, [*enumerate(texts)])).select("doc_id", "labels", "score"), expected)
+
+
 def test_a_key_phrase_must_be_part_of_its_template(spark):
     with pytest.raises(ValueError, match="key phrase"):
         scan_licenses(documents(spark, []), [Template("own", "use it freely", ("sell it",))])
