@@ -13,6 +13,7 @@ from edgeloom.llm.expressions import count_to, let, lower_ascii, words_of
 from edgeloom.llm.hamming import BITS, hamming_join
 from edgeloom.operators.components import component_members
 from edgeloom.operators.ordering import top_per_group
+from edgeloom.operators.tables import stack
 from edgeloom.runtime.skew import attach
 from edgeloom.runtime.snapshots import materialize, scoped
 
@@ -64,9 +65,13 @@ def drop_near_duplicates(documents: DataFrame, shingle_words: int = 3, max_dista
     """Exactly one row of each group of :func:`near_duplicate_groups`, one with its smallest id, as it came."""
     corpus = Corpus(documents)
     grouped = _with_leaders(corpus, shingle_words, max_distance)
-    followers = materialize(grouped.where(F.col("_doc") != F.col("leader._doc")).select("_doc").distinct()).frame
-    single = top_per_group(corpus.rows, "_doc", 1, [F.to_json(F.struct(*corpus.other_columns))])
-    return corpus.restore(single.join(followers, "_doc", "left_anti"))
+    by_key = grouped.groupBy("_doc").agg(F.expr("bool_and(_doc = leader._doc) AS leads"), F.count("*").alias("rows"))
+    unusual = materialize(by_key.where("rows > 1 OR NOT leads"), F.count_if("leads").alias("repeated"))
+    kept = corpus.rows.join(unusual.frame, "_doc", "left_anti")
+    if unusual.metrics["repeated"]:
+        repeated = corpus.rows.join(unusual.frame.where("leads"), "_doc", "left_semi")
+        kept = stack(kept, top_per_group(repeated, "_doc", 1, [F.to_json(F.struct(*corpus.other_columns))]))
+    return corpus.restore(kept)
 
 
 def _with_leaders(corpus: Corpus, shingle_words: int, max_distance: int) -> DataFrame:
