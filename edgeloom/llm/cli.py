@@ -63,7 +63,7 @@ def _parser() -> argparse.ArgumentParser:
 
     lines = command("lines", "Cut lines close to an earlier line.", drop_repeated_lines, remove_repeated_lines)
     lines.add_argument("--max-edits", type=int, help="how many edits apart two lines may be")
-    lines.add_argument("--min-chars", type=int, help="shorter lines match only their exact copies")
+    lines.add_argument("--chars-per-edit", type=int, help="how many characters a line needs for each edit")
 
     passages = command("passages", "Cut passages that an earlier document has.", remove_repeated_passages)
     passages.add_argument("--window", type=int, help="the fewest words of a passage")
@@ -92,7 +92,8 @@ def _parser() -> argparse.ArgumentParser:
     chat = command("chat", "Format conversations with a loss mask.", format_conversations)
     chat.add_argument("--trained-roles", nargs="+", help="the roles whose texts lie under the mask")
 
-    counts = command("count-tokens", "Count the tokens of each line.", count_tokens)
+    counts = command("count-tokens", "Count the tokens of each line or sentence.", count_tokens)
+    counts.add_argument("--sections", choices=("lines", "sentences"), help="what to count the tokens of")
     counts.add_argument("--rule", choices=BOUNDARY_RULES, help="where a token across a boundary counts")
     pack = command("pack", "Pack documents into training sequences.", _sequences)
     pack.add_argument("--capacity", type=int, help="the most ids in a sequence")

@@ -29,6 +29,7 @@ from edgeloom.runtime.snapshots import materialize
 
 # A rule that is faster than this over the whole sample cannot be told from a free one.
 LEAST_SECONDS = 0.005
+MIN_WORDS = 50
 
 
 @dataclass(frozen=True)
@@ -49,7 +50,7 @@ class Estimate:
 
 
 BASE_RULES = (
-    Rule("too_short", lambda doc: doc[n_words] < 50),
+    Rule("too_short", lambda doc: doc[n_words] < MIN_WORDS),
     Rule("repetitive", lambda doc: 100 * doc[n_repeat_words] > 50 * doc[n_words]),
 )
 DEFAULT_RULES = (

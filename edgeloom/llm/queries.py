@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 
 from edgeloom.llm import text_measures as measures
 from edgeloom.llm.alignment import score_alignments
+from edgeloom.llm.chat import format_conversations
+from edgeloom.llm.chat_audit import audit_conversations
 from edgeloom.llm.decontamination import find_contamination
 from edgeloom.llm.documents import whole_text
 from edgeloom.llm.expressions import words_of
@@ -56,7 +58,7 @@ def token_records(spark: SparkSession, data_dir: str) -> DataFrame:
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document, whether it holds a benchmark passage, word for word or with other numbers, names or units."""
     found = find_contamination(read_table(spark, data_dir), read_table(spark, data_dir, "benchmark"))
-    return found.select("doc_id", "contaminated", "n_verbatim", "n_refilled", "n_inconsistent")
+    return found.select("doc_id", "contaminated", "n_verbatim", "n_refilled", "n_inconsistent", "n_weak", "item_ids")
 
 
 def line_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -80,9 +82,15 @@ def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     return packed.select("doc_id", "piece", "start", "length", ids_crc32(), "sequence_id", "offset")
 
 
+def chat_round_trip(spark: SparkSession, data_dir: str, more_turns: DataFrame | None = None) -> DataFrame:
+    """Format all conversations, with any further turns, and digest what is read back from the output."""
+    turns = read_table(spark, data_dir, "conversations").select("conv_id", "turn", "role", "text")
+    return audit_conversations(format_conversations(turns if more_turns is None else turns.unionByName(more_turns)))
+
+
 def section_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The tokens of each document's title and of each of its paragraphs."""
-    return count_tokens(read_table(spark, data_dir))
+    """The tokens of every sentence of every document. One that spans two sentences counts where its middle lies."""
+    return count_tokens(read_table(spark, data_dir), "sentences", rule="midpoint")
 
 
 def tokenizer_alignment(spark: SparkSession, data_dir: str) -> DataFrame:

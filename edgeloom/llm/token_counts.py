@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from edgeloom.graph import require_columns
-from edgeloom.llm.batches import PerWorker, owners, running_total, text_slices
+from edgeloom.llm.batches import PerWorker, flat_bytes, owners, running_total, text_slices
 from edgeloom.llm.documents import valid_text
 from edgeloom.llm.expressions import record
 from edgeloom.llm.tokenizer import Vocabulary
@@ -36,12 +36,16 @@ BOUNDARY_RULES = {
 
 
 def count_tokens(
-    documents: DataFrame, sections: Column | None = None, rule: str = "midpoint", vocabulary: Vocabulary = Vocabulary()
+    documents: DataFrame,
+    sections: Column | str = "lines",
+    rule: str = "midpoint",
+    vocabulary: Vocabulary = Vocabulary(),
 ) -> DataFrame:
     """One row per section of each document, with the tokens that fall to it.
 
-    ``sections`` is an array of (name, start, end), in characters from 0 without the end. By default
-    they are the lines, each with its line feed: a ``title`` and then ``paragraph``s. A token that
+    ``sections`` is an array of (name, start, end), in characters from 0 without the end. Or it is 'lines',
+    each with its line feed: a ``title`` and then ``paragraph``s. Or it is 'sentences', which also end with the
+    space after a full stop, question mark or exclamation mark, and so cut the next word's token. A token that
     crosses a boundary falls to the section that holds its ``first_character``, its ``last_character``
     or its ``midpoint`` (the earlier section on a tie), so sections that tile a text add up to it.
 
@@ -57,15 +61,22 @@ def count_tokens(
     if rule not in BOUNDARY_RULES:
         raise ValueError(f"The rule must be one of {', '.join(BOUNDARY_RULES)}")
     columns = [F.col("doc_id").cast("long"), valid_text()]
-    if sections is not None:
+    if isinstance(sections, Column):
         whole = F.array(F.lit(None)).cast(SECTIONS)
         columns.append(F.when(F.size(sections) > 0, sections.cast(SECTIONS)).otherwise(whole).alias("sections"))
-    attribute = partial(_attribute, encoder=vocabulary.on_workers(documents.sparkSession), rule=BOUNDARY_RULES[rule])
+        cut = _given_sections
+    elif not (cut := {"lines": _lines, "sentences": _sentences}.get(sections)):
+        raise ValueError("The sections must be 'lines', 'sentences' or a Column")
+    encoder = vocabulary.on_workers(documents.sparkSession)
+    attribute = partial(_attribute, cut=cut, encoder=encoder, rule=BOUNDARY_RULES[rule])
     return documents.select(*columns).mapInArrow(attribute, COUNTS)
 
 
 def count_field_tokens(records: DataFrame, fields: Sequence[str], separator: str = "\n", **options) -> DataFrame:
-    """:func:`count_tokens` for text columns joined by ``separator``, which goes with the field before it."""
+    """:func:`count_tokens` for text columns joined by ``separator``, which goes with the field before it.
+
+    A null field is empty and keeps its separator. Other columns are left out, and no rows give no rows.
+    """
     parts = [F.coalesce(F.col(name).cast("string"), F.lit("")) for name in fields]
     parts = [*(F.concat(part, F.lit(separator)) for part in parts[:-1]), parts[-1]]
     edges = list(accumulate(map(F.length, parts), initial=F.lit(0)))
@@ -74,10 +85,12 @@ def count_field_tokens(records: DataFrame, fields: Sequence[str], separator: str
     return count_tokens(joined, F.col("fields"), **options)
 
 
-def _attribute(batches: Iterator[pa.RecordBatch], encoder: PerWorker, rule: Callable) -> Iterator[pa.RecordBatch]:
+def _attribute(
+    batches: Iterator[pa.RecordBatch], cut: Callable, encoder: PerWorker, rule: Callable
+) -> Iterator[pa.RecordBatch]:
     for batch in text_slices(batches):
         characters = running_total(pc.utf8_length(batch["text"]).to_numpy())
-        bounds, names, starts, ends = _given_sections(batch) if "sections" in batch.schema.names else _lines(batch)
+        bounds, names, starts, ends = cut(batch)
         rows = owners(bounds)
         lengths = np.diff(characters)[rows]
         starts = np.clip(starts, 0, lengths)
@@ -121,3 +134,25 @@ def _lines(batch: pa.RecordBatch) -> tuple[np.ndarray, pa.Array, np.ndarray, np.
     edges, firsts = running_total(pc.utf8_length(lines.flatten()).to_numpy() + 1), bounds[owners(bounds)]
     names = pc.if_else(firsts == np.arange(len(firsts)), "title", "paragraph")
     return bounds, names, edges[:-1] - edges[firsts], edges[1:] - edges[firsts]
+
+
+def _sentences(batch: pa.RecordBatch) -> tuple[np.ndarray, pa.Array, np.ndarray, np.ndarray]:
+    data, text_bounds = flat_bytes(batch["text"])
+    is_cut = np.append(False, data == ord("\n"))
+    is_cut[2:] |= (data[1:] == ord(" ")) & np.isin(data[:-1], list(b".?!")) & ~_marks(text_bounds, len(data))[1:-1]
+    is_cut[text_bounds] = False
+    cuts = np.flatnonzero(is_cut)
+    firsts = np.searchsorted(cuts, text_bounds)
+    bounds = firsts + np.arange(len(firsts))
+    starts, ends = np.insert(cuts, firsts[:-1], text_bounds[:-1]), np.insert(cuts, firsts[1:], text_bounds[1:])
+
+    # The characters before a byte are the bytes before it, less those that only continue a character.
+    places = np.array([starts, ends, text_bounds[owners(bounds)]])
+    starts, ends, origins = places - np.searchsorted(np.flatnonzero(data & 0xC0 == 0x80), places)
+    return bounds, pa.repeat("sentence", len(starts)), starts - origins, ends - origins
+
+
+def _marks(places: np.ndarray, last: int) -> np.ndarray:
+    marked = np.zeros(last + 1, bool)
+    marked[places] = True
+    return marked

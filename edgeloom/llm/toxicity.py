@@ -12,7 +12,7 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from edgeloom.graph import require_columns
@@ -61,23 +61,22 @@ def score_toxicity(
     require_columns(labels, "labels", "doc_id", "toxic")
     if neighbours < 1:
         raise ValueError("At least one neighbour must vote")
-    context = documents.sparkSession.sparkContext
+    spark = documents.sparkSession
     texts = Corpus(documents).rows.select(F.col("doc_id").cast("long"), valid_text())
     examples = draw_examples(texts, labels.selectExpr("doc_id", "int(boolean(toxic)) AS label"), max_examples)
     terms, is_chosen = choose_terms(examples, choice)
-    shared_terms = context.broadcast(terms)
+    shared_terms = spark.sparkContext.broadcast(terms)
 
     vectors = materialize(with_term_counts(texts, shared_terms, choice)).frame
     rarities = np.log((vectors.count() + 1) / (document_frequencies(vectors, len(terms)) + 1)) + 1
     voters = _first_voters(with_term_counts(examples, shared_terms, choice), max_postings)
-    gathered = voters.toArrow().sort_by("place")
 
-    # Each fold is judged by the other folds, over the terms that were chosen without it.
-    judge = partial(_judge_fold, voters=context.broadcast((gathered, rarities * is_chosen)), neighbours=neighbours)
-    judged = voters.groupBy("fold").applyInArrow(lambda fold: judge(fold), "place int, label int, log_odds double")
-    scaling = _fit_scaling(judged.toArrow().sort_by("place"))
+    shared_voters = spark.sparkContext.broadcast((voters, rarities * is_chosen))
+    judge = partial(_judge_folds, voters=shared_voters, neighbours=neighbours)
+    judged = spark.range(FOLDS, numPartitions=FOLDS).mapInArrow(judge, "label int, log_odds double")
+    scaling = _fit_scaling(judged.toArrow())
 
-    jury = PerWorker(documents.sparkSession, Jury, gathered, rarities * is_chosen[FOLDS], neighbours)
+    jury = PerWorker(spark, Jury, voters, rarities * is_chosen[FOLDS], neighbours)
     return vectors.mapInArrow(partial(_score, jury=jury, scaling=scaling, terms=shared_terms), SCORES)
 
 
@@ -116,20 +115,21 @@ class Jury:
         return np.log(toxic / clean)[places], _lists(voted.sum(axis=1), evidence).take(places)
 
 
-def _first_voters(examples: DataFrame, max_postings: int) -> DataFrame:
-    """The first examples that fit into the index, with their ``place``. The window sees one size per example."""
-    stored, in_order = materialize(examples).frame, Window.orderBy("draw")
-    totals = {"place": F.row_number().over(in_order), "postings": F.sum("size").over(in_order)}
-    fitting = stored.selectExpr("draw", "size(terms) AS size").withColumns(totals).where(f"postings <= {max_postings}")
-    return stored.join(fitting, "draw").select("place", "doc_id", "label", "fold", "terms", "counts")
+def _first_voters(examples: DataFrame, max_postings: int) -> pa.Table:
+    """The first examples that fit into the index. Their sizes are gathered before any of their vectors."""
+    in_order = materialize(examples).frame.orderBy("draw")
+    sizes = in_order.select(F.size("terms")).toArrow()[0].to_numpy()
+    return in_order.limit(int(np.count_nonzero(np.cumsum(sizes) <= max_postings))).drop("draw").toArrow()
 
 
-def _judge_fold(fold: pa.Table, voters: Broadcast, neighbours: int) -> pa.Table:
+def _judge_folds(batches: Iterator[pa.RecordBatch], voters: Broadcast, neighbours: int) -> Iterator[pa.RecordBatch]:
+    """The votes on each given fold by the other folds, over the terms that were chosen without it."""
     examples, rarities = voters.value
-    number = fold["fold"][0].as_py()
-    jury = Jury(examples.filter(examples["fold"].to_numpy() != number), rarities[number], neighbours)
-    log_odds, _ = jury.vote(jury.weigh(Vectors.read(fold)))
-    return fold.select(["place", "label"]).append_column("log_odds", [log_odds])
+    for fold in (number for batch in batches for number in batch["id"].to_pylist()):
+        is_judged = examples["fold"].to_numpy() == fold
+        jury, judged = Jury(examples.filter(~is_judged), rarities[fold], neighbours), examples.filter(is_judged)
+        log_odds, _ = jury.vote(jury.weigh(Vectors.read(judged)))
+        yield pa.record_batch({"label": judged["label"].to_numpy(), "log_odds": log_odds})
 
 
 def _fit_scaling(judged: pa.Table) -> np.ndarray:

@@ -23,12 +23,12 @@ def corpus(spark, tmp_path):
     [
         "quality --report",
         "licenses",
-        "lines --max-edits 1 --min-chars 9 --report",
+        "lines --max-edits 1 --chars-per-edit 9 --report",
         "passages --window 9",
         "near-dedup --shingle-words 2 --max-distance 1",
         "decontaminate --benchmark items --window 9 --report",
         "chat --trained-roles assistant tool",
-        "count-tokens --rule last_character",
+        "count-tokens --sections sentences --rule last_character",
         "toxicity --labels labels --neighbours 3 --max-examples 9",
         "search --items items --count 3",
         "align --tokenizers a.json b.model",

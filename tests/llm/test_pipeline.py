@@ -1,6 +1,7 @@
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from edgeloom.llm import queries
@@ -8,7 +9,7 @@ from edgeloom.plans import sql_for
 from edgeloom.runtime.snapshots import materialize
 from tests.comparison import assert_matches_sql
 from tests.graphs import table
-from tests.llm.corpora import library_ids, prose
+from tests.llm.corpora import documents, library_ids, prose
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long, kept string"
 
@@ -24,6 +25,7 @@ def test_each_stage_takes_effect_on_what_the_last_one_kept(spark, tmp_path, new_
         5: long,
         6: long.replace(" ", "  ", 5),
         7: f"{prose(draw, 60)} {question}",
+        8: f"{long}\n{prose(draw, 49)}",
         None: nameless,
     }
     rows = [(doc_id, text, None, "made up", len(text or ""), "own") for doc_id, text in texts.items()]
@@ -36,7 +38,7 @@ def test_each_stage_takes_effect_on_what_the_last_one_kept(spark, tmp_path, new_
         assert result.dtypes == docs.dtypes
         kept.append(sorted(row.doc_id or 0 for row in result.collect()))
         docs = result
-    assert kept == [[0, 1, 2, 2, 5, 6, 7], [0, 1, 2, 2, 6, 7], [0, 1, 2, 7], [0, 1, 2]]
+    assert kept == [[0, 1, 2, 2, 5, 6, 7, 8], [0, 1, 2, 2, 6, 7], [0, 1, 2, 7], [0, 1, 2]]
     assert docs.where("doc_id = 2").first() == (2, clean, None, "made up", len(clean), "own")
 
     before = new_snapshots()
@@ -46,6 +48,17 @@ def test_each_stage_takes_effect_on_what_the_last_one_kept(spark, tmp_path, new_
     assert len(new_snapshots() - before) == 1
 
 
+@pytest.mark.parametrize(
+    "stage, kept", [*zip(dict(corpus_pipeline.STAGES).values(), ([1, 1], [1, 1, 2, 3], [1, 2], *[[1, 1, 2, 3]] * 2))]
+)
+def test_each_stage_on_its_own_takes_nulls_repeats_and_clashing_names(spark, small_data, stage, kept):
+    rows = documents(spark, [(1, prose(random.Random(32), 60))] * 2 + [(2, None), (3, "")])
+    rows = rows.withColumns({name: F.lit(name) for name in ("_doc", "rows", "leads", "kept", "n_weak", "place", "ids")})
+    result = stage(spark, rows, small_data)
+    assert sorted(row.doc_id for row in result.collect()) == kept
+    assert stage is corpus_pipeline.pack or set(result.collect()) <= set(rows.collect())
+
+
 def test_an_empty_corpus_packs_into_nothing(spark, tmp_path):
     table(spark, [], SCHEMA).write.parquet(f"{tmp_path}/documents.parquet")
     table(spark, [], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")

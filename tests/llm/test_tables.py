@@ -23,7 +23,7 @@ from edgeloom.runtime import snapshots
 from edgeloom.runtime.storage import scratch_path
 from tests.comparison import assert_same_rows
 from tests.graphs import table
-from tests.llm.corpora import documents, prose
+from tests.llm.corpora import documents, prose, unspaced
 
 CLASHING = "_doc _own_2 id key start line words removed kept N_WORDS n_exact contaminated fingerprint place a.b".split()
 CLASHING += "block slot groups label score terms item rank".split()
@@ -102,3 +102,26 @@ def test_losing_all_shuffle_output_after_each_step_changes_nothing(spark, monkey
     expected = operator(rows).collect()
     monkeypatch.setattr(snapshots, "_observe", lose_the_executor)
     assert_same_rows(operator(rows), expected)
+
+
+@pytest.mark.parametrize("name", [name for name in OPERATORS if "filter" not in name])
+def test_a_text_of_several_megabytes_is_read_to_its_end(spark, name):
+    draw = random.Random(34)
+    long = f"{prose(draw, 300_000)}\n{unspaced(draw, 100_000)}"
+    ending = f"{prose(random.Random(0), 60)} MIT License"
+    rows = documents(spark, [(1, ending), (2, f"{long}\n{ending}"), (3, None)])
+    last_words = {
+        "passages": "max(n_removed) = 62",
+        "quality": "bool_and(kept)",
+        "records": "max(n_tokens) > 1000000",
+        "contamination": "bool_and(contaminated)",
+        "lines": "max(n_exact) = 1",
+        "simhash": "max(component_id) = 2",
+        "licences": "max(last_word) = 300061",
+        "packing": "sum(length) > 1000000",
+        "token counts": "sum(n_tokens) = max(doc_tokens) AND count(*) = 3",
+        "alignment": "max(n_a) > 1000000",
+        "toxicity": "max(size(evidence)) = 1",
+        "ranking": "max(item_id) = 2",
+    }
+    assert OPERATORS[name][0](rows).where("doc_id = 2").selectExpr(last_words[name]).first()[0]

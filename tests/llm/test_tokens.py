@@ -190,3 +190,11 @@ def test_odd_sections_and_fields(spark):
     assert_same_rows(
         counted.select("doc_id", "name", "n_tokens"), [(1, "head", 2), (1, "body", 2), (2, "head", 0), (2, "body", 1)]
     )
+
+
+def test_sentences_tile_every_text_and_no_records_have_no_fields(spark):
+    texts = ["é. ü! x? \n\ny.", " next", "", None, "a.  b \n"]
+    counted = count_tokens(documents(spark, [*enumerate(texts)]).coalesce(1), "sentences").collect()
+    sentences = [(texts[row.doc_id] or "")[row.start : row.end] for row in counted]
+    assert sentences == ["é. ", "ü! ", "x? ", "\n", "\n", "y.", " next", "", "", "a. ", " b \n"]
+    assert count_field_tokens(documents(spark, []), ["text"]).collect() == []
