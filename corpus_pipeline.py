@@ -1,7 +1,8 @@
 """From raw documents to packed training sequences, in five stages.
 
 Each stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the data folder, and works on all
-that the stage before it kept. All but the last return the columns of the documents.
+that the stage before it kept. All but the last return the columns of the documents, whatever their
+names. Every stage reads texts of any length whole, and turns an empty table into an empty one.
 """
 
 import argparse
@@ -15,7 +16,7 @@ from edgeloom.llm.decontamination import drop_contaminated
 from edgeloom.llm.lines import drop_repeated_lines
 from edgeloom.llm.packing import pack_documents
 from edgeloom.llm.progress import Progress
-from edgeloom.llm.quality import drop_low_quality
+from edgeloom.llm.quality import MIN_WORDS, drop_low_quality
 from edgeloom.llm.queries import ids_crc32, read_table
 from edgeloom.llm.simhash import drop_near_duplicates
 from edgeloom.runtime.snapshots import materialize, scoped
@@ -24,30 +25,50 @@ from edgeloom.sources.dataset import table_path
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that a quality rule rejects, null and empty texts among them."""
+    """Drop the documents that a quality rule rejects.
+
+    Null and empty texts go, and long ones are judged whole. Repeated rows share their verdict, other columns
+    pass through whatever their names, and no rows give no rows.
+    """
     return drop_low_quality(docs)
 
 
 def dedup_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut lines within two edits of an earlier line, drop documents left without a word, and recount ``n_chars``."""
-    shortened = drop_repeated_lines(docs)
+    """Cut lines close to an earlier line, drop what that leaves too short to keep, and recount ``n_chars``.
+
+    Null and empty texts stay as they are, long lines are compared whole, and a null id comes last. Repeated rows
+    do not cut each other, other columns pass through whatever their names, and no rows give no rows.
+    """
+    shortened = drop_repeated_lines(docs, min_words=MIN_WORDS)
     if "n_chars" not in docs.columns:
         return shortened
     return shortened.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
 
 
 def dedup_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one row, that with the smallest id, of each group of near duplicates; repeated rows become one."""
+    """Keep one row, that with the smallest id, of each group of near duplicates.
+
+    Null and empty texts form one group, long ones are hashed whole, and a null id comes last. Repeated rows
+    become one, other columns pass through whatever their names, and no rows give no rows.
+    """
     return drop_near_duplicates(docs, shingle_words=3, max_distance=3)
 
 
 def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that hold a passage of the folder's benchmark. Null and empty texts are clean."""
+    """Drop the documents that hold a passage of the folder's benchmark.
+
+    Null and empty texts are clean, and long ones are searched whole. Repeated rows share their verdict, other
+    columns pass through whatever their names, and no rows give no rows.
+    """
     return drop_contaminated(docs, read_table(spark, sf_dir, "benchmark"))
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Encode every row and place its pieces, with their ids and checksums, in sequences of at most 1024 tokens."""
+    """Encode every row and place its pieces, with their ids and checksums, in sequences of at most 1024 tokens.
+
+    A null or empty text is just the end id, and a long one fills several sequences. Repeated rows and null ids
+    are packed like any other, other columns are left out, and no rows give no rows.
+    """
     packed = pack_documents(docs)
     return packed.select("doc_id", "piece", "start", "length", ids_crc32(), "sequence_id", "offset", "ids")
 
