@@ -51,7 +51,7 @@ OPERATORS = {
     "lines filter": (drop_repeated_lines, set()),
     "simhash": (near_duplicate_groups, None),
     "simhash filter": (drop_near_duplicates, set()),
-    "licences": (scan_licenses, {"N_WORDS"}),
+    "licences": (scan_licenses, {"N_WORDS", "score"}),
     "packing": (pack_documents, None),
     "token counts": (count_tokens, None),
     "alignment": (score_alignments, None),
