@@ -91,7 +91,7 @@ class WorkerFolder:
     """
 
     def __init__(self, spark: SparkSession, path: str, file_system: FileSystem | None = None):
-        location = spark._jvm.org.apache.hadoop.fs.Path(path if urlsplit(path).scheme else _qualified(spark, path))
+        location = spark._jvm.org.apache.hadoop.fs.Path(path if urlsplit(path).scheme else qualified(spark, path))
         uri = location.toUri().toASCIIString()
         self._uri = uri if file_system else arrow_uri(uri)
         self._file_system = file_system
