@@ -29,7 +29,8 @@ def root_forest(forest: Graph, weight: str | None = None, is_root: Condition = "
     Distances are running sums along the tour, so fractional weights gather rounding errors.
     """
     links = weighted(forest, weight).links(F.min("cost").alias("cost")) if weight else forest.links(F.expr("1L cost"))
-    arcs = _tours(forest.vertices.select("id", as_column(is_root).eqNullSafe(True).alias("is_root")), links)
+    marked = forest.vertices.select("id", as_column(is_root).eqNullSafe(True).alias("is_root")).dropna()
+    arcs = _tours(marked.groupBy("id").agg(F.bool_or("is_root").alias("is_root")), links)
 
     tops = arcs.where("place = tour").selectExpr("tour", "src AS root", "ahead div 2 + 1 AS total")
     tops = materialize(fold_earlier(tops, [], "tour", total=F.sum).fillna(0, ["earlier_total"])).frame

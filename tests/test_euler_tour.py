@@ -58,7 +58,7 @@ def test_rooted_trees_and_their_folds_equal_brute_force(spark, monkeypatch, text
     links = brute_force.spanning_forest(sample.edges)
     odd = [(high, low, cost + 1) for low, high, cost in links[::3]] + [row for row in sample.rows if None in row]
     roots = sorted(sample.ids[:chosen])
-    trees = root_forest(Sample(sample.ids, links + odd).graph(spark), "weight", F.col("id").isin(roots))
+    trees = root_forest(Sample(sample.ids * 2, links + odd).graph(spark), "weight", F.col("id").isin(roots))
     placed = rooted(roots + sorted(sample.ids), links)
     assert_same_rows(trees.drop("total", "number"), figures(placed))
 
