@@ -44,6 +44,7 @@ class VersionedStore:
         """Write ``tables`` as the next version and return its number, which is 1 for the first."""
         version, buckets = max(self.versions(), default=0) + 1, buckets or {}
         if version > 1:
+            # This refuses a location that holds another kind of thing.
             self._manifest(version - 1)
         folder = f"{DATA_PREFIX}{uuid.uuid4().hex}"
         for name, rows in tables.items():

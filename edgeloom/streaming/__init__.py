@@ -1,5 +1,5 @@
 """Tables that are kept up to date from streams of trips and links.
 
 Late rows always count here, so no job sets a watermark. Jobs that must remember what they have
-seen keep it in Spark's state store; at scale, choose the RocksDB provider for it.
+seen keep it in Spark's state store, for which they choose RocksDB themselves.
 """
