@@ -42,16 +42,6 @@ class Forest:
             values = _fold(attach(jump.union(staying), values.withColumnRenamed("id", "up"), "up"), folds)
         return values
 
-    def meeting_depths(self, pairs: DataFrame) -> DataFrame:
-        """Replace ``one`` and ``other`` and their equal ``depth`` by the depth of their lowest common ancestor."""
-        for level, jump in reversed(list(enumerate(self.jumps))):
-            for end in ("one", "other"):
-                pairs = attach(pairs, jump.toDF(end, f"{end}_up"), end, "left")
-            moves = {"one": "one_up", "other": "other_up", "depth": f"depth - {1 << level}"}
-            moved = {name: F.expr(f"IF(one_up != other_up, {to}, {name})") for name, to in moves.items()}
-            pairs = pairs.withColumns(moved).drop("one_up", "other_up")
-        return pairs.withColumn("depth", F.expr("depth - int(one != other)")).drop("one", "other")
-
 
 def find_roots(hooks: DataFrame) -> Snapshot:
     """Follow ``parent`` to the root. Each snapshot multiplies the distance that one jump covers."""
