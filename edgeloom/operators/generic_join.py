@@ -11,61 +11,89 @@ lists share one intersection.
 
 from collections.abc import Sequence
 from functools import reduce
-from itertools import combinations
+from itertools import combinations, pairwise
 from operator import and_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from edgeloom.operators.tables import stack
 from edgeloom.runtime.skew import attach, balanced_join
 from edgeloom.runtime.snapshots import materialize
 
-# A pattern's edges, as pairs of vertex positions that count from 0.
-Shape = Sequence[tuple[int, int]]
+# A pattern's edges, each as the positions of its two vertices and the kind of arc that it takes, all counted from 0.
+Shape = Sequence[tuple[int, int, int]]
+NamedEdges = list[tuple[str, str, int]]
+
+VERTEX_FACTS = (
+    "count_if(kind = {0} AND end = 0) AS outs_{0}",
+    "count_if(kind = {0} AND end = 1) AS ins_{0}",
+    "bool_or(kind = {0} AND is_loop) AS has_loop_{0}",
+)
 
 
 class AdjacencyLists:
-    """Distinct ``arcs`` prepared for any number of patterns, with vertices as numbers that ``ids`` translates.
+    """Tables of distinct arcs, one per kind, prepared for any number of patterns.
 
-    A vertex travels as the record (``number``, ``outs``, ``ins``, ``has_loop``). The list of its
-    successors is named by twice its number, and that of its predecessors by the odd number after.
+    Vertices are numbers, which rise with the ids and which ``ids`` translates. For each kind, a vertex has a list
+    of successors and one of predecessors, so a list holds only what an edge of the pattern can take. A vertex
+    travels as a record of its ``number`` and, for kind k, its ``outs_k``, ``ins_k`` and ``has_loop_k``.
     """
 
-    def __init__(self, arcs: DataFrame):
-        arcs = materialize(arcs.select("src", "dst")).frame
-        ends = arcs.selectExpr("posexplode(array(src, dst)) AS (end, id)", "src = dst AS is_loop")
-        facts = ("count_if(end = 0) AS outs", "count_if(end = 1) AS ins", "bool_or(is_loop) AS has_loop")
-        numbered = ends.groupBy("id").agg(*map(F.expr, facts)).withColumn("number", F.monotonically_increasing_id())
-        vertices = materialize(numbered).frame
+    def __init__(self, *kinds: DataFrame):
+        self._lists_per_vertex = 2 * len(kinds)
+        arcs = stack(*(own.selectExpr("src", "dst", f"{kind} AS kind") for kind, own in enumerate(kinds)))
+        arcs = materialize(arcs).frame
+        ends = arcs.selectExpr("posexplode(array(src, dst)) AS (end, id)", "src = dst AS is_loop", "kind")
+        facts = [F.expr(fact.format(kind)) for kind in range(len(kinds)) for fact in VERTEX_FACTS]
+        in_order = ends.groupBy("id").agg(*facts).orderBy("id")
+        vertices = materialize(in_order.select(F.monotonically_increasing_id().alias("number"), "*")).frame
         self.ids = vertices.select("number", "id")
 
+        record = F.struct(*vertices.drop("id").columns)
         for end, name in (("src", "tail"), ("dst", "head")):
-            arcs = attach(arcs, vertices.selectExpr(f"id AS {end}", f"(number, outs, ins, has_loop) AS {name}"), end)
-        self._arcs = materialize(arcs.select("tail", "head")).frame
-        self._lists = self._arcs.selectExpr(
-            "inline(array((2 * tail.number AS list, head AS member), (2 * head.number + 1 AS list, tail AS member)))"
-        )
-
-    def match(self, shape: Shape, distinct: bool) -> DataFrame:
-        """Every match of a connected shape, as the numbers ``v0``, ``v1``, ... of its vertices, ``distinct`` or not."""
-        names = [f"v{position}" for position in range(max(map(max, shape)) + 1)]
-        edges = list(dict.fromkeys((names[src], names[dst]) for src, dst in shape if src != dst))
-        rules = [f"{names[src]}.has_loop" for src, dst in shape if src == dst]
+            arcs = attach(arcs, vertices.select("id", record).toDF(end, name), end)
+        self._arcs = materialize(arcs.select("kind", "tail", "head")).frame
+        successors = f"({self._list('tail', 'kind')} AS list, head AS member)"
+        predecessors = f"({self._list('head', 'kind')} + 1 AS list, tail AS member)"
+        self._lists = self._arcs.selectExpr(f"inline(array({successors}, {predecessors}))")
+
+    def match(self, shape: Shape, distinct: bool, absent: Shape = (), ascending: Sequence[int] = ()) -> DataFrame:
+        """Every match of a connected shape, as the numbers ``v0``, ``v1``, ... of its vertices, ``distinct`` or not.
+
+        A match has none of the ``absent`` arcs, and its numbers rise along the positions of ``ascending``.
+        """
+        names = [f"v{position}" for position in range(max(max(src, dst) for src, dst, _ in shape) + 1)]
+        edges = list(dict.fromkeys((names[src], names[dst], kind) for src, dst, kind in shape if src != dst))
+        rules = [f"{names[src]}.has_loop_{kind}" for src, dst, kind in shape if src == dst]
         rules += [f"{one}.number != {other}.number" for one, other in combinations(names, 2) if distinct]
+        rules += [f"{names[one]}.number < {names[other]}.number" for one, other in pairwise(ascending)]
         is_allowed = reduce(and_, (F.expr(f"({rule}) IS NOT FALSE") for rule in rules), F.lit(True))
 
         first = dict(zip(edges[0], ("tail", "head"))) if edges else {"v0": "tail"}
-        arcs = self._arcs if edges else self._arcs.where("tail = head")
-        if edges and edges[0][::-1] in edges:
-            arcs = arcs.join(arcs.toDF("head", "tail"), ["tail", "head"], "left_semi")
+        arcs = self._of_kind(edges[0][2]) if edges else self._of_kind(shape[0][2]).where("tail = head")
+        for src, dst, kind in edges[1:]:
+            if {src, dst} == first.keys():
+                arcs = arcs.join(self._of_kind(kind).toDF(first[src], first[dst]), ["tail", "head"], "left_semi")
         rows = arcs.selectExpr(*(f"{first.get(name, 'IF(false, tail, NULL)')} AS {name}" for name in names))
         for matched in range(2, len(names)):
             rows = self._extend(rows.where(is_allowed), edges, _most_lists(edges, names, matched))
-        return rows.where(is_allowed).selectExpr(*(f"{name}.number AS {name}" for name in names))
+        rows = rows.where(is_allowed).selectExpr(*(f"{name}.number AS {name}" for name in names))
+        for src, dst, kind in absent:
+            barred = self._of_kind(kind).selectExpr("tail.number AS tail", "head.number AS head")
+            rows = rows.join(barred, F.expr(f"{names[src]} = tail AND {names[dst]} = head"), "left_anti")
+        return rows
+
+    def _of_kind(self, kind: int) -> DataFrame:
+        return self._arcs.where(F.col("kind") == kind).drop("kind")
 
-    def _extend(self, rows: DataFrame, edges: list[tuple[str, str]], most_lists: int) -> DataFrame:
+    def _list(self, vertex: str, kind: int | str) -> str:
+        """The name of a vertex's list of successors of a kind. That of its predecessors is the number after."""
+        return f"{self._lists_per_vertex} * {vertex}.number + 2 * {kind}"
+
+    def _extend(self, rows: DataFrame, edges: NamedEdges, most_lists: int) -> DataFrame:
         """Match one more vertex in every row: of those that are still null, the one with the shortest list."""
-        choice = F.least(*(_question(name, edges) for name in rows.columns))
+        choice = F.least(*(self._question(name, edges) for name in rows.columns))
         asked = rows.select("*", F.inline(F.array(choice))).where("shortest > 0")
         asked = materialize(asked, F.expr("nvl(sum(double(shortest)), 0) AS proposals"))
         proposals = asked.metrics["proposals"]
@@ -80,17 +108,17 @@ class AdjacencyLists:
         extended = balanced_join(asked.frame.drop("shortest"), answers, ["lists"], proposals)
         return extended.selectExpr(*(f"IF(next = '{name}', member, {name}) AS {name}" for name in rows.columns))
 
-
-def _question(name: str, edges: list[tuple[str, str]]) -> Column:
-    """The ``lists`` that a vertex must be in, the ``shortest`` first; null if it is matched or no neighbour is."""
-    after = [f"({src}.outs AS size, 2 * {src}.number AS list)" for src, dst in edges if dst == name]
-    before = [f"({dst}.ins AS size, 2 * {dst}.number + 1 AS list)" for src, dst in edges if src == name]
-    known = F.expr(f"sort_array(filter(array({', '.join(after + before)}), own -> own.list IS NOT NULL))")
-    question = F.struct(known[0]["size"].alias("shortest"), F.lit(name).alias("next"), known["list"].alias("lists"))
-    return F.when(F.col(name).isNull() & (F.size(known) > 0), question)
+    def _question(self, name: str, edges: NamedEdges) -> Column:
+        """The ``lists`` that a vertex must be in, the ``shortest`` first; null if it is matched or no neighbour is."""
+        after = [(f"{src}.outs_{kind}", self._list(src, kind)) for src, dst, kind in edges if dst == name]
+        before = [(f"{dst}.ins_{kind}", f"{self._list(dst, kind)} + 1") for src, dst, kind in edges if src == name]
+        lists = ", ".join(f"({size} AS size, {own} AS list)" for size, own in after + before)
+        known = F.expr(f"sort_array(filter(array({lists}), own -> own.list IS NOT NULL))")
+        question = F.struct(known[0]["size"].alias("shortest"), F.lit(name).alias("next"), known["list"].alias("lists"))
+        return F.when(F.col(name).isNull() & (F.size(known) > 0), question)
 
 
-def _most_lists(edges: list[tuple[str, str]], names: list[str], matched: int) -> int:
+def _most_lists(edges: NamedEdges, names: list[str], matched: int) -> int:
     """The most edges that one vertex can have with so many others."""
-    counts = ([edges.count((name, other)) + edges.count((other, name)) for other in names] for name in names)
-    return max(sum(sorted(own)[-matched:]) for own in counts)
+    pairs = [{src, dst} for src, dst, _ in edges]
+    return max(sum(sorted(pairs.count({name, other}) for other in names)[-matched:]) for name in names)

@@ -1,17 +1,19 @@
 """Pattern matching by joins."""
 
 from collections.abc import Mapping, Sequence
+from dataclasses import dataclass, field
 from functools import partial
+from itertools import pairwise
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from edgeloom.graph import Graph
-from edgeloom.operators.generic_join import AdjacencyLists
+from edgeloom.graph import Condition, Graph
+from edgeloom.operators.generic_join import AdjacencyLists, Shape
 from edgeloom.operators.tables import stack
 from edgeloom.runtime.concurrency import in_parallel
-from edgeloom.runtime.skew import balanced_join
+from edgeloom.runtime.skew import attach, balanced_join
 from edgeloom.runtime.snapshots import materialize, scoped
 
 
@@ -35,38 +37,120 @@ def lettered_pattern(*edges: str) -> list[Hop]:
     return [Hop(src, src + dst, dst) for src, dst in edges]
 
 
+@dataclass(frozen=True)
+class Motif:
+    """A connected pattern with the rules that narrow it, which take effect before or while it is matched.
+
+    ``where`` gives vertex or edge names a condition over their own columns; null counts as false. ``without``
+    lists edges between the pattern's vertices that must not exist, and these can have conditions too. Ids must
+    rise along the vertex names of ``ascending``, which gives a symmetric match once instead of once per symmetry.
+    """
+
+    pattern: Pattern
+    where: Mapping[str, Condition] = field(default_factory=dict)
+    without: Pattern = ()
+    ascending: Sequence[str] = ()
+
+    def __post_init__(self):
+        vertices, edges = set(self.vertices), [hop.edge for hop in self.hops + self.absent]
+        if len(set(edges)) < len(edges) or vertices.intersection(edges):
+            raise ValueError("Every edge of a pattern needs a name of its own")
+        used = {*self.ascending, *_vertex_names(self.absent), *(self.where.keys() - edges)}
+        if unknown := used - vertices:
+            raise ValueError(f"The pattern has no vertex {', '.join(map(repr, sorted(unknown)))}")
+
+    @property
+    def hops(self) -> list[Hop]:
+        """The edges that must exist, each sharing a vertex with those before it."""
+        return _in_join_order([Hop(*hop) for hop in self.pattern])
+
+    @property
+    def absent(self) -> list[Hop]:
+        return [Hop(*hop) for hop in self.without]
+
+    @property
+    def vertices(self) -> list[str]:
+        return _vertex_names(self.hops)
+
+
+class _EdgeKinds:
+    """The different sets of edges that motifs ask for. Hops with the same three conditions share a kind."""
+
+    def __init__(self, *motifs: Motif):
+        asked = (self._conditions(motif, hop) for motif in motifs for hop in motif.hops + motif.absent)
+        self._kinds = {self._key(conditions): conditions for conditions in asked}
+
+    def of(self, motif: Motif, hop: Hop) -> int:
+        return list(self._kinds).index(self._key(self._conditions(motif, hop)))
+
+    def edges(self, graph: Graph, merged: bool) -> list[DataFrame]:
+        """The valid edges of each kind; if ``merged``, just their distinct ends."""
+        kinds = []
+        for of_src, of_edge, of_dst in self._kinds.values():
+            chosen = graph.edges.where(of_edge)
+            edges = chosen = chosen.select("src", "dst").distinct() if merged else chosen
+            for end, condition in (("src", of_src), ("dst", of_dst)):
+                edges = attach(edges, graph.vertices.where(condition).select(F.col("id").alias(end)), end, "left_semi")
+            kinds.append(edges.select(*chosen.columns))
+        return kinds
+
+    @staticmethod
+    def _conditions(motif: Motif, hop: Hop) -> list[Condition]:
+        return [motif.where.get(name, "true") for name in hop]
+
+    @staticmethod
+    def _key(conditions: list[Condition]) -> tuple:
+        # Columns cannot be compared, so only the same object counts as the same condition.
+        return tuple(condition if isinstance(condition, str) else id(condition) for condition in conditions)
+
+
 @scoped
-def find(graph: Graph, pattern: Pattern, distinct: bool = False) -> DataFrame:
+def find(graph: Graph, pattern: Pattern | Motif, distinct: bool = False) -> DataFrame:
     """Every match of a connected pattern, with one record column per vertex and edge name.
 
     A repeated vertex name means the same vertex. Unless they must be ``distinct``, different names may still
-    bind the same vertex or edge. Parallel edges multiply the matches. Filter the result to narrow it::
+    bind the same vertex or edge. Parallel edges multiply the matches. The rules of a :class:`Motif` spare the
+    work for what they exclude; for a condition on several names, filter the result::
 
-        find(graph, [("a", "ab", "b"), ("b", "bc", "c")]).where("a.id != c.id")
+        find(graph, Motif([("a", "ab", "b"), ("b", "bc", "c")], where={"b": "age > 30"})).where("a.age < c.age")
 
     A pattern with a cycle is matched vertex by vertex (see :mod:`generic_join`), so the open paths through
-    a hub are never listed. The valid edges are stored once with all their columns, so select those you
+    a hub are never listed. The edges that qualify are stored with all their columns, so select those you
     need first. Vertex records are joined last, and not at all if vertices have nothing but their id.
     """
-    hops = _in_join_order([Hop(*hop) for hop in pattern])
-    edges, names = materialize(graph.valid_edges()).frame, _vertex_names(hops)
-    matches, bound = None, []
+    motif = _as_motif(pattern)
+    hops, names, kinds = motif.hops, motif.vertices, _EdgeKinds(motif)
+    stored = [materialize(edges).frame for edges in kinds.edges(graph, merged=False)]
+
+    def step(hop: Hop) -> DataFrame:
+        edges, ends = stored[kinds.of(motif, hop)], {hop.src: "src", hop.dst: "dst"}
+        return (edges.where("src = dst") if hop.src == hop.dst else edges).select(
+            F.struct("*").alias(hop.edge), *(F.col(end).alias(_id_of(name)) for name, end in ends.items())
+        )
+
+    def narrowed(matches: DataFrame, before: set[str], after: set[str]) -> DataFrame:
+        """Apply the rules whose vertices have just become known."""
+        for one, other in pairwise(motif.ascending):
+            if {one, other} <= after and not {one, other} <= before:
+                matches = matches.where(F.col(_id_of(one)) < F.col(_id_of(other)))
+        for hop in motif.absent:
+            if (ends := {hop.src, hop.dst}) <= after and not ends <= before:
+                matches = matches.join(step(hop), sorted(map(_id_of, ends)), "left_anti")
+        return matches
+
+    matches, bound = None, set()
     if len({frozenset((hop.src, hop.dst)) for hop in hops if hop.src != hop.dst}) >= len(names):
-        lists = AdjacencyLists(edges.select("src", "dst").distinct())
-        matches, bound = _numbered_matches(lists, hops, distinct), list(names)
+        lists = AdjacencyLists(*(edges.select("src", "dst").distinct() for edges in stored))
+        matches, bound = _numbered_matches(lists, kinds, motif, distinct), set(names)
         for number, name in zip(matches.columns, names):
             matches = matches.join(lists.ids.toDF(number, _id_of(name)), number).drop(number)
     for hop in hops:
-        ends = {hop.src: "src", hop.dst: "dst"}
-        shared = [_id_of(name) for name in ends if name in bound]
-        step = (edges.where("src = dst") if hop.src == hop.dst else edges).select(
-            F.struct("*").alias(hop.edge), *(F.col(end).alias(_id_of(name)) for name, end in ends.items())
-        )
+        ends = {hop.src, hop.dst}
         if matches is not None and len(hops) > 2:
             # A balanced join reads its sides several times, which would multiply from hop to hop.
             matches = materialize(matches).frame
-        matches = step if matches is None else balanced_join(matches, step, shared)
-        bound += ends
+        matches = step(hop) if matches is None else balanced_join(matches, step(hop), sorted(map(_id_of, ends & bound)))
+        matches, bound = narrowed(matches, bound, bound | ends), bound | ends
     if distinct:
         matches = matches.where(F.size(F.array_distinct(F.array(*map(_id_of, names)))) == len(names))
     for name in names:
@@ -75,33 +159,41 @@ def find(graph: Graph, pattern: Pattern, distinct: bool = False) -> DataFrame:
         else:
             records = graph.vertices.select(F.col("id").alias(_id_of(name)), F.struct("*").alias(name))
             matches = matches.join(records, _id_of(name))
-    return matches.select(*dict.fromkeys(name for hop in pattern for name in hop))
+    return matches.select(*dict.fromkeys(name for hop in motif.pattern for name in hop))
 
 
 @scoped
-def count_matches(graph: Graph, patterns: Mapping[str, Pattern], distinct: bool = True) -> DataFrame:
+def count_matches(graph: Graph, patterns: Mapping[str, Pattern | Motif], distinct: bool = True) -> DataFrame:
     """Per named ``pattern`` and ``id``: the ``match_count`` with that vertex as the pattern's first, or 0.
 
     Here a match is a choice of vertices, so parallel edges count once. Matches are counted as the last join
-    yields them, and are never stored or shuffled.
+    yields them. They are never stored, and are shuffled only to look up edges that must be absent.
     """
-    ordered = {name: _in_join_order([Hop(*hop) for hop in pattern]) for name, pattern in patterns.items()}
-    if not ordered:
+    motifs = {name: _as_motif(pattern) for name, pattern in patterns.items()}
+    if not motifs:
         raise ValueError("Give at least one pattern")
-    graph = graph.ids_only()
-    lists = AdjacencyLists(graph.merged_edges())
+    kinds = _EdgeKinds(*motifs.values())
+    lists = AdjacencyLists(*kinds.edges(graph, merged=True))
 
     def count(name: str) -> DataFrame:
-        counts = _numbered_matches(lists, ordered[name], distinct).groupBy(F.col("v0").alias("number")).count()
-        named = graph.annotate(counts.join(lists.ids, "number"))
+        counts = _numbered_matches(lists, kinds, motifs[name], distinct).groupBy(F.col("v0").alias("number")).count()
+        named = graph.ids_only().annotate(counts.join(lists.ids, "number"))
         return named.select(F.lit(name).alias("pattern"), "id", F.expr("nvl(count, 0) AS match_count"))
 
-    return stack(*in_parallel(graph.spark, *(partial(count, name) for name in ordered)))
+    return stack(*in_parallel(graph.spark, *(partial(count, name) for name in motifs)))
+
+
+def _as_motif(pattern: Pattern | Motif) -> Motif:
+    return pattern if isinstance(pattern, Motif) else Motif(pattern)
 
 
-def _numbered_matches(lists: AdjacencyLists, hops: list[Hop], distinct: bool) -> DataFrame:
-    position = _vertex_names(hops).index
-    return lists.match([(position(hop.src), position(hop.dst)) for hop in hops], distinct)
+def _numbered_matches(lists: AdjacencyLists, kinds: _EdgeKinds, motif: Motif, distinct: bool) -> DataFrame:
+    position = motif.vertices.index
+
+    def shape(hops: list[Hop]) -> Shape:
+        return [(position(hop.src), position(hop.dst), kinds.of(motif, hop)) for hop in hops]
+
+    return lists.match(shape(motif.hops), distinct, shape(motif.absent), [*map(position, motif.ascending)])
 
 
 def _vertex_names(hops: list[Hop]) -> list[str]:
@@ -113,14 +205,9 @@ def _id_of(vertex: str) -> str:
 
 
 def _in_join_order(hops: list[Hop]) -> list[Hop]:
-    """Check the names, and order the hops so that each shares a vertex with those before it."""
+    """Order the hops so that each shares a vertex with those before it."""
     if not hops:
         raise ValueError("A pattern needs at least one edge")
-    vertices = set(_vertex_names(hops))
-    edges = {hop.edge for hop in hops}
-    if len(edges) < len(hops) or edges & vertices:
-        raise ValueError("Every edge of a pattern needs a name of its own")
-
     ordered, waiting = hops[:1], hops[1:]
     while waiting:
         bound = set(_vertex_names(ordered))

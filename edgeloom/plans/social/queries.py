@@ -15,7 +15,7 @@ from edgeloom.operators.components import connected_components, strongly_connect
 from edgeloom.operators.degrees import degree_histogram, degree_ratios, degrees, with_degrees
 from edgeloom.operators.hop_index import HopIndex
 from edgeloom.operators.messages import aggregate_messages
-from edgeloom.operators.motifs import MUTUAL, TWO_HOP, find
+from edgeloom.operators.motifs import MUTUAL, TWO_HOP, Motif, find, lettered_pattern
 from edgeloom.operators.ordering import with_place
 from edgeloom.operators.pairs import there_and_back
 from edgeloom.operators.sampled_betweenness import estimate_betweenness
@@ -31,6 +31,7 @@ from edgeloom.sources.graph_store import load_graph, save_graph
 
 SEARCH_NAME = "Ysolvene"
 IS_FRIEND = "relationship = 'friend'"
+IS_FOLLOW = "relationship = 'follow'"
 LAST_WEEK = datetime(2024, 3, 25)
 
 
@@ -128,6 +129,15 @@ def social_triangles(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def friends_shared_follows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mutual friends, the smaller id first, and each person over 30 whom both follow and who links to neither."""
+    conditions = {"ab": IS_FRIEND, "ba": IS_FRIEND, "ac": IS_FOLLOW, "bc": IS_FOLLOW, "c": "age > 30"}
+    motif = Motif(lettered_pattern("ab", "ba", "ac", "bc"), conditions, lettered_pattern("ca", "cb"), ["a", "b"])
+    graph = _labelled_links(spark, data_dir, "age")
+    found = find(graph.with_edges(graph.edges.distinct()), motif, distinct=True)
+    return found.selectExpr("a.id AS a_id", "b.id AS b_id", "c.id AS followed_id", "c.age AS followed_age")
+
+
 def clustering_coefficients(spark: SparkSession, data_dir: str) -> DataFrame:
     """The triangles around each person, and how tightly their neighbours are knit."""
     measured = triangles.clustering_coefficients(social_graph(spark, data_dir))

@@ -1,11 +1,13 @@
 from collections import Counter
-from itertools import permutations, product
+from itertools import pairwise, permutations, product
 from math import prod
 
 import pytest
+from pyspark.sql import functions as F
 
+from edgeloom import Graph
 from edgeloom.operators import generic_join
-from edgeloom.operators.motifs import TRIANGLE, count_matches, find, lettered_pattern
+from edgeloom.operators.motifs import TRIANGLE, TWO_HOP, Motif, count_matches, find, lettered_pattern
 from tests.comparison import assert_same_rows
 from tests.graphs import Sample, random_sample
 
@@ -18,6 +20,19 @@ PATTERNS = {
     "loop": lettered_pattern("aa"),
 }
 
+LIGHT, HEAVY, EVEN = "weight <= 1", "weight >= 1", "id % 2 = 0"
+HOLDS = {
+    None: lambda value: True,
+    LIGHT: lambda weight: weight is not None and weight <= 1,
+    HEAVY: lambda weight: weight is not None and weight >= 1,
+    EVEN: lambda vertex: vertex % 2 == 0,
+}
+MOTIFS = {
+    "ring": Motif(RING, {"ab": LIGHT, "cd": HEAVY, "b": EVEN, "bd": HEAVY}, lettered_pattern("ac", "bd"), ["a", "c"]),
+    "open": Motif(TWO_HOP, {"bc": LIGHT, "a": EVEN, "cc": HEAVY}, lettered_pattern("ac", "ba", "cc"), ["c", "b"]),
+    "doubled": Motif([*TRIANGLE, ("a", "again", "b"), ("c", "cc", "c")], {"ab": LIGHT, "again": HEAVY, "cc": HEAVY}),
+}
+
 
 def matches(sample, pattern, distinct):
     """Every choice of vertices, in the order of their letters, once for each choice among parallel edges."""
@@ -61,3 +76,60 @@ def test_hubs_keep_all_rows_near_the_number_of_edges(spark, monkeypatch, stored_
     graph = Sample(sorted({end for edge in edges for end in edge}), [(*edge, 1) for edge in edges]).graph(spark)
     assert find(graph, pattern, distinct=True).count() == closed
     assert max(joined + stored_rows()) <= 1.1 * len(edges)
+
+
+def narrowed_matches(sample, motif, distinct):
+    def edges(at, src, edge, dst):
+        return sum(row[:2] == (at[src], at[dst]) and HOLDS[motif.where.get(edge)](row[2]) for row in rows)
+
+    letters, rows = sorted({name for src, _, dst in motif.pattern for name in (src, dst)}), sample.edges
+    for ids in permutations(sample.ids, len(letters)) if distinct else product(sample.ids, repeat=len(letters)):
+        at = dict(zip(letters, ids))
+        is_allowed = all(HOLDS[motif.where.get(name)](at[name]) for name in letters)
+        is_in_order = all(at[one] < at[other] for one, other in pairwise(motif.ascending))
+        if is_allowed and is_in_order and not any(edges(at, *hop) for hop in motif.without):
+            yield from [ids] * prod(edges(at, *hop) for hop in motif.pattern)
+
+
+@pytest.mark.parametrize("name", MOTIFS)
+def test_conditions_absent_edges_and_order_equal_brute_force(spark, name):
+    sample, motif = random_sample(46, vertices=14, edges=90), MOTIFS[name]
+    expected = list(narrowed_matches(sample, motif, False))
+    assert expected
+    assert_same_rows(find(sample.graph(spark), motif).select([f"{own}.id" for own in sorted(motif.vertices)]), expected)
+
+
+def test_motifs_with_different_conditions_are_counted_together(spark):
+    sample = random_sample(46, vertices=14, edges=90)
+    firsts = {name: Counter(ids[0] for ids in {*narrowed_matches(sample, own, True)}) for name, own in MOTIFS.items()}
+    assert all(firsts.values())
+    expected = [(name, vertex, firsts[name][vertex]) for name in MOTIFS for vertex in sample.ids]
+    assert_same_rows(count_matches(sample.graph(spark), MOTIFS), expected)
+
+
+def test_a_condition_spares_the_work_for_the_matches_that_it_excludes(spark, stored_rows):
+    # Nearly a million triangles, of which 98 begin with the one heavy edge.
+    edges = [(*pair, 9 if pair == (0, 1) else 1) for pair in permutations(range(100), 2)]
+    found = find(Sample([*range(100)], edges).graph(spark), Motif(TRIANGLE, {"ab": F.col("weight") > 1}))
+    assert_same_rows(found.select("a.id", "b.id", "c.id"), [(0, 1, third) for third in range(2, 100)])
+    assert max(stored_rows()) <= len(edges) + 1
+
+
+def test_a_condition_that_nothing_meets_gives_no_matches(spark):
+    graph = random_sample(46).graph(spark)
+    aged = Graph(graph.vertices.withColumn("age", F.lit(None).cast("long")), graph.edges)
+    assert find(aged, Motif(TRIANGLE, {"b": "age > 30"})).collect() == []
+
+
+@pytest.mark.parametrize(
+    "rules, message",
+    [
+        ({"where": {"d": "true"}}, "no vertex 'd'"),
+        ({"without": lettered_pattern("ad")}, "no vertex 'd'"),
+        ({"ascending": ["a", "ab"]}, "no vertex 'ab'"),
+        ({"without": lettered_pattern("ab")}, "a name of its own"),
+    ],
+)
+def test_rules_must_fit_their_pattern(rules, message):
+    with pytest.raises(ValueError, match=message):
+        Motif(TRIANGLE, **rules)
