@@ -146,16 +146,21 @@ class Graph:
         )
         return self.with_edges(ordered).merged_edges(*aggregates)
 
+    def edges_with_sources(self) -> DataFrame:
+        """One row per edge whose source is a vertex, as two records: ``src`` and ``edge``."""
+        rows = self.edges.select(F.struct("*").alias("edge"), F.col("src").alias("_src"))
+        return rows.join(self._records("src"), "_src").select("src", "edge")
+
     def triplets(self) -> DataFrame:
         """One row per valid edge, as three records: ``src`` and ``dst`` (the vertices) and ``edge``."""
-        rows = self.edges.select(F.struct("*").alias("edge"), F.col("src").alias("_src"), F.col("dst").alias("_dst"))
-        for end in ("src", "dst"):
-            records = self.vertices.select(F.col("id").alias(f"_{end}"), F.struct("*").alias(end))
-            rows = rows.join(records, f"_{end}")
-        return rows.select("src", "edge", "dst")
+        rows = self.edges_with_sources().withColumn("_dst", F.col("edge.dst"))
+        return rows.join(self._records("dst"), "_dst").select("src", "edge", "dst")
 
     def as_rows(self, vertex_columns: Sequence[str] = ("*",), edge_columns: Sequence[str] = ("*",)) -> DataFrame:
         """Both tables as one, told apart by ``kind``: 'vertex' or 'edge'. The other kind's columns are null."""
         vertices = self.vertices.select(F.lit("vertex").alias("kind"), *vertex_columns)
         edges = self.edges.select(F.lit("edge").alias("kind"), *edge_columns)
         return vertices.unionByName(edges, allowMissingColumns=True)
+
+    def _records(self, end: str) -> DataFrame:
+        return self.vertices.select(F.col("id").alias(f"_{end}"), F.struct("*").alias(end))

@@ -1,13 +1,36 @@
 """Graphs as two Parquet datasets, ``vertices`` and ``edges``, that are committed together below one location."""
 
-from pyspark.sql import SparkSession
+from dataclasses import dataclass
 
-from edgeloom.graph import Graph
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from edgeloom.graph import Graph, VertexId
+from edgeloom.runtime.snapshots import materialize, scoped
 from edgeloom.runtime.storage import child_names
 from edgeloom.sources.versioned_store import Buckets, VersionedStore
 
 TABLES = ("vertices", "edges")
 
+# A source is a hub if it has more edges than an average bucket, and more than this.
+MIN_HUB_EDGES = 10_000
+
+
+@dataclass(frozen=True)
+class SplitGraph(Graph):
+    """A stored graph whose hubs' edges lie outside the buckets, in files that any number of tasks can read.
+
+    ``vertices`` and ``edges`` are whole. The ``bucketed`` part has all vertices and the edges of ordinary
+    sources, and ``hubs`` has the hubs once more with the edges that leave them.
+    """
+
+    bucketed: Graph
+    hubs: Graph
+
+    def edges_with_sources(self) -> DataFrame:
+        """No edge is shuffled: buckets meet buckets, and Spark sees that the hubs are few enough to broadcast."""
+        return self.bucketed.edges_with_sources().union(self.hubs.edges_with_sources())
+
 
 def graph_versions(spark: SparkSession, location: str) -> VersionedStore:
     """The store behind a location, which lists its versions and what failed saves left."""
@@ -19,11 +42,16 @@ def publish_graph(graph: Graph, location: str, buckets: int | None = None) -> in
 
     Until both are complete, loads see the version before, and after a failure the call can simply be
     repeated. With ``buckets``, vertices are laid out by ``id`` and edges by ``src``, so that the loaded
-    graph joins and groups on those without a shuffle. A bucket is read by one task, so leave a graph
-    unbucketed if one vertex is the source of a large share of its edges.
+    graph joins and groups on those without a shuffle. A bucket is written and read by one task, so the edges
+    of a source that would overfill one, a null source too, are kept apart (see :class:`SplitGraph`).
     """
+    tables = dict(zip(TABLES, (graph.vertices, graph.edges)))
+    if buckets and (hubs := _hubs(graph.edges, buckets)):
+        is_from_hub = F.coalesce(F.col("src").isin(hubs), F.col("src").isNull())
+        tables["edges"], tables["hub_edges"] = graph.edges.where(~is_from_hub), graph.edges.where(is_from_hub)
+        tables["hubs"] = graph.vertices.where(F.col("id").isin(hubs))
     layout = {"vertices": Buckets("id", buckets), "edges": Buckets("src", buckets)} if buckets else None
-    return graph_versions(graph.spark, location).publish(dict(zip(TABLES, (graph.vertices, graph.edges))), layout)
+    return graph_versions(graph.spark, location).publish(tables, layout)
 
 
 def save_graph(graph: Graph, location: str, buckets: int | None = None) -> None:
@@ -36,12 +64,26 @@ def save_graph(graph: Graph, location: str, buckets: int | None = None) -> None:
 def load_graph(spark: SparkSession, location: str, version: int | None = None) -> Graph:
     """The latest complete version or the given one, checked for ``id``, ``src`` and ``dst``.
 
+    A version whose files have been lost, cut or added to since, as by a copy that broke off, raises ``OSError``.
     A location that another tool filled with just the folders ``vertices`` and ``edges`` is read too.
     """
     store = graph_versions(spark, location)
     if version is None and not store.versions() and _has_plain_folders(spark, location):
         return Graph(*(spark.read.parquet(f"{location}/{name}") for name in TABLES))
-    return Graph(**store.load(version))
+    tables = store.load(version)
+    graph = Graph(*(tables[name] for name in TABLES))
+    if "hubs" not in tables:
+        return graph
+    hubs = Graph(tables["hubs"], tables["hub_edges"])
+    return SplitGraph(graph.vertices, graph.edges.union(hubs.edges), graph, hubs)
+
+
+@scoped
+def _hubs(edges: DataFrame, buckets: int) -> list[VertexId | None]:
+    """Each has more than a bucket's share of the edges, so there are fewer of them than buckets."""
+    sources = materialize(edges.groupBy("src").count(), F.expr("nvl(sum(count), 0) AS edges"))
+    most = max(MIN_HUB_EDGES, sources.metrics["edges"] / buckets)
+    return [row.src for row in sources.frame.where(F.col("count") > most).collect()]
 
 
 def _has_plain_folders(spark: SparkSession, location: str) -> bool:

@@ -3,6 +3,7 @@
 Every attempt writes its datasets to a new folder, and then a small manifest that names them. Readers know
 only manifests, so they see a version whole or not at all, and a failed attempt is in nobody's way. The one
 rename is that of the manifest, a single file, so object stores will do too. Nothing is overwritten or deleted.
+A manifest also has the size of each dataset, so one that has lost files since is refused and not read in part.
 """
 
 import json
@@ -47,18 +48,24 @@ class VersionedStore:
             # This refuses a location that holds another kind of thing.
             self._manifest(version - 1)
         folder = f"{DATA_PREFIX}{uuid.uuid4().hex}"
+        sizes = {}
         for name, rows in tables.items():
-            _write(rows, f"{self._location}/{folder}/{name}", buckets.get(name))
+            path = f"{self._location}/{folder}/{name}"
+            _write(rows, path, buckets.get(name))
+            sizes[name] = _listed_bytes(_read(self._spark, path, rows.schema, None))
         layouts = {name: [rows.schema.jsonValue(), buckets.get(name)] for name, rows in tables.items()}
-        self._commit({"kind": self._kind, "folder": folder, "tables": layouts}, version)
+        self._commit({"kind": self._kind, "folder": folder, "tables": layouts, "bytes": sizes}, version)
         return version
 
     def load(self, version: int | None = None) -> dict[str, DataFrame]:
-        """The tables of a version by name, by default those of the latest."""
+        """The tables of a version by name, by default those of the latest. A damaged one raises ``OSError``."""
         manifest, tables = self._manifest(max(self.versions(), default=1) if version is None else version), {}
         for name, (schema, buckets) in manifest["tables"].items():
             path = f"{self._location}/{manifest['folder']}/{name}"
             tables[name] = _read(self._spark, path, StructType.fromJson(schema), buckets and Buckets(*buckets))
+            found, published = _listed_bytes(tables[name]), manifest.get("bytes", {}).get(name)
+            if published not in (None, found):
+                raise OSError(f"{path} is damaged: it has {found} bytes, but {published} were published")
         return tables
 
     def abandoned_paths(self) -> list[str]:
@@ -125,6 +132,11 @@ def _read(spark: SparkSession, path: str, schema: StructType, buckets: Buckets |
         return spark.table(name)
 
 
+def _listed_bytes(dataset: DataFrame) -> int:
+    """The size of just the files that a scan will read, from the listing that Spark has made for it."""
+    return dataset._jdf.queryExecution().analyzed().collectLeaves().head().relation().location().sizeInBytes()
+
+
 @contextmanager
 def _passing_table(spark: SparkSession) -> Iterator[str]:
     """A name for an external table, through which alone Spark knows of buckets. Dropping it leaves the files."""

@@ -1,13 +1,15 @@
+import shutil
 from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
 from edgeloom.operators.route_index import RouteIndex
-from edgeloom.sources import versioned_store
+from edgeloom.runtime.snapshots import with_settings
+from edgeloom.sources import graph_store, versioned_store
 from edgeloom.sources.graph_store import graph_versions, load_graph, publish_graph, save_graph
 from tests.comparison import assert_same_rows, physical_plan
-from tests.graphs import friends, random_sample
+from tests.graphs import Sample, friends, random_sample
 
 
 def assert_same_graph(loaded, graph):
@@ -82,3 +84,33 @@ def test_two_plain_folders_from_another_tool_are_a_graph_too(spark, tmp_path):
     assert_same_graph(load_graph(spark, str(tmp_path)), graph)
     with pytest.raises(FileExistsError):
         save_graph(graph, str(tmp_path))
+
+
+@pytest.mark.parametrize("hubs", [[0], [None], [0, None, -1]])
+def test_hubs_stay_out_of_the_buckets_and_no_edge_is_shuffled_to_its_source(spark, tmp_path, monkeypatch, hubs):
+    monkeypatch.setattr(graph_store, "MIN_HUB_EDGES", 10)
+    edges = [(n, (7 * n + step) % 2000, step) for n in range(2000) for step in (1, 2)] + [(None, None, None)]
+    edges += [(hub, n, 0) for hub in hubs for n in range(2000)]
+    graph = Sample([*range(2000)], edges).graph(spark)
+    publish_graph(graph, str(tmp_path), buckets=8)
+    loaded = load_graph(spark, str(tmp_path))
+    assert_same_graph(loaded, graph)
+    assert_same_rows(loaded.triplets(), graph.triplets().collect())
+    assert loaded.bucketed.edges.groupBy(F.expr("pmod(hash(src), 8)")).count().agg(F.max("count")).first()[0] < 650
+
+    # Only the hubs are small enough to broadcast.
+    limited = with_settings(loaded.edges_with_sources(), {"spark.sql.autoBroadcastJoinThreshold": "6000"})
+    plan = physical_plan(limited)
+    assert "SortMergeJoin" in plan and "BroadcastHashJoin" in plan and "Exchange hashpartitioning" not in plan
+
+
+@pytest.mark.parametrize("buckets", [None, 3])
+def test_a_copy_that_broke_off_is_refused_and_a_whole_one_loads(spark, tmp_path, buckets):
+    graph = random_sample(47).graph(spark)
+    publish_graph(graph.with_edges(graph.edges.repartition(3)), f"{tmp_path}/original", buckets)
+    part = next(tmp_path.glob("original/*/edges/part-*.parquet"))
+    shutil.copytree(tmp_path / "original", tmp_path / "broken", ignore=shutil.ignore_patterns(part.name))
+    shutil.copytree(tmp_path / "original", tmp_path / "whole", ignore=shutil.ignore_patterns("*.crc", "_SUCCESS"))
+    with pytest.raises(OSError, match="edges is damaged"):
+        load_graph(spark, f"{tmp_path}/broken")
+    assert_same_graph(load_graph(spark, f"{tmp_path}/whole"), graph)
