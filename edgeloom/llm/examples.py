@@ -3,6 +3,9 @@
 A few words make a long text toxic, so over all its words its nearest examples merely share its language
 or topic. Vectors therefore span only the terms whose presence depends on the label. After Yang and
 Pedersen, "A comparative study on feature selection in text categorization", 1997.
+
+The insults of a small language are rare among all toxic examples, and common among those that the large
+language's insults leave unexplained. So terms are chosen in passes, each for the examples that are still left.
 """
 
 from collections.abc import Iterator
@@ -20,9 +23,14 @@ from edgeloom.llm.batches import spread, text_slices
 from edgeloom.llm.expressions import count_to, let, words_of
 from edgeloom.llm.term_vectors import VECTOR, Vectors, split_terms
 from edgeloom.runtime.skew import attach
-from edgeloom.runtime.snapshots import materialize
+from edgeloom.runtime.snapshots import Snapshot, materialize, scoped
 
 FOLDS = 5
+# Terms are chosen for one model without each fold, and for a last one with all folds.
+MODELS = range(FOLDS + 1)
+
+# After the first pass a term needs so many examples, or the last one left would teach all its rare words.
+LEAST_WITNESSES = 2
 
 # The empty stem, which every word has. As the first term of every vector, it shows how dense the others are.
 ANY_WORD = "*"
@@ -43,12 +51,16 @@ class TermChoice:
     It is chosen if its likelihood-ratio statistic against the labels reaches ``min_evidence``, which by default
     one unrelated term in 10,000 does, and if it changes the odds of a label ``min_odds_ratio`` times. Of
     those, the ``max_terms`` with the most evidence stay. Bounds of 0 and 1 let every term qualify.
+
+    Each further one of the ``passes`` sets aside the examples of label 1 that have a term which speaks for that
+    label, and adds the terms that speak for the rest. The choice ends earlier once a pass finds no such term.
     """
 
     stem_lengths: tuple[int, ...] = (5,)
     min_evidence: float = 15.1
     min_odds_ratio: float = 8.0
     max_terms: int = 200_000
+    passes: int = 4
 
 
 def draw_examples(texts: DataFrame, labels: DataFrame, max_examples: int) -> DataFrame:
@@ -70,33 +82,22 @@ def draw_examples(texts: DataFrame, labels: DataFrame, max_examples: int) -> Dat
     return kept.select("doc_id", "text", "label", "draw", F.pmod(F.xxhash64("text"), F.lit(FOLDS)).alias("fold"))
 
 
+@scoped
 def choose_terms(examples: DataFrame, choice: TermChoice) -> tuple[pa.Array, np.ndarray]:
     """The chosen terms, and a row for each fold that marks those chosen without it; a last row is for all folds."""
-    cells = [f"n_{cell}" for cell in range(2 * FOLDS)]
-    count = partial(_count_holders, stem_lengths=choice.stem_lengths, names=cells)
-    by_cell = examples.selectExpr("text", "2 * fold + label AS cell")
-    holders = by_cell.mapInArrow(count, "term string, " + ", ".join(f"{name} long" for name in cells))
-    holders = holders.where(F.col("term") != ANY_WORD).groupBy("term").agg(*(F.sum(name).alias(name) for name in cells))
-    sizes = dict(by_cell.groupBy("cell").count().collect())
-
-    def table(left_out: int) -> Column:
-        """The examples of each label that have the term and that lack it."""
-        fields = []
-        for label in (0, 1):
-            own = [2 * fold + label for fold in range(FOLDS) if fold != left_out]
-            having = sum(F.col(cells[cell]) for cell in own).cast("double")
-            lacking = sum(sizes.get(cell, 0) for cell in own) - having
-            fields += [having.alias(f"has_{label}"), lacking.alias(f"lacks_{label}")]
-        return F.struct(F.lit(left_out).alias("model"), *fields)
-
-    tables = holders.select("term", F.inline(F.array(*map(table, range(FOLDS + 1)))))
-    odds_ratio = F.expr("(has_1 + 0.5) * (lacks_0 + 0.5) / (has_0 + 0.5) / (lacks_1 + 0.5)")
-    strong = tables.where(F.greatest(odds_ratio, 1 / odds_ratio) >= choice.min_odds_ratio)
-    telling = strong.withColumn("evidence", _likelihood_ratio()).where(F.col("evidence") >= choice.min_evidence)
-    ranked = telling.groupBy("term").agg(F.expr("bit_or(shiftleft(1, model)) models"), F.expr("max(evidence) most"))
-    chosen = ranked.orderBy(F.desc("most"), "term").limit(choice.max_terms).toArrow()
-    models = np.append(-1, chosen["models"].to_numpy())
-    return pa.array([ANY_WORD, *chosen["term"].to_pylist()]), models >> np.arange(FOLDS + 1)[:, None] & 1 > 0
+    # Both give a term one bit per model. Signs are the chosen terms that speak for label 1.
+    chosen, signs = {ANY_WORD: -1}, {}
+    negatives = _holders(examples.where("label = 0"), choice, {})
+    for number in range(choice.passes):
+        positives, earlier_signs = _holders(examples.where("label = 1"), choice, signs), dict(signs)
+        for term, models, sign_models in _telling_terms(negatives, positives, choice, number == 0).collect():
+            if term in chosen or len(chosen) <= choice.max_terms:
+                chosen[term] = chosen.get(term, 0) | models
+                if sign_models:
+                    signs[term] = signs.get(term, 0) | sign_models
+        if signs == earlier_signs:
+            break
+    return pa.array(list(chosen)), np.array([*chosen.values()]) >> np.array(MODELS)[:, None] & 1 > 0
 
 
 def with_term_counts(rows: DataFrame, terms: Broadcast, choice: TermChoice) -> DataFrame:
@@ -121,6 +122,39 @@ def _sketch() -> Column:
     return let(words_of(F.col("text")), least_hashes)
 
 
+def _holders(examples: DataFrame, choice: TermChoice, signs: dict[str, int]) -> Snapshot:
+    """Per ``term`` and model, how many of the examples without a sign have it. The metrics count all of those."""
+    names = [f"n_{model}" for model in MODELS]
+    known = pa.array(list(signs), pa.string()), np.array([*signs.values(), 0])
+    count = partial(_count_holders, stem_lengths=choice.stem_lengths, signs=known, names=names)
+    schema = "term string, " + ", ".join(f"{name} long" for name in names)
+    counted = examples.select("text", "fold").mapInArrow(count, schema)
+    totals = (F.expr(f"nvl(max(IF(term IS NULL, {name}, 0)), 0) AS {name}") for name in names)
+    return materialize(counted.groupBy("term").agg(*(F.sum(name).alias(name) for name in names)), *totals)
+
+
+def _telling_terms(negatives: Snapshot, positives: Snapshot, choice: TermChoice, is_first_pass: bool) -> DataFrame:
+    """Each ``term`` that qualifies, the best first, with the ``models`` that choose it and those whose sign it is."""
+
+    def table(model: int) -> Column:
+        """The examples of each label that have the term and that lack it."""
+        fields = []
+        for label, holders in enumerate((negatives, positives)):
+            having = F.expr(f"double(nvl(label_{label}.n_{model}, 0))")
+            fields += [having.alias(f"has_{label}"), (holders.metrics[f"n_{model}"] - having).alias(f"lacks_{label}")]
+        return F.struct(F.lit(1 << model).alias("model"), *fields)
+
+    both = negatives.frame.alias("label_0").join(positives.frame.alias("label_1"), "term", "full")
+    tables = both.where("term IS NOT NULL").select("term", F.inline(F.array(*map(table, MODELS))))
+    odds_ratio = F.expr("(has_1 + 0.5) * (lacks_0 + 0.5) / (has_0 + 0.5) / (lacks_1 + 0.5)")
+    is_sign = (odds_ratio > 1) & (F.col("has_1") >= (1 if is_first_pass else LEAST_WITNESSES))
+    strong = tables.where((F.greatest(odds_ratio, 1 / odds_ratio) >= choice.min_odds_ratio) & (is_sign | is_first_pass))
+    telling = strong.withColumn("evidence", _likelihood_ratio()).where(F.col("evidence") >= choice.min_evidence)
+    models = F.bit_or("model").alias("models"), F.bit_or(F.when(is_sign, F.col("model"))).alias("sign_models")
+    ranked = telling.groupBy("term").agg(*models, F.max("evidence").alias("most"))
+    return ranked.orderBy(F.desc("most"), "term").limit(choice.max_terms).drop("most")
+
+
 def _likelihood_ratio() -> Column:
     """The G statistic of a table of two by two. After Dunning, "Accurate methods for the statistics of surprise"."""
 
@@ -133,14 +167,23 @@ def _likelihood_ratio() -> Column:
 
 
 def _count_holders(
-    batches: Iterator[pa.RecordBatch], stem_lengths: tuple[int, ...], names: list[str]
+    batches: Iterator[pa.RecordBatch],
+    stem_lengths: tuple[int, ...],
+    signs: tuple[pa.Array, np.ndarray],
+    names: list[str],
 ) -> Iterator[pa.RecordBatch]:
-    """For each term of a slice of examples, how many of each ``cell`` have it."""
+    """For each term of a slice of examples, how many that count for each model have it. All have the null term."""
+    sign_terms, sign_models = signs
     for batch in text_slices(batches):
         vectors, terms = _term_counts(batch["text"], stem_lengths)
-        cells = batch["cell"].to_numpy()[vectors.rows] * len(terms) + vectors.terms
-        holders = np.bincount(cells, minlength=len(names) * len(terms)).reshape(len(names), -1)
-        yield pa.record_batch([terms, *holders], ["term", *names])
+        models = sign_models[pc.index_in(terms, value_set=sign_terms).fill_null(-1).to_numpy()]
+        rows, set_aside = vectors.rows, 1 << batch["fold"].to_numpy()
+        np.bitwise_or.at(set_aside, rows, models[vectors.terms])
+        holders = []
+        for counts in (set_aside >> model & 1 == 0 for model in MODELS):
+            holders.append(np.append(np.bincount(vectors.terms[counts[rows]], minlength=len(terms)), counts.sum()))
+        counted = pa.record_batch([pa.concat_arrays([terms, pa.nulls(1, terms.type)]), *holders], ["term", *names])
+        yield counted.filter(np.any(holders, axis=0))
 
 
 def _term_counts(

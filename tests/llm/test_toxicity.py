@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from edgeloom.llm import block_max
 from edgeloom.llm.block_max import BlockMaxIndex
-from edgeloom.llm.examples import TermChoice
+from edgeloom.llm.examples import FOLDS, TermChoice, choose_terms
 from edgeloom.llm.queries import read_table, toxicity_scores
 from edgeloom.llm.term_vectors import Vectors
 from edgeloom.llm.toxicity import score_toxicity
@@ -115,6 +115,45 @@ def test_insults_are_caught_anywhere_and_near_copies_teach_no_harmless_words(spa
     assert found[-3].evidence == [] and found[-4].score == found[0].score
 
 
+def chosen_in_passes(examples, choice):
+    """The terms for examples given as a set of words and a label."""
+
+    def entropy_terms(*counts):
+        return sum(count * math.log(count) for count in counts if count)
+
+    chosen = {"*"}
+    for number in range(choice.passes):
+        sizes, signs = Counter(label for _, label in examples), set()
+        holders = Counter((word, label) for words, label in examples for word in words)
+        for word in {word for word, _ in holders}:
+            a, b, c, d = holders[word, 1], holders[word, 0], sizes[1] - holders[word, 1], sizes[0] - holders[word, 0]
+            evidence = 2 * (entropy_terms(a, b, c, d, len(examples)) - entropy_terms(a + b, c + d, a + c, b + d))
+            odds = (a + 0.5) * (d + 0.5) / (b + 0.5) / (c + 0.5)
+            if evidence >= choice.min_evidence and max(odds, 1 / odds) >= choice.min_odds_ratio:
+                if odds > 1 and a > min(number, 1):
+                    signs.add(word)
+                elif not number:
+                    chosen.add(word)
+        chosen |= signs
+        examples = [(words, label) for words, label in examples if not (label and words & signs)]
+    return chosen
+
+
+def test_later_passes_find_the_insults_of_small_languages_without_the_help_of_a_left_out_fold(spark):
+    draw, choice = random.Random(28), TermChoice(stem_lengths=())
+    marks = [INSULTS[0]] * 80 + [INSULTS[1]] * 4 + [INSULTS[2]] * 2 + [""] + ["polite"] * 150 + [""] * 150
+    rows = [(f"{prose(draw, 12)} {mark}", int(n < 87), n % FOLDS) for n, mark in enumerate(marks)] + [("", 0, 0)]
+    examples = table(spark, rows, "text string, label int, fold long").repartition(3)
+    terms, is_chosen = choose_terms(examples, choice)
+    for left_out, marked in enumerate(is_chosen):
+        own = [({*regex.findall(r"\w+", text.lower())}, label) for text, label, fold in rows if fold != left_out]
+        assert set(terms.filter(marked).to_pylist()) == chosen_in_passes(own, choice)
+    assert set(terms.filter(is_chosen[FOLDS]).to_pylist()) == {"*", "polite", *INSULTS}
+
+    terms, is_chosen = choose_terms(examples, TermChoice(stem_lengths=(), passes=1))
+    assert set(terms.filter(is_chosen[FOLDS]).to_pylist()) == {"*", "polite", INSULTS[0]}
+
+
 @pytest.mark.parametrize(
     "bound, most", [({"max_examples": 7}, 7), ({"max_postings": 450}, 4), ({"max_examples": 0}, 0)]
 )
