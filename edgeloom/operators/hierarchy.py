@@ -1,10 +1,10 @@
 """What lies downstream of each vertex in a graph that is mostly a hierarchy, and on which level it stands."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from edgeloom.graph import Graph
-from edgeloom.operators.components import strongly_connected_components
+from edgeloom.operators.condensation import SHALLOW_STEPS, find_units
 from edgeloom.operators.degrees import degrees
 from edgeloom.operators.skeleton import Skeleton
 from edgeloom.runtime.adjacency import Adjacency
@@ -50,11 +50,12 @@ def chart_levels(graph: Graph) -> DataFrame:
 
     Vertices that reach each other form a unit, named by its smallest id. A unit that no other has an
     edge to is on level 0, and any other is one level below the lowest of those that do. ``top_id`` is
-    the smallest id on level 0 that reaches the vertex. It takes one step per level, without a limit.
+    the smallest id on level 0 that reaches the vertex. There is no limit on depth: a deep chart is folded
+    (see :mod:`skeleton`), after which only the forks and merges along a way take a step each.
     """
     arcs = materialize(graph.arcs()).frame
     on_arcs = Graph(graph.vertices.select("id"), arcs).drop_isolated()
-    units = materialize(strongly_connected_components(on_arcs).toDF("id", "unit_id")).frame
+    units = materialize(find_units(on_arcs).toDF("id", "unit_id")).frame
     for end in ("src", "dst"):
         arcs = attach(arcs, units.toDF(end, f"{end}_unit"), end)
     between = materialize(arcs.selectExpr("src_unit AS src", "dst_unit AS dst").where("src != dst").distinct())
@@ -62,13 +63,24 @@ def chart_levels(graph: Graph) -> DataFrame:
     managed = between.frame.selectExpr("dst AS id").distinct()
     tops = units.where("id = unit_id").join(managed, "id", "left_anti")
     seeds = tops.selectExpr("id", "0L AS height", "id AS top_id")
-    with Adjacency(between) as adjacency:
-        # Units form no cycle, so the least height is that of the longest way down.
-        placed = Relaxation(adjacency, {"height": F.col("height") - 1, "top_id": F.col("top_id")}).run(seeds)
+    placed, is_final = _longest_ways(between, seeds, F.lit(1), SHALLOW_STEPS)
+    if not is_final:
+        skeleton = Skeleton(between.frame, is_acyclic=True)
+        roots, _ = _longest_ways(skeleton.arcs, seeds, F.col("length"), None)
+        below = attach(skeleton.trees.select("id", "root", "depth"), roots.withColumnRenamed("id", "root"), "root")
+        placed = seeds.union(below.where("height < depth").selectExpr("id", "height - depth", "top_id"))
     placed = placed.selectExpr("id AS unit_id", "-height AS level", "top_id")
     return attach(units, placed, "unit_id").select("id", "unit_id", "level", "top_id")
 
 
+def _longest_ways(arcs: Snapshot, tops: DataFrame, length: Column, steps: int | None) -> tuple[DataFrame, bool]:
+    """Each ``id`` with its ``height`` and ``top_id`` after at most so many steps, and whether those are final."""
+    with Adjacency(arcs) as adjacency:
+        # Units form no cycle, so the least height is that of the longest way down.
+        offers = {"height": F.col("height") - length, "top_id": F.col("top_id")}
+        return Relaxation(adjacency, offers).advance(tops, steps)
+
+
 def _other_trees(skeleton: Skeleton) -> DataFrame:
     """Per fork, as ``ancestor``: how many ``others`` it reaches in other trees, and the hops to the ``farthest``.
 

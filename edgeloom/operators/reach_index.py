@@ -14,20 +14,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from edgeloom.graph import Graph
-from edgeloom.operators.components import strongly_connected_components
-from edgeloom.operators.degrees import degrees
+from edgeloom.operators.condensation import best_parents, find_units
 from edgeloom.operators.euler_tour import root_forest
-from edgeloom.operators.forest import Forest, without_cycles
+from edgeloom.operators.forest import Forest
 from edgeloom.operators.ordering import fold_earlier
 from edgeloom.operators.pairs import Pairs
 from edgeloom.operators.strong_bridges import strong_bridges
 from edgeloom.runtime.skew import attach, balanced_join
-from edgeloom.runtime.snapshots import NotConverged, Snapshot, materialize, scoped
+from edgeloom.runtime.snapshots import Snapshot, materialize, scoped
 from edgeloom.sources.versioned_store import StoredIndex
 
-# A graph whose units are not found within so many steps counts as deep, and is given shortcuts.
-SHALLOW_STEPS = 18
-
 
 @dataclass(frozen=True)
 class ReachIndex(StoredIndex):
@@ -46,11 +42,11 @@ class ReachIndex(StoredIndex):
     def build(cls, graph: Graph, location: str) -> Self:
         """Prepare a graph and store it. Labels stay short as long as most units have only one parent."""
         simple = Graph(graph.ids_only().vertices, materialize(graph.arcs()).frame)
-        units = materialize(_units(simple).toDF("id", "unit")).frame
+        units = materialize(find_units(simple).toDF("id", "unit")).frame
         between = _with_units(simple.edges, units).where("unit != target").selectExpr("unit AS src", "target AS dst")
         between = materialize(between.distinct()).frame
 
-        parents = _best_parents(between)
+        parents = best_parents(between)
         tops = units.where("id = unit").join(parents, "id", "left")
         trees = root_forest(Graph(tops, parents.toDF("src", "dst")), is_root="parent IS NULL")
         members = attach(units, trees.selectExpr("id AS unit", "number"), "unit").selectExpr("id", "number AS unit")
@@ -84,24 +80,6 @@ class ReachIndex(StoredIndex):
         return _with_cover(outer, beyond).selectExpr("src", "dst", "cover > 1 AS is_implied").union(within)
 
 
-def _units(graph: Graph) -> DataFrame:
-    """The strong components. Shortcuts along a spanning forest leave them as they are, but make any chain shallow."""
-    try:
-        return strongly_connected_components(graph, SHALLOW_STEPS)
-    except NotConverged:
-        shortcuts = Forest(without_cycles(_best_parents(graph.edges))).jumps
-        edges = graph.edges
-        for jump in shortcuts:
-            edges = edges.union(jump.select("up", "id"))
-        return strongly_connected_components(graph.with_edges(edges))
-
-
-def _best_parents(arcs: DataFrame) -> DataFrame:
-    """One ``parent`` for each ``id`` that has any: that with the most parents, since they all inherit its label."""
-    ranked = attach(arcs, degrees(arcs).selectExpr("id AS src", "in_degree"), "src")
-    return materialize(ranked.groupBy(F.col("dst").alias("id")).agg(F.expr("max((in_degree, src)).src parent"))).frame
-
-
 def _with_units(pairs: DataFrame, members: DataFrame) -> DataFrame:
     """Add the ``unit`` of ``src``, and that of ``dst`` as ``target``."""
     return attach(attach(pairs, members.toDF("src", "unit"), "src"), members.toDF("dst", "target"), "dst")

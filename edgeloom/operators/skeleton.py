@@ -22,11 +22,12 @@ class Skeleton:
     ``trees`` has each ``id`` with its ``out_degree``, ``parent``, ``root`` and ``depth``; the ``size`` of its
     subtree and the ``deepest`` depth there; and, if a way leads out of it, its ``fork`` and the ``fork_depth``.
     ``arcs`` lead among roots and forks, each with the ``length`` of the path that it stands for.
+    A caller that knows the graph ``is_acyclic`` saves the search for plain loops.
     """
 
-    def __init__(self, arcs: DataFrame):
+    def __init__(self, arcs: DataFrame, is_acyclic: bool = False):
         single = arcs.groupBy(F.col("dst").alias("id")).agg(F.expr("IF(count(*) = 1, min(src), NULL) AS parent"))
-        parents = materialize(without_cycles(single.dropna())).frame
+        parents = materialize(single.dropna() if is_acyclic else without_cycles(single.dropna())).frame
         exits = attach(arcs, parents.selectExpr("id AS dst"), "dst", "left_anti").selectExpr("src", "dst", "1L length")
         self._forest = Forest(parents)
 

@@ -111,7 +111,9 @@ def test_the_state_stays_linear_on_a_long_chain_above_a_merge(spark, stored_rows
     assert max(stored_rows()) <= 5004 and len(stored_rows()) < 45
 
 
-def test_chart_levels_equal_brute_force(spark):
+@pytest.mark.parametrize("shallow_steps", [100, 1], ids=["stepwise", "folded"])
+def test_chart_levels_equal_brute_force(spark, monkeypatch, shallow_steps):
+    monkeypatch.setattr(hierarchy, "SHALLOW_STEPS", shallow_steps)
     sample = tangled_hierarchy(3, 60)
     edges = [edge for edge in sample.edges if edge[0] != edge[1]]
     unit = brute_force.components(sorted({end for edge in edges for end in edge[:2]}), edges, directed=True)
@@ -124,6 +126,14 @@ def test_chart_levels_equal_brute_force(spark):
     assert_same_rows(chart_levels(sample.graph(spark)), [(id, own, *place(own)) for id, own in unit.items()])
 
 
+def test_a_chart_of_five_thousand_levels_takes_tens_of_stored_tables(spark, stored_rows):
+    line = chain(5000)
+    skipping = [(line.ids[src], line.ids[dst], 1) for src, dst in ((0, 4000), (10, 2500), (3000, 5000))]
+    levels = chart_levels(Sample(line.ids, line.rows + skipping).graph(spark))
+    assert_same_rows(levels, [(id, id, level, line.ids[0]) for level, id in enumerate(line.ids)])
+    assert len(stored_rows()) < 100
+
+
 @pytest.mark.parametrize("chained", [False, True])
 def test_the_state_stays_small_around_twenty_hubs(spark, stored_rows, chained):
     size, edges = 150, [(hub, hub + 1, 1) for hub in range(19) if chained]
