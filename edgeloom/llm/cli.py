@@ -80,6 +80,7 @@ def _parser() -> argparse.ArgumentParser:
     toxicity.add_argument("--labels", required=True, help="Parquet table with doc_id and toxic")
     toxicity.add_argument("--neighbours", type=int, help="how many examples vote")
     toxicity.add_argument("--max-examples", type=int, help="the most labelled documents to learn from")
+    toxicity.add_argument("--passage-words", type=int, help="score overlapping passages of so many words")
 
     search = command("search", "Rank all documents for each of a table of items.", rank_documents)
     search.add_argument("--items", required=True, help="Parquet table with item_id and text")

@@ -12,7 +12,7 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from edgeloom.graph import require_columns
@@ -20,11 +20,12 @@ from edgeloom.llm.batches import PerWorker, running_total
 from edgeloom.llm.block_max import BlockMaxIndex
 from edgeloom.llm.documents import Corpus, valid_text
 from edgeloom.llm.examples import FOLDS, TermChoice, choose_terms, draw_examples, with_term_counts
+from edgeloom.llm.expressions import let, record, words_of
 from edgeloom.llm.term_vectors import Vectors, document_frequencies
 from edgeloom.runtime.snapshots import materialize, scoped
 
 EVIDENCE = "array<struct<doc_id: long, n_examples: long, toxic_share: double, cosine: double>>"
-SCORES = f"doc_id long, score double, evidence {EVIDENCE}, terms array<string>"
+SCORES = f"score double, evidence {EVIDENCE}, terms array<string>"
 
 # The share of toxic examples votes like this many neighbours at distance 0.
 PRIOR_VOTES = 1.0
@@ -41,6 +42,7 @@ def score_toxicity(
     choice: TermChoice = TermChoice(),
     max_examples: int = 20_000,
     max_postings: int = 4_000_000,
+    passage_words: int | None = None,
 ) -> DataFrame:
     """For every row: ``doc_id``, the probability ``score`` that it is toxic, and what that rests on.
 
@@ -50,6 +52,10 @@ def score_toxicity(
     ``n_examples``, their ``toxic_share`` and the ``cosine``. ``terms`` has the text's five heaviest chosen terms.
     A score depends on the text alone, so an example is among its own neighbours.
 
+    One toxic paragraph counts for little in a whole book. With ``passage_words``, each row instead gives one
+    row per passage of that many words, with its ``first_word``, counted from 0. Passages overlap by half and
+    cover the whole text, and a text without a word has one. What is learnt is the same either way.
+
     Two bounds limit what is learnt from, and with it what is gathered and broadcast: a pseudo-random
     ``max_examples`` of the labelled documents, and of those as many as have ``max_postings`` chosen terms in all.
 
@@ -61,6 +67,8 @@ def score_toxicity(
     require_columns(labels, "labels", "doc_id", "toxic")
     if neighbours < 1:
         raise ValueError("At least one neighbour must vote")
+    if passage_words is not None and passage_words < 2:
+        raise ValueError("A passage needs at least two words")
     spark = documents.sparkSession
     texts = Corpus(documents).rows.select(F.col("doc_id").cast("long"), valid_text())
     examples = draw_examples(texts, labels.selectExpr("doc_id", "int(boolean(toxic)) AS label"), max_examples)
@@ -77,7 +85,10 @@ def score_toxicity(
     scaling = _fit_scaling(judged.toArrow())
 
     jury = PerWorker(spark, Jury, voters, rarities * is_chosen[FOLDS], neighbours)
-    return vectors.mapInArrow(partial(_score, jury=jury, scaling=scaling, terms=shared_terms), SCORES)
+    if passage_words:
+        vectors = with_term_counts(texts.select("doc_id", F.inline(_passages(passage_words))), shared_terms, choice)
+    keys = vectors.drop("terms", "counts").schema.toNullable().toDDL()
+    return vectors.mapInArrow(partial(_score, jury=jury, scaling=scaling, terms=shared_terms), f"{keys}, {SCORES}")
 
 
 class Jury:
@@ -115,6 +126,19 @@ class Jury:
         return np.log(toxic / clean)[places], _lists(voted.sum(axis=1), evidence).take(places)
 
 
+def _passages(size: int) -> Column:
+    """The ``first_word`` and ``text`` of each passage, up to the first that reaches the end."""
+    stride = size // 2
+
+    def cut(words: Column) -> Column:
+        firsts = F.sequence(F.lit(0), F.greatest(F.size(words) - size + stride - 1, F.lit(0)), F.lit(stride))
+        return F.transform(
+            firsts, lambda first: record(first_word=first, text=F.array_join(F.slice(words, first + 1, size), " "))
+        )
+
+    return let(words_of(F.col("text")), cut)
+
+
 def _first_voters(examples: DataFrame, max_postings: int) -> pa.Table:
     """The first examples that fit into the index. Their sizes are gathered before any of their vectors."""
     in_order = materialize(examples).frame.orderBy("draw")
@@ -169,7 +193,7 @@ def _score(
         shown = by_weight[np.arange(len(by_weight)) - telling.bounds[telling.rows] < SHOWN_TERMS]
         yield pa.record_batch(
             {
-                "doc_id": batch["doc_id"],
+                **{key: batch[key] for key in batch.drop_columns(["terms", "counts"]).schema.names},
                 "score": _logistic(scaling[0] * log_odds + scaling[1]),
                 "evidence": evidence,
                 "terms": _lists(np.minimum(np.diff(telling.bounds), SHOWN_TERMS), terms.value.take(shown)),

@@ -115,6 +115,18 @@ def test_insults_are_caught_anywhere_and_near_copies_teach_no_harmless_words(spa
     assert found[-3].evidence == [] and found[-4].score == found[0].score
 
 
+def test_passages_show_where_a_long_text_is_toxic(spark):
+    draw = random.Random(29)
+    book = f"{prose(draw, 20_030)} {INSULTS[1]} {prose(draw, 9_970)}"
+    rows = [*enumerate(planted(draw, 200)), (-1, book), (-2, None), (-3, prose(draw, 100)), (None, " "), (None, " ")]
+    taught = labels(spark, [(n, int(n % 5 == 0)) for n in range(200)])
+    found = score_toxicity(documents(spark, rows), taught, passage_words=100).collect()
+    starts = {doc_id: sorted(row.first_word for row in found if row.doc_id == doc_id) for doc_id in (-1, -2, -3, None)}
+    assert starts == {-1: [*range(0, 29_951, 50)], -2: [0], -3: [0], None: [0, 0]}
+    toxic = {(row.doc_id, row.first_word) for row in found if row.score >= 0.5}
+    assert toxic == {(-1, 19_950), (-1, 20_000), *((n, first) for n in range(0, 200, 5) for first in (0, 50))}
+
+
 def chosen_in_passes(examples, choice):
     """The terms for examples given as a set of words and a label."""
 
