@@ -7,11 +7,13 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from edgeloom.graph import Graph
 from edgeloom.jobs.bike_report import bike_report
 from edgeloom.jobs.csv_profile import profile_csv
 from edgeloom.jobs.letter_counts import count_letter_lines
 from edgeloom.jobs.trip_ingest import ingest_trips
 from edgeloom.operators.hop_index import HopIndex
+from edgeloom.operators.motifs import Motif, find, lettered_pattern
 from edgeloom.operators.reach_index import ReachIndex
 from edgeloom.operators.route_index import RouteIndex
 from edgeloom.operators.routes import shortest_routes
@@ -19,7 +21,7 @@ from edgeloom.operators.tables import stack
 from edgeloom.plans import catalog
 from edgeloom.session import build_session
 from edgeloom.sources.files import read_stations
-from edgeloom.sources.graph_store import load_graph
+from edgeloom.sources.graph_store import load_graph, publish_graph
 
 # Each kind of index, and the question that it answers.
 INDEXES = {
@@ -72,6 +74,16 @@ def _parser() -> argparse.ArgumentParser:
     for reader in (report, ingest, command("profile-csv", _profile_csv, "path")):
         reader.add_argument("--multiline", action="store_true", help="allow line breaks inside quoted fields")
 
+    publish = command("publish-graph", _publish_graph, "vertices", "edges", "graph_dir")
+    publish.add_argument("--buckets", type=int, help="lay the edges out by their source in so many buckets")
+
+    match = command("match", _match, "graph_dir")
+    match.add_argument("edges", nargs="+", help="each as the letters of its two vertices, for example: ab bc ca")
+    match.add_argument("--where", nargs=2, action="append", default=[], metavar=("NAME", "CONDITION"))
+    match.add_argument("--without", nargs="+", default=[], metavar="EDGE", help="edges that must not exist")
+    match.add_argument("--ascending", default="", metavar="LETTERS", help="vertices whose ids must rise")
+    match.add_argument("--distinct", action="store_true", help="give every letter a vertex of its own")
+
     routes = command("routes", _routes, "graph_dir", "origin", "destination")
     routes.add_argument("--weight", help="edge column with the cost; by default every edge costs 1")
     routes.add_argument("--undirected", action="store_true", help="use edges both ways")
@@ -113,6 +125,19 @@ def _ingest_trips(spark: SparkSession, options: argparse.Namespace) -> DataFrame
     return tables.quarantine.select("status").union(tables.edges.select(F.lit("accepted"))).groupBy("status").count()
 
 
+def _publish_graph(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    """Publish a Parquet table of vertices and one of edges as the next version of a saved graph."""
+    graph = Graph(spark.read.parquet(options.vertices), spark.read.parquet(options.edges))
+    return spark.range(1).select(F.lit(publish_graph(graph, options.graph_dir, options.buckets)).alias("version"))
+
+
+def _match(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    """Find every match of a pattern in a saved graph. A vertex or edge must meet all conditions on its name."""
+    where = {name: " AND ".join(f"({own})" for of, own in options.where if of == name) for name, _ in options.where}
+    motif = Motif(lettered_pattern(*options.edges), where, lettered_pattern(*options.without), options.ascending)
+    return find(load_graph(spark, options.graph_dir), motif, options.distinct)
+
+
 def _routes(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """Find the shortest routes between two vertices of a saved graph."""
     graph = load_graph(spark, options.graph_dir)

@@ -22,11 +22,13 @@ from edgeloom.operators.sampling import hash_sample
 from edgeloom.operators.sketches import distinct_estimate, heavy_hitters
 from edgeloom.operators.triangles import directed_triangles
 from edgeloom.runtime.skew import attach, with_group_size
+from edgeloom.runtime.snapshots import partitions_for
 from edgeloom.runtime.storage import scratch_path
 from edgeloom.sources.dataset import bike_graph, read_table
-from edgeloom.sources.graph_store import load_graph
+from edgeloom.sources.graph_store import load_graph, publish_graph
 
 MAIN_STATION = "Velmora Quay"
+MIN_BUCKETS = 16
 LAST_WEEK = "2024-03-25"
 CLOSED_PATTERNS = {
     "shortcut": lettered_pattern("ab", "bc", "ac"),
@@ -252,6 +254,20 @@ def trip_graph_versions(
     return changes.replace({"vertex": "station", "edge": "route"}, subset=["kind"])
 
 
+def town_departures(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
+    """The trips that leave each town by kind of rider, from a stored graph whose trips lie beside their stations.
+
+    A station listed in several towns counts for the first by name. Trips from unlisted stations are left out.
+    """
+    stations = read_table(spark, data_dir, "stations").groupBy(F.col("name").alias("id"))
+    trips = read_table(spark, data_dir, "trips").withColumnsRenamed({"start_station": "src", "end_station": "dst"})
+    graph = Graph(stations.agg(F.min("landmark").alias("town")), trips)
+    location = location or scratch_path(spark, "trip-graph")
+    version = publish_graph(graph, location, buckets=max(MIN_BUCKETS, partitions_for(spark, trips.count())))
+    departures = load_graph(spark, location, version).edges_with_sources().groupBy("src.town", "edge.subscriber_type")
+    return departures.agg(F.count("*").alias("trip_count"), F.max("edge.duration").alias("longest_duration"))
+
+
 def nearest_stations(spark: SparkSession, data_dir: str, count: int = 3) -> DataFrame:
     """Each station's nearest others by their coordinates, with the trips ridden to each."""
     degrees = {name: parse_decimal(name) for name in ("lat", "lon")}

@@ -2,7 +2,7 @@ from edgeloom.cli import main
 from edgeloom.sources.dataset import read_table
 from edgeloom.sources.files import write_csv
 from edgeloom.sources.graph_store import save_graph
-from tests.graphs import Sample
+from tests.graphs import Sample, friends
 
 
 def test_queries_are_listed_with_their_purpose(capsys):
@@ -21,6 +21,17 @@ def test_routes_in_a_saved_graph(spark, tmp_path, capsys):
     assert "[1, 2, 3]" in capsys.readouterr().out
 
 
+def test_a_published_graph_is_searched_for_a_pattern(spark, tmp_path):
+    graph, folders = friends(spark), [f"{tmp_path}/{name}" for name in ("vertices", "edges", "graph")]
+    graph.vertices.write.parquet(folders[0])
+    graph.edges.write.parquet(folders[1])
+    main(["publish-graph", *folders, "--buckets", "2"])
+    rules = ["--where", "b", "age > 30", "--where", "b", "age < 36", "--without", "ca", "--distinct"]
+    main(["match", folders[2], "ab", "bc", *rules, "--output", f"{tmp_path}/found"])
+    found = spark.read.parquet(f"{tmp_path}/found").select("a.id", "b.id", "c.id")
+    assert sorted(found.collect()) == [("a", "e", "f"), ("d", "a", "b")]
+
+
 def test_an_index_is_built_once_and_then_asked(spark, tmp_path, capsys):
     graph = Sample([1, 2, 3], [(2, 1, 1), (3, 2, 1), (3, 1, 5)]).graph(spark)
     save_graph(graph, f"{tmp_path}/graph")
