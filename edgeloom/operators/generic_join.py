@@ -7,16 +7,22 @@ this size could have. After Ngo, Ré and Rudra, "Skew strikes back", 2013.
 Two more rules keep hubs from multiplying rows that never close. Every partial match decides for itself
 which vertex comes next, so it walks around a hub rather than through it. And matches that ask for the same
 lists share one intersection.
+
+To count matches, the last vertex need not be listed: a partial match has as many endings as its intersection
+has members, less those that the rules bar. Two hubs that share n neighbours thus cost n rows, and not n squared.
 """
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 from functools import reduce
 from itertools import combinations, pairwise
 from operator import and_
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from edgeloom.operators.ordering import fold_earlier
 from edgeloom.operators.tables import stack
 from edgeloom.runtime.skew import attach, balanced_join
 from edgeloom.runtime.snapshots import materialize
@@ -31,6 +37,83 @@ VERTEX_FACTS = (
     "bool_or(kind = {0} AND is_loop) AS has_loop_{0}",
 )
 
+BEYOND_ALL_NUMBERS = 2**63 - 1
+
+
+@dataclass(frozen=True)
+class NumberedPattern:
+    """A connected ``shape`` over the vertices ``v0``, ``v1``, ..., which are ``distinct`` or not.
+
+    A match has none of the ``absent`` arcs, and its numbers rise along the different positions of ``ascending``.
+    """
+
+    shape: Shape
+    distinct: bool
+    absent: Shape = ()
+    ascending: Sequence[int] = ()
+
+    @property
+    def names(self) -> list[str]:
+        return [f"v{position}" for position in range(max(max(src, dst) for src, dst, _ in self.shape) + 1)]
+
+    @property
+    def edges(self) -> NamedEdges:
+        """The different arcs between two names."""
+        return list(dict.fromkeys((f"v{src}", f"v{dst}", kind) for src, dst, kind in self.shape if src != dst))
+
+    @property
+    def loops(self) -> Shape:
+        return [(src, dst, kind) for src, dst, kind in self.shape if src == dst]
+
+    @property
+    def is_allowed(self) -> Column:
+        """Whether the vertices matched so far have their loops, differ and are in order."""
+        rules = [f"v{src}.has_loop_{kind}" for src, _, kind in self.loops]
+        rules += [f"{one}.number != {other}.number" for one, other in combinations(self.names, 2) if self.distinct]
+        rules += [f"v{one}.number < v{other}.number" for one, other in combinations(self.ascending, 2)]
+        return reduce(and_, (F.expr(f"({rule}) IS NOT FALSE") for rule in rules), F.lit(True))
+
+    def room_for(self, name: str) -> Column:
+        """The numbers that a last vertex may take: from ``low`` to before ``high``, except those ``taken``."""
+        rises = [(f"v{one}", f"v{other}") for one, other in pairwise(self.ascending)]
+        low = next((f"{one}.number + 1" for one, other in rises if other == name), "0L")
+        high = next((f"{other}.number" for one, other in rises if one == name), BEYOND_ALL_NUMBERS)
+
+        def rival(other: str) -> str:
+            # A vertex is in one of its own lists only if it has a loop.
+            loops = [f"{other}.has_loop_{kind}" for src, dst, kind in self.edges if {src, dst} == {name, other}]
+            return f"IF({' AND '.join([f'{other}.number BETWEEN {low} AND {high} - 1', *loops])}, {other}.number, NULL)"
+
+        taken = ", ".join(rival(other) for other in self.names if other != name)
+        return F.expr(f"({low} AS low, {high} AS high, array({taken}) AS taken)")
+
+
+class _Intersections(NamedTuple):
+    """Partial matches that have ``asked`` some ``lists`` for their ``next`` vertex, and each ``member`` of those."""
+
+    asked: DataFrame
+    answers: DataFrame
+    proposals: float
+
+    def extended(self, names: list[str]) -> DataFrame:
+        """Each partial match with each of its next vertices."""
+        joined = balanced_join(self.asked, self.answers, ["lists"], self.proposals)
+        return joined.selectExpr(*(f"IF(next = '{name}', member, {name}) AS {name}" for name in names))
+
+    def tallies(self, pattern: NumberedPattern) -> DataFrame:
+        """Rows of ``v0`` and a signed ``count``, which add up to the endings that the order and ``distinct`` allow."""
+        room = F.coalesce(*(F.when(F.col("next") == name, pattern.room_for(name)) for name in pattern.names))
+        rows = self.asked.select(F.expr("v0.number AS v0"), "lists", room.alias("room")).select("v0", "lists", "room.*")
+        members = self.answers.select("lists", "member.number")
+        if pattern.ascending:
+            found = _members_between(rows, members)
+        else:
+            found = attach(rows, members.groupBy("lists").count(), "lists").select("v0", "count")
+        if not pattern.distinct:
+            return found
+        taken = rows.select("v0", "lists", F.explode("taken").alias("number")).where("number IS NOT NULL")
+        return found.union(taken.join(members, ["lists", "number"], "left_semi").selectExpr("v0", "-1L"))
+
 
 class AdjacencyLists:
     """Tables of distinct arcs, one per kind, prepared for any number of patterns.
@@ -58,30 +141,43 @@ class AdjacencyLists:
         predecessors = f"({self._list('head', 'kind')} + 1 AS list, tail AS member)"
         self._lists = self._arcs.selectExpr(f"inline(array({successors}, {predecessors}))")
 
-    def match(self, shape: Shape, distinct: bool, absent: Shape = (), ascending: Sequence[int] = ()) -> DataFrame:
-        """Every match of a connected shape, as the numbers ``v0``, ``v1``, ... of its vertices, ``distinct`` or not.
-
-        A match has none of the ``absent`` arcs, and its numbers rise along the positions of ``ascending``.
-        """
-        names = [f"v{position}" for position in range(max(max(src, dst) for src, dst, _ in shape) + 1)]
-        edges = list(dict.fromkeys((names[src], names[dst], kind) for src, dst, kind in shape if src != dst))
-        rules = [f"{names[src]}.has_loop_{kind}" for src, dst, kind in shape if src == dst]
-        rules += [f"{one}.number != {other}.number" for one, other in combinations(names, 2) if distinct]
-        rules += [f"{names[one]}.number < {names[other]}.number" for one, other in pairwise(ascending)]
-        is_allowed = reduce(and_, (F.expr(f"({rule}) IS NOT FALSE") for rule in rules), F.lit(True))
-
+    def match(self, pattern: NumberedPattern) -> DataFrame:
+        """Every match, as the numbers of its vertices."""
+        return self._accepted(self._grown(pattern, len(pattern.names)), pattern)
+
+    def count(self, pattern: NumberedPattern) -> DataFrame:
+        """The ``count`` of matches per number ``v0``. A last vertex is listed only for a loop or an absent arc."""
+        names = pattern.names
+        if len(names) <= 2:
+            return self.match(pattern).groupBy("v0").count()
+        last = self._intersect(self._grown(pattern, len(names) - 1), pattern, len(names) - 1)
+        inspected = sorted({f"v{end}" for src, dst, _ in (*pattern.loops, *pattern.absent) for end in (src, dst)})
+        is_listed = F.col("next").isin(inspected)
+        tallies = last._replace(asked=last.asked.where(~is_listed)).tallies(pattern)
+        if inspected:
+            listed = last._replace(asked=last.asked.where(is_listed)).extended(names)
+            tallies = tallies.union(self._accepted(listed, pattern).selectExpr("v0", "1L"))
+        return tallies.groupBy("v0").agg(F.sum("count").alias("count"))
+
+    def _grown(self, pattern: NumberedPattern, size: int) -> DataFrame:
+        """The partial matches of so many vertices, with a record for each of those and null for the others."""
+        names, edges = pattern.names, pattern.edges
         first = dict(zip(edges[0], ("tail", "head"))) if edges else {"v0": "tail"}
-        arcs = self._of_kind(edges[0][2]) if edges else self._of_kind(shape[0][2]).where("tail = head")
+        arcs = self._of_kind(edges[0][2]) if edges else self._of_kind(pattern.shape[0][2]).where("tail = head")
         for src, dst, kind in edges[1:]:
             if {src, dst} == first.keys():
                 arcs = arcs.join(self._of_kind(kind).toDF(first[src], first[dst]), ["tail", "head"], "left_semi")
         rows = arcs.selectExpr(*(f"{first.get(name, 'IF(false, tail, NULL)')} AS {name}" for name in names))
-        for matched in range(2, len(names)):
-            rows = self._extend(rows.where(is_allowed), edges, _most_lists(edges, names, matched))
-        rows = rows.where(is_allowed).selectExpr(*(f"{name}.number AS {name}" for name in names))
-        for src, dst, kind in absent:
+        for matched in range(2, size):
+            rows = self._intersect(rows, pattern, matched).extended(names)
+        return rows
+
+    def _accepted(self, rows: DataFrame, pattern: NumberedPattern) -> DataFrame:
+        """The numbers of those whole matches that keep all rules."""
+        rows = rows.where(pattern.is_allowed).selectExpr(*(f"{name}.number AS {name}" for name in pattern.names))
+        for src, dst, kind in pattern.absent:
             barred = self._of_kind(kind).selectExpr("tail.number AS tail", "head.number AS head")
-            rows = rows.join(barred, F.expr(f"{names[src]} = tail AND {names[dst]} = head"), "left_anti")
+            rows = rows.join(barred, F.expr(f"v{src} = tail AND v{dst} = head"), "left_anti")
         return rows
 
     def _of_kind(self, kind: int) -> DataFrame:
@@ -91,22 +187,21 @@ class AdjacencyLists:
         """The name of a vertex's list of successors of a kind. That of its predecessors is the number after."""
         return f"{self._lists_per_vertex} * {vertex}.number + 2 * {kind}"
 
-    def _extend(self, rows: DataFrame, edges: NamedEdges, most_lists: int) -> DataFrame:
-        """Match one more vertex in every row: of those that are still null, the one with the shortest list."""
-        choice = F.least(*(self._question(name, edges) for name in rows.columns))
-        asked = rows.select("*", F.inline(F.array(choice))).where("shortest > 0")
+    def _intersect(self, rows: DataFrame, pattern: NumberedPattern, matched: int) -> _Intersections:
+        """Find one more vertex for every row: of those that are still null, the one with the shortest list."""
+        choice = F.least(*(self._question(name, pattern.edges) for name in pattern.names))
+        asked = rows.where(pattern.is_allowed).select("*", F.inline(F.array(choice))).where("shortest > 0")
         asked = materialize(asked, F.expr("nvl(sum(double(shortest)), 0) AS proposals"))
         proposals = asked.metrics["proposals"]
 
         questions = asked.frame.select("lists").distinct().withColumn("list", F.col("lists")[0])
         members = balanced_join(questions, self._lists, ["list"], proposals)
         entries = self._lists.selectExpr("list", "member.number")
-        for place in range(1, most_lists):
+        for place in range(1, _most_lists(pattern.edges, pattern.names, matched)):
             confirming = {"list": F.expr(f"nvl(get(lists, {place}), list)"), "number": F.col("member.number")}
             members = members.withColumns(confirming).join(entries, list(confirming), "left_semi")
         answers = materialize(members.select("lists", "member")).frame
-        extended = balanced_join(asked.frame.drop("shortest"), answers, ["lists"], proposals)
-        return extended.selectExpr(*(f"IF(next = '{name}', member, {name}) AS {name}" for name in rows.columns))
+        return _Intersections(asked.frame.drop("shortest"), answers, proposals)
 
     def _question(self, name: str, edges: NamedEdges) -> Column:
         """The ``lists`` that a vertex must be in, the ``shortest`` first; null if it is matched or no neighbour is."""
@@ -118,6 +213,20 @@ class AdjacencyLists:
         return F.when(F.col(name).isNull() & (F.size(known) > 0), question)
 
 
+def _members_between(rows: DataFrame, members: DataFrame) -> DataFrame:
+    """For each row's ``v0``, a ``count`` of its lists' members below ``high``, and minus that of those below ``low``.
+
+    The bounds are sorted in among the members, so that one running count ranks them all.
+    """
+    bounds = rows.selectExpr("v0", "lists", "inline(array((high AS number, 1 AS sign), (low AS number, -1 AS sign)))")
+    bounds = bounds.where("number > 0").withColumn("mark", F.struct("lists", "number"))
+    marks = members.selectExpr("*", "1L AS members").union(bounds.selectExpr("lists", "number", "0L"))
+    marks = marks.groupBy("lists", "number").agg(F.sum("members").alias("members"))
+    ranks = fold_earlier(marks, ["lists"], "number", members=F.sum).where("earlier_members > 0")
+    ranked = attach(bounds, ranks.select(F.struct("lists", "number").alias("mark"), "earlier_members"), "mark")
+    return ranked.selectExpr("v0", "sign * earlier_members AS count")
+
+
 def _most_lists(edges: NamedEdges, names: list[str], matched: int) -> int:
     """The most edges that one vertex can have with so many others."""
     pairs = [{src, dst} for src, dst, _ in edges]

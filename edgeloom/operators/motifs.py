@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from edgeloom.graph import Condition, Graph
-from edgeloom.operators.generic_join import AdjacencyLists, Shape
+from edgeloom.operators.generic_join import AdjacencyLists, NumberedPattern, Shape
 from edgeloom.operators.tables import stack
 from edgeloom.runtime.concurrency import in_parallel
 from edgeloom.runtime.skew import attach, balanced_join
@@ -55,6 +55,8 @@ class Motif:
         vertices, edges = set(self.vertices), [hop.edge for hop in self.hops + self.absent]
         if len(set(edges)) < len(edges) or vertices.intersection(edges):
             raise ValueError("Every edge of a pattern needs a name of its own")
+        if len(set(self.ascending)) < len(self.ascending):
+            raise ValueError("Ids cannot rise along a vertex name that comes twice")
         used = {*self.ascending, *_vertex_names(self.absent), *(self.where.keys() - edges)}
         if unknown := used - vertices:
             raise ValueError(f"The pattern has no vertex {', '.join(map(repr, sorted(unknown)))}")
@@ -141,7 +143,7 @@ def find(graph: Graph, pattern: Pattern | Motif, distinct: bool = False) -> Data
     matches, bound = None, set()
     if len({frozenset((hop.src, hop.dst)) for hop in hops if hop.src != hop.dst}) >= len(names):
         lists = AdjacencyLists(*(edges.select("src", "dst").distinct() for edges in stored))
-        matches, bound = _numbered_matches(lists, kinds, motif, distinct), set(names)
+        matches, bound = lists.match(_numbered(motif, kinds, distinct)), set(names)
         for number, name in zip(matches.columns, names):
             matches = matches.join(lists.ids.toDF(number, _id_of(name)), number).drop(number)
     for hop in hops:
@@ -166,8 +168,9 @@ def find(graph: Graph, pattern: Pattern | Motif, distinct: bool = False) -> Data
 def count_matches(graph: Graph, patterns: Mapping[str, Pattern | Motif], distinct: bool = True) -> DataFrame:
     """Per named ``pattern`` and ``id``: the ``match_count`` with that vertex as the pattern's first, or 0.
 
-    Here a match is a choice of vertices, so parallel edges count once. Matches are counted as the last join
-    yields them. They are never stored, and are shuffled only to look up edges that must be absent.
+    Here a match is a choice of vertices, so parallel edges count once. The counts are exact, but the choices
+    for the last vertex are counted without being listed, so the work can be far less than the number of matches.
+    Only a last vertex with a loop or an absent edge in the pattern is looked at match by match.
     """
     motifs = {name: _as_motif(pattern) for name, pattern in patterns.items()}
     if not motifs:
@@ -176,7 +179,7 @@ def count_matches(graph: Graph, patterns: Mapping[str, Pattern | Motif], distinc
     lists = AdjacencyLists(*kinds.edges(graph, merged=True))
 
     def count(name: str) -> DataFrame:
-        counts = _numbered_matches(lists, kinds, motifs[name], distinct).groupBy(F.col("v0").alias("number")).count()
+        counts = lists.count(_numbered(motifs[name], kinds, distinct)).withColumnRenamed("v0", "number")
         named = graph.ids_only().annotate(counts.join(lists.ids, "number"))
         return named.select(F.lit(name).alias("pattern"), "id", F.expr("nvl(count, 0) AS match_count"))
 
@@ -187,13 +190,13 @@ def _as_motif(pattern: Pattern | Motif) -> Motif:
     return pattern if isinstance(pattern, Motif) else Motif(pattern)
 
 
-def _numbered_matches(lists: AdjacencyLists, kinds: _EdgeKinds, motif: Motif, distinct: bool) -> DataFrame:
+def _numbered(motif: Motif, kinds: _EdgeKinds, distinct: bool) -> NumberedPattern:
     position = motif.vertices.index
 
     def shape(hops: list[Hop]) -> Shape:
         return [(position(hop.src), position(hop.dst), kinds.of(motif, hop)) for hop in hops]
 
-    return lists.match(shape(motif.hops), distinct, shape(motif.absent), [*map(position, motif.ascending)])
+    return NumberedPattern(shape(motif.hops), distinct, shape(motif.absent), [*map(position, motif.ascending)])
 
 
 def _vertex_names(hops: list[Hop]) -> list[str]:

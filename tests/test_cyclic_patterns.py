@@ -1,6 +1,6 @@
 from collections import Counter
 from itertools import pairwise, permutations, product
-from math import prod
+from math import comb, prod
 
 import pytest
 from pyspark.sql import functions as F
@@ -107,6 +107,39 @@ def test_motifs_with_different_conditions_are_counted_together(spark):
     assert_same_rows(count_matches(sample.graph(spark), MOTIFS), expected)
 
 
+@pytest.mark.parametrize("distinct", [True, False])
+def test_last_vertices_are_counted_within_their_order(spark, tiny_tasks, distinct):
+    motifs = {
+        "butterfly": Motif(lettered_pattern("ac", "ad", "bc", "bd"), ascending="cd"),
+        "between": Motif(RING, {"bc": LIGHT}, ascending="adb"),
+        "open": Motif(TWO_HOP),
+    }
+    sample = random_sample(48, vertices=12, edges=70)
+    found = {name: {*narrowed_matches(sample, own, distinct)} for name, own in motifs.items()}
+    assert all(found.values())
+    expected = [(name, first, sum(ids[0] == first for ids in found[name])) for name in motifs for first in sample.ids]
+    assert_same_rows(count_matches(sample.graph(spark), motifs, distinct), expected)
+
+
+def test_the_rings_through_two_hubs_are_counted_without_being_listed(spark, monkeypatch, stored_rows):
+    def bounded_join(left, right, keys, at_most):
+        sizes = (side.groupBy(keys).count().toDF(*keys, name) for side, name in ((left, "ours"), (right, "theirs")))
+        assert next(sizes).join(next(sizes), keys).selectExpr("sum(ours * theirs)").first()[0] <= 2 * len(edges)
+        return left.join(right, keys)
+
+    monkeypatch.setattr(generic_join, "balanced_join", bounded_join)
+    spokes = range(2, 30_002)
+    edges = [(*pair, 1) for hub in (0, 1) for spoke in spokes for pair in ((hub, spoke), (spoke, hub))]
+    motifs = {"any": RING, "rising": Motif(RING, ascending="ac")}
+    # There are 3.6 billion matches. A ring has both hubs, opposite each other, and any two spokes.
+    ordered_pairs = 2 * comb(len(spokes), 2)
+    expected = [("any", 0, ordered_pairs), ("any", 1, ordered_pairs), ("rising", 0, ordered_pairs), ("rising", 1, 0)]
+    expected += [("any", spoke, 2 * (len(spokes) - 1)) for spoke in spokes]
+    expected += [("rising", spoke, 2 * (spokes[-1] - spoke)) for spoke in spokes]
+    assert sorted(count_matches(Sample([0, 1, *spokes], edges).graph(spark), motifs).collect()) == sorted(expected)
+    assert max(stored_rows()) <= len(edges)
+
+
 def test_a_condition_spares_the_work_for_the_matches_that_it_excludes(spark, stored_rows):
     # Nearly a million triangles, of which 98 begin with the one heavy edge.
     edges = [(*pair, 9 if pair == (0, 1) else 1) for pair in permutations(range(100), 2)]
@@ -127,6 +160,7 @@ def test_a_condition_that_nothing_meets_gives_no_matches(spark):
         ({"where": {"d": "true"}}, "no vertex 'd'"),
         ({"without": lettered_pattern("ad")}, "no vertex 'd'"),
         ({"ascending": ["a", "ab"]}, "no vertex 'ab'"),
+        ({"ascending": ["a", "a"]}, "comes twice"),
         ({"without": lettered_pattern("ab")}, "a name of its own"),
     ],
 )
