@@ -13,7 +13,7 @@ from edgeloom.jobs.csv_profile import profile_csv
 from edgeloom.jobs.letter_counts import count_letter_lines
 from edgeloom.jobs.trip_ingest import ingest_trips
 from edgeloom.operators.hop_index import HopIndex
-from edgeloom.operators.motifs import Motif, find, lettered_pattern
+from edgeloom.operators.motifs import Motif, count_matches, find, lettered_pattern
 from edgeloom.operators.reach_index import ReachIndex
 from edgeloom.operators.route_index import RouteIndex
 from edgeloom.operators.routes import shortest_routes
@@ -83,6 +83,7 @@ def _parser() -> argparse.ArgumentParser:
     match.add_argument("--without", nargs="+", default=[], metavar="EDGE", help="edges that must not exist")
     match.add_argument("--ascending", default="", metavar="LETTERS", help="vertices whose ids must rise")
     match.add_argument("--distinct", action="store_true", help="give every letter a vertex of its own")
+    match.add_argument("--count", action="store_true", help="count the matches per first vertex, without listing them")
 
     routes = command("routes", _routes, "graph_dir", "origin", "destination")
     routes.add_argument("--weight", help="edge column with the cost; by default every edge costs 1")
@@ -97,6 +98,11 @@ def _parser() -> argparse.ArgumentParser:
     build.add_argument("--weight", help="for routes, the edge column with the cost; by default every edge costs 1")
     build.add_argument("--undirected", action="store_true", help="use edges both ways")
 
+    loads = command("edge-loads", _edge_loads, "index_dir", "trips")
+    loads.add_argument("--amount", help="column with what each trip carries; by default trips are counted")
+    nearest = command("nearest-sites", _nearest_sites, "index_dir", "sites")
+    nearest.add_argument("--inbound", action="store_true", help="measure the way to a site instead of from it")
+
     command("letter-counts", _letter_counts, "path").add_argument("--letters", default="ab")
     return parser
 
@@ -135,7 +141,10 @@ def _match(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """Find every match of a pattern in a saved graph. A vertex or edge must meet all conditions on its name."""
     where = {name: " AND ".join(f"({own})" for of, own in options.where if of == name) for name, _ in options.where}
     motif = Motif(lettered_pattern(*options.edges), where, lettered_pattern(*options.without), options.ascending)
-    return find(load_graph(spark, options.graph_dir), motif, options.distinct)
+    graph = load_graph(spark, options.graph_dir)
+    if options.count:
+        return count_matches(graph, {" ".join(options.edges): motif}, options.distinct)
+    return find(graph, motif, options.distinct)
 
 
 def _routes(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
@@ -162,6 +171,16 @@ def _look_up(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     return ask(kind.load(spark, options.index_dir), spark.read.parquet(options.pairs))
 
 
+def _edge_loads(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    """Route a Parquet table of trips, with the columns src and dst, and add up the traffic on each edge."""
+    return RouteIndex.load(spark, options.index_dir).loads(spark.read.parquet(options.trips), amount=options.amount)
+
+
+def _nearest_sites(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    """Give each vertex of an index of routes its nearest site, from a Parquet table with the column id."""
+    return RouteIndex.load(spark, options.index_dir).nearest(spark.read.parquet(options.sites), options.inbound)
+
+
 def _letter_counts(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """Count the lines of text files that hold each of a few letters."""
     return count_letter_lines(spark, options.path, options.letters)

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from edgeloom.graph import both_ways
 from edgeloom.operators.blocks import weak_points
 from edgeloom.operators.distances import nearest_source, shortest_path_tree
 from edgeloom.operators.euler_tour import root_forest
@@ -94,6 +95,18 @@ def depot_round_routes(
     return index.routes(legs, *legs.columns).selectExpr(*legs.columns, "distance", "hops", PATH_AS_TEXT)
 
 
+def delivery_road_loads(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
+    """How many vans use each road when every junction gets one from its nearest depot, which then drives back.
+
+    Vans take a cheapest route each way, if there is one. Roads that none uses are left out.
+    """
+    graph = road_graph(spark, data_dir)
+    index = RouteIndex.build(graph, location or scratch_path(spark, "route-index"), "score")
+    served = index.nearest(graph.vertices.where("kind = 'depot'"))
+    drives = both_ways(served.selectExpr("site_id AS src", "id AS dst"))
+    return index.loads(drives).selectExpr("src", "dst", "cost AS score", "load AS van_count")
+
+
 def road_weak_points(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every road and junction whose closure alone splits the network, and how many junctions it cuts off."""
     return weak_points(road_graph(spark, data_dir)).replace("vertex", "junction", ["kind"])

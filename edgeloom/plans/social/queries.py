@@ -15,7 +15,7 @@ from edgeloom.operators.components import connected_components, strongly_connect
 from edgeloom.operators.degrees import degree_histogram, degree_ratios, degrees, with_degrees
 from edgeloom.operators.hop_index import HopIndex
 from edgeloom.operators.messages import aggregate_messages
-from edgeloom.operators.motifs import MUTUAL, TWO_HOP, Motif, find, lettered_pattern
+from edgeloom.operators.motifs import MUTUAL, TWO_HOP, Motif, count_matches, find, lettered_pattern
 from edgeloom.operators.ordering import with_place
 from edgeloom.operators.pairs import there_and_back
 from edgeloom.operators.sampled_betweenness import estimate_betweenness
@@ -138,6 +138,16 @@ def friends_shared_follows(spark: SparkSession, data_dir: str) -> DataFrame:
     return found.selectExpr("a.id AS a_id", "b.id AS b_id", "c.id AS followed_id", "c.age AS followed_age")
 
 
+def lockstep_follows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often somebody else follows the same two people as each person, which marks accounts that act together.
+
+    Every other follower counts once for each pair of followed people that the two share.
+    """
+    butterfly = Motif(lettered_pattern("ac", "ad", "bc", "bd"), ascending=["c", "d"])
+    counted = count_matches(social_graph(spark, data_dir).filter_edges(IS_FOLLOW), {"butterfly": butterfly})
+    return counted.selectExpr("id", "match_count AS lockstep_count")
+
+
 def clustering_coefficients(spark: SparkSession, data_dir: str) -> DataFrame:
     """The triangles around each person, and how tightly their neighbours are knit."""
     measured = triangles.clustering_coefficients(social_graph(spark, data_dir))

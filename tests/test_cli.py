@@ -30,6 +30,9 @@ def test_a_published_graph_is_searched_for_a_pattern(spark, tmp_path):
     main(["match", folders[2], "ab", "bc", *rules, "--output", f"{tmp_path}/found"])
     found = spark.read.parquet(f"{tmp_path}/found").select("a.id", "b.id", "c.id")
     assert sorted(found.collect()) == [("a", "e", "f"), ("d", "a", "b")]
+    main(["match", folders[2], "ab", "bc", *rules, "--count", "--output", f"{tmp_path}/counted"])
+    counted = spark.read.parquet(f"{tmp_path}/counted").where("match_count > 0")
+    assert sorted(counted.collect()) == [("ab bc", "a", 1), ("ab bc", "d", 1)]
 
 
 def test_an_index_is_built_once_and_then_asked(spark, tmp_path, capsys):
@@ -39,6 +42,11 @@ def test_an_index_is_built_once_and_then_asked(spark, tmp_path, capsys):
     main(["build-index", "routes", f"{tmp_path}/graph", f"{tmp_path}/index", "--weight", "weight"])
     main(["look-up", "routes", f"{tmp_path}/index", f"{tmp_path}/pairs"])
     assert "[3, 2, 1]" in capsys.readouterr().out
+    main(["edge-loads", f"{tmp_path}/index", f"{tmp_path}/pairs", "--amount", "weight", "--output", f"{tmp_path}/used"])
+    assert sorted(spark.read.parquet(f"{tmp_path}/used").collect()) == [(2, 1, 6, 1), (3, 2, 6, 1)]
+    graph.vertices.where("id = 1").write.parquet(f"{tmp_path}/sites")
+    main(["nearest-sites", f"{tmp_path}/index", f"{tmp_path}/sites", "--inbound", "--output", f"{tmp_path}/served"])
+    assert sorted(spark.read.parquet(f"{tmp_path}/served").collect()) == [(1, 1, 0), (2, 1, 1), (3, 1, 2)]
 
 
 def test_ingest_counts_each_trip_version_once(spark, small_data, tmp_path):
