@@ -4,15 +4,19 @@ Texts are TF-IDF vectors over the terms that tell the labels apart (:mod:`exampl
 frequencies from the whole corpus. An index of the examples (:mod:`block_max`) is broadcast, so the corpus
 is never shuffled. The votes become probabilities by Platt's scaling, fitted on examples that neither
 voted nor helped to choose the terms.
+
+What is learnt can be stored as a :class:`ToxicityModel`, which gives later batches and streams the same scores.
 """
 
 from collections.abc import Iterator
+from dataclasses import dataclass
 from functools import partial
+from typing import ClassVar, Self
 
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from edgeloom.graph import require_columns
@@ -23,9 +27,13 @@ from edgeloom.llm.examples import FOLDS, TermChoice, choose_terms, draw_examples
 from edgeloom.llm.expressions import let, record, words_of
 from edgeloom.llm.term_vectors import Vectors, document_frequencies
 from edgeloom.runtime.snapshots import materialize, scoped
+from edgeloom.sources.versioned_store import VersionedStore
 
 EVIDENCE = "array<struct<doc_id: long, n_examples: long, toxic_share: double, cosine: double>>"
 SCORES = f"score double, evidence {EVIDENCE}, terms array<string>"
+SETTINGS = "slope double, intercept double, neighbours int, stem_lengths array<int>"
+
+NEIGHBOURS, MAX_EXAMPLES, MAX_POSTINGS = 15, 20_000, 4_000_000
 
 # The share of toxic examples votes like this many neighbours at distance 0.
 PRIOR_VOTES = 1.0
@@ -38,10 +46,10 @@ SHOWN_TERMS = 5
 def score_toxicity(
     documents: DataFrame,
     labels: DataFrame,
-    neighbours: int = 15,
+    neighbours: int = NEIGHBOURS,
     choice: TermChoice = TermChoice(),
-    max_examples: int = 20_000,
-    max_postings: int = 4_000_000,
+    max_examples: int = MAX_EXAMPLES,
+    max_postings: int = MAX_POSTINGS,
     passage_words: int | None = None,
 ) -> DataFrame:
     """For every row: ``doc_id``, the probability ``score`` that it is toxic, and what that rests on.
@@ -64,31 +72,82 @@ def score_toxicity(
     any example, every score is 0.25. Every row is scored whatever its id, other columns are left out, and no
     rows give no rows.
     """
-    require_columns(labels, "labels", "doc_id", "toxic")
-    if neighbours < 1:
-        raise ValueError("At least one neighbour must vote")
-    if passage_words is not None and passage_words < 2:
-        raise ValueError("A passage needs at least two words")
-    spark = documents.sparkSession
-    texts = Corpus(documents).rows.select(F.col("doc_id").cast("long"), valid_text())
-    examples = draw_examples(texts, labels.selectExpr("doc_id", "int(boolean(toxic)) AS label"), max_examples)
-    terms, is_chosen = choose_terms(examples, choice)
-    shared_terms = spark.sparkContext.broadcast(terms)
+    passages = _scored_texts(documents, passage_words)
+    model, vectors = _fit(documents, labels, neighbours, choice, max_examples, max_postings)
+    return model.score_counts(model.count_terms(passages) if passage_words else vectors)
 
-    vectors = materialize(with_term_counts(texts, shared_terms, choice)).frame
-    rarities = np.log((vectors.count() + 1) / (document_frequencies(vectors, len(terms)) + 1)) + 1
-    voters = _first_voters(with_term_counts(examples, shared_terms, choice), max_postings)
 
-    shared_voters = spark.sparkContext.broadcast((voters, rarities * is_chosen))
-    judge = partial(_judge_folds, voters=shared_voters, neighbours=neighbours)
-    judged = spark.range(FOLDS, numPartitions=FOLDS).mapInArrow(judge, "label int, log_odds double")
-    scaling = _fit_scaling(judged.toArrow())
+@scoped
+def fit_toxicity(
+    documents: DataFrame,
+    labels: DataFrame,
+    neighbours: int = NEIGHBOURS,
+    choice: TermChoice = TermChoice(),
+    max_examples: int = MAX_EXAMPLES,
+    max_postings: int = MAX_POSTINGS,
+) -> "ToxicityModel":
+    """What :func:`score_toxicity` learns from the same arguments, by the same rules and within the same bounds."""
+    model, _ = _fit(documents, labels, neighbours, choice, max_examples, max_postings)
+    return model
+
+
+@dataclass(frozen=True, eq=False)
+class ToxicityModel:
+    """The ``terms`` with their ``rarities`` in the whole corpus, the ``voters``, and the ``scaling`` of their votes.
 
-    jury = PerWorker(spark, Jury, voters, rarities * is_chosen[FOLDS], neighbours)
-    if passage_words:
-        vectors = with_term_counts(texts.select("doc_id", F.inline(_passages(passage_words))), shared_terms, choice)
-    keys = vectors.drop("terms", "counts").schema.toNullable().toDDL()
-    return vectors.mapInArrow(partial(_score, jury=jury, scaling=scaling, terms=shared_terms), f"{keys}, {SCORES}")
+    Its size follows the bounds under which it was fitted, and not the corpus. It holds no example's text.
+    """
+
+    KIND: ClassVar[str] = "toxicity model"
+    terms: pa.Array
+    rarities: np.ndarray
+    voters: pa.Table
+    scaling: np.ndarray
+    neighbours: int
+    stem_lengths: tuple[int, ...]
+
+    def score(self, documents: DataFrame, passage_words: int | None = None) -> DataFrame:
+        """The rows of :func:`score_toxicity`, odd ones included, for any table or stream of documents.
+
+        It reads them once, and shuffles and stores nothing. A text gets the score that it had or would have had
+        in the corpus of the fit, whatever other texts come with it.
+        """
+        return self.score_counts(self.count_terms(_scored_texts(documents, passage_words)))
+
+    def count_terms(self, texts: DataFrame) -> DataFrame:
+        """The rows with their counts of the model's terms in place of their ``text``."""
+        terms = texts.sparkSession.sparkContext.broadcast(self.terms)
+        return with_term_counts(texts, terms, TermChoice(self.stem_lengths))
+
+    def score_counts(self, vectors: DataFrame) -> DataFrame:
+        """The rows with ``score``, ``evidence`` and ``terms`` in place of their counts."""
+        spark = vectors.sparkSession
+        jury = PerWorker(spark, Jury, self.voters, self.rarities, self.neighbours)
+        score = partial(_score, jury=jury, scaling=self.scaling, terms=spark.sparkContext.broadcast(self.terms))
+        return vectors.mapInArrow(score, f"{vectors.drop('terms', 'counts').schema.toNullable().toDDL()}, {SCORES}")
+
+    def save(self, spark: SparkSession, location: str) -> int:
+        """Publish the model as the next version of Parquet tables below ``location``, and return its number."""
+
+        def in_order(rows: pa.Table) -> DataFrame:
+            return spark.createDataFrame(rows.append_column("place", pa.array(np.arange(len(rows)))))
+
+        settings = (*self.scaling.tolist(), self.neighbours, list(self.stem_lengths))
+        tables = {
+            "terms": in_order(pa.table({"term": self.terms, "rarity": self.rarities})),
+            "voters": in_order(self.voters),
+            "settings": spark.createDataFrame([settings], SETTINGS).coalesce(1),
+        }
+        return VersionedStore(spark, location, self.KIND).publish(tables)
+
+    @classmethod
+    def load(cls, spark: SparkSession, location: str, version: int | None = None) -> Self:
+        """The model at ``location``, by default in its latest version."""
+        tables = VersionedStore(spark, location, cls.KIND).load(version)
+        terms, voters = (tables[name].toArrow().sort_by("place").drop_columns("place") for name in ("terms", "voters"))
+        *scaling, neighbours, stem_lengths = tables["settings"].first()
+        vocabulary = terms["term"].combine_chunks(), terms["rarity"].to_numpy()
+        return cls(*vocabulary, voters, np.array(scaling), neighbours, tuple(stem_lengths))
 
 
 class Jury:
@@ -126,6 +185,37 @@ class Jury:
         return np.log(toxic / clean)[places], _lists(voted.sum(axis=1), evidence).take(places)
 
 
+def _fit(
+    documents: DataFrame, labels: DataFrame, neighbours: int, choice: TermChoice, max_examples: int, max_postings: int
+) -> tuple[ToxicityModel, DataFrame]:
+    """The model, and the stored term counts of all documents, from which its rarities come."""
+    require_columns(labels, "labels", "doc_id", "toxic")
+    if neighbours < 1:
+        raise ValueError("At least one neighbour must vote")
+    spark, texts = documents.sparkSession, _scored_texts(documents)
+    examples = draw_examples(texts, labels.selectExpr("doc_id", "int(boolean(toxic)) AS label"), max_examples)
+    terms, is_chosen = choose_terms(examples, choice)
+    shared_terms = spark.sparkContext.broadcast(terms)
+
+    vectors = materialize(with_term_counts(texts, shared_terms, choice)).frame
+    rarities = np.log((vectors.count() + 1) / (document_frequencies(vectors, len(terms)) + 1)) + 1
+    voters = _first_voters(with_term_counts(examples, shared_terms, choice), max_postings)
+
+    shared_voters = spark.sparkContext.broadcast((voters, rarities * is_chosen))
+    judge = partial(_judge_folds, voters=shared_voters, neighbours=neighbours)
+    judged = spark.range(FOLDS, numPartitions=FOLDS).mapInArrow(judge, "label int, log_odds double")
+    scaling = _fit_scaling(judged.toArrow())
+    return ToxicityModel(terms, rarities * is_chosen[FOLDS], voters, scaling, neighbours, choice.stem_lengths), vectors
+
+
+def _scored_texts(documents: DataFrame, passage_words: int | None = None) -> DataFrame:
+    """The ``doc_id`` and ``text`` of every row, or of every passage with its ``first_word``."""
+    if passage_words is not None and passage_words < 2:
+        raise ValueError("A passage needs at least two words")
+    texts = Corpus(documents).rows.select(F.col("doc_id").cast("long"), valid_text())
+    return texts.select("doc_id", F.inline(_passages(passage_words))) if passage_words else texts
+
+
 def _passages(size: int) -> Column:
     """The ``first_word`` and ``text`` of each passage, up to the first that reaches the end."""
     stride = size // 2

@@ -15,7 +15,8 @@ from edgeloom.llm.block_max import BlockMaxIndex
 from edgeloom.llm.examples import FOLDS, TermChoice, choose_terms
 from edgeloom.llm.queries import read_table, toxicity_scores
 from edgeloom.llm.term_vectors import Vectors
-from edgeloom.llm.toxicity import score_toxicity
+from edgeloom.llm.toxicity import ToxicityModel, fit_toxicity, score_toxicity
+from tests.comparison import physical_plan
 from tests.graphs import table
 from tests.llm.corpora import documents, prose, with_odd_rows
 
@@ -127,6 +128,33 @@ def test_passages_show_where_a_long_text_is_toxic(spark):
     assert toxic == {(-1, 19_950), (-1, 20_000), *((n, first) for n in range(0, 200, 5) for first in (0, 50))}
 
 
+def test_a_stored_model_gives_batches_and_streams_the_scores_of_its_corpus(spark, tmp_path, new_snapshots):
+    rows = [*enumerate(planted(random.Random(30), 200))] + with_odd_rows(planted(random.Random(31), 6))
+    corpus, taught = documents(spark, rows), labels(spark, [(n, int(n % 5 == 0)) for n in range(150)])
+    settings = {"neighbours": 4, "choice": TermChoice(stem_lengths=(3, 4))}
+    assert fit_toxicity(corpus, taught, **settings).save(spark, f"{tmp_path}/model") == 1
+    model = ToxicityModel.load(spark, f"{tmp_path}/model")
+    scored = model.score(corpus.withColumns({"score": F.lit("own"), "terms": F.lit(0)}))
+    assert "Exchange" not in physical_plan(scored) and not new_snapshots()
+    expected = sorted(map(repr, score_toxicity(corpus, taught, **settings).collect()))
+    assert sorted(map(repr, scored.collect())) == expected
+    assert model.score(corpus.limit(0)).collect() == []
+
+    # The stream is stopped after the first batch, and started again for the second.
+    for batch in (rows[:70], rows[70:]):
+        documents(spark, batch).write.mode("append").parquet(f"{tmp_path}/arriving")
+        arriving = spark.readStream.schema(corpus.schema).parquet(f"{tmp_path}/arriving")
+        writer = model.score(arriving).writeStream.trigger(availableNow=True)
+        assert writer.start(f"{tmp_path}/scores", checkpointLocation=f"{tmp_path}/progress").awaitTermination(300)
+    assert sorted(map(repr, spark.read.parquet(f"{tmp_path}/scores").collect())) == expected
+
+
+def test_a_model_without_examples_can_be_stored(spark, tmp_path):
+    fit_toxicity(documents(spark, []), labels(spark, []), choice=TermChoice(stem_lengths=())).save(spark, str(tmp_path))
+    found = ToxicityModel.load(spark, str(tmp_path)).score(documents(spark, [(1, "a b c"), (None, None)]), 2).collect()
+    assert [(row.score, row.evidence) for row in found] == [(pytest.approx(0.25), [])] * 3
+
+
 def chosen_in_passes(examples, choice):
     """The terms for examples given as a set of words and a label."""
 
