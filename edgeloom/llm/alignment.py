@@ -56,6 +56,28 @@ def vocabulary_map(documents: DataFrame, tokenizers: TokenizerPair = TokenizerPa
     return _with_best(index_links(documents, tokenizers, keep=()).pair_counts())
 
 
+@scoped
+def store_pair_index(documents: DataFrame, location: str, tokenizers: TokenizerPair = TokenizerPair()) -> PairIndex:
+    """Publish the bitmaps of a corpus, so that later jobs count pairs and find their documents without encoding it.
+
+    Rows count as in :func:`score_alignments`, and the groups are not stored. ``PairIndex.load`` reads the index.
+    """
+    return index_links(documents, tokenizers, keep=()).save(location)
+
+
+@scoped
+def score_against(documents: DataFrame, corpus: PairIndex, tokenizers: TokenizerPair = TokenizerPair()) -> DataFrame:
+    """How usual the links of new ``documents`` are in a stored ``corpus``, which the same tokenizers must have made.
+
+    Rows and columns are those of :func:`score_alignments` without the groups, but all counts come from the corpus.
+    In place of ``n_unique``, ``n_unseen`` counts the links whose pair the corpus lacks, which no map from it covers.
+    """
+    weights = "is_best AS n_best", "n_links AS count_sum", "1 AS n_seen"
+    known = _with_best(corpus.pair_counts()).selectExpr(*PAIR, *weights)
+    scored = index_links(documents, tokenizers, keep=()).scores(known)
+    return scored.withColumn("n_unseen", F.col("n_links") - F.col("n_seen")).drop("n_seen")
+
+
 def index_links(documents: DataFrame, tokenizers: TokenizerPair, keep: Sequence[Column | str]) -> PairIndex:
     """Align all documents and store the index of their links.
 

@@ -5,12 +5,13 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from edgeloom.llm.alignment import score_alignments, vocabulary_map
+from edgeloom.llm.alignment import score_against, score_alignments, store_pair_index, vocabulary_map
 from edgeloom.llm.chat import format_conversations
 from edgeloom.llm.decontamination import drop_contaminated, find_contamination
 from edgeloom.llm.licenses import scan_licenses
 from edgeloom.llm.lines import drop_repeated_lines, remove_repeated_lines
 from edgeloom.llm.packing import assemble_sequences, pack_documents
+from edgeloom.llm.pair_index import PairIndex
 from edgeloom.llm.quality import drop_low_quality, judge_quality
 from edgeloom.llm.ranking import rank_documents
 from edgeloom.llm.records import write_records
@@ -19,7 +20,7 @@ from edgeloom.llm.substrings import remove_repeated_passages
 from edgeloom.llm.token_counts import BOUNDARY_RULES, count_tokens
 from edgeloom.llm.token_links import TokenizerPair
 from edgeloom.llm.tokenizer import Vocabulary
-from edgeloom.llm.toxicity import score_toxicity
+from edgeloom.llm.toxicity import ToxicityModel, fit_toxicity, score_toxicity
 from edgeloom.runtime.snapshots import scoped
 from edgeloom.session import build_session
 
@@ -32,13 +33,18 @@ def main(arguments: Sequence[str] | None = None) -> None:
     spark = SparkSession.getActiveSession() or build_session(master)
     for table in options.keys() & {"benchmark", "labels", "items"}:
         options[table] = spark.read.parquet(options[table])
+    for name, kind in (("corpus", PairIndex), ("model", ToxicityModel)):
+        if name in options:
+            options[name] = kind.load(spark, options[name])
     if "tokenizers" in options:
         options["tokenizers"] = TokenizerPair(*options["tokenizers"])
     if encoding := {name: options.pop(name) for name in ("path", "end_id") if name in options}:
         options["vocabulary"] = Vocabulary(**encoding)
     rows = spark.read.parquet(source)
-    if operator is write_records:
-        write_records(rows, output, **options)
+    if operator in (write_records, store_pair_index):
+        operator(rows, output, **options)
+    elif operator is fit_toxicity:
+        fit_toxicity(rows, **options).save(spark, output)
     else:
         operator(rows, **options).write.parquet(output)
 
@@ -77,17 +83,25 @@ def _parser() -> argparse.ArgumentParser:
     clean.add_argument("--window", type=int, help="the tokens per window")
 
     toxicity = command("toxicity", "Score documents by their nearest labelled examples.", score_toxicity)
-    toxicity.add_argument("--labels", required=True, help="Parquet table with doc_id and toxic")
-    toxicity.add_argument("--neighbours", type=int, help="how many examples vote")
-    toxicity.add_argument("--max-examples", type=int, help="the most labelled documents to learn from")
-    toxicity.add_argument("--passage-words", type=int, help="score overlapping passages of so many words")
+    for fitter in (toxicity, command("fit-toxicity", "Store a model of the labelled examples.", fit_toxicity)):
+        fitter.add_argument("--labels", required=True, help="Parquet table with doc_id and toxic")
+        fitter.add_argument("--neighbours", type=int, help="how many examples vote")
+        fitter.add_argument("--max-examples", type=int, help="the most labelled documents to learn from")
+    stored = command("apply-toxicity", "Score documents by a stored model.", _scores_by_model)
+    stored.add_argument("--model", required=True, help="folder that fit-toxicity wrote")
+    for scorer in (toxicity, stored):
+        scorer.add_argument("--passage-words", type=int, help="score overlapping passages of so many words")
 
     search = command("search", "Rank all documents for each of a table of items.", rank_documents)
     search.add_argument("--items", required=True, help="Parquet table with item_id and text")
     search.add_argument("--count", type=int, help="how many documents to give per item")
 
     align = command("align", "Line up two tokenizations of each document.", score_alignments)
-    for aligner in (align, command("map-vocabulary", "Count the links between two tokenizers' ids.", vocabulary_map)):
+    mapping = command("map-vocabulary", "Count the links between two tokenizers' ids.", vocabulary_map)
+    indexing = command("index-links", "Store which documents link which ids of two tokenizers.", store_pair_index)
+    against = command("align-against", "Judge each document's links by those of a stored corpus.", score_against)
+    against.add_argument("--corpus", required=True, help="folder that index-links wrote")
+    for aligner in (align, mapping, indexing, against):
         aligner.add_argument("--tokenizers", nargs=2, help="a byte-level tokenizer file and a SentencePiece model")
 
     chat = command("chat", "Format conversations with a loss mask.", format_conversations)
@@ -106,3 +120,7 @@ def _parser() -> argparse.ArgumentParser:
 
 def _sequences(documents: DataFrame, **options) -> DataFrame:
     return assemble_sequences(pack_documents(documents, **options))
+
+
+def _scores_by_model(documents: DataFrame, model: ToxicityModel, passage_words: int | None = None) -> DataFrame:
+    return model.score(documents, passage_words)

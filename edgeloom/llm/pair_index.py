@@ -15,11 +15,14 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from edgeloom.llm.batches import binary_array, flat_bytes, owners
+from edgeloom.graph import require_columns
+from edgeloom.llm.batches import binary_array, flat_bytes, owners, stretches
 from edgeloom.runtime.snapshots import materialize
+from edgeloom.sources.versioned_store import StoredIndex
 
 PAIR = ["a_id", "b_id"]
 DOCUMENT = ["block", "slot"]
@@ -31,12 +34,15 @@ BLOCK_DOCUMENTS = 1 << SLOT_BITS
 
 # Weights for at most this many pairs are broadcast, so that the postings stay where they are.
 MAX_BROADCAST_PAIRS = 2_000_000
+# About this many bytes of bitmaps are turned into rows at once.
+DECODED_BYTES = 1 << 17
 
 
 @dataclass(frozen=True)
-class PairIndex:
+class PairIndex(StoredIndex):
     """The ``documents``, each with its ``block`` and ``slot``, and the ``postings`` of every block."""
 
+    KIND = "token pair index"
     documents: DataFrame
     postings: DataFrame
 
@@ -46,6 +52,16 @@ class PairIndex:
         counted = self.postings.drop("block").mapInArrow(_count, schema)
         return counted.groupBy(PAIR).agg(*(F.sum(name).alias(name) for name in ("n_documents", "n_links")))
 
+    def holders(self, pairs: DataFrame) -> DataFrame:
+        """For each ``a_id`` and ``b_id`` of ``pairs``, the ``doc_id`` and ``n_links`` of every row that links them.
+
+        Only the bitmaps of these pairs are decoded. A pair that is null, unknown or repeated adds no row.
+        """
+        require_columns(pairs, "pairs", *PAIR)
+        asked = self.postings.join(pairs.select(PAIR).distinct(), PAIR, "left_semi")
+        found = asked.mapInArrow(_decode, "a_id int, b_id int, block long, slot long, n_links long")
+        return found.join(self.documents.select(*DOCUMENT, "doc_id"), DOCUMENT).select(*PAIR, "doc_id", "n_links")
+
     def scores(self, weights: DataFrame) -> DataFrame:
         """The documents, with each integer column of ``weights`` summed over their links; a pair has one row there."""
         names = [name for name in weights.columns if name not in PAIR]
@@ -99,6 +115,22 @@ def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch({name: batch[name] for name in PAIR} | counts)
 
 
+def _decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """A row for each document of each posting. Its bits in all planes are the digits of its number of links."""
+    for whole in batches:
+        for rows in stretches(pc.binary_length(whole["words"]).to_numpy(), DECODED_BYTES):
+            batch = whole[rows]
+            postings, places, planes, words = _unpack(batch)
+            bits = np.flatnonzero(np.unpackbits(words.view(np.uint8), bitorder="little"))
+            of_bit = bits >> WORD_BITS
+            keys = postings[of_bit] << SLOT_BITS | places[of_bit] << WORD_BITS | _low(bits, WORD_BITS)
+            order = np.argsort(keys)
+            firsts = _run_starts(keys[order])
+            held = keys[order[firsts]]
+            counts = {"slot": _low(held, SLOT_BITS), "n_links": np.add.reduceat(1 << planes[of_bit[order]], firsts)}
+            yield pa.record_batch({name: batch[name].take(held >> SLOT_BITS) for name in (*PAIR, "block")} | counts)
+
+
 def _score(batches: Iterator[pa.RecordBatch], names: list[str]) -> Iterator[pa.RecordBatch]:
     """Hand each posting's weights to its documents. A batch spans few blocks, so it yields few partial sums."""
     for batch in batches:

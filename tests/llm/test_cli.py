@@ -30,6 +30,8 @@ def corpus(spark, tmp_path):
         "chat --trained-roles assistant tool",
         "count-tokens --sections sentences --rule last_character",
         "toxicity --labels labels --neighbours 3 --max-examples 9",
+        "fit-toxicity --labels labels --neighbours 3 --max-examples 9",
+        "apply-toxicity --model model --passage-words 9",
         "search --items items --count 3",
         "align --tokenizers a.json b.model",
         "map-vocabulary",
@@ -59,3 +61,14 @@ def test_encoders_take_the_tokenizer_and_end_id(spark, corpus, tmp_path):
     main(["pack", corpus, f"{tmp_path}/packed", "--capacity", "512", "--end-id", "9"])
     (sequence,) = spark.read.parquet(f"{tmp_path}/packed").collect()
     assert np.frombuffer(sequence.ids, ID_TYPE).tolist() == [id for own in sequence.doc_ids for id in expected[own]]
+
+
+def test_one_command_stores_what_another_applies(spark, corpus, tmp_path):
+    spark.read.parquet(corpus).selectExpr("doc_id", "doc_id AS toxic").write.parquet(f"{tmp_path}/labels")
+    main(["fit-toxicity", corpus, f"{tmp_path}/model", "--labels", f"{tmp_path}/labels"])
+    main(["apply-toxicity", corpus, f"{tmp_path}/scores", "--model", f"{tmp_path}/model"])
+    assert [row.evidence[0].n_examples for row in spark.read.parquet(f"{tmp_path}/scores").collect()] == [2, 2]
+    main(["index-links", corpus, f"{tmp_path}/index"])
+    main(["align-against", corpus, f"{tmp_path}/judged", "--corpus", f"{tmp_path}/index"])
+    judged = spark.read.parquet(f"{tmp_path}/judged").collect()
+    assert [(row.n_unseen, row.count_sum >= row.n_links > 0) for row in judged] == [(0, True)] * 2
