@@ -10,6 +10,7 @@ lists share one intersection.
 
 To count matches, the last vertex need not be listed: a partial match has as many endings as its intersection
 has members, less those that the rules bar. Two hubs that share n neighbours thus cost n rows, and not n squared.
+Where all its lists are short, they come to the partial match as arrays, and no member ever becomes a row.
 """
 
 from collections.abc import Sequence
@@ -22,10 +23,11 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from edgeloom.graph import Condition
 from edgeloom.operators.ordering import fold_earlier
 from edgeloom.operators.tables import stack
 from edgeloom.runtime.skew import attach, balanced_join
-from edgeloom.runtime.snapshots import materialize
+from edgeloom.runtime.snapshots import Snapshot, materialize, partitions_for
 
 # A pattern's edges, each as the positions of its two vertices and the kind of arc that it takes, all counted from 0.
 Shape = Sequence[tuple[int, int, int]]
@@ -38,6 +40,8 @@ VERTEX_FACTS = (
 )
 
 BEYOND_ALL_NUMBERS = 2**63 - 1
+# A list with at most so many members is short, and may travel as one array.
+MAX_SHORT_LIST = 256
 
 
 @dataclass(frozen=True)
@@ -102,8 +106,7 @@ class _Intersections(NamedTuple):
 
     def tallies(self, pattern: NumberedPattern) -> DataFrame:
         """Rows of ``v0`` and a signed ``count``, which add up to the endings that the order and ``distinct`` allow."""
-        room = F.coalesce(*(F.when(F.col("next") == name, pattern.room_for(name)) for name in pattern.names))
-        rows = self.asked.select(F.expr("v0.number AS v0"), "lists", room.alias("room")).select("v0", "lists", "room.*")
+        rows = _with_room(self.asked, pattern)
         members = self.answers.select("lists", "member.number")
         if pattern.ascending:
             found = _members_between(rows, members)
@@ -141,6 +144,11 @@ class AdjacencyLists:
         predecessors = f"({self._list('head', 'kind')} + 1 AS list, tail AS member)"
         self._lists = self._arcs.selectExpr(f"inline(array({successors}, {predecessors}))")
 
+        entries = self._lists.select("list", "member.number")
+        long = entries.groupBy("list").count().where(F.col("count") > MAX_SHORT_LIST).select("list")
+        short = attach(entries, long, "list", "left_anti").groupBy("list")
+        self._short_lists = short.agg(F.expr("sort_array(collect_list(number)) AS own"))
+
     def match(self, pattern: NumberedPattern) -> DataFrame:
         """Every match, as the numbers of its vertices."""
         return self._accepted(self._grown(pattern, len(pattern.names)), pattern)
@@ -150,10 +158,14 @@ class AdjacencyLists:
         names = pattern.names
         if len(names) <= 2:
             return self.match(pattern).groupBy("v0").count()
-        last = self._intersect(self._grown(pattern, len(names) - 1), pattern, len(names) - 1)
+        matched = len(names) - 1
+        asked = self._ask(self._grown(pattern, matched), pattern)
         inspected = sorted({f"v{end}" for src, dst, _ in (*pattern.loops, *pattern.absent) for end in (src, dst)})
         is_listed = F.col("next").isin(inspected)
+        is_short = ~is_listed & F.col("is_short")
+        last = self._intersect(asked, pattern, matched, ~is_short)
         tallies = last._replace(asked=last.asked.where(~is_listed)).tallies(pattern)
+        tallies = tallies.union(self._short_tallies(asked, is_short, pattern))
         if inspected:
             listed = last._replace(asked=last.asked.where(is_listed)).extended(names)
             tallies = tallies.union(self._accepted(listed, pattern).selectExpr("v0", "1L"))
@@ -169,7 +181,7 @@ class AdjacencyLists:
                 arcs = arcs.join(self._of_kind(kind).toDF(first[src], first[dst]), ["tail", "head"], "left_semi")
         rows = arcs.selectExpr(*(f"{first.get(name, 'IF(false, tail, NULL)')} AS {name}" for name in names))
         for matched in range(2, size):
-            rows = self._intersect(rows, pattern, matched).extended(names)
+            rows = self._intersect(self._ask(rows, pattern), pattern, matched).extended(names)
         return rows
 
     def _accepted(self, rows: DataFrame, pattern: NumberedPattern) -> DataFrame:
@@ -187,21 +199,38 @@ class AdjacencyLists:
         """The name of a vertex's list of successors of a kind. That of its predecessors is the number after."""
         return f"{self._lists_per_vertex} * {vertex}.number + 2 * {kind}"
 
-    def _intersect(self, rows: DataFrame, pattern: NumberedPattern, matched: int) -> _Intersections:
-        """Find one more vertex for every row: of those that are still null, the one with the shortest list."""
+    def _ask(self, rows: DataFrame, pattern: NumberedPattern) -> Snapshot:
+        """Choose one more vertex for every row: of those that are still null, the one with the shortest list."""
         choice = F.least(*(self._question(name, pattern.edges) for name in pattern.names))
         asked = rows.where(pattern.is_allowed).select("*", F.inline(F.array(choice))).where("shortest > 0")
-        asked = materialize(asked, F.expr("nvl(sum(double(shortest)), 0) AS proposals"))
-        proposals = asked.metrics["proposals"]
-
-        questions = asked.frame.select("lists").distinct().withColumn("list", F.col("lists")[0])
+        return materialize(asked, F.expr("nvl(sum(double(shortest)), 0) AS proposals"), free_shuffles=True)
+
+    def _short_tallies(self, asked: Snapshot, is_short: Column, pattern: NumberedPattern) -> DataFrame:
+        """Rows of ``v0`` and the ``count`` of its endings, for those that have asked only short lists."""
+        tasks = partitions_for(asked.frame.sparkSession, asked.metrics["proposals"])
+        rows = _with_room(asked.frame.where(is_short), pattern).withColumn("members", F.lit(None).cast("array<long>"))
+        arrays = self._short_lists.repartition(tasks, "list").hint("merge")
+        for place in range(_most_lists(pattern.edges, pattern.names, len(pattern.names) - 1)):
+            rows = rows.withColumn("list", F.expr(f"nvl(get(lists, {place}), lists[0])")).repartition(tasks, "list")
+            rows = rows.join(arrays, "list").withColumn("members", F.expr("nvl(array_intersect(members, own), own)"))
+            rows = rows.drop("own")
+        members = "filter(members, number -> number >= low AND number < high)" if pattern.ascending else "members"
+        members = f"array_except({members}, taken)" if pattern.distinct else members
+        return rows.selectExpr("v0", f"bigint(size({members})) AS count")
+
+    def _intersect(
+        self, asked: Snapshot, pattern: NumberedPattern, matched: int, chosen: Condition = "true"
+    ) -> _Intersections:
+        """Find the members for the ``chosen`` rows, one row each."""
+        rows, proposals = asked.frame.where(chosen), asked.metrics["proposals"]
+        questions = rows.select("lists").distinct().withColumn("list", F.col("lists")[0])
         members = balanced_join(questions, self._lists, ["list"], proposals)
         entries = self._lists.selectExpr("list", "member.number")
         for place in range(1, _most_lists(pattern.edges, pattern.names, matched)):
             confirming = {"list": F.expr(f"nvl(get(lists, {place}), list)"), "number": F.col("member.number")}
             members = members.withColumns(confirming).join(entries, list(confirming), "left_semi")
-        answers = materialize(members.select("lists", "member")).frame
-        return _Intersections(asked.frame.drop("shortest"), answers, proposals)
+        answers = materialize(members.select("lists", "member"), free_shuffles=True).frame
+        return _Intersections(rows.drop("shortest", "is_short"), answers, proposals)
 
     def _question(self, name: str, edges: NamedEdges) -> Column:
         """The ``lists`` that a vertex must be in, the ``shortest`` first; null if it is matched or no neighbour is."""
@@ -210,9 +239,17 @@ class AdjacencyLists:
         lists = ", ".join(f"({size} AS size, {own} AS list)" for size, own in after + before)
         known = F.expr(f"sort_array(filter(array({lists}), own -> own.list IS NOT NULL))")
         question = F.struct(known[0]["size"].alias("shortest"), F.lit(name).alias("next"), known["list"].alias("lists"))
+        longest = F.greatest(F.lit(0), *(size for size, _ in after + before))
+        question = question.withField("is_short", longest <= MAX_SHORT_LIST)
         return F.when(F.col(name).isNull() & (F.size(known) > 0), question)
 
 
+def _with_room(asked: DataFrame, pattern: NumberedPattern) -> DataFrame:
+    """Each partial match as just the number ``v0``, its ``lists``, and the room for its last vertex."""
+    room = F.coalesce(*(F.when(F.col("next") == name, pattern.room_for(name)) for name in pattern.names))
+    return asked.select(F.expr("v0.number AS v0"), "lists", room.alias("room")).select("v0", "lists", "room.*")
+
+
 def _members_between(rows: DataFrame, members: DataFrame) -> DataFrame:
     """For each row's ``v0``, a ``count`` of its lists' members below ``high``, and minus that of those below ``low``.
 

@@ -10,6 +10,7 @@ from edgeloom.operators import generic_join
 from edgeloom.operators.motifs import TRIANGLE, TWO_HOP, Motif, count_matches, find, lettered_pattern
 from tests.comparison import assert_same_rows
 from tests.graphs import Sample, random_sample
+from tests.traffic import shuffled_by
 
 RING = lettered_pattern("ab", "bc", "cd", "da")
 PATTERNS = {
@@ -167,3 +168,20 @@ def test_a_condition_that_nothing_meets_gives_no_matches(spark):
 def test_rules_must_fit_their_pattern(rules, message):
     with pytest.raises(ValueError, match=message):
         Motif(TRIANGLE, **rules)
+
+
+def test_the_members_of_short_lists_are_not_shuffled_one_by_one(spark, set_conf):
+    set_conf("spark.sql.autoBroadcastJoinThreshold", "-1")
+    edges = [(*pair, 1) for pair in permutations(range(60), 2)]
+    graph = Sample([*range(60)], edges).graph(spark)
+    traffic = shuffled_by(spark, lambda: count_matches(graph, {"triangle": TRIANGLE}).collect())
+    assert sorted(traffic.result) == [("triangle", vertex, 59 * 58) for vertex in range(60)]
+    assert traffic.rows < 20 * len(edges)
+
+
+def test_short_and_long_lists_add_up_to_the_same_counts(spark, monkeypatch):
+    monkeypatch.setattr(generic_join, "MAX_SHORT_LIST", 4)
+    sample, motifs = random_sample(48, 12, 70), {"ring": Motif(RING), "between": Motif(RING, ascending="adb")}
+    found = {name: {*narrowed_matches(sample, own, True)} for name, own in motifs.items()}
+    expected = [(name, first, sum(ids[0] == first for ids in found[name])) for name in motifs for first in sample.ids]
+    assert_same_rows(count_matches(sample.graph(spark), motifs), expected)
