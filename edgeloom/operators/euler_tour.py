@@ -5,11 +5,11 @@ down and once up. Once that tour is ranked, parents, subtree sizes and depths fo
 sums. After Tarjan and Vishkin, "An efficient parallel biconnectivity algorithm", 1985.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from edgeloom.graph import Condition, Graph, as_column, both_ways
-from edgeloom.operators.forest import follow_pointers
+from edgeloom.operators.forest import rank_cycles
 from edgeloom.operators.ordering import Fold, fold_earlier, with_place
 from edgeloom.operators.tables import stack
 from edgeloom.operators.weights import weighted
@@ -29,18 +29,23 @@ def root_forest(forest: Graph, weight: str | None = None, is_root: Condition = "
     Distances are running sums along the tour, so fractional weights gather rounding errors.
     """
     links = weighted(forest, weight).links(F.min("cost").alias("cost")) if weight else forest.links(F.expr("1L cost"))
-    marked = forest.vertices.select("id", as_column(is_root).eqNullSafe(True).alias("is_root")).dropna()
-    arcs = _tours(marked.groupBy("id").agg(F.bool_or("is_root").alias("is_root")), links)
-
-    tops = arcs.where("place = tour").selectExpr("tour", "src AS root", "ahead div 2 + 1 AS total")
-    tops = materialize(fold_earlier(tops, [], "tour", total=F.sum).fillna(0, ["earlier_total"])).frame
-
-    by_link = arcs.where("dst IS NOT NULL").groupBy(F.least("src", "dst"), F.greatest("src", "dst"), "tour", "cost")
-    passes = by_link.agg(F.expr("max((ahead, src, dst)) AS down"), F.expr("min(ahead) AS up"))
-    below = "down.dst AS id", "down.src AS parent", "(down.ahead - up + 1) div 2 AS size"
-    steps = stack(
-        passes.selectExpr("tour", "-down.ahead AS position", "1L AS fall", "1L AS found", "cost", *below),
-        passes.selectExpr("tour", "-up AS position", "-1L AS fall", "-cost AS cost"),
+    placed = _placed_arcs(forest.vertices, as_column(is_root), links)
+    passes = _passes(placed.where("dst IS NOT NULL"))
+
+    begun = passes.where("root IS NOT NULL").selectExpr("tour", "root", "greatest(ahead, back) div 2 + 1 AS total")
+    tops = begun.union(placed.where("dst IS NULL").selectExpr("place", "src", "1L"))
+    tops = fold_earlier(tops, [], "tour", total=F.sum).fillna(0, ["earlier_total"])
+
+    down, up = "greatest(ahead, back)", "least(ahead, back)"
+    below = {"id": "IF(ahead > back, dst, src)", "parent": "IF(ahead > back, src, dst)"}
+    below["size"] = f"({down} - {up} + 1) div 2"
+    steps = passes.withColumn("fall", F.expr("explode(array(1L, -1L))")).selectExpr(
+        "tour",
+        f"-IF(fall = 1, {down}, {up}) AS position",
+        "fall",
+        "IF(fall = 1, 1L, NULL) AS found",
+        "IF(fall = 1, cost, -cost) AS cost",
+        *(f"IF(fall = 1, {value}, NULL) AS {name}" for name, value in below.items()),
     )
     summed = fold_earlier(steps, ["tour"], "position", fall=F.sum, found=F.sum, cost=F.sum).where("id IS NOT NULL")
 
@@ -70,22 +75,31 @@ def fold_subtrees(trees: DataFrame, **folds: Fold) -> DataFrame:
     return parts.groupBy("id").agg(*(fold(name).alias(name) for name, fold in folds.items()))
 
 
-def _tours(vertices: DataFrame, links: DataFrame) -> DataFrame:
-    """Both arcs of each link, with a ``place``, the place at which their ``tour`` begins, and the arcs still ``ahead``.
+def _placed_arcs(vertices: DataFrame, is_root: Column, links: DataFrame) -> DataFrame:
+    """Both arcs of each link, with a ``place`` in the order of their ends. A lone vertex has one without a ``dst``."""
+    own = vertices.select(F.col("id").alias("src"), is_root.eqNullSafe(True).alias("is_root")).dropna()
+    own = own.groupBy("src").agg(F.bool_or("is_root").alias("is_root"))
+    return with_place(attach(both_ways(links), own, "src", "right"), [F.desc("is_root"), "src", "dst"]).drop("is_root")
 
-    A lone vertex has one arc without a ``dst``, which is a tour of its own.
+
+def _passes(arcs: DataFrame) -> DataFrame:
+    """Each link with the place at which its ``tour`` begins, and the ``root`` if it begins with this link.
+
+    So many arcs of the tour are still ``ahead`` where it goes from ``src`` to ``dst``, and so many on the way ``back``.
+    Only places are shuffled until the tour is ranked, since ids may be long.
     """
-    arcs = both_ways(links)
-    lone = vertices.join(arcs.selectExpr("src AS id").distinct(), "id", "left_anti").selectExpr("id AS src")
-    marked = attach(arcs, vertices.withColumnRenamed("id", "src"), "src")
-    placed = with_place(stack(marked, lone), [F.desc("is_root"), "src", "dst"]).drop("is_root")
-
-    fans = placed.groupBy("src").agg(F.min("place").alias("first"), F.max("place").alias("last"))
-    onward = "IF(place = last, first, place + 1) AS next"
-    turns = attach(placed, fans, "src").selectExpr("dst AS src", "src AS dst", onward, "place = last AS is_last")
-    linked = materialize(placed.join(turns, ["src", "dst"]), F.count_if("is_last").alias("vertices"))
-    ranks = follow_pointers(linked.frame.selectExpr("place AS id", "next"))
-    if ranks.metrics["cycles"] != linked.metrics["vertices"] - linked.rows // 2:
+    places = "min(IF(src < dst, place, NULL)) AS place", "min(IF(src > dst, place, NULL)) AS twin", "min(cost) AS cost"
+    by_link = arcs.groupBy(F.least("src", "dst").alias("low"), F.greatest("src", "dst").alias("high"))
+    links = materialize(by_link.agg(*map(F.expr, places)))
+
+    fans = arcs.groupBy("src").agg(F.min("place").alias("first"), F.max("place").alias("twin")).drop("src")
+    turns = links.frame.selectExpr("stack(2, place, twin, twin, place) AS (id, twin)").join(fans, "twin", "left")
+    ranks = rank_cycles(turns.selectExpr("id", "nvl(first, twin + 1) AS next"))
+    if ranks.metrics["cycles"] != fans.count() - links.rows:
         raise ValueError("The links are no forest: some of them form a cycle")
-    ranked = placed.join(ranks.frame.selectExpr("id AS place", "least", "ahead"), "place", "left")
-    return ranked.selectExpr("src", "dst", "cost", "place", "nvl(least, place) AS tour", "nvl(ahead, 0) AS ahead")
+
+    ranked = links.frame.join(ranks.frame.selectExpr("id AS place", "(least, ahead) AS there"), "place")
+    ranked = ranked.join(ranks.frame.selectExpr("id AS twin", "(least, ahead) AS back"), "twin")
+    root = "CASE there.least WHEN place THEN low WHEN twin THEN high END AS root"
+    figures = "there.least AS tour", "there.ahead AS ahead", "back.ahead AS back"
+    return materialize(ranked.selectExpr("low AS src", "high AS dst", "cost", root, *figures)).frame

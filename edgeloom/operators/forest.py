@@ -11,6 +11,20 @@ from edgeloom.runtime.snapshots import Snapshot, iterate, materialize
 JUMPS_PER_SNAPSHOT = 6
 LAPS_PER_SNAPSHOT = 3
 
+# Cycles are shortened until they have at most so many rows in all. One row takes in up to so many others at a time.
+FEW_POINTERS, ROWS_TAKEN_IN = 20_000, 5
+
+# A row stands for the stretch after its id, up to ``next``. These are a single pointer, and a stretch with ``more``.
+FIRST_STRETCH = ("id", "next", "next AS least", "1L AS ahead", "1L AS seen")
+LONGER_STRETCH = (
+    "id",
+    "nvl(more.next, next) AS next",
+    "least(least, more.least) AS least",
+    "IF(more.least < least, seen + more.ahead, ahead) AS ahead",
+    "seen + nvl(more.seen, 0) AS seen",
+)
+ONWARD_STRETCH = ("id AS next", "(next, least, ahead, seen) AS more")
+
 
 class Forest:
     """Trees given by ``id`` and ``parent``, with a row for every vertex but the roots.
@@ -64,24 +78,44 @@ def follow_pointers(pointers: DataFrame) -> Snapshot:
     ``cycles`` counts those. The stretch that a row has seen grows fourfold with each snapshot, until it shows
     no row anything smaller. After Wyllie, "The complexity of parallel computations", 1979.
     """
-    metrics = F.count_if("has_fallen").alias("falling"), F.expr("count_if(id = least) AS cycles")
+    start = materialize(pointers.selectExpr(*FIRST_STRETCH))
+    ranks = _follow_stretches(start.frame)
+    start.discard()
+    return ranks
 
-    def extend(state: Snapshot) -> Snapshot:
-        rows = state.frame.withColumn("has_fallen", F.lit(False))
-        onward = state.frame.selectExpr("id AS next", "(next, least, ahead, seen) AS more")
-        for _ in range(LAPS_PER_SNAPSHOT):
-            rows = rows.join(onward, "next").selectExpr(
-                "id",
-                "more.next",
-                "least(least, more.least) AS least",
-                "IF(more.least < least, seen + more.ahead, ahead) AS ahead",
-                "seen + more.seen AS seen",
-                "has_fallen OR more.least < least AS has_fallen",
-            )
-        return materialize(rows, *metrics)
 
-    start = pointers.selectExpr("id", "next", "next AS least", "1L AS ahead", "1L AS seen", "true AS has_fallen")
-    return iterate(materialize(start, *metrics), extend, lambda state: not state.metrics["falling"])
+def rank_cycles(pointers: DataFrame) -> Snapshot:
+    """:func:`follow_pointers` with work linear in the rows, where every ``id`` is the ``next`` of exactly one.
+
+    Some rows take in those that follow them, which leaves about a third, and so on. Only the few that
+    remain are ranked by doubling, and they hand their ranks back to the rows that they took in.
+    """
+    is_open = F.expr("count_if(id != next) AS open")
+    stretches, levels = materialize(pointers.selectExpr(*FIRST_STRETCH), is_open), []
+    while stretches.metrics["open"] > FEW_POINTERS:
+        rows = stretches.frame.where("id != next")
+        leads = F.expr(f"xxhash64({len(levels)}, id) < 0 AND xxhash64({len(levels)}, next) >= 0")
+        leaders = materialize(_take_in(rows.where(leads), rows.where(~leads))).frame
+        levels.append((stretches.frame, leaders))
+        missed = rows.where(~leads).join(leaders.selectExpr("explode(taken) AS id").hint("merge"), "id", "left_anti")
+        stretches = materialize(missed.union(leaders.select(*missed.columns)), is_open)
+    if not levels:
+        return _follow_stretches(stretches.frame)
+
+    def closed(rows: DataFrame) -> DataFrame:
+        return rows.where("id = next").selectExpr("id", "least", "ahead", "seen AS length")
+
+    rows = stretches.frame.where("id != next")
+    ranks = _follow_stretches(rows).frame.select("id", "least", "ahead")
+    lengths = ranks.join(rows.select("id", "seen"), "id").groupBy("least").agg(F.sum("seen").alias("length"))
+    ranks = closed(stretches.frame).unionByName(attach(ranks, lengths, "least"))
+    for rows, leaders in reversed(levels):
+        members = "inline(arrays_zip(array_append(nvl(taken, array()), id), array_append(nvl(offsets, array()), 0L)))"
+        handed = ranks.join(leaders.select("id", "taken", "offsets"), "id", "left")
+        handed = handed.selectExpr("least", "ahead", "length", f"{members} AS (id, offset)")
+        ahead = "pmod(ahead - offset - 1, length) + 1 AS ahead"
+        ranks = closed(rows).union(handed.selectExpr("id", "least", ahead, "length"))
+    return materialize(ranks.drop("length"), F.expr("count_if(id = least) AS cycles"))
 
 
 def without_cycles(parents: DataFrame) -> DataFrame:
@@ -90,5 +124,31 @@ def without_cycles(parents: DataFrame) -> DataFrame:
     return parents.join(cut, "id", "left_anti")
 
 
+def _take_in(leaders: DataFrame, others: DataFrame) -> DataFrame:
+    """The stretches of ``leaders`` with some ``others`` that follow: the ids ``taken``, at their ``offsets``."""
+    rows = leaders.selectExpr("*", "array_repeat(id, 0) AS taken", "array_repeat(0L, 0) AS offsets")
+    noted = (
+        "IF(more IS NULL, taken, array_append(taken, next)) AS taken",
+        "IF(more IS NULL, offsets, array_append(offsets, seen)) AS offsets",
+    )
+    onward = others.selectExpr(*ONWARD_STRETCH).hint("merge")
+    for _ in range(ROWS_TAKEN_IN):
+        rows = rows.join(onward, "next", "left").selectExpr(*LONGER_STRETCH, *noted)
+    return rows
+
+
+def _follow_stretches(stretches: DataFrame) -> Snapshot:
+    """Lengthen stored ``stretches`` until each has seen the least id that it leads to."""
+    metrics = F.count_if("has_fallen").alias("falling"), F.expr("count_if(id = least) AS cycles")
+
+    def extend(state: DataFrame) -> Snapshot:
+        rows, onward = state.withColumn("has_fallen", F.lit(False)), state.selectExpr(*ONWARD_STRETCH)
+        for _ in range(LAPS_PER_SNAPSHOT):
+            rows = rows.join(onward, "next").selectExpr(*LONGER_STRETCH, "has_fallen OR more.least < least has_fallen")
+        return materialize(rows, *metrics)
+
+    return iterate(extend(stretches), lambda state: extend(state.frame), lambda state: not state.metrics["falling"])
+
+
 def _fold(rows: DataFrame, folds: dict[str, Fold]) -> DataFrame:
     return rows.groupBy("id").agg(*(fold(name).alias(name) for name, fold in folds.items()))

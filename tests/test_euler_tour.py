@@ -5,7 +5,7 @@ from itertools import accumulate
 import pytest
 from pyspark.sql import functions as F
 
-from edgeloom.operators import ordering
+from edgeloom.operators import forest, ordering
 from edgeloom.operators.euler_tour import fold_subtrees, root_forest
 from edgeloom.operators.forest import follow_pointers
 from edgeloom.operators.ordering import fold_earlier
@@ -89,3 +89,15 @@ def test_the_rooted_backbone_of_the_road_network(spark, small_data):
     backbone = brute_force.spanning_forest(graph.valid_edges().collect())
     expected = figures(rooted(sorted(row.id for row in graph.vertices.collect()), backbone))
     assert_same_rows(rooted_road_backbone(spark, small_data), expected)
+
+
+def test_long_tours_are_shortened_before_they_are_ranked(spark, monkeypatch, stored_rows):
+    monkeypatch.setattr(forest, "FEW_POINTERS", 400)
+    draw = random.Random(57)
+    ids = draw.sample(range(10**6), 1500)
+    # One deep tree, and many of one to three vertices.
+    links = [(ids[draw.randrange(max(0, n - 4), n)], ids[n], n % 7) for n in range(1, 1200)]
+    links += [(ids[n - 1], ids[n], 1) for n in range(1201, 1500) if n % 3 and n % 7]
+    trees = root_forest(Sample(ids, links).graph(spark), "weight")
+    assert_same_rows(trees.drop("total", "number"), figures(rooted(sorted(ids), links)))
+    assert sum(rows >= 2 * len(links) for rows in stored_rows()) == 3
