@@ -61,14 +61,15 @@ def find_roots(hooks: DataFrame) -> Snapshot:
     """Follow ``parent`` to the root. Each snapshot multiplies the distance that one jump covers."""
 
     def jump(pointers: DataFrame) -> Snapshot:
-        onward = pointers.selectExpr("id AS parent", "parent AS next")
+        rows, onward = pointers.where("moved"), pointers.selectExpr("id AS parent", "parent AS next")
         for _ in range(JUMPS_PER_SNAPSHOT):
-            pointers = pointers.join(onward, "parent", "left").selectExpr(
+            rows = rows.join(onward, "parent", "left").selectExpr(
                 "id", "coalesce(next, parent) AS parent", "next IS NOT NULL AS moved"
             )
-        return materialize(pointers, F.count_if("moved").alias("moving"))
+        return materialize(rows.union(pointers.where("NOT moved")), F.count_if("moved").alias("moving"))
 
-    return iterate(jump(hooks), lambda state: jump(state.frame), lambda state: not state.metrics["moving"])
+    start = hooks.selectExpr("id", "parent", "true AS moved")
+    return iterate(jump(start), lambda state: jump(state.frame), lambda state: not state.metrics["moving"])
 
 
 def follow_pointers(pointers: DataFrame) -> Snapshot:
