@@ -1,12 +1,16 @@
 """Greedy colouring as a vertex program. After Jones and Plassmann, "A parallel graph coloring heuristic", 1993."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from edgeloom.graph import Graph
 from edgeloom.operators.programs import VertexProgram, run_program
 
-# A vertex tells its neighbours its turn until it has a colour, and then tells that colour once.
-NEWS = "(IF(sender.colour IS NULL, sender.turn, NULL) AS turn, sender.colour AS colour)"
+# A vertex first tells every neighbour whether it comes before it. Later it tells its colour, once, to those after it.
+IS_EARLIER = "(xxhash64(edge.{0}) AS draw, edge.{0} AS id) < (xxhash64(edge.{1}) AS draw, edge.{1} AS id)"
+NEWS = f"IF(iteration = 1 OR {IS_EARLIER}, ({IS_EARLIER} AS is_earlier, sender.colour AS colour), NULL)"
+AWAITED = "IF(iteration = 1, nvl(earlier, 0), awaited - nvl(earlier, 0))"
+HAS_TURN = f"colour IS NULL AND {AWAITED} = 0"
 TAKEN = "array_union(taken, nvl(told, array()))"
 FIRST_FREE = f"array_min(array_except(sequence(0L, size({TAKEN})), {TAKEN}))"
 
@@ -14,20 +18,21 @@ GREEDY_COLOURING = VertexProgram(
     start={
         "neighbour_count": "0L",
         "colour": "bigint(NULL)",
-        "turn": "(xxhash64(id) AS draw, id)",
+        "awaited": "0L",
         "taken": "CAST(array() AS array<bigint>)",
-        "has_told": "false",
+        "has_news": "true",
     },
-    to_dst=NEWS,
-    to_src=NEWS,
-    aggregates={"heard": "count(*)", "next_turn": "min(message.turn)", "told": "collect_set(message.colour)"},
+    to_dst=NEWS.format("src", "dst"),
+    to_src=NEWS.format("dst", "src"),
+    aggregates={"heard": "count(*)", "earlier": "count_if(message.is_earlier)", "told": "collect_set(message.colour)"},
     update={
         "neighbour_count": "greatest(neighbour_count, heard)",
-        "colour": f"IF(colour IS NULL AND nvl(turn < next_turn, true), {FIRST_FREE}, colour)",
-        "taken": f"IF(colour IS NULL, {TAKEN}, array())",
-        "has_told": "colour IS NOT NULL",
+        "colour": f"IF({HAS_TURN}, {FIRST_FREE}, colour)",
+        "awaited": AWAITED,
+        "taken": f"IF({AWAITED} > 0, {TAKEN}, array())",
+        "has_news": HAS_TURN,
     },
-    halts="has_told",
+    halts="NOT has_news",
 )
 
 
@@ -38,6 +43,7 @@ def colour_vertices(graph: Graph, max_iterations: int = 10_000) -> DataFrame:
     goes as soon as its earlier neighbours have, so a chain of any length needs few iterations. A hub holds
     only the different colours around it. Raises :class:`NotConverged` rather than leave a vertex uncoloured.
     """
-    simple = Graph(graph.vertices.select("id"), graph.links())
+    kind = graph.vertices.schema["id"].dataType
+    simple = graph.ids_only().with_edges(graph.links().select(F.col("src").cast(kind), F.col("dst").cast(kind)))
     coloured = run_program(simple, GREEDY_COLOURING, max_iterations=max_iterations)
     return graph.annotate(coloured.select("id", "neighbour_count", "colour"))

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from edgeloom.graph import Graph, as_column
-from edgeloom.runtime.adjacency import Adjacency, receiver
+from edgeloom.runtime.adjacency import SHORT_STRIDE, Adjacency
 from edgeloom.runtime.snapshots import NotConverged, scoped
 
 Expression = Column | str
@@ -70,8 +70,8 @@ def run_program(
     :class:`NotConverged` at ``max_iterations`` rather than return an unfinished state.
 
     Every valid edge carries messages, also parallel ones and self-loops. Edges are laid out once with all
-    their columns, so select those you need first. An iteration shuffles only state and partly aggregated
-    messages, and its plan is the same however many came before. ``until`` costs a checkpoint per iteration.
+    their columns, so select those you need first. An iteration shuffles partly aggregated messages and leaves
+    the state in place. Plans do not grow from checkpoint to checkpoint; ``until`` costs one per iteration.
     """
     if program.halts is None and until is None and iterations is None:
         raise ValueError("Say when to stop: by the program's halts, by until, or by a number of iterations")
@@ -81,8 +81,8 @@ def run_program(
     start = graph.vertices.select("id", *(as_column(value).alias(name) for name, value in program.start.items()))
 
     with Adjacency(_channels(graph, program)) as adjacency:
-        if until is not None:
-            adjacency.stride = 1
+        # An iteration reads the state twice, so the plan doubles with each one up to the next checkpoint.
+        adjacency.stride = SHORT_STRIDE if until is None else 1
         numbers = count(1)
         final = adjacency.run(
             _with_votes(start, program),
@@ -109,20 +109,17 @@ def _with_votes(state: DataFrame, program: VertexProgram) -> DataFrame:
 
 
 def _iteration(state: DataFrame, program: VertexProgram, adjacency: Adjacency, number: int) -> DataFrame:
-    """One iteration, which reads the state once and changes nothing if no vertex is awake."""
-    senders = state.select("id", F.struct("id", *program.start).alias("sender"), "_is_awake")
-    rows = adjacency.send_and_keep(senders, F.col("_is_awake")).withColumn("iteration", F.lit(number))
+    """One iteration, which brings the mail to where the state lies and changes nothing if no vertex is awake."""
+    senders = state.where("_is_awake").select("id", F.struct("id", *program.start).alias("sender"))
+    rows = adjacency.send(senders).withColumn("iteration", F.lit(number))
     along, against = (F.lit(None) if sent is None else as_column(sent) for sent in (program.to_dst, program.to_src))
-    message = F.when(F.col("_is_along"), along).when(~F.col("_is_along"), against).alias("message")
-    rows = rows.select(receiver(), message, F.expr("IF(dst IS NULL, (sender, _is_awake), NULL) AS _own"))
-
-    # A vertex's own row is a group apart, so that even count(*) sees nothing but messages.
-    groups = rows.dropna("all", subset=["message", "_own"]).groupBy("id", F.isnull("_own").alias("_is_mail"))
+    message = F.when(F.col("_is_along"), along).otherwise(against).alias("message")
+    letters = rows.select(F.col("dst").alias("id"), message).dropna(subset=["message"])
     aggregates = (as_column(value).alias(name) for name, value in program.aggregates.items())
-    groups = groups.agg(F.first("_own").alias("_own"), F.struct(*aggregates).alias("_mail")).groupBy("id")
-    both = groups.agg(F.expr("first(_own, true) AS _own"), F.expr("first(IF(_is_mail, _mail, NULL), true) AS _mail"))
+    mail = letters.groupBy("id").agg(F.struct(*aggregates).alias("_mail"))
 
-    known = both.selectExpr("_own.sender.*", "_mail.*", "_own._is_awake OR _mail IS NOT NULL AS _is_due")
+    both = (state.dropDuplicates(["id"]) if number == 1 else state).join(mail.hint("merge"), "id", "left")
+    known = both.select("id", *program.start, "_mail.*", F.expr("_is_awake OR _mail IS NOT NULL AS _is_due"))
     updated = {
         name: F.when(F.col("_is_due"), as_column(value)).otherwise(F.col(name))
         for name, value in program.update.items()

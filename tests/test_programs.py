@@ -1,5 +1,6 @@
 from collections import Counter
 from dataclasses import replace
+from itertools import combinations
 
 import pytest
 from pyspark.sql import functions as F
@@ -12,7 +13,8 @@ from edgeloom.plans.social.queries import social_colouring
 from edgeloom.sources.dataset import social_graph
 from tests import brute_force
 from tests.comparison import assert_same_rows
-from tests.graphs import chain, friends, random_sample
+from tests.graphs import Sample, chain, friends, random_sample
+from tests.traffic import shuffled_by
 
 OFFER = "IF(edge.weight >= 0, sender.distance + edge.weight, NULL)"
 
@@ -100,3 +102,10 @@ def test_colours_are_those_of_one_greedy_pass_and_take_few_iterations(spark, sam
 
 def test_the_colours_of_the_social_graph(spark, small_data):
     assert_same_rows(social_colouring(spark, small_data), greedy_colours(social_graph(spark, small_data)))
+
+
+def test_vertices_at_rest_are_not_shuffled_while_a_clique_takes_its_turns(spark):
+    graph = Sample([*range(3000)], [(*pair, 1) for pair in combinations(range(12), 2)]).graph(spark)
+    traffic = shuffled_by(spark, lambda: colour_vertices(graph).collect())
+    assert sorted(traffic.result) == sorted(greedy_colours(graph))
+    assert traffic.rows < 10 * 3000
