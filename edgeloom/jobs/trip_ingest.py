@@ -5,6 +5,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from edgeloom.operators.tables import stack
 from edgeloom.runtime.skew import attach
 from edgeloom.runtime.snapshots import materialize, scoped
 from edgeloom.sources.batch_table import BatchTable
@@ -14,10 +15,10 @@ from edgeloom.sources.files import read_typed_csv
 STATUS = """
 CASE
     WHEN trip_id IS NULL OR logged_at IS NULL THEN 'missing_key'
-    WHEN logged_at < _latest THEN 'superseded'
+    WHEN _is_superseded THEN 'superseded'
     WHEN start_station IS NULL OR end_station IS NULL OR start_time IS NULL OR end_time IS NULL THEN 'missing_field'
     WHEN end_time < start_time THEN 'bad_time'
-    WHEN _start_listed IS NULL OR _end_listed IS NULL THEN 'unknown_station'
+    WHEN arrays_overlap(_unlisted, array(start_station, end_station)) THEN 'unknown_station'
     ELSE 'accepted'
 END
 """
@@ -62,16 +63,22 @@ def read_ingested(spark: SparkSession, output_dir: str) -> IngestedTrips:
 def classify_versions(trips: DataFrame, stations: DataFrame) -> DataFrame:
     """One row per ``trip_id`` and ``logged_at``, with its number of ``copies`` and the first ``status`` that applies.
 
-    Rows that lack either key are kept apart unless they are equal in every column.
+    Rows that lack either key are kept apart unless they are equal in every column. Later versions and station
+    names are looked up with just the keys, so whole rows are shuffled only once, together with the faults found.
     """
-    record = F.struct(*trips.columns)
-    keyless = F.when(F.col("trip_id").isNull() | F.col("logged_at").isNull(), record)
-    versions = trips.groupBy("trip_id", "logged_at", keyless).agg(F.min(record).alias("row"), F.expr("count(*) copies"))
-    latest = trips.groupBy("trip_id").agg(F.max("logged_at").alias("_latest"))
-    checked = attach(versions.select("row.*", "copies"), latest, "trip_id", "left")
-    names = stations.select("name", F.lit(True)).distinct()
-    for end in ("start", "end"):
-        checked = attach(checked, names.toDF(f"{end}_station", f"_{end}_listed"), f"{end}_station", "left")
+    keys = ["trip_id", "logged_at"]
+    record, has_keys = F.struct(*trips.columns), F.col("trip_id").isNotNull() & F.col("logged_at").isNotNull()
+    keyed = trips.where(has_keys)
+    logged = keyed.groupBy("trip_id").agg(F.min("logged_at").alias("first"), F.max("logged_at").alias("latest"))
+    superseded = attach(keyed.select(*keys), logged.where("first < latest"), "trip_id").where("logged_at < latest")
+    ends = keyed.selectExpr(*keys, "explode(array(start_station, end_station)) AS name").where("name IS NOT NULL")
+    unlisted = attach(ends, stations.select("name").distinct(), "name", "left_anti")
+
+    rows = trips.select(*keys, F.when(~has_keys, record).alias("keyless"), record.alias("row"))
+    versions = stack(rows, superseded.select(*keys, "latest"), unlisted).groupBy(*keys, "keyless")
+    faults = "count(latest) > 0 AS _is_superseded", "collect_set(name) AS _unlisted"
+    checked = versions.agg(F.min("row").alias("row"), F.count("row").alias("copies"), *map(F.expr, faults))
+    checked = checked.select("row.*", "copies", "_is_superseded", "_unlisted")
     return checked.select(*trips.columns, "copies", F.expr(STATUS).alias("status"))
 
 

@@ -61,9 +61,14 @@ def _joined_lines(spark: SparkSession, path: str, header: str) -> DataFrame:
         F.col("value").alias("record"),
         (F.regexp_count("value", F.lit('"')) % 2).alias("toggles"),
     )
+    ended = F.regexp_replace("record", r"\r\z", "")
+    is_header = F.lower(ended) == F.lower(F.lit(header))
+    if _are_plain(lines, is_header):
+        return lines.where(~is_header).select(ended.alias("record"))
+
     stored = materialize(lines, F.sum("toggles").alias("toggles"))
     records = _join_open_lines(stored.frame) if stored.metrics["toggles"] else stored.frame
-    records = records.withColumn("record", F.regexp_replace("record", r"\r\z", ""))
+    records = records.withColumn("record", ended)
 
     firsts = materialize(records.groupBy("file").agg(F.min(F.struct("place", "record")).alias("first"))).frame
     if other := firsts.where(F.lower("first.record") != F.lower(F.lit(header))).first():
@@ -71,6 +76,17 @@ def _joined_lines(spark: SparkSession, path: str, header: str) -> DataFrame:
     return attach(records, firsts, "file").where(F.col("place") != F.col("first.place"))
 
 
+def _are_plain(lines: DataFrame, is_header: Column) -> bool:
+    """Whether every line is a record, and the header is the first line of each file and no other.
+
+    Such lines need no lasting order, and thus no stored copy.
+    """
+    facts = "sum(toggles) AS toggles", "count(header) AS headers", "min(header) <=> min(place.line) AS is_headed"
+    marked = lines.withColumn("header", F.when(is_header, F.col("place.line")))
+    blocks = marked.groupBy("file", "place.block").agg(*map(F.expr, facts))
+    return blocks.where("toggles > 0 OR IF(block = 0, headers != 1 OR NOT is_headed, headers > 0)").isEmpty()
+
+
 def _join_open_lines(lines: DataFrame) -> DataFrame:
     """A line begins a record if the lines before it in its file hold an even number of quotes."""
     begins = "1 - (total - toggles) % 2 AS begins"

@@ -20,7 +20,8 @@ def read_csv(spark: SparkSession, path: str, *, infer_types: bool = False, multi
 
     A large file is read by many tasks. A record with an unclosed quote or the wrong number of fields
     fails the job, so none is lost or changed in silence; only blank lines are skipped. With
-    ``multiline``, quoted fields may hold line breaks, which stay as they are; that costs a stored copy.
+    ``multiline``, quoted fields may hold line breaks, which stay as they are. That costs a second pass,
+    and stored copies if a field does.
 
     Every column is text. With ``infer_types``, a second pass finds those that hold only numbers.
     """
