@@ -23,7 +23,10 @@ def embed_vertices(graph: Graph, dimensions: int = 32, iterations: int = 10, see
     draws = [(F.xxhash64(F.lit(f"{seed}:{axis}"), "id") / 2.0**63).alias(axis) for axis in axes]
     averages = [F.expr(f"sum({axis}) / count(*) AS {axis}") for axis in axes]
 
-    with Adjacency(both_ways(graph.links()), load=max(1, dimensions / 8)) as adjacency:
+    with Adjacency(both_ways(graph.links()), load=max(1, dimensions / 4)) as adjacency:
+        if not adjacency.is_light:
+            # A step shuffles a whole vector per edge, which stays on disk until the next checkpoint.
+            adjacency.stride = 1
 
         def step(vectors: DataFrame) -> DataFrame:
             return adjacency.send_and_keep(vectors).groupBy(receiver()).agg(*averages)

@@ -20,6 +20,8 @@ from edgeloom.runtime.storage import locate, scratch_path, shared_folder
 MIN_ROWS_PER_TASK = 25_000
 MAX_ROWS_PER_TASK = 4_000_000
 
+FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+
 # The snapshots that the innermost running operator has made.
 _scope: ContextVar[list["Snapshot"] | None] = ContextVar("snapshots", default=None)
 
@@ -100,17 +102,20 @@ def materialize(frame: DataFrame, *metrics: Column, free_shuffles: bool = False)
     spark = frame.sparkSession
     path = scratch_path(spark, "snapshot")
     if free_shuffles:
-        frame = with_settings(frame, {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"})
+        frame = with_settings(frame, FREE_SHUFFLES)
     observed, observation = _observe(frame, metrics)
     observed.write.parquet(path)
     return _register(Snapshot(spark.read.schema(frame.schema).parquet(path), observation.get, path))
 
 
 def pin(frame: DataFrame, partitions: int, *metrics: Column) -> Snapshot:
-    """Checkpoint ``frame`` so that it keeps its hash partitioning, and later steps need not shuffle it."""
+    """Checkpoint ``frame`` so that it keeps its hash partitioning, and later steps need not shuffle it.
+
+    The shuffle files behind it go as soon as it is written, so a loop's disk does not grow with its steps.
+    """
     spark = frame.sparkSession
     shared_folder(spark)
-    observed, observation = _observe(with_fixed_layout(frame, partitions), metrics)
+    observed, observation = _observe(with_settings(frame, _fixed_layout(partitions) | FREE_SHUFFLES), metrics)
     stored = in_session(observed.checkpoint(), spark)
     return _register(Snapshot(stored, observation.get, stored._jdf.logicalPlan().rdd().getCheckpointFile().get()))
 
@@ -120,13 +125,7 @@ def with_fixed_layout(frame: DataFrame, partitions: int) -> DataFrame:
 
     Adaptive execution would hide that partitioning from a checkpoint or cache, so it is off too.
     """
-    settings = {
-        "spark.sql.adaptive.enabled": "false",
-        "spark.sql.shuffle.partitions": str(partitions),
-        # Chained steps then share one generated class instead of compiling one each.
-        "spark.sql.codegen.useIdInClassName": "false",
-    }
-    return with_settings(frame, settings)
+    return with_settings(frame, _fixed_layout(partitions))
 
 
 def with_settings(frame: DataFrame, settings: Mapping[str, str]) -> DataFrame:
@@ -156,7 +155,16 @@ def iterate(state: Snapshot, step: Callable[[Snapshot], Snapshot], until: Callab
     return state
 
 
-@lru_cache(maxsize=16)
+def _fixed_layout(partitions: int) -> dict[str, str]:
+    return {
+        "spark.sql.adaptive.enabled": "false",
+        "spark.sql.shuffle.partitions": str(partitions),
+        # Chained steps then share one generated class instead of compiling one each.
+        "spark.sql.codegen.useIdInClassName": "false",
+    }
+
+
+@lru_cache(maxsize=32)
 def _private_session(spark: SparkSession, inherited: int, settings: tuple[tuple[str, str], ...]) -> SparkSession:
     """A copy of the session, reused with its compiled code until the original's settings change."""
     session = SparkSession(spark.sparkContext, spark._jsparkSession.cloneSession())

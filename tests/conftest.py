@@ -1,4 +1,6 @@
 import os
+from contextlib import suppress
+from pathlib import Path
 
 import pytest
 
@@ -79,6 +81,22 @@ def new_snapshots(spark):
     return lambda: {f"{folder}/{name}" for name in child_names(spark, folder) if name not in before}
 
 
+@pytest.fixture
+def new_shuffle_bytes(spark):
+    """Gives the size of the shuffle files that have been written since the test began and are still on disk."""
+    folders = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().localDirsString()
+
+    def sizes():
+        found = {}
+        for path in (path for folder in folders for path in Path(folder).glob("*/shuffle_*.data")):
+            with suppress(FileNotFoundError):
+                found[path] = path.stat().st_size
+        return found
+
+    before = sizes()
+    return lambda: sum(size for path, size in sizes().items() if path not in before)
+
+
 @pytest.fixture
 def tiny_tasks(monkeypatch):
     """Shrink the size limits, so that a few dozen rows take the code paths for hubs, tiles and many tasks."""
