@@ -92,30 +92,34 @@ def _labels(arcs: DataFrame, trees: DataFrame) -> DataFrame:
     numbered = materialize(numbered.selectExpr("unit", "first", "last", "src = parent AS is_in_tree")).frame
 
     own = subtrees.selectExpr("first AS unit", "first", "last")
-    labels = _outermost(own.union(numbered.where("NOT is_in_tree").drop("is_in_tree")))
+
+    def foreign(rows: DataFrame) -> DataFrame:
+        """The intervals outside their unit's own subtree. Only these few go through the steps."""
+        bounded = attach(rows.toDF(*own.columns), own.selectExpr("unit", "last AS end"), "unit")
+        return bounded.where("first NOT BETWEEN unit AND end").drop("end")
 
     def add(more: DataFrame) -> Snapshot:
-        longer = _outermost(labels.frame.union(more))
+        longer = _outermost(labels.frame.union(foreign(more)))
         labels.discard()
         return longer
 
-    if labels.metrics["foreign"]:
+    labels = _outermost(foreign(numbered.where("NOT is_in_tree").drop("is_in_tree")))
+    if labels.rows:
         for jump in Forest(numbered.where("is_in_tree").selectExpr("first AS id", "unit AS parent")).jumps:
-            lifted = labels.frame.where("first != unit").join(jump.toDF("unit", "up"), "unit")
-            labels = add(lifted.select("up", "first", "last"))
+            labels = add(labels.frame.join(jump.toDF("unit", "up"), "unit").select("up", "first", "last"))
     covered = None
-    while labels.metrics["foreign"] and covered != labels.metrics["covered"]:
-        covered, foreign = labels.metrics["covered"], labels.frame.where("first != unit")
-        onward = balanced_join(foreign.selectExpr("unit AS holder", "first AS unit"), foreign, ["unit"])
+    while labels.rows and covered != labels.metrics["covered"]:
+        covered = labels.metrics["covered"]
+        onward = balanced_join(labels.frame.selectExpr("unit AS holder", "first AS unit"), labels.frame, ["unit"])
         labels = add(onward.select("holder", "first", "last"))
-    return labels.frame
+    return own.union(labels.frame)
 
 
 def _outermost(labels: DataFrame) -> Snapshot:
     """Store the intervals that lie in no other of their unit. Two subtrees are either nested or apart."""
     kept = fold_earlier(labels.distinct(), ["unit"], "first", last=F.max).where("nvl(earlier_last < first, true)")
-    sums = F.expr("count_if(first != unit) AS foreign"), F.expr("sum(CAST(last - first + 1 AS decimal(28))) AS covered")
-    return materialize(kept.select("unit", "first", "last"), *sums)
+    covered = F.expr("sum(CAST(last - first + 1 AS decimal(28))) AS covered")
+    return materialize(kept.select("unit", "first", "last"), covered)
 
 
 def _with_cover(questions: DataFrame, intervals: DataFrame) -> DataFrame:
