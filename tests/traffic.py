@@ -19,5 +19,7 @@ def shuffled_by(spark: SparkSession, work: Callable[[], object]) -> Traffic:
     result = work()
     context.listenerBus().waitUntilEmpty()
     jobs = map(spark.sparkContext.statusTracker().getJobInfo, range(first, context.dagScheduler().numTotalJobs()))
-    stages = [context.statusStore().lastStageAttempt(id) for id in {id for job in jobs if job for id in job.stageIds}]
+    # A long session forgets its skipped stages at once.
+    known = filter(spark.sparkContext.statusTracker().getStageInfo, {id for job in jobs if job for id in job.stageIds})
+    stages = [context.statusStore().lastStageAttempt(id) for id in known]
     return Traffic(result, sum(s.shuffleWriteRecords() for s in stages), sum(s.shuffleWriteBytes() for s in stages))
