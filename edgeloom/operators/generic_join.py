@@ -23,10 +23,9 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from edgeloom.graph import Condition
 from edgeloom.operators.ordering import fold_earlier
 from edgeloom.operators.tables import stack
-from edgeloom.runtime.skew import attach, balanced_join
+from edgeloom.runtime.skew import attach, balanced_join, fits_one_tile
 from edgeloom.runtime.snapshots import Snapshot, materialize, partitions_for
 
 # A pattern's edges, each as the positions of its two vertices and the kind of arc that it takes, all counted from 0.
@@ -39,6 +38,12 @@ VERTEX_FACTS = (
     "bool_or(kind = {0} AND is_loop) AS has_loop_{0}",
 )
 
+ASKED_FACTS = (
+    "nvl(sum(double(shortest)), 0) AS proposals",
+    "nvl(sum(IF(by_arrays, 0, double(shortest))), 0) AS row_proposals",
+    "nvl(max(IF(by_arrays, 0, size(lists))), 0) AS most_lists",
+)
+
 BEYOND_ALL_NUMBERS = 2**63 - 1
 # A list with at most so many members is short, and may travel as one array.
 MAX_SHORT_LIST = 256
@@ -97,11 +102,11 @@ class _Intersections(NamedTuple):
 
     asked: DataFrame
     answers: DataFrame
-    proposals: float
+    most_per_question: float
 
     def extended(self, names: list[str]) -> DataFrame:
         """Each partial match with each of its next vertices."""
-        joined = balanced_join(self.asked, self.answers, ["lists"], self.proposals)
+        joined = balanced_join(self.asked, self.answers, ["lists"], self.most_per_question)
         return joined.selectExpr(*(f"IF(next = '{name}', member, {name}) AS {name}" for name in names))
 
     def tallies(self, pattern: NumberedPattern) -> DataFrame:
@@ -140,14 +145,14 @@ class AdjacencyLists:
         for end, name in (("src", "tail"), ("dst", "head")):
             arcs = attach(arcs, vertices.select("id", record).toDF(end, name), end)
         self._arcs = materialize(arcs.select("kind", "tail", "head")).frame
-        successors = f"({self._list('tail', 'kind')} AS list, head AS member)"
-        predecessors = f"({self._list('head', 'kind')} + 1 AS list, tail AS member)"
-        self._lists = self._arcs.selectExpr(f"inline(array({successors}, {predecessors}))")
+        outs, ins = (", ".join(f"{fact}_{kind}" for kind in range(len(kinds))) for fact in ("tail.outs", "head.ins"))
+        successors = f"({self._list('tail', 'kind')} AS list, head AS member, array({outs})[kind] AS size)"
+        predecessors = f"({self._list('head', 'kind')} + 1 AS list, tail AS member, array({ins})[kind] AS size)"
+        entries = self._arcs.selectExpr(f"inline(array({successors}, {predecessors}))")
+        self._lists = entries.drop("size")
 
-        entries = self._lists.select("list", "member.number")
-        long = entries.groupBy("list").count().where(F.col("count") > MAX_SHORT_LIST).select("list")
-        short = attach(entries, long, "list", "left_anti").groupBy("list")
-        self._short_lists = short.agg(F.expr("sort_array(collect_list(number)) AS own"))
+        short = entries.where(F.col("size") <= MAX_SHORT_LIST).groupBy("list")
+        self._short_lists = short.agg(F.expr("sort_array(collect_list(member.number)) AS own"))
 
     def match(self, pattern: NumberedPattern) -> DataFrame:
         """Every match, as the numbers of its vertices."""
@@ -158,14 +163,12 @@ class AdjacencyLists:
         names = pattern.names
         if len(names) <= 2:
             return self.match(pattern).groupBy("v0").count()
-        matched = len(names) - 1
-        asked = self._ask(self._grown(pattern, matched), pattern)
         inspected = sorted({f"v{end}" for src, dst, _ in (*pattern.loops, *pattern.absent) for end in (src, dst)})
         is_listed = F.col("next").isin(inspected)
-        is_short = ~is_listed & F.col("is_short")
-        last = self._intersect(asked, pattern, matched, ~is_short)
+        asked = self._ask(self._grown(pattern, len(names) - 1), pattern, by_arrays=~is_listed & F.col("is_short"))
+        last = self._intersect(asked)
         tallies = last._replace(asked=last.asked.where(~is_listed)).tallies(pattern)
-        tallies = tallies.union(self._short_tallies(asked, is_short, pattern))
+        tallies = tallies.union(self._short_tallies(asked, pattern))
         if inspected:
             listed = last._replace(asked=last.asked.where(is_listed)).extended(names)
             tallies = tallies.union(self._accepted(listed, pattern).selectExpr("v0", "1L"))
@@ -180,8 +183,8 @@ class AdjacencyLists:
             if {src, dst} == first.keys():
                 arcs = arcs.join(self._of_kind(kind).toDF(first[src], first[dst]), ["tail", "head"], "left_semi")
         rows = arcs.selectExpr(*(f"{first.get(name, 'IF(false, tail, NULL)')} AS {name}" for name in names))
-        for matched in range(2, size):
-            rows = self._intersect(self._ask(rows, pattern), pattern, matched).extended(names)
+        for _ in range(2, size):
+            rows = self._intersect(self._ask(rows, pattern, by_arrays=F.lit(False))).extended(names)
         return rows
 
     def _accepted(self, rows: DataFrame, pattern: NumberedPattern) -> DataFrame:
@@ -199,16 +202,21 @@ class AdjacencyLists:
         """The name of a vertex's list of successors of a kind. That of its predecessors is the number after."""
         return f"{self._lists_per_vertex} * {vertex}.number + 2 * {kind}"
 
-    def _ask(self, rows: DataFrame, pattern: NumberedPattern) -> Snapshot:
-        """Choose one more vertex for every row: of those that are still null, the one with the shortest list."""
+    def _ask(self, rows: DataFrame, pattern: NumberedPattern, by_arrays: Column) -> Snapshot:
+        """Choose one more vertex for every row: of those that are still null, the one with the shortest list.
+
+        Rows to be answered ``by_arrays`` are stored apart, so the passes over the others skip them.
+        """
         choice = F.least(*(self._question(name, pattern.edges) for name in pattern.names))
         asked = rows.where(pattern.is_allowed).select("*", F.inline(F.array(choice))).where("shortest > 0")
-        return materialize(asked, F.expr("nvl(sum(double(shortest)), 0) AS proposals"), free_shuffles=True)
+        asked = asked.withColumn("by_arrays", by_arrays).drop("is_short")
+        return materialize(asked, *map(F.expr, ASKED_FACTS), free_shuffles=True, split_by="by_arrays")
 
-    def _short_tallies(self, asked: Snapshot, is_short: Column, pattern: NumberedPattern) -> DataFrame:
+    def _short_tallies(self, asked: Snapshot, pattern: NumberedPattern) -> DataFrame:
         """Rows of ``v0`` and the ``count`` of its endings, for those that have asked only short lists."""
         tasks = partitions_for(asked.frame.sparkSession, asked.metrics["proposals"])
-        rows = _with_room(asked.frame.where(is_short), pattern).withColumn("members", F.lit(None).cast("array<long>"))
+        rows = _with_room(asked.frame.where("by_arrays"), pattern)
+        rows = rows.withColumn("members", F.lit(None).cast("array<long>"))
         arrays = self._short_lists.repartition(tasks, "list").hint("merge")
         for place in range(_most_lists(pattern.edges, pattern.names, len(pattern.names) - 1)):
             rows = rows.withColumn("list", F.expr(f"nvl(get(lists, {place}), lists[0])")).repartition(tasks, "list")
@@ -218,19 +226,18 @@ class AdjacencyLists:
         members = f"array_except({members}, taken)" if pattern.distinct else members
         return rows.selectExpr("v0", f"bigint(size({members})) AS count")
 
-    def _intersect(
-        self, asked: Snapshot, pattern: NumberedPattern, matched: int, chosen: Condition = "true"
-    ) -> _Intersections:
-        """Find the members for the ``chosen`` rows, one row each."""
-        rows, proposals = asked.frame.where(chosen), asked.metrics["proposals"]
+    def _intersect(self, asked: Snapshot) -> _Intersections:
+        """Find the members, one row each, for the rows that are not answered by arrays."""
+        rows = asked.frame.where("NOT by_arrays")
+        most_per_list, most_per_question = _most_proposals(rows, asked.metrics["row_proposals"])
         questions = rows.select("lists").distinct().withColumn("list", F.col("lists")[0])
-        members = balanced_join(questions, self._lists, ["list"], proposals)
+        members = balanced_join(questions, self._lists, ["list"], most_per_list)
         entries = self._lists.selectExpr("list", "member.number")
-        for place in range(1, _most_lists(pattern.edges, pattern.names, matched)):
+        for place in range(1, asked.metrics["most_lists"]):
             confirming = {"list": F.expr(f"nvl(get(lists, {place}), list)"), "number": F.col("member.number")}
             members = members.withColumns(confirming).join(entries, list(confirming), "left_semi")
         answers = materialize(members.select("lists", "member"), free_shuffles=True).frame
-        return _Intersections(rows.drop("shortest", "is_short"), answers, proposals)
+        return _Intersections(rows.drop("shortest", "by_arrays"), answers, most_per_question)
 
     def _question(self, name: str, edges: NamedEdges) -> Column:
         """The ``lists`` that a vertex must be in, the ``shortest`` first; null if it is matched or no neighbour is."""
@@ -238,10 +245,23 @@ class AdjacencyLists:
         before = [(f"{dst}.ins_{kind}", f"{self._list(dst, kind)} + 1") for src, dst, kind in edges if src == name]
         lists = ", ".join(f"({size} AS size, {own} AS list)" for size, own in after + before)
         known = F.expr(f"sort_array(filter(array({lists}), own -> own.list IS NOT NULL))")
-        question = F.struct(known[0]["size"].alias("shortest"), F.lit(name).alias("next"), known["list"].alias("lists"))
-        longest = F.greatest(F.lit(0), *(size for size, _ in after + before))
-        question = question.withField("is_short", longest <= MAX_SHORT_LIST)
-        return F.when(F.col(name).isNull() & (F.size(known) > 0), question)
+        sizes = [size for size, _ in after + before]
+        shortest, is_short = F.least(F.lit(None), *sizes), F.greatest(F.lit(0), *sizes) <= MAX_SHORT_LIST
+        question = {"shortest": shortest, "next": F.lit(name), "lists": known["list"], "is_short": is_short}
+        is_open = F.col(name).isNull() & shortest.isNotNull()
+        return F.when(is_open, F.struct(*(value.alias(field) for field, value in question.items())))
+
+
+def _most_proposals(asked: DataFrame, total: float) -> tuple[float, float]:
+    """The most members that one list proposes to different questions, and that the rows with one question can get.
+
+    The rows know the size of their shortest list, so neither the lists nor the answers have to be counted.
+    """
+    if fits_one_tile(total):
+        return total, total
+    questions = asked.groupBy("lists", "shortest").agg(F.expr("sum(double(shortest)) AS per_question"))
+    per_list = F.expr("sum(double(shortest)) AS per_list"), F.expr("max(per_question) AS per_question")
+    return questions.groupBy(F.col("lists")[0]).agg(*per_list).agg(F.max("per_list"), F.max("per_question")).first()
 
 
 def _with_room(asked: DataFrame, pattern: NumberedPattern) -> DataFrame:

@@ -185,3 +185,32 @@ def test_short_and_long_lists_add_up_to_the_same_counts(spark, monkeypatch):
     found = {name: {*narrowed_matches(sample, own, True)} for name, own in motifs.items()}
     expected = [(name, first, sum(ids[0] == first for ids in found[name])) for name in motifs for first in sample.ids]
     assert_same_rows(count_matches(sample.graph(spark), motifs), expected)
+
+
+def test_partial_matches_with_short_lists_are_read_once(spark):
+    size = 40
+    graph = Sample([*range(size)], [(*pair, 1) for pair in permutations(range(size), 2)]).graph(spark)
+    traffic = shuffled_by(spark, lambda: count_matches(graph, {"ring": RING}).collect())
+    assert sorted(traffic.result) == [("ring", vertex, 39 * 38 * 37) for vertex in range(size)]
+    paths = size * 39 * 38
+    assert paths <= traffic.rows_read < 1.5 * paths
+
+
+@pytest.mark.parametrize("pairs_per_tile, is_tiled", [(200, False), (10, True)])
+def test_join_keys_are_counted_only_if_one_may_need_tiles(spark, monkeypatch, stored_plans, pairs_per_tile, is_tiled):
+    monkeypatch.setattr("edgeloom.runtime.skew.PAIRS_PER_TILE", pairs_per_tile)
+    edges = [(*pair, 1) for first in range(0, 100, 5) for pair in permutations(range(first, first + 5), 2)]
+    counts = count_matches(Sample([*range(100)], edges).graph(spark), {"ring": RING})
+    assert_same_rows(counts, [("ring", vertex, 4 * 3 * 2) for vertex in range(100)])
+    assert any("_left_bands" in plan for plan in stored_plans(counts)) == is_tiled
+
+
+@pytest.mark.parametrize("short_list", [0, 256])
+def test_null_repeated_and_unknown_ends_count_for_nothing(spark, monkeypatch, short_list):
+    monkeypatch.setattr(generic_join, "MAX_SHORT_LIST", short_list)
+    vertices = spark.createDataFrame(zip([*"abcdda", "", None]), "id string")
+    edges = [*["ab", "bc", "cd", "da"] * 2, "aa", "bx", "xd", ("b", None), (None, "d"), (None, None)]
+    graph = Graph(vertices, spark.createDataFrame(map(tuple, edges), "src string, dst string"))
+    assert_same_rows(count_matches(graph, {"ring": RING}), [("ring", id, len(id)) for id in [*"abcd", ""]])
+    without_edges = count_matches(graph.filter_edges("false"), {"ring": RING})
+    assert_same_rows(without_edges, [("ring", id, 0) for id in [*"abcd", ""]])

@@ -1,4 +1,4 @@
-"""How much a piece of work shuffles, from the metrics of its stages."""
+"""How much a piece of work reads and shuffles, from the metrics of its stages."""
 
 from collections.abc import Callable
 from typing import NamedTuple
@@ -10,10 +10,11 @@ class Traffic(NamedTuple):
     result: object
     rows: int
     bytes: int
+    rows_read: int
 
 
 def shuffled_by(spark: SparkSession, work: Callable[[], object]) -> Traffic:
-    """The result of ``work``, with the rows and bytes that it wrote to shuffles."""
+    """The result of ``work``, with the rows and bytes that it wrote to shuffles and the rows it read from files."""
     context = spark.sparkContext._jsc.sc()
     first = context.dagScheduler().numTotalJobs()
     result = work()
@@ -22,4 +23,5 @@ def shuffled_by(spark: SparkSession, work: Callable[[], object]) -> Traffic:
     # A long session forgets its skipped stages at once.
     known = filter(spark.sparkContext.statusTracker().getStageInfo, {id for job in jobs if job for id in job.stageIds})
     stages = [context.statusStore().lastStageAttempt(id) for id in known]
-    return Traffic(result, sum(s.shuffleWriteRecords() for s in stages), sum(s.shuffleWriteBytes() for s in stages))
+    shuffled = sum(s.shuffleWriteRecords() for s in stages), sum(s.shuffleWriteBytes() for s in stages)
+    return Traffic(result, *shuffled, sum(s.inputRecords() for s in stages))
