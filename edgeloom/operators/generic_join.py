station_pattern_counts: read partial matches and their answers less often

Symptom: Counting closed patterns read 16 rows for every trip, mostly from its own intermediate tables.
Evidence: Partial matches with long lists were scanned twice for their counts and grouped twice for their questions, and each step stored its answers even when a single join read them.
Fix: One join looks up an intersection's size and its taken members, the questions are grouped once, and answers are stored only when they are read more than once.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 3760 -> 3817 s, shuffle 16.08 -> 14.39 GB, spill 0.00 -> 0.00 GB, read 7.01 -> 3.52 GB, longest task 32 -> 34 s, peak JVM execution memory of a task 541 -> 503 MB; at 6 GB of input CPU 19755 -> 18754 s, shuffle 102.55 -> 98.23 GB, spill 6.70 -> 7.44 GB, read 40.87 -> 23.64 GB, longest task 88 -> 86 s, peak JVM execution memory of a task 1343 -> 1343 MB; with hot keys, at 1 GB of input CPU 3476 -> 3354 s, shuffle 16.08 -> 14.40 GB, spill 0.00 -> 0.00 GB, read 7.01 -> 3.52 GB, longest task 38 -> 32 s, peak JVM execution memory of a task 541 -> 503 MB.

@@ -45,6 +45,8 @@ ASKED_FACTS = (
 )
 
 BEYOND_ALL_NUMBERS = 2**63 - 1
+# In place of a member's number, this stands for all members.
+WHOLE_LIST = "-1L"
 # A list with at most so many members is short, and may travel as one array.
 MAX_SHORT_LIST = 256
 
@@ -104,6 +106,10 @@ class _Intersections(NamedTuple):
     answers: DataFrame
     most_per_question: float
 
+    def stored(self) -> "_Intersections":
+        """The same, for a plan that reads the answers more than once."""
+        return self._replace(answers=materialize(self.answers, free_shuffles=True).frame)
+
     def extended(self, names: list[str]) -> DataFrame:
         """Each partial match with each of its next vertices."""
         joined = balanced_join(self.asked, self.answers, ["lists"], self.most_per_question)
@@ -113,10 +119,9 @@ class _Intersections(NamedTuple):
         """Rows of ``v0`` and a signed ``count``, which add up to the endings that the order and ``distinct`` allow."""
         rows = _with_room(self.asked, pattern)
         members = self.answers.select("lists", "member.number")
-        if pattern.ascending:
-            found = _members_between(rows, members)
-        else:
-            found = attach(rows, members.groupBy("lists").count(), "lists").select("v0", "count")
+        if not pattern.ascending:
+            return _members_left(rows, members, pattern.distinct)
+        found = _members_between(rows, members)
         if not pattern.distinct:
             return found
         taken = rows.select("v0", "lists", F.explode("taken").alias("number")).where("number IS NOT NULL")
@@ -166,7 +171,7 @@ class AdjacencyLists:
         inspected = sorted({f"v{end}" for src, dst, _ in (*pattern.loops, *pattern.absent) for end in (src, dst)})
         is_listed = F.col("next").isin(inspected)
         asked = self._ask(self._grown(pattern, len(names) - 1), pattern, by_arrays=~is_listed & F.col("is_short"))
-        last = self._intersect(asked)
+        last = self._intersect(asked).stored()
         tallies = last._replace(asked=last.asked.where(~is_listed)).tallies(pattern)
         tallies = tallies.union(self._short_tallies(asked, pattern))
         if inspected:
@@ -184,7 +189,9 @@ class AdjacencyLists:
                 arcs = arcs.join(self._of_kind(kind).toDF(first[src], first[dst]), ["tail", "head"], "left_semi")
         rows = arcs.selectExpr(*(f"{first.get(name, 'IF(false, tail, NULL)')} AS {name}" for name in names))
         for _ in range(2, size):
-            rows = self._intersect(self._ask(rows, pattern, by_arrays=F.lit(False))).extended(names)
+            step = self._intersect(self._ask(rows, pattern, by_arrays=F.lit(False)))
+            # Only a join that is cut into tiles reads the answers more than once.
+            rows = (step if fits_one_tile(step.most_per_question) else step.stored()).extended(names)
         return rows
 
     def _accepted(self, rows: DataFrame, pattern: NumberedPattern) -> DataFrame:
@@ -229,15 +236,13 @@ class AdjacencyLists:
     def _intersect(self, asked: Snapshot) -> _Intersections:
         """Find the members, one row each, for the rows that are not answered by arrays."""
         rows = asked.frame.where("NOT by_arrays")
-        most_per_list, most_per_question = _most_proposals(rows, asked.metrics["row_proposals"])
-        questions = rows.select("lists").distinct().withColumn("list", F.col("lists")[0])
-        members = balanced_join(questions, self._lists, ["list"], most_per_list)
+        questions, most_per_list, most_per_question = _questions(rows, asked.metrics["row_proposals"])
+        members = balanced_join(questions.selectExpr("lists", "lists[0] AS list"), self._lists, ["list"], most_per_list)
         entries = self._lists.selectExpr("list", "member.number")
         for place in range(1, asked.metrics["most_lists"]):
             confirming = {"list": F.expr(f"nvl(get(lists, {place}), list)"), "number": F.col("member.number")}
             members = members.withColumns(confirming).join(entries, list(confirming), "left_semi")
-        answers = materialize(members.select("lists", "member"), free_shuffles=True).frame
-        return _Intersections(rows.drop("shortest", "by_arrays"), answers, most_per_question)
+        return _Intersections(rows.drop("shortest", "by_arrays"), members.select("lists", "member"), most_per_question)
 
     def _question(self, name: str, edges: NamedEdges) -> Column:
         """The ``lists`` that a vertex must be in, the ``shortest`` first; null if it is matched or no neighbour is."""
@@ -252,16 +257,17 @@ class AdjacencyLists:
         return F.when(is_open, F.struct(*(value.alias(field) for field, value in question.items())))
 
 
-def _most_proposals(asked: DataFrame, total: float) -> tuple[float, float]:
-    """The most members that one list proposes to different questions, and that the rows with one question can get.
+def _questions(asked: DataFrame, total: float) -> tuple[DataFrame, float, float]:
+    """The different ``lists`` asked, the most members one list proposes to them, and the most one's rows can get.
 
     The rows know the size of their shortest list, so neither the lists nor the answers have to be counted.
     """
     if fits_one_tile(total):
-        return total, total
+        return asked.select("lists").distinct(), total, total
     questions = asked.groupBy("lists", "shortest").agg(F.expr("sum(double(shortest)) AS per_question"))
-    per_list = F.expr("sum(double(shortest)) AS per_list"), F.expr("max(per_question) AS per_question")
-    return questions.groupBy(F.col("lists")[0]).agg(*per_list).agg(F.max("per_list"), F.max("per_question")).first()
+    stored = materialize(questions, F.max("per_question").alias("most"), free_shuffles=True)
+    per_list = stored.frame.groupBy(F.col("lists")[0]).agg(F.expr("sum(double(shortest)) AS proposals"))
+    return stored.frame, per_list.agg(F.max("proposals")).first()[0], stored.metrics["most"]
 
 
 def _with_room(asked: DataFrame, pattern: NumberedPattern) -> DataFrame:
@@ -270,6 +276,19 @@ def _with_room(asked: DataFrame, pattern: NumberedPattern) -> DataFrame:
     return asked.select(F.expr("v0.number AS v0"), "lists", room.alias("room")).select("v0", "lists", "room.*")
 
 
+def _members_left(rows: DataFrame, members: DataFrame, distinct: bool) -> DataFrame:
+    """For each row's ``v0``, the ``count`` of its lists' members, and if ``distinct``, minus one for each it has taken.
+
+    One join looks up both, so the rows are read once.
+    """
+    sizes = members.groupBy("lists").count()
+    if not distinct:
+        return attach(rows, sizes, "lists").select("v0", "count")
+    wanted = rows.selectExpr("v0", "lists", f"explode(array_append(taken, {WHOLE_LIST})) AS number")
+    worth = members.selectExpr("*", "-1L AS count").union(sizes.selectExpr("lists", WHOLE_LIST, "count"))
+    return wanted.where("number IS NOT NULL").join(worth, ["lists", "number"]).select("v0", "count")
+
+
 def _members_between(rows: DataFrame, members: DataFrame) -> DataFrame:
     """For each row's ``v0``, a ``count`` of its lists' members below ``high``, and minus that of those below ``low``.
 

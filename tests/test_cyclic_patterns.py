@@ -196,6 +196,17 @@ def test_partial_matches_with_short_lists_are_read_once(spark):
     assert paths <= traffic.rows_read < 1.5 * paths
 
 
+def test_long_lists_are_looked_up_in_one_pass_and_only_the_last_answers_are_stored(spark, monkeypatch, stored_plans):
+    monkeypatch.setattr(generic_join, "MAX_SHORT_LIST", 0)
+    graph = Sample([*range(6)], [(*pair, 1) for pair in permutations(range(6), 2)]).graph(spark)
+    counts = count_matches(graph, {"ring": RING})
+    *snapshots, result = stored_plans(counts)
+    assert result.count("NOT by_arrays") == 1
+    # The arcs, the vertices, the numbered arcs, the partial matches of two steps, and the answers of the last.
+    assert len(snapshots) == 6
+    assert_same_rows(counts, [("ring", vertex, 5 * 4 * 3) for vertex in range(6)])
+
+
 @pytest.mark.parametrize("pairs_per_tile, is_tiled", [(200, False), (10, True)])
 def test_join_keys_are_counted_only_if_one_may_need_tiles(spark, monkeypatch, stored_plans, pairs_per_tile, is_tiled):
     monkeypatch.setattr("edgeloom.runtime.skew.PAIRS_PER_TILE", pairs_per_tile)
