@@ -42,13 +42,14 @@ def ingest_trips(
     ``csv_options`` go to ``files.read_typed_csv``.
     """
     trips = materialize(read_typed_csv(spark, trips_path, SCHEMAS["trips"], **csv_options))
-    versions = materialize(classify_versions(trips.frame, stations))
+    classified = classify_versions(trips.frame, stations).withColumn("is_accepted", F.col("status") == "accepted")
+    versions = materialize(classified, split_by="is_accepted").frame
     trips.discard()
 
     edges, quarantine = _tables(spark, output_dir)
     batch = 1 + max(table.last_batch or 0 for table in (edges, quarantine))
-    accepted = versions.frame.where("status = 'accepted'").drop("status")
-    quarantine.replace(versions.frame.where("status != 'accepted'"), batch)
+    accepted = versions.where("is_accepted").drop("is_accepted", "status")
+    quarantine.replace(versions.where("NOT is_accepted").drop("is_accepted"), batch)
     edges.replace(accepted.withColumnsRenamed({"start_station": "src", "end_station": "dst"}), batch)
     return read_ingested(spark, output_dir)
 
@@ -68,19 +69,28 @@ def classify_versions(trips: DataFrame, stations: DataFrame) -> DataFrame:
     """
     keys = ["trip_id", "logged_at"]
     record, has_keys = F.struct(*trips.columns), F.col("trip_id").isNotNull() & F.col("logged_at").isNotNull()
-    keyed = trips.where(has_keys)
-    logged = keyed.groupBy("trip_id").agg(F.min("logged_at").alias("first"), F.max("logged_at").alias("latest"))
-    superseded = attach(keyed.select(*keys), logged.where("first < latest"), "trip_id").where("logged_at < latest")
-    ends = keyed.selectExpr(*keys, "explode(array(start_station, end_station)) AS name").where("name IS NOT NULL")
-    unlisted = attach(ends, stations.select("name").distinct(), "name", "left_anti")
-
     rows = trips.select(*keys, F.when(~has_keys, record).alias("keyless"), record.alias("row"))
-    versions = stack(rows, superseded.select(*keys, "latest"), unlisted).groupBy(*keys, "keyless")
+    versions = stack(rows, _faults(trips.where(has_keys), stations)).groupBy(*keys, "keyless")
     faults = "count(latest) > 0 AS _is_superseded", "collect_set(name) AS _unlisted"
     checked = versions.agg(F.min("row").alias("row"), F.count("row").alias("copies"), *map(F.expr, faults))
     checked = checked.select("row.*", "copies", "_is_superseded", "_unlisted")
     return checked.select(*trips.columns, "copies", F.expr(STATUS).alias("status"))
 
 
+def _faults(trips: DataFrame, stations: DataFrame) -> DataFrame:
+    """The keys of versions with a later ``latest`` one or an unlisted station ``name``; one pass looks up both."""
+    keys = ["trip_id", "logged_at"]
+    listed = stations.select("name").distinct().withColumn("is_listed", F.lit(True))
+    # The first end stands for the version, so the second goes on only if it has a name that is not listed.
+    ends = trips.selectExpr(*keys, "posexplode(array(start_station, end_station)) AS (end, name)")
+    ends = attach(ends.where("end = 0 OR name IS NOT NULL"), listed, "name", "left")
+    ends = ends.where("end = 0 OR is_listed IS NULL").selectExpr(*keys, "IF(is_listed, NULL, name) AS name")
+
+    logged = trips.groupBy("trip_id").agg(F.min("logged_at").alias("first"), F.max("logged_at").alias("latest"))
+    found = attach(ends, logged.where("first < latest").drop("first"), "trip_id", "left")
+    found = found.selectExpr(*keys, "IF(logged_at < latest, latest, NULL) AS latest", "name")
+    return found.where("latest IS NOT NULL OR name IS NOT NULL")
+
+
 def _tables(spark: SparkSession, output_dir: str) -> tuple[BatchTable, BatchTable]:
     return BatchTable(spark, f"{output_dir}/edges"), BatchTable(spark, f"{output_dir}/quarantine")

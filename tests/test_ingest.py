@@ -2,8 +2,9 @@
 
 from datetime import datetime
 
-from edgeloom.jobs.trip_ingest import classify_versions
-from edgeloom.sources.files import read_csv
+from edgeloom.jobs.trip_ingest import classify_versions, ingest_trips
+from edgeloom.sources.dataset import SCHEMAS
+from edgeloom.sources.files import read_csv, write_csv
 from tests.comparison import assert_same_rows
 from tests.graphs import table
 from tests.traffic import shuffled_by
@@ -20,6 +21,39 @@ def test_whole_trips_are_shuffled_once(spark, set_conf):
     assert traffic.bytes < 1.5 * sum(len(row.note) for row in traffic.result)
 
 
+def exported(spark, path, versions):
+    """Write versions, each given as its trip, day of logging and two stations, as CSV files."""
+    noon = "TIMESTAMP_NTZ '2024-03-01 12:00:00'"
+    rows = table(spark, versions, "trip_id long, day int, start_station string, end_station string")
+    logged_at = f"{noon} + make_dt_interval(day) AS logged_at"
+    rows = rows.selectExpr("*", logged_at, f"{noon} AS start_time", f"{noon} AS end_time").drop("day")
+    write_csv(table(spark, [], SCHEMAS["trips"]).unionByName(rows, allowMissingColumns=True), f"{path}/csv")
+    return spark, f"{path}/csv", table(spark, ["A", "B", "B", None], "name string"), f"{path}/tables"
+
+
+def test_trips_are_read_five_times_from_csv_to_both_tables(spark, tmp_path):
+    arguments = exported(spark, tmp_path, [(trip, 0, "A", "B" if trip % 10 else "X") for trip in range(1000)])
+    traffic = shuffled_by(spark, lambda: ingest_trips(*arguments))
+    assert (traffic.result.edges.count(), traffic.result.quarantine.count()) == (900, 100)
+    assert traffic.rows_read < 5.5 * 1000
+
+
+def test_null_and_repeated_versions_keep_their_status(spark, tmp_path):
+    ends = [(None, None), (None, "X"), ("A", None), ("X", "B"), ("A", "X"), ("X", "X"), ("A", "B")]
+    versions = [(trip, day, *pair) for trip, pair in enumerate(ends) for day in (0, 1, 2, 2)]
+    tables = ingest_trips(*exported(spark, tmp_path, [*versions, (None, 3, "X", "B"), (6, None, "A", "B")]))
+    rejected = [(trip, "superseded", 1) for trip in range(7)] * 2 + [(None, "missing_key", 1), (6, "missing_key", 1)]
+    rejected += [(trip, "missing_field" if trip < 3 else "unknown_station", 2) for trip in range(6)]
+    assert_same_rows(tables.quarantine.select("trip_id", "status", "copies"), rejected)
+    assert_same_rows(tables.edges.select("trip_id", "src", "dst", "copies"), [(6, "A", "B", 2)])
+    assert tables.edges.columns[-1] == "copies" and tables.quarantine.columns[-2:] == ["copies", "status"]
+
+
+def test_an_export_without_trips_gives_empty_tables(spark, tmp_path):
+    tables = ingest_trips(*exported(spark, tmp_path, []))
+    assert tables.edges.isEmpty() and tables.quarantine.isEmpty()
+
+
 def test_files_without_a_quoted_line_break_are_not_copied(spark, tmp_path, stored_rows):
     (tmp_path / "one.csv").write_bytes(b'id,name\r\n1,"A,"\r\n2,B\n')
     (tmp_path / "two.csv").write_bytes(b"id,name\n3,C\n")
